@@ -1,0 +1,75 @@
+"""Learning from relevance ratings how much a match in each text field should weigh."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from facetframe.collection import Collection
+from facetframe.functions.text import tokens
+from facetframe.operators.joins import Lookup, any_of_table
+from facetframe.scratch import checkpoint
+from facetframe.sources.store import StoredTable
+
+MATCHES = "matches"
+_REGULARISATION = 1e-3
+
+
+@dataclass(frozen=True)
+class FieldWeights:
+    """The log-odds of relevance that each matched query word adds, by field.
+
+    ``weights`` can be given to a search as its ``field_weights``.
+    """
+
+    weights: Mapping[str, float]
+    intercept: float = 0.0
+
+    def score(self) -> Column:
+        """The log-odds of relevance for rows from :func:`with_match_counts`."""
+        terms = (F.col(MATCHES)[name] * weight for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
+
+    def save(self, table: StoredTable) -> None:
+        """Commit the weights as the latest ones in ``table``."""
+        table.commit(table.snapshot(), field_weights=asdict(self))
+
+    @classmethod
+    def load(cls, table: StoredTable) -> FieldWeights:
+        return cls(**table.snapshot().notes["field_weights"])
+
+
+def with_match_counts(pairs: DataFrame, text: str, collection: Collection, fields: Sequence[str]) -> DataFrame:
+    """Add to pairs of a query ``text`` and a document key how many distinct query words each field holds.
+
+    Pairs whose document does not exist drop out. A document is tokenized once, however often it is rated.
+    """
+    key = collection.key
+    words = F.struct(*(F.array_distinct(collection.field(name).tokens()).alias(name) for name in fields))
+    rated = any_of_table(collection, key, pairs.select(key)).docs.select(key, words.alias("_words"))
+    counts = [F.size(F.array_intersect(F.col("_words")[name], tokens(F.col(text)))).alias(name) for name in fields]
+    return Lookup(rated, [key]).join(pairs).withColumn(MATCHES, F.struct(*counts)).drop("_words")
+
+
+def fit_field_weights(examples: DataFrame, label: str) -> FieldWeights:
+    """Fit a logistic regression of the boolean ``label`` on the match counts. Unrated rows are left out.
+
+    Equal examples are counted first, so the iterations run over a few weighted rows. Without both kinds
+    of rating there is nothing to learn, and every field weighs 1.
+    """
+    fields = examples.schema[MATCHES].dataType.names
+    tallies = checkpoint(examples.dropna(subset=label).groupBy(MATCHES, label).count())
+    if tallies.select(label).distinct().count() < 2:
+        return FieldWeights(dict.fromkeys(fields, 1.0))
+    training = tallies.select(
+        array_to_vector(F.array(*(F.col(MATCHES)[name].cast("double") for name in fields))).alias("features"),
+        F.col(label).cast("double").alias("label"),
+        F.col("count").cast("double").alias("weight"),
+    )
+    model = LogisticRegression(weightCol="weight", regParam=_REGULARISATION).fit(training)
+    return FieldWeights(dict(zip(fields, map(float, model.coefficients))), model.intercept)

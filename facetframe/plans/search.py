@@ -1,0 +1,160 @@
+"""Answering a search request: every part of the response is a DataFrame over the same hits."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import chain
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from facetframe.collection import Collection
+from facetframe.operators import grouping, ranking
+from facetframe.operators.deadline import within_time
+from facetframe.operators.facets import facet_counts
+from facetframe.operators.pivots import pivot_counts
+from facetframe.operators.relevance import SCORE, scored_hits
+from facetframe.operators.stats import summarise
+from facetframe.plans.ordering import Order, desc
+from facetframe.plans.request import SearchRequest
+from facetframe.scratch import checkpoint
+
+
+def search(collection: Collection, request: SearchRequest) -> SearchResponse:
+    """Check ``request`` against ``collection`` and return its response, whose parts are computed on demand."""
+    return SearchResponse(collection, request)
+
+
+class SearchResponse:
+    """The answer to a search. A part that the request did not ask for is ``None``.
+
+    Counts, facets and statistics cover all ``hits``, whatever the page. ``complete`` is false if the allowed
+    time ran out; all parts then describe the hits found until then.
+    """
+
+    def __init__(self, collection: Collection, request: SearchRequest):
+        self.request = request
+        self.complete = True
+        self._collection = collection
+        self._sort = tuple(request.sort) or (desc(SCORE),)
+        self._page_fields = list(request.fields or collection.docs.columns)
+        self._summary_fields = [*request.facets, *chain(*request.pivots), *request.stats, *request.stats_by]
+        self._ranking_fields = [term.field for term in self._sort]
+        if request.grouping:
+            self._ranking_fields += [request.grouping.field, *(term.field for term in request.grouping.sort)]
+
+        named = [*self._page_fields, *self._summary_fields, *self._ranking_fields]
+        self._is_scored = SCORE in named and SCORE not in collection.docs.columns
+        if self._is_scored:
+            hits = scored_hits(collection, request.query, [request.restrictions(collection)], request.field_weights)
+        else:
+            hits = collection.where(request.selection(collection))
+        self.hits = hits.keeping(named)
+        self._order = Order(self.hits, self._sort)
+        if request.time_allowed is not None:
+            found = within_time(self.hits.docs, request.time_allowed)
+            self.hits, self.complete = self.hits.with_docs(found.rows), found.complete
+
+    @cached_property
+    def info(self) -> DataFrame:
+        """One row: ``num_found``, ``page_start``, ``max_score`` (null if nothing is scored) and ``num_groups``."""
+        docs, grouped = self._shared_hits.docs, self.request.grouping
+        size, best = F.count("*"), F.max(SCORE) if self._is_scored else F.lit(None).cast("double")
+        if grouped and grouped.count:
+            groups = docs.groupBy(self.hits.field(grouped.field).column).agg(size.alias("_size"), best.alias("_best"))
+            totals = groups.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.max("_best"), size)
+        else:
+            totals = docs.agg(size, best, F.lit(None).cast("bigint"))
+        start = F.lit(self.request.offset).cast("bigint").alias("page_start")
+        return totals.toDF("num_found", "max_score", "num_groups").select("num_found", start, "max_score", "num_groups")
+
+    @cached_property
+    def page(self) -> DataFrame:
+        """The hits of the page: ``pos`` and the requested fields. Grouped hits are listed group after group.
+
+        ``pos`` is the place among all hits, or after a cursor the place on the page.
+        """
+        sizes = ["group_size"] if self.request.grouping else []
+        return self._ranked.select("pos", *self.hits.columns(self._page_fields), *sizes)
+
+    @cached_property
+    def next_cursor(self) -> str | None:
+        """The cursor after the last hit of the page. An empty page gives back the cursor that it was asked for."""
+        if self.request.cursor is None:
+            return None
+        return self._ranked.agg(F.max_by(self._order.cursor(), "pos")).first()[0] or self.request.cursor
+
+    @cached_property
+    def groups(self) -> DataFrame | None:
+        """The page in nested form, where the offset and page size count groups."""
+        request = self.request
+        if request.grouping is None or request.cursor is not None:
+            return None
+        hits = self._hits_with(self._page_fields)
+        return grouping.nested_page(hits, request.grouping, self._sort, request.offset, request.rows, self._page_fields)
+
+    @cached_property
+    def facets(self) -> DataFrame | None:
+        """See :func:`~facetframe.operators.facets.facet_counts`."""
+        request = self.request
+        if not request.facets:
+            return None
+        searched = self._collection.in_shards(request.shards)
+        return facet_counts(self._summarised, request.facets, request.facet_options, searched)
+
+    @cached_property
+    def pivots(self) -> DataFrame | None:
+        """See :func:`~facetframe.operators.pivots.pivot_counts`."""
+        paths, options = self.request.pivots, self.request.facet_options
+        return pivot_counts(self._summarised, paths, options.limit, options.min_count) if paths else None
+
+    @cached_property
+    def stats(self) -> DataFrame | None:
+        """See :func:`~facetframe.operators.stats.summarise`."""
+        return summarise(self._summarised, self.request.stats) if self.request.stats else None
+
+    @cached_property
+    def stats_by_facet(self) -> DataFrame | None:
+        """The statistics per value of each field in ``stats_by``."""
+        fields, by = self.request.stats, self.request.stats_by
+        return summarise(self._summarised, fields, by) if fields and by else None
+
+    @cached_property
+    def _shared_hits(self) -> Collection:
+        """The hits for a request with several parts.
+
+        Testing texts is the costly step, so its outcome is checkpointed for all parts to read. Columns that
+        only the page needs stay out if they are wide.
+        """
+        collection, request = self._collection, self.request
+        has_several_parts = self._summary_fields or (request.grouping and not request.collapses)
+        tests_texts = any(field.is_text for field in request.selection(collection).fields(collection))
+        if not (has_several_parts and tests_texts) or request.time_allowed is not None:
+            return self.hits
+        narrow = [name for name in request.fields if not self.hits.field(name).is_text]
+        needed = self.hits.keeping([*self._summary_fields, *self._ranking_fields, *narrow])
+        return needed.with_docs(checkpoint(needed.docs))
+
+    def _hits_with(self, names: Sequence[str]) -> Collection:
+        wanted, shared = self.hits.keeping([*names, *self._ranking_fields]), self._shared_hits
+        return shared.keeping(wanted.docs.columns) if set(wanted.docs.columns) <= set(shared.docs.columns) else wanted
+
+    @cached_property
+    def _summarised(self) -> Collection:
+        """The documents that facets and statistics count: all hits, or the first of each group."""
+        grouped = self.request.grouping
+        if not (grouped and grouped.truncate):
+            return self._shared_hits
+        heads = grouping.collapse(self._hits_with(self._summary_fields), grouped.field, grouped.sort or self._sort)
+        return heads.with_docs(checkpoint(heads.keeping(self._summary_fields).docs))
+
+    @cached_property
+    def _ranked(self) -> DataFrame:
+        request, hits = self.request, self._hits_with(self._page_fields)
+        if request.collapses:
+            hits = grouping.collapse(hits, request.grouping.field, self._sort)
+        elif request.grouping:
+            return grouping.flat_page(hits, request.grouping, self._sort, request.offset, request.rows)
+        docs = hits.docs if request.cursor is None else hits.docs.where(self._order.after(request.cursor))
+        return ranking.page(docs, self._order.columns(), request.offset, request.rows)
