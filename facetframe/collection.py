@@ -13,14 +13,12 @@ from pyspark.sql import types as T
 
 from facetframe.errors import UnknownField
 from facetframe.fields import Field
-from facetframe.functions.text import spaced_tokens
 from facetframe.functions.values import as_text
 
 if TYPE_CHECKING:
     from facetframe.plans.predicates import Query
 
 NO_VERSION = -1
-_ANALYSED = "_analysed_{}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,15 +66,6 @@ class Collection:
         roots = dict.fromkeys(self._path(name)[0] for name in (*self.identity, *names))
         return self.with_docs(self.docs.select(*map(quoted, roots)))
 
-    def analysed(self) -> Collection:
-        """Tokenize each text once and carry the result along, which pays off once it is tested for several words.
-
-        The added columns may be stored with the documents; later searches then use them as they are.
-        """
-        texts = [field for field in map(self.field, self.text_fields) if field.analysed is None]
-        columns = {_ANALYSED.format(f.name): spaced_tokens(f.column) for f in texts if not f.is_list}
-        return self.with_docs(self.docs.withColumns(columns))
-
     @property
     def identity(self) -> tuple[str, ...]:
         """The fields that tell any two documents apart."""
@@ -125,8 +114,7 @@ class Collection:
             value_type = value_type[step].dataType
             if isinstance(value_type, T.ArrayType) and not is_list:
                 value_type, is_list = value_type.elementType, True
-        analysed = quoted(_ANALYSED.format(name)) if _ANALYSED.format(name) in self.docs.columns else None
-        return Field(name, quoted(*path), value_type, is_list, name in self.text_fields, analysed)
+        return Field(name, quoted(*path), value_type, is_list, name in self.text_fields)
 
 
 def quoted(*path: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from facetframe.errors import InvalidQuery
 from facetframe.functions import text
-from facetframe.functions.values import FLOAT_TYPES, TIME_TYPES, as_text, combine, holds
+from facetframe.functions.values import FLOAT_TYPES, TIME_TYPES, as_text, combine, holds, is_among
 
 _READERS: tuple[tuple[Any, Callable[[str], Any]], ...] = (
     (T.IntegralType, int),
@@ -33,8 +33,7 @@ class Field:
 
     A *text* is matched by tokens; any other value is matched whole. A *list* passes a test if one of its
     elements does. Tests may come out null, which means false: leaving that open lets Spark push them down
-    to the files. ``analysed`` is the text as :func:`~facetframe.functions.text.spaced_tokens`, where the
-    collection carries it.
+    to the files.
     """
 
     name: str
@@ -42,7 +41,6 @@ class Field:
     value_type: T.DataType
     is_list: bool
     is_text: bool
-    analysed: Column | None = None
 
     @property
     def is_numeric(self) -> bool:
@@ -60,21 +58,22 @@ class Field:
 
     def equals_any(self, values: Sequence[Any]) -> Column:
         """Whether the whole value is one of ``values``."""
-        literals = [self.literal(value) for value in values]
-        if not self.is_list:
-            return self.column.isin(literals)
-        if len(literals) == 1:
-            return F.array_contains(self.column, literals[0])
-        return F.exists(self.column, lambda element: element.isin(literals))
+        if self.is_list and len(values) == 1:
+            return F.array_contains(self.column, self.literal(values[0]))
+        if isinstance(self.value_type, T.StringType):
+            return self._any(lambda value: is_among(value, list(map(_as_keyword, values))))
+        return self._any(lambda value: value.isin(list(map(self.literal, values))))
 
     def has_phrase(self, words: Sequence[str]) -> Column:
         """Whether the text holds the tokens ``words`` side by side. No words match nothing."""
         if not words:
             return F.lit(False)
-        if self.analysed is not None:
-            return self.analysed.contains(f" {' '.join(words)} ")
         return self._any(lambda value: text.has_phrase(value, words))
 
+    def has_any_word(self, words: Sequence[str]) -> Column:
+        """Whether the text holds one of the tokens ``words``, at a cost that does not depend on their number."""
+        return F.exists(self.tokens(), lambda token: is_among(token, words))
+
     def fits(self, pattern: str) -> Column:
         """Whether one token of a text, or else the whole value, fits a wildcard pattern."""
         if pattern == "*":
@@ -121,7 +120,7 @@ class Field:
     def literal(self, value: Any) -> Column:
         """A query value in this field's type. Strings are read as that type; times without a zone are UTC."""
         if isinstance(self.value_type, T.StringType):
-            return F.lit(str(value).lower() if isinstance(value, bool) else str(value))
+            return F.lit(_as_keyword(value))
         if isinstance(value, (str, date)):
             value = self._read(str(value))
         if isinstance(value, datetime):
@@ -139,3 +138,7 @@ class Field:
 
     def _any(self, test: Callable[[Column], Column]) -> Column:
         return F.exists(self.column, test) if self.is_list else test(self.column)
+
+
+def _as_keyword(value: Any) -> str:
+    return str(value).lower() if isinstance(value, bool) else str(value)

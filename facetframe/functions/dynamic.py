@@ -20,6 +20,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A decimal type with a fraction, or with too few digits to pass 64 bits.
+_SURELY_REAL = r"^DECIMAL\((\d+,[1-9]|(\d|1[0-8]),)"
 _PARSED = "_dynamic"
 
 
@@ -67,7 +69,8 @@ class DynamicField:
             return F.schema_of_variant(self.value) == _SPARK_TYPES[kind].upper()
         # Integers beyond 64 bits get the same variant types as reals; only their spelling differs.
         spelled_as_real = F.get_json_object(self.source, f"$['{self.name}']").rlike("[^-0-9]")
-        return self._is_inexact_number() & ((F.abs(self.value.try_cast("double")) < 2.0**63) | spelled_as_real)
+        variant_type = F.schema_of_variant(self.value)
+        return F.when(variant_type.rlike(_SURELY_REAL), True).when(self._is_inexact_number(), spelled_as_real)
 
     def _is_inexact_number(self) -> Column:
         return F.schema_of_variant(self.value).rlike("^(DECIMAL|DOUBLE)")

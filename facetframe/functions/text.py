@@ -33,11 +33,6 @@ def tokenize(value: str) -> tuple[str, ...]:
     return tuple(_TOKEN.findall(value.lower()))
 
 
-def spaced_tokens(text: Column) -> Column:
-    """The tokens of ``text`` with a space on both sides of each, so that a phrase is a plain substring."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), f"{GAP}+", " "), F.lit(" "))
-
-
 def occurrences(token_list: Column, token: Column | str) -> Column:
     """How often ``token`` is in ``token_list``."""
     return F.size(token_list) - F.size(F.array_remove(token_list, token))
@@ -83,5 +78,7 @@ def _split_pattern(pattern: str, any_character: str) -> tuple[str, str]:
 
 
 def _has_whole_tokens(text: Column, prefix: str, rest: str) -> Column:
-    # With the literal first, the engine skips from one occurrence to the next and checks boundaries there.
-    return F.lower(text).rlike(f"{prefix}(?<!{_WORD_BEHIND}{prefix}){rest}(?!{WORD})")
+    # The substring test rejects most texts without decoding them. With the literal first, the regular
+    # expression then skips from one occurrence to the next and checks the boundaries only there.
+    lowered = F.lower(text)
+    return lowered.contains(prefix) & lowered.rlike(f"{prefix}(?<!{_WORD_BEHIND}{prefix}){rest}(?!{WORD})")

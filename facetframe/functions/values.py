@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 _INTEGER = r"\A-?[0-9]+\z"
 _REAL = r"\A[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+_LONG_LIST = 50
 
 TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -66,6 +67,11 @@ def combine(operator: Callable[[Column, Column], Column], columns: Iterable[Colu
     return operator(combine(operator, columns[:middle]), combine(operator, columns[middle:]))
 
 
+def is_among(value: Column, strings: Sequence[str]) -> Column:
+    """``value.isin(strings)``. A long list crosses to the JVM as one argument, which is far quicker to build."""
+    return value.isin(strings) if len(strings) < _LONG_LIST else Column(value._jc.isInCollection(list(strings)))
+
+
 def long_array(numbers: Sequence[int | None]) -> Column:
     """A constant ``array<bigint>``, handed to Spark as one literal instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")

@@ -1,82 +1,119 @@
-"""The most relevant documents for each row of a table of free-text queries."""
+"""The most relevant documents for each row of a table of free-text queries.
+
+A join on words would shuffle one row for every query and document that share a word, and a common word
+pairs a large part of both tables. Here the queries travel to the documents instead: each task scores its
+documents an Arrow batch at a time and passes on only its best few per query, which Spark then merges.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from facetframe.collection import Collection
+from facetframe.functions.bm25 import idf, saturation
+from facetframe.functions.shipping import ship_with_tasks
 from facetframe.functions.text import tokens
 from facetframe.operators.joins import Lookup
 from facetframe.operators.ranking import top_per_group
-from facetframe.operators.relevance import SCORE, SCORE_DECIMALS, idf, saturation
+from facetframe.operators.relevance import SCORE, SCORE_DECIMALS
 from facetframe.scratch import checkpoint
 
-_ANY_TEXT = ""
-_ROUNDING_SLACK = 2 * 10.0**-SCORE_DECIMALS
+QUERY_WORDS_PER_SCAN = 100_000
+"""How many query words are sent to the tasks at once. More queries are answered in several parts."""
 
 
 def top_hits_per_query(collection: Collection, field: str, queries: DataFrame, text: str, limit: int = 10) -> DataFrame:
     """``queries`` with one row per hit among their best ``limit``: ``pos``, the document's key and ``score``.
 
-    A query is the OR of the distinct words in its column ``text``, scored by BM25 on ``field``. The texts
-    are tokenized once, and equal queries are answered once. A common word is not paired with every query
-    that holds it: only documents that can still reach a query's top are scored, which leaves the result exact.
-    """
-    asked = queries.withColumn("_words", F.sort_array(F.array_distinct(tokens(F.col(text)))))
-    query_words = asked.select("_words").distinct().select("_words", F.explode("_words").alias("_word"))
-    postings = _scored_postings(collection, field, query_words.select("_word"))
-
-    thresholds = Lookup(_entry_thresholds(query_words, postings, limit), ["_word"])
-    candidates = thresholds.join(postings).where(F.col(SCORE) >= F.col("_needed")).select("_words", "_doc").distinct()
-    totals = (
-        candidates.select("*", F.explode("_words").alias("_word"))
-        .join(postings, ["_doc", "_word"])
-        .groupBy("_words", "_doc")
-        .agg(F.round(F.sum(SCORE), SCORE_DECIMALS).alias(SCORE))
-    )
-    best = top_per_group(totals, ["_words"], [F.desc(SCORE), F.asc("_doc")], limit)
-    return asked.join(best, "_words").select(*queries.columns, "pos", F.col("_doc").alias(collection.key), SCORE)
-
-
-def _scored_postings(collection: Collection, field: str, words: DataFrame) -> DataFrame:
-    """``_word, _doc, score`` for the given words.
-
-    Every text gets one extra token that no real text has. Counted without the document's key, it yields
-    the number and mean length of all texts from the same scan.
+    A query is the OR of the distinct words in its column ``text``, scored exactly by BM25 on ``field``.
+    Queries with the same words are answered once.
     """
-    spark, is_extra = collection.docs.sparkSession, F.col("_word") == _ANY_TEXT
-    vocabulary = Lookup(words.union(spark.range(1).select(F.lit(_ANY_TEXT))).distinct(), ["_word"])
-    texts = collection.docs.select(F.col(collection.key).alias("_doc"), collection.field(field).tokens().alias("_all"))
-    sized = texts.withColumn("_length", F.size("_all"))
-    each_token = sized.select("_doc", "_length", F.explode(F.array_append("_all", _ANY_TEXT)).alias("_word"))
-    counted = checkpoint(
-        vocabulary.join(each_token, "left_semi")
-        .groupBy("_word", F.when(~is_extra, F.col("_doc")).alias("_doc"), "_length")
-        .agg(F.count("*").alias("_frequency"))
-    )
-    length, frequency = F.col("_length"), F.col("_frequency")
-    lengths = counted.where(is_extra & (length > 0))
-    text_count, token_count = lengths.agg(F.sum(frequency), F.sum(frequency * length)).first()
-    mean_length = token_count / text_count if text_count else 1.0
-    postings = counted.where(~is_extra)
-    rarity = Lookup(postings.groupBy("_word").agg(idf(F.lit(text_count or 0), F.count("*")).alias("_idf")), ["_word"])
-    score = F.col("_idf") * saturation(frequency, length, F.lit(mean_length))
-    return rarity.join(postings).select("_word", "_doc", score.alias(SCORE))
-
-
-def _entry_thresholds(query_words: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
-    """Per query and word, the score that a document needs there if it holds none of the query's stronger words.
-
-    The query's last place scores at least as much as the last place of any one of its words, and the
-    weaker words can add at most their best scores. This is the MaxScore bound (Turtle and Flood, 1995).
-    """
-    leaders = top_per_group(postings.select("_word", SCORE), ["_word"], [F.desc(SCORE)], limit)
-    per_word = leaders.groupBy("_word").agg(
-        F.max(SCORE).alias("_best"), F.max(F.when(F.col("pos") == limit, F.col(SCORE)).otherwise(0.0)).alias("_last")
-    )
-    query = Window.partitionBy("_words")
-    weaker = query.orderBy("_best", "_word").rowsBetween(Window.unboundedPreceding, -1)
-    needed = F.max("_last").over(query) - F.coalesce(F.sum("_best").over(weaker), F.lit(0.0)) - _ROUNDING_SLACK
-    with_threshold = query_words.join(per_word, "_word").withColumn("_needed", needed)
-    return with_threshold.where(F.col("_needed") <= F.col("_best")).select("_word", "_words", "_needed")
+    ship_with_tasks(_postings, _merged, saturation)
+    texts = collection.docs.select(collection.key, collection.field(field).tokens().alias("_tokens"))
+    asked = queries.withColumn("_query", F.array_join(F.sort_array(F.array_distinct(tokens(F.col(text)))), " "))
+    distinct = checkpoint(asked.select("_query").where(F.col("_query") != "").distinct())
+    parts = (distinct.agg(F.sum(F.size(F.split("_query", " ")))).first()[0] or 0) // QUERY_WORDS_PER_SCAN + 1
+
+    answers = []
+    for part in range(parts):
+        some = distinct.where(F.pmod(F.hash("_query"), F.lit(parts)) == part).collect()
+        leaders = _leaders_per_task(texts, [row["_query"].split(" ") for row in some], limit)
+        best = top_per_group(leaders, ["_query"], [F.desc(SCORE), F.asc(collection.key)], limit)
+        answers.append(best if parts == 1 else checkpoint(best))
+    found = Lookup(reduce(DataFrame.union, answers), ["_query"])
+    return found.join(asked).select(*queries.columns, "pos", collection.key, SCORE)
+
+
+def _leaders_per_task(texts: DataFrame, queries: Sequence[Sequence[str]], limit: int) -> DataFrame:
+    """``_query``, key and ``score`` of the best ``limit`` documents that each task has for each query."""
+    slots = {word: slot for slot, word in enumerate(sorted({word for words in queries for word in words}))}
+    vocabulary = pa.array(list(slots), pa.string())
+    rarity, mean_length = _word_statistics(texts, vocabulary)
+    wanted = {" ".join(words): [slots[word] for word in words] for words in queries}
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders = {query: [] for query in wanted}
+        for batch in batches:
+            keys, lengths = batch.column(0), batch.column(1).value_lengths().to_numpy()
+            words, docs, frequencies = _postings(batch.column(1), vocabulary)
+            earned = rarity[words] * saturation(frequencies, lengths[docs], mean_length)
+            starts = np.searchsorted(words, np.arange(len(vocabulary) + 1))
+            for query, own in wanted.items():
+                totals = np.zeros(batch.num_rows)
+                for word in own:
+                    totals[docs[starts[word] : starts[word + 1]]] += earned[starts[word] : starts[word + 1]]
+                leaders[query] = _merged(leaders[query], totals, keys, limit)
+        rows = [(query, key, -negated) for query, best in leaders.items() for negated, key in best]
+        if rows:
+            names, hits, scores = zip(*rows)
+            yield pa.record_batch({"query": names, "key": pa.array(hits, keys.type), "score": scores})
+
+    return texts.mapInArrow(lead, T.StructType().add("_query", "string").add(texts.schema[0]).add(SCORE, "double"))
+
+
+def _word_statistics(texts: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, float]:
+    """The idf of each word of the vocabulary, and the mean length of the texts that have tokens."""
+    text_slot, token_slot = len(vocabulary), len(vocabulary) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(token_slot + 1, np.int64)
+        for batch in batches:
+            lengths = batch.column(0).value_lengths().to_numpy()
+            counts[:text_slot] += np.bincount(_postings(batch.column(0), vocabulary)[0], minlength=text_slot)
+            counts[text_slot:] += np.count_nonzero(lengths), lengths.sum()
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial = texts.select("_tokens").mapInArrow(count, "slot bigint, count bigint")
+    totals = np.zeros(token_slot + 1)
+    for slot, total in partial.groupBy("slot").sum("count").collect():
+        totals[slot] = total
+    return idf(totals[text_slot], totals[:text_slot], np.log), totals[token_slot] / max(totals[text_slot], 1)
+
+
+def _postings(token_lists: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word, row and frequency of each vocabulary word in each text of a batch, ordered by word."""
+    words = pc.index_in(token_lists.flatten(), vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+    rows = np.repeat(np.arange(len(token_lists)), token_lists.value_lengths().to_numpy())
+    pairs, frequencies = np.unique((words * len(token_lists) + rows)[words >= 0], return_counts=True)
+    return *np.divmod(pairs, len(token_lists)), frequencies
+
+
+def _merged(best: list[tuple], totals: np.ndarray, keys: pa.Array, limit: int) -> list[tuple]:
+    """``best``, a sorted list of negated scores with keys, after a batch whose rows scored ``totals``."""
+    hits = np.flatnonzero(totals)
+    scores = totals[hits].round(SCORE_DECIMALS)
+    cutoff = -best[-1][0] if len(best) == limit else 0.0
+    if np.count_nonzero(scores >= cutoff) > limit:
+        cutoff = np.partition(scores, -limit)[-limit]
+    entering = scores >= cutoff
+    if not entering.any():
+        return best
+    return sorted([*best, *zip((-scores[entering]).tolist(), keys.take(hits[entering]).to_pylist())])[:limit]

@@ -49,11 +49,17 @@ def with_match_counts(pairs: DataFrame, text: str, collection: Collection, field
 
     Pairs whose document does not exist drop out. A document is tokenized once, however often it is rated.
     """
-    key = collection.key
-    words = F.struct(*(F.array_distinct(collection.field(name).tokens()).alias(name) for name in fields))
-    rated = any_of_table(collection, key, pairs.select(key)).docs.select(key, words.alias("_words"))
-    counts = [F.size(F.array_intersect(F.col("_words")[name], tokens(F.col(text)))).alias(name) for name in fields]
-    return Lookup(rated, [key]).join(pairs).withColumn(MATCHES, F.struct(*counts)).drop("_words")
+    key, space = collection.key, F.lit(" ")
+    spaced = {f"_words{at}": F.array_distinct(collection.field(name).tokens()) for at, name in enumerate(fields)}
+    rated = any_of_table(collection, key, pairs.select(key)).docs
+    rated = rated.select(key, *(F.concat_ws(" ", space, words, space).alias(slot) for slot, words in spaced.items()))
+
+    def held_by(slot: str) -> Column:
+        asked = F.array_distinct(tokens(F.col(text)))
+        return F.size(F.filter(asked, lambda word: F.col(slot).contains(F.concat(space, word, space))))
+
+    counts = F.struct(*(held_by(slot).alias(name) for slot, name in zip(spaced, fields)))
+    return Lookup(rated, [key]).join(pairs).withColumn(MATCHES, counts).drop(*spaced)
 
 
 def fit_field_weights(examples: DataFrame, label: str) -> FieldWeights:

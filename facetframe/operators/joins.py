@@ -33,7 +33,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table.schema))).first()
+        row_size = _size_in_memory(F.struct("*"), table.schema)
+        self.row_count, size = self.table.agg(F.count("*"), F.sum(row_size)).first()
         self.is_small = (size or 0) <= self._setting(BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -92,12 +93,13 @@ def _membership(collection: Collection, name: str, values: DataFrame, how: str)
     return collection.with_docs(members.join(identified, how).drop("_doc"))
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(_FIXED_VALUE_BYTES * len(schema)).cast("bigint")
-    for column in schema:
-        value = quoted(column.name)
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(value), F.lit(0))
-        elif not isinstance(column.dataType, (T.AtomicType, T.NullType)):
-            size += F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
-    return size
+def _size_in_memory(value: Column, data_type: T.DataType) -> Column:
+    """About how many bytes a value takes in a hash table."""
+    fixed = F.lit(_FIXED_VALUE_BYTES).cast("bigint")
+    if isinstance(data_type, T.StructType):
+        return sum((_size_in_memory(value[part.name], part.dataType) for part in data_type), fixed)
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.VariantType)):
+        value = F.to_json(value)
+    elif not isinstance(data_type, (T.StringType, T.BinaryType)):
+        return fixed
+    return fixed + F.coalesce(F.octet_length(value), F.lit(0))

@@ -1,4 +1,4 @@
-"""Many searches over one scan. Every text is tokenized once, however many searches test it."""
+"""Many searches over one scan. A test that several of them share is run once per document."""
 
 from __future__ import annotations
 
@@ -9,24 +9,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetframe.collection import Collection, quoted
+from facetframe.collection import Collection
 from facetframe.functions.values import long_array
 from facetframe.operators.ranking import SHALLOW_PAGE_DEPTH, page, top_per_group
 from facetframe.plans.ordering import Order, directed, sort_value
 from facetframe.plans.predicates import Query
 from facetframe.plans.request import SearchRequest
 
-_WORTH_ANALYSING = 5
-
 
 def matches(collection: Collection, queries: Mapping[Any, Query], label: str = "search_id") -> DataFrame:
     """Each document once for every query that it matches, with that query's key in the column ``label``."""
-    word_tests = sum(field.is_text for query in queries.values() for field in query.fields(collection))
-    tested = collection.analysed() if word_tests >= _WORTH_ANALYSING else collection
-    verdicts = [F.when(query.condition(tested), F.lit(name)) for name, query in queries.items()]
+    verdicts = [F.when(query.condition(collection), name) for name, query in queries.items()]
     labels = F.array(*verdicts).cast("array<string>" if any(isinstance(n, str) for n in queries) else "array<bigint>")
-    matched = tested.docs.withColumn(label, F.explode(labels)).dropna(subset=label)
-    return matched.select(label, *map(quoted, collection.docs.columns))
+    # In a projection of their own the tests are compiled, and what they have in common is computed once.
+    tested = collection.docs.withColumn(label, labels)
+    return tested.withColumn(label, F.explode_outer(label)).where(F.isnotnull(label))
 
 
 def count_matches(collection: Collection, queries: Mapping[int, Query]) -> DataFrame:
@@ -71,7 +68,8 @@ def _shallow_pages(collection: Collection, requests: Mapping[int, SearchRequest]
     ]
     starts = [request.offset for request in requests.values()]
     ends = [request.offset + request.rows for request in requests.values()]
-    ranked = top_per_group(hits, ["search_id"], [*order, *Order(collection, ()).columns()], max(ends, default=0))
+    narrow = collection.with_docs(hits).keeping(["search_id", *(name for _, name, _ in users)])
+    ranked = top_per_group(narrow.docs, ["search_id"], [*order, *Order(narrow, ()).columns()], max(ends, default=0))
     on_page = (F.col("pos") > F.get(long_array(starts), number)) & (F.col("pos") <= F.get(long_array(ends), number))
     search_id = F.get(long_array(list(requests)), number).alias("search_id")
     return ranked.where(on_page).select(search_id, "pos", collection.key)

@@ -51,16 +51,13 @@ def top_per_group(
     """The first ``limit`` rows of every group, each with its place in the group from 1.
 
     Each input partition passes on at most ``limit`` rows of a group, so a huge group is no burden. Spark
-    arranges that by itself for small limits; larger ones are first ranked partition by partition.
+    plans that by itself up to a threshold; for a larger limit the result is computed with the threshold raised.
     """
-
-    def keep_first(candidates: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return candidates.withColumn(name, place).where(F.col(name) <= limit)
-
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    top = rows.withColumn(name, place).where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
     if limit > int(rows.sparkSession.conf.get(_PRUNED_WINDOW_LIMIT)):
-        rows = keep_first(rows.withColumn("_part", F.spark_partition_id()), [*group, "_part"]).drop("_part", name)
-    return keep_first(rows, group).withColumn(name, F.col(name).cast("bigint"))
+        return checkpoint(top, {_PRUNED_WINDOW_LIMIT: limit})
+    return top
 
 
 def with_range_buckets(rows: DataFrame, number: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Relevance scores by BM25 (Robertson and Zaragoza, "The Probabilistic Relevance Framework", 2009).
+"""Relevance scores for the hits of a query.
 
-A word scores by its frequency in the text and its rarity among all texts of the same field. A matching
+A word scores by BM25: by its frequency in the text and its rarity among all texts of the field. A matching
 phrase scores the sum of its words, any other positive test 1 and a negation 0. The word statistics cover
 the whole collection, so filters never change a score. They take one aggregation for all words of a query.
 """
@@ -13,7 +13,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetframe.collection import Collection
+from facetframe.collection import Collection, quoted
+from facetframe.functions.bm25 import idf, saturation
 from facetframe.functions.text import occurrences
 from facetframe.functions.values import combine
 from facetframe.plans.predicates import Clause, Query
@@ -22,20 +23,6 @@ SCORE = "score"
 SCORE_DECIMALS = 6
 """Scores are rounded before they are compared, so that the order of additions cannot break a tie."""
 
-# The customary BM25 parameters: saturation of the term frequency, and strength of length normalisation.
-K1 = 1.2
-B = 0.75
-
-
-def idf(texts: Column, texts_with_word: Column) -> Column:
-    """The rarity of a word, in the form that is never negative."""
-    return F.log(1 + (texts - texts_with_word + 0.5) / (texts_with_word + 0.5))
-
-
-def saturation(frequency: Column, length: Column, mean_length: Column) -> Column:
-    """What a word's ``frequency`` in a text of ``length`` tokens is worth; the score is this times its idf."""
-    return frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * length / mean_length))
-
 
 def scored_hits(
     collection: Collection, query: Query, filters: Sequence[Query] = (), weights: Mapping[str, float] | None = None
@@ -47,7 +34,8 @@ def scored_hits(
     clauses = query.clauses(collection)
     scorer = _Scorer(collection, clauses)
     hits = scorer.prepare(collection.where(*filters, query).docs)
-    return collection.with_docs(scorer.tidy(hits.withColumn(SCORE, scorer.score(clauses, weights or {}))))
+    score = F.round(scorer.score(clauses, weights or {}), SCORE_DECIMALS).alias(SCORE)
+    return collection.with_docs(hits.select(*map(quoted, collection.docs.columns), score))
 
 
 def match_summaries(collection: Collection, queries: Mapping[str, Query]) -> DataFrame:
@@ -56,16 +44,17 @@ def match_summaries(collection: Collection, queries: Mapping[str, Query]) -> Dat
     conditions = {name: query.condition(collection) for name, query in queries.items()}
     scorer = _Scorer(collection, (clause for own in clauses.values() for clause in own))
     hits = scorer.prepare(collection.docs.where(combine(operator.or_, conditions.values())))
-    scores = {name: F.when(conditions[name], scorer.score(clauses[name], {})) for name in queries}
-    summaries = [
-        F.struct(F.lit(name).alias("query_name"), F.count(score).alias("num_found"), F.max(score).alias("max_score"))
-        for name, score in scores.items()
-    ]
+    hits = hits.withColumns({f"_hit{index}": condition for index, condition in enumerate(conditions.values())})
+    summaries = []
+    for index, name in enumerate(queries):
+        is_hit = F.col(f"_hit{index}")
+        best = F.round(F.max(F.when(is_hit, scorer.score(clauses[name], {}))), SCORE_DECIMALS).alias("max_score")
+        summaries.append(F.struct(F.lit(name).alias("query_name"), F.count_if(is_hit).alias("num_found"), best))
     return hits.agg(F.array(*summaries).alias("_summaries")).select(F.inline("_summaries"))
 
 
 class _Scorer:
-    """Turns clauses into score expressions over helper columns: the tokens per field and the statistics."""
+    """Turns clauses into score expressions over helper columns: tokens, word counts and word statistics."""
 
     def __init__(self, collection: Collection, clauses: Iterable[Clause]):
         self._collection = collection
@@ -77,17 +66,18 @@ class _Scorer:
     def prepare(self, hits: DataFrame) -> DataFrame:
         if not self._slots:
             return hits
-        return self._tokenized(hits).withColumn("_words", self._word_statistics().scalar())
-
-    def tidy(self, hits: DataFrame) -> DataFrame:
-        return hits.drop("_words", *self._tokens.values())
+        counts = {f"_count{slot}": occurrences(F.col(self._tokens[f]), word) for (f, word), slot in self._slots.items()}
+        return self._tokenized(hits).withColumns({**counts, "_words": self._word_statistics().scalar()})
 
     def score(self, clauses: Sequence[Clause], weights: Mapping[str, float]) -> Column:
-        earned = [F.lit(0.0)]
+        earned = []
         for clause in clauses:
             worth = combine(operator.add, [self._word_score(clause.field, w) for w in clause.words] or [F.lit(1.0)])
-            earned.append(F.when(clause.condition, worth * weights.get(clause.field, 1.0)).otherwise(0.0))
-        return F.round(combine(operator.add, earned), SCORE_DECIMALS)
+            worth = worth * weights[clause.field] if clause.field in weights else worth
+            # A single word needs no test: where it is absent its score is 0.
+            needs = clause.gates if len(clause.words) == 1 else (*clause.gates, clause.condition)
+            earned.append(F.when(combine(operator.and_, needs), worth).otherwise(0.0) if needs else worth)
+        return combine(operator.add, earned or [F.lit(0.0)])
 
     def _tokenized(self, docs: DataFrame) -> DataFrame:
         return docs.withColumns({slot: self._collection.field(name).tokens() for name, slot in self._tokens.items()})
@@ -97,10 +87,12 @@ class _Scorer:
         for name, word in self._slots:
             tokens = F.col(self._tokens[name])
             texts = F.count_if(F.size(tokens) > 0)
-            rarity = idf(texts, F.count_if(F.array_contains(tokens, word)))
-            per_word.append(F.struct(rarity.alias("idf"), F.try_divide(F.sum(F.size(tokens)), texts).alias("length")))
-        return self._tokenized(self._collection.docs).agg(F.array(*per_word))
+            rarity = idf(texts, F.count_if(F.array_contains(tokens, word)), F.log)
+            mean_length = F.when(texts > 0, F.sum(F.size(tokens)) / texts).otherwise(1.0)
+            per_word.append(F.struct(rarity.alias("idf"), mean_length.alias("length")))
+        return self._tokenized(self._collection.docs).agg(F.array(*per_word).alias("_words"))
 
     def _word_score(self, name: str, word: str) -> Column:
-        tokens, statistics = F.col(self._tokens[name]), F.col("_words")[self._slots[name, word]]
-        return statistics["idf"] * saturation(occurrences(tokens, word), F.size(tokens), statistics["length"])
+        slot = self._slots[name, word]
+        statistics = F.col("_words")[slot]
+        return statistics["idf"] * saturation(F.col(f"_count{slot}"), F.size(self._tokens[name]), statistics["length"])

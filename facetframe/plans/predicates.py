@@ -24,14 +24,20 @@ from facetframe.fields import Field
 from facetframe.functions.text import is_pattern, tokenize
 from facetframe.functions.values import combine, holds
 
+_MANY_WORDS = 6
+
 
 @dataclass(frozen=True, eq=False)
 class Clause:
-    """A positive test that adds to the score where it holds: the scores of its ``words``, or else 1."""
+    """A positive test that adds to the score where it holds: the scores of its ``words``, or else 1.
+
+    ``gates`` are further conditions without which it earns nothing.
+    """
 
     condition: Column
     field: str | None = None
     words: tuple[str, ...] = ()
+    gates: tuple[Column, ...] = ()
 
 
 class Query(ABC):
@@ -131,6 +137,17 @@ class Match(FieldTest):
     values: tuple[Any, ...] = ()
     patterns: tuple[str, ...] = ()
 
+    def condition(self, collection: Collection) -> Column:
+        targets = list(self.fields(collection))
+        if len(self.values) < _MANY_WORDS or not all(target.is_text for target in targets):
+            return super().condition(collection)
+        # One pass over the tokens is cheaper than searching the text for each of many words.
+        phrases = {value: tokenize(str(value)) for value in self.values}
+        words = [found[0] for found in phrases.values() if len(found) == 1]
+        rest = replace(self, values=tuple(value for value, found in phrases.items() if len(found) != 1))
+        others = [clause.condition for target in targets for clause in rest.clauses_on(target)]
+        return combine(operator.or_, [*(target.has_any_word(words) for target in targets), *others])
+
     def clauses_on(self, target: Field) -> list[Clause]:
         found = [Clause(target.fits(pattern), target.name) for pattern in dict.fromkeys(self.patterns)]
         if target.is_text:
@@ -197,7 +214,7 @@ class AnyOf(Junction):
             if isinstance(part, AllOf):
                 # A hit may meet only some tests of this alternative, and then earns nothing for them.
                 whole = part.condition(collection)
-                clauses = [replace(clause, condition=whole & clause.condition) for clause in clauses]
+                clauses = [replace(clause, gates=(whole, *clause.gates)) for clause in clauses]
             found += clauses
         return found
 

@@ -6,3 +6,36 @@ and otherwise use a new folder under ``spark.checkpoint.dir``; the tables in ``d
 Where SQL can state a result, the constant ``<NAME>_SQL`` beside the function does so for DuckDB, as an
 independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "matching",
+    "projections",
+    "facets",
+    "statistics",
+    "groups",
+    "paging",
+    "relevance",
+    "requests",
+    "federation",
+    "updates",
+    "exchange",
+    "streams",
+)
+
+
+def ready_made() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of the topic modules."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -95,7 +95,8 @@ PAGE_CURSOR_SQL = f"""
 
 def cursor_walk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all open messages, worst first, in pages of 1000, and list each page with the cursor that follows it."""
-    request = SearchRequest(field("acked").differs_from(True), sort=_WORST_FIRST, rows=1000)
+    fields = ["id", "device", "message_type", "severity", "sent_at", "title"]
+    request = SearchRequest(field("acked").differs_from(True), fields=fields, sort=_WORST_FIRST, rows=1000)
     pages = walk_pages(messages(spark, data_dir), request, output_table(spark, out_dir, "pages"))
     last = [F.col("last")[name].alias(f"last_{name}") for name in ("severity", "sent_at", "id")]
     return pages.select("page_no", "doc_count", F.col("first.id").alias("first_id"), *last)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keep them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def checkpoint(rows: DataFrame, tuning: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute ``rows`` once, keep them in the shared folder and cut their lineage.
+
+    ``tuning`` holds session settings for this computation alone. They must affect nothing but its speed.
+    """
+    spark, tuning = rows.sparkSession, tuning or {}
+    shared_folder(spark)
+    previous = {name: spark.conf.get(name) for name in tuning}
+    try:
+        for name, value in tuning.items():
+            spark.conf.set(name, str(value))
+        return rows.checkpoint()
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
