@@ -63,7 +63,7 @@ class Collection:
 
     def keeping(self, names: Iterable[str]) -> Collection:
         """Only the columns that hold the named fields or identify a document."""
-        roots = dict.fromkeys(self._path(name)[0] for name in (*self.identity, *names))
+        roots = dict.fromkeys(self._path(self.field(name).name)[0] for name in (*self.identity, *names))
         return self.with_docs(self.docs.select(*map(quoted, roots)))
 
     @property
@@ -100,10 +100,7 @@ class Collection:
         return {}
 
     def _path(self, name: str) -> list[str]:
-        path = [name] if name in self.docs.columns else name.split(".")
-        if path[0] not in self.docs.columns:
-            raise UnknownField(f"unknown field {name!r}")
-        return path
+        return [name] if name in self.docs.columns else name.split(".")
 
     def _resolve(self, name: str) -> Field:
         path = self._path(name)

@@ -128,6 +128,14 @@ class Field:
             return F.lit(instant.isoformat()).cast(self.value_type)
         return F.lit(value)
 
+    def could_hold(self, value: Any) -> bool:
+        """Whether ``value`` can be read as this field's type."""
+        try:
+            self._read(_as_keyword(value))
+        except InvalidQuery:
+            return False
+        return True
+
     def _read(self, value: str) -> Any:
         read = next((read for types, read in _READERS if isinstance(self.value_type, types)), str)
         try:

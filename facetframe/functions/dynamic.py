@@ -23,6 +23,7 @@ _STRICT_JSON = {
 # A decimal type with a fraction, or with too few digits to pass 64 bits.
 _SURELY_REAL = r"^DECIMAL\((\d+,[1-9]|(\d|1[0-8]),)"
 _PARSED = "_dynamic"
+_SEAL = "_facetframe_seal"
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,9 +87,10 @@ class JsonObjects:
     def __init__(self, rows: DataFrame, column: str, names: Sequence[str]):
         self._source = F.col(column)
         self.rows = rows.withColumn(_PARSED, _parse_enveloped(self._source, names))
-        envelope = F.col(_PARSED)
-        intact = envelope["corrupt"].isNull() & (envelope["seal"] == F.xxhash64(self._source))
-        self._object = F.when(intact & (F.size(envelope["items"]) == 1), F.get(envelope["items"], 0))
+        items, seal = F.col(_PARSED)["items"], F.xxhash64(self._source)
+        sealed = (F.size(items) == 3) & (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
+        self.rows = self.rows.withColumn(_PARSED, F.when(F.col(_PARSED)["corrupt"].isNull() & sealed, F.get(items, 1)))
+        self._object = F.col(_PARSED)
 
     def is_object(self) -> Column:
         return self._object.isNotNull()
@@ -98,12 +100,12 @@ class JsonObjects:
 
 
 def _parse_enveloped(text: Column, names: Sequence[str]) -> Column:
-    """Parse ``text`` inside an envelope that ends with the text's hash.
+    """Parse ``text`` as the middle item of a list, between two seals that hold the text's hash.
 
-    Spark stops after the first JSON value and would accept ``{"a": 1} junk``. The hash is reached only
-    if the whole text is valid.
+    Spark stops after the first JSON value and would accept ``{"a": 1} junk``. Both seals end up beside
+    the object only if the whole text is exactly one valid value.
     """
-    fields = T.StructType([T.StructField(name, T.VariantType()) for name in dict.fromkeys(names)])
-    envelope = T.StructType().add("items", T.ArrayType(fields)).add("seal", "long").add("corrupt", "string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    return F.from_json(wrapped, envelope, _STRICT_JSON)
+    item = T.StructType([T.StructField(name, T.VariantType()) for name in dict.fromkeys(names)]).add(_SEAL, "long")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(wrapped, T.StructType().add("items", T.ArrayType(item)).add("corrupt", "string"), _STRICT_JSON)

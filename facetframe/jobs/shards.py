@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
@@ -83,29 +83,21 @@ def update_shards(store: StoredTable, log: DataFrame, delete_queries: Sequence[Q
     keep their files. The report is also recorded in the commit's notes.
     """
     survives, before = ~matching_any(delete_queries), _sharded_snapshot(store)
+    before = before.widened(changelog.added_docs(log, store.open(before)).schema)
     collection = store.open(before)
-    key, shard = collection.key, collection.shard_field
-    latest = changelog.latest_changes(log, key)
-    changed = Lookup(latest.select(key, F.lit(True).alias("_changed")), [key])
-
-    homes = changed.join(collection.docs.select(key, shard)).groupBy(key).agg(F.min(shard).alias(shard))
-    new_home = route(F.col(key), before.notes.get("routed_to") or before.shards() or ["shard1"])
-    placed = Lookup(homes, [key]).join(changelog.added_docs(latest, collection).drop(shard), "left")
-    placed = collection.docs.limit(0).unionByName(placed, allowMissingColumns=True)
-    adds = checkpoint(collection.with_docs(placed.withColumn(shard, F.coalesce(shard, new_home))).where(survives).docs)
-
-    stays = F.col("_changed").isNull() & survives.flag(collection)
-    effects = changed.join(collection.docs, "left").select(shard, F.when(stays, "kept").otherwise("removed"))
-    tallies = effects.union(adds.select(shard, F.lit("added"))).toDF(shard, "_effect").groupBy(shard)
-    plan = tallies.agg(*(F.count_if(F.col("_effect") == e).alias(e) for e in ("kept", "removed", "added"))).collect()
+    latest = changelog.latest_changes(log, collection.key)
+    changed = Lookup(latest.select(collection.key, F.lit(True).alias("_changed")), [collection.key])
+    open_shards = before.notes.get("routed_to") or before.shards() or ["shard1"]
+    adds = checkpoint(_placed_adds(collection, latest, changed, open_shards).where(survives).docs)
 
-    touched = {row[shard] for row in plan if row["removed"] or row["added"]}
+    effects = _effects_per_shard(collection, changed, survives, adds)
+    touched = {name for name, _, removed, added in effects if removed or added}
     old_files = before.only_shards(touched)
     kept = changed.join(store.open(old_files).where(survives).docs, "left_anti")
-    staged = store.stage(kept.unionByName(adds, allowMissingColumns=True), before.without(old_files))
+    staged = store.stage(kept.unionByName(adds), before.without(old_files))
 
     written, statuses = doc_counts(store, staged), []
-    for name, kept_count, removed, added in sorted(plan):
+    for name, kept_count, removed, added in effects:
         status = FAILED if written.get(name, 0) != kept_count + added else OK if name in touched else UNCHANGED
         statuses.append(ShardStatus(name, status, removed, added, written.get(name, 0)))
     report = UpdateReport(tuple(statuses))
@@ -161,6 +153,24 @@ def describe_shards(store: StoredTable, *figures: Column) -> DataFrame:
     )
 
 
+def _placed_adds(collection: Collection, latest: DataFrame, changed: Lookup, shards: Sequence[str]) -> Collection:
+    """The added documents with all fields of ``collection``, each in its key's old shard or else routed."""
+    key, shard = collection.key, collection.shard_field
+    homes = changed.join(collection.docs.select(key, shard)).groupBy(key).agg(F.min(shard).alias(shard))
+    adds = changelog.added_docs(latest, collection).drop(shard).join(homes, key, "left")
+    placed = adds.withColumn(shard, F.coalesce(shard, route(F.col(key), shards)))
+    return collection.with_docs(collection.docs.limit(0).unionByName(placed, allowMissingColumns=True))
+
+
+def _effects_per_shard(collection: Collection, changed: Lookup, survives: Query, adds: DataFrame) -> list[Row]:
+    """Each shard with the numbers of documents that it should keep, lose and gain."""
+    shard, stays = collection.shard_field, F.col("_changed").isNull() & survives.flag(collection)
+    stored = changed.join(collection.docs, "left").select(shard, F.when(stays, "kept").otherwise("removed"))
+    effects = stored.union(adds.select(shard, F.lit("added"))).toDF(shard, "_effect")
+    counts = [F.count_if(F.col("_effect") == effect) for effect in ("kept", "removed", "added")]
+    return sorted(effects.groupBy(shard).agg(*counts).collect())
+
+
 def _sharded_snapshot(store: StoredTable) -> Snapshot:
     snapshot = store.snapshot()
     if snapshot.shard_field is None:

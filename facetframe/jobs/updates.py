@@ -42,7 +42,8 @@ def replay_log(store: StoredTable, log: DataFrame) -> Snapshot:
         log = log.unionByName(pending_changes(store, before), allowMissingColumns=True)
     log = _after(log, applied)
 
-    last_marker, staged = changelog.markers(log).agg(F.max("seq")).first()[0], before
+    last_marker = changelog.markers(log).agg(F.max("seq")).first()[0]
+    staged = before.widened(changelog.added_docs(log, collection).schema)
     if last_marker is not None:
         latest = checkpoint(changelog.latest_committed_changes(log, collection.key))
         applied, staged = last_marker, store.stage(changelog.apply_changes(collection, latest).docs, before.emptied())

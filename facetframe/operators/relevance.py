@@ -31,10 +31,11 @@ def scored_hits(
 
     ``weights`` multiplies what is earned in each named field; other fields weigh 1.
     """
+    weights = {collection.field(name).name: weight for name, weight in (weights or {}).items()}
     clauses = query.clauses(collection)
     scorer = _Scorer(collection, clauses)
     hits = scorer.prepare(collection.where(*filters, query).docs)
-    score = F.round(scorer.score(clauses, weights or {}), SCORE_DECIMALS).alias(SCORE)
+    score = F.round(scorer.score(clauses, weights), SCORE_DECIMALS).alias(SCORE)
     return collection.with_docs(hits.select(*map(quoted, collection.docs.columns), score))
 
 

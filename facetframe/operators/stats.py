@@ -7,6 +7,7 @@ missing. Integers are summed as decimals, so totals stay exact beyond 64 bits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,25 +65,26 @@ def _one_value_per_row(hits: Collection, targets: Sequence[Field]) -> DataFrame:
 
     Single values stand on the document's first row, which is marked ``_first``.
     """
-    lists = {index: F.filter(t.column, _usable(t)) for index, t in enumerate(targets) if t.is_list}
+    lists = [
+        F.coalesce(F.filter(target.column, partial(_is_usable, target)), F.array()).alias(f"of{index}")
+        for index, target in enumerate(targets)
+        if target.is_list
+    ]
     rows, first = hits.docs, F.lit(True)
     if lists:
-        zipped = F.arrays_zip(*(values.alias(f"of{index}") for index, values in lists.items()))
-        rows = rows.select("*", F.posexplode_outer(zipped).alias("_at", "_elements"))
+        rows = rows.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("_at", "_elements"))
         first = F.coalesce("_at", F.lit(0)) == 0
     columns = {"_first": first}
     for index, target in enumerate(targets):
         if target.is_list:
             columns[f"_value{index}"] = F.col(f"_elements.of{index}")
         else:
-            columns[f"_value{index}"] = F.when(first & _usable(target)(target.column), target.column)
+            columns[f"_value{index}"] = F.when(first & _is_usable(target, target.column), target.column)
     return rows.withColumns(columns)
 
 
-def _usable(target: Field):
-    if target.is_float:
-        return lambda value: F.abs(value) < float("inf")
-    return lambda value: value.isNotNull()
+def _is_usable(target: Field, value: Column) -> Column:
+    return F.abs(value) < float("inf") if target.is_float else value.isNotNull()
 
 
 def _figures(target: Field, value: Column) -> Column:

@@ -13,6 +13,7 @@ import operator
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column
@@ -43,6 +44,9 @@ class Clause:
 class Query(ABC):
     """A test on documents. Combine queries with ``&``, ``|`` and ``~``."""
 
+    depth = 0
+    """How many levels of AND, OR and NOT lie above the deepest test."""
+
     @abstractmethod
     def condition(self, collection: Collection) -> Column:
         """True for the documents that match; false or null for the others."""
@@ -115,19 +119,14 @@ class FieldTest(Query):
         return map(collection.field, collection.default_fields if self.name is None else [self.name])
 
     def clauses(self, collection: Collection) -> list[Clause]:
-        found, misfit = [], None
-        for target in self.fields(collection):
-            try:
-                found += self.clauses_on(target)
-            except InvalidQuery as error:
-                # Default fields may differ in type. The value has to suit only one of them.
-                misfit = error
-        if not found:
-            raise misfit
-        return found
+        return [clause for target in self.fields(collection) for clause in self.clauses_on(target)]
+
+    def applies(self, target: Field, *values: Any) -> bool:
+        """Default fields may differ in type, so each is tested only with the values that it could hold."""
+        return self.name is not None or all(map(target.could_hold, values))
 
     def condition(self, collection: Collection) -> Column:
-        return combine(operator.or_, (clause.condition for clause in self.clauses(collection)))
+        return combine(operator.or_, [clause.condition for clause in self.clauses(collection)] or [F.lit(False)])
 
 
 @dataclass(frozen=True)
@@ -149,12 +148,14 @@ class Match(FieldTest):
         return combine(operator.or_, [*(target.has_any_word(words) for target in targets), *others])
 
     def clauses_on(self, target: Field) -> list[Clause]:
-        found = [Clause(target.fits(pattern), target.name) for pattern in dict.fromkeys(self.patterns)]
+        values = [value for value in dict.fromkeys(self.values) if self.applies(target, value)]
+        patterns = [pattern for pattern in dict.fromkeys(self.patterns) if self.applies(target, pattern)]
+        found = [Clause(target.fits(pattern), target.name) for pattern in patterns]
         if target.is_text:
-            phrases = dict.fromkeys(tokenize(str(value)) for value in self.values)
+            phrases = dict.fromkeys(tokenize(str(value)) for value in values)
             found += [Clause(target.has_phrase(words), target.name, words) for words in phrases]
-        elif self.values:
-            found.append(Clause(target.equals_any(list(dict.fromkeys(self.values))), target.name))
+        elif values:
+            found.append(Clause(target.equals_any(values), target.name))
         return found
 
 
@@ -166,7 +167,8 @@ class Between(FieldTest):
     high: Any = None
 
     def clauses_on(self, target: Field) -> list[Clause]:
-        return [Clause(target.within(self.low, self.high), target.name)]
+        bounds = [bound for bound in (self.low, self.high) if bound is not None]
+        return [Clause(target.within(self.low, self.high), target.name)] if self.applies(target, *bounds) else []
 
 
 @dataclass(frozen=True)
@@ -175,6 +177,10 @@ class Complement(Query):
 
     query: Query
 
+    @cached_property
+    def depth(self) -> int:
+        return self.query.depth + 1
+
     def condition(self, collection: Collection) -> Column:
         return ~self.query.flag(collection)
 
@@ -191,6 +197,10 @@ class Junction(Query):
 
     parts: tuple[Query, ...]
 
+    @cached_property
+    def depth(self) -> int:
+        return max(part.depth for part in self.parts) + 1
+
     def clauses(self, collection: Collection) -> list[Clause]:
         return [clause for part in self.parts for clause in part.clauses(collection)]
 
@@ -231,6 +241,8 @@ def any_of(*queries: Query | None) -> Query:
 
 def negate(query: Query | None) -> Query:
     """NOT. The negation of an empty or absent query is empty."""
+    if isinstance(query, Complement):
+        return query.query
     return EMPTY if is_empty(query) else Complement(query)
 
 
@@ -245,7 +257,8 @@ def is_empty(query: Query | None) -> bool:
 
 
 def _join(junction: type[Junction], queries: Iterable[Query | None]) -> Query:
-    parts = tuple(query for query in queries if not is_empty(query))
+    present = [query for query in queries if not is_empty(query)]
+    parts = tuple(part for query in present for part in (query.parts if isinstance(query, junction) else [query]))
     if len(parts) < 2:
         return parts[0] if parts else EMPTY
     return junction(parts)

@@ -10,7 +10,7 @@ from facetframe.jobs.updates import commit_update, replay_log
 from facetframe.operators.changelog import added_docs, fates
 from facetframe.operators.updates import Update, number_copies
 from facetframe.plans.predicates import field
-from facetframe.queries.sql_fragments import LAST_CHANGES, LAST_COMMITTED_CHANGES, LOGGED_CHANGES, has, holds
+from facetframe.queries.sql_fragments import LAST_COMMITTED_CHANGES, LOGGED_CHANGES, has, holds
 from facetframe.queries.tables import archived_messages, change_log, messages, output_table, stored_messages, value_list
 
 _RETIRED = "EXISTS (FROM value_lists WHERE list_name = 'retired_ids' AND list_value = id)"
@@ -36,9 +36,11 @@ def append_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = stored_messages(spark, data_dir, out_dir)
     original = store.snapshot(1)
     stored = store.open(original)
-    adds = added_docs(change_log(spark, data_dir), stored).dropDuplicates(["doc_version"])
-    appended = store.read(commit_update(store, Update(adds=adds, overwrite=False)).without(original))
-    numbered = stored.docs.withColumn("copy_no", F.lit(1)).unionByName(number_copies(stored, appended), True)
+    if store.snapshot() == original:
+        adds = added_docs(change_log(spark, data_dir), stored).dropDuplicates(["doc_version"])
+        commit_update(store, Update(adds=adds, overwrite=False))
+    appended = number_copies(stored, store.read(store.snapshot().without(original)))
+    numbered = stored.docs.withColumn("copy_no", F.lit(1)).unionByName(appended, allowMissingColumns=True)
     return numbered.select("id", "copy_no", "doc_version", "severity", "title")
 
 

@@ -64,6 +64,11 @@ class Snapshot:
         shared = set(other.folders)
         return replace(self, folders=tuple(folder for folder in self.folders if folder not in shared))
 
+    def widened(self, schema: T.StructType) -> Snapshot:
+        """This state with the columns of ``schema`` that it lacks, which its rows read as null."""
+        new = [column for column in schema if column.name not in self.schema.names]
+        return replace(self, schema=T.StructType([*self.schema, *new]))
+
     def emptied(self) -> Snapshot:
         return replace(self, schema=T.StructType(), folders=())
 
@@ -151,8 +156,7 @@ class StoredTable:
         rows, target = rows.withColumns(casts), f"data/write=w{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{target}", partitionBy=shard)
         written = [f"{target}/{name}" for name in self._folder.subfolders(target)] if shard else [target]
-        schema = T.StructType([*onto.schema, *(column for column in rows.schema if column.name not in stored)])
-        return replace(onto, schema=schema, folders=(*onto.folders, *written))
+        return replace(onto.widened(rows.schema), folders=(*onto.folders, *written))
 
     def commit(self, staged: Snapshot, **notes: Any) -> Snapshot:
         """Publish ``staged``. It fails if the table has had another commit since the state it was derived from."""
