@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,11 +75,14 @@ def walk_pages(collection: Collection, request: SearchRequest, target: StoredTab
 
 
 def export_update_requests(
-    collection: Collection, fields: Sequence[str], path: str, *, max_bytes: int = 8 << 20, overwrite: bool = True
-) -> None:
-    """Write ``collection`` to the new folder ``path`` as UTF-8 files, each one update request ready to post.
+    collection: Collection, fields: Sequence[str], target: StoredTable, max_bytes: int = 8 << 20, overwrite: bool = True
+) -> str:
+    """Write ``collection`` as UTF-8 files that are each one update request of at most ``max_bytes``, ready to post.
 
+    The files go to a new folder inside ``target``, which is returned and, once complete, noted as ``requests``.
     ``overwrite`` is what the requests ask of the server that they are posted to.
     """
-    docs = collection.docs.select(doc_xml(collection, fields))
-    pack_requests(docs, max_bytes - len("\n"), overwrite).write.option("maxRecordsPerFile", 1).text(path)
+    folder = f"{target.path}/requests-{uuid4().hex}"
+    requests = pack_requests(collection.docs.select(doc_xml(collection, fields)), max_bytes - len("\n"), overwrite)
+    requests.write.option("maxRecordsPerFile", 1).text(folder)
+    return target.note(requests=folder).notes["requests"]

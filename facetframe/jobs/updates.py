@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetframe.operators import changelog
-from facetframe.operators.updates import Update, apply_update, require_key
+from facetframe.operators.updates import PreparedUpdate, Update
 from facetframe.plans.predicates import Query
 from facetframe.scratch import checkpoint
 from facetframe.sources.store import Snapshot, StoredTable
@@ -18,15 +17,18 @@ from facetframe.sources.store import Snapshot, StoredTable
 def commit_update(store: StoredTable, update: Update) -> Snapshot:
     """Apply ``update`` to the stored collection. Readers see none of it before the commit, and all of it after.
 
-    An update that only adds without overwrite leaves the existing files as they are.
+    Only the shards that lose a document are rewritten, and an unsharded collection only if it loses any.
     """
-    before = store.snapshot()
-    updated = apply_update(store.open(before), update)
-    before = replace(before, roles={**before.roles, "unique_key": updated.unique_key})
-    only_appends = not update.overwrite and update.delete_ids is None and not update.delete_queries
-    if only_appends and update.adds is not None:
-        return store.commit(store.stage(require_key(update.adds, updated.key), before))
-    return store.commit(store.stage(updated.docs, before.emptied()))
+    before = store.snapshot() if update.adds is None else store.snapshot().widened(update.adds.schema)
+    collection = store.open(before)
+    prepared = PreparedUpdate(collection, update)
+    removed = prepared.may_remove(collection)
+    if before.shard_field:
+        old_files = before.only_shards({name for (name,) in removed.select(before.shard_field).distinct().collect()})
+    else:
+        old_files = before.without(before) if removed.isEmpty() else before
+    updated = prepared.applied_to(store.open(old_files))
+    return store.commit(store.stage(updated.docs, before.without(old_files).with_roles(unique_key=updated.unique_key)))
 
 
 def replay_log(store: StoredTable, log: DataFrame) -> Snapshot:

@@ -121,7 +121,8 @@ def range_counts(
 def field_values(collection: Collection, fields: Sequence[str], *carried: Column | str) -> DataFrame:
     """One row ``field_name, facet_value`` per document and distinct value, beside the ``carried`` columns."""
     by_name = [part for name in dict.fromkeys(fields) for part in (F.lit(name), collection.field(name).facet_values())]
-    per_field = collection.docs.select(*carried, F.stack(F.lit(len(by_name) // 2), *by_name).alias("field_name", "_values"))
+    stacked = F.stack(F.lit(len(by_name) // 2), *by_name).alias("field_name", "_values")
+    per_field = collection.docs.select(*carried, stacked)
     per_value = per_field.withColumn("facet_value", F.explode_outer("_values")).drop("_values")
     return per_value.where(F.col("facet_value").isNotNull())
 

@@ -37,7 +37,7 @@ class FieldWeights:
 
     def save(self, table: StoredTable) -> None:
         """Commit the weights as the latest ones in ``table``."""
-        table.commit(table.snapshot(), field_weights=asdict(self))
+        table.note(field_weights=asdict(self))
 
     @classmethod
     def load(cls, table: StoredTable) -> FieldWeights:

@@ -14,6 +14,9 @@ from facetframe.scratch import checkpoint
 SHALLOW_PAGE_DEPTH = 20_000
 """Pages that end within this many rows are found with a heap per task instead of a full sort."""
 
+_MIN_BUCKETS = 128
+_SMALL_LIMIT = 100
+_MAX_MERGED_ROWS = 50_000_000
 _PRUNED_WINDOW_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -21,7 +24,8 @@ def page(rows: DataFrame, order: Sequence[Column], start: int, size: int | None,
     """Skip ``start`` rows of a total order and keep ``size`` (``None``: all), each with its place from 1."""
     if size is not None and start + size <= SHALLOW_PAGE_DEPTH:
         # The window sees at most SHALLOW_PAGE_DEPTH rows.
-        head = rows.orderBy(*order).limit(start + size if size else 0)
+        depth = start + size if size else 0
+        head = _in_few_enough_tasks(rows, depth).orderBy(*order).limit(depth)
         numbered = head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return numbered.where(F.col(name) > start)
     numbered = number_rows(rows, order, name).where(F.col(name) > start)
@@ -54,15 +58,16 @@ def top_per_group(
     plans that by itself up to a threshold; for a larger limit the result is computed with the threshold raised.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    top = rows.withColumn(name, place).where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
+    top = _in_few_enough_tasks(rows, limit).withColumn(name, place).where(F.col(name) <= limit)
+    top = top.withColumn(name, F.col(name).cast("bigint"))
     if limit > int(rows.sparkSession.conf.get(_PRUNED_WINDOW_LIMIT)):
         return checkpoint(top, {_PRUNED_WINDOW_LIMIT: limit})
     return top
 
 
 def with_range_buckets(rows: DataFrame, number: str, name: str) -> DataFrame:
-    """Add a bucket that ascends with the column ``number``: one per shuffle partition, about equally full."""
-    count = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Add a bucket that ascends with the column ``number``: about equally full, and enough for all tasks."""
+    count = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = rows.approxQuantile(number, [index / count for index in range(1, count)], 0.5 / count)
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=number, outputCol=name).transform(rows)
@@ -81,3 +86,13 @@ def number_within_groups(rows: DataFrame, group: str, number: str, name: str) ->
     shifts = sizes.select(group, "_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_shift"))
     place = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(number)) + F.col("_shift")
     return bucketed.join(shifts, [group, "_bucket"]).withColumn(name, place).drop("_bucket", "_shift")
+
+
+def _in_few_enough_tasks(rows: DataFrame, limit: int) -> DataFrame:
+    """Let a task read several partitions where ``limit`` rows from each would swamp the task that merges them.
+
+    This shuffles nothing, keeps every core busy, and only affects inputs with thousands of partitions.
+    """
+    if limit <= _SMALL_LIMIT:
+        return rows
+    return rows.coalesce(max(_MAX_MERGED_ROWS // limit, 2 * rows.sparkSession.sparkContext.defaultParallelism))

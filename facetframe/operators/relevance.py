@@ -2,7 +2,8 @@
 
 A word scores by BM25: by its frequency in the text and its rarity among all texts of the field. A matching
 phrase scores the sum of its words, any other positive test 1 and a negation 0. The word statistics cover
-the whole collection, so filters never change a score. They take one aggregation for all words of a query.
+the whole collection, so filters never change a score. They take one aggregation for all words of a query,
+or a lookup if the result of :func:`~facetframe.operators.terms.word_statistics` has been stored.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from facetframe.collection import Collection, quoted
 from facetframe.functions.bm25 import idf, saturation
 from facetframe.functions.text import occurrences
 from facetframe.functions.values import combine
+from facetframe.operators.terms import ALL_TEXTS
 from facetframe.plans.predicates import Clause, Query
 
 SCORE = "score"
@@ -25,30 +27,35 @@ SCORE_DECIMALS = 6
 
 
 def scored_hits(
-    collection: Collection, query: Query, filters: Sequence[Query] = (), weights: Mapping[str, float] | None = None
+    collection: Collection,
+    query: Query,
+    filters: Sequence[Query] = (),
+    weights: Mapping[str, float] | None = None,
+    statistics: DataFrame | None = None,
 ) -> Collection:
     """The documents that match ``query`` and all ``filters``, with the ``score`` of the query alone.
 
-    ``weights`` multiplies what is earned in each named field; other fields weigh 1.
+    ``weights`` multiplies what is earned in each named field; other fields weigh 1. With stored ``statistics``
+    only the hits are tokenized.
     """
     weights = {collection.field(name).name: weight for name, weight in (weights or {}).items()}
     clauses = query.clauses(collection)
-    scorer = _Scorer(collection, clauses)
+    scorer = _Scorer(collection, clauses, statistics)
     hits = scorer.prepare(collection.where(*filters, query).docs)
     score = F.round(scorer.score(clauses, weights), SCORE_DECIMALS).alias(SCORE)
     return collection.with_docs(hits.select(*map(quoted, collection.docs.columns), score))
 
 
-def match_summaries(collection: Collection, queries: Mapping[str, Query]) -> DataFrame:
-    """Per ``query_name`` its ``num_found`` and ``max_score``. All queries share the same two scans."""
+def match_summaries(
+    collection: Collection, queries: Mapping[str, Query], statistics: DataFrame | None = None
+) -> DataFrame:
+    """Per ``query_name`` its ``num_found`` and ``max_score``. All queries share their scans."""
     clauses = {name: query.clauses(collection) for name, query in queries.items()}
-    conditions = {name: query.condition(collection) for name, query in queries.items()}
-    scorer = _Scorer(collection, (clause for own in clauses.values() for clause in own))
-    hits = scorer.prepare(collection.docs.where(combine(operator.or_, conditions.values())))
-    hits = hits.withColumns({f"_hit{index}": condition for index, condition in enumerate(conditions.values())})
+    conditions = {f"_hit{index}": query.condition(collection) for index, query in enumerate(queries.values())}
+    scorer = _Scorer(collection, (clause for own in clauses.values() for clause in own), statistics)
+    hits = scorer.prepare(collection.docs.where(combine(operator.or_, conditions.values()))).withColumns(conditions)
     summaries = []
-    for index, name in enumerate(queries):
-        is_hit = F.col(f"_hit{index}")
+    for name, is_hit in zip(queries, map(F.col, conditions)):
         best = F.round(F.max(F.when(is_hit, scorer.score(clauses[name], {}))), SCORE_DECIMALS).alias("max_score")
         summaries.append(F.struct(F.lit(name).alias("query_name"), F.count_if(is_hit).alias("num_found"), best))
     return hits.agg(F.array(*summaries).alias("_summaries")).select(F.inline("_summaries"))
@@ -57,18 +64,20 @@ def match_summaries(collection: Collection, queries: Mapping[str, Query]) -> Dat
 class _Scorer:
     """Turns clauses into score expressions over helper columns: tokens, word counts and word statistics."""
 
-    def __init__(self, collection: Collection, clauses: Iterable[Clause]):
-        self._collection = collection
+    def __init__(self, collection: Collection, clauses: Iterable[Clause], statistics: DataFrame | None):
+        self._collection, self._statistics = collection, statistics
         pairs = dict.fromkeys((clause.field, word) for clause in clauses for word in clause.words)
         self._slots = {pair: slot for slot, pair in enumerate(pairs)}
         fields = dict.fromkeys(name for name, _ in pairs)
         self._tokens = {name: f"_tokens{index}" for index, name in enumerate(fields)}
 
     def prepare(self, hits: DataFrame) -> DataFrame:
+        """``hits`` with the helper columns. The statistics are a single row, attached as a scalar subquery."""
         if not self._slots:
             return hits
         counts = {f"_count{slot}": occurrences(F.col(self._tokens[f]), word) for (f, word), slot in self._slots.items()}
-        return self._tokenized(hits).withColumns({**counts, "_words": self._word_statistics().scalar()})
+        words = self._counted_statistics() if self._statistics is None else self._stored_statistics()
+        return self._tokenized(hits).withColumns({**counts, "_words": words.scalar()})
 
     def score(self, clauses: Sequence[Clause], weights: Mapping[str, float]) -> Column:
         earned = []
@@ -80,20 +89,34 @@ class _Scorer:
             earned.append(F.when(combine(operator.and_, needs), worth).otherwise(0.0) if needs else worth)
         return combine(operator.add, earned or [F.lit(0.0)])
 
+    def _word_score(self, name: str, word: str) -> Column:
+        slot = self._slots[name, word]
+        statistics = F.col("_words")[slot]
+        return statistics["idf"] * saturation(F.col(f"_count{slot}"), F.size(self._tokens[name]), statistics["length"])
+
     def _tokenized(self, docs: DataFrame) -> DataFrame:
         return docs.withColumns({slot: self._collection.field(name).tokens() for name, slot in self._tokens.items()})
 
-    def _word_statistics(self) -> DataFrame:
+    def _counted_statistics(self) -> DataFrame:
         per_word = []
         for name, word in self._slots:
-            tokens = F.col(self._tokens[name])
-            texts = F.count_if(F.size(tokens) > 0)
-            rarity = idf(texts, F.count_if(F.array_contains(tokens, word)), F.log)
-            mean_length = F.when(texts > 0, F.sum(F.size(tokens)) / texts).otherwise(1.0)
-            per_word.append(F.struct(rarity.alias("idf"), mean_length.alias("length")))
+            length, holds_word = F.size(self._tokens[name]), F.array_contains(self._tokens[name], word)
+            per_word.append(_word_figures(F.count_if(length > 0), F.sum(length), F.count_if(holds_word)))
         return self._tokenized(self._collection.docs).agg(F.array(*per_word).alias("_words"))
 
-    def _word_score(self, name: str, word: str) -> Column:
-        slot = self._slots[name, word]
-        statistics = F.col("_words")[slot]
-        return statistics["idf"] * saturation(F.col(f"_count{slot}"), F.size(self._tokens[name]), statistics["length"])
+    def _stored_statistics(self) -> DataFrame:
+        def stored(figure: str, name: str, term: str) -> Column:
+            is_row = (F.col("field_name") == name) & (F.col("term") == term)
+            return F.coalesce(F.max(F.when(is_row, F.col(figure))), F.lit(0))
+
+        per_word = []
+        for name, word in self._slots:
+            texts, tokens = stored("doc_count", name, ALL_TEXTS), stored("occurrences", name, ALL_TEXTS)
+            per_word.append(_word_figures(texts, tokens, stored("doc_count", name, word)))
+        wanted = F.col("term").isin(ALL_TEXTS, *(word for _, word in self._slots))
+        return self._statistics.where(wanted).agg(F.array(*per_word).alias("_words"))
+
+
+def _word_figures(texts: Column, tokens: Column, texts_with_word: Column) -> Column:
+    mean_length = F.when(texts > 0, tokens / texts).otherwise(1.0)
+    return F.struct(idf(texts, texts_with_word, F.log).alias("idf"), mean_length.alias("length"))

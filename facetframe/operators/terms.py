@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
@@ -14,22 +14,24 @@ from facetframe.operators.joins import Lookup
 from facetframe.operators.ranking import top_per_group
 from facetframe.scratch import checkpoint
 
-_JOIN_KEY_LENGTH = 16
+ALL_TEXTS = ""
+_LONG_WORD = 18
 
 
 def term_counts(collection: Collection, fields: Sequence[str]) -> DataFrame:
-    """Per ``field_name`` and ``term``: the documents that hold it (``doc_count``) and its ``occurrences``.
+    """Per ``field_name`` and ``term``: the documents that hold it (``doc_count``) and its ``occurrences``."""
+    return _counted_terms(collection, fields).drop("_texts")
 
-    In a document's sorted tokens the first of each run stands for the document, so both figures are plain
-    sums and no document key is shuffled.
+
+def word_statistics(collection: Collection) -> DataFrame:
+    """What scoring needs to know about all text fields. Store it once, and searches need not count anew.
+
+    These are the :func:`term_counts`, and per field a row for the term ``ALL_TEXTS`` that counts the texts with
+    tokens and all their tokens.
     """
-    by_name = [part for name in fields for part in (F.lit(name), F.sort_array(collection.field(name).tokens()))]
-    per_field = collection.docs.select(F.stack(F.lit(len(fields)), *by_name).alias("field_name", "_sorted"))
-    per_token = per_field.select("*", F.posexplode("_sorted").alias("_at", "term"))
-    starts_run = ~F.col("term").eqNullSafe(F.get("_sorted", F.col("_at") - 1))
-    return per_token.groupBy("field_name", "term").agg(
-        F.count_if(starts_run).alias("doc_count"), F.count("*").alias("occurrences")
-    )
+    counts = checkpoint(_counted_terms(collection, collection.text_fields))
+    totals = counts.groupBy("field_name").agg(F.lit(ALL_TEXTS), F.sum("_texts"), F.sum("occurrences"))
+    return counts.drop("_texts").union(totals)
 
 
 def spelling_suggestions(
@@ -40,17 +42,17 @@ def spelling_suggestions(
     Returns ``unknown_term, pos, suggestion, distance, doc_count``: the closest words by edit distance, the
     more frequent first.
 
-    Two words within distance d can be made equal by deleting at most d characters from each, so an
-    equi-join on those deletions finds every candidate without comparing all pairs.
+    Candidates come from an equi-join on keys that any two close words are sure to share, so none is missed
+    although the words are never compared pair by pair.
     """
     words = collection.docs.select(F.explode(collection.field(field).facet_values()).alias("suggestion"))
     dictionary = checkpoint(words.groupBy("suggestion").agg(F.count("*").alias("doc_count")))
     typed_words = typed.toDF("text").select(F.explode(tokens(F.col("text"))).alias("unknown_term")).distinct()
     unknown = typed_words.join(dictionary, F.col("unknown_term") == F.col("suggestion"), "left_anti")
 
-    wanted = Lookup(_with_deletions(unknown, "unknown_term", max_distance).distinct(), ["_deleted"])
+    wanted = Lookup(_with_join_keys(unknown, "unknown_term", max_distance, slack=0).distinct(), ["_key"])
     close = (
-        wanted.join(_with_deletions(dictionary, "suggestion", max_distance))
+        wanted.join(_with_join_keys(dictionary, "suggestion", max_distance, slack=max_distance))
         .select("unknown_term", "suggestion", "doc_count")
         .withColumn("distance", F.levenshtein("unknown_term", "suggestion", max_distance))
         .where(F.col("distance") >= 0)
@@ -90,16 +92,45 @@ def highlight(
     )
 
 
-def _with_deletions(words: DataFrame, column: str, count: int) -> DataFrame:
-    """One row per way of deleting up to ``count`` characters from a word's join key.
+def _counted_terms(collection: Collection, fields: Sequence[str]) -> DataFrame:
+    """In a text's sorted tokens the first of each run stands for the document, so no document key is shuffled."""
+    by_name = [part for name in fields for part in (F.lit(name), F.sort_array(collection.field(name).tokens()))]
+    per_field = collection.docs.select(F.stack(F.lit(len(fields)), *by_name).alias("field_name", "_sorted"))
+    per_token = per_field.select("*", F.posexplode("_sorted").alias("_at", "term"))
+    starts_run = ~F.col("term").eqNullSafe(F.get("_sorted", F.col("_at") - 1))
+    return per_token.groupBy("field_name", "term").agg(
+        F.count_if(starts_run).alias("doc_count"),
+        F.count("*").alias("occurrences"),
+        F.count_if(F.col("_at") == 0).alias("_texts"),
+    )
+
+
+def _with_join_keys(words: DataFrame, column: str, edits: int, slack: int) -> DataFrame:
+    """One row per ``_key`` that a word could share with a typed word whose length differs by at most ``slack``.
 
-    The key is the word's beginning. Close words have close beginnings, so no candidate is lost, and a very
-    long word yields no more rows than an ordinary one. Distances are measured on the whole words.
+    Deletions are the most selective keys, but their number grows steeply with the length of a word.
     """
-    rest, at = F.col("_deleted"), F.col("_at")
-    words = words.withColumns({"_deleted": F.left(column, F.lit(_JOIN_KEY_LENGTH)), "_at": F.lit(1)})
-    for _ in range(count):
+    word = F.col(column)
+    short, long = words.where(F.length(word) - slack < _LONG_WORD), words.where(F.length(word) + slack >= _LONG_WORD)
+    return _with_deletions(short, word, edits).union(_with_pieces(long, word, edits, slack))
+
+
+def _with_deletions(words: DataFrame, word: Column, edits: int) -> DataFrame:
+    """Two words within some number of edits become equal by deleting at most that many characters from each."""
+    rest, at = F.col("_key"), F.col("_at")
+    words = words.withColumns({"_key": word, "_at": F.lit(1)})
+    for _ in range(edits):
         # Deleting from left to right visits each set of places once; the place after the end deletes nothing.
         words = words.withColumn("_at", F.explode(F.sequence(at, F.length(rest) + 1)))
-        words = words.withColumn("_deleted", F.overlay(rest, F.lit(""), at, F.lit(1)))
+        words = words.withColumn("_key", F.overlay(rest, F.lit(""), at, F.lit(1)))
     return words.drop("_at")
+
+
+def _with_pieces(words: DataFrame, word: Column, edits: int, slack: int) -> DataFrame:
+    """Cut a typed word into one piece more than there are edits: one piece survives, shifted by at most ``slack``."""
+    for name, low, high in (("_growth", -slack, slack), ("_shift", -slack, slack), ("_piece", 0, edits)):
+        words = words.withColumn(name, F.explode(F.sequence(F.lit(low), F.lit(high))))
+    typed_length = F.length(word) + F.col("_growth")
+    size = F.floor(typed_length / (edits + 1)).cast("int")
+    piece = word.substr(F.col("_piece") * size + F.col("_shift") + 1, size)
+    return words.withColumn("_key", F.concat_ws(" ", typed_length, "_piece", piece)).drop("_growth", "_shift", "_piece")

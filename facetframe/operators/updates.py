@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class Update:
     """One batch. Its adds apply first, then its id deletes, then its query deletes.
 
     Attributes:
-        adds: Documents with the collection's key and version fields.
+        adds: Documents with the collection's key. Of overwriting adds with one key, the highest version counts.
         delete_ids: A table with one column of keys. Null, unknown and repeated keys do nothing.
         delete_queries: Queries whose matches are deleted. None of them may be empty.
         overwrite: Whether an add replaces the documents with its key, or joins them.
@@ -40,27 +41,42 @@ class Update:
         matching_any(self.delete_queries)
 
 
-def apply_update(collection: Collection, update: Update) -> Collection:
-    """The collection after ``update``. A document that is added and deleted in the same batch is gone."""
-    if update.adds is not None:
-        collection = (upsert if update.overwrite else append)(collection, update.adds)
-    if update.delete_ids is not None:
-        collection = delete_by_id(collection, update.delete_ids)
-    return delete_by_query(collection, *update.delete_queries)
+class PreparedUpdate:
+    """An update that is ready to be applied to the parts of a collection: which keys leave, and what arrives.
 
+    Stored documents go through a single join, against the replaced and the deleted keys together.
+    """
 
-def upsert(collection: Collection, docs: DataFrame) -> Collection:
-    """Add ``docs``, replacing all stored documents with their keys. Within ``docs`` the highest version counts."""
-    if collection.version_field not in docs.columns:
-        docs = docs.withColumn(collection.version_field, F.lit(None).cast("bigint"))
-    winners = latest_per_key(require_key(docs, collection.key), collection.key, collection.version_field)
-    return replace_keys(collection, docs.select(collection.key), winners)
+    def __init__(self, collection: Collection, update: Update):
+        key, adds = collection.key, update.adds
+        leaving = [] if update.delete_ids is None else [update.delete_ids]
+        if adds is not None and update.overwrite:
+            leaving.append(adds.select(key))
+        typed = [keys.toDF(key).select(quoted(key).try_cast(collection.field(key).value_type)) for keys in leaving]
+        self._leaving = Lookup(reduce(DataFrame.union, typed).toDF(key).distinct(), [key]) if leaving else None
+        self._arriving = None if adds is None else _arriving(collection.with_docs(require_key(adds, key)), update)
+        self._update = update
+
+    def applied_to(self, part: Collection) -> Collection:
+        """What remains of ``part``, and all adds. A document that is added and deleted in the same batch is gone."""
+        docs = self._leaving.join(part.docs, "left_anti") if self._leaving else part.docs
+        if self._arriving is not None:
+            docs = docs.unionByName(self._arriving, allowMissingColumns=True)
+            part = replace(part, unique_key=part.unique_key and self._update.overwrite)
+        return delete_by_query(part.with_docs(docs), *self._update.delete_queries)
+
+    def may_remove(self, part: Collection) -> DataFrame:
+        """At least the documents of ``part`` that the update removes; all of them if finding out takes a shuffle."""
+        if self._leaving and not self._leaving.is_small:
+            return part.docs
+        queries = self._update.delete_queries
+        matched = part.where(matching_any(queries)).docs if queries else part.docs.limit(0)
+        return self._leaving.join(part.docs, "left_semi").union(matched) if self._leaving else matched
 
 
-def append(collection: Collection, docs: DataFrame) -> Collection:
-    """Add ``docs`` without replacing anything, so that a key may occur several times."""
-    joined = collection.docs.unionByName(require_key(docs, collection.key), allowMissingColumns=True)
-    return replace(collection, docs=joined, unique_key=False)
+def apply_update(collection: Collection, update: Update) -> Collection:
+    """The collection after ``update``."""
+    return PreparedUpdate(collection, update).applied_to(collection)
 
 
 def delete_by_id(collection: Collection, keys: DataFrame) -> Collection:
@@ -104,3 +120,12 @@ def number_copies(stored: Collection, added: DataFrame) -> DataFrame:
     earlier = any_of_table(stored, key, added.select(key)).docs.groupBy(key).agg(F.count("*").alias("_earlier"))
     numbered = Lookup(earlier, [key]).join(number_within_groups(added, key, stored.version_field, "copy_no"), "left")
     return numbered.withColumn("copy_no", F.col("copy_no") + F.coalesce("_earlier", F.lit(0))).drop("_earlier")
+
+
+def _arriving(adds: Collection, update: Update) -> DataFrame:
+    """The adds that are neither overwritten by another add nor deleted by id."""
+    docs, version = adds.docs, adds.version_field
+    if update.overwrite:
+        docs = docs if version in docs.columns else docs.withColumn(version, F.lit(None).cast("bigint"))
+        docs = latest_per_key(docs, adds.key, version)
+    return docs if update.delete_ids is None else delete_by_id(adds.with_docs(docs), update.delete_ids).docs

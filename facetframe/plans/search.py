@@ -21,9 +21,13 @@ from facetframe.plans.request import SearchRequest
 from facetframe.scratch import checkpoint
 
 
-def search(collection: Collection, request: SearchRequest) -> SearchResponse:
-    """Check ``request`` against ``collection`` and return its response, whose parts are computed on demand."""
-    return SearchResponse(collection, request)
+def search(collection: Collection, request: SearchRequest, statistics: DataFrame | None = None) -> SearchResponse:
+    """Check ``request`` against ``collection`` and return its response, whose parts are computed on demand.
+
+    ``statistics`` may be the collection's stored :func:`~facetframe.operators.terms.word_statistics`. Scoring
+    then reads no more than the search itself does.
+    """
+    return SearchResponse(collection, request, statistics)
 
 
 class SearchResponse:
@@ -33,7 +37,7 @@ class SearchResponse:
     time ran out; all parts then describe the hits found until then.
     """
 
-    def __init__(self, collection: Collection, request: SearchRequest):
+    def __init__(self, collection: Collection, request: SearchRequest, statistics: DataFrame | None = None):
         self.request = request
         self.complete = True
         self._collection = collection
@@ -47,7 +51,8 @@ class SearchResponse:
         named = [*self._page_fields, *self._summary_fields, *self._ranking_fields]
         self._is_scored = SCORE in named and SCORE not in collection.docs.columns
         if self._is_scored:
-            hits = scored_hits(collection, request.query, [request.restrictions(collection)], request.field_weights)
+            filters = [request.restrictions(collection)]
+            hits = scored_hits(collection, request.query, filters, request.field_weights, statistics)
         else:
             hits = collection.where(request.selection(collection))
         self.hits = hits.keeping(named)
@@ -157,4 +162,6 @@ class SearchResponse:
         elif request.grouping:
             return grouping.flat_page(hits, request.grouping, self._sort, request.offset, request.rows)
         docs = hits.docs if request.cursor is None else hits.docs.where(self._order.after(request.cursor))
-        return ranking.page(docs, self._order.columns(), request.offset, request.rows)
+        ranked = ranking.page(docs, self._order.columns(), request.offset, request.rows)
+        # The page and its next cursor come from one scan.
+        return ranked if request.cursor is None or request.rows is None else checkpoint(ranked)

@@ -19,7 +19,8 @@ from facetframe.queries.tables import messages
 def group_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's latest message of severity 2 or more, and how many of them it has."""
     hits = messages(spark, data_dir).where(field("severity").at_least(2)).keeping(["thread_id", "sent_at", "title"])
-    return collapse(hits, "thread_id", [desc("sent_at")]).docs.select("thread_id", "id", "sent_at", "title", "group_size")
+    latest = collapse(hits, "thread_id", [desc("sent_at")])
+    return latest.docs.select("thread_id", "id", "sent_at", "title", "group_size")
 
 
 GROUP_BY_FIELD_SQL = """
@@ -58,8 +59,9 @@ GROUP_LIMIT_SQL = """
 def group_sort_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three worst messages of every device, with the devices ordered by their latest message."""
     by_device = Grouping("device", limit=3, sort=[desc("severity"), desc("duration_ms")])
-    kept = grouped_docs(messages(spark, data_dir), by_device, [desc("sent_at")]).withColumnRenamed("pos_in_group", "pos")
-    return kept.select("group_pos", "device", "group_size", "pos", "id", "severity", "duration_ms")
+    kept = grouped_docs(messages(spark, data_dir), by_device, [desc("sent_at")])
+    pos = F.col("pos_in_group").alias("pos")
+    return kept.select("group_pos", "device", "group_size", pos, "id", "severity", "duration_ms")
 
 
 GROUP_SORT_LIMIT_SQL = """

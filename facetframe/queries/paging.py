@@ -21,7 +21,8 @@ _WORST_FIRST_ORDER = "ORDER BY severity DESC NULLS LAST, sent_at NULLS LAST, id"
 
 def sort_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its place in a sort on several fields in mixed directions."""
-    request = SearchRequest(fields=["id", "device", "severity", "sent_at"], sort=[asc("device"), *_WORST_FIRST], rows=None)
+    fields = ["id", "device", "severity", "sent_at"]
+    request = SearchRequest(fields=fields, sort=[asc("device"), *_WORST_FIRST], rows=None)
     return search(messages(spark, data_dir), request).page
 
 
@@ -57,11 +58,8 @@ PAGE_OFFSET_SQL = """
 """
 
 
-def page_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages after four cursors, two of them on missing values. A deep page costs no more than the first.
-
-    Each response's ``next_cursor`` leads on to the page after it.
-    """
+def page_cursor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The pages after four cursors, two of them on missing values. The cursors that lead on from them are saved."""
     cursors = {
         "begin": BEGIN,
         "middle": cursor_after(4, datetime(2024, 4, 1), "8"),
@@ -70,10 +68,9 @@ def page_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     collection = messages(spark, data_dir)
     request = SearchRequest(fields=["id", "severity", "sent_at"], sort=_WORST_FIRST, rows=42)
-    pages = [
-        search(collection, request.change(cursor=cursor)).page.select(F.lit(name).alias("cursor_name"), "*")
-        for name, cursor in cursors.items()
-    ]
+    responses = {name: search(collection, request.change(cursor=cursor)) for name, cursor in cursors.items()}
+    output_table(spark, out_dir, "next_cursors").note(**{name: each.next_cursor for name, each in responses.items()})
+    pages = [response.page.select(F.lit(name).alias("cursor_name"), "*") for name, response in responses.items()]
     return reduce(DataFrame.unionByName, pages)
 
 

@@ -10,7 +10,7 @@ from facetframe.operators.field_weights import fit_field_weights, with_match_cou
 from facetframe.operators.grouping import Grouping
 from facetframe.operators.joins import Lookup
 from facetframe.operators.relevance import match_summaries, scored_hits
-from facetframe.operators.terms import highlight, spelling_suggestions, term_counts
+from facetframe.operators.terms import highlight, spelling_suggestions, term_counts, word_statistics
 from facetframe.plans.predicates import default_field, field
 from facetframe.plans.request import SearchRequest
 from facetframe.plans.search import search
@@ -48,6 +48,22 @@ FILTER_QUERIES_SQL = f"""
 """
 
 
+def rank_with_stored_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the word statistics of all messages once, then score the alarms about failures by looking them up."""
+    collection, stored = messages(spark, data_dir), output_table(spark, out_dir, "word_statistics")
+    if not stored.exists():
+        stored.replace(word_statistics(collection).orderBy("term"))
+    query, alarms = default_field().any_of(["failure", "error"]), field("message_type").matches("alarm")
+    return scored_hits(collection, query, [alarms], statistics=stored.read()).docs.select("id", "score")
+
+
+RANK_WITH_STORED_STATISTICS_SQL = f"""
+    SELECT id, round(sum(score), 6) AS score
+    FROM ({word_scores("title")} UNION ALL {word_scores("body")}) JOIN messages USING (id)
+    WHERE word IN ('failure', 'error') AND message_type = 'alarm' GROUP BY id
+"""
+
+
 def result_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match count, offset and best score of three searches that ask for no documents."""
     queries = {term: field("body").matches(term) for term in ("timeout", "humidity", "nowhere0seen")}

@@ -1,4 +1,4 @@
-"""Reading untyped field maps (JSON objects) as typed documents, against a declared schema."""
+"""Reading untyped field maps (JSON text, maps or variants) as typed documents, against a declared schema."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from facetframe.errors import InvalidRequest
 from facetframe.functions.dynamic import DynamicField, JsonObjects
@@ -56,6 +57,8 @@ def read_field_maps(rows: DataFrame, schema: Sequence[DeclaredField]) -> DataFra
     The last two are null for a sound document. Otherwise the reason is ``malformed`` if the payload is not a
     JSON object, or else that of the first declared field at fault. Undeclared fields are ignored.
     """
+    if not isinstance(rows.schema["payload"].dataType, T.StringType):
+        rows = rows.withColumn("payload", F.to_json("payload"))
     objects = JsonObjects(rows, "payload", [declared.name for declared in schema])
     reason, values = F.when(~objects.is_object(), MALFORMED), {}
     for declared in schema:

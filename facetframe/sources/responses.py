@@ -100,11 +100,6 @@ def _named(parent: Element) -> dict[str | None, Element]:
     return {child.get("name"): child for child in reversed(parent)}
 
 
-def _section(children: Mapping[str | None, Element], name: str) -> Element:
-    section = children.get(name)
-    return section if section is not None and section.tag == "lst" else Element("lst")
-
-
 def _content(element: Element | None, tag: str) -> str | list[str] | None:
     if element is None or element.tag != tag:
         return None
@@ -114,21 +109,27 @@ def _content(element: Element | None, tag: str) -> str | list[str] | None:
 
 
 def _header_parts(response: Element) -> dict:
-    top, result = _named(response), response.find("result")
-    header = _named(_section(top, "responseHeader"))
+    def first(parent: Element, tag: str, name: str) -> Element:
+        found = parent.find(f"{tag}[@name='{name}']")
+        return Element("absent") if found is None else found
+
+    def text(parent: Element, tag: str, name: str) -> str | None:
+        return _content(first(parent, tag, name), tag)
+
+    header, result = first(response, "lst", "responseHeader"), response.find("result")
     totals = {} if result is None else result.attrib
     return {
-        "status": _content(header.get("status"), "int"),
-        "int_time": _content(header.get("QTime"), "int"),
-        "long_time": _content(header.get("QTime"), "long"),
+        "status": text(header, "int", "status"),
+        "int_time": text(header, "int", "QTime"),
+        "long_time": text(header, "long", "QTime"),
         "found": totals.get("numFound"),
         "start": totals.get("start"),
         "score": totals.get("maxScore"),
-        "cursor": _content(top.get("nextCursorMark"), "str"),
-        "error": _content(_named(_section(top, "error")).get("msg"), "str"),
+        "cursor": text(response, "str", "nextCursorMark"),
+        "error": text(first(response, "lst", "error"), "str", "msg"),
         "params": [
             (param.get("name"), "".join(value.itertext()))
-            for param in _section(header, "params")
+            for param in first(header, "lst", "params")
             for value in (param if param.tag == "arr" else [param])
         ],
     }

@@ -69,7 +69,11 @@ class Snapshot:
         new = [column for column in schema if column.name not in self.schema.names]
         return replace(self, schema=T.StructType([*self.schema, *new]))
 
+    def with_roles(self, **roles: Any) -> Snapshot:
+        return replace(self, roles={**self.roles, **roles})
+
     def emptied(self) -> Snapshot:
+        """This state without rows and columns, to stage a new content on."""
         return replace(self, schema=T.StructType(), folders=())
 
 
@@ -138,6 +142,10 @@ class StoredTable:
         """Commit ``rows`` beside the existing ones, whose files stay as they are."""
         return self.commit(self.stage(rows, self.snapshot()), **notes)
 
+    def note(self, **notes: Any) -> Snapshot:
+        """Commit ``notes`` and leave the rows as they are."""
+        return self.commit(self.snapshot(), **notes)
+
     def blank(self, collection: Collection, *, by_shard: bool = False) -> Snapshot:
         """A state without rows or notes that has the field roles of ``collection``, to stage its documents on."""
         roles = {role.name: getattr(collection, role.name) for role in fields(collection) if role.name != "docs"}

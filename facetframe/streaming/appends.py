@@ -21,6 +21,7 @@ from facetframe.sources import field_maps
 from facetframe.sources.field_maps import DeclaredField
 from facetframe.sources.store import StoredTable
 from facetframe.streaming.runner import Pace, start
+from facetframe.streaming.sink import append_batch
 
 
 def follow_field_maps(
@@ -34,8 +35,8 @@ def follow_field_maps(
 
     def append(batch: DataFrame) -> None:
         checked = checkpoint(field_maps.read_field_maps(_unseen(batch, ["seq"], [store, quarantine]), schema))
-        quarantine.append(field_maps.rejected(checked))
-        store.append(field_maps.accepted(checked))
+        append_batch(quarantine, field_maps.rejected(checked))
+        append_batch(store, field_maps.accepted(checked))
 
     return start(rows.select("seq", "payload"), append, store.path, pace)
 
@@ -56,7 +57,7 @@ def follow_alerts(
         matched.append(matches(adds, queries).select("search_id", "seq", like.key))
 
     def append(batch: DataFrame) -> None:
-        alerts.append(_unseen(checkpoint(batch), ["seq", "search_id"], [alerts]))
+        append_batch(alerts, _unseen(checkpoint(batch), ["seq", "search_id"], [alerts]))
 
     return start(reduce(DataFrame.union, matched), append, alerts.path, pace)
 

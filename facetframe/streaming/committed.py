@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from facetframe.operators import changelog
 from facetframe.operators.joins import Lookup
+from facetframe.scratch import checkpoint
 from facetframe.sources.store import StoredTable
 from facetframe.streaming.live import PRECEDENCE, LiveCollection
 from facetframe.streaming.runner import Pace, start
+from facetframe.streaming.sink import append_batch
 
 
 def follow_commits(log: DataFrame, live: LiveCollection, pace: Pace = Pace()) -> StreamingQuery:
@@ -24,7 +26,7 @@ def follow_commits(log: DataFrame, live: LiveCollection, pace: Pace = Pace()) ->
     def publish(batch: DataFrame) -> None:
         lowest = batch.agg(F.min("seq")).first()[0]
         if lowest is not None:
-            received = journal.append(batch)
+            received = append_batch(journal, batch)
             live.merge(_corrections(journal.read(received), lowest, live, key), F.lit(received.number))
 
     return start(log, publish, live.path, pace)
@@ -41,7 +43,7 @@ def _corrections(journal: DataFrame, lowest: int, live: LiveCollection, key: str
     in_doubt = Lookup((changes if settled is None else changes.where(seq > settled)).select(key).distinct(), [key])
 
     history = in_doubt.join(changes.select("seq", "op", key), "left_semi").union(markers.select("seq", "op", key))
-    committed = changelog.fates(history, key).where(F.col("fate") == changelog.COMMIT)
+    committed = changelog.fates(checkpoint(history), key).where(F.col("fate") == changelog.COMMIT)
     claims = committed.select(key, seq, F.lit(None).cast("bigint").alias(PRECEDENCE))
     if live.changes.exists():
         claims = claims.union(in_doubt.join(live.changes.read().select(key, seq, PRECEDENCE), "left_semi"))

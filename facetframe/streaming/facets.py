@@ -12,9 +12,10 @@ from facetframe.collection import Collection, quoted
 from facetframe.operators import changelog
 from facetframe.operators.facets import ALL_VALUES, facet_counts, field_values
 from facetframe.operators.joins import Lookup
+from facetframe.operators.updates import latest_per_key
 from facetframe.sources.store import Snapshot, StoredTable
-from facetframe.streaming.live import merge_latest
 from facetframe.streaming.runner import Pace, start
+from facetframe.streaming.sink import append_batch
 
 
 def follow_facet_counts(
@@ -37,7 +38,7 @@ def follow_facet_counts(
         differences = _differences(_known_versions(initial, seen, counted), batch, fields)
         totals = counts.read(before).unionByName(differences).groupBy("field_name", "facet_value")
         current = totals.agg(F.sum("doc_count").alias("doc_count")).where(F.col("doc_count") > 0)
-        recorded = merge_latest(seen, batch, key, "seq")
+        recorded = append_batch(seen, batch, lambda rows: latest_per_key(rows, key, "seq"))
         counts.commit(counts.stage(current, before.emptied()), counted_changes=recorded.number)
 
     changes = changelog.changes(log, key).select("seq", "op", *map(quoted, initial.docs.columns))

@@ -11,20 +11,12 @@ from facetframe.operators import changelog
 from facetframe.operators.updates import latest_per_key
 from facetframe.sources.store import Snapshot, StoredTable
 from facetframe.streaming.runner import Pace, start
+from facetframe.streaming.sink import append_batch
 
 PRECEDENCE = "_precedence"
-MAX_CHANGE_FOLDERS = 32
 _FOLDED = "folded"
 
 
-def merge_latest(table: StoredTable, changes: DataFrame, key: str, rank: str) -> Snapshot:
-    """Append the highest-ranking change per key. Once the table has many folders, they are merged into one."""
-    before = table.snapshot()
-    if len(before.folders) >= MAX_CHANGE_FOLDERS:
-        changes, before = table.read(before).unionByName(changes, allowMissingColumns=True), before.emptied()
-    return table.commit(table.stage(latest_per_key(changes, key, rank), before))
-
-
 class LiveCollection:
     """A ``base`` collection and the ``changes`` merged into it since.
 
@@ -53,7 +45,7 @@ class LiveCollection:
     def merge(self, changes: DataFrame, precedence: Column) -> Snapshot:
         """Commit a batch of adds and deletes. For each key, the change with the highest ``precedence`` ever counts."""
         ranked = changes.withColumn(PRECEDENCE, precedence.cast("bigint"))
-        return merge_latest(self.changes, ranked, self.key, PRECEDENCE)
+        return append_batch(self.changes, ranked, lambda rows: latest_per_key(rows, self.key, PRECEDENCE))
 
     def fold(self) -> None:
         """Write the changes into the base. Only their keys and numbers remain, to outrank late arrivals."""

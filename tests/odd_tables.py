@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections.abc import Container
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -26,7 +28,7 @@ WORDS = (
     "RÉSEAU reseau réseau сбой СБОЙ 障害 404 4040 selftest humidity a&b <x> \x01 \r"
 ).split(" ") + ["power supply", "link\ndown", "signal, lost"]
 IDS = ["", " ", "A", "a", "a ", "8", "f", "Ａ", "𠀋", "selftest-1", *(f"m{number:03d}" for number in range(390))]
-DEVICES = [None, "", "gateway-core", "gateway-core", "gateway-core", "relay", "relay-1", "Relay-1", "relay-01-0𠀋", "re\n"]
+DEVICES = [None, "", *["gateway-core"] * 3, "relay", "relay-1", "Relay-1", "relay-01-0𠀋", "re\n"]
 TYPES = [None, "", "alarm", "alarm", "alarm", "Alarm", "alarm ", "heartbeat", "status", "config change", "link state"]
 TAGS = [None, "", "urgent", "Urgent", "network", "planned", "night shift", "lot_a", "lotxa", "reboot", "réseau", "r&d"]
 SEVERITIES = [None, -1, 0, 1, 2, 3, 4, 4, 5, 6, 7, 7, 10, 9]
@@ -48,20 +50,59 @@ TIMES = [
 ]
 JSON_VALUES = ["3", "-0", "3.0", "3e0", '"3"', '"-07"', '"3\\n"', '""', "true", '"true"', "null", "[3]", '{"a": 1}']
 JSON_VALUES += ["2147483648", "9223372036854775807", "99999999999999999999", "-4.25", '["a", 1, null, "", ["b"]]']
-JSON_TIMES = ["2024-07-01T08:30:00Z", "2024-03-10T02:30:00Z", "2024-02-30T00:00:00Z", "2024-07-01T24:00:00Z", "2024-7-1"]
+JSON_TIMES = ["2024-07-01T08:30:00Z", "2024-03-10T02:30:00Z"]
+JSON_TIMES += ["2024-02-30T00:00:00Z", "2024-07-01T24:00:00Z", "2024-7-1", *JSON_TIMES * 4]
 NOT_OBJECTS = [None, "", "null", "[]", '[{"id": "a"}]', '{"id": "a"', '{"id": "a"} x', "{'id': 'a'}", '{"id": "a"},{}']
 QUERIES = [
-    *(None, "", "*", "*:*", "-*", "--link", "(link)", "(* OR link)", "timeout", '"Power  Supply"', "link-down", '"--"'),
-    *("body:over*", "title:*ea?", "body:*", "title:[Link TO power]", "[4 TO 5]", "device:relay-*-0?", 'device:"relay*"'),
-    *('device:""', "device:*", "-tags:*", "tags:lot_*", 'tags:("night shift" OR re*)', "codes:[400 TO 699]", "codes:100"),
-    *("severity:(007 OR 4)", "severity:[* TO 999999999999999999]", "(severity:7 OR -shard:shard1)", "id:[A TO a]"),
-    *("(fan AND -(message_type:alarm OR -duration_ms:[100 TO *]))", "body:(a OR b OR fan OR lost OR en OR link-down)"),
-    *("(a AND b OR c)", "a b", " a", "()", "(a AND )", "severity:-1", "severity:1*", "thread_id:1", "Body:a", 'a"b', "a:"),
+    None,
+    "",
+    "*",
+    "*:*",
+    "-*",
+    "--link",
+    "(link)",
+    "(* OR link)",
+    "timeout",
+    '"Power  Supply"',
+    "link-down",
+    '"--"',
+    "body:over*",
+    "title:*ea?",
+    "body:*",
+    "title:[Link TO power]",
+    "[4 TO 5]",
+    "device:relay-*-0?",
+    'device:"relay*"',
+    'device:""',
+    "device:*",
+    "-tags:*",
+    "tags:lot_*",
+    'tags:("night shift" OR re*)',
+    "codes:[400 TO 699]",
+    "codes:100",
+    "severity:(007 OR 4)",
+    "severity:[* TO 999999999999999999]",
+    "(severity:7 OR -shard:shard1)",
+    "id:[A TO a]",
+    "(fan AND -(message_type:alarm OR -duration_ms:[100 TO *]))",
+    "body:(a OR b OR fan OR lost OR en OR link-down)",
+    # The rest are invalid.
+    "(a AND b OR c)",
+    "a b",
+    " a",
+    "()",
+    "(a AND )",
+    "severity:-1",
+    "severity:1*",
+    "thread_id:1",
+    "Body:a",
+    'a"b',
+    "a:",
 ]
 
 
-def write_odd_tables(folder: Path) -> str:
-    """Write every table to ``folder``, each as three files."""
+def write_odd_tables(folder: Path, empty: Container[str] = ()) -> str:
+    """Write every table to ``folder``, each as three files. Those named in ``empty`` get no rows."""
     pick = random.Random(7)
     for name, build in _BUILDERS.items():
         rows = build(pick)
@@ -71,7 +112,8 @@ def write_odd_tables(folder: Path) -> str:
         target = Path(table_path(str(folder), name))
         target.mkdir()
         for part in range(3):
-            pq.write_table(table.take(list(range(part, len(rows), 3))), target / f"part-{part}.parquet")
+            share = table.take(list(range(part, len(rows), 3)))
+            pq.write_table(share.slice(0, 0) if name in empty else share, target / f"part-{part}.parquet")
     return str(folder)
 
 
@@ -118,7 +160,7 @@ def _messages(pick: random.Random) -> list[dict]:
                 "tags": _some(pick, TAGS),
                 "codes": _some(pick, [None, 9, 10, 100, 400, 699, 900]),
                 "duration_ms": pick.choice([None, -1, 0, 100, 300, 500, 30_000, 2**50 + pick.randint(0, 9)]),
-                "signal_db": pick.choice([None, float("nan"), float("inf"), float("-inf"), -70.0, -100.0, -30.0, -82.5]),
+                "signal_db": pick.choice([None, math.nan, math.inf, -math.inf, -70.0, -100.0, -30.0, -82.5]),
                 "acked": pick.choice([None, True, False]),
                 "origin": pick.choice([None, *[origin] * 9]),
                 "caused_by": pick.choice([None, key, "unknown", "a", pick.choice(IDS[:300])]),
@@ -164,7 +206,7 @@ def _incoming_docs(pick: random.Random) -> list[dict]:
         fields["id"] = pick.choice([*JSON_VALUES, *(f'"{key}"' for key in IDS[:70])])
         fields["message_type"] = pick.choice([*JSON_VALUES, *['"alarm"'] * 30])
         fields["severity"] = pick.choice([*JSON_VALUES, '"2147483648"', '"+3"', '"٣"', *["-2147483648"] * 9])
-        fields["sent_at"] = pick.choice(["null", "1720000000", *(f'"{time}"' for time in JSON_TIMES + JSON_TIMES[:2] * 4)])
+        fields["sent_at"] = pick.choice(["null", "1720000000", *(f'"{time}"' for time in JSON_TIMES)])
         payloads.append("{" + ", ".join(f'"{k}": {v}' for k, v in fields.items() if pick.random() < 0.9) + "}")
     return _delivered(pick, [{"payload": payload} for payload in payloads])
 
@@ -188,15 +230,17 @@ def _update_requests(pick: random.Random) -> list[dict]:
         ranged = f"(device:{pick.choice(['gateway-core', 'relay'])} AND severity:[{pick.choice(ranges)}])"
         return f"<query>{pick.choice([*[ranged] * 8, 'device:relay-1', 'device:relay ', ' ', '', 'title:a'])}</query>"
 
-    payloads = [None, "", "<update>", "<Update/>", "<ping/>", "<update/>", "<update/>x", "<update><add><doc/></add></update>"]
+    payloads = [None, "", "<update>", "<Update/>", "<ping/>", "<update/>", "<update/>x"]
+    payloads.append("<update><add><doc/></add></update>")
     for _ in range(70):
-        flags = pick.choices(["", ' overwrite="true"', ' overwrite="false"', ' overwrite="False"'], k=pick.randint(0, 2))
+        attributes = ["", ' overwrite="true"', ' overwrite="false"', ' overwrite="False"']
+        flags = pick.choices(attributes, k=pick.randint(0, 2))
         parts = [f"<add{flag}>{''.join(doc() for _ in range(pick.randint(0, 3)))}</add>" for flag in flags]
         deletes = [f"<id>{key}</id>" for key in pick.choices(keys, k=pick.randint(0, 1))]
         parts.append(f"<delete>{''.join(deletes)}{query() if pick.random() < 0.25 else ''}</delete>")
         pick.shuffle(parts)
         payloads.append('<?xml version="1.0" encoding="UTF-8"?>\n<update>\n ' + "\n ".join(parts) + "</update>")
-    params = [None, "commit=true", "commit=True", "commitWithin=0", "commitWithin=9999999999", "commitWithin=10000000000"]
+    params = [None, "commit=true", "commit=True", *(f"commitWithin={ms}" for ms in (0, 10**10 - 1, 10**10))]
     return _delivered(pick, [{"params": pick.choice(params), "payload": payload} for payload in payloads])
 
 
@@ -215,7 +259,8 @@ def _value_lists(pick: random.Random) -> list[dict]:
 
 
 def _saved_searches(pick: random.Random) -> list[dict]:
-    sorts = [None, "", "id desc", "device desc,severity asc", "severity desc,severity asc,sent_at desc", "duration_ms asc"]
+    sorts = [None, "", "id desc", "device desc,severity asc"]
+    sorts += ["severity desc,severity asc,sent_at desc", "duration_ms asc"]
     return [
         {
             "search_id": 2**40 - index,
@@ -232,7 +277,8 @@ def _saved_searches(pick: random.Random) -> list[dict]:
 
 
 def _typed_queries(pick: random.Random) -> list[dict]:
-    texts = [None, "", "?!", "link", "LINK link", "down link", "Link, down", "lnik", "x", "timeot 𠀋timeou", "nowhere fan"]
+    texts = [None, "", "?!", "link", "LINK link", "down link", "Link, down"]
+    texts += ["lnik", "x", "timeot 𠀋timeou", "nowhere fan"]
     return [{"query_id": index, "query_text": text} for index, text in enumerate(texts)]
 
 

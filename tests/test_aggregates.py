@@ -136,7 +136,10 @@ def test_an_estimate_of_very_many_groups(spark):
 
 def test_estimated_percentiles(spark, data_dir):
     groups = by_type(data_dir)
-    durations = {name: sorted(d["duration_ms"] for d in docs if d["duration_ms"] is not None) for name, docs in groups.items()}
+    durations = {
+        name: sorted(doc["duration_ms"] for doc in docs if doc["duration_ms"] is not None)
+        for name, docs in groups.items()
+    }
     rows = stats_percentiles_approx(spark, data_dir).collect()
     assert {row["message_type"] for row in rows} == {name for name, values in durations.items() if values}
     for name, count, *estimates in rows:

@@ -43,7 +43,8 @@ def test_an_invalid_query_is_an_error(run, odd_dir):
 
 def test_running_a_ready_made_job(spark, run, odd_dir, tmp_path):
     assert run("run", "delete_by_id", odd_dir, "--out", str(tmp_path))[0] == 0
-    assert StoredTable(spark, f"{tmp_path}/result").read().count() == StoredTable(spark, f"{tmp_path}/messages").read().count()
+    result, collection = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("result", "messages"))
+    assert result.count() == collection.count()
     assert len(run("run", "faceted_search", odd_dir, "--rows", "2")[1]) == 2
     assert run("run", "unknown", odd_dir)[0] == 1
 

@@ -11,7 +11,13 @@ from tests.compare import assert_rows
 
 KINDS = ("integer", "real", "string", "boolean")
 SCHEMA = [DeclaredField("id", "key", "bad_id", required=True), DeclaredField("n", "int", "bad_n")]
-PAYLOADS = [(1, '{"id": "a", "n": "1"}'), (2, '{"id": "a"}'), (2, '{"id": "a"}'), (3, '{"id": "a", "n": 1.0}'), (4, "{")]
+PAYLOADS = [
+    (1, '{"id": "a", "n": "1"}'),
+    (2, '{"id": "a"}'),
+    (2, '{"id": "a"}'),
+    (3, '{"id": "a", "n": 1.0}'),
+    (4, "{"),
+]
 
 
 def objects(spark, texts):
@@ -35,13 +41,17 @@ def test_a_value_is_read_as_its_own_kind_only(spark):
         "null": (None, None),
     }
     parsed = objects(spark, [f'{{"a": {text}}}' for text in cases])
-    expected = [(f'{{"a": {text}}}', *(value if kind == own else None for kind in KINDS)) for text, (own, value) in cases.items()]
+    expected = [
+        (f'{{"a": {text}}}', *(value if kind == own else None for kind in KINDS))
+        for text, (own, value) in cases.items()
+    ]
     assert_rows(parsed.rows.select("extra", *(parsed.field("a").read(kind) for kind in KINDS)), expected)
 
 
 def test_only_whole_valid_objects_have_fields(spark):
     valid = {' {"a": 1}\n': 1, '{"a": 0, "a": 1}': 1, '{"b": {"a": 2, "a": 3}, "A": 4}': None, "{}": None}
-    invalid = [None, "", "1", '"{}"', '[{"a": 1}]', '{"a": 1', '{"a": 1}}', '{"a": 1,}', '{"a": 01}', '{"a": 1, "b": NaN}']
+    invalid = [None, "", "1", '"{}"', '[{"a": 1}]']
+    invalid += ['{"a": 1', '{"a": 1}}', '{"a": 1,}', '{"a": 01}', '{"a": 1, "b": NaN}']
     invalid += ['{"a": 1} {"a": 1}', '{"a": 1}]}', '{"a": 1}],"x":[1', '{"a": 1, "b": "\t"}', '{"a": 1, "b": "\\x"}']
     parsed = objects(spark, [*valid, *invalid])
     assert_rows(
@@ -50,7 +60,9 @@ def test_only_whole_valid_objects_have_fields(spark):
     )
 
 
-@pytest.mark.parametrize(("text", "kind"), [('"3"', "string"), ("3.0", "real"), ("[3]", "array"), ("9" * 20, "big integer")])
+@pytest.mark.parametrize(
+    ("text", "kind"), [('"3"', "string"), ("3.0", "real"), ("[3]", "array"), ("9" * 20, "big integer")]
+)
 def test_a_strict_read_names_the_field_and_both_types(spark, text, kind):
     parsed = objects(spark, ['{"a": 1}', '{"a": null}', f'{{"a": {text}}}'])
     with pytest.raises(SparkRuntimeException, match=f"Field a is of type {kind}, not integer"):
@@ -59,10 +71,16 @@ def test_a_strict_read_names_the_field_and_both_types(spark, text, kind):
 
 def test_conversions_of_the_other_kinds(spark):
     schema = [DeclaredField(kind, kind) for kind in ("bigint", "double", "boolean", "strings")]
-    rows = spark.createDataFrame([(1, '{"bigint": "-9000000000", "double": 2, "boolean": true, "strings": "a"}')], ["seq", "payload"])
+    payload = '{"bigint": "-9000000000", "double": 2, "boolean": true, "strings": "a"}'
+    rows = spark.createDataFrame([(1, payload)], ["seq", "payload"])
     assert_rows(read_field_maps(rows, schema), [(1, -9_000_000_000, 2.0, True, ["a"], None, None)])
 
 
+def test_a_map_column_is_read_like_json(spark):
+    rows = spark.sql("SELECT 1 AS seq, map('id', 'a', 'n', '7', 'other', 'x') AS payload")
+    assert_rows(read_field_maps(rows, SCHEMA), [(1, "a", 7, None, None)])
+
+
 def test_loading_twice_leaves_the_same_collection_and_quarantine(spark, store):
     for _ in range(2):
         load_field_maps(spark.createDataFrame(PAYLOADS, ["seq", "payload"]), SCHEMA, store)

@@ -79,7 +79,8 @@ def test_links_are_followed_around_a_ring(spark, length):
 
 def test_a_catalog_resolves_names_aliases_and_the_default(spark):
     collections = {"one": Collection(spark.range(1)), "two": Collection(spark.range(2).withColumn("extra", F.lit("x")))}
-    aliases = spark.createDataFrame([("both", "two,one,two"), ("nested", "both"), ("unset", None)], ["alias_name", "members"])
+    members = {"both": "two,one,two", "nested": "both", "unset": None}
+    aliases = spark.createDataFrame(list(members.items()), ["alias_name", "members"])
     catalog = Catalog(collections, aliases, default="one")
 
     assert_rows(catalog.resolve().docs, [(0, "one")])

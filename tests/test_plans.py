@@ -24,7 +24,6 @@ def count(operator, plan):
         ("match_range", "GreaterThanOrEqual(sent_at,2024-02-01T00:00)"),
         ("match_any_of", "In(message_type"),
         ("scan_shards", "In(shard"),
-        ("page_cursor", "Or(LessThan(severity,4),IsNull(severity))"),
         ("raw_query_search", "GreaterThanOrEqual(severity,3)"),
     ],
 )
@@ -32,6 +31,13 @@ def test_filters_reach_the_files(plan, name, pushed):
     assert any(pushed in line for line in plan(name).splitlines() if line.startswith("PushedFilters"))
 
 
+def test_a_cursor_is_a_pushed_filter_and_needs_no_full_sort(plan, monkeypatch):
+    monkeypatch.setattr("facetframe.plans.search.checkpoint", lambda rows: rows)
+    text = plan("page_cursor")
+    assert re.search(r"PushedFilters.*Or\(LessThan\(severity,4\),IsNull\(severity\)\)", text)
+    assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
+
+
 def test_only_the_listed_fields_are_read(plan):
     assert "ReadSchema: struct<id:string,tags:array<string>,origin:struct<site:string>>" in plan("select_fields")
 
@@ -66,7 +72,7 @@ def test_groups_are_cut_down_before_their_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["top_rows", "page_cursor", "raw_query_search", "weighted_collapsed_search"])
+@pytest.mark.parametrize("name", ["top_rows", "page_offset", "raw_query_search", "weighted_collapsed_search"])
 def test_a_page_needs_no_full_sort(plan, name):
     text = plan(name)
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text

@@ -12,7 +12,7 @@ from facetframe.operators.field_weights import MATCHES, FieldWeights, fit_field_
 from facetframe.operators.terms import highlight, spelling_suggestions
 from facetframe.queries import relevance
 from facetframe.queries.tables import messages, table
-from tests.brute_force import edit_distance, tokens
+from tests.brute_force import TEXTS, edit_distance, tokens
 from tests.compare import assert_matches_sql, assert_rows, records
 
 
@@ -21,7 +21,7 @@ def suggestions_by_brute_force(bodies, typed):
     rows = []
     for unknown in {word for text in typed for word in tokens(text)} - set(dictionary):
         letters = set(unknown)
-        plausible = [word for word in dictionary if abs(len(word) - len(unknown)) <= 2 and len(letters - set(word)) <= 2]
+        plausible = [w for w in dictionary if abs(len(w) - len(unknown)) <= 2 and len(letters - set(w)) <= 2]
         close = sorted((edit_distance(unknown, word), -dictionary[word], word) for word in plausible)[:5]
         rows += [(unknown, pos, word, steps, -count) for pos, (steps, count, word) in enumerate(close, 1) if steps <= 2]
     return rows
@@ -73,7 +73,7 @@ def test_match_counts(spark, odd_dir):
     docs = {doc["id"]: doc for doc in records(odd_dir, "messages")}
     pairs = table(spark, odd_dir, "judgments").join(table(spark, odd_dir, "typed_queries"), "query_id")
     expected = [
-        (pair["judgment_id"], [len({*tokens(pair["query_text"])} & {*tokens(docs[pair["id"]][n])}) for n in ("title", "body")])
+        (pair["judgment_id"], [len({*tokens(pair["query_text"])} & {*tokens(docs[pair["id"]][n])}) for n in TEXTS])
         for pair in pairs.collect()
         if pair["id"] in docs
     ]

@@ -31,9 +31,9 @@ def test_a_commit_on_a_stale_state_fails(spark, store):
 
 
 def test_the_latest_of_many_commits_is_found_with_inherited_notes(store):
-    store.commit(store.snapshot(), first=True)
+    store.note(first=True)
     for number in range(2, 20):
-        store.commit(store.snapshot(), last=number)
+        store.note(last=number)
         assert (store.snapshot().number, store.snapshot().notes) == (number, {"first": True, "last": number})
 
 

@@ -10,7 +10,7 @@ from facetframe import Collection, StoredTable
 from facetframe.jobs.ingest import QUARANTINE
 from facetframe.queries import streams
 from facetframe.queries.tables import table
-from facetframe.streaming import live as live_module
+from facetframe.streaming import sink
 from facetframe.streaming.appends import follow_alerts
 from facetframe.streaming.committed import follow_commits
 from facetframe.streaming.facets import follow_facet_counts
@@ -43,7 +43,8 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def initial(spark):
-    return Collection(spark.sql("SELECT * FROM VALUES ('a', 99L, 'old'), ('b', NULL, 'old') docs(id, doc_version, kind)"))
+    docs = [("a", 99, "old"), ("b", None, "old")]
+    return Collection(spark.createDataFrame(docs, "id string, doc_version bigint, kind string"))
 
 
 @pytest.fixture
@@ -64,14 +65,21 @@ def test_a_table_is_played_back_in_order_of_arrival(spark, odd_dir, store):
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
 
+def test_the_folders_of_many_batches_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 3)
+    folders = [len(sink.append_batch(store, spark.range(batch, batch + 1)).folders) for batch in range(10)]
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(store.read(), [(batch,) for batch in range(10)])
+
+
 def test_late_older_changes_lose_also_after_merging_and_folding(inbox, initial, live, monkeypatch):
-    monkeypatch.setattr(live_module, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 2)
     live.base.create(initial)
     for rows, expected, folds in [
         ([(5, "delete", "a"), (6, "add", "b", "six"), (7, "rollback")], [("b", 6, "six")], False),
         ([(4, "add", "a", "late")], [("b", 6, "six")], False),
         ([(3, "delete", "b"), (8, "add", "c", "new")], [("b", 6, "six"), ("c", 8, "new")], True),
-        ([(2, "add", "a", "late"), (1, "delete", "b"), (6, "add", "b", "six"), (9, "delete", "c")], [("b", 6, "six")], True),
+        ([(2, "add", "a"), (1, "delete", "b"), (6, "add", "b", "six"), (9, "delete", "c")], [("b", 6, "six")], True),
     ]:
         inbox.deliver(*rows)
         follow_changes(inbox.stream, live, DRAIN).awaitTermination()

@@ -18,7 +18,8 @@ LOG = "seq bigint, op string, id string, title string"
 
 @pytest.fixture
 def stored(spark, store):
-    store.create(Collection(spark.createDataFrame([("a", 9, "old"), ("b", None, "old")], DOCS), default_fields=["title"]))
+    docs = spark.createDataFrame([("a", 9, "old"), ("b", None, "old")], DOCS)
+    store.create(Collection(docs, default_fields=["title"]))
     return store
 
 
@@ -56,6 +57,22 @@ def test_an_overwriting_add_replaces_all_appended_copies(spark, stored):
     assert_rows(stored.read(), [("a", 2, None), ("b", None, "old")])
 
 
+def test_new_keys_and_deletes_without_hits_rewrite_nothing(spark, stored):
+    old_files = set(stored.read().inputFiles())
+    adds = spark.createDataFrame([("c", 1, "new"), ("d", 1, "doomed")], DOCS)
+    commit_update(stored, Update(adds, spark.sql("SELECT 'unknown'"), [field("title").matches("doomed")]))
+    assert old_files < set(stored.read().inputFiles())
+    assert_rows(stored.read().select("id"), [("a",), ("b",), ("c",)])
+
+
+def test_only_shards_that_lose_a_document_are_rewritten(spark, store):
+    docs = spark.createDataFrame([("a", "s1"), ("b", "s1"), ("c", "s2"), ("d", "s3")], "id string, shard string")
+    untouched = store.create(Collection(docs), by_shard=True).only_shards(["s2"]).folders
+    moved = spark.sql("SELECT 'a' AS id, 's2' AS shard")
+    assert commit_update(store, Update(moved, delete_queries=[field("id").matches("d")])).folders[:1] == untouched
+    assert_rows(store.read().select("id", "shard"), [("a", "s2"), ("b", "s1"), ("c", "s2")])
+
+
 def test_add_find_and_delete(spark, stored):
     counts = round_trip(stored, spark.sql("SELECT 'c' AS id, 'probe' AS title"), default_field().matches("probe"))
     assert_rows(counts, [("before", 2, 0), ("added", 3, 1), ("deleted", 2, 0)])
@@ -68,7 +85,8 @@ def test_pending_changes_wait_for_the_next_run(spark, stored):
         assert_rows(stored.read(), [("a", 1, "one"), ("b", None, "old")])
         assert_rows(pending_changes(stored), first[2:])
 
-    second = spark.createDataFrame([(5, "commit", None, None), (6, "delete", "a", None), (7, "rollback", None, None)], LOG)
+    later = [(5, "commit", None, None), (6, "delete", "a", None), (7, "rollback", None, None)]
+    second = spark.createDataFrame(later, LOG)
     with stopped_at_commit(2):
         replay_log(stored, second)
     assert replay_log(stored, second).notes["last_marker"] == 7

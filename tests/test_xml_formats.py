@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 from xml.dom import minidom
 from xml.etree import ElementTree
 from xml.parsers.expat import ExpatError
@@ -118,12 +119,12 @@ def test_applying_requests_after_a_stop_and_a_second_time(spark, data_dir, tmp_p
 
 
 @pytest.mark.parametrize(("max_bytes", "overwrite"), [(4000, True), (900, False)])
-def test_exported_requests_read_back_as_the_same_documents(spark, odd_dir, tmp_path, max_bytes, overwrite):
+def test_exported_requests_read_back_as_the_same_documents(spark, odd_dir, store, max_bytes, overwrite):
     fields = ["id", "severity", "sent_at", "body", "tags"]
     collection = messages(spark, odd_dir)
-    export_update_requests(collection, fields, f"{tmp_path}/out", max_bytes=max_bytes, overwrite=overwrite)
+    folder = export_update_requests(collection, fields, store, max_bytes, overwrite)
 
-    files = [path.read_bytes() for path in (tmp_path / "out").glob("part-*")]
+    files = [path.read_bytes() for path in Path(folder.removeprefix("file:")).glob("part-*")]
     sizes = [len(ElementTree.fromstring(content).findall("add/doc")) for content in files]
     assert max(sizes) > 1 and all(len(content) <= max_bytes or size == 1 for content, size in zip(files, sizes))
 
@@ -149,7 +150,8 @@ def test_reading_saved_replies(spark, data_dir, tmp_path):
             headers.append((key, "unreadable", *[None] * 7))
             continue
         for pos, doc in enumerate(below(reply, "result", "doc"), start=1):
-            version, severity = first(doc, "long:_version_", read=int, default=-1), first(doc, "int:severity", read=as_int)
+            version = first(doc, "long:_version_", read=int, default=-1)
+            severity = first(doc, "int:severity", read=as_int)
             tags = texts(doc, "arr:tags", "str") if below(doc, "arr:tags") else None
             docs.append((key, pos, first(doc, "str:id"), version, severity, first(doc, "str:title"), tags))
         status = first(reply, "lst:responseHeader", "int:status", read=int)
@@ -179,7 +181,8 @@ def test_reply_fields_are_never_converted_and_the_first_counts(spark):
           <doc><long name="n">1</long><int name="n">2</int><str name="s"/><int name="_version_">3</int>
                <arr name="a"><int>1</int><str> &amp; </str><null/><str/></arr><bool name="b">yes</bool></doc>
           <doc><int name="n">2147483647</int><str name="a">x</str><long name="_version_">1e3</long>
-               <bool name="b">true</bool><date name="d">2024-07-01T08:30:00Z</date><doc><str name="s">inner</str></doc></doc>
+               <bool name="b">true</bool><date name="d">2024-07-01T08:30:00Z</date>
+               <doc><str name="s">inner</str></doc></doc>
         </result>
         <result><doc/></result>
     """
