@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     searching = commands.add_parser("search", help="print a page of the hits of a query string")
     searching.set_defaults(command=_search)
     searching.add_argument("location", help="a stored collection, or a Parquet file or folder")
-    searching.add_argument("query", help="for example '(body:timeout AND severity:[3 TO *])'")
+    searching.add_argument("query", help="such as '(fan AND severity:[3 TO *])'; put -- before a leading minus")
     searching.add_argument("--filter", action="append", default=[], help="a query that does not affect the score")
     searching.add_argument("--shards", type=_names, default=[], help="the shards to search, joined by commas")
     searching.add_argument("--fields", type=_names, default=[], help="the fields to print (default: key and score)")

@@ -43,7 +43,8 @@ class Lookup:
         return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
     def _salted(self, rows: DataFrame, how: str) -> DataFrame:
-        key_hash = F.xxhash64(*map(quoted, self.keys))
+        # Equal keys must get equal hashes, also where the two sides store them in different types.
+        key_hash = F.xxhash64(*(quoted(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
         hot_keys = F.broadcast(self._hot_keys(rows.select(key_hash.alias("_hash"))))
         lanes = F.coalesce("_lanes", F.lit(1))
 
@@ -83,10 +84,13 @@ def _membership(collection: Collection, name: str, values: DataFrame, how: str)
     field = collection.field(name)
     if field.is_text or len(values.columns) != 1:
         raise InvalidRequest("membership needs a field that is not a text and a table with one column")
-    listed = values.select(quoted(values.columns[0]).try_cast(field.value_type).alias("_value"))
+    listed = values.toDF("_value")
+    if not (field.is_numeric and isinstance(listed.schema[0].dataType, T.NumericType)):
+        listed = listed.withColumn("_value", F.col("_value").try_cast(field.value_type))
     wanted = Lookup(listed.dropna().distinct(), ["_value"])
     if not field.is_list:
-        return collection.with_docs(wanted.join(collection.docs.withColumn("_value", field.column), how).drop("_value"))
+        tested = wanted.join(collection.docs.withColumn("_value", field.column), how)
+        return collection.with_docs(tested.drop("_value"))
     identified = collection.docs.withColumn("_doc", F.struct(*collection.columns(collection.identity)))
     elements = identified.select("_doc", F.explode(field.column).alias("_value"))
     members = Lookup(wanted.join(elements, "left_semi").select("_doc").distinct(), ["_doc"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from facetframe.collection import Collection, quoted
+from facetframe.errors import InvalidRequest
 from facetframe.operators import changelog
 from facetframe.operators.facets import ALL_VALUES, facet_counts, field_values
 from facetframe.operators.joins import Lookup
@@ -26,6 +27,8 @@ def follow_facet_counts(
     For each key the change with the highest ``seq`` decides, and markers are ignored. The collection is
     counted once. A batch then subtracts the old values of the documents it touches and adds their new ones.
     """
+    if not initial.unique_key:
+        raise InvalidRequest("facet counts can only follow a collection that has one document per key")
     key, initial = initial.key, initial.keeping(fields)
     seen = counts.beside("changes")
     if not counts.exists():

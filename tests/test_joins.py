@@ -38,6 +38,12 @@ def test_salting_spreads_a_hot_key_and_nulls_over_the_tasks(spark, skewed, no_br
         spark.conf.set("spark.sql.adaptive.enabled", True)
 
 
+@pytest.mark.parametrize("values", ["(0S), (4S)", "(0.0D), (4.0D), (1.5D)"])
+def test_membership_compares_numbers_of_any_type(spark, skewed, no_broadcasts, values):
+    members = any_of_table(Collection(skewed), "key", spark.sql(f"VALUES {values}"))
+    assert_rows(members.docs.groupBy("key").count(), [(0, 1000), (4, 1)])
+
+
 def test_few_but_large_values_are_not_broadcast(spark):
     table = spark.range(70).withColumn("payload", F.struct(F.repeat(F.lit("x"), 1 << 20).alias("text")))
     assert Lookup(table.select("id"), ["id"]).is_small
