@@ -35,7 +35,8 @@ def tokenize(value: str) -> tuple[str, ...]:
 
 def occurrences(token_list: Column, token: Column | str) -> Column:
     """How often ``token`` is in ``token_list``."""
-    return F.size(token_list) - F.size(F.array_remove(token_list, token))
+    others = F.array_remove(token_list, token)
+    return F.when(F.array_contains(token_list, token), F.size(token_list) - F.size(others)).otherwise(0)
 
 
 def has_phrase(text: Column, words: Sequence[str]) -> Column:

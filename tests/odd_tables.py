@@ -25,8 +25,8 @@ _TYPES = {
 WORDS = (
     "timeout TIMEOUT timeouts 𠀋timeout timeout𠀋 🔥timeout link Link uplink down downgrade link-down link_down power "
     "supply Overheat overheated overheat² battery fan retry signal lost error reboot rebooted RECOVERED en réseau "
-    "RÉSEAU reseau réseau сбой СБОЙ 障害 404 4040 selftest humidity a&b <x> \x01 \r"
-).split(" ") + ["power supply", "link\ndown", "signal, lost"]
+    "RÉSEAU reseau сбой СБОЙ 障害 404 4040 selftest humidity a&b <x> \x01 \r"
+).split(" ") + ["power supply", "link\ndown", "signal, lost", "re\N{COMBINING ACUTE ACCENT}seau"]
 IDS = ["", " ", "A", "a", "a ", "8", "f", "Ａ", "𠀋", "selftest-1", *(f"m{number:03d}" for number in range(390))]
 DEVICES = [None, "", *["gateway-core"] * 3, "relay", "relay-1", "Relay-1", "relay-01-0𠀋", "re\n"]
 TYPES = [None, "", "alarm", "alarm", "alarm", "Alarm", "alarm ", "heartbeat", "status", "config change", "link state"]

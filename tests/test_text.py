@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from facetframe.functions import text
 from tests import brute_force
 
-ALPHABET = "aaabbAB𠀋İK²é́🔥 -_.%\\\n"
+ALPHABET = "aaabbAB𠀋𐐀iİk\N{KELVIN SIGN}Σσ²é\N{COMBINING ACUTE ACCENT}🔥 -_.%\\\n"
 
 
 def random_strings(alphabet, count, longest):
