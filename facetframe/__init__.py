@@ -2,14 +2,12 @@
 
 from facetframe.collection import Collection
 from facetframe.errors import CollectionNotFound, InvalidQuery, InvalidRequest, UnknownField, UpdateFailed
-from facetframe.operators.facets import FacetOptions
 from facetframe.operators.federation import Catalog
-from facetframe.operators.grouping import Grouping
+from facetframe.operators.search import SearchResponse, search
 from facetframe.operators.updates import Update
 from facetframe.plans.ordering import BEGIN, asc, cursor_after, desc
 from facetframe.plans.predicates import EMPTY, EVERYTHING, Query, all_of, any_of, default_field, field, negate, sql
-from facetframe.plans.request import SearchRequest
-from facetframe.plans.search import SearchResponse, search
+from facetframe.plans.request import FacetOptions, Grouping, SearchRequest
 from facetframe.plans.syntax import parse_query, parse_sort
 from facetframe.sources.store import StoredTable
 

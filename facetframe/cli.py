@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from facetframe.collection import Collection
 from facetframe.errors import CollectionNotFound, InvalidRequest, UpdateFailed
 from facetframe.jobs.shards import compact, describe_shards
+from facetframe.operators.search import search
 from facetframe.plans.request import SearchRequest
-from facetframe.plans.search import search
 from facetframe.plans.syntax import parse_query, parse_sort
 from facetframe.queries import ready_made
 from facetframe.session import build_session

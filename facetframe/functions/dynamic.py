@@ -14,14 +14,12 @@ from pyspark.sql import types as T
 
 from facetframe.errors import InvalidRequest
 
-_SPARK_TYPES = {"integer": "bigint", "real": "double", "string": "string", "boolean": "boolean"}
+_EXACT_TYPES = {"integer": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-# A decimal type with a fraction, or with too few digits to pass 64 bits.
-_SURELY_REAL = r"^DECIMAL\((\d+,[1-9]|(\d|1[0-8]),)"
 _PARSED = "_dynamic"
 _SEAL = "_facetframe_seal"
 
@@ -41,17 +39,18 @@ class DynamicField:
     def kind(self) -> Column:
         """``integer``, ``big integer``, ``real``, ``string``, ``boolean``, ``array`` or ``object``."""
         return (
-            F.when(self._is("integer"), "integer")
-            .when(self._is("real"), "real")
-            .when(self._is_inexact_number(), "big integer")
+            F.when(self._has_type("BIGINT"), "integer")
+            .when(self._is_inexact_number(), F.when(self._real().isNull(), "big integer").otherwise("real"))
             .otherwise(F.lower(F.substring_index(F.schema_of_variant(self.value), "<", 1)))
         )
 
     def read(self, kind: str) -> Column:
         """The value if it is of ``kind`` (``integer``, ``real``, ``string`` or ``boolean``), else null."""
-        if kind not in _SPARK_TYPES:
-            raise InvalidRequest(f"cannot read a field as {kind!r}; choose from {sorted(_SPARK_TYPES)}")
-        return F.when(self._is(kind), self.value.try_cast(_SPARK_TYPES[kind]))
+        if kind == "real":
+            return F.when(self._is_inexact_number(), self._real())
+        if kind not in _EXACT_TYPES:
+            raise InvalidRequest(f"cannot read a field as {kind!r}")
+        return F.when(self._has_type(_EXACT_TYPES[kind]), self.value.try_cast(_EXACT_TYPES[kind]))
 
     def read_strictly(self, kind: str) -> Column:
         """Like :meth:`read`, but a value of another kind fails the job."""
@@ -62,20 +61,21 @@ class DynamicField:
         """The string elements of a list in order, or a lone string as a list of one; else null."""
         elements = self.value.try_cast("array<variant>")
         strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-        lone = F.when(self._is("string"), F.array(self.value.cast("string")))
+        lone = F.when(self._has_type("STRING"), F.array(self.value.cast("string")))
         return F.coalesce(strings.cast("array<string>"), lone)
 
-    def _is(self, kind: str) -> Column:
-        if kind != "real":
-            return F.schema_of_variant(self.value) == _SPARK_TYPES[kind].upper()
-        # Integers beyond 64 bits get the same variant types as reals; only their spelling differs.
-        spelled_as_real = F.get_json_object(self.source, f"$['{self.name}']").rlike("[^-0-9]")
-        variant_type = F.schema_of_variant(self.value)
-        return F.when(variant_type.rlike(_SURELY_REAL), True).when(self._is_inexact_number(), spelled_as_real)
+    def _has_type(self, name: str) -> Column:
+        return F.schema_of_variant(self.value) == name
 
     def _is_inexact_number(self) -> Column:
         return F.schema_of_variant(self.value).rlike("^(DECIMAL|DOUBLE)")
 
+    def _real(self) -> Column:
+        """A variant tells neither huge integers from reals nor -0.0 from 0.0, so there the spelling decides."""
+        number, spelling = self.value.try_cast("double"), F.get_json_object(self.source, f"$['{self.name}']")
+        is_plain = (number != 0) & (F.abs(number) < 2.0**63)
+        return F.when(is_plain, number).when(spelling.rlike("[^-0-9]"), F.coalesce(spelling.try_cast("double"), number))
+
 
 class JsonObjects:
     """The named fields of a JSON column, parsed once per row. Select what is read from :attr:`rows`.
@@ -86,20 +86,17 @@ class JsonObjects:
 
     def __init__(self, rows: DataFrame, column: str, names: Sequence[str]):
         self._source = F.col(column)
-        self.rows = rows.withColumn(_PARSED, _parse_enveloped(self._source, names))
-        items, seal = F.col(_PARSED)["items"], F.xxhash64(self._source)
-        sealed = (F.size(items) == 3) & (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
-        self.rows = self.rows.withColumn(_PARSED, F.when(F.col(_PARSED)["corrupt"].isNull() & sealed, F.get(items, 1)))
-        self._object = F.col(_PARSED)
+        parsed = rows.withColumn(_PARSED, _parse_between_seals(self._source, names))
+        self.rows = parsed.withColumn(_PARSED, _sealed_object(F.col(_PARSED), self._source))
 
     def is_object(self) -> Column:
-        return self._object.isNotNull()
+        return F.col(_PARSED).isNotNull()
 
     def field(self, name: str) -> DynamicField:
-        return DynamicField(name, self._object[name], self._source)
+        return DynamicField(name, F.col(_PARSED)[name], self._source)
 
 
-def _parse_enveloped(text: Column, names: Sequence[str]) -> Column:
+def _parse_between_seals(text: Column, names: Sequence[str]) -> Column:
     """Parse ``text`` as the middle item of a list, between two seals that hold the text's hash.
 
     Spark stops after the first JSON value and would accept ``{"a": 1} junk``. Both seals end up beside
@@ -109,3 +106,9 @@ def _parse_enveloped(text: Column, names: Sequence[str]) -> Column:
     seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
     wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     return F.from_json(wrapped, T.StructType().add("items", T.ArrayType(item)).add("corrupt", "string"), _STRICT_JSON)
+
+
+def _sealed_object(parsed: Column, text: Column) -> Column:
+    items, seal = parsed["items"], F.xxhash64(text)
+    is_sealed = (F.size(items) == 3) & (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
+    return F.when(parsed["corrupt"].isNull() & is_sealed, F.get(items, 1))

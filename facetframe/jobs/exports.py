@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest
+from facetframe.operators.search import SearchResponse, search
 from facetframe.plans.ordering import BEGIN, Order
 from facetframe.plans.request import SearchRequest
-from facetframe.plans.search import SearchResponse, search
 from facetframe.sources.store import Snapshot, StoredTable
 from facetframe.sources.update_requests import doc_xml, pack_requests
 

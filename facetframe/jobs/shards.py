@@ -13,7 +13,7 @@ from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest, UpdateFailed
 from facetframe.operators import changelog
 from facetframe.operators.joins import Lookup
-from facetframe.operators.updates import matching_any, require_key
+from facetframe.operators.updates import matching_any, require_key, with_fields_of
 from facetframe.plans.predicates import Query, field
 from facetframe.scratch import checkpoint
 from facetframe.sources.store import Snapshot, StoredTable
@@ -159,7 +159,7 @@ def _placed_adds(collection: Collection, latest: DataFrame, changed: Lookup, sha
     homes = changed.join(collection.docs.select(key, shard)).groupBy(key).agg(F.min(shard).alias(shard))
     adds = changelog.added_docs(latest, collection).drop(shard).join(homes, key, "left")
     placed = adds.withColumn(shard, F.coalesce(shard, route(F.col(key), shards)))
-    return collection.with_docs(collection.docs.limit(0).unionByName(placed, allowMissingColumns=True))
+    return collection.with_docs(with_fields_of(collection.docs, placed))
 
 
 def _effects_per_shard(collection: Collection, changed: Lookup, survives: Query, adds: DataFrame) -> list[Row]:

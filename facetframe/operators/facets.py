@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,28 +19,7 @@ from facetframe.functions.values import as_utc
 from facetframe.operators.ranking import top_per_group
 from facetframe.plans.ordering import sort_value
 from facetframe.plans.predicates import EVERYTHING, Query, all_of, any_of
-
-
-@dataclass(frozen=True)
-class FacetOptions:
-    """Which values of a field are listed. The prefix applies first, then the minimum, then the limit.
-
-    Attributes:
-        limit: Keep this many values by count descending, then value as text. ``None`` keeps all.
-        min_count: Drop values with fewer hits. With 0, values that no hit has are listed too.
-        prefix: Keep only values that start with this.
-    """
-
-    limit: int | None = 100
-    min_count: int = 1
-    prefix: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.min_count < 0 or (self.limit or 0) < 0:
-            raise InvalidRequest("a facet's limit and minimum count cannot be negative")
-
-
-ALL_VALUES = FacetOptions(limit=None)
+from facetframe.plans.request import FacetOptions
 
 
 def facet_counts(

@@ -8,7 +8,6 @@ hold any share of the hits.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,29 +16,7 @@ from facetframe.collection import Collection, quoted
 from facetframe.errors import InvalidRequest
 from facetframe.operators.ranking import SHALLOW_PAGE_DEPTH, page, top_per_group
 from facetframe.plans.ordering import Order, Sort
-
-
-@dataclass(frozen=True)
-class Grouping:
-    """How hits are grouped.
-
-    Attributes:
-        field: The single-valued field to group on.
-        limit: How many documents each group keeps.
-        sort: The order inside a group; the main sort if left empty.
-        count: Whether a search also reports the number of groups.
-        truncate: Whether a search's facets and statistics count only the first document of each group.
-    """
-
-    field: str
-    limit: int = 1
-    sort: Sequence[Sort] = ()
-    count: bool = False
-    truncate: bool = False
-
-    def __post_init__(self) -> None:
-        if self.limit < 1:
-            raise InvalidRequest("a group keeps at least one document")
+from facetframe.plans.request import Grouping
 
 
 def collapse(hits: Collection, field: str, sort: Sequence[Sort]) -> Collection:

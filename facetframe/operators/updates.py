@@ -59,11 +59,13 @@ class PreparedUpdate:
 
     def applied_to(self, part: Collection) -> Collection:
         """What remains of ``part``, and all adds. A document that is added and deleted in the same batch is gone."""
-        docs = self._leaving.join(part.docs, "left_anti") if self._leaving else part.docs
-        if self._arriving is not None:
-            docs = docs.unionByName(self._arriving, allowMissingColumns=True)
-            part = replace(part, unique_key=part.unique_key and self._update.overwrite)
-        return delete_by_query(part.with_docs(docs), *self._update.delete_queries)
+        if self._arriving is None:
+            return part.with_docs(self._staying(part))
+        # Both sides get all fields, because a delete query may name one that only the other side has.
+        stored = part.with_docs(with_fields_of(self._arriving, part.docs))
+        added = part.with_docs(with_fields_of(part.docs, self._arriving))
+        docs = self._staying(stored).unionByName(delete_by_query(added, *self._update.delete_queries).docs)
+        return replace(part, docs=docs, unique_key=part.unique_key and self._update.overwrite)
 
     def may_remove(self, part: Collection) -> DataFrame:
         """At least the documents of ``part`` that the update removes; all of them if finding out takes a shuffle."""
@@ -73,6 +75,10 @@ class PreparedUpdate:
         matched = part.where(matching_any(queries)).docs if queries else part.docs.limit(0)
         return self._leaving.join(part.docs, "left_semi").union(matched) if self._leaving else matched
 
+    def _staying(self, part: Collection) -> DataFrame:
+        unmatched = delete_by_query(part, *self._update.delete_queries).docs
+        return self._leaving.join(unmatched, "left_anti") if self._leaving else unmatched
+
 
 def apply_update(collection: Collection, update: Update) -> Collection:
     """The collection after ``update``."""
@@ -109,6 +115,11 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     return latest.select(*(quoted(name) if name == key else quoted("_latest", name) for name in rows.columns))
 
 
+def with_fields_of(other: DataFrame, docs: DataFrame) -> DataFrame:
+    """``docs`` with a null for every field that only ``other`` has."""
+    return docs.withColumns({c.name: F.lit(None).cast(c.dataType) for c in other.schema if c.name not in docs.columns})
+
+
 def require_key(docs: DataFrame, key: str) -> DataFrame:
     """``docs``, failing the job at a document without a key."""
     return docs.withColumn(key, F.coalesce(quoted(key), F.raise_error(f"a document has no {key}")))

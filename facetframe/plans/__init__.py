@@ -1 +1 @@
-"""What a user asks for (queries, sorts and requests) and how a request maps onto the operators."""
+"""What a user asks for: queries, sorts and whole search requests."""

@@ -10,12 +10,55 @@ from typing import Any
 
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest
-from facetframe.operators.facets import FacetOptions
-from facetframe.operators.grouping import Grouping
 from facetframe.plans.ordering import Sort
 from facetframe.plans.predicates import EMPTY, Query, all_of, field
 
 
+@dataclass(frozen=True)
+class FacetOptions:
+    """Which values of a field are listed. The prefix applies first, then the minimum, then the limit.
+
+    Attributes:
+        limit: Keep this many values by count descending, then value as text. ``None`` keeps all.
+        min_count: Drop values with fewer hits. With 0, values that no hit has are listed too.
+        prefix: Keep only values that start with this.
+    """
+
+    limit: int | None = 100
+    min_count: int = 1
+    prefix: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.min_count < 0 or (self.limit or 0) < 0:
+            raise InvalidRequest("a facet's limit and minimum count cannot be negative")
+
+
+ALL_VALUES = FacetOptions(limit=None)
+
+
+@dataclass(frozen=True)
+class Grouping:
+    """How hits are grouped.
+
+    Attributes:
+        field: The single-valued field to group on.
+        limit: How many documents each group keeps.
+        sort: The order inside a group; the main sort if left empty.
+        count: Whether a search also reports the number of groups.
+        truncate: Whether a search's facets and statistics count only the first document of each group.
+    """
+
+    field: str
+    limit: int = 1
+    sort: Sequence[Sort] = ()
+    count: bool = False
+    truncate: bool = False
+
+    def __post_init__(self) -> None:
+        if self.limit < 1:
+            raise InvalidRequest("a group keeps at least one document")
+
+
 @dataclass(frozen=True)
 class SearchRequest:
     """What to search for and which results to give. Derive variants with :meth:`change` and the ``with`` methods.

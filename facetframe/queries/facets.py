@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
-from facetframe.operators.facets import ALL_VALUES, FacetOptions, facet_counts, multi_select_counts, range_counts
+from facetframe.operators.facets import facet_counts, multi_select_counts, range_counts
 from facetframe.operators.navigation import drill_down
 from facetframe.operators.pivots import pivot_counts
 from facetframe.operators.sketches import dominant_values
 from facetframe.plans.predicates import field
+from facetframe.plans.request import ALL_VALUES, FacetOptions
 from facetframe.queries.sql_fragments import facet, has, holds, tokens
 from facetframe.queries.tables import messages, table
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetframe.operators.grouping import Grouping, best_per_group, collapse, count_groups, grouped_docs
+from facetframe.operators.grouping import best_per_group, collapse, count_groups, grouped_docs
+from facetframe.operators.search import search
 from facetframe.operators.sketches import estimate_group_counts
 from facetframe.operators.stats import summarise
 from facetframe.plans.ordering import asc, desc
 from facetframe.plans.predicates import default_field, field
-from facetframe.plans.request import SearchRequest
-from facetframe.plans.search import search
+from facetframe.plans.request import Grouping, SearchRequest
 from facetframe.queries.sql_fragments import holds
 from facetframe.queries.tables import messages
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetframe.jobs.exports import walk_pages
+from facetframe.operators.search import search
 from facetframe.plans.ordering import BEGIN, asc, cursor_after, desc
 from facetframe.plans.predicates import field
 from facetframe.plans.request import SearchRequest
-from facetframe.plans.search import search
 from facetframe.queries.tables import messages, output_table
 
 _WORST_FIRST = (desc("severity"), asc("sent_at"))

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetframe.jobs.field_weights import fit_field_weights, with_match_counts
 from facetframe.operators.batch_search import top_hits_per_query
-from facetframe.operators.field_weights import fit_field_weights, with_match_counts
-from facetframe.operators.grouping import Grouping
 from facetframe.operators.joins import Lookup
 from facetframe.operators.relevance import match_summaries, scored_hits
+from facetframe.operators.search import search
 from facetframe.operators.terms import highlight, spelling_suggestions, term_counts, word_statistics
 from facetframe.plans.predicates import default_field, field
-from facetframe.plans.request import SearchRequest
-from facetframe.plans.search import search
+from facetframe.plans.request import Grouping, SearchRequest
 from facetframe.queries.sql_fragments import has, holds, tokens, word_scores
 from facetframe.queries.tables import messages, output_table, table
 from facetframe.scratch import checkpoint

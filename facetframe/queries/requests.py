@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetframe.jobs import exports, saved_searches
-from facetframe.operators.facets import FacetOptions
-from facetframe.operators.grouping import Grouping
+from facetframe.operators.search import search
 from facetframe.plans.ordering import asc, desc
 from facetframe.plans.predicates import default_field, field
-from facetframe.plans.request import SearchRequest
-from facetframe.plans.search import search
+from facetframe.plans.request import FacetOptions, Grouping, SearchRequest
 from facetframe.plans.syntax import parse_query
 from facetframe.queries.sql_fragments import facet, holds, word_scores
 from facetframe.queries.tables import messages, output_table, table

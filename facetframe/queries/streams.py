@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +55,9 @@ STREAM_COMMITTED_STATE_SQL = f"""
 
 def stream_facet_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The counts per message type and tag, kept current under the streamed changes without counting anew."""
-    counts = output_table(spark, out_dir, "facet_counts")
-    log = _arrivals(data_dir, "change_log", counts)
-    query = follow_facet_counts(log, messages(spark, data_dir), ["message_type", "tags"], counts, _UNTIL_DONE)
-    query.awaitTermination()
+    counts, fields = output_table(spark, out_dir, "facet_counts"), ["message_type", "tags"]
+    log = _arrivals(data_dir, "change_log", counts, ["seq", "op", "id", *fields])
+    follow_facet_counts(log, messages(spark, data_dir), fields, counts, _UNTIL_DONE).awaitTermination()
     return counts.read()
 
 
@@ -89,5 +89,7 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     return alerts.read()
 
 
-def _arrivals(data_dir: str, name: str, target: StoredTable) -> DataFrame:
-    return without_delivery_times(play_back(table(target.spark, data_dir, name), "arrived_at", target.beside("inbox")))
+def _arrivals(data_dir: str, name: str, target: StoredTable, columns: Sequence[str] = ()) -> DataFrame:
+    recorded = table(target.spark, data_dir, name)
+    recorded = recorded.select("arrived_at", *columns) if columns else recorded
+    return without_delivery_times(play_back(recorded, "arrived_at", target.beside("inbox")))

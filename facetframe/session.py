@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Spark drops a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and loops run the same plans again and again; the default cache forgets their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

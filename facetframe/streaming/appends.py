@@ -14,6 +14,7 @@ from facetframe.jobs.ingest import QUARANTINE
 from facetframe.jobs.saved_searches import compile_searches
 from facetframe.operators import changelog
 from facetframe.operators.multi_search import matches
+from facetframe.operators.updates import with_fields_of
 from facetframe.plans.predicates import is_empty
 from facetframe.plans.syntax import parse_query
 from facetframe.scratch import checkpoint
@@ -49,8 +50,8 @@ def follow_alerts(
     ``like`` supplies the fields and their roles; a field that the log lacks is missing in every add. Searches
     are compiled when the stream starts, and those whose ``q`` is empty or invalid raise no alerts.
     """
-    lacking = {c.name: F.lit(None).cast(c.dataType) for c in like.docs.schema if c.name not in log.columns}
-    adds = like.with_docs(changelog.changes(log, like.key).where(F.col("op") == changelog.ADD).withColumns(lacking))
+    added = changelog.changes(log, like.key).where(F.col("op") == changelog.ADD)
+    adds = like.with_docs(with_fields_of(like.docs, added))
     matched = []
     for compiled in compile_searches(searches.select("search_id", "q"), lambda row: parse_query(row["q"], like)):
         queries = {search_id: query for search_id, query in compiled.accepted.items() if not is_empty(query)}

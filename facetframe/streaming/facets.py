@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from facetframe.collection import Collection, quoted
 from facetframe.errors import InvalidRequest
 from facetframe.operators import changelog
-from facetframe.operators.facets import ALL_VALUES, facet_counts, field_values
+from facetframe.operators.facets import facet_counts, field_values
 from facetframe.operators.joins import Lookup
 from facetframe.operators.updates import latest_per_key
+from facetframe.plans.request import ALL_VALUES
 from facetframe.sources.store import Snapshot, StoredTable
 from facetframe.streaming.runner import Pace, start
 from facetframe.streaming.sink import append_batch

@@ -48,6 +48,11 @@ def test_a_value_is_read_as_its_own_kind_only(spark):
     assert_rows(parsed.rows.select("extra", *(parsed.field("a").read(kind) for kind in KINDS)), expected)
 
 
+def test_a_zero_keeps_its_sign(spark):
+    parsed = objects(spark, ['{"a": -0.0}', '{"a": 0.0}'])
+    assert_rows(parsed.rows.select(parsed.field("a").read("real").cast("string")), [("-0.0",), ("0.0",)])
+
+
 def test_only_whole_valid_objects_have_fields(spark):
     valid = {' {"a": 1}\n': 1, '{"a": 0, "a": 1}': 1, '{"b": {"a": 2, "a": 3}, "A": 4}': None, "{}": None}
     invalid = [None, "", "1", '"{}"', '[{"a": 1}]']

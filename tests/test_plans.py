@@ -32,7 +32,7 @@ def test_filters_reach_the_files(plan, name, pushed):
 
 
 def test_a_cursor_is_a_pushed_filter_and_needs_no_full_sort(plan, monkeypatch):
-    monkeypatch.setattr("facetframe.plans.search.checkpoint", lambda rows: rows)
+    monkeypatch.setattr("facetframe.operators.search.checkpoint", lambda rows: rows)
     text = plan("page_cursor")
     assert re.search(r"PushedFilters.*Or\(LessThan\(severity,4\),IsNull\(severity\)\)", text)
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text

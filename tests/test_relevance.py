@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetframe import Collection, SearchRequest, StoredTable, default_field, search
+from facetframe.jobs.field_weights import MATCHES, FieldWeights, fit_field_weights, with_match_counts
 from facetframe.operators import batch_search
-from facetframe.operators.field_weights import MATCHES, FieldWeights, fit_field_weights, with_match_counts
 from facetframe.operators.terms import highlight, spelling_suggestions
 from facetframe.queries import relevance
 from facetframe.queries.tables import messages, table

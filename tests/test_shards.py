@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetframe import Collection, StoredTable, field
-from facetframe.jobs.shards import ShardsFailed, ShardStatus, compact, find_by_key, update_shards, write_routed
+from facetframe.jobs.shards import ShardStatus, ShardsFailed, compact, find_by_key, update_shards, write_routed
 from facetframe.queries.updates import update_sharded_collection, write_sharded
 from tests.compare import assert_rows, records, rows_of
 from tests.faults import stopped_at_commit
