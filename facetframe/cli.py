@@ -8,6 +8,7 @@ import sys
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,11 @@ def _open(spark: SparkSession, options: argparse.Namespace) -> Collection:
     store = StoredTable(spark, options.location)
     if store.exists():
         return store.open()
-    return Collection(spark.read.parquet(options.location), options.key, options.texts, default_fields=options.texts)
+    try:
+        docs = spark.read.parquet(options.location)
+    except AnalysisException as error:
+        raise CollectionNotFound(f"no collection at {options.location}: {error.getMessage()}") from None
+    return Collection(docs, options.key, options.texts, default_fields=options.texts)
 
 
 def _print(rows: DataFrame) -> None:

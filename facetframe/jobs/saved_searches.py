@@ -76,6 +76,7 @@ def fetch_pages(
         if row["cursor_mark"] not in (None, BEGIN):
             raise InvalidRequest("a stored search can only begin a cursor")
         sort = parse_sort(row["sort_spec"], sortable)
+        # Building the order refuses unknown and list fields now, while that still affects this search alone.
         Order(collection, sort)
         paging = {"start": row["page_start"], "rows": row["page_rows"], "cursor": row["cursor_mark"]}
         return _selecting(row, collection).change(sort=sort, **{k: v for k, v in paging.items() if v is not None})

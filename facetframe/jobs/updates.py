@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ def commit_update(store: StoredTable, update: Update) -> Snapshot:
     if before.shard_field:
         old_files = before.only_shards({name for (name,) in removed.select(before.shard_field).distinct().collect()})
     else:
-        old_files = before.without(before) if removed.isEmpty() else before
+        old_files = replace(before, folders=()) if removed.isEmpty() else before
     updated = prepared.applied_to(store.open(old_files))
     return store.commit(store.stage(updated.docs, before.without(old_files).with_roles(unique_key=updated.unique_key)))
 

@@ -40,7 +40,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "pos") ->
     still agree after an executor is lost.
     """
     counters = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    counted = checkpoint(rows.orderBy(*order).withColumns(counters))
+    # Where a row came from breaks ties between exact copies, which would otherwise all fall into one range.
+    ordered = rows.withColumn("_part", F.spark_partition_id()).orderBy(*order, "_part")
+    counted = checkpoint(ordered.withColumns(counters))
     parts = sorted(counted.groupBy("_part").agg(F.min(name), F.count("*")).collect())
     shifts, place = [0] * (parts[-1]["_part"] + 1 if parts else 0), 1
     for part, first_counter, size in parts:

@@ -41,6 +41,11 @@ def test_an_invalid_query_is_an_error(run, odd_dir):
     assert (status, rows) == (1, []) and "unexpected" in remarks
 
 
+def test_a_missing_collection_is_an_error(run, tmp_path):
+    status, _, remarks = run("search", str(tmp_path / "nowhere"), "fan")
+    assert status == 1 and "no collection at" in remarks
+
+
 def test_running_a_ready_made_job(spark, run, odd_dir, tmp_path):
     assert run("run", "delete_by_id", odd_dir, "--out", str(tmp_path))[0] == 0
     result, collection = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("result", "messages"))

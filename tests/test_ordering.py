@@ -1,5 +1,6 @@
 """Sorts, cursors and distributed numbering."""
 
+import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -7,9 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from facetframe import BEGIN, Collection, InvalidRequest, SearchRequest, asc, desc, search
+from facetframe import BEGIN, Collection, InvalidRequest, SearchRequest, StoredTable, asc, desc, search
 from facetframe.operators import ranking
 from facetframe.plans.ordering import Order, Sort
+from facetframe.queries.paging import page_cursor
 from tests.brute_force import sorted_docs
 from tests.compare import assert_rows
 
@@ -64,6 +66,12 @@ def test_cursor_pages_join_up_and_end_by_repeating_the_cursor(collection, docs):
     assert response.page.isEmpty()
 
 
+def test_the_cursor_after_each_ready_made_page_is_saved(spark, odd_dir, tmp_path):
+    last_hits = {row["cursor_name"]: row["id"] for row in page_cursor(spark, odd_dir, tmp_path).sort("pos").collect()}
+    saved = StoredTable(spark, f"{tmp_path}/next_cursors").snapshot().notes
+    assert {name: json.loads(cursor)[-1] for name, cursor in saved.items()} == last_hits
+
+
 def test_the_version_breaks_ties_between_appended_documents(spark):
     copies = spark.createDataFrame([("a", 2), ("a", None), ("a", 1)], "id string, doc_version bigint")
     page = search(Collection(copies, unique_key=False), SearchRequest(sort=[asc("id")])).page
@@ -96,6 +104,13 @@ def test_numbering_spans_partitions(spark):
     assert ranking.number_rows(rows.limit(0), [F.col("id")]).isEmpty()
 
 
+def test_exact_copies_are_numbered_by_several_tasks(spark):
+    copies = spark.range(0, 300_000, numPartitions=8).select(F.lit(1).alias("key"), F.md5(F.hex("id")).alias("filler"))
+    numbered = ranking.number_rows(copies.checkpoint(), [F.col("key")])
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows(numbered.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")), [(1, 300_000, 300_000)])
+
+
 @pytest.mark.parametrize("limit", [2, 1500])
 def test_top_per_group_with_a_dominant_group(spark, limit):
     rows = spark.range(0, 9000, numPartitions=3).withColumn("group", F.when(F.col("id") < 2, "small"))

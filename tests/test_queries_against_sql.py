@@ -6,7 +6,9 @@ import pytest
 
 from facetframe.queries import ready_made
 from tests.compare import assert_matches_sql
+from tests.odd_tables import write_odd_tables
 
+ALWAYS_HAVE_ROWS = ("match_exists", "facet_date_range", "field_stats", "group_count", "result_info", "select_request")
 CHECKED = [
     pytest.param(query, sql, id=name)
     for name, query in ready_made().items()
@@ -17,3 +19,13 @@ CHECKED = [
 @pytest.mark.parametrize(("query", "sql"), CHECKED)
 def test_query_agrees_with_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def without_messages(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=["messages"])
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in CHECKED if case.id in ALWAYS_HAVE_ROWS])
+def test_totals_are_reported_for_an_empty_collection(spark, without_messages, query, sql):
+    assert_matches_sql(query(spark, without_messages), sql, without_messages)
