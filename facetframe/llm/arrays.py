@@ -47,3 +47,9 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
     return edges[::2], edges[1::2]
+
+
+def eight_bytes_at(values: np.ndarray) -> np.ndarray:
+    """For every element, the eight bytes that start at it as one little-endian number, with zeros past the end."""
+    padded = values.tobytes() + bytes(8)
+    return np.ndarray(len(values), "<u8", padded, strides=(values.itemsize,))

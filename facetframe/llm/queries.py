@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetframe.llm.columns import let, share, text_of, with_fields, words_of
 from facetframe.llm.decontamination import find_contamination
+from facetframe.llm.html_extraction import extract_main_text
 from facetframe.llm.mixing import mix_sources
+from facetframe.llm.pii import PATTERN_KINDS, find_personal_data, train_tagger
+from facetframe.llm.pii_examples import starter_examples
 from facetframe.llm.quality_classifier import score_quality, train_quality_model
 from facetframe.llm.quality_rules import apply_rules
+from facetframe.llm.secret_examples import starter_findings
+from facetframe.llm.secret_scan import scan_secrets, train_forest
 from facetframe.llm.simhash import near_duplicate_groups
+from facetframe.llm.substring_dedup import remove_repeats
 from facetframe.operators.ranking import number_rows
 from facetframe.scratch import checkpoint
 
@@ -22,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def with_size_and_variety(docs: DataFrame) -> DataFrame:
     """Add a text's ``size`` in words, and as its quality weight the ``variety``: the share of them that differ."""
 
-    def measures(words):
+    def measures(words: Column) -> Column:
         variety = share(F.size(F.array_distinct(words)), F.size(words))
         return F.struct(F.size(words).cast("bigint").alias("size"), variety.alias("variety"))
 
@@ -77,3 +83,44 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of 3-word shingles are linked by steps of at most 3 bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document all spans of personal data, with the counts and a digest of those that the strict patterns find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"), train_tagger(starter_examples(spark)))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credential in the documents, with its place and score. A document's source stands in for its path."""
+    return scan_secrets(read_table(spark, data_dir, "documents"), train_forest(starter_findings(spark)), path="source")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how much goes when every 100-byte string that occurred earlier is removed, and what is left."""
+    n_bytes = F.octet_length(text_of("text")).cast("bigint")
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=100).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
