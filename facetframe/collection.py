@@ -68,7 +68,7 @@ class Collection:
 
     @property
     def identity(self) -> tuple[str, ...]:
-        """The fields that tell any two documents apart."""
+        """The fields that break ties in a sort. They tell all documents apart only if the key is unique."""
         return (self.key,) if self.unique_key else (self.key, self.version_field)
 
     def field(self, name: str) -> Field:

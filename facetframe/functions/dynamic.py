@@ -20,7 +20,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_PARSED = "_dynamic"
+_PARSED, _RETRIED, _MEMBERS = "_dynamic", "_retried", "_members"
 _SEAL = "_facetframe_seal"
 
 
@@ -87,11 +87,23 @@ class JsonObjects:
     def __init__(self, rows: DataFrame, column: str, names: Sequence[str]):
         self._source = F.col(column)
         parsed = rows.withColumn(_PARSED, _parse_between_seals(self._source, names))
-        self.rows = parsed.withColumn(_PARSED, _sealed_object(F.col(_PARSED), self._source))
+        parsed = parsed.withColumn(_PARSED, _sealed_object(F.col(_PARSED), self._source))
+
+        # A variant cannot hold an object that repeats a name, so the few texts that failed are looked at again.
+        retried = parsed.withColumn(_RETRIED, F.when(F.isnull(_PARSED), _parse_between_seals(self._source, ())))
+        retried = retried.withColumn(_RETRIED, _sealed_object(F.col(_RETRIED), self._source).isNotNull())
+        listed = retried.withColumn(_MEMBERS, F.when(F.col(_RETRIED), _members(self._source)))
+        fields = [_last_member(F.col(_MEMBERS), name).alias(name) for name in dict.fromkeys(names)]
+        rescued = F.when(F.isnotnull(_MEMBERS), F.struct(*fields, F.lit(None).cast("long").alias(_SEAL)))
+        self.rows = listed.withColumn(_PARSED, F.coalesce(_PARSED, rescued)).drop(_MEMBERS)
 
     def is_object(self) -> Column:
         return F.col(_PARSED).isNotNull()
 
+    def is_too_large(self) -> Column:
+        """Whether the text is a valid object with a string or number beyond the limits of Spark's JSON reader."""
+        return F.col(_RETRIED) & ~self.is_object()
+
     def field(self, name: str) -> DynamicField:
         return DynamicField(name, F.col(_PARSED)[name], self._source)
 
@@ -112,3 +124,18 @@ def _sealed_object(parsed: Column, text: Column) -> Column:
     items, seal = parsed["items"], F.xxhash64(text)
     is_sealed = (F.size(items) == 3) & (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
     return F.when(parsed["corrupt"].isNull() & is_sealed, F.get(items, 1))
+
+
+def _members(text: Column) -> Column:
+    """The names and values of a valid object, in turn. Every object in it is first rewritten to hold such a list."""
+    for mark, replacement in ((":", ","), ("}", "]}"), ("{", '{"members":[')):
+        up_to_mark = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"{mark}]++)*+)[{mark}]'
+        text = F.regexp_replace(text, up_to_mark, f"$1{replacement}")
+    return F.try_variant_get(F.try_parse_json(text), "$.members", "array<variant>")
+
+
+def _last_member(members: Column, name: str) -> Column:
+    def is_its_value(_: Column, place: Column) -> Column:
+        return (place % 2 == 1) & (F.get(members, place - 1).cast("string") == name)
+
+    return F.try_element_at(F.filter(members, is_its_value), F.lit(-1))

@@ -72,6 +72,6 @@ def is_among(value: Column, strings: Sequence[str]) -> Column:
     return value.isin(strings) if len(strings) < _LONG_LIST else Column(value._jc.isInCollection(list(strings)))
 
 
-def long_array(numbers: Sequence[int | None]) -> Column:
+def long_array(numbers: Iterable[int | None]) -> Column:
     """A constant ``array<bigint>``, handed to Spark as one literal instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest
+from facetframe.operators.ranking import require_unused
 from facetframe.operators.search import SearchResponse, search
 from facetframe.plans.ordering import BEGIN, Order
-from facetframe.plans.request import SearchRequest
+from facetframe.plans.request import NOT_SET, SearchRequest
 from facetframe.sources.store import Snapshot, StoredTable
-from facetframe.sources.update_requests import doc_xml, pack_requests
+from facetframe.sources.update_requests import doc_xml, pack_requests, request_bytes
+
+logger = logging.getLogger(__name__)
+
+OVERSIZE = "oversize"
+"""The table, beside an export of update requests, that lists the documents too large for any request."""
 
 _SUMMARIES = ("info", "facets", "pivots", "stats", "stats_by_facet")
 
@@ -22,9 +29,10 @@ _SUMMARIES = ("info", "facets", "pivots", "stats", "stats_by_facet")
 def export_hits(collection: Collection, request: SearchRequest, target: StoredTable) -> Snapshot:
     """Write the hits of ``request``, and note ``num_found`` and ``start`` with them.
 
-    Without a page size (``rows=None``), offset, cursor, sort or grouping, hits go straight from the scan to
-    the files. Otherwise the page is written, with its ``pos``.
+    All hits are exported unless the request sets a page size. Without that, an offset, cursor, sort or grouping,
+    they go straight from the scan to the files. Otherwise the page is written, with its ``pos``.
     """
+    request = request.change(rows=None) if request.rows is NOT_SET else request
     response = search(collection, request)
     hits = response.hits
     if request.rows is None and not (request.offset or request.cursor or request.sort or request.grouping):
@@ -48,18 +56,19 @@ def export_summaries(response: SearchResponse, path: str) -> dict[str, StoredTab
 
 
 def walk_pages(collection: Collection, request: SearchRequest, target: StoredTable, first_page: int = 1) -> DataFrame:
-    """Cut a whole sorted result into pages of ``request.rows`` hits, with one distributed sort.
+    """Cut a whole sorted result into pages of the request's size, with one distributed sort.
 
     ``target`` gets every hit with its ``page_no`` and ``pos``. The table ``cursors`` beside it, which is also
     returned, gets each page's ``doc_count``, the sort values of its ``first`` and ``last`` hit and the
     ``cursor`` after it. To resume, pass that cursor in the request and the next page's number as ``first_page``.
     """
-    if not request.rows or not request.sort:
+    if not request.page_size or not request.sort:
         raise InvalidRequest("a walk needs a sort and a page size of at least 1")
     sort_fields = [*(term.field for term in request.sort), *collection.identity]
     whole = request.change(cursor=request.cursor or BEGIN, rows=None, fields=request.fields or collection.docs.columns)
+    require_unused([*whole.fields, *sort_fields], "page_no")
     response = search(collection, whole.with_items(fields=sort_fields))
-    page_no = F.call_function("div", F.col("pos") - 1, F.lit(request.rows)) + first_page
+    page_no = F.call_function("div", F.col("pos") - 1, F.lit(request.page_size)) + first_page
     pages = collection.with_docs(target.read(target.replace(response.page.withColumn("page_no", page_no))))
 
     sort_values = F.struct(*pages.columns(sort_fields))
@@ -67,10 +76,12 @@ def walk_pages(collection: Collection, request: SearchRequest, target: StoredTab
         F.count("*").alias("doc_count"),
         F.min_by(sort_values, "pos").alias("first"),
         F.max_by(sort_values, "pos").alias("last"),
+        F.max("pos").alias("pos"),
     )
-    last_hits = pages.with_docs(bounds.select("*", "last.*"))
+    last_hits = bounds.select(F.struct("page_no", "doc_count", "first", "last").alias("_page"), "pos", "last.*")
+    marked = Order(pages, request.sort).with_cursors(last_hits, pages.docs, "pos", whole.cursor, "_cursor")
     cursors = target.beside("cursors")
-    cursors.replace(last_hits.docs.select(*bounds.columns, Order(last_hits, request.sort).cursor().alias("cursor")))
+    cursors.replace(marked.select("_page.*", F.col("_cursor").alias("cursor")))
     return cursors.read()
 
 
@@ -80,9 +91,18 @@ def export_update_requests(
     """Write ``collection`` as UTF-8 files that are each one update request of at most ``max_bytes``, ready to post.
 
     The files go to a new folder inside ``target``, which is returned and, once complete, noted as ``requests``.
-    ``overwrite`` is what the requests ask of the server that they are posted to.
+    ``overwrite`` is what the requests ask of the server that they are posted to. A document that is too large by
+    itself gets a request of its own. Such documents are counted in the note ``oversize``, and listed with their
+    ``request_bytes`` in the table of that name.
     """
-    folder = f"{target.path}/requests-{uuid4().hex}"
-    requests = pack_requests(collection.docs.select(doc_xml(collection, fields)), max_bytes - len("\n"), overwrite)
-    requests.write.option("maxRecordsPerFile", 1).text(folder)
-    return target.note(requests=folder).notes["requests"]
+    folder, doc, tally = f"{target.path}/requests-{uuid4().hex}", doc_xml(collection, fields), Observation()
+    size = request_bytes(F.col("_doc"), overwrite).alias("request_bytes")
+    docs = collection.docs.select(collection.key, doc.alias("_doc"))
+    watched = docs.observe(tally, F.count_if(size > max_bytes).alias(OVERSIZE))
+    pack_requests(watched.select("_doc"), max_bytes, overwrite).write.option("maxRecordsPerFile", 1).text(folder)
+    count = tally.get[OVERSIZE]
+    oversize = docs.where(size > max_bytes).select(collection.key, size)
+    target.beside(OVERSIZE).replace(oversize if count else oversize.limit(0))
+    if count:
+        logger.warning("%d requests exceed %d bytes; see %s", count, max_bytes, target.beside(OVERSIZE).path)
+    return target.note(requests=folder, **{OVERSIZE: count}).notes["requests"]

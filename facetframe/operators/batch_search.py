@@ -2,7 +2,8 @@
 
 A join on words would shuffle one row for every query and document that share a word, and a common word
 pairs a large part of both tables. Here the queries travel to the documents instead: each task scores its
-documents an Arrow batch at a time and passes on only its best few per query, which Spark then merges.
+documents an Arrow batch at a time and passes on only its best few per query, which Spark then merges. A batch
+visits only the queries whose words it holds, and of those words only their postings.
 """
 
 from __future__ import annotations
@@ -21,20 +22,30 @@ from facetframe.collection import Collection
 from facetframe.functions.bm25 import idf, saturation
 from facetframe.functions.shipping import ship_with_tasks
 from facetframe.functions.text import tokens
+from facetframe.functions.values import is_among
 from facetframe.operators.joins import Lookup
 from facetframe.operators.ranking import top_per_group
 from facetframe.operators.relevance import SCORE, SCORE_DECIMALS
+from facetframe.operators.terms import ALL_TEXTS
 from facetframe.scratch import checkpoint
 
 QUERY_WORDS_PER_SCAN = 100_000
 """How many query words are sent to the tasks at once. More queries are answered in several parts."""
 
 
-def top_hits_per_query(collection: Collection, field: str, queries: DataFrame, text: str, limit: int = 10) -> DataFrame:
+def top_hits_per_query(
+    collection: Collection,
+    field: str,
+    queries: DataFrame,
+    text: str,
+    limit: int = 10,
+    statistics: DataFrame | None = None,
+) -> DataFrame:
     """``queries`` with one row per hit among their best ``limit``: ``pos``, the document's key and ``score``.
 
     A query is the OR of the distinct words in its column ``text``, scored exactly by BM25 on ``field``.
-    Queries with the same words are answered once.
+    Queries with the same words are answered once. With the collection's stored ``statistics`` the texts are
+    tokenized once instead of twice.
     """
     ship_with_tasks(_postings, _merged, saturation)
     texts = collection.docs.select(collection.key, collection.field(field).tokens().alias("_tokens"))
@@ -42,35 +53,41 @@ def top_hits_per_query(collection: Collection, field: str, queries: DataFrame, t
     distinct = checkpoint(asked.select("_query").where(F.col("_query") != "").distinct())
     parts = (distinct.agg(F.sum(F.size(F.split("_query", " ")))).first()[0] or 0) // QUERY_WORDS_PER_SCAN + 1
 
-    answers = []
+    stored, answers = None if statistics is None else statistics.where(F.col("field_name") == field), []
     for part in range(parts):
         some = distinct.where(F.pmod(F.hash("_query"), F.lit(parts)) == part).collect()
-        leaders = _leaders_per_task(texts, [row["_query"].split(" ") for row in some], limit)
+        leaders = _leaders_per_task(texts, [row["_query"].split(" ") for row in some], limit, stored)
         best = top_per_group(leaders, ["_query"], [F.desc(SCORE), F.asc(collection.key)], limit)
         answers.append(best if parts == 1 else checkpoint(best))
     found = Lookup(reduce(DataFrame.union, answers), ["_query"])
     return found.join(asked).select(*queries.columns, "pos", collection.key, SCORE)
 
 
-def _leaders_per_task(texts: DataFrame, queries: Sequence[Sequence[str]], limit: int) -> DataFrame:
+def _leaders_per_task(
+    texts: DataFrame, queries: Sequence[Sequence[str]], limit: int, stored: DataFrame | None
+) -> DataFrame:
     """``_query``, key and ``score`` of the best ``limit`` documents that each task has for each query."""
     slots = {word: slot for slot, word in enumerate(sorted({word for words in queries for word in words}))}
     vocabulary = pa.array(list(slots), pa.string())
-    rarity, mean_length = _word_statistics(texts, vocabulary)
+    rarity, mean_length = _word_statistics(texts, vocabulary) if stored is None else _looked_up(stored, list(slots))
     wanted = {" ".join(words): [slots[word] for word in words] for words in queries}
+    askers = [[] for _ in slots]
+    for query, own in wanted.items():
+        for word in own:
+            askers[word].append(query)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = {query: [] for query in wanted}
+        leaders = {}
         for batch in batches:
             keys, lengths = batch.column(0), batch.column(1).value_lengths().to_numpy()
             words, docs, frequencies = _postings(batch.column(1), vocabulary)
             earned = rarity[words] * saturation(frequencies, lengths[docs], mean_length)
-            starts = np.searchsorted(words, np.arange(len(vocabulary) + 1))
-            for query, own in wanted.items():
-                totals = np.zeros(batch.num_rows)
-                for word in own:
-                    totals[docs[starts[word] : starts[word + 1]]] += earned[starts[word] : starts[word + 1]]
-                leaders[query] = _merged(leaders[query], totals, keys, limit)
+            present, starts = np.unique(words, return_index=True)
+            postings = dict(zip(present.tolist(), zip(np.split(docs, starts[1:]), np.split(earned, starts[1:]))))
+            totals = np.zeros(batch.num_rows)
+            for query in {query for word in postings for query in askers[word]}:
+                hits, scores = _summed([postings[word] for word in wanted[query] if word in postings], totals)
+                leaders[query] = _merged(leaders.get(query, []), hits, scores.round(SCORE_DECIMALS), keys, limit)
         rows = [(query, key, -negated) for query, best in leaders.items() for negated, key in best]
         if rows:
             names, hits, scores = zip(*rows)
@@ -98,6 +115,14 @@ def _word_statistics(texts: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray
     return idf(totals[text_slot], totals[:text_slot], np.log), totals[token_slot] / max(totals[text_slot], 1)
 
 
+def _looked_up(statistics: DataFrame, vocabulary: list[str]) -> tuple[np.ndarray, float]:
+    """The same figures from a field's stored statistics."""
+    rows = statistics.where(is_among(F.col("term"), [ALL_TEXTS, *vocabulary])).select("term", "doc_count", "occurrences")
+    counts = {term: figures for term, *figures in rows.collect()}
+    texts, all_tokens = counts.get(ALL_TEXTS, (0, 0))
+    return idf(texts, np.array([counts.get(word, [0])[0] for word in vocabulary]), np.log), all_tokens / max(texts, 1)
+
+
 def _postings(token_lists: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word, row and frequency of each vocabulary word in each text of a batch, ordered by word."""
     words = pc.index_in(token_lists.flatten(), vocabulary).fill_null(-1).to_numpy().astype(np.int64)
@@ -106,10 +131,21 @@ def _postings(token_lists: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarr
     return *np.divmod(pairs, len(token_lists)), frequencies
 
 
-def _merged(best: list[tuple], totals: np.ndarray, keys: pa.Array, limit: int) -> list[tuple]:
-    """``best``, a sorted list of negated scores with keys, after a batch whose rows scored ``totals``."""
-    hits = np.flatnonzero(totals)
-    scores = totals[hits].round(SCORE_DECIMALS)
+def _summed(postings: list[tuple[np.ndarray, np.ndarray]], totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of some words' postings with what each earns. ``totals`` is all zero before and after."""
+    if len(postings) == 1:
+        return postings[0]
+    newcomers = []
+    for rows, earned in postings:
+        newcomers.append(rows[totals[rows] == 0])
+        totals[rows] += earned
+    hits = np.concatenate(newcomers)
+    scores, totals[hits] = totals[hits], 0
+    return hits, scores
+
+
+def _merged(best: list[tuple], hits: np.ndarray, scores: np.ndarray, keys: pa.Array, limit: int) -> list[tuple]:
+    """``best``, a sorted list of negated scores with keys, after a batch in which the rows ``hits`` have ``scores``."""
     cutoff = -best[-1][0] if len(best) == limit else 0.0
     if np.count_nonzero(scores >= cutoff) > limit:
         cutoff = np.partition(scores, -limit)[-limit]

@@ -39,6 +39,12 @@ def facet_counts(
     return _listed(values, options)
 
 
+def counts_among_all(searched: Collection, query: Query, fields: Sequence[str], options: FacetOptions) -> DataFrame:
+    """The :func:`facet_counts` of the hits of ``query`` for a minimum count of 0, from a single scan."""
+    tested = searched.with_docs(searched.docs.withColumn("_weight", query.flag(searched).cast("int")))
+    return _listed(field_values(tested, fields, "_weight"), options)
+
+
 def multi_select_counts(
     collection: Collection, query: Query, filters: Mapping[str, Query], options: FacetOptions = FacetOptions()
 ) -> DataFrame:

@@ -56,11 +56,13 @@ def grouped_docs(
     return best(hits.docs).join(groups, same_group).drop("_group")
 
 
-def flat_page(hits: Collection, grouping: Grouping, sort: Sequence[Sort], start: int, size: int | None) -> DataFrame:
-    """The kept documents listed group after group. Paging and ``pos`` count documents."""
+def flat_page(
+    hits: Collection, grouping: Grouping, sort: Sequence[Sort], start: int, size: int | None, name: str = "pos"
+) -> DataFrame:
+    """The kept documents listed group after group. Paging and the place in the column ``name`` count documents."""
     # Every group lists at least one document, so later groups cannot reach the page.
     listed = grouped_docs(hits, grouping, sort, 0, None if size is None else start + size)
-    return page(listed, [F.col("group_pos"), F.col("pos_in_group")], start, size)
+    return page(listed, [F.col("group_pos"), F.col("pos_in_group")], start, size, name)
 
 
 def nested_page(

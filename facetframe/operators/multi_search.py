@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.functions.values import long_array
-from facetframe.operators.ranking import SHALLOW_PAGE_DEPTH, page, top_per_group
-from facetframe.plans.ordering import Order, directed, sort_value
+from facetframe.operators.ranking import ANY_DEPTH, depth_classes, top_to_depths
+from facetframe.plans.ordering import Order, Sort, directed, sort_value
 from facetframe.plans.predicates import Query
 from facetframe.plans.request import SearchRequest
+from facetframe.scratch import checkpoint
+
+SEARCH = "_search"
+"""The column that tells the searches of one scan apart, by their place from 0."""
 
 
 def matches(collection: Collection, queries: Mapping[Any, Query], label: str = "search_id") -> DataFrame:
@@ -36,40 +41,45 @@ def count_matches(collection: Collection, queries: Mapping[int, Query]) -> DataF
 def result_pages(collection: Collection, requests: Mapping[int, SearchRequest]) -> DataFrame:
     """``search_id, pos`` and the key of each hit on the requested pages, which are sorted by fields only.
 
-    All ordinary pages are ranked together. A very deep page gets a distributed sort of its own.
+    The pages are ranked in a few classes of depth over one set of narrow hits, so a deep one burdens no shallow one.
+    """
+    wanted = {search_id: request for search_id, request in requests.items() if request.page_size != 0}
+    sorts = [request.sort for request in wanted.values()]
+    ends = [min(request.offset + (request.page_size or ANY_DEPTH), ANY_DEPTH) for request in wanted.values()]
+    tested = with_searches(collection, [request.selection(collection) for request in wanted.values()])
+    narrow = tested.keeping([SEARCH, *(term.field for sort in sorts for term in sort)])
+    docs = checkpoint(narrow.docs) if len(depth_classes(ends)) > 1 else narrow.docs
+
+    hits = docs.withColumn(SEARCH, F.explode_outer(SEARCH)).dropna(subset=SEARCH)
+    ranked = top_to_depths(hits, [SEARCH], shared_order(narrow, sorts), per_search(ends), ends, "_pos")
+    on_page = ranked.where(F.col("_pos") > per_search(request.offset for request in wanted.values()))
+    return on_page.select(per_search(wanted).alias("search_id"), F.col("_pos").alias("pos"), collection.key)
+
+
+def with_searches(collection: Collection, queries: Sequence[Query]) -> Collection:
+    """Every document, with the places of the queries that it matches as a list in the column ``SEARCH``."""
+    verdicts = [F.when(query.condition(collection), place).otherwise(-1) for place, query in enumerate(queries)]
+    places = F.array_remove(F.array(*verdicts).cast("array<int>"), -1)
+    return collection.with_docs(collection.docs.withColumn(SEARCH, places))
+
+
+def per_search(values: Iterable[Any], data_type: str = "bigint") -> Column:
+    """For each hit, the one of ``values`` that belongs to its search. Structs are given as dictionaries."""
+    listed = F.from_json(F.lit(json.dumps({"values": list(values)})), f"`values` array<{data_type}>")
+    return F.get(listed["values"], SEARCH)
+
+
+def shared_order(collection: Collection, sorts: Sequence[Sequence[Sort]]) -> list[Column]:
+    """One order that gives the hits of each search their own sort.
+
+    A sort column serves all searches that have the same term in the same place, and is null for the others.
     """
-    shallow, deep = {}, {}
-    for search_id, request in requests.items():
-        if request.rows is None or request.offset + request.rows > SHALLOW_PAGE_DEPTH:
-            deep[search_id] = request
-        elif request.rows:
-            shallow[search_id] = request
-    pages = _shallow_pages(collection, shallow)
-    for search_id, request in deep.items():
-        hits = collection.where(request.selection(collection)).keeping(term.field for term in request.sort)
-        own = page(hits.docs, Order(hits, request.sort).columns(), request.offset, request.rows)
-        pages = pages.union(own.select(F.lit(search_id).cast("bigint"), "pos", collection.key))
-    return pages
-
-
-def _shallow_pages(collection: Collection, requests: Mapping[int, SearchRequest]) -> DataFrame:
-    numbered = dict(enumerate(requests.values()))
-    hits = matches(collection, {number: request.selection(collection) for number, request in numbered.items()})
-    number = F.col("search_id").cast("int")
-
-    # One sort column serves all searches that have the same term in the same place; it is null for the others.
     users = defaultdict(list)
-    for index, request in numbered.items():
-        for place, term in enumerate(request.sort):
-            users[place, term.field, term.descending].append(index)
+    for search, sort in enumerate(sorts):
+        for place, term in enumerate(sort):
+            users[place, term.field, term.descending].append(search)
     order = [
-        directed(F.when(number.isin(indexes), sort_value(collection.field(name))), descending)
-        for (_, name, descending), indexes in sorted(users.items())
+        directed(F.when(F.col(SEARCH).isin(searches), sort_value(collection.field(name))), descending)
+        for (_, name, descending), searches in sorted(users.items())
     ]
-    starts = [request.offset for request in requests.values()]
-    ends = [request.offset + request.rows for request in requests.values()]
-    narrow = collection.with_docs(hits).keeping(["search_id", *(name for _, name, _ in users)])
-    ranked = top_per_group(narrow.docs, ["search_id"], [*order, *Order(narrow, ()).columns()], max(ends, default=0))
-    on_page = (F.col("pos") > F.get(long_array(starts), number)) & (F.col("pos") <= F.get(long_array(ends), number))
-    search_id = F.get(long_array(list(requests)), number).alias("search_id")
-    return ranked.where(on_page).select(search_id, "pos", collection.key)
+    return [*order, *Order(collection, ()).columns()]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
@@ -12,6 +13,8 @@ from facetframe.errors import InvalidRequest
 from facetframe.operators.ranking import top_per_group
 from facetframe.scratch import checkpoint
 
+PARENT = "_parent"
+
 
 def pivot_counts(
     hits: Collection, pivots: Sequence[Sequence[str]], limit: int | None = 100, min_count: int = 1
@@ -26,39 +29,51 @@ def pivot_counts(
         raise InvalidRequest("every pivot is a list of one or more field names")
     paths = list(dict.fromkeys(map(tuple, pivots)))
     deepest = max(map(len, paths))
-    buckets = _all_buckets(hits, paths, deepest).where(F.col("doc_count") >= min_count)
-    if limit is not None:
-        buckets = _top_buckets(buckets, limit, deepest)
-    return buckets.select("pivot_name", "depth", "path", "doc_count")
-
-
-def _all_buckets(hits: Collection, paths: Sequence[tuple[str, ...]], deepest: int) -> DataFrame:
-    levels = [f"_level{index}" for index in range(deepest)]
-    no_values = F.lit(None).cast("array<string>")
+    levels, no_values = [f"_values{index}" for index in range(deepest)], F.lit(None).cast("array<string>")
     per_pivot = []
     for path in paths:
         values = [hits.field(name).facet_values() for name in path]
         per_pivot += [F.lit(",".join(path)), *values, *[no_values] * (deepest - len(path))]
     rows = hits.docs.select(F.stack(F.lit(len(paths)), *per_pivot).alias("pivot_name", *levels))
 
-    rows = rows.withColumn(levels[0], F.explode_outer(levels[0])).dropna(subset=levels[0])
+    buckets = count_paths(rows, ["pivot_name"], list(map(F.col, levels))).where(F.col("doc_count") >= min_count)
+    if limit is not None:
+        ranked = top_per_group(with_parents(buckets), ["pivot_name", PARENT], largest_first(), limit)
+        buckets = under_kept_parents(checkpoint(ranked), ["pivot_name"], deepest)
+    return buckets.select("pivot_name", F.size("path").alias("depth"), "path", "doc_count")
+
+
+def count_paths(rows: DataFrame, keys: Sequence[str], levels: Sequence[Column], prefix: Column | str = "") -> DataFrame:
+    """Per ``keys`` and ``path``, the ``doc_count`` of rows whose lists of distinct values at the ``levels`` lead there.
+
+    A path may end at any level. With a ``prefix``, its first value must start with that.
+    """
+    names = [f"_level{index}" for index in range(len(levels))]
+    rows = rows.select(*keys, F.lit(prefix).alias("_prefix"), *(level.alias(name) for level, name in zip(levels, names)))
+    rows = rows.withColumn(names[0], F.explode_outer(names[0])).where(F.col(names[0]).startswith(F.col("_prefix")))
     stop = F.array(F.lit(None).cast("string"))
-    for parent, level in zip(levels, levels[1:]):
+    for parent, name in pairwise(names):
         # One null beside the values stands for the parent's own bucket, which ends the path.
-        branches = F.when(F.col(parent).isNotNull(), F.array_union(stop, level))
-        rows = rows.withColumn(level, F.explode_outer(branches))
-    counts = rows.groupBy("pivot_name", *levels).agg(F.count("*").alias("doc_count"))
-    path = F.array_compact(F.array(*levels))
-    return counts.select("pivot_name", F.size(path).alias("depth"), path.alias("path"), "doc_count")
-
-
-def _top_buckets(buckets: DataFrame, limit: int, deepest: int) -> DataFrame:
-    with_parent = buckets.withColumn("_parent", F.slice("path", 1, F.col("depth") - 1))
-    order = [F.desc("doc_count"), F.element_at("path", -1).asc()]
-    ranked = checkpoint(top_per_group(with_parent, ["pivot_name", "_parent"], order, limit))
-    kept = level = ranked.where(F.col("depth") == 1)
+        branches = F.when(F.col(parent).isNotNull(), F.array_union(stop, name))
+        rows = rows.withColumn(name, F.explode_outer(branches))
+    counts = rows.groupBy(*keys, *names).agg(F.count("*").alias("doc_count"))
+    return counts.select(*keys, F.array_compact(F.array(*names)).alias("path"), "doc_count")
+
+
+def with_parents(buckets: DataFrame) -> DataFrame:
+    return buckets.withColumn(PARENT, F.slice("path", 1, F.size("path") - 1))
+
+
+def largest_first() -> list[Column]:
+    """The order in which the buckets under one parent are kept."""
+    return [F.desc("doc_count"), F.element_at("path", -1).asc()]
+
+
+def under_kept_parents(buckets: DataFrame, keys: Sequence[str], deepest: int) -> DataFrame:
+    """Those of the ``buckets`` whose ancestors are all among them."""
+    kept = level = buckets.where(F.size("path") == 1)
     for depth in range(2, deepest + 1):
-        parents = level.select("pivot_name", F.col("path").alias("_parent"))
-        level = ranked.where(F.col("depth") == depth).join(parents, ["pivot_name", "_parent"], "left_semi")
+        parents = level.select(*keys, F.col("path").alias(PARENT))
+        level = buckets.where(F.size("path") == depth).join(parents, [*keys, PARENT], "left_semi")
         kept = kept.unionByName(level)
     return kept

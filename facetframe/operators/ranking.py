@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetframe.errors import InvalidRequest
 from facetframe.functions.values import long_array
+from facetframe.operators.joins import Lookup
 from facetframe.scratch import checkpoint
 
 SHALLOW_PAGE_DEPTH = 20_000
 """Pages that end within this many rows are found with a heap per task instead of a full sort."""
 
+ANY_DEPTH = 2**63 - 1
+
 _MIN_BUCKETS = 128
 _SMALL_LIMIT = 100
-_MAX_MERGED_ROWS = 50_000_000
-_PRUNED_WINDOW_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Up to 1,000 rows per group, Spark cuts the groups down before it shuffles them.
+_DEPTH_CLASSES = (0, _SMALL_LIMIT, 1_000, SHALLOW_PAGE_DEPTH, ANY_DEPTH)
+# Beyond a small limit, the leaders of all tasks are merged in this many lanes before the lanes' leaders meet.
+_LANES = 500
+_PLACES_PER_PARTITION = 2**33
 
 
 def page(rows: DataFrame, order: Sequence[Column], start: int, size: int | None, name: str = "pos") -> DataFrame:
     """Skip ``start`` rows of a total order and keep ``size`` (``None``: all), each with its place from 1."""
+    require_unused(rows.columns, name)
     if size is not None and start + size <= SHALLOW_PAGE_DEPTH:
-        # The window sees at most SHALLOW_PAGE_DEPTH rows.
         depth = start + size if size else 0
-        head = _in_few_enough_tasks(rows, depth).orderBy(*order).limit(depth)
+        if depth > _SMALL_LIMIT:
+            leaders = rows.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+            leaders = leaders.where(F.col(name) % _PLACES_PER_PARTITION < depth)
+            rows = leaders.withColumn(name, _lane()).repartition(name)
+        # The window sees at most SHALLOW_PAGE_DEPTH rows.
+        head = rows.orderBy(*order).limit(depth)
         numbered = head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return numbered.where(F.col(name) > start)
     numbered = number_rows(rows, order, name).where(F.col(name) > start)
@@ -56,15 +70,47 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of every group, each with its place in the group from 1.
 
-    Each input partition passes on at most ``limit`` rows of a group, so a huge group is no burden. Spark
-    plans that by itself up to a threshold; for a larger limit the result is computed with the threshold raised.
+    A huge group is no burden. It is cut down in each task, then for all but small limits in each of some hundred
+    lanes, and only then as a whole. For a very large limit all rows are range-sorted instead.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    top = _in_few_enough_tasks(rows, limit).withColumn(name, place).where(F.col(name) <= limit)
-    top = top.withColumn(name, F.col(name).cast("bigint"))
-    if limit > int(rows.sparkSession.conf.get(_PRUNED_WINDOW_LIMIT)):
-        return checkpoint(top, {_PRUNED_WINDOW_LIMIT: limit})
-    return top
+    require_unused(rows.columns, name)
+
+    def leaders(candidates: DataFrame, *lane: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group, *lane).orderBy(*order))
+        return candidates.withColumn(name, place).where(F.col(name) <= limit).drop(*lane)
+
+    if limit > SHALLOW_PAGE_DEPTH:
+        numbered = number_rows(rows.withColumn("_of", F.struct(*group)), [F.col("_of"), *order], name)
+        before = Lookup(numbered.groupBy("_of").agg((F.min(name) - 1).alias("_before")), ["_of"])
+        placed = before.join(numbered).withColumn(name, F.col(name) - F.col("_before"))
+        return placed.where(F.col(name) <= limit).drop("_of", "_before")
+    if limit > _SMALL_LIMIT:
+        rows = leaders(rows.withColumn("_lane", _lane()), "_lane")
+    return leaders(rows).withColumn(name, F.col(name).cast("bigint"))
+
+
+def depth_classes(depths: Iterable[int]) -> list[tuple[int, int]]:
+    """The lowest and the highest of the positive ``depths`` in each class of depths that are ranked the same way."""
+    depths = set(depths)
+    classes = ([depth for depth in depths if low < depth <= high] for low, high in pairwise(_DEPTH_CLASSES))
+    return [(min(members), max(members)) for members in classes if members]
+
+
+def top_to_depths(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], depth: Column, depths: Iterable[int], name: str = "pos"
+) -> DataFrame:
+    """Like :func:`top_per_group`, where each group has a ``depth`` of its own that is one of ``depths``."""
+    tops = [
+        top_per_group(rows.where(depth.between(lowest, highest)), group, order, highest, name)
+        for lowest, highest in depth_classes(depths) or [(0, 0)]
+    ]
+    return reduce(DataFrame.union, tops).where(F.col(name) <= depth)
+
+
+def require_unused(columns: Sequence[str], *names: str) -> None:
+    """Refuse to give a result one of the ``names`` if that would hide one of the ``columns``."""
+    if clashing := {column.lower() for column in columns}.intersection(names):
+        raise InvalidRequest(f"the field {min(clashing)} has the name of a result; rename it or leave it out")
 
 
 def with_range_buckets(rows: DataFrame, number: str, name: str) -> DataFrame:
@@ -90,11 +136,22 @@ def number_within_groups(rows: DataFrame, group: str, number: str, name: str) ->
     return bucketed.join(shifts, [group, "_bucket"]).withColumn(name, place).drop("_bucket", "_shift")
 
 
-def _in_few_enough_tasks(rows: DataFrame, limit: int) -> DataFrame:
-    """Let a task read several partitions where ``limit`` rows from each would swamp the task that merges them.
+def least_after(rows: DataFrame, number: str, value: str, name: str) -> DataFrame:
+    """Add the least integer ``value`` among the rows with a greater ``number``, which is unique and not null.
 
-    This shuffles nothing, keeps every core busy, and only affects inputs with thousands of partitions.
+    Ranges of ``number`` are searched backwards in parallel, and only the least value of each is fetched.
     """
-    if limit <= _SMALL_LIMIT:
-        return rows
-    return rows.coalesce(max(_MAX_MERGED_ROWS // limit, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+    def lesser(*values: int | None) -> int | None:
+        return min((one for one in values if one is not None), default=None)
+
+    bucketed = with_range_buckets(rows, number, "_bucket")
+    least = dict(bucketed.groupBy("_bucket").agg(F.min(value)).collect())
+    beyond = list(accumulate(map(least.get, range(max(least, default=0), 0, -1)), lesser))[::-1]
+    backwards = Window.partitionBy("_bucket").orderBy(F.desc(number)).rowsBetween(Window.unboundedPreceding, -1)
+    following = F.least(F.min(value).over(backwards), F.get(long_array(beyond), "_bucket"))
+    return bucketed.withColumn(name, following).drop("_bucket")
+
+
+def _lane() -> Column:
+    return F.spark_partition_id() % _LANES

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from facetframe.collection import Collection, quoted
 from facetframe.functions.bm25 import idf, saturation
 from facetframe.functions.text import occurrences
 from facetframe.functions.values import combine
+from facetframe.operators.ranking import require_unused
 from facetframe.operators.terms import ALL_TEXTS
-from facetframe.plans.predicates import Clause, Query
+from facetframe.plans.predicates import Query, earnings
 
 SCORE = "score"
 SCORE_DECIMALS = 6
@@ -32,40 +34,48 @@ def scored_hits(
     filters: Sequence[Query] = (),
     weights: Mapping[str, float] | None = None,
     statistics: DataFrame | None = None,
+    name: str = SCORE,
 ) -> Collection:
-    """The documents that match ``query`` and all ``filters``, with the ``score`` of the query alone.
+    """The documents that match ``query`` and all ``filters``, with the score of the query alone in the column ``name``.
 
     ``weights`` multiplies what is earned in each named field; other fields weigh 1. With stored ``statistics``
     only the hits are tokenized.
     """
-    weights = {collection.field(name).name: weight for name, weight in (weights or {}).items()}
-    clauses = query.clauses(collection)
-    scorer = _Scorer(collection, clauses, statistics)
+    require_unused(collection.docs.columns, name)
+    weights = {collection.field(field).name: weight for field, weight in (weights or {}).items()}
+    scorer = _Scorer(collection, [query], statistics)
     hits = scorer.prepare(collection.where(*filters, query).docs)
-    score = F.round(scorer.score(clauses, weights), SCORE_DECIMALS).alias(SCORE)
+    score = F.round(scorer.score(query, weights), SCORE_DECIMALS).alias(name)
     return collection.with_docs(hits.select(*map(quoted, collection.docs.columns), score))
 
 
+def query_statistics(collection: Collection, query: Query) -> DataFrame | None:
+    """Just those rows of the collection's word statistics that scoring ``query`` needs, or ``None`` if it needs none."""
+    return _Scorer(collection, [query], None).statistics_rows()
+
+
 def match_summaries(
     collection: Collection, queries: Mapping[str, Query], statistics: DataFrame | None = None
 ) -> DataFrame:
     """Per ``query_name`` its ``num_found`` and ``max_score``. All queries share their scans."""
-    clauses = {name: query.clauses(collection) for name, query in queries.items()}
     conditions = {f"_hit{index}": query.condition(collection) for index, query in enumerate(queries.values())}
-    scorer = _Scorer(collection, (clause for own in clauses.values() for clause in own), statistics)
+    scorer = _Scorer(collection, queries.values(), statistics)
     hits = scorer.prepare(collection.docs.where(combine(operator.or_, conditions.values()))).withColumns(conditions)
     summaries = []
-    for name, is_hit in zip(queries, map(F.col, conditions)):
-        best = F.round(F.max(F.when(is_hit, scorer.score(clauses[name], {}))), SCORE_DECIMALS).alias("max_score")
+    for (name, query), is_hit in zip(queries.items(), map(F.col, conditions)):
+        best = F.round(F.max(F.when(is_hit, scorer.score(query, {}))), SCORE_DECIMALS).alias("max_score")
         summaries.append(F.struct(F.lit(name).alias("query_name"), F.count_if(is_hit).alias("num_found"), best))
     return hits.agg(F.array(*summaries).alias("_summaries")).select(F.inline("_summaries"))
 
 
 class _Scorer:
-    """Turns clauses into score expressions over helper columns: tokens, word counts and word statistics."""
+    """Turns queries into score expressions over helper columns: tokens, word counts and word statistics."""
 
-    def __init__(self, collection: Collection, clauses: Iterable[Clause], statistics: DataFrame | None):
+    def __init__(self, collection: Collection, queries: Iterable[Query], statistics: DataFrame | None):
         self._collection, self._statistics = collection, statistics
+        parts = [part for query in queries for part in (query.tests() if query.is_deep else [query])]
+        self._clauses = {id(part): part.clauses(collection) for part in parts}
+        clauses = chain.from_iterable(self._clauses.values())
         pairs = dict.fromkeys((clause.field, word) for clause in clauses for word in clause.words)
         self._slots = {pair: slot for slot, pair in enumerate(pairs)}
         fields = dict.fromkeys(name for name, _ in pairs)
@@ -79,9 +89,12 @@ class _Scorer:
         words = self._counted_statistics() if self._statistics is None else self._stored_statistics()
         return self._tokenized(hits).withColumns({**counts, "_words": words.scalar()})
 
-    def score(self, clauses: Sequence[Clause], weights: Mapping[str, float]) -> Column:
+    def score(self, query: Query, weights: Mapping[str, float]) -> Column:
+        """The score of one of the queries, for the documents that match it."""
+        if query.is_deep:
+            return earnings(query, lambda test: F.when(test.condition(self._collection), self.score(test, weights)))
         earned = []
-        for clause in clauses:
+        for clause in self._clauses[id(query)]:
             worth = combine(operator.add, [self._word_score(clause.field, w) for w in clause.words] or [F.lit(1.0)])
             worth = worth * weights[clause.field] if clause.field in weights else worth
             # A single word needs no test: where it is absent its score is 0.
@@ -89,6 +102,18 @@ class _Scorer:
             earned.append(F.when(combine(operator.and_, needs), worth).otherwise(0.0) if needs else worth)
         return combine(operator.add, earned or [F.lit(0.0)])
 
+    def statistics_rows(self) -> DataFrame | None:
+        def row(name: str, term: str) -> Column:
+            tokens = F.col(self._tokens[name])
+            count = F.size(tokens) if term == ALL_TEXTS else occurrences(tokens, term)
+            return F.struct(F.lit(name), F.lit(term), F.count_if(count > 0), F.sum(count))
+
+        if not self._slots:
+            return None
+        rows = [row(*pair) for pair in (*self._slots, *((name, ALL_TEXTS) for name in self._tokens))]
+        counted = self._tokenized(self._collection.docs).agg(F.array(*rows).alias("_rows"))
+        return counted.select(F.inline("_rows")).toDF("field_name", "term", "doc_count", "occurrences")
+
     def _word_score(self, name: str, word: str) -> Column:
         slot = self._slots[name, word]
         statistics = F.col("_words")[slot]

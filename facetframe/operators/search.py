@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import cached_property
 from itertools import chain
 
@@ -12,14 +14,16 @@ from pyspark.sql import functions as F
 from facetframe.collection import Collection
 from facetframe.operators import grouping, ranking
 from facetframe.operators.deadline import within_time
-from facetframe.operators.facets import facet_counts
+from facetframe.operators.facets import counts_among_all, facet_counts
 from facetframe.operators.pivots import pivot_counts
-from facetframe.operators.relevance import SCORE, scored_hits
+from facetframe.operators.relevance import SCORE, query_statistics, scored_hits
 from facetframe.operators.stats import summarise
 from facetframe.plans.ordering import Order, desc
 from facetframe.plans.request import SearchRequest
 from facetframe.scratch import checkpoint
 
+_PLACE = "_pos"
+
 
 def search(collection: Collection, request: SearchRequest, statistics: DataFrame | None = None) -> SearchResponse:
     """Check ``request`` against ``collection`` and return its response, whose parts are computed on demand.
@@ -34,38 +38,38 @@ class SearchResponse:
     """The answer to a search. A part that the request did not ask for is ``None``.
 
     Counts, facets and statistics cover all ``hits``, whatever the page. ``complete`` is false if the allowed
-    time ran out; all parts then describe the hits found until then.
+    time ran out; all parts then describe the hits found until then, and without stored statistics the rarity of
+    words is judged from those hits alone.
+
+    Relevance goes by the name ``score``. In a collection that has a field of that name it is ``_score``.
     """
 
     def __init__(self, collection: Collection, request: SearchRequest, statistics: DataFrame | None = None):
         self.request = request
         self.complete = True
         self._collection = collection
-        self._sort = tuple(request.sort) or (desc(SCORE),)
+        self._score = f"_{SCORE}" if SCORE in map(str.lower, collection.docs.columns) else SCORE
+        self._sort = tuple(request.sort) or (desc(self._score),)
         self._page_fields = list(request.fields or collection.docs.columns)
         self._summary_fields = [*request.facets, *chain(*request.pivots), *request.stats, *request.stats_by]
         self._ranking_fields = [term.field for term in self._sort]
         if request.grouping:
             self._ranking_fields += [request.grouping.field, *(term.field for term in request.grouping.sort)]
 
-        named = [*self._page_fields, *self._summary_fields, *self._ranking_fields]
-        self._is_scored = SCORE in named and SCORE not in collection.docs.columns
-        if self._is_scored:
-            filters = [request.restrictions(collection)]
-            hits = scored_hits(collection, request.query, filters, request.field_weights, statistics)
-        else:
-            hits = collection.where(request.selection(collection))
-        self.hits = hits.keeping(named)
+        self._named = [*self._page_fields, *self._summary_fields, *self._ranking_fields]
+        if request.grouping:
+            ranking.require_unused(self._named, "group_size", "group_pos", "pos_in_group")
+        self._is_scored = self._score in self._named
+        self.hits = self._hits_in(collection, statistics)
         self._order = Order(self.hits, self._sort)
         if request.time_allowed is not None:
-            found = within_time(self.hits.docs, request.time_allowed)
-            self.hits, self.complete = self.hits.with_docs(found.rows), found.complete
+            self.hits, self.complete = self._hits_in_time(statistics)
 
     @cached_property
     def info(self) -> DataFrame:
         """One row: ``num_found``, ``page_start``, ``max_score`` (null if nothing is scored) and ``num_groups``."""
         docs, grouped = self._shared_hits.docs, self.request.grouping
-        size, best = F.count("*"), F.max(SCORE) if self._is_scored else F.lit(None).cast("double")
+        size, best = F.count("*"), F.max(self._score) if self._is_scored else F.lit(None).cast("double")
         if grouped and grouped.count:
             groups = docs.groupBy(self.hits.field(grouped.field).column).agg(size.alias("_size"), best.alias("_best"))
             totals = groups.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.max("_best"), size)
@@ -81,14 +85,16 @@ class SearchResponse:
         ``pos`` is the place among all hits, or after a cursor the place on the page.
         """
         sizes = ["group_size"] if self.request.grouping else []
-        return self._ranked.select("pos", *self.hits.columns(self._page_fields), *sizes)
+        ranking.require_unused(self._page_fields, "pos")
+        return self._ranked.select(F.col(_PLACE).alias("pos"), *self.hits.columns(self._page_fields), *sizes)
 
     @cached_property
     def next_cursor(self) -> str | None:
         """The cursor after the last hit of the page. An empty page gives back the cursor that it was asked for."""
         if self.request.cursor is None:
             return None
-        return self._ranked.agg(F.max_by(self._order.cursor(), "pos")).first()[0] or self.request.cursor
+        marked = self._order.with_cursors(self._ranked, self._ranked, _PLACE, self.request.cursor, "_cursor")
+        return marked.agg(F.max_by("_cursor", _PLACE)).first()[0] or self.request.cursor
 
     @cached_property
     def groups(self) -> DataFrame | None:
@@ -96,8 +102,8 @@ class SearchResponse:
         request = self.request
         if request.grouping is None or request.cursor is not None:
             return None
-        hits = self._hits_with(self._page_fields)
-        return grouping.nested_page(hits, request.grouping, self._sort, request.offset, request.rows, self._page_fields)
+        hits, fields = self._hits_with(self._page_fields), self._page_fields
+        return grouping.nested_page(hits, request.grouping, self._sort, request.offset, request.page_size, fields)
 
     @cached_property
     def facets(self) -> DataFrame | None:
@@ -106,6 +112,9 @@ class SearchResponse:
         if not request.facets:
             return None
         searched = self._collection.in_shards(request.shards)
+        counts_all_hits = request.time_allowed is None and not (request.grouping and request.grouping.truncate)
+        if request.facet_options.min_count == 0 and counts_all_hits:
+            return counts_among_all(searched, request.selection(searched), request.facets, request.facet_options)
         return facet_counts(self._summarised, request.facets, request.facet_options, searched)
 
     @cached_property
@@ -125,6 +134,27 @@ class SearchResponse:
         fields, by = self.request.stats, self.request.stats_by
         return summarise(self._summarised, fields, by) if fields and by else None
 
+    def _hits_in(self, collection: Collection, statistics: DataFrame | None) -> Collection:
+        request = self.request
+        if not self._is_scored:
+            return collection.where(request.selection(collection)).keeping(self._named)
+        filters = [request.restrictions(collection)]
+        hits = scored_hits(collection, request.query, filters, request.field_weights, statistics, self._score)
+        return hits.keeping(self._named)
+
+    def _hits_in_time(self, statistics: DataFrame | None) -> tuple[Collection, bool]:
+        """The hits come first. Word statistics are counted only in the time that is left."""
+        collection, allowed, began = self._collection, self.request.time_allowed, time.monotonic()
+        if not self._is_scored:
+            found = within_time(self.hits.docs, allowed)
+            return self.hits.with_docs(found.rows), found.complete
+        found = last_step = within_time(collection.where(self.request.selection(collection)).docs, allowed)
+        needed = query_statistics(collection, self.request.query) if statistics is None and found.complete else None
+        if needed is not None:
+            last_step = within_time(needed, allowed - timedelta(seconds=time.monotonic() - began))
+            statistics = last_step.rows if last_step.complete else None
+        return self._hits_in(collection.with_docs(found.rows), statistics), last_step.complete
+
     @cached_property
     def _shared_hits(self) -> Collection:
         """The hits for a request with several parts.
@@ -160,8 +190,15 @@ class SearchResponse:
         if request.collapses:
             hits = grouping.collapse(hits, request.grouping.field, self._sort)
         elif request.grouping:
-            return grouping.flat_page(hits, request.grouping, self._sort, request.offset, request.rows)
-        docs = hits.docs if request.cursor is None else hits.docs.where(self._order.after(request.cursor))
-        ranked = ranking.page(docs, self._order.columns(), request.offset, request.rows)
+            return grouping.flat_page(hits, request.grouping, self._sort, request.offset, request.page_size, _PLACE)
+        order = self._order.columns()
+        unsorted = sorted(set(self._page_fields) - {field.name for field, _ in self._order.terms})
+        if unsorted and not hits.unique_key:
+            # Documents that tie must come in the same order every time, or a cursor between them would lose some.
+            order.append(F.xxhash64(F.to_json(F.struct(*hits.columns(unsorted)), {"timeZone": "UTC"})))
+        if request.cursor is None:
+            return ranking.page(hits.docs, order, request.offset, request.page_size, _PLACE)
+        docs, seen = hits.docs.where(self._order.after(request.cursor)), self._order.ties_seen(request.cursor)
+        ranked = ranking.page(docs, order, seen, request.page_size, _PLACE).withColumn(_PLACE, F.col(_PLACE) - seen)
         # The page and its next cursor come from one scan.
-        return ranked if request.cursor is None or request.rows is None else checkpoint(ranked)
+        return ranked if request.page_size is None else checkpoint(ranked)

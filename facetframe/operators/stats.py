@@ -22,20 +22,21 @@ _FACET = ["facet_field", "facet_value"]
 _NUMERIC_FIGURES = ("total", "sum_of_squares", "mean", "stddev")
 
 
-def summarise(hits: Collection, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def summarise(hits: Collection, fields: Sequence[str], by: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """One struct column of figures per field, in the field's own type, from a single aggregation.
 
     Every field has ``min_value``, ``max_value``, ``value_count`` and ``missing`` (the hits without a value).
     Numeric fields add ``total``, ``sum_of_squares``, ``mean`` and the sample ``stddev``, which is 0 for one
-    value. There is one row, or with ``by`` one per ``facet_field`` and non-null ``facet_value``.
+    value. There is one row, or with ``by`` one per ``facet_field`` and non-null ``facet_value``. The columns
+    ``within`` split the hits into sets that are summarised apart.
     """
     targets = [hits.field(name) for name in dict.fromkeys(fields)]
     rows = _one_value_per_row(hits, targets)
     if by:
-        carried = ["_first", *(f"_value{index}" for index in range(len(targets)))]
+        carried = [*within, "_first", *(f"_value{index}" for index in range(len(targets)))]
         rows = field_values(hits.with_docs(rows), by, *carried).withColumnRenamed("field_name", "facet_field")
     figures = [_figures(target, F.col(f"_value{index}")) for index, target in enumerate(targets)]
-    return rows.groupBy(*(_FACET if by else [])).agg(*figures)
+    return rows.groupBy(*within, *(_FACET if by else [])).agg(*figures)
 
 
 def stats_table(summary: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def stats_table(summary: DataFrame) -> DataFrame:
 
     Figures become doubles. If a field is not numeric, all lowest and highest values are given as text.
     """
-    facet = [name for name in _FACET if name in summary.columns]
-    structs = [column for column in summary.schema if column.name not in facet]
+    structs = [column for column in summary.schema if isinstance(column.dataType, T.StructType)]
+    keys = [column.name for column in summary.schema if column not in structs]
     numeric = ["total" in column.dataType.names for column in structs]
     rows = []
     for column, is_numeric in zip(structs, numeric):
@@ -56,7 +57,7 @@ def stats_table(summary: DataFrame) -> DataFrame:
         if any(numeric):
             row |= {name: (figures[name] if is_numeric else F.lit(None)).cast("double") for name in _NUMERIC_FIGURES}
         rows.append(F.struct(*(value.alias(name) for name, value in row.items())))
-    table = summary.select(*facet, F.inline(F.array(*rows)))
+    table = summary.select(*keys, F.inline(F.array(*rows)))
     return table.select("field_name", *(name for name in table.columns if name != "field_name"))
 
 

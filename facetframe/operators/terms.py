@@ -43,23 +43,27 @@ def spelling_suggestions(
     more frequent first.
 
     Candidates come from an equi-join on keys that any two close words are sure to share, so none is missed
-    although the words are never compared pair by pair.
+    although the words are never compared pair by pair. Words that lose the same places to give the same key are
+    equally close by way of that key, so only the ``limit`` most frequent of them can place, and only they are paired.
     """
     words = collection.docs.select(F.explode(collection.field(field).facet_values()).alias("suggestion"))
     dictionary = checkpoint(words.groupBy("suggestion").agg(F.count("*").alias("doc_count")))
     typed_words = typed.toDF("text").select(F.explode(tokens(F.col("text"))).alias("unknown_term")).distinct()
     unknown = typed_words.join(dictionary, F.col("unknown_term") == F.col("suggestion"), "left_anti")
 
-    wanted = Lookup(_with_join_keys(unknown, "unknown_term", max_distance, slack=0).distinct(), ["_key"])
+    wanted = checkpoint(_with_join_keys(unknown, "unknown_term", max_distance, slack=0).drop("_lost").distinct())
+    keyed = _with_join_keys(dictionary, "suggestion", max_distance, slack=max_distance)
+    asked_for = Lookup(wanted.select("_key").distinct(), ["_key"]).join(keyed, "left_semi")
+    frequent_first = [F.desc("doc_count"), F.asc("suggestion")]
     close = (
-        wanted.join(_with_join_keys(dictionary, "suggestion", max_distance, slack=max_distance))
+        Lookup(top_per_group(asked_for, ["_key", "_lost"], frequent_first, limit), ["_key"])
+        .join(wanted)
         .select("unknown_term", "suggestion", "doc_count")
         .withColumn("distance", F.levenshtein("unknown_term", "suggestion", max_distance))
         .where(F.col("distance") >= 0)
         .distinct()
     )
-    best_first = [F.asc("distance"), F.desc("doc_count"), F.asc("suggestion")]
-    ranked = top_per_group(close, ["unknown_term"], best_first, limit)
+    ranked = top_per_group(close, ["unknown_term"], [F.asc("distance"), *frequent_first], limit)
     return ranked.select("unknown_term", "pos", "suggestion", "distance", "doc_count")
 
 
@@ -108,7 +112,8 @@ def _counted_terms(collection: Collection, fields: Sequence[str]) -> DataFrame:
 def _with_join_keys(words: DataFrame, column: str, edits: int, slack: int) -> DataFrame:
     """One row per ``_key`` that a word could share with a typed word whose length differs by at most ``slack``.
 
-    Deletions are the most selective keys, but their number grows steeply with the length of a word.
+    Deletions are the most selective keys, but their number grows steeply with the length of a word. ``_lost`` tells
+    which places a word lost to give the key.
     """
     word = F.col(column)
     short, long = words.where(F.length(word) - slack < _LONG_WORD), words.where(F.length(word) + slack >= _LONG_WORD)
@@ -118,11 +123,12 @@ def _with_join_keys(words: DataFrame, column: str, edits: int, slack: int) -> Da
 def _with_deletions(words: DataFrame, word: Column, edits: int) -> DataFrame:
     """Two words within some number of edits become equal by deleting at most that many characters from each."""
     rest, at = F.col("_key"), F.col("_at")
-    words = words.withColumns({"_key": word, "_at": F.lit(1)})
+    words = words.withColumns({"_key": word, "_at": F.lit(1), "_lost": F.length(word).cast("string")})
     for _ in range(edits):
         # Deleting from left to right visits each set of places once; the place after the end deletes nothing.
         words = words.withColumn("_at", F.explode(F.sequence(at, F.length(rest) + 1)))
-        words = words.withColumn("_key", F.overlay(rest, F.lit(""), at, F.lit(1)))
+        shortened = F.overlay(rest, F.lit(""), at, F.lit(1))
+        words = words.withColumns({"_key": shortened, "_lost": F.concat_ws(" ", "_lost", at)})
     return words.drop("_at")
 
 
@@ -133,4 +139,5 @@ def _with_pieces(words: DataFrame, word: Column, edits: int, slack: int) -> Data
     typed_length = F.length(word) + F.col("_growth")
     size = F.floor(typed_length / (edits + 1)).cast("int")
     piece = word.substr(F.col("_piece") * size + F.col("_shift") + 1, size)
-    return words.withColumn("_key", F.concat_ws(" ", typed_length, "_piece", piece)).drop("_growth", "_shift", "_piece")
+    keyed = words.withColumns({"_key": F.concat_ws(" ", typed_length, "_piece", piece), "_lost": word})
+    return keyed.drop("_growth", "_shift", "_piece")

@@ -1,7 +1,8 @@
 """Sort orders and cursors.
 
-Every order is total: the collection's key breaks the last tie, so pages never overlap. Missing values
-(null and NaN) come last in both directions, and strings order by code point.
+The collection's key breaks the last tie, so pages never overlap. Where keys repeat, documents can tie even so; a
+cursor then also counts how many of the tied ones have been delivered. Missing values (null and NaN) come last in
+both directions, and strings order by code point.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ class Order:
     """A sort applied to a collection, completed with the fields that identify a document."""
 
     def __init__(self, collection: Collection, sort: Iterable[Sort]):
+        self._spark, self._is_total = collection.docs.sparkSession, collection.unique_key
+        self._cursors: dict[str, tuple[list[str | None], int]] = {BEGIN: ([], 0)}
         directions: dict[str, bool] = {}
         for term in (*sort, *map(asc, collection.identity)):
             directions.setdefault(term.field, term.descending)
@@ -70,15 +73,32 @@ class Order:
         return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
 
     def cursor(self) -> Column:
-        """For each document, the cursor that resumes just after it."""
+        """For each document, the cursor that resumes after it and all that tie with it."""
         return F.to_json(F.array(*(_exact_text(field) for field, _ in self.terms)))
 
+    def with_cursors(self, ends: DataFrame, hits: DataFrame, place: str, begun_at: str, name: str) -> DataFrame:
+        """``ends``, each with the cursor just after it. They are among the ``hits`` that follow the cursor ``begun_at``."""
+        if self._is_total:
+            return ends.withColumn(name, self.cursor())
+        values, seen = self._read_cursor(begun_at)
+        first = F.when(self._beyond(values, False), F.col(place)).otherwise(1 - seen)
+        runs = hits.groupBy(self.cursor().alias(name)).agg(F.min(first).alias("_first_tied"))
+        counted = F.format_string(",%d]", F.col(place) - F.col("_first_tied") + 1)
+        marked = ends.withColumn(name, self.cursor()).join(runs, name)
+        return marked.withColumn(name, F.overlay(name, counted, F.length(name))).drop("_first_tied")
+
     def after(self, cursor: str) -> Column:
-        """Whether a document comes strictly after ``cursor``, in plain comparisons that reach the file scan."""
-        if cursor == BEGIN:
-            return F.lit(True)
-        later = F.lit(False)
-        for (field, descending), text in reversed(list(zip(self.terms, self._read_cursor(cursor)))):
+        """Whether a document comes after ``cursor`` or is among its :meth:`ties_seen`. The test reaches the file scan."""
+        values, seen = self._read_cursor(cursor)
+        return self._beyond(values, seen > 0)
+
+    def ties_seen(self, cursor: str) -> int:
+        """How many of the documents that :meth:`after` lets through have been delivered before, and must be skipped."""
+        return self._read_cursor(cursor)[1]
+
+    def _beyond(self, values: list[str | None], or_tied: bool) -> Column:
+        later = F.lit(or_tied or not values)
+        for (field, descending), text in reversed(list(zip(self.terms, values))):
             value = sort_value(field)
             if text is None:
                 later = value.isNull() & later
@@ -88,14 +108,24 @@ class Order:
                 later = beyond | value.isNull() | ((value == mark) & later)
         return later
 
-    def _read_cursor(self, cursor: str) -> list[str | None]:
-        try:
-            values = json.loads(cursor)
-        except ValueError:
-            values = None
-        if not isinstance(values, list) or len(values) != len(self.terms):
-            raise InvalidRequest(f"{cursor!r} is not a cursor of this sort")
-        return values
+    def _read_cursor(self, cursor: str) -> tuple[list[str | None], int]:
+        if cursor not in self._cursors:
+            try:
+                entries = json.loads(cursor)
+            except ValueError:
+                entries = None
+            entries = entries if isinstance(entries, list) else []
+            values, (seen, *rest) = entries[: len(self.terms)], entries[len(self.terms) :] or [0]
+            if rest or type(seen) is not int or seen < 0 or not self._could_have(values):
+                raise InvalidRequest(f"{cursor!r} is not a cursor of this sort")
+            self._cursors[cursor] = values, seen
+        return self._cursors[cursor]
+
+    def _could_have(self, values: list) -> bool:
+        if len(values) != len(self.terms) or not all(isinstance(text, str | None) for text in values):
+            return False
+        casts = [F.lit(text).try_cast(field.value_type).isNull() for (field, _), text in zip(self.terms, values)]
+        return list(self._spark.sql("VALUES (0)").select(*casts).first()) == [text is None for text in values]
 
 
 def sort_value(field: Field) -> Column:

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column
@@ -26,6 +25,7 @@ from facetframe.functions.text import is_pattern, tokenize
 from facetframe.functions.values import combine, holds
 
 _MANY_WORDS = 6
+_SHALLOW_DEPTH = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +46,13 @@ class Query(ABC):
 
     depth = 0
     """How many levels of AND, OR and NOT lie above the deepest test."""
+    size = 1
+    """How many tests and operators the query has."""
+
+    @property
+    def is_deep(self) -> bool:
+        """Whether the query is nested so deeply that it is evaluated by :func:`earnings` instead of recursively."""
+        return self.depth > _SHALLOW_DEPTH
 
     @abstractmethod
     def condition(self, collection: Collection) -> Column:
@@ -55,6 +62,10 @@ class Query(ABC):
         """The parts of the query that count towards relevance."""
         return [Clause(self.condition(collection))]
 
+    def tests(self) -> Iterator[Query]:
+        """The single tests that the query is made of."""
+        yield self
+
     def fields(self, collection: Collection) -> Iterator[Field]:
         """The fields that the query is known to read."""
         return iter(())
@@ -172,50 +183,61 @@ class Between(FieldTest):
 
 
 @dataclass(frozen=True)
-class Complement(Query):
-    """Exactly the documents that ``query`` does not match. It adds nothing to the score."""
+class Compound(Query):
+    """A query made of other queries."""
+
+    parts: tuple[Query, ...]
 
-    query: Query
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "depth", 1 + max(part.depth for part in self.parts))
+        object.__setattr__(self, "size", 1 + sum(part.size for part in self.parts))
 
-    @cached_property
-    def depth(self) -> int:
-        return self.query.depth + 1
+    @abstractmethod
+    def combined(self, conditions: list[Column]) -> Column:
+        """The query's condition, given those of its parts."""
 
     def condition(self, collection: Collection) -> Column:
-        return ~self.query.flag(collection)
+        if self.is_deep:
+            return earnings(self, lambda test: F.when(test.condition(collection), 0.0)).isNotNull()
+        return self.combined([part.condition(collection) for part in self.parts])
 
     def clauses(self, collection: Collection) -> list[Clause]:
-        return []
+        return [clause for part in self.parts for clause in part.clauses(collection)]
 
-    def fields(self, collection: Collection) -> Iterator[Field]:
-        return self.query.fields(collection)
+    def tests(self) -> Iterator[Query]:
+        waiting = [self]
+        while waiting:
+            if isinstance(query := waiting.pop(), Compound):
+                waiting += reversed(query.parts)
+            else:
+                yield query
 
+    def fields(self, collection: Collection) -> Iterator[Field]:
+        return (target for test in self.tests() for target in test.fields(collection))
 
-@dataclass(frozen=True)
-class Junction(Query):
-    """Two or more queries, whose scores add up."""
 
-    parts: tuple[Query, ...]
+class Complement(Compound):
+    """Exactly the documents that its one part does not match. It adds nothing to the score."""
 
-    @cached_property
-    def depth(self) -> int:
-        return max(part.depth for part in self.parts) + 1
+    def combined(self, conditions: list[Column]) -> Column:
+        return ~holds(*conditions)
 
     def clauses(self, collection: Collection) -> list[Clause]:
-        return [clause for part in self.parts for clause in part.clauses(collection)]
+        return []
 
-    def fields(self, collection: Collection) -> Iterator[Field]:
-        return (target for part in self.parts for target in part.fields(collection))
 
+class AllOf(Compound):
+    """The AND of two or more queries, whose scores add up."""
 
-class AllOf(Junction):
-    def condition(self, collection: Collection) -> Column:
-        return combine(operator.and_, (part.condition(collection) for part in self.parts))
+    def combined(self, conditions: list[Column]) -> Column:
+        return combine(operator.and_, conditions)
 
 
-class AnyOf(Junction):
-    def condition(self, collection: Collection) -> Column:
-        return combine(operator.or_, (part.condition(collection) for part in self.parts))
+class AnyOf(Compound):
+    """The OR of two or more queries, of which the matching ones' scores add up."""
+
+    def combined(self, conditions: list[Column]) -> Column:
+        return combine(operator.or_, conditions)
 
     def clauses(self, collection: Collection) -> list[Clause]:
         found = []
@@ -242,8 +264,8 @@ def any_of(*queries: Query | None) -> Query:
 def negate(query: Query | None) -> Query:
     """NOT. The negation of an empty or absent query is empty."""
     if isinstance(query, Complement):
-        return query.query
-    return EMPTY if is_empty(query) else Complement(query)
+        return query.parts[0]
+    return EMPTY if is_empty(query) else Complement((query,))
 
 
 def sql(condition: Column | str | None) -> Query:
@@ -256,7 +278,31 @@ def is_empty(query: Query | None) -> bool:
     return query is None or isinstance(query, Empty)
 
 
-def _join(junction: type[Junction], queries: Iterable[Query | None]) -> Query:
+def earnings(query: Query, worth: Callable[[Query], Column]) -> Column:
+    """What a document earns from ``query``, given the ``worth`` of each single test. Null means that it does not match.
+
+    Spark analyses expressions recursively, so a query of any depth must become a shallow expression. The path that
+    always takes the largest part is folded as a list. The parts beside it have at most half the size of their parent,
+    so only a logarithmic number of folds are ever nested.
+    """
+    steps = []
+    while isinstance(query, Compound):
+        operation = F.lit(type(query).__name__).alias("operation")
+        *others, query = sorted(query.parts, key=lambda part: part.size)
+        beside = [earnings(other, worth) for other in others] or [F.lit(0.0)]
+        steps += [F.struct(operation, earned.alias("earned")) for earned in beside]
+
+    def climb(below: Column, step: Column) -> Column:
+        return (
+            F.when(step.operation == AllOf.__name__, below + step.earned)
+            .when(step.operation == AnyOf.__name__, F.coalesce(below + step.earned, below, step.earned))
+            .when(below.isNull(), step.earned)
+        )
+
+    return F.aggregate(F.array(*reversed(steps)), worth(query), climb) if steps else worth(query)
+
+
+def _join(junction: type[Compound], queries: Iterable[Query | None]) -> Query:
     present = [query for query in queries if not is_empty(query)]
     parts = tuple(part for query in present for part in (query.parts if isinstance(query, junction) else [query]))
     if len(parts) < 2:

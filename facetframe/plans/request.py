@@ -6,6 +6,7 @@ import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from enum import Enum
 from typing import Any
 
 from facetframe.collection import Collection
@@ -13,6 +14,15 @@ from facetframe.errors import InvalidRequest
 from facetframe.plans.ordering import Sort
 from facetframe.plans.predicates import EMPTY, Query, all_of, field
 
+DEFAULT_PAGE_SIZE = 10
+
+
+class _Unset(Enum):
+    NOT_SET = "not set"
+
+
+NOT_SET = _Unset.NOT_SET
+
 
 @dataclass(frozen=True)
 class FacetOptions:
@@ -69,7 +79,8 @@ class SearchRequest:
         shards: The shards to search; all if left empty.
         fields: The fields of the page, where ``score`` may be listed too; all stored ones if left empty.
         sort: The order of the hits; by score if left empty.
-        rows: The page size. 0 gives only counts, facets and statistics, and ``None`` gives every hit.
+        rows: The page size. 0 gives only counts, facets and statistics, and ``None`` gives every hit. If it is
+            not set, a page has ten hits and an export has all.
         start: How many hits to skip. It cannot be combined with a cursor, not even as 0.
         cursor: Where to resume: ``BEGIN`` or the ``next_cursor`` of an earlier response.
         field_weights: Factors for the score earned in each field.
@@ -87,7 +98,7 @@ class SearchRequest:
     shards: Sequence[str] = ()
     fields: Sequence[str] = ()
     sort: Sequence[Sort] = ()
-    rows: int | None = 10
+    rows: int | None | _Unset = NOT_SET
     start: int | None = None
     cursor: str | None = None
     field_weights: Mapping[str, float] | None = None
@@ -100,7 +111,7 @@ class SearchRequest:
     time_allowed: timedelta | None = None
 
     def __post_init__(self) -> None:
-        if self.offset < 0 or (self.rows or 0) < 0:
+        if self.offset < 0 or (self.page_size or 0) < 0:
             raise InvalidRequest("the start offset and the page size cannot be negative")
         if self.cursor is not None and self.start is not None:
             raise InvalidRequest("a start offset cannot be combined with a cursor")
@@ -111,6 +122,10 @@ class SearchRequest:
     def offset(self) -> int:
         return self.start or 0
 
+    @property
+    def page_size(self) -> int | None:
+        return DEFAULT_PAGE_SIZE if self.rows is NOT_SET else self.rows
+
     @property
     def collapses(self) -> bool:
         """Whether the grouping keeps just each group's first document in the main sort."""

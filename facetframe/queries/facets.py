@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
-from facetframe.operators.facets import facet_counts, multi_select_counts, range_counts
+from facetframe.operators.facets import counts_among_all, facet_counts, multi_select_counts, range_counts
 from facetframe.operators.navigation import drill_down
 from facetframe.operators.pivots import pivot_counts
 from facetframe.operators.sketches import dominant_values
@@ -65,9 +65,8 @@ FACET_LIMIT_SQL = f"""
 
 def facet_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical overheating per type and site, with a minimum count of 2 and of 0, which lists unaffected ones too."""
-    collection = messages(spark, data_dir)
-    hits = collection.where(field("severity").matches(7) & field("body").matches("overheat"))
-    counts = facet_counts(hits, ["message_type", "origin.site"], FacetOptions(limit=None, min_count=0), collection)
+    query, fields = field("severity").matches(7) & field("body").matches("overheat"), ["message_type", "origin.site"]
+    counts = counts_among_all(messages(spark, data_dir), query, fields, FacetOptions(limit=None, min_count=0))
     # The higher minimum keeps a subset of the same counts, so one aggregation serves both.
     return counts.select(F.explode(F.lit([0, 2])).alias("min_count"), "*").where("doc_count >= min_count")
 

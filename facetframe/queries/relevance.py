@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetframe.jobs.field_weights import fit_field_weights, with_match_counts
+from facetframe.jobs.word_statistics import current_statistics
 from facetframe.operators.batch_search import top_hits_per_query
 from facetframe.operators.joins import Lookup
 from facetframe.operators.relevance import match_summaries, scored_hits
 from facetframe.operators.search import search
-from facetframe.operators.terms import highlight, spelling_suggestions, term_counts, word_statistics
+from facetframe.operators.terms import highlight, spelling_suggestions, term_counts
 from facetframe.plans.predicates import default_field, field
 from facetframe.plans.request import Grouping, SearchRequest
 from facetframe.queries.sql_fragments import has, holds, tokens, word_scores
-from facetframe.queries.tables import messages, output_table, table
+from facetframe.queries.tables import messages, output_table, stored_messages, table
 from facetframe.scratch import checkpoint
 
 
@@ -48,12 +49,10 @@ FILTER_QUERIES_SQL = f"""
 
 
 def rank_with_stored_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the word statistics of all messages once, then score the alarms about failures by looking them up."""
-    collection, stored = messages(spark, data_dir), output_table(spark, out_dir, "word_statistics")
-    if not stored.exists():
-        stored.replace(word_statistics(collection).orderBy("term"))
+    """Store the word statistics of the latest commit, then score the alarms about failures by looking them up."""
+    store = stored_messages(spark, data_dir, out_dir)
     query, alarms = default_field().any_of(["failure", "error"]), field("message_type").matches("alarm")
-    return scored_hits(collection, query, [alarms], statistics=stored.read()).docs.select("id", "score")
+    return scored_hits(store.open(), query, [alarms], statistics=current_statistics(store)).docs.select("id", "score")
 
 
 RANK_WITH_STORED_STATISTICS_SQL = f"""

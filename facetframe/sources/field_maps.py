@@ -13,7 +13,7 @@ from facetframe.errors import InvalidRequest
 from facetframe.functions.dynamic import DynamicField, JsonObjects
 from facetframe.functions.values import parse_integer, parse_time
 
-MALFORMED = "malformed"
+MALFORMED, TOO_LARGE = "malformed", "too_large"
 
 _CONVERSIONS: dict[str, Callable[[DynamicField], Column]] = {
     "key": lambda value: F.nullif(value.read("string"), F.lit("")),
@@ -55,12 +55,13 @@ def read_field_maps(rows: DataFrame, schema: Sequence[DeclaredField]) -> DataFra
     """Read rows of ``seq`` and ``payload`` into ``seq``, the declared fields, ``reason`` and ``rejected_payload``.
 
     The last two are null for a sound document. Otherwise the reason is ``malformed`` if the payload is not a
-    JSON object, or else that of the first declared field at fault. Undeclared fields are ignored.
+    JSON object, ``too_large`` if Spark cannot read a value of that length, or else that of the first declared field
+    at fault. Undeclared fields are ignored.
     """
     if not isinstance(rows.schema["payload"].dataType, T.StringType):
         rows = rows.withColumn("payload", F.to_json("payload"))
     objects = JsonObjects(rows, "payload", [declared.name for declared in schema])
-    reason, values = F.when(~objects.is_object(), MALFORMED), {}
+    reason, values = F.when(objects.is_too_large(), TOO_LARGE).when(~objects.is_object(), MALFORMED), {}
     for declared in schema:
         raw = objects.field(declared.name)
         values[declared.name] = _CONVERSIONS[declared.kind](raw)

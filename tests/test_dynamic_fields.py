@@ -81,6 +81,23 @@ def test_conversions_of_the_other_kinds(spark):
     assert_rows(read_field_maps(rows, schema), [(1, -9_000_000_000, 2.0, True, ["a"], None, None)])
 
 
+def test_names_repeated_inside_a_value_spoil_nothing(spark):
+    schema = [*SCHEMA, DeclaredField("title", "string"), DeclaredField("tags", "strings")]
+    payloads = [
+        '{"id":"a","title":{"x":1,"x":2}}',
+        r'{"id":"x", "title": {"y": {"x":1,"x":2}, "title": "inner"}, "tags": ["\"{:}", {"x":1,"x":{}}], "n": 4, "id": "b"}',
+        '{"id":"c","title":{"x":1,"x"}}',
+    ]
+    rows = read_field_maps(spark.createDataFrame(list(enumerate(payloads)), ["seq", "payload"]), schema)
+    expected = [(0, "a", None, None, None, None), (1, "b", 4, None, ['"{:}'], None), (2, *[None] * 4, "malformed")]
+    assert_rows(rows.drop("rejected_payload"), expected)
+
+
+def test_a_value_beyond_the_readers_limits_has_a_reason_of_its_own(spark):
+    rows = spark.range(1).selectExpr("id AS seq", """concat('{"id": "', repeat('x', 21000000 + id), '"}') AS payload""")
+    assert read_field_maps(rows, SCHEMA).select("reason").first()[0] == "too_large"
+
+
 def test_a_map_column_is_read_like_json(spark):
     rows = spark.sql("SELECT 1 AS seq, map('id', 'a', 'n', '7', 'other', 'x') AS payload")
     assert_rows(read_field_maps(rows, SCHEMA), [(1, "a", 7, None, None)])

@@ -25,13 +25,23 @@ def test_an_export_is_complete_only_at_its_end_and_a_rerun_doubles_nothing(numbe
         assert_rows(store.read(), [(key,) for key in range(1, 25, 3)])
 
 
+@pytest.mark.parametrize(("options", "count"), [({}, 25), ({"sort": [desc("id")]}, 25), ({"rows": 10}, 10)])
+def test_an_export_has_every_hit_unless_a_page_size_is_set(numbers, store, options, count):
+    export_hits(numbers, SearchRequest(**options), store)
+    assert store.read().count() == count
+
+
 def test_an_exported_page_records_the_count_of_all_hits(numbers, store):
     export = export_hits(numbers, SearchRequest(fields=["id"], sort=[desc("id")], start=23, rows=None), store)
     assert (export.notes["num_found"], export.notes["start"]) == (25, 23)
     assert_rows(store.read(), [(24, 1), (25, 0)])
 
 
-def test_a_walk_resumes_from_every_saved_cursor(numbers, store):
+@pytest.mark.parametrize("keys_repeat", [False, True])
+def test_a_walk_resumes_from_every_saved_cursor(numbers, store, keys_repeat):
+    if keys_repeat:
+        tied = {"id": F.lit(1), "doc_version": F.lit(1), "level": F.signum("id"), "other": F.col("id") % 4}
+        numbers = Collection(numbers.docs.withColumns(tied), unique_key=False)
     request = SearchRequest(sort=[desc("level")], rows=10)
     cursors = walk_pages(numbers, request, store).orderBy("page_no").collect()
     assert [row["doc_count"] for row in cursors] == [10, 10, 5]

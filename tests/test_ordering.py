@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from facetframe import BEGIN, Collection, InvalidRequest, SearchRequest, StoredTable, asc, desc, search
 from facetframe.operators import ranking
+from facetframe.operators.federation import union
 from facetframe.plans.ordering import Order, Sort
 from facetframe.queries.paging import page_cursor
 from tests.brute_force import sorted_docs
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 VALUES = {
     "word string": ["", "a", "ab", "a\x00", "Z", "Ａ", "𠀋", '"'],
@@ -66,6 +67,16 @@ def test_cursor_pages_join_up_and_end_by_repeating_the_cursor(collection, docs):
     assert response.page.isEmpty()
 
 
+def test_cursor_pages_over_a_union_return_every_row_with_its_repeats(spark):
+    docs = spark.createDataFrame([("a", 1), ("b", 1)], "id string, doc_version bigint")
+    both = union({"live": Collection(docs), "archive": Collection(docs.union(docs), unique_key=False)})
+    request, seen = SearchRequest(sort=[asc("id")], rows=2, cursor=BEGIN), []
+    while (response := search(both, request)).next_cursor != request.cursor:
+        seen += response.page.drop("pos").collect()
+        request = request.change(cursor=response.next_cursor)
+    assert_rows(both.docs, seen)
+
+
 def test_the_cursor_after_each_ready_made_page_is_saved(spark, odd_dir, tmp_path):
     last_hits = {row["cursor_name"]: row["id"] for row in page_cursor(spark, odd_dir, tmp_path).sort("pos").collect()}
     saved = StoredTable(spark, f"{tmp_path}/next_cursors").snapshot().notes
@@ -78,7 +89,7 @@ def test_the_version_breaks_ties_between_appended_documents(spark):
     assert_rows(page, [(1, "a", 1), (2, "a", 2), (3, "a", None)])
 
 
-@pytest.mark.parametrize("cursor", ["abc", "{}", '["1"]', '["1", "2", "3"]'])
+@pytest.mark.parametrize("cursor", ["abc", "{}", '["1"]', '["1", "2", "3"]', '["x", "2"]', '[1, "2"]'])
 def test_a_foreign_cursor_is_refused(collection, cursor):
     with pytest.raises(InvalidRequest, match="not a cursor"):
         Order(collection, [asc("whole")]).after(cursor)
@@ -90,7 +101,7 @@ def test_a_sort_on_several_values_is_refused(spark, value):
         search(Collection(spark.sql(f"SELECT 1 AS id, {value} AS many")), SearchRequest(sort=[asc("many")]))
 
 
-@pytest.mark.parametrize(("start", "size"), [(0, 0), (5, 3), (29_998, 5), (40_000, 1), (29_990, None)])
+@pytest.mark.parametrize(("start", "size"), [(0, 0), (5, 3), (4000, 500), (29_998, 5), (40_000, 1), (29_990, None)])
 def test_shallow_and_deep_pages(spark, start, size):
     page = ranking.page(spark.range(30_000), [F.desc("id")], start, size)
     assert_rows(page, [(30_000 - pos, pos) for pos in range(1, 30_001)][start:][:size])
@@ -111,14 +122,20 @@ def test_exact_copies_are_numbered_by_several_tasks(spark):
     assert_rows(numbered.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")), [(1, 300_000, 300_000)])
 
 
-@pytest.mark.parametrize("limit", [2, 1500])
+@pytest.mark.parametrize("limit", [2, 500, 1500, 25_000])
 def test_top_per_group_with_a_dominant_group(spark, limit):
     rows = spark.range(0, 9000, numPartitions=3).withColumn("group", F.when(F.col("id") < 2, "small"))
     top = ranking.top_per_group(rows, ["group"], [F.desc("id")], limit)
-    assert_rows(top, [(1, "small", 1), (0, "small", 2), *((9000 - pos, None, pos) for pos in range(1, limit + 1))])
+    assert_rows(top, [(1, "small", 1), (0, "small", 2), *((9000 - pos, None, pos) for pos in range(1, 8999)[:limit])])
     assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == "1000"
 
 
+def test_a_large_limit_leaves_the_scan_its_tasks(spark):
+    rows = spark.range(0, 10**9, numPartitions=100_000).withColumn("group", F.col("id") % 2)
+    for top in (ranking.page(rows, [F.desc("id")], 0, 10_000), ranking.top_per_group(rows, ["group"], [F.desc("id")], 1000)):
+        assert "Coalesce" not in plan_of(top)
+
+
 def test_numbering_within_groups_of_any_size(spark):
     rows = spark.range(1000).select((F.col("id") + 2**62).alias("seq"), F.least("id", F.lit(3)).alias("group"))
     numbered = ranking.number_within_groups(rows, "group", "seq", "no").select("seq", "no")

@@ -51,6 +51,7 @@ def test_only_the_listed_fields_are_read(plan):
         ("page_offset", 1, 0),
         ("none_of_table", 1, 0),
         ("facet_fields", 1, 1),
+        ("facet_min_count", 1, 1),
         ("facet_multi_select", 1, 1),
         ("field_stats", 1, 1),
         ("stats_by_facet", 1, 1),
@@ -79,4 +80,6 @@ def test_a_page_needs_no_full_sort(plan, name):
 
 
 def test_json_is_parsed_once_for_all_typed_reads(plan):
-    assert plan("field_as").count("from_json(") == 1
+    text = plan("field_as")
+    # The second parse only looks at the texts that the first one could not read.
+    assert (text.count("from_json("), len(re.findall(r"WHEN isnull\(_dynamic#\d+\) THEN from_json\(", text))) == (2, 1)

@@ -6,9 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from facetframe import Collection, SearchRequest, StoredTable, default_field, search
+from facetframe import Collection, SearchRequest, StoredTable, Update, default_field, field, search
 from facetframe.jobs.field_weights import MATCHES, FieldWeights, fit_field_weights, with_match_counts
+from facetframe.jobs.updates import commit_update
+from facetframe.jobs.word_statistics import current_statistics, search_stored
 from facetframe.operators import batch_search
+from facetframe.operators.joins import Lookup
 from facetframe.operators.terms import highlight, spelling_suggestions
 from facetframe.queries import relevance
 from facetframe.queries.tables import messages, table
@@ -47,6 +50,30 @@ def test_edits_anywhere_in_long_words_are_found(spark):
     assert_rows(found, suggestions_by_brute_force(words, typed))
 
 
+def test_short_words_are_not_all_paired(spark, monkeypatch):
+    pairs = [chr(0x4E00 + n // 24) + chr(0x4E00 + n % 24) for n in range(24 * 24)]
+    words, typed = [*pairs[::2], *pairs[::10], "一"], pairs[1::2]
+    join, joined = Lookup.join, []
+    monkeypatch.setattr(Lookup, "join", lambda *arguments: joined.append(join(*arguments)) or joined[-1])
+    docs = Collection(spark.createDataFrame(list(enumerate(words)), "id int, body string"), text_fields=["body"])
+    found = spelling_suggestions(docs, "body", spark.createDataFrame([(word,) for word in typed]))
+    assert_rows(found, suggestions_by_brute_force(words, typed))
+    assert joined[-1].count() <= 30 * len(typed)
+
+
+def test_stored_statistics_follow_the_commits_of_their_collection(spark, store):
+    store.create(Collection(spark.sql("SELECT 1 AS id, 'red fan' AS body"), text_fields=["body"]))
+    assert current_statistics(store).inputFiles() == current_statistics(store).inputFiles()
+    commit_update(store, Update(spark.sql("SELECT 2 AS id, 'a blue fan' AS body")))
+
+    request = SearchRequest(field("body").any_of(["red", "fan"]), fields=["id", "score"])
+    expected = search(store.open(), request).page.collect()
+    assert_rows(search_stored(store, request).page, expected)
+    typed = spark.sql("SELECT 'fan unknown red' AS typed")
+    top = batch_search.top_hits_per_query(store.open(), "body", typed, "typed", statistics=current_statistics(store))
+    assert_rows(top.drop("typed"), expected)
+
+
 def test_many_queries_are_answered_in_parts_from_many_batches(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(batch_search, "QUERY_WORDS_PER_SCAN", 3)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

@@ -1,10 +1,15 @@
 """Stored searches, against a brute-force reading of their query strings."""
 
+import random
+import shutil
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from facetframe import StoredTable
 from facetframe.jobs import saved_searches
-from facetframe.queries.requests import saved_search_counts, saved_search_pages
+from facetframe.queries.requests import raw_query_search, saved_search_counts, saved_search_pages
 from facetframe.queries.streams import stream_search_alerts
 from tests.brute_force import query_test, sorted_docs
 from tests.compare import assert_rows, records
@@ -71,3 +76,34 @@ def test_alerts(spark, data_dir):
         for add in hits_of(search | {"fq": None, "shards": None}, adds) or ()
     }
     assert_rows(stream_search_alerts(spark, data_dir), expected)
+
+
+def test_a_query_of_hundreds_of_alternating_levels(spark, odd_dir, tmp_path):
+    pick, docs = random.Random(0), records(odd_dir, "messages")
+    adds = {row["seq"]: row for row in records(odd_dir, "change_log") if row["op"] == "add" and row["id"] is not None}
+    sides = [f"id:m{pick.randrange(390):03d}" for _ in range(400)]
+    query = "severity:[4 TO *]"
+    for level, side in enumerate(sides):
+        query = f"{'-' * (level in (50, 121))}({f'{side} OR' if level % 2 else f'-{side} AND'} {query})"
+
+    def score(doc):
+        """What the query earns, level by level from the inside, or None if it does not match."""
+        earned = 1.0 if (doc["severity"] or 0) >= 4 else None
+        for level, side in enumerate(sides):
+            if side == f"id:{doc['id']}":
+                earned = (earned or 0.0) + 1 if level % 2 else None
+            if level in (50, 121):
+                earned = 0.0 if earned is None else None
+        return earned
+
+    searches = pq.read_table(f"{odd_dir}/saved_searches.parquet").schema
+    pq.write_table(pa.Table.from_pylist([{"search_id": 1, "q": query}], searches), tmp_path / "saved_searches.parquet")
+    for name in ("messages.parquet", "change_log.parquet"):
+        shutil.copytree(f"{odd_dir}/{name}", tmp_path / name)
+    hits, data_dir = {doc["id"]: score(doc) for doc in docs if score(doc) is not None}, str(tmp_path)
+
+    assert_rows(raw_query_search(spark, data_dir, query).drop("pos"), hits.items())
+    assert_rows(saved_search_counts(spark, data_dir), [(1, "ok", len(hits))])
+    assert_rows(saved_search_pages(spark, data_dir), [(1, *hit) for hit in enumerate(sorted(hits)[:10], start=1)])
+    alerts = [(1, seq, add["id"]) for seq, add in adds.items() if score(add) is not None]
+    assert_rows(stream_search_alerts(spark, data_dir), alerts)

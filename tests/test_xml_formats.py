@@ -3,65 +3,27 @@
 import re
 from datetime import datetime
 from pathlib import Path
-from xml.dom import minidom
 from xml.etree import ElementTree
-from xml.parsers.expat import ExpatError
 
 import pytest
 from pyspark.sql import functions as F
 
 from facetframe import StoredTable
-from facetframe.jobs.exports import export_update_requests
+from facetframe.jobs.exports import OVERSIZE, export_update_requests
 from facetframe.jobs.ingest import QUARANTINE
 from facetframe.queries import exchange
 from facetframe.queries.tables import messages
 from facetframe.sources.responses import read_headers, read_pages
-from facetframe.sources.update_requests import operations, read_requests
-from tests.compare import assert_rows, records
+from facetframe.sources.update_requests import operations, pack_requests, read_requests
+from tests.compare import assert_rows, plan_of, records
 from tests.faults import stopped_at_commit
-
-
-def root_of(payload, tag):
-    try:
-        root = minidom.parseString(payload or "").documentElement
-    except ExpatError:
-        return None
-    return root if root.tagName == tag else None
-
-
-def below(element, *path):
-    """The elements at a path of tags, where a step may also ask for a name as in ``lst:error``."""
-    found = [element]
-    for tag, _, name in (step.partition(":") for step in path):
-        children = [child for parent in found for child in parent.childNodes if child.nodeName == tag]
-        found = [child for child in children if not name or child.getAttribute("name") == name]
-    return found
-
-
-def texts(element, *path):
-    return ["".join(node.data for node in found.childNodes) for found in below(element, *path)]
-
-
-def first(element, *path, read=str, default=None):
-    return next(map(read, texts(element, *path)), default)
-
-
-def as_int(text):
-    return int(text) if re.fullmatch("-?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None
+from tests.markup import as_int, below, first, root_of, status_of, texts
 
 
 def posted(data_dir):
     return sorted({(row["seq"], row["params"], row["payload"]) for row in records(data_dir, "update_requests")})
 
 
-def status_of(update):
-    if update is None:
-        return "malformed"
-    if not all(first(doc, "field:id") for doc in below(update, "add", "doc")):
-        return "missing_id"
-    return "ok" if all(query.strip(" \t\r\n") for query in texts(update, "delete", "query")) else "empty_query"
-
-
 def test_checking_requests(spark, data_dir, tmp_path):
     expected = []
     for seq, params, payload in posted(data_dir):
@@ -118,7 +80,7 @@ def test_applying_requests_after_a_stop_and_a_second_time(spark, data_dir, tmp_p
         assert_rows(store.beside(QUARANTINE).read().select("seq"), skipped)
 
 
-@pytest.mark.parametrize(("max_bytes", "overwrite"), [(4000, True), (900, False)])
+@pytest.mark.parametrize(("max_bytes", "overwrite"), [(4000, True), (900, False), (400, True)])
 def test_exported_requests_read_back_as_the_same_documents(spark, odd_dir, store, max_bytes, overwrite):
     fields = ["id", "severity", "sent_at", "body", "tags"]
     collection = messages(spark, odd_dir)
@@ -127,6 +89,10 @@ def test_exported_requests_read_back_as_the_same_documents(spark, odd_dir, store
     files = [path.read_bytes() for path in Path(folder.removeprefix("file:")).glob("part-*")]
     sizes = [len(ElementTree.fromstring(content).findall("add/doc")) for content in files]
     assert max(sizes) > 1 and all(len(content) <= max_bytes or size == 1 for content, size in zip(files, sizes))
+    too_large = [content for content in files if len(content) > max_bytes]
+    assert store.snapshot().notes[OVERSIZE] == len(too_large)
+    reported = [(first(root_of(content, "update"), "add", "doc", "field:id"), len(content)) for content in too_large]
+    assert_rows(store.beside(OVERSIZE).read(), reported)
 
     rows = [(seq, "", content.decode()) for seq, content in enumerate(files)]
     requests = read_requests(spark.createDataFrame(rows, ["seq", "params", "payload"]))
@@ -141,6 +107,12 @@ def test_exported_requests_read_back_as_the_same_documents(spark, odd_dir, store
     assert_rows(operations(requests, collection.docs.select(fields).schema).select("overwrite", *fields), expected)
 
 
+def test_packing_fills_requests_without_a_shuffle(spark):
+    packed = pack_requests(spark.range(0, 25, numPartitions=1).select(F.lit("<doc/>")), max_bytes=106)
+    assert [request.count("<doc/>") for (request,) in packed.collect()] == [10, 10, 5]
+    assert "Exchange" not in plan_of(packed)
+
+
 def test_reading_saved_replies(spark, data_dir, tmp_path):
     docs, headers, params, unreadable = [], [], [], []
     for row in records(data_dir, "response_pages"):
