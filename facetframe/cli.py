@@ -78,7 +78,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     store = StoredTable(build_session(options.local), options.location)
-    compact(store, options.max_files)
+    compact(store, options.max_files, file_bytes=options.file_bytes, sort=options.sort)
     _print(describe_shards(store))
 
 
@@ -136,4 +136,6 @@ def _parser() -> argparse.ArgumentParser:
     compacting.set_defaults(command=_compact)
     compacting.add_argument("location")
     compacting.add_argument("--max-files", type=int, default=1, help="the most files that a shard may keep")
+    compacting.add_argument("--file-bytes", type=int, help="give large shards as many files of this size as they need")
+    compacting.add_argument("--sort", action="store_true", help="sort each file by key")
     return parser

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import UpdateFailed
-from facetframe.operators.updates import delete_by_query, latest_per_key, replace_keys
+from facetframe.jobs.writing import stage_changes, stage_replacement
+from facetframe.operators.updates import PreparedUpdate, Update, latest_per_key
 from facetframe.plans.predicates import Query
 from facetframe.sources.store import Snapshot, StoredTable
 
@@ -35,14 +36,15 @@ def reindex(source: Collection, target: StoredTable, convert: Callable[[DataFram
 def move_by_query(source: StoredTable, target: StoredTable, query: Query) -> None:
     """Move the documents that match ``query``; they replace the target's documents with the same keys.
 
+    Where no key collides, the target is only appended to, and of the source only the shards with hits are rewritten.
     The target is committed first. After a stop between the two commits the documents are in both
     collections, and the next run replaces them in the target and finishes the move.
     """
-    source_state, target_state = source.snapshot(), target.snapshot()
+    source_state = source.snapshot()
     origin = source.open(source_state)
-    staying, moving = delete_by_query(origin, query).docs, origin.where(query).docs
+    removal, moving = PreparedUpdate(origin, Update(delete_queries=[query])), origin.where(query).docs
     if moving.isEmpty():
         return
-    arrived = replace_keys(target.open(target_state), moving.select(origin.key), moving)
-    target.commit(target.stage(arrived.docs, target_state.emptied()))
-    source.commit(source.stage(staying, source_state.emptied()))
+    arrived = stage_replacement(target, target.snapshot(), moving.select(origin.key), moving)
+    target.commit(arrived if origin.unique_key else arrived.with_roles(unique_key=False))
+    source.commit(stage_changes(source, source_state, removal.flagged))

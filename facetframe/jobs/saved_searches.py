@@ -8,10 +8,10 @@ and does not affect the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
 from typing import Generic, TypeVar
 
 import pyarrow as pa
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest
 from facetframe.operators.multi_search import count_matches, result_pages
+from facetframe.operators.multi_summary import Summaries, SummaryRequest
 from facetframe.plans.ordering import BEGIN, Order
 from facetframe.plans.predicates import EVERYTHING
-from facetframe.plans.request import SearchRequest
+from facetframe.plans.request import FacetOptions, SearchRequest
 from facetframe.plans.syntax import parse_query, parse_sort
 from facetframe.scratch import checkpoint
 
@@ -41,6 +42,20 @@ class SearchBatch(Generic[Compiled]):
     refused: DataFrame
     is_last: bool
 
+    def settled(self, result: DataFrame) -> DataFrame:
+        """Compute all but the last batch's result at once, so that the plan does not grow with the number of searches."""
+        return result if self.is_last else checkpoint(result)
+
+
+@dataclass(frozen=True)
+class AllowedFields:
+    """The fields that stored searches may sort by, group or break down by, also count, and take statistics of."""
+
+    sortable: Sequence[str]
+    single: Sequence[str]
+    countable: Sequence[str]
+    measurable: Sequence[str]
+
 
 def compile_searches(searches: DataFrame, compile_one: Callable[[Row], Compiled]) -> Iterator[SearchBatch[Compiled]]:
     """Go through ``searches`` in batches, of which there is at least one."""
@@ -61,7 +76,7 @@ def count_hits(collection: Collection, searches: DataFrame) -> DataFrame:
     """``search_id, status, num_found`` for every search. The status is ``ok``, or ``invalid`` without a count."""
     parts = []
     for batch in compile_searches(searches, lambda row: _selecting(row, collection).selection(collection)):
-        counts = _settled(count_matches(collection, batch.accepted), batch)
+        counts = batch.settled(count_matches(collection, batch.accepted))
         parts.append(counts.select("search_id", F.lit("ok").alias("status"), "num_found"))
         parts.append(batch.refused.select("search_id", F.lit("invalid"), F.lit(None)))
     return reduce(DataFrame.union, parts)
@@ -83,11 +98,61 @@ def fetch_pages(
 
     pages, refused = [], []
     for batch in compile_searches(searches, compile_one):
-        pages.append(_settled(result_pages(collection, batch.accepted), batch))
+        pages.append(batch.settled(result_pages(collection, batch.accepted)))
         refused.append(batch.refused)
     return reduce(DataFrame.union, pages), reduce(DataFrame.union, refused)
 
 
+def summarise_searches(
+    collection: Collection, searches: DataFrame, allowed: AllowedFields
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every search's facets, pivots, statistics and groups; the hits that its groups keep; and the refused searches.
+
+    The further columns are ``field_list``, ``facet_fields``, ``facet_prefix``, ``facet_min_count`` (by default 0),
+    ``facet_limit`` (100; negative for none), ``facet_pivots``, ``stats_fields``, ``stats_facets``, ``group_field``,
+    ``group_sort`` (the main sort), ``group_limit`` (1) and ``group_truncate``. Options are checked even if unused.
+    """
+
+    def compile_one(row: Row) -> SummaryRequest:
+        countable, limit = [*allowed.single, *allowed.countable], row["facet_limit"]
+        group_limit = 1 if row["group_limit"] is None else row["group_limit"]
+        if group_limit < 0:
+            raise InvalidRequest("the group limit cannot be negative")
+        sort, group_sort = (parse_sort(row[name], allowed.sortable) for name in ("sort_spec", "group_sort"))
+        pivots = [(pivot or "").split(",") for pivot in dict.fromkeys(row["facet_pivots"] or ())]
+        _checked(chain(*pivots), countable, "pivot on")
+        _checked(filter(None, [row["group_field"]]), allowed.single, "group on")
+        options = FacetOptions(min_count=max(row["facet_min_count"] or 0, 0), prefix=row["facet_prefix"])
+        return SummaryRequest(
+            _selecting(row, collection).selection(collection),
+            shards=row["shards"] or (),
+            facets=_checked(row["facet_fields"], countable, "facet on"),
+            facet_options=options if limit is None else replace(options, limit=None if limit < 0 else limit),
+            pivots=pivots,
+            stats=_checked(row["stats_fields"], allowed.measurable, "take statistics of"),
+            stats_by=_checked(row["stats_facets"], allowed.single, "break statistics down by"),
+            group_field=row["group_field"] or None,
+            group_limit=group_limit,
+            group_sort=group_sort or sort,
+            truncate=bool(row["group_truncate"]),
+            fields=_checked(row["field_list"], collection.docs.columns, "deliver"),
+        )
+
+    tables = []
+    for batch in compile_searches(searches, compile_one):
+        summaries = Summaries(collection, batch.accepted)
+        tables.append((batch.settled(summaries.table()), batch.settled(summaries.kept_hits()), batch.refused))
+    return tuple(reduce(DataFrame.union, parts) for parts in zip(*tables))
+
+
+def _checked(names: Iterable[str | None] | None, allowed: Sequence[str], purpose: str) -> list[str]:
+    distinct = list(dict.fromkeys(names or ()))
+    for name in distinct:
+        if name not in allowed:
+            raise InvalidRequest(f"cannot {purpose} {name!r}")
+    return distinct
+
+
 def _selecting(row: Row, collection: Collection) -> SearchRequest:
     shards = [name for name in row["shards"] or () if name is not None]
     filters = [parse_query(text, collection) for text in row["fq"] or ()]
@@ -95,8 +160,3 @@ def _selecting(row: Row, collection: Collection) -> SearchRequest:
         # A list of nothing but nulls is not empty, and names no shard.
         filters.append(~EVERYTHING)
     return SearchRequest(parse_query(row["q"], collection), filters, shards)
-
-
-def _settled(result: DataFrame, batch: SearchBatch) -> DataFrame:
-    """Compute all but the last batch at once, so that the plan does not grow with the number of searches."""
-    return result if batch.is_last else checkpoint(result)

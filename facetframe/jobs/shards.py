@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest, UpdateFailed
+from facetframe.functions.values import long_array
+from facetframe.jobs.writing import placed
 from facetframe.operators import changelog
 from facetframe.operators.joins import Lookup
-from facetframe.operators.updates import matching_any, require_key, with_fields_of
+from facetframe.operators.updates import matching_any, require_key
 from facetframe.plans.predicates import Query, field
 from facetframe.scratch import checkpoint
-from facetframe.sources.store import Snapshot, StoredTable
+from facetframe.sources.store import ROUTED_TO, Snapshot, StoredTable, route
 
 OK, UNCHANGED, FAILED = "ok", "unchanged", "failed"
 
@@ -51,20 +55,15 @@ class ShardsFailed(UpdateFailed):
         self.report = report
 
 
-def route(key: Column, shards: Sequence[str]) -> Column:
-    """The shard for a key. It depends only on the key's text and the set of shards."""
-    names = sorted(set(shards))
-    return F.get(F.lit(names), F.pmod(F.xxhash64(key.cast("string")), F.lit(len(names))).cast("int"))
-
-
 def write_routed(store: StoredTable, collection: Collection, shard_count: int) -> Snapshot:
-    """Store ``collection`` in the shards ``shard1`` to ``shardN`` by its key, without a shuffle."""
+    """Store ``collection`` in the shards ``shard1`` to ``shardN`` by its key. Later writes are routed alike."""
     if shard_count < 1:
         raise InvalidRequest("a collection needs at least one shard")
     shards = [f"shard{number}" for number in range(1, shard_count + 1)]
     key = collection.field(collection.key).column
     routed = require_key(collection.docs, collection.key).withColumn(collection.shard_field, route(key, shards))
-    return store.commit(store.stage(routed, store.blank(collection, by_shard=True)), routed_to=shards)
+    blank = store.blank(collection, by_shard=True)
+    return store.commit(store.stage(blank.gathered(routed), blank), **{ROUTED_TO: shards})
 
 
 def find_by_key(store: StoredTable, key: Any) -> DataFrame:
@@ -72,7 +71,7 @@ def find_by_key(store: StoredTable, key: Any) -> DataFrame:
     snapshot = store.snapshot()
     collection = store.open(snapshot)
     docs = collection.where(field(collection.key).matches(key, literal=True)).docs
-    shards = snapshot.notes.get("routed_to")
+    shards = snapshot.notes.get(ROUTED_TO)
     return docs.where(F.col(collection.shard_field) == route(F.lit(key), shards)) if shards else docs
 
 
@@ -87,14 +86,14 @@ def update_shards(store: StoredTable, log: DataFrame, delete_queries: Sequence[Q
     collection = store.open(before)
     latest = changelog.latest_changes(log, collection.key)
     changed = Lookup(latest.select(collection.key, F.lit(True).alias("_changed")), [collection.key])
-    open_shards = before.notes.get("routed_to") or before.shards() or ["shard1"]
-    adds = checkpoint(_placed_adds(collection, latest, changed, open_shards).where(survives).docs)
+    arriving = changelog.added_docs(latest, collection).drop(collection.shard_field)
+    adds = checkpoint(placed(store, before, arriving).where(survives).docs)
 
     effects = _effects_per_shard(collection, changed, survives, adds)
     touched = {name for name, _, removed, added in effects if removed or added}
     old_files = before.only_shards(touched)
     kept = changed.join(store.open(old_files).where(survives).docs, "left_anti")
-    staged = store.stage(kept.unionByName(adds), before.without(old_files))
+    staged = store.stage(kept.unionByName(before.gathered(adds)), before.without(old_files))
 
     written, statuses = doc_counts(store, staged), []
     for name, kept_count, removed, added in effects:
@@ -107,31 +106,32 @@ def update_shards(store: StoredTable, log: DataFrame, delete_queries: Sequence[Q
     return report
 
 
-def compact(store: StoredTable, max_files: int = 1) -> Snapshot:
-    """Rewrite every shard that has more than ``max_files`` files into at most that many, sorted by key.
+def compact(store: StoredTable, max_files: int = 1, *, file_bytes: int | None = None, sort: bool = False) -> Snapshot:
+    """Rewrite every shard that has more than ``max_files`` files into at most that many, if asked sorted by key.
 
-    Each new file is written by one task, so choose ``max_files`` to suit the size of a shard. The old files
-    stay in place for their readers.
+    Each new file is written by one task. With ``file_bytes``, a shard that is too large for ``max_files`` files of
+    that size gets as many as it needs. The old files stay in place for their readers.
     """
-    if max_files < 1:
-        raise InvalidRequest("a shard needs at least one file")
-    before = _sharded_snapshot(store)
-    crowded = [name for name, count in store.file_counts(before).items() if count > max_files]
-    if not crowded:
+    if max_files < 1 or (file_bytes is not None and file_bytes < 1):
+        raise InvalidRequest("a shard needs at least one file, and a file at least one byte")
+    before, allowed = _sharded_snapshot(store), {}
+    for name, count in store.file_counts(before).items():
+        needed = math.ceil(store.size(before.only_shards([name])) / file_bytes) if file_bytes else 1
+        if count > max(max_files, needed):
+            allowed[name] = max(max_files, needed)
+    if not allowed:
         return before
-    old_files = before.only_shards(crowded)
+    old_files = before.only_shards(allowed)
     collection = store.open(old_files)
     shard = F.col(collection.shard_field)
+    place = (F.array_position(F.lit(list(allowed)), shard) - 1).cast("int")
+    *first_files, total = accumulate(allowed.values(), initial=0)
     # Spreading by input partition as well keeps the copies of one key from piling up in one file.
-    piece = F.pmod(F.xxhash64(collection.key, F.spark_partition_id()), F.lit(max_files))
-    file_number = (F.array_position(F.lit(crowded), shard) - 1) * max_files + piece
-    regrouped = (
-        collection.docs.withColumn("_file", file_number.cast("int"))
-        .repartitionById(len(crowded) * max_files, "_file")
-        .drop("_file")
-        .sortWithinPartitions(shard, collection.key)
-    )
-    return store.commit(store.stage(regrouped, before.without(old_files)))
+    piece = F.pmod(F.xxhash64(collection.key, F.spark_partition_id()), F.get(long_array(allowed.values()), place))
+    numbered = collection.docs.withColumn("_file", (F.get(long_array(first_files), place) + piece).cast("int"))
+    regrouped = numbered.repartitionById(total, "_file").drop("_file")
+    rows = regrouped.sortWithinPartitions(shard, collection.key) if sort else regrouped
+    return store.commit(store.stage(rows, before.without(old_files)))
 
 
 def doc_counts(store: StoredTable, snapshot: Snapshot) -> dict[str, int]:
@@ -153,15 +153,6 @@ def describe_shards(store: StoredTable, *figures: Column) -> DataFrame:
     )
 
 
-def _placed_adds(collection: Collection, latest: DataFrame, changed: Lookup, shards: Sequence[str]) -> Collection:
-    """The added documents with all fields of ``collection``, each in its key's old shard or else routed."""
-    key, shard = collection.key, collection.shard_field
-    homes = changed.join(collection.docs.select(key, shard)).groupBy(key).agg(F.min(shard).alias(shard))
-    adds = changelog.added_docs(latest, collection).drop(shard).join(homes, key, "left")
-    placed = adds.withColumn(shard, F.coalesce(shard, route(F.col(key), shards)))
-    return collection.with_docs(with_fields_of(collection.docs, placed))
-
-
 def _effects_per_shard(collection: Collection, changed: Lookup, survives: Query, adds: DataFrame) -> list[Row]:
     """Each shard with the numbers of documents that it should keep, lose and gain."""
     shard, stays = collection.shard_field, F.col("_changed").isNull() & survives.flag(collection)

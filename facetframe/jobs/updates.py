@@ -2,63 +2,73 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facetframe.jobs.writing import stage_changes, stage_replacement
 from facetframe.operators import changelog
+from facetframe.operators.joins import any_of_table
 from facetframe.operators.updates import PreparedUpdate, Update
 from facetframe.plans.predicates import Query
 from facetframe.scratch import checkpoint
 from facetframe.sources.store import Snapshot, StoredTable
 
+_JOURNAL = "journal"
+
 
 def commit_update(store: StoredTable, update: Update) -> Snapshot:
     """Apply ``update`` to the stored collection. Readers see none of it before the commit, and all of it after.
 
     Only the shards that lose a document are rewritten, and an unsharded collection only if it loses any.
     """
-    before = store.snapshot() if update.adds is None else store.snapshot().widened(update.adds.schema)
-    collection = store.open(before)
-    prepared = PreparedUpdate(collection, update)
-    removed = prepared.may_remove(collection)
-    if before.shard_field:
-        old_files = before.only_shards({name for (name,) in removed.select(before.shard_field).distinct().collect()})
-    else:
-        old_files = replace(before, folders=()) if removed.isEmpty() else before
-    updated = prepared.applied_to(store.open(old_files))
-    return store.commit(store.stage(updated.docs, before.without(old_files).with_roles(unique_key=updated.unique_key)))
+    before = store.snapshot()
+    prepared = PreparedUpdate(store.open(before), update)
+    staged = stage_changes(store, before, prepared.flagged, prepared.arriving, prepared.admitted)
+    return store.commit(staged.with_roles(unique_key=prepared.unique_key))
 
 
 def replay_log(store: StoredTable, log: DataFrame) -> Snapshot:
-    """Apply the committed changes of ``log`` to the stored collection.
+    """Apply the committed changes of ``log`` to the stored collection, and note the ``last_marker`` applied.
 
-    The commit notes the ``last_marker`` applied, and rows up to it are skipped from then on, so replaying a
-    log changes nothing. Pending changes are kept and join the log of the next run. For logs whose rows may
-    turn up after a later marker, use :func:`~facetframe.streaming.committed.follow_commits`.
+    Rows join those of earlier runs in a journal, so pending changes wait for their marker and replaying a log changes
+    nothing. Rows may turn up any number of runs late. A document whose every change is so withdrawn becomes again
+    what it was before the first run.
     """
-    before, pending = store.snapshot(), store.beside("pending")
-    collection, applied = store.open(before), before.notes.get("last_marker")
-    if "pending" in before.notes:
-        log = log.unionByName(pending_changes(store, before), allowMissingColumns=True)
-    log = _after(log, applied)
-
-    last_marker = changelog.markers(log).agg(F.max("seq")).first()[0]
-    staged = before.widened(changelog.added_docs(log, collection).schema)
-    if last_marker is not None:
-        latest = checkpoint(changelog.latest_committed_changes(log, collection.key))
-        applied, staged = last_marker, store.stage(changelog.apply_changes(collection, latest).docs, before.emptied())
-    # The collection's commit names its pending changes, so the two can never be out of step.
-    kept = pending.replace(changelog.changes(_after(log, applied), collection.key).dropDuplicates(["seq"]))
-    return store.commit(staged, last_marker=applied, pending=kept.number)
+    before, journal = store.snapshot(), store.beside(_JOURNAL)
+    known = journal.resumed(before.notes.get(_JOURNAL))
+    unseen = log.join(journal.read(known).select("seq"), "seq", "left_anti") if known.folders else log
+    received = journal.stage(unseen, known)
+    marker = F.when(F.col("op").isin(changelog.COMMIT, changelog.ROLLBACK), F.col("seq"))
+    lowest, new_marker = journal.read(received.without(known)).agg(F.min("seq"), F.max(marker)).first()
+    if lowest is None and known.folders:
+        return before
+
+    collection, whole = store.open(before), journal.read(received)
+    applied, origin = before.notes.get("last_marker"), before.notes.get("replayed_onto", before.number)
+    if applied is not None and lowest < applied:
+        winners = checkpoint(changelog.revised_winners(journal.read(known), whole, collection.key))
+        withdrawn = winners.where(F.isnull("seq")).select(collection.key)
+        restored = any_of_table(store.open(store.snapshot(origin)), collection.key, withdrawn).docs
+        added = changelog.added_docs(changelog.entries_of(whole, winners), collection)
+        docs = restored.unionByName(added, allowMissingColumns=True)
+    else:
+        winners = checkpoint(changelog.winners(_after(whole, applied), collection.key))
+        docs = changelog.added_docs(changelog.entries_of(_after(whole, applied), winners), collection)
+
+    staged = stage_replacement(store, before, winners.select(collection.key), docs)
+    last_marker = max((seq for seq in (applied, new_marker) if seq is not None), default=None)
+    # The collection's commit names the state of its journal, so the two can never be out of step.
+    recorded = journal.commit(received)
+    return store.commit(staged, last_marker=last_marker, replayed_onto=origin, **{_JOURNAL: recorded.number})
 
 
 def pending_changes(store: StoredTable, snapshot: Snapshot | None = None) -> DataFrame:
     """The changes that :func:`replay_log` has seen after the last marker."""
-    pending = store.beside("pending")
-    return pending.read(pending.snapshot((snapshot or store.snapshot()).notes["pending"]))
+    snapshot, journal = snapshot or store.snapshot(), store.beside(_JOURNAL)
+    log = _after(journal.read(journal.snapshot(snapshot.notes[_JOURNAL])), snapshot.notes["last_marker"])
+    return changelog.changes(log, snapshot.roles["key"]).dropDuplicates(["seq"])
 
 
 def round_trip(store: StoredTable, docs: DataFrame, query: Query) -> DataFrame:

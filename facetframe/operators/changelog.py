@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from facetframe.collection import Collection
 from facetframe.functions.values import long_array
 from facetframe.operators.ranking import with_range_buckets
-from facetframe.operators.updates import latest_per_key, replace_keys
+from facetframe.operators.updates import latest_per_key
 
 ADD, DELETE, COMMIT, ROLLBACK, PENDING = "add", "delete", "commit", "rollback", "pending"
 
@@ -38,16 +38,21 @@ def latest_changes(log: DataFrame, key: str) -> DataFrame:
     return latest_per_key(changes(log, key), key, "seq")
 
 
-def latest_committed_changes(log: DataFrame, key: str) -> DataFrame:
-    """The last committed change of every document. It is found on three columns; documents are shuffled once."""
+def winners(log: DataFrame, key: str) -> DataFrame:
+    """Every key that has a committed change, with the ``seq`` of the last one. Only three columns are read."""
     committed = changes(fates(log, key), key).where(F.col("fate") == COMMIT)
-    winners = committed.groupBy(key).agg(F.max("seq").alias("seq")).select("seq")
-    return changes(log, key).dropDuplicates(["seq"]).join(winners, "seq", "left_semi")
+    return committed.groupBy(key).agg(F.max("seq").alias("seq"))
 
 
-def apply_changes(collection: Collection, latest: DataFrame) -> Collection:
-    """The collection after ``latest``, which holds at most one change per document."""
-    return replace_keys(collection, latest.select(collection.key), added_docs(latest, collection))
+def revised_winners(earlier: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    """The :func:`winners` of ``log`` that differ from those of its ``earlier`` part. ``seq`` is null if none is left."""
+    both = winners(log, key).join(winners(earlier, key).withColumnRenamed("seq", "_earlier"), key, "full")
+    return both.where(~F.col("seq").eqNullSafe(F.col("_earlier"))).drop("_earlier")
+
+
+def entries_of(log: DataFrame, numbers: DataFrame) -> DataFrame:
+    """One copy of each row of ``log`` whose ``seq`` is among those of ``numbers``."""
+    return log.dropDuplicates(["seq"]).join(numbers.select("seq"), "seq", "left_semi")
 
 
 def fates(log: DataFrame, key: str) -> DataFrame:

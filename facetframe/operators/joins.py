@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from facetframe.collection import Collection, quoted
 from facetframe.errors import InvalidRequest
-from facetframe.scratch import checkpoint
+from facetframe.scratch import checkpoint, checkpoint_measured
 
 BROADCAST_BYTES = "spark.facetframe.join.broadcastBytes"
 """Session setting: the largest measured size at which a lookup table is broadcast."""
@@ -32,9 +32,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = checkpoint(table)
         row_size = _size_in_memory(F.struct("*"), table.schema)
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(row_size)).first()
+        self.table, (self.row_count, size) = checkpoint_measured(table, F.count("*"), F.sum(row_size))
         self.is_small = (size or 0) <= self._setting(BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

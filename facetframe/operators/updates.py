@@ -7,7 +7,7 @@ does not shuffle the collection.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -19,6 +19,10 @@ from facetframe.errors import InvalidRequest
 from facetframe.operators.joins import Lookup, any_of_table, none_of_table
 from facetframe.operators.ranking import number_within_groups
 from facetframe.plans.predicates import Query, any_of, is_empty
+from facetframe.sources.schemas import conformed, merged
+
+LEAVES = "_leaves"
+"""The working column that tells whether an update removes a stored document."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,47 +46,48 @@ class Update:
 
 
 class PreparedUpdate:
-    """An update that is ready to be applied to the parts of a collection: which keys leave, and what arrives.
+    """An update that is ready to be applied to the parts of a collection: which documents leave, and what arrives.
 
     Stored documents go through a single join, against the replaced and the deleted keys together.
     """
 
     def __init__(self, collection: Collection, update: Update):
         key, adds = collection.key, update.adds
-        leaving = [] if update.delete_ids is None else [update.delete_ids]
+        keys = [] if update.delete_ids is None else [update.delete_ids]
         if adds is not None and update.overwrite:
-            leaving.append(adds.select(key))
-        typed = [keys.toDF(key).select(quoted(key).try_cast(collection.field(key).value_type)) for keys in leaving]
-        self._leaving = Lookup(reduce(DataFrame.union, typed).toDF(key).distinct(), [key]) if leaving else None
-        self._arriving = None if adds is None else _arriving(collection.with_docs(require_key(adds, key)), update)
-        self._update = update
-
-    def applied_to(self, part: Collection) -> Collection:
-        """What remains of ``part``, and all adds. A document that is added and deleted in the same batch is gone."""
-        if self._arriving is None:
-            return part.with_docs(self._staying(part))
-        # Both sides get all fields, because a delete query may name one that only the other side has.
-        stored = part.with_docs(with_fields_of(self._arriving, part.docs))
-        added = part.with_docs(with_fields_of(part.docs, self._arriving))
-        docs = self._staying(stored).unionByName(delete_by_query(added, *self._update.delete_queries).docs)
-        return replace(part, docs=docs, unique_key=part.unique_key and self._update.overwrite)
-
-    def may_remove(self, part: Collection) -> DataFrame:
-        """At least the documents of ``part`` that the update removes; all of them if finding out takes a shuffle."""
-        if self._leaving and not self._leaving.is_small:
-            return part.docs
-        queries = self._update.delete_queries
-        matched = part.where(matching_any(queries)).docs if queries else part.docs.limit(0)
-        return self._leaving.join(part.docs, "left_semi").union(matched) if self._leaving else matched
-
-    def _staying(self, part: Collection) -> DataFrame:
-        unmatched = delete_by_query(part, *self._update.delete_queries).docs
-        return self._leaving.join(unmatched, "left_anti") if self._leaving else unmatched
+            keys.append(adds.select(key))
+        self._by_key, self._survives = leaving_keys(collection, keys), ~matching_any(update.delete_queries)
+        self.arriving = None if adds is None else _arriving(collection.with_docs(require_key(adds, key)), update)
+        self.unique_key = collection.unique_key and (adds is None or update.overwrite)
+
+    def flagged(self, part: Collection) -> DataFrame:
+        """The stored documents of ``part``, with ``LEAVES`` true for those that are replaced or deleted."""
+        return self._by_key(part).withColumn(LEAVES, F.col(LEAVES) | ~self._survives.flag(part))
+
+    def admitted(self, arrivals: Collection) -> DataFrame:
+        """The arrivals that stay. A document that is added and deleted in the same batch is gone."""
+        return arrivals.where(self._survives).docs
 
 
 def apply_update(collection: Collection, update: Update) -> Collection:
     """The collection after ``update``."""
-    return PreparedUpdate(collection, update).applied_to(collection)
+    prepared = PreparedUpdate(collection, update)
+    arriving = collection.docs.limit(0) if prepared.arriving is None else prepared.arriving
+    # Both sides get all fields, because a delete query may name one that only the other side has.
+    schema = merged(collection.docs.schema, arriving.schema)
+    stored, arrivals = (collection.with_docs(conformed(docs, schema)) for docs in (collection.docs, arriving))
+    staying = prepared.flagged(stored).where(~F.col(LEAVES)).drop(LEAVES)
+    return replace(collection, docs=staying.unionByName(prepared.admitted(arrivals)), unique_key=prepared.unique_key)
+
+
+def leaving_keys(collection: Collection, tables: Sequence[DataFrame]) -> Callable[[Collection], DataFrame]:
+    """A function that flags as ``LEAVES`` the documents of a part whose key is in one of the one-column ``tables``."""
+    if not tables:
+        return lambda part: part.docs.withColumn(LEAVES, F.lit(False))
+    key, key_type = collection.key, collection.field(collection.key).value_type
+    keys = reduce(DataFrame.union, (table.toDF(key).select(quoted(key).try_cast(key_type)) for table in tables))
+    listed = Lookup(keys.toDF(key).distinct().withColumn(LEAVES, F.lit(True)), [key])
+    return lambda part: listed.join(part.docs, "left").withColumn(LEAVES, F.col(LEAVES).isNotNull())
 
 
 def delete_by_id(collection: Collection, keys: DataFrame) -> Collection:

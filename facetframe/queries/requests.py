@@ -150,7 +150,6 @@ def export_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     request = SearchRequest(
         field("severity").at_least(2) & field("message_type").differs_from("heartbeat"),
         fields=["id", "doc_version", "device", "sent_at", "title", "body", "tags"],
-        rows=None,
     )
     target = output_table(spark, out_dir, "hits")
     export = exports.export_hits(messages(spark, data_dir), request, target)
@@ -177,3 +176,18 @@ def saved_search_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     pages, refused = saved_searches.fetch_pages(messages(spark, data_dir), searches, _SORTABLE)
     output_table(spark, out_dir, "refused_searches").replace(refused)
     return pages
+
+
+def saved_search_facets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The facets, pivots, statistics and groups of each stored search. Kept hits and refused searches are written."""
+    allowed = saved_searches.AllowedFields(
+        sortable=_SORTABLE,
+        single=("shard", "device", "thread_id", "message_type", "severity", "acked", "origin.region", "origin.site"),
+        countable=("tags", "codes", "title", "body"),
+        measurable=("severity", "duration_ms", "signal_db", "codes"),
+    )
+    searches = table(spark, data_dir, "summary_searches")
+    summaries, kept_hits, refused = saved_searches.summarise_searches(messages(spark, data_dir), searches, allowed)
+    output_table(spark, out_dir, "grouped_hits").replace(kept_hits)
+    output_table(spark, out_dir, "refused_searches").replace(refused)
+    return summaries

@@ -36,6 +36,13 @@ SCHEMAS = {
         search_id bigint, q string, fq array<string>, shards array<string>, sort_spec string, page_start int,
         page_rows int, cursor_mark string
     """,
+    "summary_pages": "response_id bigint, fetched_at timestamp_ntz, payload string",
+    "summary_searches": """
+        search_id bigint, q string, fq array<string>, shards array<string>, sort_spec string, field_list array<string>,
+        facet_fields array<string>, facet_prefix string, facet_min_count int, facet_limit int,
+        facet_pivots array<string>, stats_fields array<string>, stats_facets array<string>, group_field string,
+        group_sort string, group_limit int, group_truncate boolean
+    """,
     "typed_queries": "query_id bigint, query_text string",
     "judgments": "judgment_id bigint, query_id bigint, id string, relevant boolean, held_out boolean",
     "collection_aliases": "alias_name string, members string",

@@ -36,9 +36,9 @@ def append_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = stored_messages(spark, data_dir, out_dir)
     original = store.snapshot(1)
     stored = store.open(original)
-    if store.snapshot() == original:
-        adds = added_docs(change_log(spark, data_dir), stored).dropDuplicates(["doc_version"])
-        commit_update(store, Update(adds=adds, overwrite=False))
+    adds = added_docs(change_log(spark, data_dir), stored).dropDuplicates(["doc_version"])
+    appended_before = store.read(store.snapshot().without(original)).select("doc_version")
+    commit_update(store, Update(adds=adds.join(appended_before, "doc_version", "left_anti"), overwrite=False))
     appended = number_copies(stored, store.read(store.snapshot().without(original)))
     numbered = stored.docs.withColumn("copy_no", F.lit(1)).unionByName(appended, allowMissingColumns=True)
     return numbered.select("id", "copy_no", "doc_version", "severity", "title")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -30,18 +29,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame, tuning: Mapping[str, object] | None = None) -> DataFrame:
-    """Compute ``rows`` once, keep them in the shared folder and cut their lineage.
-
-    ``tuning`` holds session settings for this computation alone. They must affect nothing but its speed.
-    """
-    spark, tuning = rows.sparkSession, tuning or {}
-    shared_folder(spark)
-    previous = {name: spark.conf.get(name) for name in tuning}
-    try:
-        for name, value in tuning.items():
-            spark.conf.set(name, str(value))
-        return rows.checkpoint()
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, keep them in the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """Like :func:`checkpoint`, with the values of some numeric aggregates that are taken on the way, without a second pass."""
+    observed = rows.observe("measures", *(measure.alias(f"m{index}") for index, measure in enumerate(measures)))
+    stored = checkpoint(observed)
+    # Read from the finished query itself: an Observation would wait for a listener event, which Spark may drop.
+    values = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, [values.get(index) for index in range(len(measures))]

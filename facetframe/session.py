@@ -17,6 +17,15 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parsed payloads take many times their size in a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+# The streams remember every row number that they have seen, which outgrows the default store's memory.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -25,4 +34,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     builder = SparkSession.builder.appName("facetframe").config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=_CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

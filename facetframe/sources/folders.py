@@ -31,6 +31,10 @@ class Folder:
         """How many entries the folder ``name`` has."""
         return len(self._files.listStatus(self._at(name)))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

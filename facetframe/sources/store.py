@@ -3,7 +3,7 @@
 Plain Parquet cannot be changed under its readers, so every write goes to a new folder, and a small commit
 file then names the folders that make up the table::
 
-    <path>/data/write=<id>/[shard=<name>/]part-*.parquet
+    <path>/data/_write=<id>/[shard=<name>/]part-*.parquet
     <path>/_commits/<number>.json
 
 Readers follow the highest commit. A job that stops before its commit has changed nothing and can simply be
@@ -14,19 +14,23 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Container, Mapping
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from facetframe.collection import Collection, quoted
 from facetframe.errors import CollectionNotFound, UpdateFailed
 from facetframe.sources.folders import Folder
+from facetframe.sources.schemas import conformed, merged
+
+ROUTED_TO = "routed_to"
+"""The note that lists a collection's shards if every document's key decides its shard."""
 
 # The folder name that Spark gives to an empty partition value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -65,9 +69,18 @@ class Snapshot:
         return replace(self, folders=tuple(folder for folder in self.folders if folder not in shared))
 
     def widened(self, schema: T.StructType) -> Snapshot:
-        """This state with the columns of ``schema`` that it lacks, which its rows read as null."""
-        new = [column for column in schema if column.name not in self.schema.names]
-        return replace(self, schema=T.StructType([*self.schema, *new]))
+        """This state with the fields of ``schema`` that it lacks, at any depth, which its rows read as null."""
+        return replace(self, schema=merged(self.schema, schema))
+
+    def last_writes(self, count: int) -> Snapshot:
+        """The part of this state that its last ``count`` writes added."""
+        writes = [folder.split("/")[1] for folder in self.folders]
+        recent = set(list(dict.fromkeys(writes))[-count:])
+        return replace(self, folders=tuple(folder for folder, write in zip(self.folders, writes) if write in recent))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` regrouped by shard, if there are shards, so that the number of files follows their size."""
+        return rows.hint("rebalance", self.shard_field) if self.shard_field else rows
 
     def with_roles(self, **roles: Any) -> Snapshot:
         return replace(self, roles={**self.roles, **roles})
@@ -101,6 +114,14 @@ class StoredTable:
         record |= {"schema": T.StructType.fromJson(record["schema"]), "folders": tuple(record["folders"])}
         return Snapshot(**record)
 
+    def resumed(self, number: int | None) -> Snapshot:
+        """The state after commit ``number``, or the empty one, to build the next commit on.
+
+        A table that belongs to another resumes from the commit that the other one names, and so forgets whatever
+        a run committed here before it was stopped.
+        """
+        return replace(self.snapshot(number or 0), number=self._latest_number())
+
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a committed or staged ``snapshot``, by default of the latest commit."""
         snapshot = snapshot or self.snapshot()
@@ -108,8 +129,7 @@ class StoredTable:
             raise CollectionNotFound(f"nothing has been committed at {self.path}")
         if not snapshot.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in snapshot.schema))
-        reader = self.spark.read.schema(snapshot.schema)
-        paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in snapshot.folders]
+        reader, paths = self.spark.read.schema(snapshot.schema), self._paths(snapshot)
         if snapshot.shard_field is None:
             return reader.parquet(*paths)
         rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
@@ -123,7 +143,8 @@ class StoredTable:
 
     def create(self, collection: Collection, *, by_shard: bool = False) -> Snapshot:
         """Start the table afresh with the documents of ``collection``, if asked with one folder per shard."""
-        return self.commit(self.stage(collection.docs, self.blank(collection, by_shard=by_shard)))
+        blank = self.blank(collection, by_shard=by_shard)
+        return self.commit(self.stage(blank.gathered(collection.docs), blank))
 
     def create_empty(self, like: Collection, *, by_shard: bool = False) -> Snapshot:
         """Start the table afresh with the fields of ``like`` and none of its documents."""
@@ -154,14 +175,17 @@ class StoredTable:
     def stage(self, rows: DataFrame, onto: Snapshot) -> Snapshot:
         """Write ``rows`` and return the state that adds them to ``onto``. Nobody sees it until it is committed.
 
-        Known columns take their stored types, and new ones widen the schema.
+        Known fields take their stored types, unless that would change a value, and new ones widen the schema. In a
+        routed collection every row goes to its key's shard.
         """
-        stored = {column.name: column.dataType.simpleString() for column in onto.schema}
-        casts = {name: quoted(name).cast(stored[name]) for name, kind in rows.dtypes if stored.get(name, kind) != kind}
-        shard = onto.shard_field
-        if shard:
-            casts[shard] = F.coalesce(quoted(shard).cast("string"), F.raise_error(f"a document has no {shard}"))
-        rows, target = rows.withColumns(casts), f"data/write=w{uuid4().hex}"
+        shard, target = onto.shard_field, f"data/_write=w{uuid4().hex}"
+        if onto.schema and onto.schema.simpleString() != rows.schema.simpleString():
+            rows = conformed(rows, onto.widened(rows.schema).schema)
+        if shard and ROUTED_TO in onto.notes:
+            rows = rows.withColumn(shard, route(quoted(onto.roles["key"]), onto.notes[ROUTED_TO]))
+        elif shard:
+            named = F.coalesce(quoted(shard).cast("string"), F.raise_error(f"a document has no {shard}"))
+            rows = rows.withColumn(shard, named)
         rows.write.parquet(f"{self.path}/{target}", partitionBy=shard)
         written = [f"{target}/{name}" for name in self._folder.subfolders(target)] if shard else [target]
         return replace(onto.widened(rows.schema), folders=(*onto.folders, *written))
@@ -183,6 +207,13 @@ class StoredTable:
             for shard in snapshot.shards()
         }
 
+    def size(self, snapshot: Snapshot) -> int:
+        """The bytes that the files of a state take."""
+        return sum(Folder(self.spark, path).size() for path in self._paths(snapshot))
+
+    def _paths(self, snapshot: Snapshot) -> list[str]:
+        return [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in snapshot.folders]
+
     def _has_commit(self, number: int) -> bool:
         return self._folder.has(_commit_file(number))
 
@@ -194,6 +225,12 @@ class StoredTable:
         return bisect_left(range(absent), True, lo=absent // 2 + 1, key=lambda n: not self._has_commit(n)) - 1
 
 
+def route(key: Column, shards: Sequence[str]) -> Column:
+    """The shard for a key. It depends only on the key's text and the set of shards."""
+    names = sorted(set(shards))
+    return F.get(F.lit(names), F.pmod(F.xxhash64(key.cast("string")), F.lit(len(names))).cast("int"))
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 

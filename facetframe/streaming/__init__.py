@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-Their state lives in stored tables instead of a state store, so rows may be arbitrarily late without a
-watermark. Every batch handler is idempotent: a batch that is run again after a stop changes nothing twice.
+Rows may be arbitrarily late, so there are no watermarks. What a job must remember lies in Spark's keyed state or
+in bucketed tables, of which a batch reads only the buckets that it touches. Every batch handler is idempotent: a
+batch that is run again after a stop changes nothing twice.
 """

@@ -1,4 +1,7 @@
-"""Streams that append to tables exactly once: checked documents, and alerts for stored searches."""
+"""Streams that append to tables exactly once: checked documents, and alerts for stored searches.
+
+Spark's keyed state remembers which rows have been seen, so a batch never reads what earlier ones wrote.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +25,7 @@ from facetframe.sources import field_maps
 from facetframe.sources.field_maps import DeclaredField
 from facetframe.sources.store import StoredTable
 from facetframe.streaming.runner import Pace, start
-from facetframe.streaming.sink import append_batch
+from facetframe.streaming.sink import append_once
 
 
 def follow_field_maps(
@@ -34,12 +37,12 @@ def follow_field_maps(
     """
     quarantine = store.beside(QUARANTINE)
 
-    def append(batch: DataFrame) -> None:
-        checked = checkpoint(field_maps.read_field_maps(_unseen(batch, ["seq"], [store, quarantine]), schema))
-        append_batch(quarantine, field_maps.rejected(checked))
-        append_batch(store, field_maps.accepted(checked))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        checked = checkpoint(field_maps.read_field_maps(batch, schema))
+        append_once(quarantine, field_maps.rejected(checked), batch_id)
+        append_once(store, field_maps.accepted(checked), batch_id)
 
-    return start(rows.select("seq", "payload"), append, store.path, pace)
+    return start(rows.select("seq", "payload").dropDuplicates(["seq"]), append, store.path, pace)
 
 
 def follow_alerts(
@@ -48,26 +51,15 @@ def follow_alerts(
     """Test every add of a change log against the stored ``searches``; append ``search_id, seq`` and key once.
 
     ``like`` supplies the fields and their roles; a field that the log lacks is missing in every add. Searches
-    are compiled when the stream starts, and those whose ``q`` is empty or invalid raise no alerts.
+    are read anew for each batch, a bounded number at a time, and those whose ``q`` is empty or invalid raise no alerts.
     """
-    added = changelog.changes(log, like.key).where(F.col("op") == changelog.ADD)
-    adds = like.with_docs(with_fields_of(like.docs, added))
-    matched = []
-    for compiled in compile_searches(searches.select("search_id", "q"), lambda row: parse_query(row["q"], like)):
-        queries = {search_id: query for search_id, query in compiled.accepted.items() if not is_empty(query)}
-        matched.append(matches(adds, queries).select("search_id", "seq", like.key))
-
-    def append(batch: DataFrame) -> None:
-        append_batch(alerts, _unseen(checkpoint(batch), ["seq", "search_id"], [alerts]))
 
-    return start(reduce(DataFrame.union, matched), append, alerts.path, pace)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        adds, matched = like.with_docs(with_fields_of(like.docs, checkpoint(batch))), []
+        for compiled in compile_searches(searches.select("search_id", "q"), lambda row: parse_query(row["q"], like)):
+            queries = {search_id: query for search_id, query in compiled.accepted.items() if not is_empty(query)}
+            matched.append(compiled.settled(matches(adds, queries).select("search_id", "seq", like.key)))
+        append_once(alerts, reduce(DataFrame.union, matched), batch_id)
 
-
-def _unseen(batch: DataFrame, identity: list[str], tables: Sequence[StoredTable]) -> DataFrame:
-    """The distinct rows of ``batch`` that none of ``tables`` holds. Files outside its range of ``seq`` are skipped."""
-    fresh, stored = batch.dropDuplicates(identity), [table.read() for table in tables if table.exists()]
-    if not stored:
-        return fresh
-    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-    known = reduce(DataFrame.union, (rows.select(*identity) for rows in stored)).where(F.col("seq").between(low, high))
-    return fresh.join(known, identity, "left_anti").select(*batch.columns)
+    added = changelog.changes(log, like.key).where(F.col("op") == changelog.ADD)
+    return start(added.dropDuplicates(["seq"]), append, alerts.path, pace)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,46 +13,85 @@ from facetframe.operators import changelog
 from facetframe.operators.joins import Lookup
 from facetframe.scratch import checkpoint
 from facetframe.sources.store import StoredTable
-from facetframe.streaming.live import PRECEDENCE, LiveCollection
+from facetframe.streaming.live import LiveCollection
 from facetframe.streaming.runner import Pace, start
-from facetframe.streaming.sink import append_batch
+from facetframe.streaming.sink import append_batch, key_bucket, read_buckets
 
 
-def follow_commits(log: DataFrame, live: LiveCollection, pace: Pace = Pace()) -> StreamingQuery:
+def follow_commits(
+    log: DataFrame, live: LiveCollection, pace: Pace = Pace(), rows_per_block: int = 1_000_000, key_buckets: int = 16
+) -> StreamingQuery:
     """After each batch, publish to the initially empty ``live`` what the log received so far has committed.
 
     Changes and markers may arrive in any order: a late rollback withdraws published changes, and a late commit
-    restores discarded ones. All rows are kept in a journal for that, pending ones included.
+    restores discarded ones. For that, all rows are kept in a journal, in blocks of about ``rows_per_block``
+    consecutive rows, and the fates of the changes in ``key_buckets`` buckets by key. A batch reads the blocks around
+    its rows, the buckets of the keys that it decides, and the blocks of the documents that it publishes. Both
+    settings are fixed by the first batch.
     """
-    journal, key = StoredTable(log.sparkSession, f"{live.path}/journal"), live.key
+    journal, verdicts = (StoredTable(log.sparkSession, f"{live.path}/{name}") for name in ("journal", "verdicts"))
+    key, is_marker = live.key, F.col("op").isin(changelog.COMMIT, changelog.ROLLBACK)
+
+    def publish(batch: DataFrame, _: int) -> None:
+        # The published changes name the states of both tables, so a batch that is run again starts from the same ones.
+        notes = dict(live.changes.snapshot().notes)
+        if "block_width" not in notes:
+            lowest, highest, count = batch.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+            if not count:
+                return
+            width = min(max((highest - lowest) // count, 1) * rows_per_block, 2**62)
+            notes |= {"block_width": width, "key_buckets": key_buckets, "marked_blocks": []}
+        block = F.call_function("div", F.col("seq"), F.lit(notes["block_width"]))
+        bucket = key_bucket(key, notes["key_buckets"])
+
+        touched = dict(batch.groupBy(block).agg(F.bool_or(is_marker)).collect())
+        marked = sorted({*notes["marked_blocks"], *(number for number, has_marker in touched.items() if has_marker)})
+        received = append_batch(journal, batch, bucket=block, onto=journal.resumed(notes.get("journal")))
+        around = _blocks_around(touched, marked, sorted(map(int, received.shards())))
+        decided = _decided_by(batch, journal.read(received.only_shards(around)), key)
+
+        known = verdicts.resumed(notes.get("verdicts"))
+        earlier = read_buckets(verdicts, known, decided, bucket) if known.folders else decided.limit(0)
+        winners = Lookup(_new_winners(earlier, decided, key), [key, "seq"])
+        recorded = append_batch(verdicts, decided, bucket=bucket, onto=known)
 
-    def publish(batch: DataFrame) -> None:
-        lowest = batch.agg(F.min("seq")).first()[0]
-        if lowest is not None:
-            received = append_batch(journal, batch)
-            live.merge(_corrections(journal.read(received), lowest, live, key), F.lit(received.number))
+        published = winners.join(read_buckets(journal, received, winners.table, block), "left_semi")
+        withdrawn = winners.table.where(F.isnull("seq")).withColumn("op", F.lit(changelog.DELETE))
+        notes |= {"journal": received.number, "verdicts": recorded.number, "marked_blocks": marked}
+        live.merge(published.unionByName(withdrawn, allowMissingColumns=True), F.lit(received.number), **notes)
 
     return start(log, publish, live.path, pace)
 
 
-def _corrections(journal: DataFrame, lowest: int, live: LiveCollection, key: str) -> DataFrame:
-    """The changes that bring ``live`` in line with the journal, whose new rows start at the seq ``lowest``.
+def _blocks_around(touched: Mapping[int, bool], marked: Sequence[int], blocks: Sequence[int]) -> set[str]:
+    """The touched blocks, for each the next one with a marker, and for a new marker all back to the one before it."""
+    needed = set(touched)
+    for block, has_new_marker in touched.items():
+        following = bisect_right(marked, block)
+        needed.update(marked[following : following + 1])
+        if has_new_marker:
+            first = bisect_left(blocks, marked[following - 2]) if following > 1 else 0
+            needed.update(blocks[first : bisect_left(blocks, block)])
+    return set(map(str, needed))
 
-    No fate changes before the last marker below the new rows, so only documents with a change after that
-    marker are decided again, on three narrow columns. Only those whose deciding change differs are written.
-    """
-    seq, changes, markers = F.col("seq"), changelog.changes(journal, key), changelog.markers(journal)
-    settled = markers.where(seq < lowest).agg(F.max(seq)).first()[0]
-    in_doubt = Lookup((changes if settled is None else changes.where(seq > settled)).select(key).distinct(), [key])
-
-    history = in_doubt.join(changes.select("seq", "op", key), "left_semi").union(markers.select("seq", "op", key))
-    committed = changelog.fates(checkpoint(history), key).where(F.col("fate") == changelog.COMMIT)
-    claims = committed.select(key, seq, F.lit(None).cast("bigint").alias(PRECEDENCE))
-    if live.changes.exists():
-        claims = claims.union(in_doubt.join(live.changes.read().select(key, seq, PRECEDENCE), "left_semi"))
-    verdicts = claims.groupBy(key).agg(
-        F.max(F.when(F.col(PRECEDENCE).isNull(), seq)).alias("seq"), F.max_by(seq, PRECEDENCE).alias("_published")
+
+def _decided_by(batch: DataFrame, surroundings: DataFrame, key: str) -> DataFrame:
+    """The fates that a batch settles or overturns: those of its changes, and of the changes that its markers end."""
+    fates = changelog.fates(surroundings, key).dropna(subset=[key, "marker_seq"])
+    new = Lookup(batch.select(F.col("seq").alias("_new")).distinct(), ["_new"])
+    involved = fates.select(key, "seq", "fate", "marker_seq", F.explode(F.array("seq", "marker_seq")).alias("_new"))
+    return checkpoint(new.join(involved, "left_semi").drop("_new").distinct())
+
+
+def _new_winners(earlier: DataFrame, decided: DataFrame, key: str) -> DataFrame:
+    """The keys whose last committed change is no longer the same, with the ``seq`` of the new one if there is one."""
+    history = Lookup(decided.select(key).distinct(), [key]).join(earlier, "left_semi")
+    verdicts = history.withColumn("_was_known", F.lit(True)).unionByName(decided, allowMissingColumns=True)
+    # A late marker can only come closer to a change, so the nearest one gives the verdict that holds.
+    changes = verdicts.groupBy(key, "seq").agg(
+        F.min_by("fate", F.when(F.col("_was_known"), F.col("marker_seq"))).alias("_was"),
+        F.min_by("fate", "marker_seq").alias("_is"),
     )
-    differing = Lookup(verdicts.where(~seq.eqNullSafe(F.col("_published"))).select(key, seq), [key, "seq"])
-    withdrawn = differing.table.where(seq.isNull()).withColumn("op", F.lit(changelog.DELETE))
-    return differing.join(changes, "left_semi").unionByName(withdrawn, allowMissingColumns=True)
+    old, new = (F.max(F.when(F.col(fate) == changelog.COMMIT, F.col("seq"))) for fate in ("_was", "_is"))
+    winners = changes.groupBy(key).agg(old.alias("_old"), new.alias("seq"))
+    return winners.where(~F.col("seq").eqNullSafe(F.col("_old"))).drop("_old")

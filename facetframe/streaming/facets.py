@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,46 +16,52 @@ from facetframe.operators.facets import facet_counts, field_values
 from facetframe.operators.joins import Lookup
 from facetframe.operators.updates import latest_per_key
 from facetframe.plans.request import ALL_VALUES
-from facetframe.sources.store import Snapshot, StoredTable
+from facetframe.sources.store import StoredTable
 from facetframe.streaming.runner import Pace, start
-from facetframe.streaming.sink import append_batch
+from facetframe.streaming.sink import append_batch, key_bucket, read_buckets
+
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
 
 
 def follow_facet_counts(
-    log: DataFrame, initial: Collection, fields: Sequence[str], counts: StoredTable, pace: Pace = Pace()
+    log: DataFrame,
+    initial: Collection,
+    fields: Sequence[str],
+    counts: StoredTable,
+    pace: Pace = Pace(),
+    docs_per_bucket: int = 20_000,
 ) -> StreamingQuery:
     """Keep ``field_name, facet_value, doc_count`` in ``counts`` for ``initial`` under a stream of changes.
 
-    For each key the change with the highest ``seq`` decides, and markers are ignored. The collection is
-    counted once. A batch then subtracts the old values of the documents it touches and adds their new ones.
+    For each key the change with the highest ``seq`` decides, and markers are ignored. The collection is counted once,
+    and its keys and facet values are stored in buckets of about ``docs_per_bucket``. A batch reads only the buckets
+    of the documents that it touches, subtracts their old values and adds their new ones.
     """
     if not initial.unique_key:
         raise InvalidRequest("facet counts can only follow a collection that has one document per key")
-    key, initial = initial.key, initial.keeping(fields)
-    seen = counts.beside("changes")
+    key, initial, versions = initial.key, initial.keeping(fields), counts.beside("versions")
     if not counts.exists():
-        counts.replace(facet_counts(initial, fields, ALL_VALUES), counted_changes=0)
+        # The initial documents are adds without a ``seq``, which every change outranks.
+        adds = initial.docs.withColumns({"seq": F.lit(None).cast("bigint"), "op": F.lit(changelog.ADD)})
+        buckets = min(max(adds.count() // docs_per_bucket, _MIN_BUCKETS), _MAX_BUCKETS)
+        recorded = append_batch(versions, adds, bucket=key_bucket(key, buckets), onto=versions.resumed(None))
+        counts.replace(facet_counts(initial, fields, ALL_VALUES), versions=recorded.number, buckets=buckets)
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _: int) -> None:
+        # The counts name the state of the versions that they reflect, so a repeated batch is compared with that state.
         before = counts.snapshot()
-        # The counts name the state of ``seen`` that they reflect, so a repeated batch is compared with that state.
-        counted = seen.snapshot(before.notes["counted_changes"])
-        differences = _differences(_known_versions(initial, seen, counted), batch, fields)
+        counted, bucket = versions.resumed(before.notes["versions"]), key_bucket(key, before.notes["buckets"])
+        differences = _differences(initial.with_docs(read_buckets(versions, counted, batch, bucket)), batch, fields)
         totals = counts.read(before).unionByName(differences).groupBy("field_name", "facet_value")
         current = totals.agg(F.sum("doc_count").alias("doc_count")).where(F.col("doc_count") > 0)
-        recorded = append_batch(seen, batch, lambda rows: latest_per_key(rows, key, "seq"))
-        counts.commit(counts.stage(current, before.emptied()), counted_changes=recorded.number)
+        latest = partial(latest_per_key, key=key, version="seq")
+        recorded = append_batch(versions, batch, latest, bucket=bucket, onto=counted)
+        counts.commit(counts.stage(current, before.emptied()), versions=recorded.number)
 
     changes = changelog.changes(log, key).select("seq", "op", *map(quoted, initial.docs.columns))
     return start(changes, update, counts.path, pace)
 
 
-def _known_versions(initial: Collection, seen: StoredTable, counted: Snapshot) -> Collection:
-    """The initial documents as adds without a ``seq``, which every change outranks, and the changes counted since."""
-    versions = initial.docs.withColumns({"seq": F.lit(None).cast("bigint"), "op": F.lit(changelog.ADD)})
-    return initial.with_docs(versions.unionByName(seen.read(counted)) if counted.number else versions)
-
-
 def _differences(known: Collection, batch: DataFrame, fields: Sequence[str]) -> DataFrame:
     key = known.key
     earlier = Lookup(batch.select(key).distinct(), [key]).join(known.docs, "left_semi")

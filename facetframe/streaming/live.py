@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from facetframe.collection import Collection
+from facetframe.functions.values import holds
+from facetframe.jobs.writing import placed, stage_replacement
 from facetframe.operators import changelog
-from facetframe.operators.updates import latest_per_key
+from facetframe.operators.joins import Lookup
+from facetframe.operators.updates import latest_per_key, replace_keys
 from facetframe.sources.store import Snapshot, StoredTable
 from facetframe.streaming.runner import Pace, start
-from facetframe.streaming.sink import append_batch
+from facetframe.streaming.sink import append_batch, key_bucket, read_buckets
 
 PRECEDENCE = "_precedence"
-_FOLDED = "folded"
 
+_MIN_FOLD_BYTES = 64 << 10
+_BASE_BYTES_PER_BUCKET = 256 << 20
+_MAX_BUCKETS = 1024
 
-class LiveCollection:
-    """A ``base`` collection and the ``changes`` merged into it since.
 
-    Rewriting a large collection every few seconds is out of the question, so a merge stores only the batch's
-    last change per key, in one commit, and readers lay those changes over the base. Deletes are stored too,
-    which keeps a late, older add from reviving a document.
+class LiveCollection:
+    """A ``base`` collection and the ``changes`` merged into it since. Create or adopt ``base`` before the first merge.
 
-    Create or adopt ``base`` before the first merge. Run :meth:`fold` now and then to keep reads cheap.
+    Rewriting a large collection every few seconds is out of the question, so a merge stores only the batch's last
+    change per key, in one commit, and readers lay those changes over the base. Once the changes take up more than
+    ``fold_share`` of the base's size, the merge folds them in, so the rewriting stays in proportion to what arrives.
+    Of folded changes only the keys and numbers are kept. Readers never see those; late changes are checked against them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.1):
+        self.path, self.fold_share = path, fold_share
         self.base = StoredTable(spark, f"{path}/base")
         self.changes = StoredTable(spark, f"{path}/changes")
+        self._folded = StoredTable(spark, f"{path}/folded")
+        self._base_bytes: int | None = None
 
     @property
     def key(self) -> str:
@@ -40,29 +49,54 @@ class LiveCollection:
         """The collection with every committed batch applied."""
         # In this order a fold that runs at the same time can only repeat changes, never hide them.
         changed, stored = self.changes.snapshot(), self.base.snapshot()
-        return self._overlaid(stored, changed)
+        base = self.base.open(stored)
+        if not changed.folders:
+            return base
+        latest = self._latest(changed)
+        added = placed(self.base, stored, changelog.added_docs(latest, base))
+        return replace_keys(base, latest.select(base.key), added.docs)
 
-    def merge(self, changes: DataFrame, precedence: Column) -> Snapshot:
+    def merge(self, changes: DataFrame, precedence: Column, **notes: Any) -> None:
         """Commit a batch of adds and deletes. For each key, the change with the highest ``precedence`` ever counts."""
-        ranked = changes.withColumn(PRECEDENCE, precedence.cast("bigint"))
-        return append_batch(self.changes, ranked, lambda rows: latest_per_key(rows, self.key, PRECEDENCE))
+        ranked = self._not_outranked(changes.withColumn(PRECEDENCE, precedence.cast("bigint")))
+        merged = append_batch(self.changes, ranked, lambda rows: latest_per_key(rows, self.key, PRECEDENCE), **notes)
+        if self.changes.size(merged) > max(self.fold_share * self._size_of_base(), _MIN_FOLD_BYTES):
+            self.fold()
 
     def fold(self) -> None:
-        """Write the changes into the base. Only their keys and numbers remain, to outrank late arrivals."""
-        changed, stored = self.changes.snapshot(), self.base.snapshot()
-        if changed.number:
-            self.base.commit(self.base.stage(self._overlaid(stored, changed).docs, stored.emptied()))
-            traces = self._latest(changed).select(self.key, "seq", PRECEDENCE, F.lit(_FOLDED).alias("op"))
-            self.changes.commit(self.changes.stage(traces, changed.emptied()))
+        """Write the changes into the shards that they touch. After a stop at any point, folding again does no harm."""
+        changed, stored, key = self.changes.snapshot(), self.base.snapshot(), self.key
+        if not changed.folders:
+            return
+        traces, earlier = self.changes.read(changed).select(key, PRECEDENCE), self._folded.snapshot().notes
+        highest = traces.agg(F.greatest(F.max(PRECEDENCE), F.lit(earlier.get("highest")))).first()[0]
+        buckets = earlier.get("buckets") or min(self._size_of_base() // _BASE_BYTES_PER_BUCKET + 1, _MAX_BUCKETS)
+        append_batch(self._folded, traces, bucket=key_bucket(key, buckets), highest=highest, buckets=buckets)
+
+        added = changelog.added_docs(self._latest(changed), self.base.open(stored))
+        self.base.commit(stage_replacement(self.base, stored, traces.select(key), added))
+        self.changes.commit(changed.emptied())
+        self._base_bytes = None
+
+    def _size_of_base(self) -> int:
+        if self._base_bytes is None:
+            self._base_bytes = self.base.size(self.base.snapshot())
+        return self._base_bytes
 
     def _latest(self, changed: Snapshot) -> DataFrame:
-        return latest_per_key(self.changes.read(changed), self.key, PRECEDENCE)
+        return latest_per_key(self.changes.read(changed), self.key, PRECEDENCE).drop(PRECEDENCE)
 
-    def _overlaid(self, stored: Snapshot, changed: Snapshot) -> Collection:
-        base = self.base.open(stored)
-        if not changed.number:
-            return base
-        return changelog.apply_changes(base, changelog.changes(self._latest(changed), base.key).drop(PRECEDENCE))
+    def _not_outranked(self, ranked: DataFrame) -> DataFrame:
+        """The changes that no folded change outranks. Only late ones are looked up, and only in their buckets."""
+        folded, key = self._folded.snapshot(), self.key
+        if not folded.folders:
+            return ranked
+        late = Lookup(ranked.where(F.col(PRECEDENCE) <= folded.notes["highest"]).select(key).distinct(), [key])
+        if not late.row_count:
+            return ranked
+        traces = read_buckets(self._folded, folded, late.table, key_bucket(key, folded.notes["buckets"]))
+        leading = Lookup(late.join(traces, "left_semi").groupBy(key).agg(F.max(PRECEDENCE).alias("_folded")), [key])
+        return leading.join(ranked, "left").where(~holds(F.col("_folded") >= F.col(PRECEDENCE))).drop("_folded")
 
 
 def follow_changes(log: DataFrame, live: LiveCollection, pace: Pace = Pace()) -> StreamingQuery:
@@ -70,4 +104,4 @@ def follow_changes(log: DataFrame, live: LiveCollection, pace: Pace = Pace()) ->
 
     For each key the highest ``seq`` decides, however late or often it arrives.
     """
-    return start(changelog.changes(log, live.key), lambda batch: live.merge(batch, F.col("seq")), live.path, pace)
+    return start(changelog.changes(log, live.key), lambda batch, _: live.merge(batch, F.col("seq")), live.path, pace)

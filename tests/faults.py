@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen commit, as a crash would."""
+"""Stopping a job at a chosen commit, as a crash would, and spoiling files that a job must not read."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -26,3 +28,15 @@ def stopped_at_commit(number: int, *, after: bool = False) -> Iterator[None]:
 
     with patch.object(StoredTable, "commit", failing), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Make any read of the ``files``, of which there must be some, fail for the time being."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(name).path)) for name in files)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

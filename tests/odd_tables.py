@@ -17,7 +17,9 @@ _TIME, _STRINGS = pa.timestamp("us"), pa.list_(pa.string())
 _TYPES = {
     **dict.fromkeys(["severity", "page_start", "page_rows", "quality", "toxic"], pa.int32()),
     **dict.fromkeys(["sent_at", "logged_at", "arrived_at", "fetched_at"], _TIME),
-    **dict.fromkeys(["tags", "fq", "shards"], _STRINGS),
+    **dict.fromkeys(["facet_min_count", "facet_limit", "group_limit"], pa.int32()),
+    **dict.fromkeys(["tags", "fq", "shards", "field_list", "facet_fields", "facet_pivots"], _STRINGS),
+    **dict.fromkeys(["stats_fields", "stats_facets"], _STRINGS),
     "codes": pa.list_(pa.int32()),
     "origin": pa.struct({"region": pa.string(), "site": pa.string(), "rack": pa.int32()}),
 }
@@ -276,6 +278,68 @@ def _saved_searches(pick: random.Random) -> list[dict]:
     ]
 
 
+def _summary_searches(pick: random.Random) -> list[dict]:
+    single = ["shard", "device", "thread_id", "severity", "acked", "origin.site"]
+    faults = [{"group_field": "tags"}, {"group_limit": -1}, {"facet_pivots": ["tags,"]}, {"stats_facets": ["codes"]}]
+    faults += [{"field_list": ["origin.site"]}, {"facet_fields": [None]}, {"group_sort": "id"}, {"q": "("}]
+    searches = [
+        {
+            "search_id": index - 5,
+            "q": pick.choice([None, "-*", "timeout", "tags:*", "-fan", "severity:[3 TO *]"]),
+            "fq": pick.choice([None, ["-severity:0"]]),
+            "shards": pick.choice([None, None, [], ["shard1", None, ""], [None]]),
+            "sort_spec": pick.choice([None, "", "severity desc,sent_at asc"]),
+            "field_list": pick.choice([None, [], ["title", "origin", "title"]]),
+            "facet_fields": _some(pick, [*single, "tags", "codes", "title"]),
+            "facet_prefix": pick.choice([None, None, "", "re"]),
+            "facet_min_count": pick.choice([None, -1, 1, 4]),
+            "facet_limit": pick.choice([None, -1, 0, 2, 3, 150, 2**31 - 1]),
+            "facet_pivots": _some(pick, ["acked", "tags,tags", "origin.region,codes,message_type"]),
+            "stats_fields": _some(pick, ["severity", "duration_ms", "signal_db", "codes"]),
+            "stats_facets": _some(pick, single),
+            "group_field": pick.choice([None, None, "", *single]),
+            "group_sort": pick.choice([None, "", "device desc,duration_ms asc"]),
+            "group_limit": pick.choice([None, 0, 3, 2**31 - 1]),
+            "group_truncate": pick.choice([None, False, True]),
+        }
+        for index in range(48)
+    ]
+    return [search | fault for search, fault in zip(searches, [*faults, *[{}] * 40])]
+
+
+def _summary_pages(pick: random.Random) -> list[dict]:
+    summaries = """<response>
+      <int name="facet_counts">1</int>
+      <lst name="facet_counts">
+        <lst name="facet_fields">
+          <lst name="a"><int name="replaced">1</int></lst><lst name="b"><long>5000000000</long></lst>
+          <lst name="a"><int name="x">1</int><int name=" &amp;">many</int><int name="x">2</int><str name="y">3</str></lst>
+        </lst>
+        <lst name="facet_pivot"><arr name="a,b">
+          <lst><arr name="pivot"><lst><null name="value"/><int name="count">1</int></lst></arr>
+               <str name="value"/><int name="count">2</int><int name="count">9</int></lst>
+          <lst><bool name="value">true</bool></lst>
+        </arr></lst>
+      </lst>
+      <lst name="facet_counts"><lst name="facet_fields"><lst name="second"><int name="x">1</int></lst></lst></lst>
+      <lst name="stats"><lst name="stats_fields"><lst name="n">
+        <lst name="facets"><lst name="a"><lst><long name="missing">4</long></lst></lst></lst>
+        <double name="min">1.0E0</double><null name="max"/><long name="count"> 3</long><double name="sum">1e3</double>
+        <double name="sumOfSquares">1e999</double><double name="mean">NaN</double><double name="stddev">.5</double>
+      </lst></lst></lst>
+      <lst name="grouped">
+        <lst name="a"><int name="matches">7</int><int name="ngroups">2</int><arr name="groups">
+          <lst><null name="groupValue"/>
+               <result name="doclist" numFound="6"><doc><str name="id">k</str></doc><doc><int name="id">1</int></doc></result></lst>
+          <lst><str name="groupValue">v</str></lst>
+        </arr></lst>
+        <lst name="flat"><result name="doclist" numFound="9"/></lst>
+      </lst>
+    </response>"""
+    payloads = [None, "<html/>", summaries[:-1], "<response/>", summaries, summaries]
+    return [{"response_id": n, "fetched_at": datetime(2024, 7, 1), "payload": text} for n, text in enumerate(payloads)]
+
+
 def _typed_queries(pick: random.Random) -> list[dict]:
     texts = [None, "", "?!", "link", "LINK link", "down link", "Link, down"]
     texts += ["lnik", "x", "timeot 𠀋timeou", "nowhere fan"]
@@ -321,4 +385,6 @@ _BUILDERS = {
     "collection_aliases": _collection_aliases,
     "documents": _documents,
     "labels": _labels,
+    "summary_searches": _summary_searches,
+    "summary_pages": _summary_pages,
 }

@@ -56,6 +56,11 @@ def test_routing_keeps_every_row_and_depends_only_on_the_key(spark, data_dir, st
     assert set(rows_of(written.select("id", "shard"))) == set(rows_of(store.read()))
 
 
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, store):
+    written = write_routed(store, Collection(spark.range(0, 5000, numPartitions=20)), 16)
+    assert set(store.file_counts(written).values()) == {1}
+
+
 def test_routing_refuses_a_document_without_a_key(spark, store):
     with pytest.raises(Exception, match="a document has no id"):
         write_routed(store, Collection(spark.createDataFrame([("a",), (None,)], "id string")), 2)
@@ -111,7 +116,8 @@ def test_the_first_document_of_an_empty_collection_opens_a_shard(spark, store):
 @pytest.mark.parametrize("max_files", [1, 3])
 def test_compaction_keeps_the_rows_and_the_old_files(spark, store, max_files):
     docs = spark.range(0, 400, numPartitions=4).withColumn("shard", F.when(F.col("id") < 5, "small").otherwise("large"))
-    store.create(Collection(docs), by_shard=True)
+    store.create_empty(Collection(docs), by_shard=True)
+    store.append(docs)
     fragmented = store.append(docs.where("shard = 'large'"))
     expected = store.read().collect()
 
@@ -122,3 +128,14 @@ def test_compaction_keeps_the_rows_and_the_old_files(spark, store, max_files):
     assert_rows(store.read(), expected)
     assert_rows(store.read(fragmented), expected)
     assert compact(store, max_files).number == compacted.number
+
+
+def test_compaction_to_a_file_size_splits_only_large_shards_and_can_sort(spark, store):
+    docs = spark.range(0, 8000, numPartitions=8).select(F.md5(F.hex("id")).alias("id"))
+    docs = docs.withColumn("shard", F.when(F.col("id") < "02", "small").otherwise("large"))
+    store.create_empty(Collection(docs), by_shard=True)
+    large_bytes = store.size(store.append(docs).only_shards(["large"]))
+
+    assert store.file_counts(compact(store, file_bytes=large_bytes // 3 + 1, sort=True)) == {"large": 3, "small": 1}
+    keys = [row["id"] for row in store.read().where("shard = 'small'").collect()]
+    assert keys == sorted(keys) and store.read().count() == 8000

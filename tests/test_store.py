@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from facetframe import Collection, CollectionNotFound, StoredTable, UpdateFailed
+from facetframe import Collection, CollectionNotFound, InvalidRequest, StoredTable, Update, UpdateFailed
+from facetframe.jobs.updates import commit_update
 from facetframe.scratch import new_folder, shared_folder
 from tests.compare import assert_rows
 
@@ -45,6 +46,33 @@ def test_an_append_widens_the_schema_and_leaves_the_old_files(spark, store):
     assert set(old_files) < set(store.read().inputFiles())
 
 
+@pytest.mark.parametrize("value", ["3.7D", "3000000000", "'007'", "array(1)"])
+def test_a_value_that_would_change_is_refused(spark, store, value):
+    store.replace(spark.sql("SELECT 1 AS n"))
+    store.append(spark.sql("SELECT 2.0D AS n"))
+    with pytest.raises(Exception, match="field n .*cannot"):
+        store.append(spark.sql(f"SELECT {value} AS n"))
+    with pytest.raises(InvalidRequest, match="differ only in case"):
+        store.append(spark.sql("SELECT 1 AS N"))
+    assert_rows(store.read(), [(1,), (2,)])
+
+
+def test_nested_fields_are_matched_by_name_and_widen_the_schema(spark, store):
+    def doc(key, fields):
+        return spark.sql(f"SELECT {key} AS id, named_struct({fields}) AS origin, array(origin) AS stops")
+
+    store.create(Collection(doc(1, "'region', 'north', 'site', 's1'")))
+    store.append(doc(2, "'site', 's2', 'region', 'south'"))
+    commit_update(store, Update(doc(3, "'rack', 7, 'site', 's3'")))
+    origins = [("north", "s1", None), ("south", "s2", None), (None, "s3", 7)]
+    assert_rows(store.read().select("origin", "stops"), [(origin, [origin]) for origin in origins])
+
+
+def test_a_sharded_table_may_have_a_field_named_write(spark, store):
+    store.create(Collection(spark.sql("SELECT 1 AS id, 's1' AS shard, 'mine' AS write")), by_shard=True)
+    assert_rows(store.read(), [(1, "s1", "mine")])
+
+
 def test_shard_names_and_field_roles_survive(spark, tmp_path):
     store = StoredTable(spark, str(tmp_path / "a folder"))
     rows = [(1, ""), (2, "007"), (3, "a/b=c %41"), (4, "障害"), (5, "x,{y}*")]

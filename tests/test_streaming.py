@@ -17,7 +17,7 @@ from facetframe.streaming.facets import follow_facet_counts
 from facetframe.streaming.live import LiveCollection, follow_changes
 from facetframe.streaming.runner import Pace, play_back, start
 from tests.compare import assert_matches_sql, assert_rows, records
-from tests.faults import stopped_at_commit
+from tests.faults import stopped_at_commit, unreadable
 
 LOG = "seq bigint, op string, id string, kind string"
 DRAIN = Pace(drain=True)
@@ -36,6 +36,11 @@ class Inbox:
         self._spark.createDataFrame(padded, LOG).coalesce(1).write.parquet(self._path, mode="append")
 
 
+def files_without(rows, condition):
+    needed = {name for (name,) in rows.where(condition).select(F.input_file_name()).collect()}
+    return set(rows.inputFiles()) - needed
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
@@ -55,7 +60,7 @@ def live(spark, tmp_path):
 def test_a_table_is_played_back_in_order_of_arrival(spark, odd_dir, store):
     spans = []
 
-    def note(batch):
+    def note(batch, _):
         spans.append(batch.agg(F.min("arrived_at"), F.max("arrived_at"), F.count("*")).first())
 
     stream = play_back(table(spark, odd_dir, "change_log"), "arrived_at", store, batches=5)
@@ -65,6 +70,14 @@ def test_a_table_is_played_back_in_order_of_arrival(spark, odd_dir, store):
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
 
+def test_a_later_play_back_delivers_just_the_new_rows(spark, odd_dir, store):
+    log, counts = table(spark, odd_dir, "change_log"), []
+    for rows in (log.where("op = 'add'"), log, log):
+        stream = play_back(rows, "arrived_at", store, batches=2)
+        start(stream, lambda batch, _: counts.append(batch.count()), store.path, DRAIN).awaitTermination()
+        assert sum(counts) == rows.count()
+
+
 def test_the_folders_of_many_batches_are_merged(spark, store, monkeypatch):
     monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 3)
     folders = [len(sink.append_batch(store, spark.range(batch, batch + 1)).folders) for batch in range(10)]
@@ -88,6 +101,44 @@ def test_late_older_changes_lose_also_after_merging_and_folding(inbox, initial,
         assert_rows(live.open().docs, expected)
 
 
+def test_a_stream_folds_by_itself_into_the_touched_shards_and_survives_a_stop(spark, inbox, live, monkeypatch):
+    monkeypatch.setattr("facetframe.streaming.live._MIN_FOLD_BYTES", 0)
+    docs = spark.createDataFrame([("a", "s1"), ("b", "s1"), ("c", "s2")], "id string, shard string")
+    untouched = live.base.create(Collection(docs), by_shard=True).only_shards(["s2"]).folders
+    inbox.deliver((5, "delete", "a"), (6, "add", "b", "new"))
+    with stopped_at_commit(3, after=True):
+        follow_changes(inbox.stream, live, DRAIN).awaitTermination()
+    inbox.deliver((4, "add", "a", "late"))
+    follow_changes(inbox.stream, live, DRAIN).awaitTermination()
+
+    assert live.base.snapshot().only_shards(["s2"]).folders == untouched and not live.changes.snapshot().folders
+    assert_rows(live.open().docs, [("b", "s1", 6, "new"), ("c", "s2", None, None)])
+
+
+def test_a_small_batch_of_commits_reads_only_part_of_the_history(inbox, initial, live):
+    live.base.create_empty(initial)
+    inbox.deliver(*((seq, "add", f"doc{seq}") if seq % 5 else (seq, "commit") for seq in range(100) if seq != 53))
+    follow_commits(inbox.stream, live, DRAIN, rows_per_block=10).awaitTermination()
+    journal, verdicts = (StoredTable(live.base.spark, f"{live.path}/{name}").read() for name in ("journal", "verdicts"))
+
+    inbox.deliver((53, "rollback"))
+    with unreadable(files_without(journal, "seq BETWEEN 40 AND 69") | files_without(verdicts, "seq IN (51, 52)")):
+        follow_commits(inbox.stream, live, DRAIN).awaitTermination()
+    expected = [(seq,) for seq in range(95) if seq % 5 and seq not in (51, 52, 53)]
+    assert_rows(live.open().docs.select("doc_version"), expected)
+
+
+def test_a_small_batch_of_facet_changes_reads_only_part_of_the_collection(spark, inbox, store, tmp_path):
+    base = StoredTable(spark, str(tmp_path / "base"))
+    base.create(Collection(spark.range(800).select(F.col("id").cast("string"), F.lit("old").alias("kind"))))
+    follow_facet_counts(inbox.stream, base.open(), ["kind"], store, DRAIN, docs_per_bucket=100).awaitTermination()
+
+    inbox.deliver((1, "add", "7", "new"))
+    with unreadable([*base.read().inputFiles(), *files_without(store.beside("versions").read(), "id = '7'")]):
+        follow_facet_counts(inbox.stream, base.open(), ["kind"], store, DRAIN).awaitTermination()
+    assert_rows(store.read().drop("field_name"), [("old", 799), ("new", 1)])
+
+
 def test_a_running_stream_makes_a_change_visible(inbox, initial, live):
     live.base.create(initial)
     query = follow_changes(inbox.stream, live, Pace(visible_within=timedelta(seconds=1)))
@@ -102,7 +153,8 @@ def test_a_running_stream_makes_a_change_visible(inbox, initial, live):
         query.stop()
 
 
-def test_late_markers_withdraw_and_restore_changes(inbox, initial, live):
+@pytest.mark.parametrize("rows_per_block", [1, 1000])
+def test_late_markers_withdraw_and_restore_changes(inbox, initial, live, rows_per_block):
     live.base.create_empty(initial)
     for rows, expected in [
         ([(1, "add", "a", "first")], []),
@@ -111,7 +163,7 @@ def test_late_markers_withdraw_and_restore_changes(inbox, initial, live):
         ([(7, "commit"), (8, "rollback"), (5, "delete", "b")], [("a", 3)]),
     ]:
         inbox.deliver(*rows)
-        follow_commits(inbox.stream, live, DRAIN).awaitTermination()
+        follow_commits(inbox.stream, live, DRAIN, rows_per_block).awaitTermination()
         assert_rows(live.open().docs.select("id", "doc_version"), expected)
         live.fold()
 
@@ -133,7 +185,8 @@ def test_an_alert_is_not_repeated_by_a_restart_or_a_second_delivery(spark, inbox
     with stopped_at_commit(1, after=True):
         follow_alerts(inbox.stream, initial, searches, store, DRAIN).awaitTermination()
     inbox.deliver((5, "add", "a", "new"), (3, "add", "a", "other"), (6, "delete", "a"))
-    follow_alerts(inbox.stream, initial, searches, store, DRAIN).awaitTermination()
+    with unreadable(store.read().inputFiles()):
+        follow_alerts(inbox.stream, initial, searches, store, DRAIN).awaitTermination()
     assert_rows(store.read(), [(1, 5, "a"), (2, 5, "a"), (2, 3, "a")])
 
 
@@ -141,9 +194,9 @@ def test_an_alert_is_not_repeated_by_a_restart_or_a_second_delivery(spark, inbox
     ("name", "commit", "after"),
     [
         ("stream_updates", 4, True),
-        ("stream_committed_state", 6, False),
-        ("stream_facet_counts", 6, False),
-        ("stream_facet_counts", 6, True),
+        ("stream_committed_state", 8, False),
+        ("stream_facet_counts", 7, False),
+        ("stream_facet_counts", 7, True),
         ("stream_ingest_docs", 5, False),
     ],
 )

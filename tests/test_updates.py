@@ -9,6 +9,7 @@ from facetframe.jobs.updates import commit_update, pending_changes, replay_log,
 from facetframe.operators.changelog import fates
 from facetframe.operators.updates import apply_update
 from facetframe.queries import federation, updates
+from facetframe.queries.tables import change_log, stored_messages, table, without_delivery_times
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stopped_at_commit
 
@@ -94,6 +95,21 @@ def test_pending_changes_wait_for_the_next_run(spark, stored):
     assert pending_changes(stored).isEmpty()
 
 
+def test_late_rows_give_the_same_collection_as_a_single_run(spark, odd_dir, tmp_path):
+    store = stored_messages(spark, odd_dir, str(tmp_path))
+    replay_log(store, without_delivery_times(table(spark, odd_dir, "change_log").where(F.dayofmonth("arrived_at") < 3)))
+    assert_matches_sql(updates.committed_state(spark, odd_dir, str(tmp_path)), updates.COMMITTED_STATE_SQL, odd_dir)
+    final = store.snapshot()
+    assert replay_log(store, change_log(spark, odd_dir)) == final
+
+
+def test_a_late_rollback_restores_the_stored_documents(spark, stored):
+    changes = [(1, "add", "a", "one"), (2, "delete", "b", None), (3, "add", "c", "three"), (9, "commit", None, None)]
+    replay_log(stored, spark.createDataFrame(changes, LOG))
+    assert replay_log(stored, spark.createDataFrame([(5, "rollback", None, None)], LOG)).notes["last_marker"] == 9
+    assert_rows(stored.read(), [("a", 9, "old"), ("b", None, "old")])
+
+
 def test_a_log_without_markers_only_widens_the_schema(spark, stored):
     log = spark.createDataFrame([(1, "add", "a", "one")], LOG).withColumn("assignee", F.lit("crew"))
     replay_log(stored, log)
