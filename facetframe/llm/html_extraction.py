@@ -1,6 +1,6 @@
 """Extracting the main text of web pages by a minimum cut.
 
-A linear classifier gives every block its log-odds of being content, which become its capacity to the source or the
+A logistic classifier gives every block its log-odds of being content, which become its capacity to the source or the
 sink. Blocks that follow each other, and blocks that are close in the tree, are tied by smoothness edges. The minimum
 cut then labels the whole page at once: a short line between paragraphs stays, and a long one among menus goes. Each
 page is handled where it lies, so nothing is shuffled.
@@ -12,41 +12,57 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetframe.llm.columns import bytes_of
+from facetframe.llm.columns import bytes_of, text_of
 from facetframe.llm.html_blocks import Element, read_blocks
+from facetframe.llm.label_model import sigmoid
 from facetframe.llm.min_cut import best_labelling
 from facetframe.llm.page_layout import Features, PageLayout
 
 # Capacities are whole hundredths of a unit of log-odds, so that the flow is exact.
 _STEPS_PER_UNIT = 100
+_NEWTON_STEPS = 25
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
 class ContentModel:
     """The classifier's weights, and what it costs to give two blocks different labels, all in log-odds."""
 
-    weights: Features = Features(
-        constant=-3.0,
-        log_length=1.2,
-        link_share=-6.0,
-        ends_sentence=0.4,
-        is_headline=7.0,
-        sounds_like_notice=-3.0,
-        in_furniture=-20.0,
-        in_main_container=6.5,
-        placed_like_main_text=2.4,
-        outside_declared_article=-3.0,
-    )
+    weights: Features
     adjacent: float = 0.3
     same_container: float = 1.0
     sibling_containers: float = 0.2
 
 
-def extract_main_text(pages: DataFrame, model: ContentModel = ContentModel(), *, html: str = "html") -> DataFrame:
+def train_content_model(examples: DataFrame, *, max_examples: int = 1_000) -> ContentModel:
+    """Fit the classifier on pages with their ``html`` and main ``text``, whose lines are the blocks that are content.
+
+    At most ``max_examples`` pages are used, chosen by their hash. Nulls are empty. A model trained on nothing keeps
+    nothing.
+    """
+    pages = examples.select(text_of("html").alias("html"), text_of("text").alias("text"))
+    rows, labels = [], []
+    for html, text in pages.orderBy(F.xxhash64("html", "text")).limit(max_examples).collect():
+        blocks, elements = read_blocks(html)
+        lines = set(text.split("\n"))
+        rows += map(PageLayout(blocks, elements).features, blocks)
+        labels += [block.text in lines for block in blocks]
+
+    weights = np.zeros(len(Features._fields))
+    features = np.array(rows, float).reshape(-1, len(weights))
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(features @ weights)
+        curvature = (features.T * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, features.T @ (labels - chances) - _RIDGE * weights)
+    return ContentModel(Features(*weights.round(3).tolist()))
+
+
+def extract_main_text(pages: DataFrame, model: ContentModel, *, html: str = "html") -> DataFrame:
     """Add to every page its ``text``: the blocks of its article, without the site's furniture, joined by line breaks.
 
     Character references are decoded and the white space inside a block becomes single spaces.
@@ -58,12 +74,13 @@ def extract_main_text(pages: DataFrame, model: ContentModel = ContentModel(), *,
 
     @F.arrow_udf("string")
     def extracted(documents: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.as_py().decode("utf-8-sig", "replace"), model) for page in documents], pa.string())
+        decoded = (page.as_py().decode("utf-8-sig", "replace") for page in documents)
+        return pa.array([main_text(page, model) for page in decoded], pa.string())
 
     return pages.withColumn("text", extracted(bytes_of(html)))
 
 
-def main_text(html: str, model: ContentModel = ContentModel()) -> str:
+def main_text(html: str, model: ContentModel) -> str:
     """The main text of one page."""
     blocks, elements = read_blocks(html)
     layout = PageLayout(blocks, elements)

@@ -104,9 +104,9 @@ class PageLayout:
     def _container_scores(self, blocks: list[Block]) -> Counter[Element]:
         """Unlinked text counts for its container and half as much for the next one up.
 
-        It counts several times over where the page declares it to be content, and in the company of a headline.
+        It counts several times over where the page declares it to be content, and at or right after a headline.
         """
-        scores, headed = Counter(), set()
+        scores, headed, follows_headline = Counter(), set(), False
         for block in blocks:
             setting = self._settings[block.element]
             if setting.is_furniture:
@@ -117,8 +117,10 @@ class PageLayout:
                 shares[outer] = size / 2
             for container, amount in shares.items():
                 scores[container] += amount
-            if block.element.tag == "h1":
+            is_headline = block.element.tag == "h1" and block.link_share < 0.9
+            if is_headline or follows_headline:
                 headed.update(shares)
+            follows_headline = is_headline
         for container in headed:
             scores[container] *= 4
         return scores

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from facetframe.llm.columns import let, share, text_of, with_fields, words_of
 from facetframe.llm.decontamination import find_contamination
-from facetframe.llm.html_extraction import extract_main_text
+from facetframe.llm.html_examples import starter_pages
+from facetframe.llm.html_extraction import extract_main_text, train_content_model
 from facetframe.llm.mixing import mix_sources
 from facetframe.llm.pii import PATTERN_KINDS, find_personal_data, train_tagger
 from facetframe.llm.pii_examples import starter_examples
@@ -110,7 +111,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), train_content_model(starter_pages(spark)))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -9,7 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from facetframe.llm.html_blocks import read_blocks
-from facetframe.llm.html_extraction import ContentModel, extract_main_text, main_text
+from facetframe.llm.html_examples import starter_pages
+from facetframe.llm.html_extraction import ContentModel, extract_main_text, main_text, train_content_model
 from facetframe.llm.min_cut import best_labelling
 from facetframe.llm.queries import page_texts
 from tests.compare import assert_rows, records
@@ -47,16 +49,29 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def model(spark) -> ContentModel:
+    return train_content_model(starter_pages(spark))
+
+
+def test_held_out_accuracy(spark, model):
+    pages = starter_pages(spark, count=300, seed=1).collect()
+    wanted = {(number, block) for number, page in enumerate(pages) for block in page.text.split("\n")}
+    found = {(number, block) for number, page in enumerate(pages) for block in main_text(page.html, model).split("\n")}
+    assert len(found & wanted) >= 0.97 * max(len(found), len(wanted))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_any_layout(layout):
+def test_the_article_is_found_in_any_layout(model, layout):
     page = f"<!DOCTYPE html><html><head><title>Site</title></head><body>{LAYOUTS[layout].format(**PARTS)}</body></html>"
-    assert main_text(page).split("\n") == ARTICLE
+    assert main_text(page, model).split("\n") == ARTICLE
 
 
-def test_smoothness_decides_what_the_classifier_cannot():
-    page = f"<div>{PARTS['first']}<p>See <a href=x>this</a></p>{PARTS['second']}</div>"
-    assert "See this" in main_text(page)
-    assert "See this" not in main_text(page, ContentModel(adjacent=0, same_container=0, sibling_containers=0))
+def test_smoothness_keeps_doubtful_blocks_that_stand_among_content(model):
+    pages = [f"<div>{PARTS['first']}<p>See also <a href=x>{'x' * size}</a></p>{PARTS['second']}</div>" for size in range(40)]
+    unsmoothed = replace(model, adjacent=0, same_container=0, sibling_containers=0)
+    with_edges, without = (sum("See also" in main_text(page, one) for page in pages) for one in (model, unsmoothed))
+    assert 0 < without < with_edges
 
 
 @pytest.mark.parametrize(
@@ -77,9 +92,9 @@ def test_blocks(markup, texts):
 
 
 @given(st.lists(st.from_regex(r"</?(a|b|p|li|ul|td|tr|table|svg|div|h1)( hidden)?/?>|[x <]", fullmatch=True), max_size=30))
-def test_any_tag_soup_gives_some_of_its_blocks(pieces):
+def test_any_tag_soup_gives_some_of_its_blocks(model, pieces):
     page = "".join(pieces)
-    assert set(main_text(page).split("\n")) <= {"", *(block.text for block in read_blocks(page)[0])}
+    assert set(main_text(page, model).split("\n")) <= {"", *(block.text for block in read_blocks(page)[0])}
 
 
 NODES = st.integers(0, 6)
@@ -104,13 +119,14 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     assert_rows(page_texts(spark, sample_dir), expected)
 
 
-def test_very_long_and_very_deep_pages():
-    assert main_text(f"<nav>menu</nav><article>{'<p>A line.' * 30_000}</article>").count("\n") == 29_999
-    assert main_text("<div><span>" * 20_000 + ARTICLE[1]) == ARTICLE[1]
+def test_very_long_and_very_deep_pages(model):
+    assert main_text(f"<nav>menu</nav><article>{'<p>A line.' * 30_000}</article>", model).count("\n") == 29_999
+    assert main_text("<div><span>" * 20_000 + ARTICLE[1], model) == ARTICLE[1]
 
 
-def test_awkward_tables(spark):
+def test_awkward_tables(spark, model):
     rows = [(None, "old"), ("", "old"), (f"<nav>{PARTS['links']}</nav>", "old"), *[("Just text.", "old")] * 2]
-    texts = extract_main_text(frame(spark, rows, "html string, text string")).select("text")
+    texts = extract_main_text(frame(spark, rows, "html string, text string"), model).select("text")
     assert_rows(texts, [("",)] * 3 + [("Just text.",)] * 2)
-    assert extract_main_text(frame(spark, [], "html string")).collect() == []
+    assert extract_main_text(frame(spark, [], "html string"), model).collect() == []
+    assert main_text("Just text.", train_content_model(frame(spark, [(None, None)], "html string, text string"))) == ""
