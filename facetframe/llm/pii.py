@@ -30,7 +30,8 @@ TAGGED_KINDS = ("mailbox", "telephone", "host", "account", "person", "address")
 # Label 0 is for harmless tokens. Then each kind has an odd label for the first token of a span and one for the rest.
 _N_LABELS = 1 + 2 * len(TAGGED_KINDS)
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-_TEXT_BYTES_PER_STEP = 1 << 20
+_CHARS_PER_STEP = 1 << 20
+_STRETCH_CHARS, _MARGIN = 1 << 14, 512
 _EXAMPLES_PER_STEP = 100
 
 # The first two patterns also consume a run that leads to no match, which keeps the search linear in a long run.
@@ -103,7 +104,24 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def tagged_spans(texts: Sequence[str], tagger: ChainModel) -> list[list[Span]]:
-    """For each text, the spans that the tagger finds. None crosses a line break."""
+    """For each text, the spans that the tagger finds. None crosses a line break.
+
+    A long text is tagged in stretches, each with a margin of context on both sides, so that memory stays bounded.
+    """
+    stretches = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), _STRETCH_CHARS)]
+    pieces = [texts[row][max(start - _MARGIN, 0) : start + _STRETCH_CHARS + _MARGIN] for row, start in stretches]
+    spans = [[] for _ in texts]
+    for part in slices_by_size(list(map(len, pieces)), _CHARS_PER_STEP):
+        for number, label, first, end in _decoded_spans(pieces[part], tagger):
+            row, start = stretches[part.start + number]
+            offset = max(start - _MARGIN, 0)
+            if start <= offset + first < start + _STRETCH_CHARS:
+                spans[row].append(Span(TAGGED_KINDS[(label - 1) // 2], offset + first, offset + end))
+    return spans
+
+
+def _decoded_spans(texts: Sequence[str], tagger: ChainModel) -> list[list[int]]:
+    """The text's number, the first label, the start and the end of every span, from one batch of all lines."""
     tokens, offsets = tokenize("\n".join(texts)), _offsets(texts)
     labels = tagger.decode(tokens.lines)
     is_first = begins_run((labels + 1) // 2) | (labels % 2 == 1)
@@ -111,14 +129,11 @@ def tagged_spans(texts: Sequence[str], tagger: ChainModel) -> list[list[Span]]:
     firsts, lasts = np.flatnonzero(is_first & (labels > 0)), np.flatnonzero(np.roll(is_first, -1) & (labels > 0))
     rows = np.searchsorted(offsets, tokens.starts[firsts], side="right") - 1
     found = np.stack([rows, labels[firsts], tokens.starts[firsts] - offsets[rows], tokens.ends[lasts] - offsets[rows]])
-    spans = [[] for _ in texts]
-    for row, label, start, end in found.T.tolist():
-        spans[row].append(Span(TAGGED_KINDS[(label - 1) // 2], start, end))
-    return spans
+    return found.T.tolist()
 
 
 def _searched(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[str, list[Span]]]:
-    for part in slices_by_size(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_PER_STEP):
+    for part in slices_by_size(pc.binary_length(texts).to_numpy(), _CHARS_PER_STEP):
         decoded = [text.decode(errors="replace") for text in texts[part].to_pylist()]
         for text, tagged in zip(decoded, tagged_spans(decoded, tagger)):
             yield text, _combined(text, pattern_spans(text), tagged)

@@ -107,6 +107,12 @@ def test_very_long_texts(spark, tagger):
     assert all(tuple(row.spans[-1]) == ("email", len(row.text) - 14, len(row.text)) for row in found)
 
 
+def test_no_span_is_lost_or_doubled_between_the_stretches_of_a_long_line(tagger):
+    text = "you may ring us on (555) 010-2345 today " * 5000
+    (spans,) = tagged_spans([text], tagger)
+    assert spans == [("telephone", 19 + start, 33 + start) for start in range(0, len(text), 40)]
+
+
 def test_awkward_tables(spark):
     untrained = train_tagger(frame(spark, [(None, None), ("", [{"kind": None, "start": 0, "end": 1}])], SCHEMA))
     docs = frame(spark, [(None, "192.0.2.7 (555) 010-2345", "old")] * 2, "doc_id bigint, text string, spans string")
