@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from facetframe.llm.columns import bytes_of, uniform, with_fields
 from facetframe.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model, sigmoid
 from facetframe.llm.text_profile import TextProfile
+from facetframe.scratch import checkpoint
 
 MAX_LABELLERS = 12
 """The counts of all vote patterns are collected, and there can be three to the power of this many."""
@@ -113,8 +114,8 @@ def train_quality_model(
 
     fraction = max_examples / max(sum(distinct for _, _, distinct in patterns), 1)
     drawn = texts.withColumn("draw", uniform(F.col("text"), seed=seed)).where(F.col("draw") < fraction).distinct()
-    sample = drawn.select("draw", make_examples("text").alias("example"))
-    examples = sample.select("draw", "example.*").toArrow().sort_by("draw").slice(0, max_examples)
+    sample = checkpoint(drawn.select("draw", make_examples("text").alias("example")))
+    examples = sample.orderBy("draw").limit(max_examples).select("example.*").toArrow()
     return QualityModel(label_model, _fit_scorer(examples, label_model, dimensions))
 
 
