@@ -98,15 +98,16 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One row per conversation and range of ``turns_per_part`` turn numbers: ``key``, ``part``, ``status``, ``segments``.
+    """A row of ``key``, ``part``, ``status`` and ``segments`` per conversation and ``turns_per_part`` turn numbers.
 
     Segments are structs of ``text`` and ``loss``; written one after the other, in the order of the parts, they are
     the conversation. ``status`` is the whole conversation's: ``complete``, ``unfinished`` or ``out_of_order``. All
     are formatted, so filter on it as you see fit.
 
     Null texts and roles are empty, and an empty role is out of order. Null keys form one conversation. Null turn
-    numbers come last, ties are ordered by role and then text, and a repeated row is a further turn. Texts of any
-    length are kept whole. An empty table gives an empty one, and other columns are ignored.
+    numbers come last, ties are ordered by role and then text, and a repeated row is a further turn; rows that
+    share a turn number share a part. Texts of any length are kept whole. An empty table gives an empty one, and other
+    columns are ignored.
     """
     number = F.coalesce(quoted(turn).cast("bigint"), F.lit(_LAST_TURN))
     part = F.call_function("div", number, F.lit(turns_per_part))
@@ -142,9 +143,9 @@ def read_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
 
     def turn(opening: Column, body: Column) -> Column:
         name, said = (F.split_part(body, F.lit(template.after_role_name), F.lit(place)) for place in (1, 2))
-        role = F.coalesce(*(F.when(opening == form.opening, role) for role, form in template.roles.items()), unescape(name))
+        known = [F.when(opening == form.opening, role) for role, form in template.roles.items()]
         text = F.when(opening == template.other_role.opening, said).otherwise(body)
-        return F.struct(role.alias("role"), unescape(text).alias("text"))
+        return F.struct(F.coalesce(*known, unescape(name)).alias("role"), unescape(text).alias("text"))
 
     return F.zip_with(*(F.regexp_extract_all(formatted, pattern, group) for group in (1, 2)), turn)
 

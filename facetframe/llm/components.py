@@ -28,8 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         stars = checkpoint(links.repartition("node").mapInArrow(_local_stars, LINKS))
         leaves = stars.where(F.col("node") != F.col("root"))
-        choices = leaves.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("next"), F.max("root").alias("last"))
-        parents = Lookup(choices, ["via"])
+        parents = Lookup(leaves.groupBy("node").agg(F.min("root"), F.max("root")).toDF("via", "next", "last"), ["via"])
         onward = parents.join(leaves.withColumn("via", F.col("root")), "left")
         chained = onward.where(F.col("next").isNotNull()).select("via")
         forked = parents.table.where(F.col("next") != F.col("last")).select("via")

@@ -53,7 +53,9 @@ class _PageMaker:
             sections = [self._part("section", section) for section in sections]
         advert = self._aside(4, 40) if self._style in ("tags", "names") else f"<a href=x>{self._words(3, 12)}</a>"
         body = self._maybe("advert", advert).join(sections) + self._random.choice(["", "", self._links()])
-        return headline + self._part("post", body) if self._random.random() < 0.2 else self._part("post", headline + body)
+        if self._random.random() < 0.2:
+            return headline + self._part("post", body)
+        return self._part("post", headline + body)
 
     def _paragraph(self) -> str:
         if self._random.random() < 0.25:

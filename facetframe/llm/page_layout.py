@@ -32,6 +32,7 @@ _NOTICE = re.compile(r"©|copyright|rights reserved|cookies|privacy policy|newsl
 _NOTICE_CHARS = 300
 _PARAGRAPH_CHARS = 150
 _HEADLINE_REACH = 3
+_ARTICLE_FACTOR, _CONTENT_FACTOR, _HEADLINE_FACTOR = 12, 3, 4
 
 
 class Features(NamedTuple):
@@ -111,7 +112,8 @@ class PageLayout:
             setting = self._settings[block.element]
             if setting.is_furniture:
                 continue
-            size = len(block.text) * (1 - block.link_share) * (12 if setting.article else 3 if setting.is_content else 1)
+            factor = _ARTICLE_FACTOR if setting.article else _CONTENT_FACTOR if setting.is_content else 1
+            size = len(block.text) * (1 - block.link_share) * factor
             shares = {setting.container: size}
             if (outer := setting.container.parent) and outer.tag not in ("", "html", "body", "tr"):
                 shares[outer] = size / 2
@@ -122,7 +124,7 @@ class PageLayout:
                 headed.update(shares)
             follows_headline = is_headline
         for container in headed:
-            scores[container] *= 4
+            scores[container] *= _HEADLINE_FACTOR
         return scores
 
 
@@ -163,7 +165,7 @@ def _settings(elements: list[Element], wrappers: set[Element]) -> dict[Element,
 
 
 def _name_words(element: Element) -> set[str]:
-    """An element's tag and the words of its names. Those of the whole page, and the anchors of headings, mean nothing."""
+    """An element's tag and the words of its names. The page's own names and headings' anchors mean nothing."""
     if not element.attributes or element.tag in ("html", "body"):
         return {element.tag}
     sources = ("class", "role") if element.tag in _TEXT_TAGS and element.tag != "p" else ("class", "role", "id")

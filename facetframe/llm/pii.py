@@ -80,9 +80,9 @@ def find_personal_data(docs: DataFrame, tagger: ChainModel, *, text: str = "text
 
 
 def redact_personal_data(docs: DataFrame, tagger: ChainModel, *, text: str = "text") -> DataFrame:
-    """Replace each span of :func:`find_personal_data` by its kind, as in ``[EMAIL]``, and overlapping ones by the first.
+    """Replace each span of :func:`find_personal_data` by its kind, as in ``[EMAIL]``.
 
-    Texts without spans, null ones too, and all other columns stay as they are.
+    Overlapping spans become one. Texts without spans, null ones too, and all other columns stay as they are.
     """
 
     @F.arrow_udf("string")
@@ -90,7 +90,7 @@ def redact_personal_data(docs: DataFrame, tagger: ChainModel, *, text: str = "te
         changed = [_without(spans, text) if spans else None for text, spans in _searched(texts, tagger)]
         return pa.array(changed, pa.string())
 
-    return docs.withColumn(text, F.coalesce(redacted(bytes_of(text)), quoted(text)))
+    return docs.withColumn(text, F.coalesce(redacted(bytes_of(text)), quoted(text).cast("string")))
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -98,14 +98,17 @@ def train_quality_model(
     def votes_on(profile: TextProfile) -> list[int]:
         return [labeller.vote(profile) for labeller in labellers]
 
+    def example_of(profile: TextProfile) -> tuple[list[int], np.ndarray, np.ndarray]:
+        indices, values = profile.features(dimensions)
+        return votes_on(profile), indices.astype(np.int32), values.astype(np.float32)
+
     @F.arrow_udf("array<tinyint>")
     def cast_votes(texts: pa.Array) -> pa.Array:
         return pa.array([votes_on(TextProfile(text.as_py())) for text in texts], pa.list_(pa.int8()))
 
     @F.arrow_udf(from_arrow_type(_EXAMPLE))
     def make_examples(texts: pa.Array) -> pa.Array:
-        profiles = (TextProfile(text.as_py()) for text in texts)
-        return pa.array([(votes_on(profile), *_narrow(*profile.features(dimensions))) for profile in profiles], _EXAMPLE)
+        return pa.array([example_of(TextProfile(text.as_py())) for text in texts], _EXAMPLE)
 
     texts = docs.select(bytes_of(text).alias("text"))
     patterns = sorted(texts.groupBy(cast_votes("text")).agg(F.count("*"), F.approx_count_distinct("text")).collect())
@@ -140,10 +143,6 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
     return with_fields(docs, F.struct(score.alias("quality_score"), (score >= threshold).alias("kept")))
 
 
-def _narrow(indices: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return indices.astype(np.int32), values.astype(np.float32)
-
-
 def _fit_scorer(examples: pa.Table, label_model: LabelModel, dimensions: int) -> np.ndarray:
     """Logistic regression on the posterior labels, by stochastic gradient descent."""
     votes = np.array(examples["votes"].to_pylist(), np.int8).reshape(-1, len(label_model.accuracy_on_good))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from facetframe.llm.secret_scan import DICTIONARY, ISSUER_PREFIXES
 
-_SECRET_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "password", "DB_PASSWORD", "AUTH_TOKEN", "pwd")
+_SECRET_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "password", "DB_PASSWORD", "AUTH", "pwd")
 _HARMLESS_NAMES = ("sha256", "md5", "commit", "checksum", "etag", "request_id", "id", "integrity", "public_key", "hash")
 _OTHER_NAMES = ("name", "title", "class", "src", "data", "label", "image", "handler")
 _ASSIGNMENTS = (' = "', '="', ": '", '": "', "=", ": ", " = ")
@@ -55,11 +55,12 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
     hexadecimal = F.left("hex", pick([24, 32, 32, 40, 40, 48, 64], "length"))
     words, prose = F.col("words"), F.concat("prose", F.lit(" "))
     uuid = F.regexp_replace(F.left("hex", F.lit(32)), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    key_lines = F.repeat("base64", 1 + below(20, "size"))
     issued = [
         joined(pick(ISSUER_PREFIXES[:2], "issuer"), F.upper(cut("mixed", 16, 16))),
         joined(pick(ISSUER_PREFIXES[2:], "issuer"), cut("mixed", 20, 48)),
         joined("eyJ", cut("mixed", 17, 33), ".eyJ", F.reverse("mixed"), ".", F.right("mixed", F.lit(43))),
-        joined("-----BEGIN PRIVATE KEY-----\n", F.repeat("base64", 1 + below(20, "size")), "\n-----END PRIVATE KEY-----"),
+        joined("-----BEGIN PRIVATE KEY-----\n", key_lines, "\n-----END PRIVATE KEY-----"),
     ]
     wordy = [
         F.array_join(words, "_"),
@@ -77,7 +78,7 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
         joined(pick(ISSUER_PREFIXES, "issuer"), F.upper(cut("mixed", 9, 9)), "EXAMPLE"),
         F.left(pick([string.digits * 4, string.ascii_lowercase, string.hexdigits[:16] * 3], "run"), 8 + below(33, "n")),
     ]
-    long_word = cut("letters", 16, 40)
+    long_word, lead = cut("letters", 16, 40), pick(["", prose], "lead")
     rows = rows.withColumns(
         {
             "random": pick([hexadecimal, hexadecimal, cut("mixed", 16, 48), cut("base64", 24, 64), uuid], "format"),
@@ -86,9 +87,9 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
             "wordy": pick(wordy, "format"),
             "placeholder": pick(placeholders, "format"),
             "long_word": pick([long_word, F.initcap(long_word), F.upper(long_word)], "format"),
-            "as_secret": joined(pick(["", prose], "lead"), pick(_SECRET_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
-            "as_harmless": joined(pick(["", prose], "lead"), pick(_HARMLESS_NAMES, "name"), pick([*_ASSIGNMENTS, " "], "sign")),
-            "as_other": joined(pick(["", prose], "lead"), pick(_OTHER_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
+            "as_secret": joined(lead, pick(_SECRET_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
+            "as_harmless": joined(lead, pick(_HARMLESS_NAMES, "name"), pick([*_ASSIGNMENTS, " "], "sign")),
+            "as_other": joined(lead, pick(_OTHER_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
             "in_url": joined("postgres://", F.get(words, 3), ":"),
             "in_prose": prose,
             "any_path": pick([*_OTHER_PATHS, *_SAMPLE_PATHS], "path"),

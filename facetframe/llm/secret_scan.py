@@ -22,9 +22,11 @@ from facetframe.llm.columns import let, share, text_of
 CONTEXT_CHARS = 48
 """How much of the text on each side of a candidate the forest sees."""
 
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w+/=]{16,}+)*+(?:[\w+/=\s]{0,20}-----END [A-Z ]+-----)?"
+
 # What leads up to a candidate, and the candidate: a private key, a password in a URL, an assigned value, a long token.
 _CANDIDATES = (
-    ("", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[A-Za-z0-9+/=]{16,}+)*+(?:[\w+/=\s]{0,20}-----END [A-Z ]+-----)?"),
+    ("", _KEY_BLOCK),
     (r"://[^\s:/@]{1,64}+:", r"[^\s/@]{6,}+(?=@)"),
     (r"[:=][ \t]{0,8}+[\"']", r"[^\s\"']{8,}+(?=[\"'])"),
     (r"(?:=|: )[ \t]{0,8}+", r"[\w+/!@#$%^*~-]{8,}+(?:\.[\w-]{8,}+){0,2}={0,2}"),
@@ -95,7 +97,7 @@ def train_forest(
 
 
 def find_candidates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
-    """Everything that might be a credential: ``key``, ``path``, ``start``, ``end``, ``value``, ``before``, ``after``."""
+    """Everything that might be a credential: ``key, path, start, end, value, before, after``."""
     pattern = "|".join(f"({lead})({value})" for lead, value in _CANDIDATES)
     leads, values = ("".join(f"${group}" for group in range(first, 2 * len(_CANDIDATES) + 1, 2)) for first in (1, 2))
     clean = F.replace(text_of(text), F.lit(_CUT), F.lit(" "))
@@ -118,7 +120,7 @@ def scan_secrets(
     text: str = "text",
     path: str | None = None,
 ) -> DataFrame:
-    """One row per candidate that scores ``threshold`` or more: ``key``, ``start``, ``end``, ``score``, ``value_sha256``.
+    """One row per candidate that scores ``threshold`` or more: ``key, start, end, score, value_sha256``.
 
     Places count code points, and ``end`` is exclusive. The secret itself is never returned. ``path`` names the
     column with a document's file path or origin, if there is one.

@@ -67,7 +67,7 @@ class Tokens(NamedTuple):
 
 
 def tokenize(text: str) -> Tokens:
-    """The tokens of a text. No feature looks across a line break, so texts can be joined by one and handled together."""
+    """The tokens of a text. No feature looks across a line break, so many texts can be joined into one."""
     codes = np.frombuffer(f"{text}\n".encode("utf-32-le"), "<u4")
     classes = _CLASSES.take(codes, mode="clip")
     in_word, is_mark = (classes & _ALPHANUMERIC) > 0, classes == _MARK
@@ -76,15 +76,15 @@ def tokenize(text: str) -> Tokens:
     # This takes in the white space after each token too, and so tells which tokens end a line.
     held = np.bitwise_or.reduceat(classes, starts)
     line_lengths = np.diff(np.flatnonzero(held & _NEWLINE), prepend=-1)
-    shapes = _shapes(codes, classes, starts, ends, held)
+    shapes = _shapes(codes, starts, ends, held)
     return Tokens(starts, ends, Sequences(_features(shapes, line_lengths), line_lengths))
 
 
-def _shapes(codes: np.ndarray, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray, held: np.ndarray) -> np.ndarray:
+def _shapes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, held: np.ndarray) -> np.ndarray:
     lengths, has_digit = ends - starts, (held & _DIGIT) > 0
     kinds = held & np.where(has_digit, np.uint8(_ALPHANUMERIC | _PAST_F), np.uint8(_ALPHANUMERIC))
     sizes = np.minimum(lengths, np.where(has_digit, _LONGEST_NUMBER, _LONGEST_WORD)).astype(np.uint32)
-    shapes = sizes << 5 | (classes[starts] & _UPPER) << 3 | kinds
+    shapes = sizes << 5 | (_CLASSES.take(codes[starts], mode="clip") & _UPPER) << 3 | kinds
 
     marks = np.flatnonzero(held & _MARK)
     shapes[marks] = _MARK_SHAPES + np.minimum(codes[starts[marks]], 128)

@@ -15,7 +15,7 @@ from facetframe.llm.html_extraction import ContentModel, extract_main_text, main
 from facetframe.llm.min_cut import best_labelling
 from facetframe.llm.queries import page_texts
 from tests.compare import assert_rows, records
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import REPEATABLE, frame, prose
 
 
 def line(seed: int, n_words: int) -> str:
@@ -41,9 +41,12 @@ LAYOUTS = {
         {first}<div class=ad_slot>{advert}</div>{second}<form><label>Mail</label><input></form></div>
         <div class=sidebar><p>{advert}</p></div>""",
     "commented": "<div class=content>{title}{first}{second}<div class=comment-list>{remarks}</div></div>{legal}",
-    "anonymous": "<div>{links}</div><div><div>{title}{first}{second}{links}</div><div>{links}</div></div><div>{legal}</div>",
-    "anonymous remarks": "<div>{links}</div><div>{title}{first}{second}</div><div><h3>10 replies</h3>{remarks}</div>{legal}",
-    "split": "{links}{title}<div class=a1>{first}</div><div class=b2><a href=y>{advert}</a></div><div class=a1>{second}</div>",
+    "anonymous": """<div>{links}</div><div><div>{title}{first}{second}{links}</div><div>{links}</div></div>
+        <div>{legal}</div>""",
+    "anonymous remarks": """<div>{links}</div><div>{title}{first}{second}</div>
+        <div><h3>10 replies</h3>{remarks}</div>{legal}""",
+    "split": """{links}{title}<div class=a1>{first}</div><div class=b2><a href=y>{advert}</a></div>
+        <div class=a1>{second}</div>""",
     "table": "<table><tr><td>{links}<td>{title}{lines}<tr><td colspan=2>{legal}</table>",
     "wrapped in a form": "<form><nav>{links}</nav><div>{title}{first}{second}</div><footer>{legal}</footer></form>",
 }
@@ -68,7 +71,8 @@ def test_the_article_is_found_in_any_layout(model, layout):
 
 
 def test_smoothness_keeps_doubtful_blocks_that_stand_among_content(model):
-    pages = [f"<div>{PARTS['first']}<p>See also <a href=x>{'x' * size}</a></p>{PARTS['second']}</div>" for size in range(40)]
+    layout = "<div>{first}<p>See also <a href=x>{link}</a></p>{second}</div>"
+    pages = [layout.format(link="x" * size, **PARTS) for size in range(40)]
     unsmoothed = replace(model, adjacent=0, same_container=0, sibling_containers=0)
     with_edges, without = (sum("See also" in main_text(page, one) for page in pages) for one in (model, unsmoothed))
     assert 0 < without < with_edges
@@ -81,17 +85,22 @@ def test_smoothness_keeps_doubtful_blocks_that_stand_among_content(model):
         ("<p>un<b>bro</b>ken<br>next<p>last", ["unbroken", "next", "last"]),
         ('a<script>"</p>"</script><style>p{}</STYLE ><!-- <p>no -->b', ["ab"]),
         ("<p title='1 > 0'>1 < 2 <img alt=\"a>b\">ok", ["1 < 2 ok"]),
-        ("<p hidden>no</p><div style='DISPLAY: none'><p>no</div><svg><text>no</text></svg><button>no</button>yes", ["yes"]),
+        ("<p hidden>no</p><div style='DISPLAY: none'><p>no</div>yes", ["yes"]),
+        ("<svg><text>no</text></svg><button>no</button>yes", ["yes"]),
         ("<b><p>one</b> two</p></div></span>three<a href='cut", ["one two", "three"]),
         (f"a&#{'9' * 5000};b<script>never closed", ["a�b"]),
     ],
-    ids=["references", "breaks", "scripts", "brackets", "hidden", "misnested", "overlong"],
+    ids=["references", "breaks", "scripts", "brackets", "hidden", "controls", "misnested", "overlong"],
 )
 def test_blocks(markup, texts):
     assert [block.text for block in read_blocks(markup)[0]] == texts
 
 
-@given(st.lists(st.from_regex(r"</?(a|b|p|li|ul|td|tr|table|svg|div|h1)( hidden)?/?>|[x <]", fullmatch=True), max_size=30))
+SOUP = st.from_regex(r"</?(a|b|p|li|ul|td|tr|table|svg|div|h1)( hidden)?/?>|[x <]", fullmatch=True)
+
+
+@REPEATABLE
+@given(st.lists(SOUP, max_size=30))
 def test_any_tag_soup_gives_some_of_its_blocks(model, pieces):
     page = "".join(pieces)
     assert set(main_text(page, model).split("\n")) <= {"", *(block.text for block in read_blocks(page)[0])}
@@ -100,6 +109,7 @@ def test_any_tag_soup_gives_some_of_its_blocks(model, pieces):
 NODES = st.integers(0, 6)
 
 
+@REPEATABLE
 @given(st.lists(st.integers(-9, 9), min_size=7, max_size=7), st.lists(st.tuples(NODES, NODES, st.integers(0, 9))))
 def test_the_cut_is_as_good_as_the_best_of_all_labellings(gains, edges):
     def value(chosen) -> int:

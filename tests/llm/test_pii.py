@@ -13,7 +13,7 @@ from facetframe.llm.pii import find_personal_data, pattern_spans, redact_persona
 from facetframe.llm.pii_examples import SCHEMA, starter_examples
 from facetframe.llm.queries import personal_data
 from tests.compare import assert_rows, records
-from tests.llm.corpus import frame, sha256
+from tests.llm.corpus import REPEATABLE, frame, sha256
 
 
 def digits(text: str) -> list[int]:
@@ -46,7 +46,11 @@ def tagger(spark) -> ChainModel:
     return train_tagger(starter_examples(spark))
 
 
-@given(st.lists(st.sampled_from([*"a@. -+(é", "a@b.c", "1.2", "256", "0255", "0000", "+1 555"]), max_size=25).map("".join))
+PIECES = st.sampled_from([*"a@. -+(é", "a@b.c", "1.2", "256", "0255", "0000", "+1 555"])
+
+
+@REPEATABLE
+@given(st.lists(PIECES, max_size=25).map("".join))
 def test_the_linear_patterns_equal_the_plain_ones(text):
     assert pattern_spans(text) == slow_spans(text)
 
@@ -59,7 +63,8 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_path():
     best, marginals = [], []
     for scores in np.split(model.weights[sequences.features].sum(axis=0), np.cumsum(lengths)[:-1]):
         paths = np.array(list(product(range(3), repeat=len(scores))))
-        totals = scores[np.arange(len(scores)), paths].sum(axis=1) + model.transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        totals = scores[np.arange(len(scores)), paths].sum(axis=1)
+        totals += model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
         best += paths[totals.argmax()].tolist()
         marginals.append(np.tensordot(np.exp(totals) / np.exp(totals).sum(), np.eye(3)[paths], 1))
     assert model.decode(sequences).tolist() == best
@@ -90,7 +95,7 @@ def test_the_report_agrees_with_brute_force_and_spares_plain_prose(spark, corpus
 def test_redaction(spark, tagger):
     cases = {
         "😀 Write to jo@mail.example.org, or to kim at example dot com.": "😀 Write to [EMAIL], or to [MAILBOX].",
-        "Ask Dr. Alex Placeholder at 12 Sample Street\non (555) 010-2345.": "Ask Dr. [PERSON] at [ADDRESS]\non [TELEPHONE].",
+        "Ask Dr. Alex Doe at 12 Sample Street\non (555) 010-2345.": "Ask Dr. [PERSON] at [ADDRESS]\non [TELEPHONE].",
         "Cards 4111111111111111 and 4111111111111112 from 192.0.2.7": "Cards [CARD] and [ACCOUNT] from [IP]",
         "Both at once: +15550102345@example.com here": "Both at once: [EMAIL] here",
         "Version 2.0 of 2024-03-01 costs $12.50.": "Version 2.0 of 2024-03-01 costs $12.50.",

@@ -50,7 +50,8 @@ def test_each_rule_names_itself(spark):
         (f"{prose(0, 12)} {prose(0, 12)}", ["repeated_word_share"]),
     ]
     judged = apply_rules(frame(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
-    assert_rows(judged.select("doc_id", "failed_rules", "kept"), [(n, why, not why) for n, (_, why) in enumerate(cases)])
+    expected = [(number, broken, not broken) for number, (_, broken) in enumerate(cases)]
+    assert_rows(judged.select("doc_id", "failed_rules", "kept"), expected)
 
 
 def test_a_bound_itself_passes(spark):

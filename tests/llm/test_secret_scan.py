@@ -66,7 +66,8 @@ def test_exactly_the_assigned_tokens_of_the_sample_are_found_without_python(spar
 def test_awkward_tables(spark):
     unlabelled = "value string, before string, after string, path string, is_secret boolean"
     untrained = train_forest(frame(spark, [(None, None, None, None, None)], unlabelled))
-    rows = [*[(None, f"a {HEX} b {HEX}", None, "own")] * 2, (None, HEX, None, "own"), (1, None, "x", "own"), (2, "", "x", "")]
-    found = scan_secrets(frame(spark, rows, "doc_id bigint, text string, file string, value string"), untrained, path="file")
+    rows = [*[(None, f"a {HEX} b {HEX}", None)] * 2, (None, HEX, None), (1, None, "x"), (2, "", "x")]
+    docs = frame(spark, [(*row, "own") for row in rows], "doc_id bigint, text string, file string, value string")
+    found = scan_secrets(docs, untrained, path="file")
     assert_rows(found.drop("value_sha256"), [(None, 2, 42, 1.0), (None, 45, 85, 1.0), (None, 0, 40, 1.0)])
     assert scan_secrets(frame(spark, []), untrained).collect() == []

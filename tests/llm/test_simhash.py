@@ -45,7 +45,8 @@ def many_tasks(spark):
 def test_groups_agree_with_brute_force(spark, corpus_dir):
     prints = {doc["doc_id"]: slow_fingerprint(doc["text"]) for doc in records(corpus_dir, "documents")}
     least = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3])
-    assert_rows(simhash_groups(spark, corpus_dir), [(key, f"{value:016x}", least[key]) for key, value in prints.items()])
+    expected = [(key, f"{value:016x}", least[key]) for key, value in prints.items()]
+    assert_rows(simhash_groups(spark, corpus_dir), expected)
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
@@ -61,7 +62,8 @@ def test_some_mask_avoids_any_differing_bits(radius):
 def test_splitting_crowded_buckets_loses_no_link(spark, many_tasks):
     generator = random.Random(0)
     centre = generator.getrandbits(64)
-    cloud = {centre ^ sum(1 << bit for bit in generator.sample(range(36, 64), generator.randint(2, 7))) for _ in range(300)}
+    flips = [generator.sample(range(36, 64), generator.randint(2, 7)) for _ in range(300)]
+    cloud = {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     nodes = [value - 2**64 * (value >> 63) for value in cloud]
     pairs = [pair for pair in combinations(nodes, 2) if distance(*pair) <= 3]
     links = close_links(frame(spark, [(node,) for node in nodes], "node bigint"), radius=3, crowded_bucket=2)
@@ -78,7 +80,8 @@ def test_components_of_a_long_path_and_a_large_star(spark, many_tasks):
 def test_one_document_of_each_group_stays(spark):
     first, second, third = (prose(seed, 50) for seed in range(3))
     rows = [(2, first), (1, first.upper()), (1, first.upper()), (3, second), (None, third), (4, None), (5, " ")]
-    docs = frame(spark, [(*row, "own", 7) for row in rows], "doc_id bigint, text string, component_id string, _leads int")
+    schema = "doc_id bigint, text string, component_id string, _leads int"
+    docs = frame(spark, [(*row, "own", 7) for row in rows], schema)
     assert_rows(drop_near_duplicates(docs), [(*row, "own", 7) for row in rows[2:6]])
 
 

@@ -4,7 +4,7 @@ from itertools import groupby
 from os.path import commonprefix
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from facetframe.llm.phrases import cut_phrases
@@ -12,7 +12,7 @@ from facetframe.llm.queries import repeated_passages
 from facetframe.llm.run_index import RunLengthIndex
 from facetframe.llm.substring_dedup import remove_repeats
 from tests.compare import assert_rows, records
-from tests.llm.corpus import frame, prose, sha256
+from tests.llm.corpus import REPEATABLE, frame, prose, sha256
 
 FEW_SYMBOLS = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abababababab"]), max_size=25).map(b"".join)
 
@@ -31,7 +31,7 @@ def slow_removal(texts: list[bytes], window: int) -> list[tuple[bytes, int]]:
     return results
 
 
-@settings(deadline=None)
+@REPEATABLE
 @given(st.lists(FEW_SYMBOLS, min_size=1, max_size=5), st.integers(1, 14))
 def test_the_index_agrees_with_brute_force(texts, length):
     index = RunLengthIndex(texts)
@@ -52,7 +52,7 @@ def test_the_index_of_copies_hardly_grows():
     assert RunLengthIndex([text] * 200).n_runs <= RunLengthIndex([text]).n_runs + 2
 
 
-@settings(deadline=None)
+@REPEATABLE
 @given(FEW_SYMBOLS, st.integers(1, 20), st.integers(0, 12))
 def test_equal_windows_have_equal_anchors(text, anchor_bytes, extra):
     window = anchor_bytes + extra
@@ -84,7 +84,8 @@ def test_splitting_crowded_anchors_changes_nothing(spark):
 
 
 def test_awkward_rows(spark):
-    rows = [(None, "<abcdé>"), (1, "abcdè"), (1, "abcdè"), (2, "ab"), (3, "cd xxxxxx"), (4, None), (5, "1234+"), (5, "1234-")]
+    rows = [(None, "<abcdé>"), (1, "abcdè"), (1, "abcdè"), (2, "ab"), (3, "cd xxxxxx"), (4, None)]
+    rows += [(5, "1234+"), (5, "1234-")]
     docs = frame(spark, [(*row, "old", 7) for row in rows], "doc_id bigint, text string, removed string, _doc int")
     cleaned = remove_repeats(docs, min_bytes=4).select("doc_id", "kept_text", "removed", "_doc").collect()
     by_key = {key: [tuple(row)[1:] for row in cleaned if row.doc_id == key] for key, _ in rows}
