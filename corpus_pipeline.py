@@ -1,10 +1,13 @@
 """From raw documents to a training mix in five stages: filter, deduplicate, decontaminate, redact and mix.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Run
+it with ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from facetframe.llm.quality_classifier import score_quality, train_quality_model
 from facetframe.llm.queries import cycling_weights, read_table, with_size_and_variety
 from facetframe.llm.simhash import drop_near_duplicates
 from facetframe.scratch import new_folder
+from facetframe.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +78,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs beside the whole ``row``, where its results cannot replace any of them."""
     return docs.select("text", *needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder, which gets one table per stage")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    print(run(build_session(options.local), options.data_dir, options.out_dir).count(), "rows in the mix")
