@@ -43,7 +43,7 @@ class SearchBatch(Generic[Compiled]):
     is_last: bool
 
     def settled(self, result: DataFrame) -> DataFrame:
-        """Compute all but the last batch's result at once, so that the plan does not grow with the number of searches."""
+        """Compute all but the last batch's result at once, so that the plan does not grow with the searches."""
         return result if self.is_last else checkpoint(result)
 
 

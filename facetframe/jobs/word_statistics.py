@@ -11,7 +11,7 @@ from facetframe.sources.store import Snapshot, StoredTable
 
 
 def current_statistics(store: StoredTable, snapshot: Snapshot | None = None) -> DataFrame:
-    """The word statistics of a commit, by default the latest. They are counted anew only if those of another are stored."""
+    """The word statistics of a commit, by default the latest. They are counted unless they are stored."""
     snapshot, stored = snapshot or store.snapshot(), store.beside("word_statistics")
     counted = stored.snapshot()
     if counted.notes.get("of_commit") != snapshot.number:

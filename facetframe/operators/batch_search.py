@@ -117,8 +117,8 @@ def _word_statistics(texts: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray
 
 def _looked_up(statistics: DataFrame, vocabulary: list[str]) -> tuple[np.ndarray, float]:
     """The same figures from a field's stored statistics."""
-    rows = statistics.where(is_among(F.col("term"), [ALL_TEXTS, *vocabulary])).select("term", "doc_count", "occurrences")
-    counts = {term: figures for term, *figures in rows.collect()}
+    rows = statistics.where(is_among(F.col("term"), [ALL_TEXTS, *vocabulary]))
+    counts = {term: figures for term, *figures in rows.select("term", "doc_count", "occurrences").collect()}
     texts, all_tokens = counts.get(ALL_TEXTS, (0, 0))
     return idf(texts, np.array([counts.get(word, [0])[0] for word in vocabulary]), np.log), all_tokens / max(texts, 1)
 

@@ -45,7 +45,7 @@ def winners(log: DataFrame, key: str) -> DataFrame:
 
 
 def revised_winners(earlier: DataFrame, log: DataFrame, key: str) -> DataFrame:
-    """The :func:`winners` of ``log`` that differ from those of its ``earlier`` part. ``seq`` is null if none is left."""
+    """The :func:`winners` of ``log`` that differ from its ``earlier`` part's. ``seq`` is null if none is left."""
     both = winners(log, key).join(winners(earlier, key).withColumnRenamed("seq", "_earlier"), key, "full")
     return both.where(~F.col("seq").eqNullSafe(F.col("_earlier"))).drop("_earlier")
 

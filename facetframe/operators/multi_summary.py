@@ -70,6 +70,11 @@ class SummaryRequest:
         """The fields whose values are needed as text."""
         return [*self.facets, *chain(*self.pivots), *self.stats_by, *filter(None, [self.group_field])]
 
+    @property
+    def facets_with_zeros(self) -> Sequence[str]:
+        """The facets that also list the values without hits."""
+        return () if self.facet_options.min_count else self.facets
+
 
 class Summaries:
     """The answers to ``requests``, which are keyed by search id, on a collection with unique keys."""
@@ -140,8 +145,8 @@ class Summaries:
         return self._hits.where(~self._truncates()).unionByName(heads)
 
     def _groups(self) -> DataFrame:
-        group = [SEARCH, "_group"]
-        in_order = F.sort_array(F.collect_list(F.struct("_pos", quoted(self._collection.key).cast("string").alias("id"))))
+        group, key = [SEARCH, "_group"], quoted(self._collection.key).cast("string")
+        in_order = F.sort_array(F.collect_list(F.struct("_pos", key.alias("id"))))
         ids = self._kept().groupBy(group).agg(in_order["id"].alias("ids"))
         sizes = self._grouped_hits().groupBy(group).agg(F.count("*").alias("doc_count"))
         return sizes.join(ids, group, "left").select(
@@ -157,7 +162,7 @@ class Summaries:
         """Facet values and pivot buckets. A facet is counted and cut down like a pivot of one field."""
         deepest = max((len(path) for request in self._requests for path in request.pivots), default=1)
         counts = self._bucket_counts(deepest)
-        if zero_fields := self._all(lambda request: () if request.facet_options.min_count else request.facets):
+        if zero_fields := self._all(lambda request: request.facets_with_zeros):
             with_zeros = counts.unionByName(self._all_values(zero_fields)).groupBy(*_COUNTED, "path")
             counts = with_zeros.agg(F.max("doc_count").alias("doc_count"))
         enough = F.col("doc_count") >= self._option(lambda request: request.facet_options.min_count)
@@ -170,12 +175,13 @@ class Summaries:
         return kept.unionByName(buckets.where(limit.isNull())).drop(pivots.PARENT)
 
     def _bucket_counts(self, deepest: int) -> DataFrame:
+        def task(section: str, path: Sequence[str], prefix: str | None = None) -> dict:
+            slots = [self._slots[name] for name in path]
+            return {"section": section, "field_name": ",".join(path), "slots": slots, "prefix": prefix or ""}
+
         def tasks(request: SummaryRequest) -> list[dict]:
-            facets = [(FACET, [name], request.facet_options.prefix or "") for name in request.facets]
-            return [
-                {"section": section, "field_name": ",".join(path), "slots": [*map(self._slots.get, path)], "prefix": prefix}
-                for section, path, prefix in [*facets, *((PIVOT, path, "") for path in request.pivots)]
-            ]
+            facets = [task(FACET, [name], request.facet_options.prefix) for name in request.facets]
+            return [*facets, *(task(PIVOT, path) for path in request.pivots)]
 
         task_type = "array<struct<section: string, field_name: string, slots: array<int>, prefix: string>>"
         rows = self._summarised().select(SEARCH, "_values", F.inline(self._option(tasks, task_type)))
@@ -189,8 +195,7 @@ class Summaries:
         known = values.groupBy("field_name", "facet_value").agg(F.collect_set("_shard").alias("_shards"))
 
         def users(name: str) -> Column:
-            requests = enumerate(self._requests)
-            return F.lit([at for at, request in requests if name in request.facets and not request.facet_options.min_count])
+            return F.lit([search for search, request in enumerate(self._requests) if name in request.facets_with_zeros])
 
         searches = F.coalesce(*(F.when(F.col("field_name") == name, users(name)) for name in fields))
         shards = self._option(lambda request: request.shards or None, "array<string>")
@@ -205,7 +210,8 @@ class Summaries:
             names = [None, *request.stats_by] if request.stats else []
             return [{"_by": name, "_slot": self._slots.get(name)} for name in names]
 
-        rows = self._summarised().select("*", F.inline(self._option(breakdowns, "array<struct<_by: string, _slot: int>>")))
+        each_breakdown = F.inline(self._option(breakdowns, "array<struct<_by: string, _slot: int>>"))
+        rows = self._summarised().select("*", each_breakdown)
         rows = rows.withColumn("_by_value", F.get(F.get("_values", "_slot"), 0)).drop("_values")
         rows = rows.where(F.col("_by").isNull() | F.col("_by_value").isNotNull())
         figures = summarise(self._collection.with_docs(rows), self._stats_fields, within=[SEARCH, "_by", "_by_value"])
@@ -215,7 +221,8 @@ class Summaries:
         found = found.withColumn("path", _path_to(F.col("_by"), F.col("_by_value")))
         # A search without hits still has its totals.
         searches = rows.sparkSession.range(len(self._ids)).select(F.col("id").cast("int").alias(SEARCH))
-        totals = searches.select(SEARCH, F.explode(asked).alias("field_name"), F.array().cast("array<string>").alias("path"))
+        totals = searches.select(SEARCH, F.explode(asked).alias("field_name"))
+        totals = totals.withColumn("path", F.array().cast("array<string>"))
         complete = found.join(totals, totals.columns, "full").fillna(0, ["value_count", "missing"])
         return complete.withColumnRenamed("value_count", "doc_count").withColumn("section", F.lit(STATS))
 

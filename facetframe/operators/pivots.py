@@ -49,7 +49,7 @@ def count_paths(rows: DataFrame, keys: Sequence[str], levels: Sequence[Column],
     A path may end at any level. With a ``prefix``, its first value must start with that.
     """
     names = [f"_level{index}" for index in range(len(levels))]
-    rows = rows.select(*keys, F.lit(prefix).alias("_prefix"), *(level.alias(name) for level, name in zip(levels, names)))
+    rows = rows.select(*keys, F.lit(prefix), *levels).toDF(*keys, "_prefix", *names)
     rows = rows.withColumn(names[0], F.explode_outer(names[0])).where(F.col(names[0]).startswith(F.col("_prefix")))
     stop = F.array(F.lit(None).cast("string"))
     for parent, name in pairwise(names):

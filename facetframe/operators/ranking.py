@@ -97,7 +97,12 @@ def depth_classes(depths: Iterable[int]) -> list[tuple[int, int]]:
 
 
 def top_to_depths(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], depth: Column, depths: Iterable[int], name: str = "pos"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    depth: Column,
+    depths: Iterable[int],
+    name: str = "pos",
 ) -> DataFrame:
     """Like :func:`top_per_group`, where each group has a ``depth`` of its own that is one of ``depths``."""
     tops = [

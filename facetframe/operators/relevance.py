@@ -50,7 +50,7 @@ def scored_hits(
 
 
 def query_statistics(collection: Collection, query: Query) -> DataFrame | None:
-    """Just those rows of the collection's word statistics that scoring ``query`` needs, or ``None`` if it needs none."""
+    """Just those rows of the collection's word statistics that scoring ``query`` needs, if it needs any."""
     return _Scorer(collection, [query], None).statistics_rows()
 
 

@@ -58,8 +58,8 @@ def _publishing_commits(timed: DataFrame) -> DataFrame:
     first = timeline.agg(F.min("deadline")).first()[0]
     is_certain = (F.col("instant") == F.lit(first)) | (F.col("instant") == F.col("deadline"))
     linked = checkpoint(least_after(timeline, "instant", "deadline", "next").where("is_due"))
-    commits = follow_links(Collection(linked, key="instant"), sql(is_certain), "next")
+    commits = follow_links(Collection(linked, key="instant"), sql(is_certain), "next").select("instant")
 
-    marked = timeline.select("instant").join(commits.select("instant", F.col("instant").alias("own")), "instant", "left")
+    marked = timeline.select("instant").join(commits.withColumn("own", F.col("instant")), "instant", "left")
     following = least_after(checkpoint(marked), "instant", "own", "next")
     return following.select("instant", F.coalesce("own", "next").alias("commit"))

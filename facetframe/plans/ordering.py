@@ -77,7 +77,7 @@ class Order:
         return F.to_json(F.array(*(_exact_text(field) for field, _ in self.terms)))
 
     def with_cursors(self, ends: DataFrame, hits: DataFrame, place: str, begun_at: str, name: str) -> DataFrame:
-        """``ends``, each with the cursor just after it. They are among the ``hits`` that follow the cursor ``begun_at``."""
+        """``ends``, each with the cursor just after it. They are among the ``hits`` that follow ``begun_at``."""
         if self._is_total:
             return ends.withColumn(name, self.cursor())
         values, seen = self._read_cursor(begun_at)
@@ -88,7 +88,7 @@ class Order:
         return marked.withColumn(name, F.overlay(name, counted, F.length(name))).drop("_first_tied")
 
     def after(self, cursor: str) -> Column:
-        """Whether a document comes after ``cursor`` or is among its :meth:`ties_seen`. The test reaches the file scan."""
+        """Whether a document comes after ``cursor`` or is among its :meth:`ties_seen`. This reaches the scan."""
         values, seen = self._read_cursor(cursor)
         return self._beyond(values, seen > 0)
 

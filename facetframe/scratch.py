@@ -36,7 +36,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
-    """Like :func:`checkpoint`, with the values of some numeric aggregates that are taken on the way, without a second pass."""
+    """Like :func:`checkpoint`, with the values of some numeric aggregates that are taken in the same pass."""
     observed = rows.observe("measures", *(measure.alias(f"m{index}") for index, measure in enumerate(measures)))
     stored = checkpoint(observed)
     # Read from the finished query itself: an Observation would wait for a listener event, which Spark may drop.

@@ -31,7 +31,7 @@ class LiveCollection:
     Rewriting a large collection every few seconds is out of the question, so a merge stores only the batch's last
     change per key, in one commit, and readers lay those changes over the base. Once the changes take up more than
     ``fold_share`` of the base's size, the merge folds them in, so the rewriting stays in proportion to what arrives.
-    Of folded changes only the keys and numbers are kept. Readers never see those; late changes are checked against them.
+    Of folded changes only the keys and numbers are kept. They outrank late changes, and readers never need them.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.1):

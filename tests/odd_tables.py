@@ -313,7 +313,8 @@ def _summary_pages(pick: random.Random) -> list[dict]:
       <lst name="facet_counts">
         <lst name="facet_fields">
           <lst name="a"><int name="replaced">1</int></lst><lst name="b"><long>5000000000</long></lst>
-          <lst name="a"><int name="x">1</int><int name=" &amp;">many</int><int name="x">2</int><str name="y">3</str></lst>
+          <lst name="a"><int name="x">1</int><int name=" &amp;">many</int>
+                        <int name="x">2</int><str name="y">3</str></lst>
         </lst>
         <lst name="facet_pivot"><arr name="a,b">
           <lst><arr name="pivot"><lst><null name="value"/><int name="count">1</int></lst></arr>
@@ -330,7 +331,8 @@ def _summary_pages(pick: random.Random) -> list[dict]:
       <lst name="grouped">
         <lst name="a"><int name="matches">7</int><int name="ngroups">2</int><arr name="groups">
           <lst><null name="groupValue"/>
-               <result name="doclist" numFound="6"><doc><str name="id">k</str></doc><doc><int name="id">1</int></doc></result></lst>
+               <result name="doclist" numFound="6"><doc><str name="id">k</str></doc>
+               <doc><int name="id">1</int></doc></result></lst>
           <lst><str name="groupValue">v</str></lst>
         </arr></lst>
         <lst name="flat"><result name="doclist" numFound="9"/></lst>

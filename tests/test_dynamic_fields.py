@@ -85,7 +85,7 @@ def test_names_repeated_inside_a_value_spoil_nothing(spark):
     schema = [*SCHEMA, DeclaredField("title", "string"), DeclaredField("tags", "strings")]
     payloads = [
         '{"id":"a","title":{"x":1,"x":2}}',
-        r'{"id":"x", "title": {"y": {"x":1,"x":2}, "title": "inner"}, "tags": ["\"{:}", {"x":1,"x":{}}], "n": 4, "id": "b"}',
+        r'{"id":"x","title":{"y":{"x":1,"x":2},"title":"inner"},"tags":["\"{:}",{"x":1,"x":{}}],"n": 4,"id":"b"}',
         '{"id":"c","title":{"x":1,"x"}}',
     ]
     rows = read_field_maps(spark.createDataFrame(list(enumerate(payloads)), ["seq", "payload"]), schema)

@@ -132,8 +132,8 @@ def test_top_per_group_with_a_dominant_group(spark, limit):
 
 def test_a_large_limit_leaves_the_scan_its_tasks(spark):
     rows = spark.range(0, 10**9, numPartitions=100_000).withColumn("group", F.col("id") % 2)
-    for top in (ranking.page(rows, [F.desc("id")], 0, 10_000), ranking.top_per_group(rows, ["group"], [F.desc("id")], 1000)):
-        assert "Coalesce" not in plan_of(top)
+    assert "Coalesce" not in plan_of(ranking.page(rows, [F.desc("id")], 0, 10_000))
+    assert "Coalesce" not in plan_of(ranking.top_per_group(rows, ["group"], [F.desc("id")], 1000))
 
 
 def test_numbering_within_groups_of_any_size(spark):

@@ -59,7 +59,8 @@ def buckets(search, hits, names, above=()):
     counts = Counter(value for doc in hits for value in texts_of(doc, names[0])) if names else {}
     for value, count in kept_counts(search, counts):
         yield (*above, value), count
-        yield from buckets(search, [doc for doc in hits if value in texts_of(doc, names[0])], names[1:], (*above, value))
+        members = [doc for doc in hits if value in texts_of(doc, names[0])]
+        yield from buckets(search, members, names[1:], (*above, value))
 
 
 def figures(hits, name):
@@ -88,17 +89,20 @@ def summary_of(search, hits, docs):
             yield "group", name, path, len(members), *NO_FIGURES, [doc["id"] for doc in kept]
         hits = [members[0] for members in groups.values()] if search["group_truncate"] else hits
     searched = [doc for doc in docs if not search["shards"] or doc["shard"] in search["shards"]]
+    prefix = search["facet_prefix"] or ""
     for name in listed(search, "facet_fields"):
         counts = Counter(value for doc in hits for value in texts_of(doc, name))
-        known = {value for doc in searched for value in texts_of(doc, name) if value.startswith(search["facet_prefix"] or "")}
+        known = {value for doc in searched for value in texts_of(doc, name) if value.startswith(prefix)}
         for value, count in kept_counts(search, {value: counts[value] for value in known}):
             yield "facet", name, [value], count, *NO_FIGURES, None
     for pivot in listed(search, "facet_pivots"):
         for path, count in buckets(search, hits, pivot.split(",")):
             yield "pivot", pivot, path, count, *NO_FIGURES, None
-    parts = [((by, *key), own) for by in listed(search, "stats_facets") for key, own in split_by(hits, by).items() if key]
+    parts = [((), hits)]
+    for name in listed(search, "stats_facets"):
+        parts += [((name, *value), own) for value, own in split_by(hits, name).items() if value]
     for name in listed(search, "stats_fields"):
-        for path, own in [((), hits), *parts]:
+        for path, own in parts:
             yield "stats", name, path, *figures(own, name), None
 
 
@@ -110,14 +114,15 @@ def test_the_summaries_of_stored_searches(spark, data_dir, tmp_path):
         if hits is None or not is_valid(search, docs[0]):
             refused.append((key, True))
             continue
-        has_title = "title" in (search["field_list"] or ["title"])
+        shown = titles if "title" in (search["field_list"] or ["title"]) else {}
         for row in summary_of(search, hits, docs):
             expected.append((key, *row))
-            delivered += [(key, row[2], pos, titles[hit] if has_title else None) for pos, hit in enumerate(row[-1] or (), 1)]
+            delivered += [(key, row[2], pos, shown.get(hit)) for pos, hit in enumerate(row[-1] or (), 1)]
 
     assert_rows(saved_search_facets(spark, data_dir, str(tmp_path)), expected)
 
-    reasons, kept_hits = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("refused_searches", "grouped_hits"))
+    reasons = StoredTable(spark, f"{tmp_path}/refused_searches").read()
+    kept_hits = StoredTable(spark, f"{tmp_path}/grouped_hits").read()
     assert_rows(reasons.select("search_id", F.length("reason") > 0), refused)
     assert_rows(kept_hits.select("search_id", "path", "pos", "doc.title"), delivered)
 
@@ -142,12 +147,14 @@ def test_the_summaries_in_awkward_replies(spark, odd_dir, tmp_path):
         ("group", 1, "a", [None], 6, *NO_FIGURES, None, ["k", None]),
         ("group", 2, "a", ["v"], None, *NO_FIGURES, None, None),
     ]
-    assert_rows(read_response_facets(spark, odd_dir, str(tmp_path)), [(key, *entry) for key in (4, 5) for entry in entries])
+    expected = [(key, *entry) for key in (4, 5) for entry in entries]
+    assert_rows(read_response_facets(spark, odd_dir, str(tmp_path)), expected)
     set_aside = StoredTable(spark, f"{tmp_path}/response_summaries").beside(QUARANTINE).read()
     assert_rows(set_aside.select("response_id"), [(0,), (1,), (2,)])
 
 
 def test_every_bucket_and_group_of_the_sample_replies_is_listed(spark, sample_dir):
-    readable = "".join(row["payload"] for row in records(sample_dir, "summary_pages") if root_of(row["payload"], "response"))
+    payloads = [row["payload"] for row in records(sample_dir, "summary_pages")]
+    readable = "".join(payload for payload in payloads if root_of(payload, "response"))
     counts = dict(read_response_facets(spark, sample_dir).groupBy("section").count().collect())
     assert (counts["pivot"], counts["group"]) == (readable.count('<str name="field">'), readable.count('"groupValue"'))
