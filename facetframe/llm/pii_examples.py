@@ -41,9 +41,9 @@ PERSONAL_FORMATS = {
         "{(###) ###-####}",
         "{###-###-####}",
         "{###.###.####}",
-        "{## ## ## ## ##}",
+        "{0# ## ## ## ##}",
         "<call> {### ### ####}",
-        "<call>: {#### #######}",
+        "{0### #######}",
         "<call> {###-####}",
         "<call>: {##########}",
     ),
@@ -56,6 +56,7 @@ PERSONAL_FORMATS = {
     ),
     "account": (
         "{################}",
+        "{0###############}",
         "{#### #### #### ####}",
         "{####-####-####-####}",
         "{#### ###### #####}",
@@ -70,6 +71,8 @@ PERSONAL_FORMATS = {
 HARMLESS_FORMATS = (
     *("#", "##", "###", "####", "#####", "########", "##########", "#.#", "##.##", "#,###", "#,###,###", "## ###"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "##-##", "<W> ##, ####", "(####)"),
+    *("19##", "20##", "20##-##-##", "##.##.20##", "19##-20##", "20## 20## 20## 20##", "^^^ ####:20##", "#:#", "##:#"),
+    *("1# 2# 3# 4# 5#", "<n> <n> <n> <n> <n>", "0.###", "0#/0#/19##", "0#:0#"),
     *("$##.##", "##%", "[##]", "#.#.#", "v#.##.#", "#x#", "##<w>", "^^-###", "<n> <n> <n>", "<n>, <n>, <n>"),
     *("<count> #.#", "<Count> ########", "<count> ###-###", "ISBN ###-#-##-######-#", "<n> + <n> = <n>", "+<n>"),
     *("<W> <W>", "<W> <W> <W>", "^^^ <W> <W>", "^^ ^^-^^ #.#", "<n> <W>", "<n> <W> <W>", "<W>, <W> #.#"),
@@ -83,7 +86,7 @@ _FIELD = re.compile(r"<(\w+)>|[#^~]")
 _ALPHABETS = {"#": string.digits, "^": string.ascii_uppercase, "~": "0123456789abcdef"}
 
 
-def starter_examples(spark: SparkSession, count: int = 4_000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
     """A table of ``count`` made-up lines, each with the spans of its personal data."""
     generator = random.Random(seed)
     return spark.createDataFrame([made_up_line(generator) for _ in range(count)], SCHEMA)

@@ -1,8 +1,8 @@
 """Tokens and their word-shape features, computed for many texts at once.
 
 A token is a run of letters and digits, or any other single character that is not white space. Its shape tells
-which kinds of characters it has, how long it is and whether it touches the token before it. A few cue words have
-shapes of their own; no other word is ever looked at, so a model learns nothing of a language's vocabulary.
+which kinds of characters it has, how long it is and whether it touches the token before it. Years, numbers with a
+leading zero and a few cue words have shapes of their own. No other word is ever looked at.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ CUE_WORDS = {
 _LOWER, _UPPER, _DIGIT, _PAST_F, _MARK, _NEWLINE = (1 << bit for bit in range(6))
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
 _LONGEST_NUMBER, _LONGEST_WORD = 24, 2
-_MARK_SHAPES, _CUE_SHAPES = 1 << 10, 1 << 11
+_MARK_SHAPES, _CUE_SHAPES, _LEADING_ZERO, _YEAR_SHAPE = 1 << 10, 1 << 11, 1 << 12, 1 << 13
 _REACH = 2
 # Each feature joins the shapes of a stretch of tokens, given as its first offset from the token and its length.
 _STRETCHES = ((0, 0), (-2, 1), (-1, 1), (0, 1), (1, 1), (2, 1), (-1, 2), (0, 2), (-2, 3), (-1, 3), (0, 3), (-2, 5))
@@ -88,6 +88,10 @@ def _shapes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, held: np.nd
 
     marks = np.flatnonzero(held & _MARK)
     shapes[marks] = _MARK_SHAPES + np.minimum(codes[starts[marks]], 128)
+    numbers = np.flatnonzero(kinds == _DIGIT)
+    opening = 10 * codes[starts[numbers]] + codes[starts[numbers] + 1] - 11 * ord("0")
+    shapes[numbers[codes[starts[numbers]] == ord("0")]] += _LEADING_ZERO
+    shapes[numbers[(lengths[numbers] == 4) & np.isin(opening, (19, 20))]] = _YEAR_SHAPE
     folded = np.minimum(codes, 255).astype(np.uint8) | 0x20
     keys = eight_bytes_at(folded)[starts] & _KEY_MASKS.take(lengths, mode="clip")
     nearest = np.searchsorted(_CUE_KEYS[:-1], keys)
