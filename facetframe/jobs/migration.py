@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import UpdateFailed
-from facetframe.jobs.writing import stage_changes, stage_replacement
-from facetframe.operators.updates import PreparedUpdate, Update, latest_per_key
+from facetframe.jobs.writing import stage_change
+from facetframe.operators.updates import Update, latest_per_key, prepare_update, replacement
 from facetframe.plans.predicates import Query
 from facetframe.sources.store import Snapshot, StoredTable
 
@@ -40,11 +40,11 @@ def move_by_query(source: StoredTable, target: StoredTable, query: Query) -> Non
     The target is committed first. After a stop between the two commits the documents are in both
     collections, and the next run replaces them in the target and finishes the move.
     """
-    source_state = source.snapshot()
+    source_state, target_state = source.snapshot(), target.snapshot()
     origin = source.open(source_state)
-    removal, moving = PreparedUpdate(origin, Update(delete_queries=[query])), origin.where(query).docs
+    removal, moving = prepare_update(origin, Update(delete_queries=[query])), origin.where(query).docs
     if moving.isEmpty():
         return
-    arrived = stage_replacement(target, target.snapshot(), moving.select(origin.key), moving)
-    target.commit(arrived if origin.unique_key else arrived.with_roles(unique_key=False))
-    source.commit(stage_changes(source, source_state, removal.flagged))
+    arrival = replacement(target.open(target_state), moving.select(origin.key), moving)
+    target.commit(stage_change(target, target_state, replace(arrival, keeps_keys_unique=origin.unique_key)))
+    source.commit(stage_change(source, source_state, removal))

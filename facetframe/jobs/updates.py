@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetframe.jobs.writing import stage_changes, stage_replacement
+from facetframe.jobs.writing import stage_change
 from facetframe.operators import changelog
 from facetframe.operators.joins import any_of_table
-from facetframe.operators.updates import PreparedUpdate, Update
+from facetframe.operators.updates import Update, prepare_update, replacement
 from facetframe.plans.predicates import Query
 from facetframe.scratch import checkpoint
 from facetframe.sources.store import Snapshot, StoredTable
@@ -24,9 +24,7 @@ def commit_update(store: StoredTable, update: Update) -> Snapshot:
     Only the shards that lose a document are rewritten, and an unsharded collection only if it loses any.
     """
     before = store.snapshot()
-    prepared = PreparedUpdate(store.open(before), update)
-    staged = stage_changes(store, before, prepared.flagged, prepared.arriving, prepared.admitted)
-    return store.commit(staged.with_roles(unique_key=prepared.unique_key))
+    return store.commit(stage_change(store, before, prepare_update(store.open(before), update)))
 
 
 def replay_log(store: StoredTable, log: DataFrame) -> Snapshot:
@@ -57,7 +55,7 @@ def replay_log(store: StoredTable, log: DataFrame) -> Snapshot:
         winners = checkpoint(changelog.winners(_after(whole, applied), collection.key))
         docs = changelog.added_docs(changelog.entries_of(_after(whole, applied), winners), collection)
 
-    staged = stage_replacement(store, before, winners.select(collection.key), docs)
+    staged = stage_change(store, before, replacement(collection, winners.select(collection.key), docs))
     last_marker = max((seq for seq in (applied, new_marker) if seq is not None), default=None)
     # The collection's commit names the state of its journal, so the two can never be out of step.
     recorded = journal.commit(received)

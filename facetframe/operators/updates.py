@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,39 +46,55 @@ class Update:
         matching_any(self.delete_queries)
 
 
-class PreparedUpdate:
-    """An update that is ready to be applied to the parts of a collection: which documents leave, and what arrives.
+@dataclass(frozen=True, eq=False)
+class Change:
+    """What any kind of update comes down to: which documents leave a collection, and which arrive.
 
-    Stored documents go through a single join, against the replaced and the deleted keys together.
+    Attributes:
+        flagged: Returns the documents of any part of the collection with the boolean column ``LEAVES``.
+        arriving: The documents to add.
+        admitted: Returns those arrivals that stay, once they have all fields of the collection and their shard.
+        keeps_keys_unique: False if a key may afterwards have several documents.
     """
 
-    def __init__(self, collection: Collection, update: Update):
-        key, adds = collection.key, update.adds
-        keys = [] if update.delete_ids is None else [update.delete_ids]
-        if adds is not None and update.overwrite:
-            keys.append(adds.select(key))
-        self._by_key, self._survives = leaving_keys(collection, keys), ~matching_any(update.delete_queries)
-        self.arriving = None if adds is None else _arriving(collection.with_docs(require_key(adds, key)), update)
-        self.unique_key = collection.unique_key and (adds is None or update.overwrite)
+    flagged: Callable[[Collection], DataFrame]
+    arriving: DataFrame | None = None
+    admitted: Callable[[Collection], DataFrame] = attrgetter("docs")
+    keeps_keys_unique: bool = True
+
+    def staying(self, part: Collection) -> DataFrame:
+        return self.flagged(part).where(~F.col(LEAVES)).drop(LEAVES)
+
 
-    def flagged(self, part: Collection) -> DataFrame:
-        """The stored documents of ``part``, with ``LEAVES`` true for those that are replaced or deleted."""
-        return self._by_key(part).withColumn(LEAVES, F.col(LEAVES) | ~self._survives.flag(part))
+def prepare_update(collection: Collection, update: Update) -> Change:
+    """The change that ``update`` makes. Replaced and deleted keys share one join with the stored documents."""
+    key, adds, survives = collection.key, update.adds, ~matching_any(update.delete_queries)
+    keys = [] if update.delete_ids is None else [update.delete_ids]
+    if adds is not None and update.overwrite:
+        keys.append(adds.select(key))
+    by_key = leaving_keys(collection, keys)
+    return Change(
+        flagged=lambda part: by_key(part).withColumn(LEAVES, F.col(LEAVES) | ~survives.flag(part)),
+        arriving=None if adds is None else _arriving(collection.with_docs(require_key(adds, key)), update),
+        admitted=lambda arrivals: arrivals.where(survives).docs,
+        keeps_keys_unique=adds is None or update.overwrite,
+    )
 
-    def admitted(self, arrivals: Collection) -> DataFrame:
-        """The arrivals that stay. A document that is added and deleted in the same batch is gone."""
-        return arrivals.where(self._survives).docs
+
+def replacement(collection: Collection, keys: DataFrame, docs: DataFrame) -> Change:
+    """The change by which ``docs`` stand in for all documents whose key is in the one-column table ``keys``."""
+    return Change(leaving_keys(collection, [keys]), docs)
 
 
 def apply_update(collection: Collection, update: Update) -> Collection:
-    """The collection after ``update``."""
-    prepared = PreparedUpdate(collection, update)
-    arriving = collection.docs.limit(0) if prepared.arriving is None else prepared.arriving
+    """The collection after ``update``. A document that is added and deleted in the same batch is gone."""
+    change = prepare_update(collection, update)
+    arriving = collection.docs.limit(0) if change.arriving is None else change.arriving
     # Both sides get all fields, because a delete query may name one that only the other side has.
     schema = merged(collection.docs.schema, arriving.schema)
     stored, arrivals = (collection.with_docs(conformed(docs, schema)) for docs in (collection.docs, arriving))
-    staying = prepared.flagged(stored).where(~F.col(LEAVES)).drop(LEAVES)
-    return replace(collection, docs=staying.unionByName(prepared.admitted(arrivals)), unique_key=prepared.unique_key)
+    docs = change.staying(stored).unionByName(change.admitted(arrivals))
+    return replace(collection, docs=docs, unique_key=collection.unique_key and change.keeps_keys_unique)
 
 
 def leaving_keys(collection: Collection, tables: Sequence[DataFrame]) -> Callable[[Collection], DataFrame]:
@@ -100,11 +117,6 @@ def delete_by_query(collection: Collection, *queries: Query) -> Collection:
     return collection.where(~matching_any(queries))
 
 
-def replace_keys(collection: Collection, keys: DataFrame, docs: DataFrame) -> Collection:
-    """Remove the documents with the given ``keys`` and put ``docs`` in."""
-    return collection.with_docs(delete_by_id(collection, keys).docs.unionByName(docs, allowMissingColumns=True))
-
-
 def matching_any(delete_queries: Sequence[Query]) -> Query:
     """The OR of delete queries. An empty one is refused: a forgotten clause must not wipe a collection."""
     if any(map(is_empty, delete_queries)):

@@ -26,7 +26,7 @@ def follow_commits(
     Changes and markers may arrive in any order: a late rollback withdraws published changes, and a late commit
     restores discarded ones. For that, all rows are kept in a journal, in blocks of about ``rows_per_block``
     consecutive rows, and the fates of the changes in ``key_buckets`` buckets by key. A batch reads the blocks around
-    its rows, the buckets of the keys that it decides, and the blocks of the documents that it publishes. Both
+    its rows, the blocks of the documents that it publishes, and only for late rows their keys' buckets. Both
     settings are fixed by the first batch.
     """
     journal, verdicts = (StoredTable(log.sparkSession, f"{live.path}/{name}") for name in ("journal", "verdicts"))
@@ -44,20 +44,23 @@ def follow_commits(
         block = F.call_function("div", F.col("seq"), F.lit(notes["block_width"]))
         bucket = key_bucket(key, notes["key_buckets"])
 
-        touched = dict(batch.groupBy(block).agg(F.bool_or(is_marker)).collect())
+        last_markers = dict(batch.groupBy(block).agg(F.max(F.when(is_marker, F.col("seq")))).collect())
+        touched = {number: seq is not None for number, seq in last_markers.items()}
         marked = sorted({*notes["marked_blocks"], *(number for number, has_marker in touched.items() if has_marker)})
         received = append_batch(journal, batch, bucket=block, onto=journal.resumed(notes.get("journal")))
         around = _blocks_around(touched, marked, sorted(map(int, received.shards())))
         decided = _decided_by(batch, journal.read(received.only_shards(around)), key)
 
         known = verdicts.resumed(notes.get("verdicts"))
-        earlier = read_buckets(verdicts, known, decided, bucket) if known.folders else decided.limit(0)
+        late = decided.where(F.col("seq") < F.lit(notes.get("last_marker")))
+        earlier = read_buckets(verdicts, known, late, bucket) if known.folders else decided.limit(0)
         winners = Lookup(_new_winners(earlier, decided, key), [key, "seq"])
         recorded = append_batch(verdicts, decided, bucket=bucket, onto=known)
 
         published = winners.join(read_buckets(journal, received, winners.table, block), "left_semi")
         withdrawn = winners.table.where(F.isnull("seq")).withColumn("op", F.lit(changelog.DELETE))
         notes |= {"journal": received.number, "verdicts": recorded.number, "marked_blocks": marked}
+        notes["last_marker"] = max({notes.get("last_marker"), *last_markers.values()} - {None}, default=None)
         live.merge(published.unionByName(withdrawn, allowMissingColumns=True), F.lit(received.number), **notes)
 
     return start(log, publish, live.path, pace)

@@ -10,17 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from facetframe.collection import Collection
 from facetframe.functions.values import holds
-from facetframe.jobs.writing import placed, stage_replacement
+from facetframe.jobs.writing import stage_change, with_change
 from facetframe.operators import changelog
 from facetframe.operators.joins import Lookup
-from facetframe.operators.updates import latest_per_key, replace_keys
+from facetframe.operators.updates import Change, latest_per_key, replacement
 from facetframe.sources.store import Snapshot, StoredTable
 from facetframe.streaming.runner import Pace, start
-from facetframe.streaming.sink import append_batch, key_bucket, read_buckets
+from facetframe.streaming.sink import FoldPolicy, append_batch, key_bucket, read_buckets
 
 PRECEDENCE = "_precedence"
 
-_MIN_FOLD_BYTES = 64 << 10
 _BASE_BYTES_PER_BUCKET = 256 << 20
 _MAX_BUCKETS = 1024
 
@@ -35,11 +34,11 @@ class LiveCollection:
     """
 
     def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.1):
-        self.path, self.fold_share = path, fold_share
+        self.path = path
         self.base = StoredTable(spark, f"{path}/base")
         self.changes = StoredTable(spark, f"{path}/changes")
         self._folded = StoredTable(spark, f"{path}/folded")
-        self._base_bytes: int | None = None
+        self._policy = FoldPolicy(self.base, fold_share)
 
     @property
     def key(self) -> str:
@@ -49,18 +48,15 @@ class LiveCollection:
         """The collection with every committed batch applied."""
         # In this order a fold that runs at the same time can only repeat changes, never hide them.
         changed, stored = self.changes.snapshot(), self.base.snapshot()
-        base = self.base.open(stored)
         if not changed.folders:
-            return base
-        latest = self._latest(changed)
-        added = placed(self.base, stored, changelog.added_docs(latest, base))
-        return replace_keys(base, latest.select(base.key), added.docs)
+            return self.base.open(stored)
+        return with_change(self.base, stored, self._as_change(changed, stored))
 
     def merge(self, changes: DataFrame, precedence: Column, **notes: Any) -> None:
         """Commit a batch of adds and deletes. For each key, the change with the highest ``precedence`` ever counts."""
         ranked = self._not_outranked(changes.withColumn(PRECEDENCE, precedence.cast("bigint")))
         merged = append_batch(self.changes, ranked, lambda rows: latest_per_key(rows, self.key, PRECEDENCE), **notes)
-        if self.changes.size(merged) > max(self.fold_share * self._size_of_base(), _MIN_FOLD_BYTES):
+        if self._policy.is_due(self.changes, merged):
             self.fold()
 
     def fold(self) -> None:
@@ -70,21 +66,17 @@ class LiveCollection:
             return
         traces, earlier = self.changes.read(changed).select(key, PRECEDENCE), self._folded.snapshot().notes
         highest = traces.agg(F.greatest(F.max(PRECEDENCE), F.lit(earlier.get("highest")))).first()[0]
-        buckets = earlier.get("buckets") or min(self._size_of_base() // _BASE_BYTES_PER_BUCKET + 1, _MAX_BUCKETS)
+        buckets = earlier.get("buckets") or min(self._policy.base_bytes // _BASE_BYTES_PER_BUCKET + 1, _MAX_BUCKETS)
         append_batch(self._folded, traces, bucket=key_bucket(key, buckets), highest=highest, buckets=buckets)
 
-        added = changelog.added_docs(self._latest(changed), self.base.open(stored))
-        self.base.commit(stage_replacement(self.base, stored, traces.select(key), added))
+        self.base.commit(stage_change(self.base, stored, self._as_change(changed, stored)))
         self.changes.commit(changed.emptied())
-        self._base_bytes = None
+        self._policy.folded()
 
-    def _size_of_base(self) -> int:
-        if self._base_bytes is None:
-            self._base_bytes = self.base.size(self.base.snapshot())
-        return self._base_bytes
-
-    def _latest(self, changed: Snapshot) -> DataFrame:
-        return latest_per_key(self.changes.read(changed), self.key, PRECEDENCE).drop(PRECEDENCE)
+    def _as_change(self, changed: Snapshot, stored: Snapshot) -> Change:
+        base, changes = self.base.open(stored), self.changes.read(changed)
+        latest = latest_per_key(changes, base.key, PRECEDENCE).drop(PRECEDENCE)
+        return replacement(base, changes.select(base.key), changelog.added_docs(latest, base))
 
     def _not_outranked(self, ranked: DataFrame) -> DataFrame:
         """The changes that no folded change outranks. Only late ones are looked up, and only in their buckets."""

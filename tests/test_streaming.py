@@ -102,7 +102,7 @@ def test_late_older_changes_lose_also_after_merging_and_folding(inbox, initial,
 
 
 def test_a_stream_folds_by_itself_into_the_touched_shards_and_survives_a_stop(spark, inbox, live, monkeypatch):
-    monkeypatch.setattr("facetframe.streaming.live._MIN_FOLD_BYTES", 0)
+    monkeypatch.setattr(sink, "_MIN_FOLD_BYTES", 0)
     docs = spark.createDataFrame([("a", "s1"), ("b", "s1"), ("c", "s2")], "id string, shard string")
     untouched = live.base.create(Collection(docs), by_shard=True).only_shards(["s2"]).folders
     inbox.deliver((5, "delete", "a"), (6, "add", "b", "new"))
