@@ -27,8 +27,8 @@ from facetframe.operators.joins import Lookup
 from facetframe.scratch import checkpoint
 
 BITS = 64
-MAX_RADIUS = 7
-"""Each further bit of radius doubles the number of tables."""
+MAX_RADIUS = 4
+"""Each bit of radius doubles the number of masks. Beyond this, 64 bits are too few to split a crowded bucket."""
 
 _SEED = 42
 _HASHES_PER_STEP = 1 << 15
