@@ -142,7 +142,8 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
                 holders.add(element.parent)
     total = chars[elements[0]]
     whole_page = {element for element in elements if element.tag == "form" and chars[element] == total}
-    return with_main | whole_page | {element for element in with_headline if 2 * chars[element] > total}
+    leading = {element for element in with_headline if element.tag == "article" or 2 * chars[element] > total}
+    return with_main | whole_page | leading
 
 
 def _settings(elements: list[Element], wrappers: set[Element]) -> dict[Element, _Setting]:

@@ -40,6 +40,7 @@ LAYOUTS = {
     "named": """<div class=cookie-bar>{advert}</div><div id=topNav>{links}</div><div class="post has-comments">{title}
         {first}<div class=ad_slot>{advert}</div>{second}<form><label>Mail</label><input></form></div>
         <div class=sidebar><p>{advert}</p></div>""",
+    "tagged": "<article class='post tag-social'>{title}{first}{second}</article><div id=comments>{remarks}</div>",
     "commented": "<div class=content>{title}{first}{second}<div class=comment-list>{remarks}</div></div>{legal}",
     "anonymous": """<div>{links}</div><div><div>{title}{first}{second}{links}</div><div>{links}</div></div>
         <div>{legal}</div>""",
