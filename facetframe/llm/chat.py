@@ -98,7 +98,7 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """A row of ``key``, ``part``, ``status`` and ``segments`` per conversation and ``turns_per_part`` turn numbers.
+    """A row of ``key, part, n_parts, status, segments`` per conversation and ``turns_per_part`` turn numbers.
 
     Segments are structs of ``text`` and ``loss``; written one after the other, in the order of the parts, they are
     the conversation. ``status`` is the whole conversation's: ``complete``, ``unfinished`` or ``out_of_order``. All
@@ -121,6 +121,7 @@ def format_conversations(
     return parts.join(_verdicts(rows, template).hint("merge"), "place").select(
         F.col("place.conversation").alias(key),
         "place.part",
+        "n_parts",
         "status",
         F.when(F.col("is_first"), begun).otherwise(written).alias("segments"),
     )
@@ -129,10 +130,12 @@ def format_conversations(
 def whole_conversations(parts: DataFrame, *, key: str = "conv_id") -> DataFrame:
     """Join the parts into one row per conversation, with its ``status``, all its ``segments`` and its ``text``.
 
-    A conversation has to fit in a row for this. Train on the parts where one might not.
+    Only those of several parts are shuffled again. A conversation has to fit in a row for this, so train on the
+    parts where one might not.
     """
     ordered = F.sort_array(F.collect_list(F.struct("part", "segments")))
-    whole = parts.groupBy(quoted(key), "status").agg(F.flatten(ordered.segments).alias("segments"))
+    joined = parts.where(F.col("n_parts") > 1).groupBy(quoted(key), "status").agg(F.flatten(ordered.segments))
+    whole = parts.where(F.col("n_parts") == 1).select(quoted(key), "status", "segments").union(joined)
     return whole.withColumn("text", F.array_join("segments.text", ""))
 
 
@@ -188,7 +191,7 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
 
 
 def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For every part, its conversation's status and whether it comes first. A null state is the failed one."""
+    """For every part, its conversation's status and size and whether it comes first. A null state has failed."""
     states = list(template.transitions)
 
     def step(state: Column, role: Column) -> Column:
@@ -208,5 +211,5 @@ def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     is_final = last_state.isin([states.index(state) for state in template.final_states])
     status = F.when(last_state.isNull(), "out_of_order").when(is_final, "complete").otherwise("unfinished")
     judged = chains.select(status.alias("status"), F.col("runs.place").alias("places"))
-    placed = judged.select("status", F.posexplode("places").alias("index", "place"))
-    return placed.select("place", "status", (F.col("index") == 0).alias("is_first"))
+    placed = judged.select("status", F.size("places").alias("n_parts"), F.posexplode("places").alias("index", "place"))
+    return placed.select("place", "status", "n_parts", (F.col("index") == 0).alias("is_first"))

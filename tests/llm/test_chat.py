@@ -23,7 +23,7 @@ def test_segments_and_their_loss_flags(spark):
         ("</s>", False),
     ]
     formatted = format_conversations(turns)
-    assert_rows(formatted, [(1, 0, "complete", segments)])
+    assert_rows(formatted, [(1, 0, 1, "complete", segments)])
     assert "Python" not in plan_of(formatted)
 
 
