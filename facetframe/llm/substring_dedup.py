@@ -21,6 +21,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -156,17 +157,27 @@ def _other_windows(fresh: list[int] | None, length: int, window: int) -> list[tu
     return [(start, stop) for start, stop in zip(bounds[::2], bounds[1::2]) if start < stop]
 
 
-def _list_anchors(window: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, so that few texts at a time are copied into Python objects."""
     for batch in batches:
-        texts = batch["data"].to_pylist()
-        for part in slices_by_size(list(map(len, texts)), _TEXT_BYTES_PER_STEP):
-            cut = [
-                (np.full(len(phrases.anchors), row), *phrases)
-                for row in range(part.start, part.stop)
-                for phrases in cut_phrases(texts[row], 0, len(texts[row]) - window + 1, window, anchor_bytes)
-            ]
-            rows, anchors, starts, stops = map(np.concatenate, zip(*cut))
-            yield pa.record_batch([*batch.select(_TEXT).take(rows).columns, starts, stops, anchors], schema=_ANCHORS)
+        for part in slices_by_size(pc.binary_length(batch["data"]).to_numpy(), _TEXT_BYTES_PER_STEP):
+            yield batch[part]
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    for batch in _in_small_batches(batches):
+        yield from zip(*(batch[name].to_pylist() for name in names))
+
+
+def _list_anchors(window: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_small_batches(batches):
+        cut = [
+            (np.full(len(phrases.anchors), row), *phrases)
+            for row, text in enumerate(batch["data"].to_pylist())
+            for phrases in cut_phrases(text, 0, len(text) - window + 1, window, anchor_bytes)
+        ]
+        rows, anchors, starts, stops = map(np.concatenate, zip(*cut))
+        yield pa.record_batch([*batch.select(_TEXT).take(rows).columns, starts, stops, anchors], schema=_ANCHORS)
 
 
 def _merge_touching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,16 +199,15 @@ def _list_phrases(window: int, anchor_bytes: int, batches: Iterable[pa.RecordBat
         earliest.clear()
         return rows
 
-    for batch in batches:
-        for doc, variant, offset, text, fresh in zip(*(batch[name].to_pylist() for name in (*_PLACE, "data", "fresh"))):
-            for bounds in _other_windows(fresh, len(text), window):
-                for phrases in cut_phrases(text, *bounds, window, anchor_bytes):
-                    for anchor, start, stop in zip(*(column.tolist() for column in phrases)):
-                        data, entry = text[start : stop + window - 1], (doc, variant, offset + start, anchor)
-                        if entry < earliest.setdefault(data, entry):
-                            earliest[data] = entry
-                    if len(earliest) >= _PHRASES_PER_STEP:
-                        yield flush()
+    for doc, variant, offset, text, fresh in _rows_of(batches, *_PLACE, "data", "fresh"):
+        for bounds in _other_windows(fresh, len(text), window):
+            for phrases in cut_phrases(text, *bounds, window, anchor_bytes):
+                for anchor, start, stop in zip(*(column.tolist() for column in phrases)):
+                    data, entry = text[start : stop + window - 1], (doc, variant, offset + start, anchor)
+                    if entry < earliest.setdefault(data, entry):
+                        earliest[data] = entry
+                if len(earliest) >= _PHRASES_PER_STEP:
+                    yield flush()
     if earliest:
         yield flush()
 
