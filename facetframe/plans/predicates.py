@@ -285,6 +285,8 @@ def earnings(query: Query, worth: Callable[[Query], Column]) -> Column:
     always takes the largest part is folded as a list. The parts beside it have at most half the size of their parent,
     so only a logarithmic number of folds are ever nested.
     """
+    if isinstance(query, Complement):
+        return F.when(earnings(query.parts[0], worth).isNull(), 0.0)
     steps = []
     while isinstance(query, Compound):
         operation = F.lit(type(query).__name__).alias("operation")

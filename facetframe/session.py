@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and loops run the same plans again and again; the default cache forgets their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a clone of the session, which could otherwise reuse none of that code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Parsed payloads take many times their size in a Python worker.

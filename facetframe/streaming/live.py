@@ -54,8 +54,12 @@ class LiveCollection:
 
     def merge(self, changes: DataFrame, precedence: Column, **notes: Any) -> None:
         """Commit a batch of adds and deletes. For each key, the change with the highest ``precedence`` ever counts."""
-        ranked = self._not_outranked(changes.withColumn(PRECEDENCE, precedence.cast("bigint")))
-        merged = append_batch(self.changes, ranked, lambda rows: latest_per_key(rows, self.key, PRECEDENCE), **notes)
+
+        def winning(rows: DataFrame) -> DataFrame:
+            return latest_per_key(rows, self.key, PRECEDENCE).dropna(subset="op")
+
+        ranked = self._with_rivals(changes.withColumn(PRECEDENCE, precedence.cast("bigint")))
+        merged = append_batch(self.changes, ranked, winning, **notes)
         if self._policy.is_due(self.changes, merged):
             self.fold()
 
@@ -78,8 +82,8 @@ class LiveCollection:
         latest = latest_per_key(changes, base.key, PRECEDENCE).drop(PRECEDENCE)
         return replacement(base, changes.select(base.key), changelog.added_docs(latest, base))
 
-    def _not_outranked(self, ranked: DataFrame) -> DataFrame:
-        """The changes that no folded change outranks. Only late ones are looked up, and only in their buckets."""
+    def _with_rivals(self, ranked: DataFrame) -> DataFrame:
+        """Add, as rows without an ``op``, the folded changes that may outrank late ones, from just their buckets."""
         folded, key = self._folded.snapshot(), self.key
         if not folded.folders:
             return ranked
@@ -87,8 +91,7 @@ class LiveCollection:
         if not late.row_count:
             return ranked
         traces = read_buckets(self._folded, folded, late.table, key_bucket(key, folded.notes["buckets"]))
-        leading = Lookup(late.join(traces, "left_semi").groupBy(key).agg(F.max(PRECEDENCE).alias("_folded")), [key])
-        return leading.join(ranked, "left").where(~holds(F.col("_folded") >= F.col(PRECEDENCE))).drop("_folded")
+        return ranked.unionByName(late.join(traces, "left_semi"), allowMissingColumns=True)
 
 
 def follow_changes(log: DataFrame, live: LiveCollection, pace: Pace = Pace()) -> StreamingQuery:

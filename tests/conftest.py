@@ -19,8 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # Lets the sessions that streams clone share compiled code, which shortens the run.
-        "spark.sql.artifact.isolation.enabled": "false",
         # No result may depend on the session's zone, so the tests use one with an offset and a summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
