@@ -56,7 +56,9 @@ class LiveCollection:
         """Commit a batch of adds and deletes. For each key, the change with the highest ``precedence`` ever counts."""
 
         def winning(rows: DataFrame) -> DataFrame:
-            return latest_per_key(rows, self.key, PRECEDENCE).dropna(subset="op")
+            # A change beats its own trace, which a fold may have left just before it was stopped.
+            latest = latest_per_key(rows.withColumn("_rank", F.struct(PRECEDENCE, "op")), self.key, "_rank")
+            return latest.dropna(subset="op").drop("_rank")
 
         ranked = self._with_rivals(changes.withColumn(PRECEDENCE, precedence.cast("bigint")))
         merged = append_batch(self.changes, ranked, winning, **notes)

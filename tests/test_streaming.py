@@ -101,12 +101,14 @@ def test_late_older_changes_lose_also_after_merging_and_folding(inbox, initial,
         assert_rows(live.open().docs, expected)
 
 
-def test_a_stream_folds_by_itself_into_the_touched_shards_and_survives_a_stop(spark, inbox, live, monkeypatch):
+@pytest.mark.parametrize("commit", [2, 3])
+def test_a_stream_folds_by_itself_into_the_touched_shards_and_survives_a_stop(spark, inbox, live, monkeypatch, commit):
     monkeypatch.setattr(sink, "_MIN_FOLD_BYTES", 0)
+    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 2)
     docs = spark.createDataFrame([("a", "s1"), ("b", "s1"), ("c", "s2")], "id string, shard string")
     untouched = live.base.create(Collection(docs), by_shard=True).only_shards(["s2"]).folders
     inbox.deliver((5, "delete", "a"), (6, "add", "b", "new"))
-    with stopped_at_commit(3, after=True):
+    with stopped_at_commit(commit, after=True):
         follow_changes(inbox.stream, live, DRAIN).awaitTermination()
     inbox.deliver((4, "add", "a", "late"))
     follow_changes(inbox.stream, live, DRAIN).awaitTermination()
