@@ -63,6 +63,7 @@ PROSE_LABELLERS = (
     Labeller("stop_word_share", good=(0.12, 0.7), tolerated=(0.03, 0.85), from_words=40),
     Labeller("top_word_share", good=(0, 0.12), tolerated=(0, 0.25), from_words=30),
     Labeller("word_variety", good=(0.8, 1), tolerated=(0.72, 1), from_words=20),
+    Labeller("stutter_share", good=(0, 0.05), tolerated=(0, 0.3), from_words=10),
     Labeller("repeated_triple_share", good=(0, 0.15), tolerated=(0, 0.5), from_words=10),
     Labeller("duplicate_line_share", good=(0, 0.1), tolerated=(0, 0.4), from_words=20),
     Labeller("finished_line_share", good=(0.9, 1), tolerated=(0.4, 1), from_words=20),

@@ -53,6 +53,7 @@ class TextProfile:
             "top_word_share": int(self._word_counts.max(initial=0)) * per_word,
             # Unlike the plain share of distinct words, the ratio of logarithms hardly falls as a text grows.
             "word_variety": math.log(len(self._word_hashes) + 1) / math.log(max(len(words), 1) + 1),
+            "stutter_share": np.count_nonzero(hashes[1:] == hashes[:-1]) * per_word,
             "repeated_triple_share": np.count_nonzero(triples[1:] == triples[:-1]) * per_word,
             "duplicate_line_share": (len(lines) - len(set(lines))) * per_line,
             "finished_line_share": sum(line.endswith(_SENTENCE_ENDS) for line in lines) * per_line,
