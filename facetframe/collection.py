@@ -20,6 +20,9 @@ if TYPE_CHECKING:
 
 NO_VERSION = -1
 
+# Between these sizes a table is worth several cores, but may be one Parquet row group, which only one task can read.
+_SPREAD_BYTES = range(2 << 20, 128 << 20)
+
 
 @dataclass(frozen=True, eq=False)
 class Collection:
@@ -61,6 +64,12 @@ class Collection:
         names = list(dict.fromkeys(shards))
         return self.with_docs(self.docs.where(self.field(self.shard_field).equals_any(names))) if names else self
 
+    def spread(self) -> Collection:
+        """The same documents, for costly work on each. A table too small to be split is dealt out to all cores."""
+        if int(self.docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) not in _SPREAD_BYTES:
+            return self
+        return self.with_docs(self.docs.repartition(self.docs.sparkSession.sparkContext.defaultParallelism))
+
     def keeping(self, names: Iterable[str]) -> Collection:
         """Only the columns that hold the named fields or identify a document."""
         roots = dict.fromkeys(self._path(self.field(name).name)[0] for name in (*self.identity, *names))

@@ -93,8 +93,10 @@ class JsonObjects:
         retried = parsed.withColumn(_RETRIED, F.when(F.isnull(_PARSED), _parse_between_seals(self._source, ())))
         retried = retried.withColumn(_RETRIED, _sealed_object(F.col(_RETRIED), self._source).isNotNull())
         listed = retried.withColumn(_MEMBERS, F.when(F.col(_RETRIED), _members(self._source)))
-        fields = [_last_member(F.col(_MEMBERS), name).alias(name) for name in dict.fromkeys(names)]
-        rescued = F.when(F.isnotnull(_MEMBERS), F.struct(*fields, F.lit(None).cast("long").alias(_SEAL)))
+        members, distinct = F.col(_MEMBERS), list(dict.fromkeys(names))
+        listed = listed.withColumn(_MEMBERS, F.when(members.isNotNull(), _picked(members, distinct)))
+        fields = [members[place].alias(name) for place, name in enumerate(distinct)]
+        rescued = F.when(members.isNotNull(), F.struct(*fields, F.lit(None).cast("long").alias(_SEAL)))
         self.rows = listed.withColumn(_PARSED, F.coalesce(_PARSED, rescued)).drop(_MEMBERS)
 
     def is_object(self) -> Column:
@@ -127,15 +129,14 @@ def _sealed_object(parsed: Column, text: Column) -> Column:
 
 
 def _members(text: Column) -> Column:
-    """The names and values of a valid object, in turn. Every object in it is first rewritten to hold such a list."""
+    """The values and names of a valid object in turn, last first. Each object is rewritten to hold such a list."""
     for mark, replacement in ((":", ","), ("}", "]}"), ("{", '{"members":[')):
         up_to_mark = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"{mark}]++)*+)[{mark}]'
         text = F.regexp_replace(text, up_to_mark, f"$1{replacement}")
-    return F.try_variant_get(F.try_parse_json(text), "$.members", "array<variant>")
+    return F.reverse(F.try_variant_get(F.try_parse_json(text), "$.members", "array<variant>"))
 
 
-def _last_member(members: Column, name: str) -> Column:
-    def is_its_value(_: Column, place: Column) -> Column:
-        return (place % 2 == 1) & (F.get(members, place - 1).cast("string") == name)
-
-    return F.try_element_at(F.filter(members, is_its_value), F.lit(-1))
+def _picked(members: Column, names: Sequence[str]) -> Column:
+    """The first value in ``members`` for each of the ``names``."""
+    keys = F.transform(members, lambda member, place: F.when(place % 2 == 1, member.cast("string")))
+    return F.transform(F.lit(list(names)), lambda name: F.get(members, (F.array_position(keys, name) - 2).cast("int")))

@@ -48,7 +48,7 @@ def top_hits_per_query(
     tokenized once instead of twice.
     """
     ship_with_tasks(_postings, _merged, saturation)
-    texts = collection.docs.select(collection.key, collection.field(field).tokens().alias("_tokens"))
+    texts = collection.spread().docs.select(collection.key, collection.field(field).tokens().alias("_tokens"))
     asked = queries.withColumn("_query", F.array_join(F.sort_array(F.array_distinct(tokens(F.col(text)))), " "))
     distinct = checkpoint(asked.select("_query").where(F.col("_query") != "").distinct())
     parts = (distinct.agg(F.sum(F.size(F.split("_query", " ")))).first()[0] or 0) // QUERY_WORDS_PER_SCAN + 1

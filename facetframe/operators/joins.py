@@ -44,26 +44,26 @@ class Lookup:
     def _salted(self, rows: DataFrame, how: str) -> DataFrame:
         # Equal keys must get equal hashes, also where the two sides store them in different types.
         key_hash = F.xxhash64(*(quoted(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
-        hot_keys = F.broadcast(self._hot_keys(rows.select(key_hash.alias("_hash"))))
-        lanes = F.coalesce("_lanes", F.lit(1))
+        hot_keys = F.broadcast(self._hot_keys(rows.select(key_hash.alias("_salt_hash"))))
+        lanes = F.coalesce("_salt_lanes", F.lit(1))
 
         def with_lanes(side: DataFrame) -> DataFrame:
-            return side.join(hot_keys, key_hash == F.col("_hash"), "left")
+            return side.join(hot_keys, key_hash == F.col("_salt_hash"), "left")
 
         # A row's partition, unlike a random number, is the same when a lost task is run again.
-        left = with_lanes(rows).withColumn("_lane", F.spark_partition_id() % lanes)
-        right = with_lanes(self.table).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        left, right = left.drop("_hash", "_lanes"), right.drop("_hash", "_lanes")
+        left = with_lanes(rows).withColumn("_salt_lane", F.spark_partition_id() % lanes)
+        right = with_lanes(self.table).withColumn("_salt_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        left, right = left.drop("_salt_hash", "_salt_lanes"), right.drop("_salt_hash", "_salt_lanes")
         # The hint keeps Spark from broadcasting the table on the strength of a lower estimate.
-        return left.join(right.hint("merge"), [*self.keys, "_lane"], how).drop("_lane")
+        return left.join(right.hint("merge"), [*self.keys, "_salt_lane"], how).drop("_salt_lane")
 
     def _hot_keys(self, hashes: DataFrame) -> DataFrame:
         """How many tasks each frequent key needs. The sample only steers the layout, never the result."""
         rows_per_task = self._setting(ROWS_PER_TASK)
         fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
-        lanes = F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_lanes")
-        frequent = hashes.sample(fraction, seed=0).groupBy("_hash").agg(lanes).where(F.col("_lanes") > 1)
-        return checkpoint(frequent.orderBy(F.desc("_lanes")).limit(_MAX_HOT_KEYS))
+        lanes = F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salt_lanes")
+        frequent = hashes.sample(fraction, seed=0).groupBy("_salt_hash").agg(lanes).where(F.col("_salt_lanes") > 1)
+        return checkpoint(frequent.orderBy(F.desc("_salt_lanes")).limit(_MAX_HOT_KEYS))
 
     def _setting(self, name: str) -> int:
         return int(self.table.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -33,7 +33,7 @@ def matches(collection: Collection, queries: Mapping[Any, Query], label: str = "
 
 def count_matches(collection: Collection, queries: Mapping[int, Query]) -> DataFrame:
     """``search_id, num_found`` for every query, also for those without hits."""
-    hits = matches(collection, queries).select("search_id", F.lit(1).alias("_weight"))
+    hits = matches(collection.spread(), queries).select("search_id", F.lit(1).alias("_weight"))
     everyone = collection.docs.sparkSession.range(1).select(F.explode(long_array(list(queries))), F.lit(0))
     return hits.union(everyone).groupBy("search_id").agg(F.sum("_weight").alias("num_found"))
 
@@ -60,7 +60,7 @@ def with_searches(collection: Collection, queries: Sequence[Query]) -> Collectio
     """Every document, with the places of the queries that it matches as a list in the column ``SEARCH``."""
     verdicts = [F.when(query.condition(collection), place).otherwise(-1) for place, query in enumerate(queries)]
     places = F.array_remove(F.array(*verdicts).cast("array<int>"), -1)
-    return collection.with_docs(collection.docs.withColumn(SEARCH, places))
+    return collection.with_docs(collection.spread().docs.withColumn(SEARCH, places))
 
 
 def per_search(values: Iterable[Any], data_type: str = "bigint") -> Column:

@@ -127,7 +127,7 @@ class _Scorer:
         for name, word in self._slots:
             length, holds_word = F.size(self._tokens[name]), F.array_contains(self._tokens[name], word)
             per_word.append(_word_figures(F.count_if(length > 0), F.sum(length), F.count_if(holds_word)))
-        return self._tokenized(self._collection.docs).agg(F.array(*per_word).alias("_words"))
+        return self._tokenized(self._collection.spread().docs).agg(F.array(*per_word).alias("_words"))
 
     def _stored_statistics(self) -> DataFrame:
         def stored(figure: str, name: str, term: str) -> Column:

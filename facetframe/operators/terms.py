@@ -46,7 +46,7 @@ def spelling_suggestions(
     although the words are never compared pair by pair. Words that lose the same places to give the same key are
     equally close by way of that key, so only the ``limit`` most frequent of them can place, and only they are paired.
     """
-    words = collection.docs.select(F.explode(collection.field(field).facet_values()).alias("suggestion"))
+    words = collection.spread().docs.select(F.explode(collection.field(field).facet_values()).alias("suggestion"))
     dictionary = checkpoint(words.groupBy("suggestion").agg(F.count("*").alias("doc_count")))
     typed_words = typed.toDF("text").select(F.explode(tokens(F.col("text"))).alias("unknown_term")).distinct()
     unknown = typed_words.join(dictionary, F.col("unknown_term") == F.col("suggestion"), "left_anti")
@@ -99,7 +99,7 @@ def highlight(
 def _counted_terms(collection: Collection, fields: Sequence[str]) -> DataFrame:
     """In a text's sorted tokens the first of each run stands for the document, so no document key is shuffled."""
     by_name = [part for name in fields for part in (F.lit(name), F.sort_array(collection.field(name).tokens()))]
-    per_field = collection.docs.select(F.stack(F.lit(len(fields)), *by_name).alias("field_name", "_sorted"))
+    per_field = collection.spread().docs.select(F.stack(F.lit(len(fields)), *by_name).alias("field_name", "_sorted"))
     per_token = per_field.select("*", F.posexplode("_sorted").alias("_at", "term"))
     starts_run = ~F.col("term").eqNullSafe(F.get("_sorted", F.col("_at") - 1))
     return per_token.groupBy("field_name", "term").agg(

@@ -1,11 +1,13 @@
 """The shapes of physical plans that matter on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from facetframe.queries import ready_made
-from tests.compare import plan_of
+from facetframe.queries.relevance import RANK_RELEVANCE_SQL
+from tests.compare import assert_matches_sql, plan_of
 
 
 @pytest.fixture
@@ -79,6 +81,12 @@ def test_a_page_needs_no_full_sort(plan, name):
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
 
 
+def test_a_table_of_one_row_group_is_tokenized_on_all_cores(spark, sample_dir):
+    larger_dir, query = str(Path(sample_dir).with_name("sf0.1")), ready_made()["rank_relevance"]
+    assert plan_of(query(spark, larger_dir)).count("RoundRobinPartitioning") == 1
+    assert_matches_sql(query(spark, larger_dir), RANK_RELEVANCE_SQL, larger_dir)
+
+
 def test_json_is_parsed_once_for_all_typed_reads(plan):
     text = plan("field_as")
     # The second parse only looks at the texts that the first one could not read.
