@@ -2,7 +2,7 @@
 
 The index is the run-compressed Burrows-Wheeler transform with suffix-array samples at its run ends (Gagie, Navarro
 and Prezza, *Fully functional suffix trees and optimal text searching in BWT-runs bounded space*, 2020). Once built
-it keeps neither the texts nor their suffix array, only a few numbers per run and per text.
+it keeps neither the texts nor their suffix array, only a few numbers per run and per text, and two bits per row.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ class RunLengthIndex:
         order, row_of = suffix_array(symbols)
 
         transform = symbols[order - 1]
-        self._run_starts = np.flatnonzero(begins_run(transform))
+        starts_run = begins_run(transform)
+        self._run_starts, self._run_marks = np.flatnonzero(starts_run), _RankedBits(starts_run)
         run_lengths = np.diff(self._run_starts, append=len(symbols))
         # Stepping back one byte moves every run as a whole, to where it comes when the runs are sorted by symbol.
         by_symbol = np.argsort(transform[self._run_starts], kind="stable")
@@ -73,7 +74,7 @@ class RunLengthIndex:
         )
         lengths = np.zeros_like(rows)
         for unfinished in len(rows) - np.cumsum(np.bincount(self.text_lengths))[:-1]:
-            runs = np.searchsorted(self._run_starts, rows[:unfinished], side="right") - 1
+            runs = self._run_marks.count_through(rows[:unfinished]) - 1
             depths = rows[:unfinished] - self._run_starts[runs]
             lengths = np.where(depths, lengths[:unfinished] + 1, self._sampled_lengths[runs])
             sources = np.where(depths, sources[:unfinished], self._sampled_ends[runs]) - 1
@@ -82,11 +83,11 @@ class RunLengthIndex:
 
     def repeats(self, length: int) -> np.ndarray:
         """The positions, some more than once, whose next ``length`` bytes also start at a smaller position."""
-        found = [np.empty((3, 0), np.int64)]
+        found = [(np.empty(0, np.int64),) * 3]
         for matches in self.matching_statistics():
             long = np.flatnonzero(matches.lengths >= length)
-            found.append(np.stack([matches.rows[long], matches.positions[long], matches.sources[long]]))
-        found = np.concatenate(found, axis=1)
+            found.append((matches.rows[long], matches.positions[long], matches.sources[long]))
+        found = np.stack([np.concatenate(column) for column in zip(*found)])
         rows, positions, sources = found[:, np.argsort(found[0])]
         # All occurrences of one string fill consecutive rows, each matching the one above it.
         firsts = np.flatnonzero(begins_run(rows - np.arange(len(rows))))
@@ -118,6 +119,19 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, row_of
 
 
+class _RankedBits:
+    """A bit vector that tells in constant time how many of its bits are set up to a place."""
+
+    def __init__(self, bits: np.ndarray):
+        self._words = np.packbits(np.pad(bits, (0, -len(bits) % 64)), bitorder="little").view("<u8")
+        counts = np.bitwise_count(self._words)
+        self._before = np.cumsum(counts, dtype=np.int64) - counts
+
+    def count_through(self, places: np.ndarray) -> np.ndarray:
+        words = places >> 6
+        return self._before[words] + np.bitwise_count(self._words[words] << (~places & 63).view(np.uint64))
+
+
 def _scattered(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     result = np.empty_like(values)
     result[places] = values
