@@ -1,7 +1,8 @@
 """Formatting conversations for training, from a declarative template and with built-in functions only.
 
-A finite-state machine over the roles judges the order of the turns. A long conversation is handled in parts: each
-part is run from every state, and only those few outcomes meet to be chained, so its texts never gather in one task.
+A finite-state machine over the roles judges the order of the turns. An ordinary conversation is shuffled once and
+judged where it is written. A long one is range-sorted and cut into parts: each part is run from every state, and
+only those few outcomes meet to be chained, so no task gathers more than a part.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import quoted
 from facetframe.llm.columns import text_of
+from facetframe.operators.joins import Lookup
+from facetframe.operators.ranking import ANY_DEPTH, top_per_group
 
 _LAST_TURN = 2**63 - 1
+_START = 0
 
 
 @dataclass(frozen=True)
@@ -98,32 +102,40 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """A row of ``key, part, n_parts, status, segments`` per conversation and ``turns_per_part`` turn numbers.
+    """A row of ``key, part, n_parts, status, segments`` per conversation and ``turns_per_part`` of its turns.
 
-    Segments are structs of ``text`` and ``loss``; written one after the other, in the order of the parts, they are
-    the conversation. ``status`` is the whole conversation's: ``complete``, ``unfinished`` or ``out_of_order``. All
-    are formatted, so filter on it as you see fit.
+    Segments are structs of ``text`` and ``loss``; written one after the other, from part 0 on, they are the
+    conversation. ``status`` is the whole conversation's: ``complete``, ``unfinished`` or ``out_of_order``. All are
+    formatted, so filter on it as you see fit.
 
-    Null texts and roles are empty, and an empty role is out of order. Null keys form one conversation. Null turn
-    numbers come last, ties are ordered by role and then text, and a repeated row is a further turn; rows that
-    share a turn number share a part. Texts of any length are kept whole. An empty table gives an empty one, and other
-    columns are ignored.
+    Null texts and roles are empty, and an empty role is out of order. Null keys form one conversation. Turn numbers
+    only give the order: null ones come last, ties are ordered by role and then text, and a repeated row is a further
+    turn. Texts of any length are kept whole. An empty table gives an empty one, and other columns are ignored.
     """
+    if turns_per_part < 2:
+        raise ValueError("a part needs room for two turns or more")
     number = F.coalesce(quoted(turn).cast("bigint"), F.lit(_LAST_TURN))
-    part = F.call_function("div", number, F.lit(turns_per_part))
     rows = turns.select(
-        F.struct(quoted(key).alias("conversation"), part.alias("part")).alias("place"),
+        # Inside a struct, a null key equals itself in a join.
+        F.struct(quoted(key).alias("id")).alias("conversation"),
         F.struct(number.alias("number"), text_of(role).alias("role"), text_of(text).alias("text")).alias("turn"),
     )
-    parts = rows.groupBy("place").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    long = Lookup(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part), ["conversation"])
+    if long.row_count:
+        longest = long.table.agg(F.max("count")).first()[0]
+        divided = _in_parts(long.join(rows, "left_semi"), template, turns_per_part, longest)
+        parts = _in_one_part(long.join(rows, "left_anti"), template).unionByName(divided)
+    else:
+        parts = _in_one_part(rows, template)
+
     written = F.flatten(F.transform("turns", lambda one: _segments(one, template)))
     begun = F.array_prepend(written, _segment(F.lit(template.beginning), False))
-    return parts.join(_verdicts(rows, template).hint("merge"), "place").select(
-        F.col("place.conversation").alias(key),
-        "place.part",
+    return parts.select(
+        F.col("conversation.id").alias(key),
+        "part",
         "n_parts",
-        "status",
-        F.when(F.col("is_first"), begun).otherwise(written).alias("segments"),
+        _status(F.col("state"), template).alias("status"),
+        F.when(F.col("part") == 0, begun).otherwise(written).alias("segments"),
     )
 
 
@@ -190,8 +202,42 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
     return F.coalesce(*known, written(other, named))
 
 
-def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For every part, its conversation's status and size and whether it comes first. A null state has failed."""
+def _in_one_part(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per conversation its ``turns`` in order, and the ``state`` that they lead to."""
+    gathered = rows.groupBy("conversation").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    state = _state_after(F.col("turns.role"), F.lit(_START), template)
+    return gathered.withColumns({"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint"), "state": state})
+
+
+def _in_parts(rows: DataFrame, template: ChatTemplate, size: int, longest: int) -> DataFrame:
+    """Per conversation and ``size`` of its turns, those ``turns`` and the ``state`` that all of them lead to."""
+
+    def part_of(place: Column) -> Column:
+        return F.call_function("div", place, F.lit(size)).alias("part")
+
+    def in_order(order: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(order, F.col(value).alias("value")))).value.alias("steps")
+
+    def chained(state: Column) -> Column:
+        return F.aggregate("steps", state, lambda reached, outcomes: F.get(outcomes, reached))
+
+    numbered = top_per_group(rows, ["conversation"], [F.col("turn")], ANY_DEPTH, "place")
+    by_part = numbered.groupBy("conversation", part_of(F.col("place") - 1))
+    states = F.lit(list(range(len(template.transitions))))
+    runs = by_part.agg(in_order("place", "turn.role")).withColumn("n_parts", F.lit(1))
+    runs = runs.withColumn("outcomes", F.transform(states, lambda state: _state_after(F.col("steps"), state, template)))
+    turns_per_run = size
+    while turns_per_run < longest:
+        neighbours = runs.groupBy("conversation", part_of(F.col("part")))
+        runs = neighbours.agg(in_order("part", "outcomes"), F.sum("n_parts").alias("n_parts"))
+        runs = runs.withColumn("outcomes", F.transform(states, chained))
+        turns_per_run *= size
+    verdicts = runs.select("conversation", "n_parts", F.get("outcomes", _START).alias("state"))
+    return Lookup(verdicts, ["conversation"]).join(by_part.agg(F.sort_array(F.collect_list("turn")).alias("turns")))
+
+
+def _state_after(roles: Column, first_state: Column, template: ChatTemplate) -> Column:
+    """Run the machine over ``roles``. States are numbered as the template lists them, and null has failed."""
     states = list(template.transitions)
 
     def step(state: Column, role: Column) -> Column:
@@ -202,14 +248,9 @@ def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         )
         return F.coalesce(*moves, F.lit(None).cast("int"))
 
-    roles = F.sort_array(F.collect_list(F.struct("turn.number", "turn.role"))).role
-    outcomes = F.transform(F.lit(list(range(len(states)))), lambda state: F.aggregate("roles", state, step))
-    runs = rows.groupBy("place").agg(roles.alias("roles")).select("place", outcomes.alias("outcomes"))
-    chains = runs.groupBy("place.conversation").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("runs"))
-
-    last_state = F.aggregate("runs", F.lit(0), lambda state, run: F.get(run.outcomes, state))
-    is_final = last_state.isin([states.index(state) for state in template.final_states])
-    status = F.when(last_state.isNull(), "out_of_order").when(is_final, "complete").otherwise("unfinished")
-    judged = chains.select(status.alias("status"), F.col("runs.place").alias("places"))
-    placed = judged.select("status", F.size("places").alias("n_parts"), F.posexplode("places").alias("index", "place"))
-    return placed.select("place", "status", "n_parts", (F.col("index") == 0).alias("is_first"))
+    return F.aggregate(roles, first_state, step)
+
+
+def _status(last_state: Column, template: ChatTemplate) -> Column:
+    names = ["complete" if state in template.final_states else "unfinished" for state in template.transitions]
+    return F.coalesce(F.get(F.lit(names), last_state), F.lit("out_of_order"))

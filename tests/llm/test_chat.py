@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetframe.llm.chat import INSTRUCT, RoleFormat, format_conversations, loss_text, read_turns, whole_conversations
+from facetframe.llm.queries import read_table
 from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import frame
 
@@ -82,6 +83,21 @@ def test_awkward_rows(spark):
     assert format_conversations(frame(spark, [], TURNS)).collect() == []
 
 
+@pytest.mark.parametrize("number", [lambda place: None, lambda place: place // 25, lambda place: place * 10**12])
+def test_parts_are_full_and_bounded_whatever_the_turn_numbers(spark, no_broadcasts, number):
+    rows = [(None, number(place), "user", f"{place // 12}") for place in range(50)]
+    parts = format_conversations(frame(spark, [*rows[::-1], (1, 0, "user", "hi")], TURNS), turns_per_part=8)
+    texts = ["".join(f"[INST]{row[-1]}[/INST]" for row in rows[start : start + 8]) for start in range(0, 50, 8)]
+    expected = [(None, part, 7, "out_of_order", text if part else f"<s>{text}") for part, text in enumerate(texts)]
+    written = parts.withColumn("segments", F.array_join("segments.text", ""))
+    assert_rows(written, [*expected, (1, 0, 1, "unfinished", "<s>[INST]hi[/INST]")])
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, sample_dir):
+    plan = plan_of(whole_conversations(format_conversations(read_table(spark, sample_dir, "conversations"))))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1 and "Join" not in plan
+
+
 def test_another_template_can_train_on_the_closing_marker(spark):
     template = replace(
         INSTRUCT,
