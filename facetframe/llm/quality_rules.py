@@ -121,21 +121,31 @@ def _trails_off(line: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Windows are compared by their 64-bit hashes, and only the texts that have two equal ones are sorted.
+    Only the texts in which two windows have equal hashes are sorted, and only those windows are compared as words.
     """
 
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(REPEAT_WINDOW)]
+
     def hashed(start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + offset) for offset in range(REPEAT_WINDOW)))
+        return F.xxhash64(*window_at(start))
+
+    def spelled(start: Column) -> Column:
+        return _placed(F.concat_ws(" ", *window_at(start)), start)
 
     def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = let(F.sort_array(placed), _starts_of_equal_neighbours)
+        suspects = let(F.sort_array(F.transform(windows, _placed)), _starts_of_equal_neighbours)
+        starts = let(F.sort_array(F.transform(suspects, spelled)), _starts_of_equal_neighbours)
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(starts, _words_under))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
 
 
+def _placed(window: Column, start: Column) -> Column:
+    return F.struct(window.alias("window"), start.alias("start"))
+
+
 def _starts_of_equal_neighbours(ordered: Column) -> Column:
     def has_twin(entry: Column, index: Column) -> Column:
         return (entry.window == F.get(ordered, index - 1).window) | (entry.window == F.get(ordered, index + 1).window)

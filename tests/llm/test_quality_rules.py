@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from facetframe.llm.quality_rules import Rule, apply_rules
 from facetframe.llm.queries import quality_rule_verdicts
@@ -27,6 +28,13 @@ def test_counts_agree_with_brute_force(spark, corpus_dir):
     assert_rows(quality_rule_verdicts(spark, corpus_dir).drop("kept", "failed_rules"), expected)
 
 
+def test_windows_with_equal_hashes_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *rest: F.length(first))
+    texts = [prose(0, 80), f"{prose(1, 12)} {prose(2, 30)} {prose(1, 12)}", "ab c d e f . a bc d e f"]
+    judged = apply_rules(frame(spark, list(enumerate(texts))))
+    assert_rows(judged.select("doc_id", "n_repeat_words"), [(0, 0), (1, 24), (2, 0)])
+
+
 def test_junk_goes_and_clean_documents_stay(spark, sample_dir):
     verdicts = {row.doc_id: row for row in quality_rule_verdicts(spark, sample_dir).collect()}
     assert not any(row.kept and row.base_failed for row in verdicts.values())
