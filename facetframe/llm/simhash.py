@@ -31,6 +31,7 @@ MAX_RADIUS = 4
 """Each bit of radius doubles the number of masks. Beyond this, 64 bits are too few to split a crowded bucket."""
 
 _SEED = 42
+_CROWDED_BUCKET = 1024
 _HASHES_PER_STEP = 1 << 15
 _COMPARISONS_PER_STEP = 1 << 20
 # Where its mask leaves out no more bits than this, a bucket has room for only 32,768 fingerprints.
@@ -42,7 +43,7 @@ def near_duplicate_groups(
     *,
     shingle_words: int = 3,
     radius: int = 3,
-    crowded_bucket: int = 1024,
+    crowded_bucket: int = _CROWDED_BUCKET,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -55,16 +56,7 @@ def near_duplicate_groups(
     Repeated rows each get their row, and rows are never linked by sharing a key. A null key links but names no
     component. An empty table gives an empty one, and other columns are ignored.
     """
-    if shingle_words < 1 or not 0 <= radius <= MAX_RADIUS:
-        raise ValueError(f"shingles need a word or more, and the radius must be from 0 to {MAX_RADIUS}")
-    prints = checkpoint(docs.select(quoted(key).alias("id"), _fingerprints(text, shingle_words).alias("node")))
-    nodes = checkpoint(prints.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    roots = Lookup(connected_components(close_links(nodes.select("node"), radius, crowded_bucket)), ["node"])
-
-    grouped = roots.join(nodes, "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
-    grouped = grouped.withColumn("root", F.coalesce("root", "node"))
-    names = Lookup(grouped.groupBy("root").agg(F.min("id").alias("first_id")), ["root"])
-    named = Lookup(names.join(grouped).select("node", "first_id"), ["node"]).join(prints, "left")
+    named = _with_first_ids(docs, quoted(key), text, shingle_words, radius, crowded_bucket)
     return named.select(
         F.col("id").alias(key), F.col("node").alias("fingerprint"), F.coalesce("first_id", "id").alias("component_id")
     )
@@ -73,21 +65,25 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep of each group of :func:`near_duplicate_groups` the document with the least key, with all its columns.
+    """Keep exactly one row of each group of :func:`near_duplicate_groups`, that with the least key, as it is.
 
-    Rows that share a key stay, once per distinct text, if one of them leads a group. Rows without a key all stay.
+    Keys may repeat or be null, and null ones come last. Rows of a group that share its least key are told apart by
+    a digest of the text, and then by a hash of the whole row. An empty table gives an empty one.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, radius=radius, key=key, text=text)
-    leads, count = unused_name(docs, "leads"), unused_name(docs, "count")
-    verdicts = groups.groupBy(quoted(key)).agg(
-        F.bool_or(quoted(key) == F.col("component_id")).alias(leads), F.count("*").alias(count)
-    )
-    exceptions = Lookup(verdicts.where(~F.col(leads) | (F.col(count) > 1)).drop(count), [key])
-    judged = exceptions.join(docs, "left")
-    kept = judged.where(F.col(leads).isNull())
-    if exceptions.table.where(leads).count():
-        kept = kept.union(judged.where(leads).dropDuplicates([key, text]))
-    return kept.drop(leads)
+    digest = F.unhex(F.md5(bytes_of(text)))
+    identity = F.struct(quoted(key).isNull().alias("is_last"), quoted(key).alias("key"), digest.alias("digest"))
+    members = _with_first_ids(docs, identity, text, shingle_words, radius, _CROWDED_BUCKET).dropna(subset="first_id")
+    verdicts = members.groupBy("id", (F.col("id") == F.col("first_id")).alias("leads")).count()
+
+    name, leads = unused_name(docs, "identity"), unused_name(docs, "leads")
+    exceptions = Lookup(verdicts.where(~F.col("leads") | (F.col("count") > 1)).drop("count").toDF(name, leads), [name])
+    judged = exceptions.join(docs.withColumn(name, identity), "left")
+    kept = judged.where(F.col(leads).isNull()).drop(name, leads)
+    if exceptions.table.where(leads).isEmpty():
+        return kept
+    row = F.struct(*map(quoted, docs.columns))
+    chosen = F.min_by(row, F.xxhash64(F.to_json(row, {"timeZone": "UTC"})))
+    return kept.union(judged.where(leads).groupBy(name).agg(chosen.alias("row")).select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -141,6 +137,22 @@ def close_links(fingerprints: DataFrame, radius: int, crowded_bucket: int) -> Da
     return shared.mapInArrow(partial(_link_members, radius), LINKS)
 
 
+def _with_first_ids(
+    docs: DataFrame, identity: Column, text: str, shingle_words: int, radius: int, crowded_bucket: int
+) -> DataFrame:
+    """Per row its ``id``, its fingerprint as ``node``, and unless it is alone its group's least id, ``first_id``."""
+    if shingle_words < 1 or not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"shingles need a word or more, and the radius must be from 0 to {MAX_RADIUS}")
+    prints = checkpoint(docs.select(identity.alias("id"), _fingerprints(text, shingle_words).alias("node")))
+    nodes = checkpoint(prints.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    roots = Lookup(connected_components(close_links(nodes.select("node"), radius, crowded_bucket)), ["node"])
+
+    grouped = roots.join(nodes, "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
+    grouped = grouped.withColumn("root", F.coalesce("root", "node"))
+    names = Lookup(grouped.groupBy("root").agg(F.min("id").alias("first_id")), ["root"])
+    return Lookup(names.join(grouped).select("node", "first_id"), ["node"]).join(prints, "left")
+
+
 def _fingerprints(text: str, shingle_words: int) -> Column:
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:

@@ -85,5 +85,19 @@ def test_one_document_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(docs), [(*row, "own", 7) for row in rows[2:6]])
 
 
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_one_row_of_each_group_stays_whatever_the_keys(spark, request, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("no_broadcasts")
+    texts = [prose(seed, 50) for seed in range(6)]
+    staying = [(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[4]), (3, texts[5])]
+    going = [(2, texts[0]), (None, texts[1]), *[(None, texts[3])] * 40, (None, texts[4].upper()), (3, texts[5].upper())]
+    docs = frame(spark, going + staying).selectExpr("*", "map('place', monotonically_increasing_id()) AS `a.row`")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept.selectExpr("doc_id", "lower(text)"), [(key, text.lower()) for key, text in staying])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).count() == 0
+    assert drop_near_duplicates(frame(spark, [])).count() == 0
