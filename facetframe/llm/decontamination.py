@@ -99,11 +99,13 @@ def _parts(items: Iterable[Item], window: int, max_states: int) -> Iterator[dict
         words = _normal_words(bytes(text))
         for start in range(max(len(words) - window + 1, min(len(words), 1))):
             pattern = _padded(words[start : start + window])
-            if part and states + len(pattern) > max_states:
+            # A window that is there already needs no new states, and a further id takes about the room of one.
+            needed = int(item_id not in part[pattern]) if pattern in part else len(pattern)
+            if part and states + needed > max_states:
                 yield part
-                part, states = defaultdict(set), 0
+                part, states, needed = defaultdict(set), 0, len(pattern)
             part[pattern].add(item_id)
-            states += len(pattern)
+            states += needed
     yield part
 
 

@@ -3,10 +3,10 @@
 import re
 from collections import defaultdict
 
-from facetframe.llm.decontamination import find_contamination
+from facetframe.llm.decontamination import _parts, find_contamination
 from facetframe.llm.queries import benchmark_contamination, read_table
 from tests.compare import assert_rows, plan_of, records, rows_of
-from tests.llm.corpus import ascii_lower, frame, sha256
+from tests.llm.corpus import ascii_lower, frame, prose, sha256
 
 ITEMS = "item_id bigint, text string"
 
@@ -55,6 +55,12 @@ def test_a_benchmark_too_large_for_one_automaton(spark, odd_corpus_dir):
     assert rows_of(find_contamination(docs, items, max_states=1000)) == rows_of(find_contamination(docs, items))
 
 
+def test_a_passage_that_many_items_share_takes_its_room_once():
+    items = [(str(number), prose(0, 13).encode()) for number in range(500)] * 3
+    (part,) = _parts(items, window=13, max_states=1000)
+    assert [len(ids) for ids in part.values()] == [500]
+
+
 def test_awkward_tables(spark):
     docs = frame(spark, [(None, "a b", "old", 7)] * 2, "doc_id bigint, text string, N_HIT string, _findings int")
     found = find_contamination(docs, frame(spark, [], ITEMS))
