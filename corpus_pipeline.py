@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Run
 it with ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
+
+Every stage reads texts of any length whole, passes further columns through whatever their names, and turns an empty
+table into an empty one.
 """
 
 from __future__ import annotations
@@ -23,29 +26,44 @@ from facetframe.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on these documents and drop those that it rejects, such as null and empty ones."""
+    """Train the quality classifier on these documents and drop those that it rejects.
+
+    Null and wordless texts go. Only the text counts, so repeated rows stay or go together.
+    """
     return score_quality(_wrapped(docs), train_quality_model(docs)).where("kept").select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, repeated rows included, keep the document with the smallest id."""
+    """Of each group of near duplicates, repeated rows included, keep exactly one: that with the smallest id.
+
+    Null ids come last, and a hash decides between equal ones. Null and wordless texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more lies in 13-word passages of the benchmark."""
+    """Drop the documents of which a twentieth or more lies in 13-word passages of the benchmark.
+
+    Null and wordless texts stay. Only the text counts, so repeated rows stay or go together.
+    """
     found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"), window=13, min_percent=5)
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters again. Every document stays."""
+    """Replace personal data by the name of its kind, and count ``n_chars`` again.
+
+    Every row stays, repeated ones too. A null text stays null and has a null count.
+    """
     redacted = redact_personal_data(docs, train_tagger(starter_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, shared among the sources by weight: a row per document and ``epoch`` that takes it."""
+    """As many words as came in, shared among the sources by weight: a row per document and ``epoch`` that takes it.
+
+    Null and wordless texts are never taken. A null source is a source, and repeated rows are taken together.
+    """
     sized = with_size_and_variety(_wrapped(docs, "doc_id", "source"))
     copies = repeat_copies(mix_sources(sized, cycling_weights(docs), max_epochs=3, quality="variety"))
     return copies.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
