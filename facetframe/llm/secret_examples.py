@@ -108,7 +108,7 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
         finding(True, "random", as_secret, pick([prose, remark], "end"), pick(_OTHER_PATHS, "path")),
         finding(True, "random", pick([as_secret, as_secret, "Authorization: Bearer "], "place")),
         finding(True, "password", pick([as_secret, as_secret, in_url], "place")),
-        finding(True, "issued", anywhere),
+        finding(True, "issued", pick([anywhere, anywhere, as_harmless], "kind of place")),
         finding(False, "random", as_harmless),
         finding(False, "random", pick([as_other, prose], "place")),
         finding(False, "random", as_secret, remark, pick(_SAMPLE_PATHS, "path")),

@@ -22,17 +22,6 @@ from facetframe.llm.columns import let, share, text_of
 CONTEXT_CHARS = 48
 """How much of the text on each side of a candidate the forest sees."""
 
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w+/=]{16,}+)*+(?:[\w+/=\s]{0,20}-----END [A-Z ]+-----)?"
-
-# What leads up to a candidate, and the candidate: a private key, a password in a URL, an assigned value, a long token.
-_CANDIDATES = (
-    ("", _KEY_BLOCK),
-    (r"://[^\s:/@]{1,64}+:", r"[^\s/@]{6,}+(?=@)"),
-    (r"[:=][ \t]{0,8}+[\"']", r"[^\s\"']{8,}+(?=[\"'])"),
-    (r"(?:=|: )[ \t]{0,8}+", r"[\w+/!@#$%^*~-]{8,}+(?:\.[\w-]{8,}+){0,2}={0,2}"),
-    ("", r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{8,}+){0,2}={0,2}"),
-)
-
 # How the credentials of well-known services, web tokens and private keys begin.
 ISSUER_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza")
 _KNOWN_START = rf"^(?:{'|'.join(ISSUER_PREFIXES)}|eyJ|-----BEGIN)"
@@ -56,7 +45,26 @@ _HARMLESS_WORDS = r"sha\d|md5|hash|checksum|digest|commit|revision|integrity|eta
 _EXAMPLE_WORDS = r"example(?!\.[a-z])|sample|dummy|fake|placeholder|your|change|replace|xxxx"
 _SAMPLE_PATHS = r"(?<![a-z])(?:tests?|spec|fixtures?|mocks?|examples?|samples?|docs?|readme|lock)(?![a-z])"
 _SETTINGS_PATHS = r"(?<![a-z])(?:env|config|settings|secrets?|credentials|properties|ya?ml|ini|pem)(?![a-z])"
+
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w+/=]{16,}+)*+(?:[\w+/=\s]{0,20}-----END [A-Z ]+-----)?"
+_URL_USER, _URL_PASSWORD = r"://[^\s:/@]{0,64}+:", r"[^\s/@]{6,}+(?=@)"
+_QUOTED, _BARE = r"[^\s\"']{8,}+(?=[\"'])", r"[\w+/!@#$%^*~-]{8,}+"
+# A token may go on after dots and end in padding, but an equals sign that assigns a value is no padding.
+_TOKEN_END = rf"(?:\.[\w-]{{8,}}+){{0,2}}(?:=(?![\"']{_QUOTED}|{_BARE})){{0,2}}"
+# A quoted address or command is not proposed whole if that would hide a credential inside it.
+_HOLDS_CREDENTIAL = rf"[^\s\"']*?(?:{_URL_USER}{_URL_PASSWORD}|(?i:{_SECRET_WORDS})\w{{0,16}}+={_BARE})"
+
+# What leads up to a candidate, and the candidate: a private key, a password in a URL, an assigned value, a long token.
+_CANDIDATES = (
+    ("", _KEY_BLOCK),
+    (_URL_USER, _URL_PASSWORD),
+    (r"[:=][ \t]{0,8}+[\"']", f"(?!{_HOLDS_CREDENTIAL}){_QUOTED}"),
+    (r"(?:=|: )[ \t]{0,8}+", _BARE + _TOKEN_END),
+    ("", r"(?<![\w+/-])[\w+/-]{20,}+" + _TOKEN_END),
+)
 _CUT = "\x00"
+# Every second piece of a cut text is a candidate of six characters or more, so this many pieces fill a context.
+_CONTEXT_PIECES = 2 * CONTEXT_CHARS // 6
 
 
 @dataclass(frozen=True)
@@ -136,19 +144,30 @@ def scan_secrets(
 
 
 def _between(pieces: Column) -> Column:
-    """From text and candidates in turn, each candidate with the text around it and how far it ends after the last."""
+    """From text and candidates in turn, each candidate with the text around it and how far it ends after the last.
 
-    def candidate(number: Column) -> Column:
-        before, value, after = (F.get(pieces, number + step) for step in (-1, 0, 1))
+    The context reaches across other candidates, because a long name is one too and says most about its value.
+    """
+    reach = F.lit(CONTEXT_CHARS)
+
+    def edges_of(piece: Column) -> Column:
+        return F.struct(F.left(piece, reach).alias("head"), F.right(piece, reach).alias("tail"))
+
+    def candidate(number: Column, edges: Column) -> Column:
+        count = F.least(number, F.lit(_CONTEXT_PIECES))
+        earlier, later = F.slice(edges, number - count + 1, count), F.slice(edges, number + 2, _CONTEXT_PIECES)
         return F.struct(
             number.alias("number"),
-            (F.length(before) + F.length(value)).alias("advance"),
-            value.alias("value"),
-            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
+            (F.length(F.get(pieces, number - 1)) + F.length(F.get(pieces, number))).alias("advance"),
+            F.get(pieces, number).alias("value"),
+            F.right(F.array_join(earlier.tail, ""), reach).alias("before"),
+            F.left(F.array_join(later.head, ""), reach).alias("after"),
         )
 
-    return F.when(F.size(pieces) > 1, F.transform(F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)), candidate))
+    def candidates(edges: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)), lambda number: candidate(number, edges))
+
+    return F.when(F.size(pieces) > 1, let(F.transform(pieces, edges_of), candidates))
 
 
 def _features() -> dict[str, Column]:
@@ -178,7 +197,7 @@ def _features() -> dict[str, Column]:
         "has_known_start": value.rlike(_KNOWN_START),
         "is_placeholder": F.lower(value).rlike(rf"{_EXAMPLE_WORDS}|^(?:\$?\{{|<).*[}}>]$"),
         "is_assigned": before.rlike(r"[:=]\s*[\"']?$"),
-        "is_in_url": before.rlike(r"://[^\s/]+:$"),
+        "is_in_url": before.rlike(f"{_URL_USER}$"),
         "named_as_secret": name.rlike(_SECRET_WORDS),
         "named_as_harmless": name.rlike(_HARMLESS_WORDS),
         "secret_words_near": F.regexp_count(around, F.lit(_SECRET_WORDS)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from facetframe.llm.queries import leaked_secrets
 from facetframe.llm.secret_examples import starter_findings
-from facetframe.llm.secret_scan import SecretForest, find_candidates, scan_secrets, train_forest
+from facetframe.llm.secret_scan import CONTEXT_CHARS, SecretForest, find_candidates, scan_secrets, train_forest
 from tests.compare import assert_rows, plan_of, records
 from tests.llm.corpus import frame, prose, sha256
 
@@ -50,6 +50,34 @@ def test_false_positives_are_removed(spark, forest):
     assert_rows(scan_secrets(docs, forest).drop("score"), expected)
 
 
+def test_a_long_name_or_an_enclosing_value_hides_no_secret(spark, forest):
+    password, key_id = f"{MIXED[:11]}-9", f"AKIA{MIXED[:16].upper()}"
+    secrets = [
+        (f'production_database_secret_token = "{HEX}"', HEX),
+        (f"PRODUCTION_DATABASE_PASSWORD={password}", password),
+        (f'PRODUCTION_DATABASE_PASSWORD="{password}"', password),
+        (f"environment: DB_PASSWORD={password}", password),
+        (f"STORAGE_ACCESS_KEY_ID={key_id}", key_id),
+        (f'DATABASE_URL="postgresql://app:{password}@db.internal/main"', password),
+        (f"cache at redis://:{password}@cache.internal", password),
+        (f'url = "https://maps.internal/v1?api_key={HEX}&zoom=3"', HEX),
+        (f"secret={MIXED}== afterwards", f"{MIXED}=="),
+    ]
+    harmless = [f'expected_artifact_checksum = "{HEX}"', f"LATEST_RELEASE_COMMIT_HASH={HEX}"]
+    docs = frame(spark, list(enumerate([*(text for text, _ in secrets), *harmless])))
+    expected = [(n, text.index(key), text.index(key) + len(key)) for n, (text, key) in enumerate(secrets)]
+    assert_rows(scan_secrets(docs, forest).select("doc_id", "start", "end"), expected)
+
+
+def test_the_context_is_the_text_around_a_candidate_however_crowded(spark):
+    text = f"😀 {HEX} é " + "".join(f"={HEX[n % 30 :][:8]}" for n in range(5000)) + f" {MIXED}"
+    found = find_candidates(frame(spark, [(1, text)])).collect()
+    assert len(found) == 5002
+    for row in found:
+        around = text[max(row.start - CONTEXT_CHARS, 0) : row.start], text[row.end : row.end + CONTEXT_CHARS]
+        assert (row.value, row.before, row.after) == (text[row.start : row.end], *around)
+
+
 def test_exactly_the_assigned_tokens_of_the_sample_are_found_without_python(spark, sample_dir):
     expected = [
         (doc["doc_id"], place + 9, place + 49)
