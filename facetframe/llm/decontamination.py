@@ -1,16 +1,21 @@
 """Finding benchmark passages in a corpus with one Aho-Corasick automaton.
 
 Benchmark items and documents are normalised alike: A-Z are lower-cased, and every run of other ASCII characters
-than letters and digits becomes one space. The automaton holds every window of every item, so a document is
-scanned once however many items there are, and no document is shuffled.
+than letters and digits becomes one space. A document is scanned once however many items there are, and no document
+is shuffled.
+
+Overlapping windows would put each word of an item into the automaton many times. Items are instead cut into tiles of
+half a window, of which every window contains a whole one. Where a tile is found, the windows around it are looked up.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -33,6 +38,15 @@ _NORMAL_FORM = bytes.maketrans(
 )
 _SPAN = pa.struct([(name, pa.int64()) for name in ("start", "end", "first_word", "n_words")])
 _FINDINGS = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))])
+# A window takes about the room of this many states, and each of its ids that of one more.
+_STATES_PER_WINDOW = 8
+
+
+class _Part(NamedTuple):
+    """Each window with the ids that have it, and each tile with its offsets in such windows and their lengths."""
+
+    owners: dict[bytes, set[str]]
+    tiles: dict[bytes, set[tuple[int, int]]]
 
 
 def find_contamination(
@@ -54,8 +68,9 @@ def find_contamination(
     found, as sorted strings. ``spans`` are the runs of hit words, with ``start`` and exclusive ``end`` in code
     points of the original text.
 
-    An automaton has at most ``max_states`` states of some 50 bytes each. A benchmark that needs more is read
-    part by part, at the cost of one more pass over the corpus for each, with the same result.
+    An automaton and its windows take at most the room of ``max_states`` states of some 50 bytes each: by default
+    some 300,000 windows. A benchmark that needs more is read part by part, at the cost of one more pass over the
+    corpus for each, with the same result.
 
     Null and empty texts have no words, and such items match nothing. Texts of any length are scanned whole. Items
     that share an id count as one, and a null id reads as the empty string. Each row is judged by itself, so repeated
@@ -92,58 +107,83 @@ def _padded(words: list[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "
 
 
-def _parts(items: Iterable[Item], window: int, max_states: int) -> Iterator[dict[bytes, set[str]]]:
-    """The windows of all items with the ids that have them, in as few parts as the bound allows, and one at least."""
-    part, states = defaultdict(set), 0
+def _parts(items: Iterable[Item], window: int, max_states: int) -> Iterator[_Part]:
+    """The windows and tiles of all items, in as few parts as the bound allows, and one at least."""
+    part, states = _Part(defaultdict(set), defaultdict(set)), 0
     for item_id, text in items:
-        words = _normal_words(bytes(text))
-        for start in range(max(len(words) - window + 1, min(len(words), 1))):
-            pattern = _padded(words[start : start + window])
-            # A window that is there already needs no new states, and a further id takes about the room of one.
-            needed = int(item_id not in part[pattern]) if pattern in part else len(pattern)
-            if part and states + needed > max_states:
+        for pattern, tile, placement in _windows(_normal_words(bytes(text)), window):
+            if part.owners and states + _room_needed(part, item_id, pattern, tile) > max_states:
                 yield part
-                part, states, needed = defaultdict(set), 0, len(pattern)
-            part[pattern].add(item_id)
-            states += needed
+                part, states = _Part(defaultdict(set), defaultdict(set)), 0
+            states += _room_needed(part, item_id, pattern, tile)
+            part.owners[pattern].add(item_id)
+            part.tiles[tile].add(placement)
     yield part
 
 
-def _scan(windows: Broadcast, text: Column, earlier: Column) -> Column:
+def _windows(words: list[bytes], window: int) -> Iterator[tuple[bytes, bytes, tuple[int, int]]]:
+    """Each window of an item, the first whole tile in it, and in words that tile's offset and the window's length."""
+    if 0 < len(words) < window:
+        yield _padded(words), _padded(words), (0, len(words))
+    stride = (window + 1) // 2
+    for start in range(len(words) - window + 1):
+        own, offset = words[start : start + window], -start % stride
+        yield _padded(own), _padded(own[offset : offset + window - stride + 1]), (offset, window)
+
+
+def _room_needed(part: _Part, item_id: str, pattern: bytes, tile: bytes) -> int:
+    for_window = item_id not in part.owners[pattern] if pattern in part.owners else _STATES_PER_WINDOW + 1
+    return for_window + (0 if tile in part.tiles else len(tile))
+
+
+def _scan(part: Broadcast, text: Column, earlier: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan_for_windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        owners, tiles = part.value
         automaton = ahocorasick.Automaton()
-        for pattern, ids in windows.value.items():
-            automaton.add_word(pattern.decode("latin-1"), (pattern.count(b" ") - 1, frozenset(ids)))
+        for tile, placements in tiles.items():
+            automaton.add_word(tile.decode("latin-1"), (len(tile), placements))
         automaton.make_automaton()
         for texts, known in batches:
-            found = [_findings(automaton, text.as_py(), before) for text, before in zip(texts, known.to_pylist())]
-            yield pa.array(found, _FINDINGS)
+            rows = zip(texts, known.to_pylist())
+            yield pa.array([_findings(automaton, owners, text.as_py(), before) for text, before in rows], _FINDINGS)
 
     return scan_for_windows(text, earlier)
 
 
-def _findings(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
+def _occurrences(
+    automaton: ahocorasick.Automaton, owners: dict[bytes, set[str]], normal: bytes
+) -> Iterator[tuple[slice, bytes]]:
+    """Every occurrence of a window in a normalised text: which of the text's words it covers, and the window."""
+    spaces = None
+    for last, (size, placements) in automaton.iter(normal.decode("latin-1")) if len(automaton) else ():
+        spaces = spaces or np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" ")).tolist()
+        first_word = bisect_left(spaces, last - size + 1)
+        for offset, length in placements:
+            start, stop = first_word - offset, first_word - offset + length
+            if start >= 0 and stop < len(spaces) and (pattern := normal[spaces[start] : spaces[stop] + 1]) in owners:
+                yield slice(start, stop), pattern
+
+
+def _findings(
+    automaton: ahocorasick.Automaton, owners: dict[bytes, set[str]], text: bytes, earlier: dict | None
+) -> dict:
     """What the automaton finds in a text, together with what the ``earlier`` parts of the benchmark found."""
     words = _normal_words(text)
-    normal = _padded(words)
     earlier = earlier or {"n_words": len(words), "items": [], "spans": []}
-    matches = list(automaton.iter(normal.decode("latin-1"))) if len(automaton) else []
-    if not matches:
+    is_hit, found = np.zeros(len(words), bool), set()
+    for covered, pattern in _occurrences(automaton, owners, _padded(words)):
+        is_hit[covered] = True
+        found.add(pattern)
+    if not found:
         return earlier
 
-    is_hit = np.zeros(len(words), bool)
     for span in earlier["spans"]:
         is_hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-    spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" "))
-    words_passed = np.searchsorted(spaces, [last for last, _ in matches]).tolist()
-    for stop, (_, (length, _)) in zip(words_passed, matches):
-        is_hit[stop - length : stop] = True
-
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
     spans = [
         {"start": places[first][0], "end": places[stop - 1][1], "first_word": first, "n_words": stop - first}
         for first, stop in zip(*true_runs(is_hit))
     ]
-    items = set(earlier["items"]).union(*{ids for _, (_, ids) in matches})
+    items = set(earlier["items"]).union(*map(owners.get, found))
     return {"n_words": len(words), "items": sorted(items), "spans": spans}

@@ -1,8 +1,11 @@
 """Finding benchmark passages."""
 
+import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from facetframe.llm.decontamination import _parts, find_contamination
 from facetframe.llm.queries import benchmark_contamination, read_table
 from tests.compare import assert_rows, plan_of, records, rows_of
@@ -36,6 +39,32 @@ def test_findings_agree_with_brute_force(spark, corpus_dir):
     assert_rows(benchmark_contamination(spark, corpus_dir), expected)
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 8, 13])
+def test_tiles_miss_no_window_where_they_match_all_the_time(spark, window):
+    generator = random.Random(window)
+    items, docs = ([generator.choices("ab", k=generator.randint(0, 40)) for _ in range(n)] for n in (12, 200))
+
+    def expected(doc: list[str]) -> tuple[int, str]:
+        hit, ids = set(), set()
+        for number, item in enumerate(items):
+            length = min(window, len(item))
+            for start in range(len(doc) - length + 1 if item else 0):
+                if "".join(doc[start : start + length]) in "".join(item):
+                    hit.update(range(start, start + length))
+                    ids.add(str(number))
+        return len(hit), ",".join(sorted(ids))
+
+    doc_rows, item_rows = (list(enumerate(map(" ".join, texts))) for texts in (docs, items))
+    found = find_contamination(frame(spark, doc_rows), frame(spark, item_rows, ITEMS), window=window).collect()
+    assert [(row.n_hit, ",".join(row["items"])) for row in sorted(found)] == list(map(expected, docs))
+
+
+def test_the_automaton_holds_each_word_of_an_item_once():
+    text = prose(0, 2000).encode()
+    (part,) = _parts([("1", text)], window=13, max_states=40_000)
+    assert len(part.owners) == 2000 - 12 and sum(len(tile.split()) for tile in part.tiles) <= 2000
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "😀 Né: WHAT is -- two\tplus two? Not fourteen but... Four!"
     items = frame(spark, [(None, "What is two plus two", "four")], "item_id bigint, question string, answer string")
@@ -52,13 +81,15 @@ def test_a_twentieth_of_the_words_is_enough(spark):
 
 def test_a_benchmark_too_large_for_one_automaton(spark, odd_corpus_dir):
     docs, items = (read_table(spark, odd_corpus_dir, name) for name in ("documents", "benchmark"))
-    assert rows_of(find_contamination(docs, items, max_states=1000)) == rows_of(find_contamination(docs, items))
+    listed = [(str(item.item_id), (item.text or "").encode()) for item in items.collect()]
+    assert len(list(_parts(listed, window=13, max_states=200))) > 2
+    assert rows_of(find_contamination(docs, items, max_states=200)) == rows_of(find_contamination(docs, items))
 
 
 def test_a_passage_that_many_items_share_takes_its_room_once():
     items = [(str(number), prose(0, 13).encode()) for number in range(500)] * 3
     (part,) = _parts(items, window=13, max_states=1000)
-    assert [len(ids) for ids in part.values()] == [500]
+    assert [len(ids) for ids in part.owners.values()] == [500]
 
 
 def test_awkward_tables(spark):
