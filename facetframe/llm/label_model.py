@@ -36,15 +36,20 @@ class LabelModel:
         return sigmoid(prior + (votes == GOOD) @ praise + (votes == BAD) @ objection)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Expectation-maximisation over the distinct rows of ``votes``, each seen ``counts`` times."""
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_accuracy_on_bad: float = 1.0) -> LabelModel:
+    """Expectation-maximisation over the distinct rows of ``votes``, each seen ``counts`` times.
+
+    Where one kind of junk outnumbers all others, the labellers that see it seem to catch everything bad, and their
+    praise then acquits the other kinds. A ``max_accuracy_on_bad`` below 1 bounds what any praise can be worth.
+    """
     is_good = np.where((votes == BAD).any(axis=1), 0.0, 1.0)
     for _ in range(_MAX_ITERATIONS):
         good, bad = counts * is_good, counts * (1 - is_good)
+        accuracy_on_bad = _accuracy(bad @ (votes == BAD), bad @ (votes == GOOD), _PRIOR_ON_BAD)
         model = LabelModel(
             good_share=(good.sum() + 2) / (counts.sum() + 3),
             accuracy_on_good=_accuracy(good @ (votes == GOOD), good @ (votes == BAD), _PRIOR_ON_GOOD),
-            accuracy_on_bad=_accuracy(bad @ (votes == BAD), bad @ (votes == GOOD), _PRIOR_ON_BAD),
+            accuracy_on_bad=np.minimum(accuracy_on_bad, max_accuracy_on_bad),
         )
         previous, is_good = is_good, model.posterior(votes)
         if np.allclose(is_good, previous, rtol=0, atol=_TOLERANCE):

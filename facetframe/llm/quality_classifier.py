@@ -84,17 +84,23 @@ def train_quality_model(
     *,
     text: str = "text",
     max_examples: int = 10_000,
+    max_accuracy_on_bad: float = 0.7,
     dimensions: int = 1 << 17,
     seed: int = 0,
 ) -> QualityModel:
     """Fit the label model on all of ``docs``, and the scorer on a sample of at most ``max_examples`` distinct texts.
 
+    No labeller is credited with catching more than ``max_accuracy_on_bad`` of all junk, so that a flood of one kind
+    does not make the other kinds look good.
+
     The sample is drawn by a hash of the text, so the model depends neither on ids nor on the partitioning, and a
     large group of copies is one example. Null and wordless texts teach nothing. Without any other text the model
     gives every document with a word the score 0.5.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"use from 1 to {MAX_LABELLERS} labellers")
+    if not 0 < max_accuracy_on_bad <= 1:
+        raise ValueError("max_accuracy_on_bad must be above 0 and at most 1")
 
     def votes_on(profile: TextProfile) -> list[int]:
         return [labeller.vote(profile) for labeller in labellers]
@@ -114,7 +120,7 @@ def train_quality_model(
     texts = docs.select(bytes_of(text).alias("text"))
     patterns = sorted(texts.groupBy(cast_votes("text")).agg(F.count("*"), F.approx_count_distinct("text")).collect())
     votes = np.array([pattern for pattern, _, _ in patterns], np.int8).reshape(-1, len(labellers))
-    label_model = fit_label_model(votes, np.array([count for _, count, _ in patterns], float))
+    label_model = fit_label_model(votes, np.array([count for _, count, _ in patterns], float), max_accuracy_on_bad)
 
     fraction = max_examples / max(sum(distinct for _, _, distinct in patterns), 1)
     drawn = texts.withColumn("draw", uniform(F.col("text"), seed=seed)).where(F.col("draw") < fraction).distinct()

@@ -30,6 +30,18 @@ def test_accuracy_on_hand_labels_that_training_never_sees(spark, sample_dir):
     assert np.mean([kept[label["doc_id"]] for label in labels if not label["quality"]]) <= 0.05
 
 
+def test_a_flood_of_one_kind_of_junk_acquits_no_other_kind(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    # Made-up spam, in near copies that are a third of all rows.
+    line = "CLICK, HERE, FOR THE BEST, CHEAP, WATCHES, ONLINE, TODAY, FRIENDS.\n"
+    flood = frame(spark, [(-n, f"{line * 12}OFFER {n}.") for n in range(1, docs.count() // 2)])
+    scored = score_quality(docs.union(flood), train_quality_model(docs.union(flood)))
+    kept, labels = dict(scored.select("doc_id", "kept").collect()), records(sample_dir, "labels")
+    assert not any(is_kept for doc_id, is_kept in kept.items() if doc_id < 0)
+    assert np.mean([kept[label["doc_id"]] for label in labels if label["quality"]]) >= 0.99
+    assert np.mean([kept[label["doc_id"]] for label in labels if not label["quality"]]) <= 0.05
+
+
 def test_a_sampled_model_is_repeatable_and_judges_unseen_texts(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     model, again = (train_quality_model(rows, max_examples=400) for rows in (docs, docs.repartition(3)))
