@@ -22,6 +22,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# An inline advert has no block of its own that could be judged, so it is left out while reading.
+_ADVERT_CLASS = re.compile(r"""\bclass=(?:["'](?:[\w-]++ ++)*?)?(?:ads?|adsbygoogle|advert(?:isement)?)(?![\w-])""")
 
 # The elements of HTML that break the flow of text, that have no content, and whose content is not read as text.
 _BLOCK_TAGS = frozenset(
@@ -113,6 +115,8 @@ class _Reader:
             self.elements.append(element := Element(tag, _attributes(body), element))
         elif body.endswith("/") and tag != "a":
             return
+        elif body and _ADVERT_CLASS.search(body):
+            is_hidden = True
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element, is_hidden or tag in _UNREAD_TAGS or _hides(body)))
 

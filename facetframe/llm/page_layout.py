@@ -21,13 +21,23 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 _HEADER_WORDS = frozenset(("head", "header"))
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+# Furniture that may enclose the content, as a frame of the layout or because it was never closed.
+_FRAME_WORDS = frozenset("form nav side sidebar".split())
 
 # Elements that hold one piece of text, and those that only arrange such pieces inside an article.
 _TEXT_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 _ARRANGING_TAGS = _TEXT_TAGS | frozenset("dl figure header hgroup ol ul".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "category-legal" describe an element; they do not say what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?comments?(?: \(\d+\))?:?|\d+ (?:repl(?:y|ies)|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile("advertisement|sponsored(?: content| links)?", re.IGNORECASE)
 _NOTICE = re.compile(r"©|copyright|rights reserved|cookies|privacy policy|newsletter|^advertisement|^sponsored")
 _NOTICE_CHARS = 300
 _PARAGRAPH_CHARS = 150
@@ -64,7 +74,11 @@ class PageLayout:
     """Finds the furniture of a page, the container with most of its running text, and its headline."""
 
     def __init__(self, blocks: list[Block], elements: list[Element]):
-        self._settings = settings = _settings(elements, _wrappers(blocks, elements))
+        wrappers, discussions = _wrappers(blocks, elements), _comment_sections(blocks)
+        settings = _settings(elements, wrappers, discussions)
+        if not _shows_content(blocks, settings):
+            settings = _settings(elements, wrappers | _frames(elements), discussions)
+        self._settings = settings
         scores = self._container_scores(blocks)
         main = max(scores, key=scores.get, default=elements[0])
         self._has_article = settings[main].article is not None
@@ -96,7 +110,7 @@ class PageLayout:
             ends_sentence=text[-1] in ".!?…。\"”»",
             is_headline=block.element is self._headline,
             sounds_like_notice=not is_inside and len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
-            in_furniture=setting.is_furniture,
+            in_furniture=setting.is_furniture or bool(_ADVERT_LABEL.fullmatch(text)),
             in_main_container=is_inside,
             placed_like_main_text=not is_inside and setting.path in self._main_paths,
             outside_declared_article=self._has_article and not setting.article,
@@ -129,7 +143,7 @@ class PageLayout:
 
 
 def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements that wrap the page's content, whatever they are called, as in ``<div class="with-sidebar">``."""
+    """The elements that wrap the page's content, whatever they are called, as in ``<div class="sidebar-left">``."""
     chars = Counter()
     for block in blocks:
         chars[block.element] += len(block.text)
@@ -143,22 +157,61 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
     total = chars[elements[0]]
     whole_page = {element for element in elements if element.tag == "form" and chars[element] == total}
     leading = {element for element in with_headline if element.tag == "article" or 2 * chars[element] > total}
-    return with_main | whole_page | leading
+    return with_main | whole_page | {element for element in leading if element.tag not in _FURNITURE_TAGS}
+
+
+def _comment_sections(blocks: list[Block]) -> set[Element]:
+    """The parts of a page that open with a heading such as "3 Comments", whatever they are called."""
+    sections, begun, headed = set(), set(), []
+    for block in blocks:
+        opened, element = [], block.element
+        while element and element not in begun:
+            opened.append(element)
+            element = element.parent
+        # This is now the smallest element around both this block and the one before it.
+        if element in headed and element.tag != "article":
+            sections.add(element)
+        announces_comments = block.element.tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(block.text)
+        headed = opened if begun and announces_comments else []
+        begun.update(opened)
+    return sections
+
+
+def _shows_content(blocks: list[Block], settings: dict[Element, _Setting]) -> bool:
+    """Whether a headline, declared content or a paragraph's worth of text stands outside the furniture."""
+    free = [block for block in blocks if not settings[block.element].is_furniture]
+    if any(block.element.tag == "h1" or settings[block.element].is_content for block in free):
+        return True
+    return sum(len(block.text) * (1 - block.link_share) for block in free) >= _PARAGRAPH_CHARS
+
+
+def _frames(elements: list[Element]) -> set[Element]:
+    """The elements that hold declared content, with no other furniture than :data:`_FRAME_WORDS` on the way to it."""
+    frames = set()
+    for element in reversed(elements[1:]):
+        words = _name_words(element)
+        furniture = words & _FURNITURE_WORDS | words & _FURNITURE_TAGS
+        if not furniture <= _FRAME_WORDS:
+            frames.discard(element)
+        elif element in frames or (words & _CONTENT_WORDS and not furniture and not words & _HEADER_WORDS):
+            frames.add(element.parent)
+    return frames
 
 
-def _settings(elements: list[Element], wrappers: set[Element]) -> dict[Element, _Setting]:
+def _settings(elements: list[Element], wrappers: set[Element], discussions: set[Element]) -> dict[Element, _Setting]:
     root, paths = elements[0], {}
     settings = {root: _Setting(root, None, False, False, -1)}
     for element in elements[1:]:
         tag, above = element.tag, settings[element.parent]
         words = _name_words(element)
         is_content = above.is_content or not words.isdisjoint(_CONTENT_WORDS)
-        is_site_header = not words.isdisjoint(_HEADER_WORDS) and not above.article
-        is_named_furniture = (is_site_header or not words.isdisjoint(_FURNITURE_WORDS)) and element not in wrappers
+        is_site_header = not words.isdisjoint(_HEADER_WORDS) and not above.article and words.isdisjoint(_ARTICLE_WORDS)
+        is_named_furniture = is_site_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+        is_furniture = (is_named_furniture or element in discussions) and element not in wrappers
         settings[element] = _Setting(
             container=above.container if tag in _ARRANGING_TAGS else element,
             article=above.article or (element if tag == "article" else None),
-            is_furniture=above.is_furniture or tag in _FURNITURE_TAGS or is_named_furniture,
+            is_furniture=above.is_furniture or is_furniture,
             is_content=is_content,
             path=paths.setdefault((above.path, tag, element.attributes.get("class")), len(paths)),
         )
@@ -171,4 +224,4 @@ def _name_words(element: Element) -> set[str]:
         return {element.tag}
     sources = ("class", "role") if element.tag in _TEXT_TAGS and element.tag != "p" else ("class", "role", "id")
     names = " ".join(element.attributes.get(source, "") for source in sources)
-    return {element.tag, *map(str.lower, _NAME_WORD.findall(names))}
+    return {element.tag, *map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names)))}

@@ -25,6 +25,7 @@ def line(seed: int, n_words: int) -> str:
 ARTICLE = ["A headline", line(1, 60), "Short.", line(2, 45), line(3, 30)]
 PARTS = {
     "title": f"<h1>{ARTICLE[0]}</h1>",
+    "subtitle": f"<h2>{ARTICLE[0]}</h2>",
     "first": f"<p>{ARTICLE[1]}</p><p>{ARTICLE[2]}</p>",
     "second": f"<p>{ARTICLE[3][:20]}<a href=x>{ARTICLE[3][20:50]}</a>{ARTICLE[3][50:]}<p>{ARTICLE[4]}</p>",
     "lines": "<br><br>".join(ARTICLE[1:]),
@@ -50,6 +51,20 @@ LAYOUTS = {
         <div class=a1>{second}</div>""",
     "table": "<table><tr><td>{links}<td>{title}{lines}<tr><td colspan=2>{legal}</table>",
     "wrapped in a form": "<form><nav>{links}</nav><div>{title}{first}{second}</div><footer>{legal}</footer></form>",
+    "form after a link": "<a href=#c>Skip</a><form>{links}<div id=content>{subtitle}{first}{second}</div></form>",
+    "described wrapper": """<div class='site has-sidebar'><div>{subtitle}{first}{second}</div></div>
+        <div id=comments>{remarks}</div>""",
+    "categorised": "<article class='category-legal tag-social'>{subtitle}{first}{second}</article>{legal}",
+    "framed": "<div class=layout-sidebar><article>{subtitle}{first}{second}</article><aside>{remarks}</aside></div>",
+    "unclosed menu": "<nav>{links}<article>{title}{first}{second}</article><footer>{legal}</footer>",
+    "header of a post": "<div class=post><div class=entry-header>{title}</div><div>{first}{second}</div></div>",
+    "comments inside": "<article>{title}{first}{second}<section><h2>Comments</h2>{remarks}</section></article>",
+    "comments as articles": """<article>{title}{first}{second}</article>
+        <section><h3>1 Comment</h3><article>{advert}{advert}{remarks}</article></section>""",
+    "comments first": """<nav>{links}</nav><div><div><div><h3>Comments</h3></div>{remarks}</div>
+        <article>{subtitle}{first}{second}</article></div>""",
+    "adverts inside": """<article>{title}{first}<div>Advertisement</div><ins class='wide adsbygoogle'>{advert}</ins>
+        {second}</article>""",
 }
 
 
@@ -71,6 +86,19 @@ def test_the_article_is_found_in_any_layout(model, layout):
     assert main_text(page, model).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav>{links}</nav><div id=comments><article>{remarks}</article></div>",
+        "<div class=sidebar><p>{advert}</p></div><aside><article>{first}</article></aside>",
+        "<form><p>{advert}</p></form><footer><div class=content>{first}</div></footer>",
+    ],
+    ids=["comments", "teasers", "footer"],
+)
+def test_a_page_of_nothing_but_furniture_is_empty(model, layout):
+    assert main_text(layout.format(**PARTS), model) == ""
+
+
 def test_smoothness_keeps_doubtful_blocks_that_stand_among_content(model):
     layout = "<div>{first}<p>See also <a href=x>{link}</a></p>{second}</div>"
     pages = [layout.format(link="x" * size, **PARTS) for size in range(40)]
