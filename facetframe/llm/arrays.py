@@ -53,3 +53,38 @@ def eight_bytes_at(values: np.ndarray) -> np.ndarray:
     """For every element, the eight bytes that start at it as one little-endian number, with zeros past the end."""
     padded = values.tobytes() + bytes(8)
     return np.ndarray(len(values), "<u8", padded, strides=(values.itemsize,))
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array without nulls, end to end, and the bounds of its values. No byte is copied."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of :func:`flat_bytes`: the stretches of ``data`` between successive ``bounds``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def byte_class(members: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it is one of ``members``."""
+    return np.isin(np.arange(256), list(members))
+
+
+def in_steps(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at most ``size`` bytes of the binary ``column``, or one longer value."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        lengths = np.diff(flat_bytes(batch[column])[1]) + 1
+        for part in slices_by_size(lengths, max(size // 8, 1)):
+            part_bytes = int(lengths[part].sum())
+            if held and held_bytes + part_bytes > size:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+            held.append(batch[part])
+            held_bytes += part_bytes
+    if held:
+        yield pa.concat_batches(held)

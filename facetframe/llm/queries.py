@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetframe.llm.collocations import mine_collocations
 from facetframe.llm.columns import let, share, text_of, with_fields, words_of
 from facetframe.llm.decontamination import find_contamination
+from facetframe.llm.fill_in_middle import fill_in_middle, prepare_texts, restored
+from facetframe.llm.frames import sha256_of
 from facetframe.llm.html_examples import starter_pages
 from facetframe.llm.html_extraction import extract_main_text, train_content_model
 from facetframe.llm.mixing import mix_sources
+from facetframe.llm.packing import Resources, pack_pieces
 from facetframe.llm.pii import PATTERN_KINDS, find_personal_data, train_tagger
 from facetframe.llm.pii_examples import starter_examples
 from facetframe.llm.quality_classifier import score_quality, train_quality_model
@@ -18,6 +24,7 @@ from facetframe.llm.secret_examples import starter_findings
 from facetframe.llm.secret_scan import scan_secrets, train_forest
 from facetframe.llm.simhash import near_duplicate_groups
 from facetframe.llm.substring_dedup import remove_repeats
+from facetframe.llm.token_ids import token_pieces
 from facetframe.operators.ranking import number_rows
 from facetframe.scratch import checkpoint
 
@@ -125,3 +132,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents around a random middle, and digest each output and the text rebuilt from it."""
+    prepared = prepare_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return fill_in_middle(prepared, seed=42, percent=50, spm_percent=80).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        sha256_of(F.col("output")).alias("output_sha256"),
+        sha256_of(restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when all are packed into as few sequences of 2,048 tokens as possible."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # The other two capacities are the most that 2,048 tokens can use, so they steer choices but cost no sequence.
+    capacity = Resources(tokens=2_048, documents=2_048, attention=2_048**2)
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file, max_tokens=2_048, end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times or more."""
+    docs = read_table(spark, data_dir, "documents")
+    mined = mine_collocations(docs, max_words=3, min_count=10, covered_percent=50, limit=2_000)
+    names = {"language": "lang", "count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return mined.withColumnsRenamed(names).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
