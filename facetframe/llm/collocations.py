@@ -1,11 +1,13 @@
 """Mining the phrases whose words belong together, such as "power supply", in each language of a corpus.
 
-The counts come from :mod:`~facetframe.llm.phrase_counts`. Every part of a frequent phrase is frequent too, so scoring
-only joins those counts with themselves.
+The counts come from :mod:`~facetframe.llm.phrase_counts`. Every part of a frequent phrase is frequent too, so a phrase
+learns the counts of all its beginnings and endings from the two phrases that are one word shorter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,52 +35,75 @@ def mine_collocations(
 ) -> DataFrame:
     """Each language's best ``limit`` phrases of 2 to ``max_words`` words that occur ``min_count`` times or more.
 
-    The columns are ``language``, ``rank`` from 1, those of :func:`score_phrases`, and the language's ``total_words``.
-    A phrase is left out if a longer one accounts for ``covered_percent`` of its occurrences. Ties in score go to the
-    higher count, and then to the phrase that comes first in UTF-8.
+    The columns are ``language``, ``rank`` from 1, ``phrase``, ``count``, the fields of :func:`weakest_cut`, and the
+    language's ``total_words``. A phrase is left out if a longer one accounts for ``covered_percent`` of its
+    occurrences. Ties in score go to the higher count, and then to the phrase that comes first in UTF-8.
 
     A null text is empty, and a null language is ``und``. Texts of any length are counted whole, and repeated rows each
     count. An empty table gives an empty one, and other columns are ignored.
     """
+    if max_words < 2:
+        raise ValueError("a collocation has at least two words")
     spoken = F.coalesce(quoted(language).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(spoken.alias("lang"), quoted(text).alias("text"))
     counts = checkpoint(count_phrases(texts, max_words=max_words, min_count=min_count, words_per_task=words_per_task))
-    parts = counts.where(F.col("n_words").between(1, max_words - 1))
-    scored = score_phrases(_uncovered(counts, covered_percent), parts)
+    candidates = _uncovered(_with_side_counts(counts, max_words), covered_percent)
+    weakest = weakest_cut(F.col("count"), F.col("lefts"), F.col("rights"))
+    scored = candidates.withColumn("weakest", weakest).select("language", "phrase", "count", "weakest.*")
     best = top_per_group(scored, ["language"], [F.desc("score"), F.desc("count"), F.asc("phrase")], limit, "rank")
     totals = counts.where(F.col("n_words") == 0).groupBy("language").agg(F.sum("count").alias("total_words"))
     return Lookup(totals, ["language"]).join(best.select("language", "rank", *scored.columns[1:]))
 
 
-def score_phrases(phrases: DataFrame, parts: DataFrame) -> DataFrame:
-    """Add to rows of ``language, phrase, count`` the ``left_count``, ``right_count`` and ``score`` of the weakest cut.
+def weakest_cut(count: Column, lefts: Column, rights: Column) -> Column:
+    """The ``left_count``, ``right_count`` and ``score`` of a phrase's weakest cut, and of equal ones the leftmost.
 
-    A cut between two words scores ``TOP_SCORE * count**2 // (left_count * right_count)``, exactly, with the counts of
-    both sides looked up in ``parts``. Of equally weak cuts the leftmost counts.
+    ``lefts`` and ``rights`` list the counts of the two sides of each cut between two words. A cut scores
+    ``TOP_SCORE * count**2 // (left_count * right_count)``, exactly.
     """
-    n_words, cut = F.size(F.split("phrase", " ")), F.col("cut")
-    cuts = phrases.select("language", "phrase", "count", F.explode(F.sequence(F.lit(1), n_words - 1)).alias("cut"))
-    known = Lookup(parts.select("language", "phrase", "count").toDF("language", "part", "found"), ["language", "part"])
-    for name, words in (("left_count", cut), ("right_count", cut - n_words)):
-        sides = cuts.withColumn("part", F.call_function("substring_index", F.col("phrase"), F.lit(" "), words))
-        cuts = known.join(sides).withColumnRenamed("found", name)
 
-    score = F.call_function("div", _product("count", "count") * TOP_SCORE, _product("left_count", "right_count"))
-    weakest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count")).alias("weakest")
-    scored = cuts.groupBy("language", "phrase", "count").agg(weakest)
-    return scored.select("language", "phrase", "count", "weakest.left_count", "weakest.right_count", "weakest.score")
+    def scored(left: Column, number: Column) -> Column:
+        right = F.get(rights, number)
+        score = F.call_function("div", _product(count, count) * TOP_SCORE, _product(left, right)).alias("score")
+        cut = F.struct(left.alias("left_count"), right.alias("right_count"), score)
+        return F.struct(score, number.alias("number"), cut.alias("cut"))
+
+    return F.array_min(F.transform(lefts, scored))["cut"]
+
+
+def _with_side_counts(counts: DataFrame, max_words: int) -> DataFrame:
+    """The phrases of two words or more, with the ``lefts`` and ``rights`` of their cuts."""
+    no_cuts = F.array().cast("array<bigint>")
+    levels = [counts.where(F.col("n_words") == 1).withColumns({"lefts": no_cuts, "rights": no_cuts})]
+    for n_words in range(2, max_words + 1):
+        sides = F.array_append("lefts", F.col("count")), F.array_prepend("rights", F.col("count"))
+        shorter = levels[-1].select("language", "phrase", *sides).toDF("language", "part", "as_head", "as_tail")
+        known, phrases = Lookup(shorter, ["language", "part"]), counts.where(F.col("n_words") == n_words)
+        phrases = known.join(phrases.withColumn("part", _head())).drop("as_tail").withColumnRenamed("as_head", "lefts")
+        phrases = known.join(phrases.withColumn("part", _tail())).drop("as_head").withColumnRenamed("as_tail", "rights")
+        levels.append(checkpoint(phrases.drop("part")))
+    return reduce(DataFrame.union, levels[1:])
 
 
-def _uncovered(counts: DataFrame, percent: int) -> DataFrame:
+def _uncovered(phrases: DataFrame, percent: int) -> DataFrame:
     """The most frequent phrase around another is always one word longer, so only those are compared."""
-    n_words, phrase, nothing = F.col("n_words"), F.col("phrase"), F.lit(0).cast("bigint")
-    trimmed = [F.call_function("substring_index", phrase, F.lit(" "), words) for words in (n_words - 1, 1 - n_words)]
-    own = counts.where(n_words >= 2).select("language", "phrase", "count", F.lit(None).cast("bigint").alias("longer"))
-    inner = counts.where(n_words >= 3).select("language", F.explode(F.array(*trimmed)), nothing, "count")
-    highest = [F.max(name).alias(name) for name in ("count", "longer")]
-    both = own.union(inner).groupBy("language", "phrase").agg(*highest)
-    return both.where(F.isnull("longer") | (100 * F.col("longer") < percent * F.col("count"))).drop("longer")
+    longer = phrases.where(F.col("n_words") > 2)
+    heads, tails = (
+        longer.where(100 * F.col("count") >= percent * own_count).select("language", part.alias("phrase"))
+        for part, own_count in ((_head(), F.element_at("lefts", -1)), (_tail(), F.element_at("rights", 1)))
+    )
+    return Lookup(heads.union(tails).distinct(), ["language", "phrase"]).screened_join(phrases, "left_anti")
+
+
+def _head() -> Column:
+    """A phrase without its last word."""
+    return F.call_function("substring_index", F.col("phrase"), F.lit(" "), F.col("n_words") - 1)
+
+
+def _tail() -> Column:
+    """A phrase without its first word."""
+    return F.call_function("substring_index", F.col("phrase"), F.lit(" "), 1 - F.col("n_words"))
 
 
-def _product(one: str, other: str) -> Column:
-    return F.col(one).cast("decimal(19, 0)") * F.col(other).cast("decimal(19, 0)")
+def _product(one: Column, other: Column) -> Column:
+    return one.cast("decimal(19, 0)") * other.cast("decimal(19, 0)")

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from facetframe.llm.collocations import mine_collocations, score_phrases
+from facetframe.llm.collocations import mine_collocations, weakest_cut
 from facetframe.llm.phrase_counts import _crowded_beginnings, _Words, count_phrases
 from facetframe.llm.queries import top_collocations
 from facetframe.llm.suffix_sort import Partitions, frequent_prefixes
@@ -113,11 +114,10 @@ def test_other_settings_and_ties(spark, no_broadcasts):
     assert_rows(mined.select(*mined.columns[:-2], "total_words", "score"), slow_collocations(rows, 4, 2, 70, 150))
 
 
-def test_scores_are_exact_beyond_64_bits(spark):
+def test_scores_are_exact_beyond_64_bits_and_the_leftmost_of_equal_cuts_counts(spark):
     count = 10**15
-    rows = [("en", "a b", count), ("en", "a", count + 1), ("en", "b", count)]
-    counts = frame(spark, rows, "language string, phrase string, count bigint")
-    assert_rows(score_phrases(counts.where("phrase = 'a b'"), counts), [(*rows[0], count + 1, count, 999_999)])
+    weakest = weakest_cut(F.lit(count), F.lit([count + 2, count]), F.lit([count, count + 3]))
+    assert_rows(spark.range(1).select(weakest), [((count + 2, count, 999_999),)])
 
 
 def test_awkward_tables(spark):
