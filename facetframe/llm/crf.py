@@ -1,6 +1,10 @@
 """A linear-chain conditional random field over hashed features, with many sequences handled in each NumPy step.
 
 See Lafferty, McCallum and Pereira, *Conditional random fields* (2001).
+
+Decoding cuts a long sequence into stretches that advance side by side. Each is run again with the scores that the one
+before it hands over, until those no longer change (Maleki, Musuvathi and Mytkowicz, *Parallelizing dynamic programming
+through rank convergence*, 2014). Scores are whole numbers, so the labels are exactly those of one long Viterbi pass.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from facetframe.llm.arrays import ranges
 
 _LEARNING_RATE = 0.3
 _WEIGHT_DECAY = 0.002
+# With these three, no sum along a stretch leaves 32 bits.
+_STRETCH_TOKENS, _STEPS_PER_UNIT, _LARGEST_SCORE = 512, 4096, 250
 
 
 class Sequences(NamedTuple):
@@ -31,25 +37,40 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def decode(self, sequences: Sequences) -> np.ndarray:
-        """The best label of every token, by the Viterbi algorithm."""
-        lattice = _Lattice(sequences.lengths)
-        best = self._emissions(sequences, lattice)
-        moves = self.transitions[:, :, None]
-        for before, after in lattice.steps:
-            best[:, after] += (best[:, None, before] + moves).max(axis=0)
-        path = np.empty(len(lattice.tokens), np.intp)
-        path[lattice.last_columns] = best[:, lattice.last_columns].argmax(axis=0)
-        for before, after in reversed(lattice.steps):
-            path[before] = (best[:, before] + self.transitions[:, path[after]]).argmax(axis=0)
-        labels = np.empty(len(path), np.int8)
-        labels[lattice.tokens] = path
+    def decode(
+        self, sequences: Sequences, carried: np.ndarray | None = None, next_label: int | None = None
+    ) -> np.ndarray:
+        """The best label of every token, by the Viterbi algorithm.
+
+        If the first sequence began in an earlier call, pass the :meth:`carried_scores` from there. If the last one goes
+        on, pass the label that follows it.
+        """
+        stretches, arrivals = _Stretches(sequences.lengths), _whole(self.transitions).T
+        best, lasts = self._best_scores(sequences, stretches, carried), stretches.starts + stretches.lengths - 1
+        if next_label is not None:
+            best[-1] += arrivals[next_label]
+        labels, stale, joints = np.zeros(len(best), np.int8), np.arange(len(lasts)), lasts[stretches.sequels - 1]
+        labels[lasts] = best[lasts].argmax(axis=1)
+
+        def traced_back(tokens: np.ndarray) -> np.ndarray:
+            return (best.take(tokens, axis=0) + arrivals.take(labels[tokens + 1], axis=0)).argmax(axis=1)
+
+        while len(stale):
+            lattice = stretches.lattice(stale)
+            for before, _ in reversed(lattice.steps):
+                labels[lattice.tokens[before]] = traced_back(lattice.tokens[before])
+            fitting = traced_back(joints)
+            stale, labels[joints] = stretches.sequels[fitting != labels[joints]] - 1, fitting
         return labels
 
+    def carried_scores(self, sequences: Sequences, carried: np.ndarray | None = None) -> np.ndarray:
+        """All that :meth:`decode` needs to know of these tokens to go on with their last sequence."""
+        return self._handed_over(self._best_scores(sequences, _Stretches(sequences.lengths), carried)[-1:])[0]
+
     def expectations(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """By forward-backward, each token's label probabilities and the expected count of each transition."""
         lattice = _Lattice(sequences.lengths)
-        emissions = self._emissions(sequences, lattice).astype(float)
+        emissions = lattice.laid_out(self._emissions(sequences)).astype(float)
         local, moves = np.exp(emissions - emissions.max(axis=0)), np.exp(self.transitions.astype(float))
         forward, backward, pairs = local / local.sum(axis=0), np.ones_like(local), np.zeros_like(moves)
         for before, after in lattice.steps:
@@ -64,11 +85,33 @@ class ChainModel:
         probabilities[lattice.tokens] = (forward * backward).T
         return probabilities, pairs * moves
 
-    def _emissions(self, sequences: Sequences, lattice: _Lattice) -> np.ndarray:
-        scores = np.zeros((len(lattice.tokens), len(self.transitions)), self.weights.dtype)
+    def _emissions(self, sequences: Sequences) -> np.ndarray:
+        scores = np.zeros((sequences.features.shape[1], len(self.transitions)), self.weights.dtype)
         for indices in sequences.features:
             scores += self.weights.take(indices, axis=0)
-        return np.ascontiguousarray(scores.take(lattice.tokens, axis=0).T)
+        return scores
+
+    def _best_scores(self, sequences: Sequences, stretches: _Stretches, carried: np.ndarray | None) -> np.ndarray:
+        """Per token and label, the score of the best path that ends there, up to a constant for each stretch."""
+        emissions, moves = _whole(self._emissions(sequences)), _whole(self.transitions)[:, :, None]
+        best, entering = np.empty_like(emissions), np.zeros_like(emissions[stretches.starts])
+        entering[:1] = 0 if carried is None else carried
+        stale = np.arange(len(entering))
+        while len(stale):
+            lattice = stretches.lattice(stale)
+            scores = lattice.laid_out(emissions)
+            scores[:, : len(stale)] += entering[stale[lattice.longest_first]].T
+            for before, after in lattice.steps:
+                scores[:, after] += (scores[:, None, before] + moves).max(axis=0)
+            best[lattice.tokens] = scores.T
+            handed = self._handed_over(best[stretches.starts[stretches.sequels] - 1])
+            stale = stretches.sequels[(handed != entering[stretches.sequels]).any(axis=1)]
+            entering[stretches.sequels] = handed
+        return best
+
+    def _handed_over(self, scores: np.ndarray) -> np.ndarray:
+        """From the best scores at some tokens, what the tokens after them start with."""
+        return ((scores - scores.max(axis=1, keepdims=True))[:, :, None] + _whole(self.transitions)).max(axis=1)
 
 
 def fit_chain(
@@ -92,11 +135,11 @@ def fit_chain(
 class _Lattice:
     """Tokens laid out by their place in their sequence, longest sequence first, so that each step is two slices."""
 
-    def __init__(self, lengths: np.ndarray):
-        longest_first = np.argsort(-lengths, kind="stable")
+    def __init__(self, lengths: np.ndarray, starts: np.ndarray | None = None):
+        self.longest_first = longest_first = np.argsort(-lengths, kind="stable")
         widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         offsets = np.cumsum(widths) - widths
-        first_tokens = (np.cumsum(lengths) - lengths)[longest_first]
+        first_tokens = (np.cumsum(lengths) - lengths if starts is None else starts)[longest_first]
         self.tokens = first_tokens[ranges(np.zeros_like(widths), widths)] + np.repeat(np.arange(len(widths)), widths)
         self.last_columns = offsets[lengths[longest_first] - 1] + np.arange(len(lengths))
         self.steps = [
@@ -104,6 +147,27 @@ class _Lattice:
             for before, after, width in zip(offsets.tolist(), offsets[1:].tolist(), widths[1:].tolist())
         ]
 
+    def laid_out(self, scores: np.ndarray) -> np.ndarray:
+        """From a row per token to a column per token, in this layout."""
+        return np.ascontiguousarray(scores.take(self.tokens, axis=0).T)
+
+
+class _Stretches:
+    """Sequences cut into stretches of bounded length. The ``sequels`` are those that continue the one before them."""
+
+    def __init__(self, lengths: np.ndarray):
+        counts = (lengths - 1) // _STRETCH_TOKENS + 1
+        numbers = ranges(np.zeros_like(counts), counts)
+        self.lengths = np.minimum(np.repeat(lengths, counts) - numbers * _STRETCH_TOKENS, _STRETCH_TOKENS)
+        self.starts, self.sequels = np.cumsum(self.lengths) - self.lengths, np.flatnonzero(numbers)
+
+    def lattice(self, chosen: np.ndarray) -> _Lattice:
+        return _Lattice(self.lengths[chosen], self.starts[chosen])
+
+
+def _whole(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE) * _STEPS_PER_UNIT).astype(np.int32)
+
 
 def _count_moves(labels: np.ndarray, lengths: np.ndarray, n_labels: int) -> np.ndarray:
     moves = np.delete(labels[:-1].astype(np.intp) * n_labels + labels[1:], np.cumsum(lengths)[:-1] - 1)

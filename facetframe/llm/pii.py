@@ -22,7 +22,7 @@ from facetframe.collection import quoted
 from facetframe.llm.arrays import begins_run, slices_by_size
 from facetframe.llm.columns import bytes_of, text_of
 from facetframe.llm.crf import ChainModel, Sequences, fit_chain
-from facetframe.llm.word_shapes import FEATURE_BITS, tokenize
+from facetframe.llm.word_shapes import FEATURE_BITS, Tokens, tokenize
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 TAGGED_KINDS = ("mailbox", "telephone", "host", "account", "person", "address")
@@ -30,8 +30,8 @@ TAGGED_KINDS = ("mailbox", "telephone", "host", "account", "person", "address")
 # Label 0 is for harmless tokens. Then each kind has an odd label for the first token of a span and one for the rest.
 _N_LABELS = 1 + 2 * len(TAGGED_KINDS)
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-_CHARS_PER_STEP = 1 << 20
-_STRETCH_CHARS, _MARGIN = 1 << 14, 512
+_CHARS_PER_STEP = 1 << 19
+_TOKENS_PER_STEP = 1 << 17
 _EXAMPLES_PER_STEP = 100
 
 # The first two patterns also consume a run that leads to no match, which keeps the search linear in a long run.
@@ -104,32 +104,31 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def tagged_spans(texts: Sequence[str], tagger: ChainModel) -> list[list[Span]]:
-    """For each text, the spans that the tagger finds. None crosses a line break.
-
-    A long text is tagged in stretches, each with a margin of context on both sides, so that memory stays bounded.
-    """
-    stretches = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), _STRETCH_CHARS)]
-    pieces = [texts[row][max(start - _MARGIN, 0) : start + _STRETCH_CHARS + _MARGIN] for row, start in stretches]
-    spans = [[] for _ in texts]
-    for part in slices_by_size(list(map(len, pieces)), _CHARS_PER_STEP):
-        for number, label, first, end in _decoded_spans(pieces[part], tagger):
-            row, start = stretches[part.start + number]
-            offset = max(start - _MARGIN, 0)
-            if start <= offset + first < start + _STRETCH_CHARS:
-                spans[row].append(Span(TAGGED_KINDS[(label - 1) // 2], offset + first, offset + end))
-    return spans
-
-
-def _decoded_spans(texts: Sequence[str], tagger: ChainModel) -> list[list[int]]:
-    """The text's number, the first label, the start and the end of every span, from one batch of all lines."""
+    """For each text, the spans that the tagger finds in its whole lines. None crosses a line break."""
     tokens, offsets = tokenize("\n".join(texts)), _offsets(texts)
-    labels = tagger.decode(tokens.lines)
-    is_first = begins_run((labels + 1) // 2) | (labels % 2 == 1)
-    is_first[np.cumsum(tokens.lines.lengths)[:-1]] = True
+    labels = _decoded(tokens, tagger)
+    is_first = begins_run((labels + 1) // 2) | (labels % 2 == 1) | np.roll(tokens.ends_line, 1)
     firsts, lasts = np.flatnonzero(is_first & (labels > 0)), np.flatnonzero(np.roll(is_first, -1) & (labels > 0))
     rows = np.searchsorted(offsets, tokens.starts[firsts], side="right") - 1
     found = np.stack([rows, labels[firsts], tokens.starts[firsts] - offsets[rows], tokens.ends[lasts] - offsets[rows]])
-    return found.T.tolist()
+    spans = [[] for _ in texts]
+    for row, label, start, end in found.T.tolist():
+        spans[row].append(Span(TAGGED_KINDS[(label - 1) // 2], start, end))
+    return spans
+
+
+def _decoded(tokens: Tokens, tagger: ChainModel) -> np.ndarray:
+    """Label a bounded number of tokens at a time. Scores are carried forwards across the cuts, and labels backwards."""
+    parts = [slice(start, start + _TOKENS_PER_STEP) for start in range(0, len(tokens.starts), _TOKENS_PER_STEP)]
+    carried = [None]
+    for part in parts[:-1]:
+        goes_on = not tokens.ends_line[part.stop - 1]
+        carried.append(tagger.carried_scores(tokens.lines(part), carried[-1]) if goes_on else None)
+    labels, next_label = np.empty(len(tokens.starts), np.int8), None
+    for part, scores in reversed(list(zip(parts, carried))):
+        labels[part] = tagger.decode(tokens.lines(part), scores, next_label)
+        next_label = None if scores is None else labels[part.start]
+    return labels
 
 
 def _searched(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[str, list[Span]]]:
@@ -171,7 +170,7 @@ def _labelled(examples: Sequence[tuple[str, list | None]]) -> tuple[Sequences, n
             first, stop = np.searchsorted(tokens.starts, offset + np.clip([span.start, span.end], 0, len(text)))
             labels[first:stop] = 2 * TAGGED_KINDS.index(span.kind) + 1
             labels[first + 1 : stop] += 1
-    return tokens.lines, labels
+    return tokens.lines(), labels
 
 
 def _offsets(texts: Sequence[str]) -> np.ndarray:

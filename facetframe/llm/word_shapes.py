@@ -7,6 +7,7 @@ leading zero and a few cue words have shapes of their own. No other word is ever
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
 _LONGEST_NUMBER, _LONGEST_WORD = 24, 2
 _MARK_SHAPES, _CUE_SHAPES, _LEADING_ZERO, _YEAR_SHAPE = 1 << 10, 1 << 11, 1 << 12, 1 << 13
 _REACH = 2
+_CHARS_PER_STEP = 1 << 19
+_BETWEEN_TOKENS = re.compile(r"[\x00-/:-@\[-`{-\x7F\u3000-\u3002]|\Z")
 # Each feature joins the shapes of a stretch of tokens, given as its first offset from the token and its length.
 _STRETCHES = ((0, 0), (-2, 1), (-1, 1), (0, 1), (1, 1), (2, 1), (-1, 2), (0, 2), (-2, 3), (-1, 3), (0, 3), (-2, 5))
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -59,25 +62,46 @@ _KEY_MASKS = np.array([256**length - 1 for length in range(9)] + [0], np.uint64)
 
 
 class Tokens(NamedTuple):
-    """Where the tokens start and end, in code points, and their features with each line as one sequence."""
+    """Where the tokens start and end, in code points, their shapes, and which of them end a line."""
 
     starts: np.ndarray
     ends: np.ndarray
-    lines: Sequences
+    shapes: np.ndarray
+    ends_line: np.ndarray
+
+    def lines(self, part: slice = slice(None)) -> Sequences:
+        """The features of a ``part`` of the tokens, with each line, or what the part has of it, as one sequence."""
+        start, stop, _ = part.indices(len(self.starts))
+        around = slice(max(start - _REACH, 0), stop + _REACH)
+        features = _features(self.shapes[around], self._line_lengths(around))
+        return Sequences(features[:, start - around.start : stop - around.start], self._line_lengths(part))
+
+    def _line_lengths(self, part: slice) -> np.ndarray:
+        is_last = self.ends_line[part].copy()
+        is_last[-1:] = True
+        return np.diff(np.flatnonzero(is_last), prepend=-1)
 
 
 def tokenize(text: str) -> Tokens:
     """The tokens of a text. No feature looks across a line break, so many texts can be joined into one."""
-    codes = np.frombuffer(f"{text}\n".encode("utf-32-le"), "<u4")
+    parts, start = [], 0
+    while start < len(text) or not parts:
+        stop = _BETWEEN_TOKENS.search(text, start + _CHARS_PER_STEP).end()
+        parts.append(_tokens_in(text[start:stop], start))
+        start = stop
+    starts, ends, shapes, line_breaks = map(np.concatenate, zip(*parts))
+    ends_line = np.diff(np.searchsorted(line_breaks, starts), append=len(line_breaks) + 1) > 0
+    return Tokens(starts, ends, shapes << 1 | (starts == np.roll(ends, 1)), ends_line)
+
+
+def _tokens_in(piece: str, offset: int) -> tuple[np.ndarray, ...]:
+    codes = np.frombuffer(f"{piece} ".encode("utf-32-le"), "<u4")
     classes = _CLASSES.take(codes, mode="clip")
     in_word, is_mark = (classes & _ALPHANUMERIC) > 0, classes == _MARK
     starts = np.flatnonzero(is_mark | (in_word & ~np.roll(in_word, 1)))
     ends = np.flatnonzero(is_mark | (in_word & ~np.roll(in_word, -1))) + 1
-    # This takes in the white space after each token too, and so tells which tokens end a line.
-    held = np.bitwise_or.reduceat(classes, starts)
-    line_lengths = np.diff(np.flatnonzero(held & _NEWLINE), prepend=-1)
-    shapes = _shapes(codes, starts, ends, held)
-    return Tokens(starts, ends, Sequences(_features(shapes, line_lengths), line_lengths))
+    shapes = _shapes(codes, starts, ends, np.bitwise_or.reduceat(classes, starts))
+    return starts + offset, ends + offset, shapes, np.flatnonzero(classes == _NEWLINE) + offset
 
 
 def _shapes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, held: np.ndarray) -> np.ndarray:
@@ -97,7 +121,7 @@ def _shapes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, held: np.nd
     nearest = np.searchsorted(_CUE_KEYS[:-1], keys)
     cues = np.flatnonzero(_CUE_KEYS[nearest] == keys)
     shapes[cues] = _CUE_SHAPES + _CUE_GROUPS[nearest[cues]]
-    return shapes << 1 | (starts == np.roll(ends, 1))
+    return shapes
 
 
 def _features(shapes: np.ndarray, line_lengths: np.ndarray) -> np.ndarray:

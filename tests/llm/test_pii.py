@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from facetframe.llm import crf, pii, word_shapes
 from facetframe.llm.crf import ChainModel, Sequences
 from facetframe.llm.pii import find_personal_data, pattern_spans, redact_personal_data, tagged_spans, train_tagger
 from facetframe.llm.pii_examples import SCHEMA, starter_examples
@@ -118,6 +119,38 @@ def test_no_span_is_lost_or_doubled_between_the_stretches_of_a_long_line(tagger)
     assert spans == [("telephone", 19 + start, 33 + start) for start in range(0, len(text), 40)]
 
 
+def slow_viterbi(model: ChainModel, features: np.ndarray) -> list[int]:
+    emissions, moves = (np.rint(4096 * own).astype(int) for own in (sum(model.weights[features]), model.transitions))
+    best, came_from = emissions[0], []
+    for scores in emissions[1:]:
+        came_from.append((best[:, None] + moves).argmax(axis=0))
+        best = (best[:, None] + moves).max(axis=0) + scores
+    path = [best.argmax()]
+    for sources in reversed(came_from):
+        path.append(sources[path[-1]])
+    return path[::-1]
+
+
+def test_a_long_line_is_decoded_as_a_whole_wherever_it_is_cut(spark, tagger, monkeypatch):
+    line = " ".join(row.text for row in starter_examples(spark, count=1500, seed=2).collect()).replace("\n", " ")
+    sequences = word_shapes.tokenize(line).lines()
+    assert len(sequences.lengths) == 1 and len(line) > 100_000
+    assert tagger.decode(sequences).tolist() == slow_viterbi(tagger, sequences.features)
+
+    whole = tagged_spans([line, "", line[:9_000]], tagger)
+    monkeypatch.setattr(crf, "_STRETCH_TOKENS", 3)
+    monkeypatch.setattr(pii, "_TOKENS_PER_STEP", 101)
+    monkeypatch.setattr(word_shapes, "_CHARS_PER_STEP", 333)
+    assert tagged_spans([line, "", line[:9_000]], tagger) == whole
+
+
+def test_one_token_can_decide_the_labels_of_many_stretches():
+    stubborn = ChainModel(np.array([[0.0, 0.0], [0.0, 1.0]]), np.array([[0.0, -9.0], [-9.0, 0.0]]))
+    for deciding in (0, 2_999):
+        features = (np.arange(3_000) == deciding).astype(int)[None]
+        assert stubborn.decode(Sequences(features, np.array([3_000]))).all()
+
+
 def test_awkward_tables(spark):
     untrained = train_tagger(frame(spark, [(None, None), ("", [{"kind": None, "start": 0, "end": 1}])], SCHEMA))
     docs = frame(spark, [(None, "192.0.2.7 (555) 010-2345", "old")] * 2, "doc_id bigint, text string, spans string")
