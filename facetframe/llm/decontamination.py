@@ -81,10 +81,14 @@ def find_contamination(
     items = benchmark.select(text_of(item_key), F.explode(F.array(*map(bytes_of, item_texts))))
     name = unused_name(docs, "findings")
     scanned = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for number, part in enumerate(_parts(items.toLocalIterator(), window, max_states)):
-        shipped = docs.sparkSession.sparkContext.broadcast(part)
-        so_far = checkpoint(scanned) if number else scanned
-        scanned = so_far.withColumn(name, _scan(shipped, bytes_of(text), F.col(name)))
+    shipped = None
+    for part in _parts(items.toLocalIterator(), window, max_states):
+        if shipped:
+            scanned = checkpoint(scanned)
+            shipped.unpersist()
+        # A broadcast pickles classes by name, so only built-in types reach executors that lack this package.
+        shipped = docs.sparkSession.sparkContext.broadcast(tuple(part))
+        scanned = scanned.withColumn(name, _scan(shipped, bytes_of(text), F.col(name)))
 
     found = F.col(name)
     n_hit = F.aggregate(found.spans, F.lit(0).cast("bigint"), lambda total, span: total + span.n_words)
