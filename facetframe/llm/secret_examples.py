@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from facetframe.llm.secret_scan import DICTIONARY, ISSUER_PREFIXES
 
 _SECRET_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "password", "DB_PASSWORD", "AUTH", "pwd")
+_PASSWORD_NAMES = ("password", "DB_PASSWORD", "passwd", "pwd", "DB_PASS", "passphrase", "secret")
+_LOOKALIKE_NAMES = ("author", "keyword", "sort_key", "primary_key", "max_tokens", "token_type", "auth_mode", "key")
 _HARMLESS_NAMES = ("sha256", "md5", "commit", "checksum", "etag", "request_id", "id", "integrity", "public_key", "hash")
 _OTHER_NAMES = ("name", "title", "class", "src", "data", "label", "image", "handler")
-_ASSIGNMENTS = (' = "', '="', ": '", '": "', "=", ": ", " = ")
+_ASSIGNMENTS = (' = "', '="', ": '", '": "', "=", ": ", " = ", ":", ">")
+_QUOTING_ASSIGNMENTS, _BARE_ASSIGNMENTS = _ASSIGNMENTS[:4], _ASSIGNMENTS[4:8]
+_KEY_KINDS = ("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/client.js", "README.md", "spec/fixtures/user.json")
 _OTHER_PATHS = ("", "", "web", "forum", "src/main.py", "lib/client.go", ".env", "config/production.yml", "settings.py")
 
 
-def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 8_000, seed: int = 0) -> DataFrame:
     """A table of ``count`` made-up findings: ``value``, ``before``, ``after``, ``path`` and ``is_secret``."""
 
     def below(limit: int, purpose: str) -> Column:
@@ -55,12 +59,14 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
     hexadecimal = F.left("hex", pick([24, 32, 32, 40, 40, 48, 64], "length"))
     words, prose = F.col("words"), F.concat("prose", F.lit(" "))
     uuid = F.regexp_replace(F.left("hex", F.lit(32)), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
-    key_lines = F.repeat("base64", 1 + below(20, "size"))
+    key_kind, line_break = pick(_KEY_KINDS, "kind"), pick(["\n", "\n", "\\n"], "line break")
+    key_header = pick(["", "", joined("Proc-Type: 4,ENCRYPTED", line_break, "DEK-Info: AES-128-CBC")], "header")
+    key_lines = joined(line_break, key_header, F.repeat(joined(F.col("base64"), line_break), 1 + below(20, "size")))
     issued = [
         joined(pick(ISSUER_PREFIXES[:2], "issuer"), F.upper(cut("mixed", 16, 16))),
         joined(pick(ISSUER_PREFIXES[2:], "issuer"), cut("mixed", 20, 48)),
         joined("eyJ", cut("mixed", 17, 33), ".eyJ", F.reverse("mixed"), ".", F.right("mixed", F.lit(43))),
-        joined("-----BEGIN PRIVATE KEY-----\n", key_lines, "\n-----END PRIVATE KEY-----"),
+        joined("-----BEGIN ", key_kind, "-----", key_lines, "-----END ", key_kind, "-----"),
     ]
     wordy = [
         F.array_join(words, "_"),
@@ -78,16 +84,33 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
         joined(pick(ISSUER_PREFIXES, "issuer"), F.upper(cut("mixed", 9, 9)), "EXAMPLE"),
         F.left(pick([string.digits * 4, string.ascii_lowercase, string.hexdigits[:16] * 3], "run"), 8 + below(33, "n")),
     ]
+    expressions = [
+        joined(F.array_join(F.slice(words, 1, 2), "_"), pick(["()", "(name)", '["name"]'], "call")),
+        joined(pick(["self.", "settings.", "$", "os.environ['"], "owner"), F.upper(F.get(words, 0))),
+        pick(["true", "False", "null", "None", "Bearer", "Basic", "-1", "...", "{", "=", "***"], "constant"),
+        below(5_000, "number").cast("string"),
+        F.get(words, 1),
+    ]
+    word, sentence = cut("letters", 2, 11), joined(F.initcap(F.get(words, 0)), " ", F.trim("prose"))
     long_word, lead = cut("letters", 16, 40), pick(["", prose], "lead")
     rows = rows.withColumns(
         {
             "random": pick([hexadecimal, hexadecimal, cut("mixed", 16, 48), cut("base64", 24, 64), uuid], "format"),
-            "password": cut("typed", 8, 20),
+            "password": pick([cut("typed", 5, 20), cut(F.translate("typed", "BCDEFhi", ".(&)?_-"), 6, 20)], "format"),
+            "spaced": F.trim(F.regexp_replace(cut("typed", 9, 24), "(.{2,6}?[a-m0-9])", "$1 ")),
+            "weak": joined(pick([word, F.initcap(word)], "case"), below(100, "number").cast("string")),
+            "expression": pick(expressions, "format"),
+            "word": joined(pick([word, F.initcap(word)], "case"), pick(["", "", "."], "end")),
+            "sentence": pick([sentence, F.initcap(sentence), joined(sentence, ".")], "format"),
             "issued": pick(issued, "format"),
             "wordy": pick(wordy, "format"),
             "placeholder": pick(placeholders, "format"),
             "long_word": pick([long_word, F.initcap(long_word), F.upper(long_word)], "format"),
             "as_secret": joined(lead, pick(_SECRET_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
+            "as_password": joined(lead, pick(_PASSWORD_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
+            "in_quotes": joined(lead, pick(_PASSWORD_NAMES, "name"), pick(_QUOTING_ASSIGNMENTS, "sign")),
+            "unquoted": joined(lead, pick([*_SECRET_NAMES, *_PASSWORD_NAMES], "name"), pick(_BARE_ASSIGNMENTS, "sign")),
+            "as_lookalike": joined(lead, pick(_LOOKALIKE_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
             "as_harmless": joined(lead, pick(_HARMLESS_NAMES, "name"), pick([*_ASSIGNMENTS, " "], "sign")),
             "as_other": joined(lead, pick(_OTHER_NAMES, "name"), pick(_ASSIGNMENTS, "sign")),
             "in_url": joined("postgres://", F.get(words, 3), ":"),
@@ -102,18 +125,25 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
         return F.struct(*(part.alias(name) for name, part in parts.items()))
 
     as_secret, as_harmless, as_other, in_url = map(F.col, ("as_secret", "as_harmless", "as_other", "in_url"))
+    as_password, in_quotes, unquoted, lookalike = map(F.col, ("as_password", "in_quotes", "unquoted", "as_lookalike"))
     anywhere = pick([as_secret, as_other, prose], "place")
     remark = pick(['"  # dummy', '" // a fake sample', '" change it', '" for your account'], "remark")
     recipes = [
         finding(True, "random", as_secret, pick([prose, remark], "end"), pick(_OTHER_PATHS, "path")),
         finding(True, "random", pick([as_secret, as_secret, "Authorization: Bearer "], "place")),
-        finding(True, "password", pick([as_secret, as_secret, in_url], "place")),
+        finding(True, "password", pick([as_secret, as_password, in_url], "place")),
+        finding(True, "password", as_password),
+        finding(True, "spaced", in_quotes),
+        finding(True, "weak", pick([as_password, in_url], "place")),
         finding(True, "issued", pick([anywhere, anywhere, as_harmless], "kind of place")),
         finding(False, "random", as_harmless),
         finding(False, "random", pick([as_other, prose], "place")),
         finding(False, "random", as_secret, remark, pick(_SAMPLE_PATHS, "path")),
         finding(False, "placeholder", pick([as_secret, as_secret, in_url, prose], "place")),
         finding(False, "wordy", anywhere),
+        finding(False, "expression", pick([unquoted, unquoted, lookalike], "place")),
+        finding(False, "word", pick([unquoted, lookalike], "place")),
+        finding(False, "sentence", pick([in_quotes, as_secret, lookalike], "place")),
         finding(False, "long_word", pick([as_other, prose], "place")),
     ]
     return rows.select(F.inline(F.array(pick(recipes, "recipe"))))

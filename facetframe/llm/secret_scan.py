@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetframe.collection import quoted
-from facetframe.llm.columns import let, share, text_of
+from facetframe.llm.columns import let, share, text_of, unused_name
 
 CONTEXT_CHARS = 48
 """How much of the text on each side of a candidate the forest sees."""
+_FINDING = ("value", "before", "after", "path")
 
 # How the credentials of well-known services, web tokens and private keys begin.
 ISSUER_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza")
@@ -40,31 +41,47 @@ DICTIONARY = tuple(
 )
 
 # Neighbouring words that speak for a credential, for a harmless identifier, and for an illustration.
-_SECRET_WORDS = "secret|token|passw|pwd|credential|auth|bearer|key"
+_SECRET_WORDS = "secret|token|passw|passphrase|_pass|pwd|credential|auth|bearer|key"
 _HARMLESS_WORDS = r"sha\d|md5|hash|checksum|digest|commit|revision|integrity|etag|uuid|public|version|(?<![a-z])id\b"
 _EXAMPLE_WORDS = r"example(?!\.[a-z])|sample|dummy|fake|placeholder|your|change|replace|xxxx"
 _SAMPLE_PATHS = r"(?<![a-z])(?:tests?|spec|fixtures?|mocks?|examples?|samples?|docs?|readme|lock)(?![a-z])"
 _SETTINGS_PATHS = r"(?<![a-z])(?:env|config|settings|secrets?|credentials|properties|ya?ml|ini|pem)(?![a-z])"
 
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w+/=]{16,}+)*+(?:[\w+/=\s]{0,20}-----END [A-Z ]+-----)?"
-_URL_USER, _URL_PASSWORD = r"://[^\s:/@]{0,64}+:", r"[^\s/@]{6,}+(?=@)"
-_QUOTED, _BARE = r"[^\s\"']{8,}+(?=[\"'])", r"[\w+/!@#$%^*~-]{8,}+"
+# A private key runs to its END line. If that is missing, it runs over the headers and lines of Base64 that follow.
+_BEGIN, _LINE_BREAK = "-----BEGIN ", r"(?:\s|\\[nr])++"
+_KEY_BLOCK = (
+    rf"{_BEGIN}[A-Z0-9 ]{{0,40}}PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]++-----"
+    rf"|(?:{_LINE_BREAK}[\w-]++: [^\n\\]*+)*+(?:{_LINE_BREAK}[\w+/=]{{16,}}+)*+)"
+)
+_URL_USER, _URL_PASSWORD = r"://[^\s:/@]{0,64}+:", r"[^\s/@]++(?=@)"
+_QUOTED, _BARE, _TOKEN = r"[^\s\"']{8,}+(?=[\"'])", r"[\w+/!@#$%^*~-]{8,}+", r"[\w+/-]{20,}+"
+
+# A name is tested by looking behind its sign, because a long one has been taken as a candidate itself.
+_SECRET_NAME = rf"(?i:{_SECRET_WORDS})[\w.-]{{0,24}}"
+_NAMED_SIGN = rf"(?=[:=])(?<={_SECRET_NAME}[\"'\]]{{0,2}}[ \t]{{0,24}})(?::=|=>|=|:(?!//))[ \t]*+"
+_UP_TO_SPACE = r"(?![\"'])(?:[^\s\"',;]++|[\"',;]++(?=[^\s)\]}]))++"
 # A token may go on after dots and end in padding, but an equals sign that assigns a value is no padding.
-_TOKEN_END = rf"(?:\.[\w-]{{8,}}+){{0,2}}(?:=(?![\"']{_QUOTED}|{_BARE})){{0,2}}"
-# A quoted address or command is not proposed whole if that would hide a credential inside it.
-_HOLDS_CREDENTIAL = rf"[^\s\"']*?(?:{_URL_USER}{_URL_PASSWORD}|(?i:{_SECRET_WORDS})\w{{0,16}}+={_BARE})"
+_TOKEN_END = rf"(?:\.[\w-]{{8,}}+){{0,2}}(?:(?!{_NAMED_SIGN})=(?![\"']{_QUOTED}|{_BARE})){{0,2}}"
+# An address, a command or a sentence is not proposed whole if that would hide a credential inside it.
+_HOLDS_CREDENTIAL = rf"[^\s\"']*?(?:{_URL_USER}{_URL_PASSWORD}|(?i:{_SECRET_WORDS})\w{{0,16}}+=[^\s\"'=]|{_BEGIN})"
+_IN_QUOTES = r"(?![^{0}\n]*? (?:{1}|{2}))(?:[^{0}\\\n]++|\\.)++(?={0})"
 
-# What leads up to a candidate, and the candidate: a private key, a password in a URL, an assigned value, a long token.
+# What leads up to a candidate, and the candidate. Under a name that speaks for a credential, any value is proposed.
 _CANDIDATES = (
     ("", _KEY_BLOCK),
     (_URL_USER, _URL_PASSWORD),
+    *((_NAMED_SIGN + quote, f"(?!{_HOLDS_CREDENTIAL})" + _IN_QUOTES.format(quote, _TOKEN, _BEGIN)) for quote in "\"'"),
+    (rf"(?==)(?<=[?&][\w.-]{{1,48}}){_NAMED_SIGN}", r"[^\s\"'&]++"),
+    (_NAMED_SIGN, f"(?!{_HOLDS_CREDENTIAL}){_UP_TO_SPACE}"),
+    (rf">(?<={_SECRET_NAME}>)", rf"(?!{_BEGIN})[^<\n]++(?=</)"),
     (r"[:=][ \t]{0,8}+[\"']", f"(?!{_HOLDS_CREDENTIAL}){_QUOTED}"),
-    (r"(?:=|: )[ \t]{0,8}+", _BARE + _TOKEN_END),
-    ("", r"(?<![\w+/-])[\w+/-]{20,}+" + _TOKEN_END),
+    (r"(?:=|: )[ \t]{0,8}+", f"(?!{_BEGIN}){_BARE}{_TOKEN_END}"),
+    ("", rf"(?<![\w+/-]){_TOKEN}{_TOKEN_END}"),
 )
 _CUT = "\x00"
-# Every second piece of a cut text is a candidate of six characters or more, so this many pieces fill a context.
-_CONTEXT_PIECES = 2 * CONTEXT_CHARS // 6
+# A candidate and its lead take two characters or more, so this many pieces of a cut text fill a context.
+_CONTEXT_PIECES = CONTEXT_CHARS
 
 
 @dataclass(frozen=True)
@@ -75,22 +92,25 @@ class SecretForest:
 
     def with_scores(self, findings: DataFrame) -> DataFrame:
         """Add to rows of ``value``, ``before``, ``after`` and ``path`` the mean of the trees as ``score``."""
-        mean = f"({' + '.join(self.trees)}) / {len(self.trees)}"
-        featured = findings.withColumn("score", F.array(F.array(*_features().values())))
-        return featured.withColumn("score", F.expr(f"transform(score, x -> {mean})[0]"))
+        featured = findings.withColumn("score", F.array(F.array(*features_of(*map(text_of, _FINDING)).values())))
+        return featured.withColumn("score", self.scores_of("score")[0])
+
+    def scores_of(self, name: str) -> Column:
+        """The score of each of the feature arrays that the column ``name`` lists."""
+        return F.expr(f"transform({name}, x -> ({' + '.join(self.trees)}) / {len(self.trees)})")
 
 
 def train_forest(
-    findings: DataFrame, *, trees: int = 24, depth: int = 9, max_examples: int = 100_000, seed: int = 0
+    findings: DataFrame, *, trees: int = 24, depth: int = 11, max_examples: int = 100_000, seed: int = 0
 ) -> SecretForest:
     """Fit a forest on findings with the columns ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     At most ``max_examples`` rows are used, chosen by their hash. Null strings are empty and rows without a label are
     ignored. Without any labelled row nothing is known to be a false positive, so every candidate scores 1.
     """
-    labelled = findings.select("value", "before", "after", "path", F.col("is_secret").cast("double").alias("label"))
+    labelled = findings.select(*_FINDING, F.col("is_secret").cast("double").alias("label"))
     sample = labelled.dropna(subset="label").orderBy(F.xxhash64(*labelled.columns)).limit(max_examples)
-    features = _features()
+    features = features_of(*map(text_of, _FINDING))
     table = sample.select("label", *(feature.alias(name) for name, feature in features.items()))
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(table).cache()
     try:
@@ -106,11 +126,7 @@ def train_forest(
 
 def find_candidates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
     """Everything that might be a credential: ``key, path, start, end, value, before, after``."""
-    pattern = "|".join(f"({lead})({value})" for lead, value in _CANDIDATES)
-    leads, values = ("".join(f"${group}" for group in range(first, 2 * len(_CANDIDATES) + 1, 2)) for first in (1, 2))
-    clean = F.replace(text_of(text), F.lit(_CUT), F.lit(" "))
-    pieces = F.split(F.regexp_replace(clean, pattern, f"{leads}{_CUT}{values}{_CUT}"), _CUT)
-
+    pieces = _pieces(text_of(text))
     document = [quoted(key).alias("id"), (text_of(path) if path else F.lit("")).alias("path")]
     found = docs.select(*document, F.xxhash64(text_of(text)).alias("variant"), F.inline_outer(let(pieces, _between)))
     in_order = Window.partitionBy("id", "path", "variant").orderBy("number")
@@ -143,6 +159,41 @@ def scan_secrets(
     return scored.withColumn("score", F.explode(F.filter(F.array("score"), lambda score: score >= threshold)))
 
 
+def redact_secrets(
+    docs: DataFrame, forest: SecretForest, *, threshold: float = 0.5, text: str = "text", path: str | None = None
+) -> DataFrame:
+    """Replace by ``[SECRET]`` what :func:`scan_secrets` would report. Nothing is shuffled.
+
+    Texts without a secret, null ones too, stay as they are; in the others a NUL character also becomes a space. Every
+    row stays, an empty table gives an empty one, and all other columns pass through.
+    """
+    pieces, scores = (unused_name(docs, stem) for stem in ("pieces", "scores"))
+    origin = text_of(path) if path else F.lit("")
+
+    def features(candidate: Column) -> Column:
+        return F.array(*features_of(candidate.value, candidate.before, candidate.after, origin).values())
+
+    def kept(piece: Column, number: Column) -> Column:
+        is_secret = (number % 2 == 1) & (F.get(scores, F.shiftright(number, 1)) >= threshold)
+        return F.when(is_secret, "[SECRET]").otherwise(piece)
+
+    cut = docs.withColumn(pieces, _pieces(text_of(text)))
+    featured = cut.withColumn(scores, F.transform(_between(F.col(pieces)), features))
+    redacted = F.when(F.array_max(scores) >= threshold, F.array_join(F.transform(pieces, kept), ""))
+    scored = featured.withColumn(scores, forest.scores_of(scores))
+    return scored.withColumn(text, F.coalesce(redacted, quoted(text).cast("string"))).drop(pieces, scores)
+
+
+def _pieces(text: Column) -> Column:
+    """A text cut into plain stretches and candidates in turn."""
+    # Every alternative starts at a sign or at a long token, so the other places are passed over at once.
+    alternatives = "|".join(f"({lead})({value})" for lead, value in _CANDIDATES)
+    pattern = rf"(?=[-:=>]|(?<![\w+/-]){_TOKEN})(?:{alternatives})"
+    leads, values = ("".join(f"${group}" for group in range(first, 2 * len(_CANDIDATES) + 1, 2)) for first in (1, 2))
+    clean = F.replace(text, F.lit(_CUT), F.lit(" "))
+    return F.split(F.regexp_replace(clean, pattern, f"{leads}{_CUT}{values}{_CUT}"), _CUT)
+
+
 def _between(pieces: Column) -> Column:
     """From text and candidates in turn, each candidate with the text around it and how far it ends after the last.
 
@@ -170,10 +221,10 @@ def _between(pieces: Column) -> Column:
     return F.when(F.size(pieces) > 1, let(F.transform(pieces, edges_of), candidates))
 
 
-def _features() -> dict[str, Column]:
-    value, path = text_of("value"), F.lower(text_of("path"))
-    before = F.lower(F.substring_index(text_of("before"), "\n", -1))
-    around = F.concat_ws(" ", before, F.lower(F.substring_index(text_of("after"), "\n", 1)))
+def features_of(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
+    """What the forest knows about a candidate, by name. Of the text around it only its own line counts."""
+    path, before = F.lower(path), F.lower(F.substring_index(before, "\n", -1))
+    around = F.concat_ws(" ", before, F.lower(F.substring_index(after, "\n", 1)))
     name = F.regexp_extract(before, r"([\w.-]+)\W*$", 1)
 
     def covered_by(pattern: str) -> Column:
@@ -193,12 +244,17 @@ def _features() -> dict[str, Column]:
         "digit_share": covered_by(r"\d"),
         "hexadecimal_share": covered_by(r"\p{XDigit}"),
         "separator_share": covered_by(r"[-_./:]"),
+        "symbol_share": covered_by(r"[!@#$%^&*~]"),
+        "plain_word_share": covered_by(r"(?<!\S)[A-Z]?[a-z]++[.,?!]?(?:\s|$)"),
+        "is_code": value.rlike(r"^(?:[a-z_][\w.]{2,}[(\[](?:[\"')]|[a-z_]+\b)|\$[A-Z_]+$|(?i:true|false|null|none)$)"),
         "dictionary_coverage": covered_by(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
         "has_known_start": value.rlike(_KNOWN_START),
         "is_placeholder": F.lower(value).rlike(rf"{_EXAMPLE_WORDS}|^(?:\$?\{{|<).*[}}>]$"),
-        "is_assigned": before.rlike(r"[:=]\s*[\"']?$"),
+        "is_assigned": before.rlike(r"[:=>]\s*[\"']?$"),
+        "is_quoted": before.rlike(r"[\"'>]$"),
         "is_in_url": before.rlike(f"{_URL_USER}$"),
         "named_as_secret": name.rlike(_SECRET_WORDS),
+        "named_as_password": name.rlike(r"(?:pass(?:word|wd|phrase)?|pwd|secret)$"),
         "named_as_harmless": name.rlike(_HARMLESS_WORDS),
         "secret_words_near": F.regexp_count(around, F.lit(_SECRET_WORDS)),
         "harmless_words_near": F.regexp_count(around, F.lit(_HARMLESS_WORDS)),

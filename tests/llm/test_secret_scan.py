@@ -1,13 +1,27 @@
 """Finding credentials. Every key and password here is made up for the tests, from hashes of plain words."""
 
 import base64
+import re
+import string
+from itertools import groupby, pairwise
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from facetframe.llm.queries import leaked_secrets
 from facetframe.llm.secret_examples import starter_findings
-from facetframe.llm.secret_scan import CONTEXT_CHARS, SecretForest, find_candidates, scan_secrets, train_forest
+from facetframe.llm.secret_scan import (
+    CONTEXT_CHARS,
+    DICTIONARY,
+    SecretForest,
+    features_of,
+    find_candidates,
+    redact_secrets,
+    scan_secrets,
+    train_forest,
+)
 from tests.compare import assert_rows, plan_of, records
 from tests.llm.corpus import frame, prose, sha256
 
@@ -69,6 +83,75 @@ def test_a_long_name_or_an_enclosing_value_hides_no_secret(spark, forest):
     assert_rows(scan_secrets(docs, forest).select("doc_id", "start", "end"), expected)
 
 
+def test_short_and_unusual_passwords_and_whole_private_keys_are_found_and_redacted(spark, forest):
+    lines = f"{MIXED * 2}\n{MIXED[::-1] * 2}\nAb=="
+    encrypted = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32].upper()}\n\n{lines}"
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{encrypted}\n-----END RSA PRIVATE KEY-----"
+    pgp = f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 2\n\n{lines}\n=Ab1c\n-----END PGP PRIVATE KEY BLOCK-----"
+    secrets = [
+        ('password = "%s"', "Xk9#mQ2"),
+        ('password = "%s"', "Xk9 mQ2 vLp8z tt"),
+        ("DB_PASSWORD=%s", "Xk9.mQ2(vLp&8z"),
+        ("DB_PASSWORD=%s\nDEBUG=1", "Xk9mQ2vLp8&zR4tY7u"),
+        ("PRODUCTION_DATABASE_PASSWORD=%s", "Xk9#mQ2"),
+        ("password:%s", "Xk9mQ2vLp8zR"),
+        ("<db><password>%s</password></db>", "Xk9mQ2vLp8zR"),
+        ("{'user': 'app', 'passwd': '%s'}", "tulip42"),
+        ("ftp://app:%s@files.example.org", "x9#Q2"),
+        ('{"Authorization": "Bearer %s"}', MIXED),
+        ("Here it is:\n%s\nThanks.", pem),
+        ("key: %s", pgp),
+        (r'{"private_key": "%s\n", "id": 7}', pem.replace("\n", r"\n")),
+        ("%s and then it was cut off", pem[: pem.index("\nAb==")]),
+    ]
+    harmless = [
+        "The key: practice every day. Forgot your password: click here.",
+        'password = get_password()\ntoken = os.environ["TOKEN"]\nsecret: null\nmax_tokens=2048',
+        '{"author": "Alex Doe", "keyword": "garden", "password": "Please enter it again"}',
+        None,
+    ]
+    docs = frame(spark, list(enumerate([*(form % key for form, key in secrets), *harmless])))
+
+    expected = [(n, form.index("%s"), form.index("%s") + len(key)) for n, (form, key) in enumerate(secrets)]
+    assert_rows(scan_secrets(docs, forest).select("doc_id", "start", "end"), expected)
+    assert_rows(redact_secrets(docs, forest), enumerate([*(form % "[SECRET]" for form, _ in secrets), *harmless]))
+
+
+def test_the_features_agree_with_plain_python(spark):
+    def kind(character):
+        return character.islower(), character.isupper(), character.isdigit()
+
+    findings = starter_findings(spark, count=400, seed=2)
+    features = features_of(*map(F.col, ("value", "before", "after", "path")))
+    for row in findings.withColumns(features).collect():
+        value, steps = row.value, [ord(after) - ord(before) for before, after in pairwise(row.value)]
+        words = re.findall("|".join(sorted(DICTIONARY, key=len, reverse=True)), value.lower())
+        counts = {
+            "class_transitions": len(list(groupby(value, kind))) - 1,
+            "repeating_transitions": steps.count(0),
+            "counting_transitions": steps.count(1),
+            "digit_share": sum(map(str.isdigit, value)),
+            "hexadecimal_share": sum(character in string.hexdigits for character in value),
+            "separator_share": sum(character in "-_./:" for character in value),
+            "dictionary_coverage": len("".join(words)),
+        }
+        assert {name: row[name] * row.length for name in counts} == pytest.approx(counts) and row.length == len(value)
+        name = ["", *re.findall(r"[\w.-]+", row.before.lower())][-1]
+        assert row.named_as_password == name.endswith(("pass", "password", "passwd", "passphrase", "pwd", "secret"))
+        assert row.in_sample_path == row.path.lower().startswith(("test", "doc", "example", "readme", "spec"))
+
+
+def test_the_compiled_forest_predicts_what_the_fitted_model_does(spark, monkeypatch):
+    models, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *arguments: models.append(fit(*arguments)) or models[0])
+    forest = train_forest(starter_findings(spark, count=1_000), trees=5, depth=7)
+    features = features_of(*map(F.col, ("value", "before", "after", "path")))
+    unseen = forest.with_scores(starter_findings(spark, count=300, seed=3)).withColumns(features)
+    scored = models[0].transform(VectorAssembler(inputCols=list(features), outputCol="features").transform(unseen))
+    compiled, fitted = zip(*scored.select("score", "prediction").collect())
+    assert compiled == pytest.approx(fitted) and len(set(fitted)) > 20
+
+
 def test_the_context_is_the_text_around_a_candidate_however_crowded(spark):
     text = f"😀 {HEX} é " + "".join(f"={HEX[n % 30 :][:8]}" for n in range(5000)) + f" {MIXED}"
     found = find_candidates(frame(spark, [(1, text)])).collect()
