@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
+from facetframe.llm.element_names import strength
+
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -22,8 +27,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# An inline advert has no block of its own that could be judged, so it is left out while reading.
-_ADVERT_CLASS = re.compile(r"""\bclass=(?:["'](?:[\w-]++ ++)*?)?(?:ads?|adsbygoogle|advert(?:isement)?)(?![\w-])""")
 
 # The elements of HTML that break the flow of text, that have no content, and whose content is not read as text.
 _BLOCK_TAGS = frozenset(
@@ -35,6 +38,10 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+TEXT_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+"""The elements that hold one piece of text."""
+# In program code, a class such as "comment" only names a colour.
+_CODE_TAGS = ("code", "pre")
 
 # An element that ends an open one of the first names, unless one of the second names was opened in between.
 _IMPLIED_ENDS = {
@@ -48,23 +55,41 @@ _IMPLIED_ENDS = {
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. The root of a page has no tag and no parent."""
+    """A block-level element, or an inline one that is named like furniture. The root has no tag and no parent."""
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
+    is_inline: bool = False
+
+    @property
+    def classes(self) -> str:
+        """The names that say what the element is: its classes, its role, and its tag if that is a custom one."""
+        names = [self.attributes.get("class"), self.attributes.get("role"), "-" in self.tag and self.tag]
+        return " ".join(filter(None, names))
 
 
 class Block(NamedTuple):
-    """Text between two breaks with its white space collapsed, how much of it is in links, and where it stands."""
+    """A run of text with its white space collapsed, how much of it is in links, and where it stands.
+
+    Mostly it is a whole ``line``. An inline :class:`Element` cuts a line into several, so that it can be judged apart.
+    """
 
     text: str
     link_share: float
     element: Element
+    line: int
+    as_written: str
+
+
+def joined(blocks: Iterable[Block]) -> str:
+    """The text of some blocks in page order, with those of one line put together again."""
+    lines = ("".join(block.as_written for block in line) for _, line in groupby(blocks, attrgetter("line")))
+    return "\n".join(" ".join(line.split()) for line in lines)
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """A page's blocks and its block-level elements, both in page order. The work is linear in the page's length."""
+    """A page's blocks and its elements, both in page order. The work is linear in the page's length."""
     reader = _Reader()
     pieces = _MARKUP.split(html)
     reader.add_text(pieces[0])
@@ -89,11 +114,13 @@ class _Reader:
         self._open: list[tuple[str, Element, bool]] = [("", self.elements[0], False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._line = 0
+        self._has_text = False
 
     def add_text(self, text: str) -> None:
         if not self._open[-1][2]:
             self._texts.append(decoded := _decoded(text))
+            self._has_text = self._has_text or not decoded.isspace()
             if self._depths["a"]:
                 self._link_chars += len(decoded.strip())
 
@@ -102,7 +129,8 @@ class _Reader:
             if tag in ("br", "hr") and not self._open[-1][2]:
                 self.end_block()
             return
-        is_block = tag in _BLOCK_TAGS
+        # A custom element is a block unless it stands in running text.
+        is_block = tag in _BLOCK_TAGS or ("-" in tag and not self._has_text and self._open[-1][1].tag not in TEXT_TAGS)
         if is_block and self._open[-1][1].tag == "p":
             self.end("p")
         if tag in _IMPLIED_ENDS:
@@ -110,15 +138,17 @@ class _Reader:
             if ended > barrier:
                 self.end(self._open[ended][0])
         _, element, is_hidden = self._open[-1]
+        if body.endswith("/") and tag != "a" and tag not in _BLOCK_TAGS:
+            return
         if is_block:
             self.end_block()
             self.elements.append(element := Element(tag, _attributes(body), element))
-        elif body.endswith("/") and tag != "a":
-            return
-        elif body and _ADVERT_CLASS.search(body):
-            is_hidden = True
+        elif ("-" in tag or "class" in body) and not (is_hidden or tag in _UNREAD_TAGS or self._innermost(_CODE_TAGS)):
+            if strength((named := Element(tag, _attributes(body), element, is_inline=True)).classes):
+                self._end_run()
+                self.elements.append(element := named)
         self._depths[tag].append(len(self._open))
-        self._open.append((tag, element, is_hidden or tag in _UNREAD_TAGS or _hides(body)))
+        self._open.append((tag, element, is_hidden or tag in _UNREAD_TAGS or _hides(body, is_block)))
 
     def end(self, tag: str) -> None:
         if not self._depths[tag]:
@@ -126,10 +156,13 @@ class _Reader:
                 self.end_block()
             return
         depth = self._depths[tag][-1]
-        if tag in _BLOCK_TAGS or tag in _UNREAD_TAGS:
-            if self._open[depth - 1][1] is not self._open[-1][1]:
+        around, own, innermost = (self._open[level][1] for level in (depth - 1, depth, -1))
+        if own is innermost and own is not around and own.is_inline:
+            self._end_run()
+        elif own is not around or tag in _UNREAD_TAGS:
+            if around is not innermost:
                 self.end_block()
-        elif self._open[depth][1] is not self._open[-1][1]:
+        elif own is not innermost:
             # An inline element that ends inside a later block leaves that block open.
             self._depths[tag].pop()
             self._open[depth] = ("", *self._open[depth - 1][1:])
@@ -139,10 +172,16 @@ class _Reader:
                 self._depths[closed].pop()
 
     def end_block(self) -> None:
-        if self._texts:
-            if text := " ".join("".join(self._texts).split()):
-                self.blocks.append(Block(text, min(self._link_chars / len(text), 1.0), self._open[-1][1]))
-            self._texts, self._link_chars = [], 0
+        self._end_run()
+        self._texts, self._line, self._has_text = [], self._line + 1, False
+
+    def _end_run(self) -> None:
+        """White space alone makes no block, but still parts the runs on both sides of it."""
+        written = "".join(self._texts)
+        if text := " ".join(written.split()):
+            link_share = min(self._link_chars / len(text), 1.0)
+            self.blocks.append(Block(text, link_share, self._open[-1][1], self._line, written))
+        self._texts, self._link_chars = [" "] if written[-1:].isspace() else [], 0
 
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
@@ -160,9 +199,10 @@ def _attributes(body: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(body)} if body else {}
 
 
-def _hides(body: str) -> bool:
+def _hides(body: str, is_block: bool) -> bool:
+    """Inline text that screen readers skip is an icon. A block that they skip may be a whole page behind a dialog."""
     if not body or not _MAY_HIDE.search(body):
         return False
     attributes = _attributes(body)
     is_styled_away = bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_styled_away or "hidden" in attributes or (attributes.get("aria-hidden") == "true" and not is_block)

@@ -1,7 +1,8 @@
 """A starter table for the content classifier, for teams that have no labelled pages of their own yet.
 
-Every page is made up by rule, in one of four styles: with semantic tags, with telling class names, with meaningless
-class names, or with none at all.
+Every page is made up by rule, in one of six styles: with semantic tags, with telling classes, ids or custom tags, with
+meaningless classes, or with no names at all. On many pages names mislead: parts of the article are called like
+furniture, and some furniture has a vague name or none.
 """
 
 from __future__ import annotations
@@ -12,19 +13,27 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 
 _WORDS = tuple(string.ascii_lowercase[start : start + length] for start in range(18) for length in range(2, 9))
-_STYLES = ("tags", "names", "codes", "bare")
-# The parts of a page by their usual class name, with the tag for each where HTML has one.
+_TELLING_STYLES = ("tags", "class", "id", "custom")
+_STYLES = (*_TELLING_STYLES, "codes", "bare")
+# The parts of a page, each with its tag where HTML has one, and with names that it goes by.
 _PARTS = {
-    "header": "header",
-    "menu": "nav",
-    "post": "article",
-    "sidebar": "aside",
-    "footer": "footer",
-    **dict.fromkeys(("cookie-notice", "advert", "comments", "section", "wrapper")),
+    "header": ("header", "header masthead"),
+    "menu": ("nav", "menu main-nav mega-menu"),
+    "post": ("article", "post story"),
+    "sidebar": ("aside", "sidebar side related-posts trending-now"),
+    "footer": ("footer", "footer legal"),
+    "notice": (None, "cookie-notice alert consent-layer"),
+    "advert": ("aside", "advert ad-slot promo"),
+    "comments": (None, "comments comment-list"),
+    "section": ("section", "section"),
+    "wrapper": (None, "wrapper"),
 }
+_VAGUE_CLASSES = ("notice", "alert", "teaser", "ad-leaderboard", "newsletter-offer")
+_MISLEADING_IDS = ("responses", "sharing", "social-history", "search-space", "menu-planning", "market-share", "form")
+_MISLEADING_CLASSES = ("social-history", "search-space", "market-share", "side-note", "legal-text")
 
 
-def starter_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1_000, seed: int = 0) -> DataFrame:
     """A table of ``count`` made-up pages: their ``html`` and the ``text`` of their article."""
     generator = random.Random(seed)
     return spark.createDataFrame([_PageMaker(generator).page() for _ in range(count)], "html string, text string")
@@ -33,39 +42,69 @@ def starter_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataF
 class _PageMaker:
     def __init__(self, generator: random.Random):
         self._random, self._style, self._lines = generator, generator.choice(_STYLES), []
+        self._share_of_short_lines = generator.choice([0.25, 0.25, 0.25, 1])
 
     def page(self) -> tuple[str, str]:
         site_name = self._random.choice(["<h1><a href=/>{}</a></h1>", "<p>{}</p>"]).format(self._words(1, 4))
-        comments = "".join(f"<div><b>{self._words(1, 2)}</b>{self._aside(5, 50)}</div>" for _ in self._few(5))
         legal = self._random.choice(["&copy; ", "Copyright ", ""]) + self._words(2, 14)
-        before = self._maybe("cookie-notice", f"<p>We use cookies {self._words(5, 25)}.</p>")
-        before += self._maybe("header", site_name) + self._part("menu", self._links())
+        before = self._maybe("notice", f"<p>We use cookies {self._words(5, 25)}.</p>")
+        before += self._maybe("header", site_name) + self._around("menu", self._links())
         before += self._maybe("advert", self._words(4, 20) + ".")
-        after = self._maybe("comments", comments) + self._maybe("sidebar", self._links() + self._aside(5, 30))
-        after += self._part("footer", self._random.choice(["{}", "<p>{}.</p>"]).format(legal))
+        after = self._maybe("comments", self._comments()) + self._maybe("sidebar", self._links() + self._aside(5, 30))
+        after += self._around("footer", self._random.choice(["{}", "<p>{}.</p>"]).format(legal))
         body = before + self._article() + after
         return f"<html><body>{self._maybe('wrapper', body) or body}</body></html>", "\n".join(self._lines)
 
     def _article(self) -> str:
-        headline = self._content("h1", self._words(2, 10))
-        sections = ["".join(self._paragraph() for _ in self._few(6)) for _ in self._few(3)]
-        if self._random.random() < 0.2:
-            sections = [self._part("section", section) for section in sections]
-        advert = self._aside(4, 40) if self._style in ("tags", "names") else f"<a href=x>{self._words(3, 12)}</a>"
-        body = self._maybe("advert", advert).join(sections) + self._random.choice(["", "", self._links()])
-        if self._random.random() < 0.2:
-            return headline + self._part("post", body)
-        return self._part("post", headline + body)
+        headline, has_sections = self._content("h1", self._words(2, 10)), self._chance(0.4)
+        body = "".join(self._section(has_sections) + self._interruption() for _ in self._few(3))
+        if self._chance(0.2):
+            # Questions and answers have the form of comments.
+            body += "".join(f"<div>{self._content('b', self._words(1, 5))}{self._paragraph()}</div>" for _ in range(3))
+        body += self._random.choice(["", "", self._links()])
+        if self._chance(0.15):
+            body += self._random.choice(["{}", "<section>{}</section>"]).format(f"<h3>Comments</h3>{self._comments()}")
+        elif self._chance(0.25) and self._style in _TELLING_STYLES:
+            body += self._part("comments", self._comments())
+        return headline + self._part("post", body) if self._chance(0.2) else self._part("post", headline + body)
+
+    def _section(self, is_element: bool) -> str:
+        paragraphs = "".join(self._paragraph() for _ in self._few(6))
+        if is_element and self._chance(0.6):
+            tag = self._random.choice(["section", "div"])
+            return f"<{tag} {self._misleading_name()}>{paragraphs}</{tag}>"
+        return self._part("section", paragraphs) if is_element else paragraphs
+
+    def _interruption(self) -> str:
+        if self._chance(0.5):
+            return ""
+        if self._style not in _TELLING_STYLES:
+            return self._part("advert", f"<a href=x>{self._words(3, 12)}</a>")
+        text, vague = self._random.choice([self._aside(4, 40), self._words(2, 25)]), self._random.choice(_VAGUE_CLASSES)
+        forms = [f"<div class={vague}>{text}</div>", f"<form>{text}</form>", f"<div aria-hidden=true>{text}</div>"]
+        forms += [f"<span class=promo>{self._words(1, 12)}</span>", "<p>Advertisement</p>"]
+        return self._random.choice([*forms, *[self._part("advert", text)] * 3])
 
     def _paragraph(self) -> str:
-        if self._random.random() < 0.25:
+        if self._chance(self._share_of_short_lines):
             return self._content(self._random.choice(["h2", "p"]), self._words(1, 6) + self._random.choice(["", "."]))
         return self._content("p", self._words(8, 90) + self._random.choice(["", *"....?"]))
 
     def _content(self, tag: str, text: str) -> str:
         self._lines.append(text)
         linked = int(len(text) * self._random.choice([0, 0, 0, self._random.random() / 2]))
-        return f"<{tag}><a href=x>{text[:linked]}</a>{text[linked:]}</{tag}>"
+        name = self._misleading_name() if self._chance(0.03) else ""
+        stray = f"<span class=sponsor>{self._words(1, 6)}</span>" if self._chance(0.03) else ""
+        return f"<{tag} {name}><a href=x>{text[:linked]}</a>{text[linked:]}{stray}</{tag}>"
+
+    def _misleading_name(self) -> str:
+        if self._chance(0.7):
+            return f"id={self._random.choice(_MISLEADING_IDS)}"
+        return f"class={self._random.choice(_MISLEADING_CLASSES)}"
+
+    def _comments(self) -> str:
+        form = self._random.choice(["<div><b>{}</b>{}</div>", "{1}"])
+        return "".join(form.format(self._words(1, 2), self._aside(5, 50)) for _ in self._few(5))
 
     def _aside(self, fewest: int, most: int) -> str:
         return f"<p>{self._words(fewest, most)}.</p>"
@@ -74,17 +113,24 @@ class _PageMaker:
         items = (f"<li><a href=x>{self._words(1, 8)}</a></li>" for _ in range(self._random.randint(3, 7)))
         return f"<ul>{''.join(items)}</ul>"
 
-    def _part(self, name: str, content: str) -> str:
-        # Even a tidy page leaves some of the parts around its article without a telling name.
-        is_nameless = name not in ("post", "section", "advert") and self._random.random() < 0.25
-        style = "bare" if is_nameless else self._style
-        if style == "tags" and (tag := _PARTS[name]):
+    def _part(self, part: str, content: str) -> str:
+        tag, names = _PARTS[part]
+        name = self._random.choice(names.split())
+        if self._style == "custom" or (self._style == "tags" and tag):
+            tag = tag if self._style == "tags" else f"app-{name}"
             return f"<{tag}>{content}</{tag}>"
-        label = {"codes": f"c{list(_PARTS).index(name)}", "bare": ""}.get(style, name)
-        return f'<div class="{label}">{content}</div>'
+        labels = {"id": f"id={name}", "codes": f"class=c{list(_PARTS).index(part)}", "bare": ""}
+        return f"<div {labels.get(self._style, f'class={name}')}>{content}</div>"
+
+    def _around(self, part: str, content: str) -> str:
+        """Even a tidy page leaves some of the parts around its article without a name."""
+        return f"<div>{content}</div>" if self._chance(0.25) else self._part(part, content)
+
+    def _maybe(self, part: str, content: str) -> str:
+        return self._around(part, content) if self._chance(0.5) else ""
 
-    def _maybe(self, name: str, content: str) -> str:
-        return self._part(name, content) if self._random.random() < 0.5 else ""
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability
 
     def _few(self, most: int) -> range:
         return range(self._random.randint(1, most))

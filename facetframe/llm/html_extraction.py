@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import mul
+from itertools import compress, groupby
+from operator import attrgetter, mul
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetframe.llm.columns import bytes_of, text_of
-from facetframe.llm.html_blocks import Element, read_blocks
+from facetframe.llm.html_blocks import Block, joined, read_blocks
 from facetframe.llm.label_model import sigmoid
 from facetframe.llm.min_cut import best_labelling
-from facetframe.llm.page_layout import Features, PageLayout
+from facetframe.llm.page_layout import NAME_FEATURES, Features, PageLayout
 
 # Capacities are whole hundredths of a unit of log-odds, so that the flow is exact.
 _STEPS_PER_UNIT = 100
@@ -51,14 +52,15 @@ def train_content_model(examples: DataFrame, *, max_examples: int = 1_000) -> Co
         blocks, elements = read_blocks(html)
         lines = set(text.split("\n"))
         rows += map(PageLayout(blocks, elements).features, blocks)
-        labels += [block.text in lines for block in blocks]
-
-    weights = np.zeros(len(Features._fields))
-    features = np.array(rows, float).reshape(-1, len(weights))
-    for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(features @ weights)
-        curvature = (features.T * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, features.T @ (labels - chances) - _RIDGE * weights)
+        for line in (list(line) for _, line in groupby(blocks, attrgetter("line"))):
+            is_kept_whole = joined(line) in lines
+            labels += [is_kept_whole or block.text in lines for block in line]
+
+    features = np.array(rows, float).reshape(-1, len(Features._fields))
+    weights, is_name = _fit_logistic(features, labels), np.isin(Features._fields, NAME_FEATURES)
+    while (misread := is_name & (weights > 0)).any():
+        features[:, misread] = 0
+        weights, is_name = _fit_logistic(features, labels), is_name & ~misread
     return ContentModel(Features(*weights.round(3).tolist()))
 
 
@@ -85,17 +87,25 @@ def main_text(html: str, model: ContentModel) -> str:
     blocks, elements = read_blocks(html)
     layout = PageLayout(blocks, elements)
     gains = [round(_STEPS_PER_UNIT * sum(map(mul, layout.features(block), model.weights))) for block in blocks]
-    is_content = best_labelling(gains, _smoothness_edges([layout.container(block) for block in blocks], model))
-    return "\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
+    return joined(compress(blocks, best_labelling(gains, _smoothness_edges(blocks, layout, model))))
+
+
+def _fit_logistic(features: np.ndarray, labels: list[bool]) -> np.ndarray:
+    weights = np.zeros(features.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(features @ weights)
+        curvature = (features.T * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, features.T @ (labels - chances) - _RIDGE * weights)
+    return weights
 
 
-def _smoothness_edges(containers: list[Element], model: ContentModel) -> Iterator[tuple[int, int, int]]:
+def _smoothness_edges(blocks: list[Block], layout: PageLayout, model: ContentModel) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it, and to the latest one in its container or else in a sibling of that."""
     adjacent, same, sibling = (
         round(_STEPS_PER_UNIT * cost) for cost in (model.adjacent, model.same_container, model.sibling_containers)
     )
     latest_in, latest_below = {}, {}
-    for block, container in enumerate(containers):
+    for block, container in enumerate(map(layout.container, blocks)):
         if block:
             yield block - 1, block, adjacent
         if container in latest_in:

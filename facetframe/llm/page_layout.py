@@ -7,83 +7,103 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-from facetframe.llm.html_blocks import Block, Element
+from facetframe.llm.element_names import HINTS, SAYS, SUGGESTS, furniture_words, name_words, strength
+from facetframe.llm.html_blocks import TEXT_TAGS, Block, Element
 
-# Tags, and words in classes, ids and roles, that name the furniture of a site and its content.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
-    foot footer form gdpr legal login masthead menu menubar meta modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond responses search share sharing side sidebar signup
-    social sponsor sponsored subscribe tags teaser toolbar topbar trending widget
-    """.split()
-)
 _HEADER_WORDS = frozenset(("head", "header"))
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Furniture that may enclose the content, as a frame of the layout or because it was never closed.
 _FRAME_WORDS = frozenset("form nav side sidebar".split())
+# Elements that hold one piece of text, or only arrange such pieces inside an article.
+_ARRANGING_TAGS = TEXT_TAGS | frozenset("dl figure header hgroup ol ul".split())
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
-# Elements that hold one piece of text, and those that only arrange such pieces inside an article.
-_TEXT_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
-_ARRANGING_TAGS = _TEXT_TAGS | frozenset("dl figure header hgroup ol ul".split())
-
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" and "category-legal" describe an element; they do not say what it is.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# "Comments" in English, French, German, Spanish, Portuguese, Italian and Dutch.
+_COMMENTS = "comments?|commentaires?|(?:leser)?kommentare?|coment[aá]rios?|commenti|reacties"
 _COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?comments?(?: \(\d+\))?:?|\d+ (?:repl(?:y|ies)|responses?)|leave a (?:comment|reply)",
+    rf"(?:\d+ |reader |user )?(?:{_COMMENTS})(?: \(\d+\))?:?"
+    r"|\d+ (?:repl(?:y|ies)|responses?)|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
-_ADVERT_LABEL = re.compile("advertisement|sponsored(?: content| links)?", re.IGNORECASE)
+_ADVERT_LABEL = re.compile("advertisement|anzeige|publicidad|publicité|sponsored(?: content| links)?", re.IGNORECASE)
 _NOTICE = re.compile(r"©|copyright|rights reserved|cookies|privacy policy|newsletter|^advertisement|^sponsored")
 _NOTICE_CHARS = 300
 _PARAGRAPH_CHARS = 150
+_LABEL_CHARS = 50
 _HEADLINE_REACH = 3
-_ARTICLE_FACTOR, _CONTENT_FACTOR, _HEADLINE_FACTOR = 12, 3, 4
+_ARTICLE_FACTOR, _CONTENT_FACTOR, _HEADLINE_FACTOR, _OPENING_FACTOR, _RECORD_FACTOR = 12, 3, 4, 2, 0.25
 
 
 class Features(NamedTuple):
     """A number for each feature: its value for one block, or its weight in the classifier."""
 
     constant: float
+    # The block's own text, and the density of the text in its container.
     log_length: float
     link_share: float
     ends_sentence: float
-    is_headline: float
     sounds_like_notice: float
-    in_furniture: float
+    container_log_length: float
+    container_link_share: float
+    # Where it stands.
+    is_headline: float
     in_main_container: float
     placed_like_main_text: float
     outside_declared_article: float
+    in_prose_section: float
+    # What the elements around it are called, and how the page announces it.
+    in_furniture_tag: float
+    class_hints: float
+    class_suggests: float
+    class_says: float
+    id_hints: float
+    id_suggests: float
+    id_says: float
+    is_announced_furniture: float
+    is_hidden_from_screen_readers: float
+
+
+NAME_FEATURES = tuple(name for name in Features._fields if name.startswith(("class_", "id_")))
+"""A name like furniture's may be worth little, but it never speaks for content."""
 
 
 class _Setting(NamedTuple):
     """What an element has from its ancestors. Elements with the same tags and classes above them share a ``path``."""
 
     container: Element
-    article: Element | None
-    is_furniture: bool
-    is_content: bool
-    path: int
+    article: Element | None = None
+    is_content: bool = False
+    path: int = -1
+    by_tag: bool = False
+    by_class: int = 0
+    by_id: int = 0
+    is_announced: bool = False
+    is_muted: bool = False
+
+    @property
+    def seems_furniture(self) -> bool:
+        """Whether the main container should be looked for elsewhere."""
+        by_name = max(self.by_class, self.by_id - self.is_content) >= SUGGESTS
+        return self.by_tag or self.is_announced or by_name
 
 
 class PageLayout:
-    """Finds the furniture of a page, the container with most of its running text, and its headline."""
+    """Finds what a page calls its parts, the container with most of its running text, and its headline."""
 
     def __init__(self, blocks: list[Block], elements: list[Element]):
-        wrappers, discussions = _wrappers(blocks, elements), _comment_sections(blocks)
+        wrappers, (discussions, self._remarks) = _wrappers(blocks, elements), _announced_comments(blocks)
         settings = _settings(elements, wrappers, discussions)
         if not _shows_content(blocks, settings):
             settings = _settings(elements, wrappers | _frames(elements), discussions)
-        self._settings = settings
+        self._settings, self._openers = settings, _openers(blocks)
+        self._records = self._signed_records(blocks)
         scores = self._container_scores(blocks)
-        main = max(scores, key=scores.get, default=elements[0])
-        self._has_article = settings[main].article is not None
-        self._inside = {settings[main].article or main}
-        if main.attributes.get("class"):
+        main = max(scores, key=scores.get, default=None)
+        self._has_article = main is not None and settings[main].article is not None
+        self._inside = {settings[main].article or self._under_its_headline(main)} if main else set()
+        if main and main.attributes.get("class"):
             # An article that adverts interrupt goes on in further containers of the same name.
             alike = (other for other in scores if settings[other].path == settings[main].path)
             self._inside.update(other for other in alike if scores[other] >= max(scores[main] / 8, _PARAGRAPH_CHARS))
@@ -97,36 +117,79 @@ class PageLayout:
         candidates = (blocks[place].element for place in (*places, *reversed(just_before)))
         self._headline = next((element for element in candidates if element.tag == "h1"), None)
 
+        self._blocks, self._chars, self._linked, self._prose = (Counter() for _ in range(4))
+        for block in blocks:
+            container = self.container(block)
+            self._blocks[container] += 1
+            self._chars[container] += len(block.text)
+            self._linked[container] += len(block.text) * block.link_share
+            self._prose[container] += len(block.text) * (1 - block.link_share) * (block.element.tag in TEXT_TAGS)
+
     def container(self, block: Block) -> Element:
         """The nearest element around a block that is more than a paragraph, heading or list."""
         return self._settings[block.element].container
 
     def features(self, block: Block) -> Features:
         text, setting, is_inside = block.text, self._settings[block.element], block.element in self._inside
+        container, chars = setting.container, self._chars[setting.container]
+        is_comment = setting.is_announced or block in self._remarks
         return Features(
             constant=1,
-            log_length=max(-2.0, min(math.log(len(text) / _PARAGRAPH_CHARS), 1.0)),
+            log_length=_log_length(len(text)),
             link_share=block.link_share,
             ends_sentence=text[-1] in ".!?…。\"”»",
-            is_headline=block.element is self._headline,
             sounds_like_notice=not is_inside and len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
-            in_furniture=setting.is_furniture or bool(_ADVERT_LABEL.fullmatch(text)),
+            container_log_length=_log_length(chars / self._blocks[container]),
+            container_link_share=self._linked[container] / chars,
+            is_headline=block.element is self._headline,
             in_main_container=is_inside,
             placed_like_main_text=not is_inside and setting.path in self._main_paths,
             outside_declared_article=self._has_article and not setting.article,
+            in_prose_section=is_inside and container.tag == "section" and 2 * self._prose[container] > chars,
+            in_furniture_tag=setting.by_tag,
+            class_hints=setting.by_class == HINTS,
+            class_suggests=setting.by_class == SUGGESTS,
+            class_says=setting.by_class == SAYS,
+            id_hints=setting.by_id == HINTS,
+            id_suggests=setting.by_id == SUGGESTS,
+            id_says=setting.by_id == SAYS,
+            is_announced_furniture=is_comment or bool(_ADVERT_LABEL.fullmatch(text)),
+            is_hidden_from_screen_readers=setting.is_muted,
         )
 
+    def _under_its_headline(self, main: Element) -> Element:
+        """The element around ``main`` if that opens with its own headline, for then ``main`` is only a section."""
+        return main.parent if self._opens_with_headline(main.parent) else main
+
+    def _opens_with_headline(self, element: Element | None) -> bool:
+        if element is None or element.tag in ("", "html", "body"):
+            return False
+        first = self._openers[element]
+        return first.element.tag == "h1" and first.link_share < 0.9 and self.container(first) is element
+
+    def _signed_records(self, blocks: list[Block]) -> set[Element]:
+        """Containers side by side in which, as in comments, a short label comes before the paragraphs."""
+        labelled = {
+            container
+            for container in {self.container(block) for block in blocks if block.element.tag == "p"}
+            if (first := self._openers[container]).element.tag not in TEXT_TAGS and len(first.text) < _LABEL_CHARS
+        }
+        alike = Counter((record.parent, record.tag) for record in labelled)
+        return {record for record in labelled if alike[record.parent, record.tag] > 1}
+
     def _container_scores(self, blocks: list[Block]) -> Counter[Element]:
         """Unlinked text counts for its container and half as much for the next one up.
 
-        It counts several times over where the page declares it to be content, and at or right after a headline.
+        It counts several times over where the page declares it to be content, and at or right after a headline. In
+        what looks like a list of comments it counts for little.
         """
         scores, headed, follows_headline = Counter(), set(), False
         for block in blocks:
             setting = self._settings[block.element]
-            if setting.is_furniture:
+            if setting.seems_furniture or block in self._remarks:
                 continue
             factor = _ARTICLE_FACTOR if setting.article else _CONTENT_FACTOR if setting.is_content else 1
+            factor *= _RECORD_FACTOR if setting.container in self._records else 1
             size = len(block.text) * (1 - block.link_share) * factor
             shares = {setting.container: size}
             if (outer := setting.container.parent) and outer.tag not in ("", "html", "body", "tr"):
@@ -138,32 +201,49 @@ class PageLayout:
                 headed.update(shares)
             follows_headline = is_headline
         for container in headed:
-            scores[container] *= _HEADLINE_FACTOR
+            scores[container] *= _HEADLINE_FACTOR * (_OPENING_FACTOR if self._opens_with_headline(container) else 1)
         return scores
 
 
+def _log_length(chars: float) -> float:
+    return max(-2.0, min(math.log(chars / _PARAGRAPH_CHARS), 1.0))
+
+
+def _openers(blocks: list[Block]) -> dict[Element, Block]:
+    """The first block inside each element that has any."""
+    openers = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in openers:
+            openers[element], element = block, element.parent
+    return openers
+
+
 def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The elements that wrap the page's content, whatever they are called, as in ``<div class="sidebar-left">``."""
     chars = Counter()
     for block in blocks:
         chars[block.element] += len(block.text)
-    with_main = {element for element in elements if element.tag == "main"}
-    with_headline = {element for element in elements if element.tag == "h1"}
+    with_main, with_article, with_headline = (
+        {element for element in elements if element.tag == tag} for tag in ("main", "article", "h1")
+    )
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-        for holders in (with_main, with_headline):
+        for holders in (with_main, with_article, with_headline):
             if element in holders:
                 holders.add(element.parent)
     total = chars[elements[0]]
     whole_page = {element for element in elements if element.tag == "form" and chars[element] == total}
     leading = {element for element in with_headline if element.tag == "article" or 2 * chars[element] > total}
-    return with_main | whole_page | {element for element in leading if element.tag not in _FURNITURE_TAGS}
+    # A page behind a dialog is hidden from screen readers as a whole.
+    behind_dialog = {one for one in filter(_is_muted, elements) if one in with_article or 2 * chars[one] > total}
+    return with_main | whole_page | {one for one in leading | behind_dialog if one.tag not in _FURNITURE_TAGS}
 
 
-def _comment_sections(blocks: list[Block]) -> set[Element]:
-    """The parts of a page that open with a heading such as "3 Comments", whatever they are called."""
-    sections, begun, headed = set(), set(), []
-    for block in blocks:
+def _announced_comments(blocks: list[Block]) -> tuple[set[Element], set[Block]]:
+    """What follows a heading such as "3 Comments": the parts that it opens, and the blocks up to its like beside it."""
+    sections, remarks, begun, headed, heading = set(), set(), {}, [], None
+    for number, block in enumerate(blocks):
         opened, element = [], block.element
         while element and element not in begun:
             opened.append(element)
@@ -171,15 +251,21 @@ def _comment_sections(blocks: list[Block]) -> set[Element]:
         # This is now the smallest element around both this block and the one before it.
         if element in headed and element.tag != "article":
             sections.add(element)
-        announces_comments = block.element.tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(block.text)
-        headed = opened if begun and announces_comments else []
-        begun.update(opened)
-    return sections
+        tag = block.element.tag
+        if heading:
+            is_next_section = element is heading.parent and "h1" <= tag <= heading.tag
+            heading = None if is_next_section or begun[element] < begun[heading.parent] else heading
+        announces_comments = number and tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+        headed, heading = (opened, block.element) if announces_comments else ([], heading)
+        if heading:
+            remarks.add(block)
+        begun.update((one, len(begun)) for one in reversed(opened))
+    return sections, remarks
 
 
 def _shows_content(blocks: list[Block], settings: dict[Element, _Setting]) -> bool:
     """Whether a headline, declared content or a paragraph's worth of text stands outside the furniture."""
-    free = [block for block in blocks if not settings[block.element].is_furniture]
+    free = [block for block in blocks if not settings[block.element].seems_furniture]
     if any(block.element.tag == "h1" or settings[block.element].is_content for block in free):
         return True
     return sum(len(block.text) * (1 - block.link_share) for block in free) >= _PARAGRAPH_CHARS
@@ -189,8 +275,8 @@ def _frames(elements: list[Element]) -> set[Element]:
     """The elements that hold declared content, with no other furniture than :data:`_FRAME_WORDS` on the way to it."""
     frames = set()
     for element in reversed(elements[1:]):
-        words = _name_words(element)
-        furniture = words & _FURNITURE_WORDS | words & _FURNITURE_TAGS
+        words = _words_of(element)
+        furniture = furniture_words(words) | words & _FURNITURE_TAGS
         if not furniture <= _FRAME_WORDS:
             frames.discard(element)
         elif element in frames or (words & _CONTENT_WORDS and not furniture and not words & _HEADER_WORDS):
@@ -200,28 +286,38 @@ def _frames(elements: list[Element]) -> set[Element]:
 
 def _settings(elements: list[Element], wrappers: set[Element], discussions: set[Element]) -> dict[Element, _Setting]:
     root, paths = elements[0], {}
-    settings = {root: _Setting(root, None, False, False, -1)}
+    settings = {root: _Setting(root)}
     for element in elements[1:]:
-        tag, above = element.tag, settings[element.parent]
-        words = _name_words(element)
-        is_content = above.is_content or not words.isdisjoint(_CONTENT_WORDS)
+        tag, above, words = element.tag, settings[element.parent], _words_of(element)
+        counts = element not in wrappers
+        classes, identifier = _names_of(element) if counts else ("", "")
         is_site_header = not words.isdisjoint(_HEADER_WORDS) and not above.article and words.isdisjoint(_ARTICLE_WORDS)
-        is_named_furniture = is_site_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-        is_furniture = (is_named_furniture or element in discussions) and element not in wrappers
         settings[element] = _Setting(
-            container=above.container if tag in _ARRANGING_TAGS else element,
+            container=above.container if tag in _ARRANGING_TAGS or element.is_inline else element,
             article=above.article or (element if tag == "article" else None),
-            is_furniture=above.is_furniture or is_furniture,
-            is_content=is_content,
+            is_content=above.is_content or not words.isdisjoint(_CONTENT_WORDS),
             path=paths.setdefault((above.path, tag, element.attributes.get("class")), len(paths)),
+            by_tag=above.by_tag or (counts and (is_site_header or tag in _FURNITURE_TAGS or tag == "form")),
+            by_class=max(above.by_class, strength(classes)),
+            by_id=max(above.by_id, strength(identifier)),
+            is_announced=above.is_announced or (counts and element in discussions),
+            is_muted=above.is_muted or (counts and _is_muted(element)),
         )
     return settings
 
 
-def _name_words(element: Element) -> set[str]:
-    """An element's tag and the words of its names. The page's own names and headings' anchors mean nothing."""
-    if not element.attributes or element.tag in ("html", "body"):
-        return {element.tag}
-    sources = ("class", "role") if element.tag in _TEXT_TAGS and element.tag != "p" else ("class", "role", "id")
-    names = " ".join(element.attributes.get(source, "") for source in sources)
-    return {element.tag, *map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names)))}
+def _is_muted(element: Element) -> bool:
+    return element.attributes.get("aria-hidden") == "true"
+
+
+def _names_of(element: Element) -> tuple[str, str]:
+    """An element's classes and its id. The page's own names and headings' anchors mean nothing."""
+    if element.tag in ("html", "body"):
+        return "", ""
+    is_anchor = element.tag in TEXT_TAGS and element.tag != "p"
+    return element.classes, "" if is_anchor else element.attributes.get("id", "")
+
+
+def _words_of(element: Element) -> set[str]:
+    classes, identifier = _names_of(element)
+    return {element.tag, *name_words(f"{classes} {identifier}")} if classes or identifier else {element.tag}

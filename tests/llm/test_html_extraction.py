@@ -65,6 +65,21 @@ LAYOUTS = {
         <article>{subtitle}{first}{second}</article></div>""",
     "adverts inside": """<article>{title}{first}<div>Advertisement</div><ins class='wide adsbygoogle'>{advert}</ins>
         {second}</article>""",
+    "behind a dialog": """<div aria-hidden=true><nav>{links}</nav><article>{subtitle}{first}{second}</article></div>
+        <div role=dialog>{remarks}</div>""",
+    "custom elements": """<article>{title}{first}<cookie-banner>{advert}</cookie-banner>{second}
+        <app-comments class=comments>{remarks}</app-comments></article>""",
+    "inline furniture": "<article>{title}{first}<span class='share social'>Share this story</span>{second}</article>",
+    "German comments": "<article>{title}{first}{second}<section><h2>Kommentare</h2><p>{advert}</p></section></article>",
+    "flat comments": "<article>{title}{first}{second}<h3>2 commentaires</h3><p>{advert}</p>{remarks}</article>",
+    **{
+        f"{tag} {name}": f"<nav>{{links}}</nav><article>{{title}}{{first}}<{tag} {name}>{{second}}</{tag}></article>"
+        for tag in ("section", "div")
+        for name in (
+            *(f"id={name}" for name in "discussion related-work side-effects legal-status binary-search 9ad3".split()),
+            "class=share-price",
+        )
+    },
 }
 
 
@@ -99,6 +114,16 @@ def test_a_page_of_nothing_but_furniture_is_empty(model, layout):
     assert main_text(layout.format(**PARTS), model) == ""
 
 
+def test_named_inline_elements_are_judged_apart_and_their_lines_put_together_again(model):
+    lines = {
+        "It closed at <b class=share-price>4</b>.5 <local-time>today</local-time>.": "It closed at 4.5 today.",
+        f"{ARTICLE[1]} <span class='share social'>Share this</span>": ARTICLE[1],
+        "<code>x = 1 <span class=comment># one</span></code>": "x = 1 # one",
+    }
+    page = f"<article>{PARTS['title']}{''.join(f'<p id=9ad3>{markup}</p>' for markup in lines)}</article>"
+    assert main_text(page, model).split("\n") == [ARTICLE[0], *lines.values()]
+
+
 def test_smoothness_keeps_doubtful_blocks_that_stand_among_content(model):
     layout = "<div>{first}<p>See also <a href=x>{link}</a></p>{second}</div>"
     pages = [layout.format(link="x" * size, **PARTS) for size in range(40)]
