@@ -143,7 +143,8 @@ def whole_conversations(parts: DataFrame, *, key: str = "conv_id") -> DataFrame:
     """Join the parts into one row per conversation, with its ``status``, all its ``segments`` and its ``text``.
 
     Only those of several parts are shuffled again. A conversation has to fit in a row for this, so train on the
-    parts where one might not.
+    parts where one might not. Null keys form one conversation, an empty table gives an empty one, and other columns
+    are ignored.
     """
     ordered = F.sort_array(F.collect_list(F.struct("part", "segments")))
     joined = parts.where(F.col("n_parts") > 1).groupBy(quoted(key), "status").agg(F.flatten(ordered.segments))

@@ -71,7 +71,11 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`mix_sources` once per copy, with its ``epoch`` from 1."""
+    """The mix itself: each row of :func:`mix_sources` once per copy, with its ``epoch`` from 1.
+
+    A row whose ``copies`` is 0 or null goes, and an empty table gives an empty one. Other columns pass through, but
+    ``epoch`` is replaced.
+    """
     epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))
     return mixed.withColumn("epoch", F.explode(epochs))
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetframe.llm.chat import format_conversations, loss_text, read_turns, whole_conversations
 from facetframe.llm.collocations import mine_collocations
 from facetframe.llm.columns import let, share, text_of, with_fields, words_of
 from facetframe.llm.decontamination import find_contamination
@@ -57,6 +58,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation, and digest the turns and the loss text that can be read back from the result."""
+    whole = whole_conversations(format_conversations(turns))
+    read = whole.withColumns({"turns": read_turns(F.col("text")), "loss": loss_text(F.col("segments"))})
+    listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+        "status",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that lie in 13-word benchmark passages; a twentieth of them makes it contaminated."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from dataclasses import replace
 from itertools import product
 
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetframe.llm.chat import INSTRUCT, RoleFormat, format_conversations, loss_text, read_turns, whole_conversations
-from facetframe.llm.queries import read_table
+from facetframe.llm.queries import conversation_digests, read_table
 from tests.compare import assert_rows, plan_of
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, sha256
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -126,3 +127,17 @@ def test_another_template_can_train_on_the_closing_marker(spark):
 def test_an_ambiguous_template_is_refused(change):
     with pytest.raises(ValueError):
         replace(INSTRUCT, **change)
+
+
+def test_the_digests_are_those_of_the_input_also_with_nulls_and_ties(spark, sample_dir):
+    awkward = [(-1, 0, "user", None), (-1, 1, "assistant", "b </s>"), (-1, 1, "assistant", "[INST] a 😀")]
+    awkward += [(-2, None, "assistant", None), *[(-2, 0, "user", "twice")] * 2]
+    turns = read_table(spark, sample_dir, "conversations").unionByName(frame(spark, awkward, TURNS))
+    listed, loss, counts = defaultdict(str), defaultdict(str), defaultdict(int)
+    for key, _, role, text in sorted(turns.collect(), key=lambda row: (row.turn is None, *row[1:3], row.text or "")):
+        listed[key] += f"{role}\n{text or ''}\n"
+        loss[key] += (text or "") * (role == "assistant")
+        counts[key] += 1
+
+    expected = [(key, counts[key], sha256(listed[key]), len(loss[key]), sha256(loss[key])) for key in counts]
+    assert_rows(conversation_digests(turns).drop("formatted_chars", "status"), expected)

@@ -1,9 +1,12 @@
 """The stages from raw documents to a mix."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from facetframe.llm.pii import pattern_spans
 from tests.compare import records
@@ -28,6 +31,8 @@ def test_every_stage_takes_effect(spark, sample_dir, tmp_path):
     assert {doc["doc_id"] for doc in redacted} == {doc["doc_id"] for doc in clean}
     assert any(pattern_spans(doc["text"]) for doc in clean)
     assert all(not pattern_spans(doc["text"]) and doc["n_chars"] == len(doc["text"]) for doc in redacted)
+    tokens = {token for doc in clean for token in re.findall(r'token = "(\w{40})"', doc["text"], re.IGNORECASE)}
+    assert tokens and not any(token[:12] in doc["text"] for doc in redacted for token in tokens)
 
     assert {row.text for row in mixed} < {doc["text"] for doc in redacted}
     assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed) > len({row.doc_id for row in mixed})
@@ -51,6 +56,23 @@ def test_a_stage_on_awkward_rows(spark, odd_corpus_dir, stage, ids):
     assert sorted(map(tuple, kept), key=str) == [(doc_id, *clashing) for doc_id in ids]
 
 
+def test_the_mix_replaces_a_column_named_epoch(spark, odd_corpus_dir):
+    docs = frame(spark, [(1, prose(7, 90), None, None, None, "own")], f"{DOCUMENTS}, epoch string")
+    mixed = corpus_pipeline.mix(spark, docs, odd_corpus_dir)
+    assert mixed.columns == docs.columns and [row.epoch for row in mixed.collect()] == [1]
+
+
+def test_a_stopped_run_goes_on_after_its_complete_stages(spark, odd_corpus_dir, tmp_path, monkeypatch):
+    conditions = ["doc_id > 0", "raise_error('stopped by the test') IS NULL", "doc_id < 6", "true"]
+    stages = [(name, lambda _, docs, __: docs.where(conditions.pop(0))) for name in ("first", "second", "third")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(spark, odd_corpus_dir, str(tmp_path))
+    for _ in range(2):
+        assert sorted(row.doc_id for row in run(spark, odd_corpus_dir, str(tmp_path)).collect()) == [2, 5]
+    assert not conditions
+
+
 def test_an_empty_corpus(spark, odd_corpus_dir, tmp_path):
     for name in ("documents.parquet", "benchmark.parquet"):
         pq.write_table(pa.Table.from_pylist([], pq.read_schema(f"{odd_corpus_dir}/{name}")), tmp_path / name)

@@ -1,11 +1,16 @@
 """The label model and the scorer that it trains."""
 
+import math
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from facetframe.llm.columns import uniform
 from facetframe.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
-from facetframe.llm.quality_classifier import score_quality, train_quality_model
+from facetframe.llm.quality_classifier import PROSE_LABELLERS, score_quality, train_quality_model
 from facetframe.llm.queries import quality_scores, read_table
+from facetframe.llm.text_profile import TextProfile
 from tests.compare import assert_rows, records
 from tests.llm.corpus import frame, prose
 
@@ -22,6 +27,45 @@ def test_expectation_maximisation_recovers_known_accuracies():
     assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.02)
 
 
+def slow_posteriors(votes: list[list[int]]) -> list[float]:
+    """Expectation-maximisation, document by document and labeller by labeller."""
+    is_good = [float(BAD not in own) for own in votes]
+    for _ in range(500):
+        share = (sum(is_good) + 2) / (len(votes) + 3)
+        as_good, as_bad = [share] * len(votes), [1 - share] * len(votes)
+        for cast in zip(*votes):
+            good = {vote: sum(p for p, own in zip(is_good, cast) if own == vote) for vote in (GOOD, BAD)}
+            bad = {vote: cast.count(vote) - good[vote] for vote in (GOOD, BAD)}
+            on_good = (good[GOOD] + 9.9) / (good[GOOD] + good[BAD] + 10)
+            on_bad = min((bad[BAD] + 1) / (bad[GOOD] + bad[BAD] + 2), 0.7)
+            for doc, vote in enumerate(cast):
+                as_good[doc] *= {GOOD: on_good, BAD: 1 - on_good, ABSTAIN: 1}[vote]
+                as_bad[doc] *= {GOOD: 1 - on_bad, BAD: on_bad, ABSTAIN: 1}[vote]
+        is_good = [one / (one + other) for one, other in zip(as_good, as_bad)]
+    return is_good
+
+
+def test_training_and_scoring_agree_with_plain_loops(spark):
+    texts = [*(prose(seed, 30 + seed) for seed in range(20)), *("BUY $$$ now!!! " * count for count in range(5, 10))]
+    docs = frame(spark, list(enumerate(texts))).orderBy(uniform(F.col("text").cast("binary"), seed=0))
+    profiles = {row.doc_id: TextProfile(row.text.encode()) for row in docs.collect()}
+    labels = slow_posteriors([[labeller.vote(one) for labeller in PROSE_LABELLERS] for one in profiles.values()])
+    examples = [list(zip(*(part.tolist() for part in one.features(512)))) for one in profiles.values()]
+    weights = [0.0] * 512
+
+    def probability(example) -> float:
+        return 1 / (1 + math.exp(-sum(weights[index] * value for index, value in example)))
+
+    for epoch in range(5_000 // len(texts)):
+        for example, label in zip(examples, labels):
+            step = 0.5 / math.sqrt(epoch + 1) * (label - probability(example))
+            for index, value in example:
+                weights[index] += step * value
+
+    scored = score_quality(docs, train_quality_model(docs, dimensions=512)).select("doc_id", "quality_score")
+    assert dict(scored.collect()) == pytest.approx(dict(zip(profiles, map(probability, examples))), abs=1e-5)
+
+
 def test_accuracy_on_hand_labels_that_training_never_sees(spark, sample_dir):
     kept = {row.doc_id: row.kept for row in quality_scores(spark, sample_dir).collect()}
     assert len(kept) == len(records(sample_dir, "documents"))
