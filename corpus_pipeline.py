@@ -3,13 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Run
 it with ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 
-Every stage reads texts of any length whole, passes further columns through whatever their names, and turns an empty
-table into an empty one.
+Every stage reads texts of any length whole and turns an empty table into an empty one. Further columns pass through
+whatever their names, except that redaction counts ``n_chars`` anew and the mix sets ``epoch``.
 """
 
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,12 @@ from facetframe.llm.pii import redact_personal_data, train_tagger
 from facetframe.llm.pii_examples import starter_examples
 from facetframe.llm.quality_classifier import score_quality, train_quality_model
 from facetframe.llm.queries import cycling_weights, read_table, with_size_and_variety
+from facetframe.llm.secret_examples import starter_findings
+from facetframe.llm.secret_scan import redact_secrets, train_forest
 from facetframe.llm.simhash import drop_near_duplicates
 from facetframe.scratch import new_folder
 from facetframe.session import build_session
+from facetframe.sources.folders import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +55,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count ``n_chars`` again.
+    """Replace credentials and personal data by the name of their kind, and count ``n_chars`` again.
 
     Every row stays, repeated ones too. A null text stays null and has a null count.
     """
-    redacted = redact_personal_data(docs, train_tagger(starter_examples(spark)))
+    # Credentials go first, because a part of one may look like a card number or a mail address.
+    without_secrets = redact_secrets(docs, train_forest(starter_findings(spark)), path="source")
+    redacted = redact_personal_data(without_secrets, train_tagger(starter_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -82,17 +88,31 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the table ``documents``, and return the mix.
 
     Each stage is written as Parquet under ``out_dir``, or in a new folder under ``spark.checkpoint.dir``, and read
-    again by the next, so a lost executor costs at most a part of one stage. An empty table gives an empty mix, and
-    further columns pass through every stage; only ``n_chars`` and ``epoch`` are overwritten.
+    again by the next, so a lost executor costs at most a part of one stage. A run on the same ``out_dir`` goes on after
+    the stages that are complete there, so use a new folder for new input. What a stopped stage has left stays as it
+    is, and the next attempt is written beside it, as in ``pii_redaction.2``.
     """
-    folder = out_dir or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    folder = Folder(spark, out_dir or new_folder(spark, "corpus"))
+    docs, is_resuming = read_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        latest, unused = _attempts(folder, name)
+        is_resuming = is_resuming and latest is not None and folder.has(f"{latest}/_SUCCESS")
+        if not is_resuming:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{unused}")
+        docs = spark.read.parquet(f"{folder.path}/{latest if is_resuming else unused}")
     return docs
 
 
+def _attempts(folder: Folder, stage: str) -> tuple[str | None, str]:
+    """The folder of the latest attempt at a stage, if there was one, and that for the next."""
+    latest = None
+    for number in count(1):
+        name = stage if number == 1 else f"{stage}.{number}"
+        if not folder.has(name):
+            return latest, name
+        latest = name
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs beside the whole ``row``, where its results cannot replace any of them."""
     return docs.select("text", *needed, F.struct("*").alias("row"))
@@ -101,7 +121,7 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("out_dir", help="a new folder, which gets one table per stage")
+    parser.add_argument("out_dir", help="gets one table per stage; a stopped run goes on where it was")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     options = parser.parse_args()
     print(run(build_session(options.local), options.data_dir, options.out_dir).count(), "rows in the mix")
