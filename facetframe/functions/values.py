@@ -67,9 +67,9 @@ def combine(operator: Callable[[Column, Column], Column], columns: Iterable[Colu
     return operator(combine(operator, columns[:middle]), combine(operator, columns[middle:]))
 
 
-def is_among(value: Column, strings: Sequence[str]) -> Column:
-    """``value.isin(strings)``. A long list crosses to the JVM as one argument, which is far quicker to build."""
-    return value.isin(strings) if len(strings) < _LONG_LIST else Column(value._jc.isInCollection(list(strings)))
+def is_among(value: Column, listed: Sequence[str | int]) -> Column:
+    """``value.isin(listed)``. A long list crosses to the JVM as one argument, which is far quicker to build."""
+    return value.isin(listed) if len(listed) < _LONG_LIST else Column(value._jc.isInCollection(list(listed)))
 
 
 def long_array(numbers: Iterable[int | None]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,21 @@ from pyspark.sql import types as T
 
 from facetframe.collection import Collection, quoted
 from facetframe.errors import InvalidRequest
-from facetframe.scratch import checkpoint, checkpoint_measured
+from facetframe.functions.values import is_among
+from facetframe.operators.bloom import BloomFilter
+from facetframe.scratch import checkpoint_measured
 
 BROADCAST_BYTES = "spark.facetframe.join.broadcastBytes"
 """Session setting: the largest measured size at which a lookup table is broadcast."""
 ROWS_PER_TASK = "spark.facetframe.join.rowsPerTask"
 """Session setting: a key with more rows than this is spread over several tasks."""
+BLOOM_BYTES = "spark.facetframe.join.bloomBytes"
+"""Session setting: the largest Bloom filter that is broadcast in place of a lookup table."""
 
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, ROWS_PER_TASK: 500_000}
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, ROWS_PER_TASK: 500_000, BLOOM_BYTES: 64 << 20}
 _PROBES_PER_TASK = 200
 _MAX_HOT_KEYS = 100_000
+_FEW_KEYS = 200
 _FIXED_VALUE_BYTES = 16
 
 
@@ -34,39 +40,74 @@ class Lookup:
         self.keys = list(keys)
         row_size = _size_in_memory(F.struct("*"), table.schema)
         self.table, (self.row_count, size) = checkpoint_measured(table, F.count("*"), F.sum(row_size))
-        self.is_small = (size or 0) <= self._setting(BROADCAST_BYTES)
+        self.is_small = (size or 0) <= setting(table, BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         joined = rows.join(F.broadcast(self.table), self.keys, how) if self.is_small else self._salted(rows, how)
         return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
+    def screened_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Like :meth:`join`, where most ``rows`` have no partner: only those that pass a Bloom filter are shuffled.
+
+        ``left`` and ``left_anti`` then read ``rows`` twice, once for each verdict of the filter.
+        """
+        types = ((rows.schema[key].dataType, self.table.schema[key].dataType) for key in self.keys)
+        if self.is_small or not all(BloomFilter.can_compare(*pair) for pair in types) or not self._screen:
+            return self.join(rows, how)
+        possible, strangers = self._screen.split(rows)
+        joined = self.join(possible, how)
+        return joined.unionByName(strangers, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+    @cached_property
+    def few_keys(self) -> list | None:
+        """The values of the one key, if they are strings or integers and few enough for a filter on a file scan."""
+        (key,) = self.keys
+        is_plain = isinstance(self.table.schema[key].dataType, (T.StringType, T.IntegralType))
+        if self.row_count > _FEW_KEYS or not is_plain:
+            return None
+        return [row[key] for row in self.table.select(quoted(key)).dropna().collect()] if self.row_count else []
+
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` under a filter for the :attr:`few_keys`, if there is one, by which Parquet skips row groups."""
+        return rows if self.few_keys is None else rows.where(is_among(quoted(*self.keys), self.few_keys))
+
+    @cached_property
+    def _screen(self) -> BloomFilter | None:
+        sizes = self.row_count, setting(self.table, BLOOM_BYTES)
+        return BloomFilter(self.table, self.keys, *sizes) if BloomFilter.is_useful(*sizes) else None
+
     def _salted(self, rows: DataFrame, how: str) -> DataFrame:
         # Equal keys must get equal hashes, also where the two sides store them in different types.
         key_hash = F.xxhash64(*(quoted(key).try_cast(self.table.schema[key].dataType) for key in self.keys))
-        hot_keys = F.broadcast(self._hot_keys(rows.select(key_hash.alias("_salt_hash"))))
+        hot_keys, (hot_count,) = self._hot_keys(rows.select(key_hash.alias("_salt_hash")))
+        # The hint keeps Spark from broadcasting the table on the strength of a lower estimate.
+        if not hot_count:
+            # Without a salt, rows that are stored in buckets by these keys stay where they are.
+            return rows.join(self.table.hint("merge"), self.keys, how)
         lanes = F.coalesce("_salt_lanes", F.lit(1))
 
         def with_lanes(side: DataFrame) -> DataFrame:
-            return side.join(hot_keys, key_hash == F.col("_salt_hash"), "left")
+            return side.join(F.broadcast(hot_keys), key_hash == F.col("_salt_hash"), "left")
 
         # A row's partition, unlike a random number, is the same when a lost task is run again.
         left = with_lanes(rows).withColumn("_salt_lane", F.spark_partition_id() % lanes)
         right = with_lanes(self.table).withColumn("_salt_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         left, right = left.drop("_salt_hash", "_salt_lanes"), right.drop("_salt_hash", "_salt_lanes")
-        # The hint keeps Spark from broadcasting the table on the strength of a lower estimate.
         return left.join(right.hint("merge"), [*self.keys, "_salt_lane"], how).drop("_salt_lane")
 
-    def _hot_keys(self, hashes: DataFrame) -> DataFrame:
-        """How many tasks each frequent key needs. The sample only steers the layout, never the result."""
-        rows_per_task = self._setting(ROWS_PER_TASK)
+    def _hot_keys(self, hashes: DataFrame) -> tuple[DataFrame, list]:
+        """How many tasks each frequent key needs, and their number. The sample steers the layout, never the result."""
+        rows_per_task = setting(hashes, ROWS_PER_TASK)
         fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
         lanes = F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salt_lanes")
         frequent = hashes.sample(fraction, seed=0).groupBy("_salt_hash").agg(lanes).where(F.col("_salt_lanes") > 1)
-        return checkpoint(frequent.orderBy(F.desc("_salt_lanes")).limit(_MAX_HOT_KEYS))
+        return checkpoint_measured(frequent.orderBy(F.desc("_salt_lanes")).limit(_MAX_HOT_KEYS), F.count("*"))
+
 
-    def _setting(self, name: str) -> int:
-        return int(self.table.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def setting(rows: DataFrame, name: str) -> int:
+    """One of this module's settings in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
 def any_of_table(collection: Collection, field: str, values: DataFrame) -> Collection:
@@ -88,12 +129,12 @@ def _membership(collection: Collection, name: str, values: DataFrame, how: str)
         listed = listed.withColumn("_value", F.col("_value").try_cast(field.value_type))
     wanted = Lookup(listed.dropna().distinct(), ["_value"])
     if not field.is_list:
-        tested = wanted.join(collection.docs.withColumn("_value", field.column), how)
+        tested = wanted.screened_join(collection.docs.withColumn("_value", field.column), how)
         return collection.with_docs(tested.drop("_value"))
     identified = collection.docs.withColumn("_doc", F.struct(*collection.columns(collection.identity)))
     elements = identified.select("_doc", F.explode(field.column).alias("_value"))
-    members = Lookup(wanted.join(elements, "left_semi").select("_doc").distinct(), ["_doc"])
-    return collection.with_docs(members.join(identified, how).drop("_doc"))
+    members = Lookup(wanted.screened_join(elements, "left_semi").select("_doc").distinct(), ["_doc"])
+    return collection.with_docs(members.screened_join(identified, how).drop("_doc"))
 
 
 def _size_in_memory(value: Column, data_type: T.DataType) -> Column:

@@ -35,9 +35,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
-    """Like :func:`checkpoint`, with the values of some numeric aggregates that are taken in the same pass."""
+def checkpoint_measured(rows: DataFrame, *measures: Column, keep: Column | None = None) -> tuple[DataFrame, list]:
+    """Like :func:`checkpoint`, with the values of some numeric aggregates that are taken in the same pass.
+
+    With ``keep``, all rows are measured but only those that meet it are stored.
+    """
     observed = rows.observe("measures", *(measure.alias(f"m{index}") for index, measure in enumerate(measures)))
+    observed = observed if keep is None else observed.where(keep)
     stored = checkpoint(observed)
     # Read from the finished query itself: an Observation would wait for a listener event, which Spark may drop.
     values = observed._jdf.queryExecution().observedMetrics().apply("measures")

@@ -47,6 +47,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run a query, and tell how many rows each of its shuffles wrote."""
+    frame.collect()
+    counts, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if (name := step.nodeName()) == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            waiting.append(step.plan() if name.endswith("QueryStage") else step.executedPlan())
+        waiting += [step.children().apply(index) for index in range(step.children().size())]
+    return sorted(counts)
+
+
 def _normalised(rows: Iterable[Iterable]) -> list[tuple]:
     return sorted((_plain(tuple(row)) for row in rows), key=_sort_key)
 

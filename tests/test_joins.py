@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetframe import Catalog, Collection, CollectionNotFound, InvalidRequest, field
+from facetframe.operators.bloom import BloomFilter
 from facetframe.operators.intervals import max_over_covering
-from facetframe.operators.joins import Lookup, any_of_table, none_of_table
+from facetframe.operators.joins import BLOOM_BYTES, Lookup, any_of_table, none_of_table
 from facetframe.operators.navigation import follow_links
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, shuffled_rows
 
 
 @pytest.fixture
@@ -44,6 +45,33 @@ def test_membership_compares_numbers_of_any_type(spark, skewed, no_broadcasts, v
     assert_rows(members.docs.groupBy("key").count(), [(0, 1000), (4, 1)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_screened_join_equals_a_plain_one(spark, skewed, no_broadcasts, how):
+    table = spark.sql("VALUES (0S, 'a'), (0S, 'b'), (4S, 'c'), (NULL, 'd') AS listed(key, label)")
+    joined = Lookup(table, ["key"]).screened_join(skewed, how)
+    assert "_bloom_word" in plan_of(joined)
+    assert_rows(joined, skewed.join(table, "key", how).select(joined.columns).collect())
+
+
+@pytest.mark.parametrize(("membership", "count"), [(any_of_table, 2_000), (none_of_table, 38_000)])
+def test_only_possible_members_of_a_long_list_are_shuffled(spark, no_broadcasts, membership, count):
+    docs = Collection(spark.range(40_000).select(F.hex("id").alias("id")))
+    found = membership(docs, "id", spark.range(0, 80_000, 20).select(F.hex("id"))).docs
+    documents, values = shuffled_rows(found)
+    assert (values, found.count()) == (4_000, count) and 2_000 <= documents < 2_150
+
+
+def test_a_bloom_filter_keeps_to_its_size_and_is_left_out_when_it_would_be_full(spark, no_broadcasts):
+    screen = BloomFilter(spark.range(5_000), ["id"], 5_000, max_bytes=4_096)
+    assert screen.block_count == 64 and screen.split(spark.range(5_000))[1].isEmpty()
+    spark.conf.set(BLOOM_BYTES, 64)
+    try:
+        members = any_of_table(Collection(spark.range(9_000)), "id", spark.range(5_000)).docs
+    finally:
+        spark.conf.unset(BLOOM_BYTES)
+    assert "_bloom_word" not in plan_of(members) and members.count() == 5_000
+
+
 def test_few_but_large_values_are_not_broadcast(spark):
     table = spark.range(70).withColumn("payload", F.struct(F.repeat(F.lit("x"), 1 << 20).alias("text")))
     assert Lookup(table.select("id"), ["id"]).is_small
