@@ -36,7 +36,7 @@ def reindex(source: Collection, target: StoredTable, convert: Callable[[DataFram
 def move_by_query(source: StoredTable, target: StoredTable, query: Query) -> None:
     """Move the documents that match ``query``; they replace the target's documents with the same keys.
 
-    Where no key collides, the target is only appended to, and of the source only the shards with hits are rewritten.
+    Where no key collides, the target is only appended to, and of the source only the files with hits are rewritten.
     The target is committed first. After a stop between the two commits the documents are in both
     collections, and the next run replaces them in the target and finishes the move.
     """

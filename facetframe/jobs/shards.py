@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 from typing import Any
 
@@ -20,7 +20,7 @@ from facetframe.operators.joins import Lookup
 from facetframe.operators.updates import matching_any, require_key
 from facetframe.plans.predicates import Query, field
 from facetframe.scratch import checkpoint
-from facetframe.sources.store import ROUTED_TO, Snapshot, StoredTable, route
+from facetframe.sources.store import BUCKET_COUNT, FILE, ROUTED_TO, DataFile, Snapshot, StoredTable, route
 
 OK, UNCHANGED, FAILED = "ok", "unchanged", "failed"
 
@@ -55,14 +55,20 @@ class ShardsFailed(UpdateFailed):
         self.report = report
 
 
-def write_routed(store: StoredTable, collection: Collection, shard_count: int) -> Snapshot:
-    """Store ``collection`` in the shards ``shard1`` to ``shardN`` by its key. Later writes are routed alike."""
-    if shard_count < 1:
-        raise InvalidRequest("a collection needs at least one shard")
+def write_routed(
+    store: StoredTable, collection: Collection, shard_count: int, bucket_count: int | None = None
+) -> Snapshot:
+    """Store ``collection`` in the shards ``shard1`` to ``shardN`` by its key. Later writes are routed alike.
+
+    With ``bucket_count``, this and all later writes also use Spark's bucketed layout, so joins and aggregations on the
+    key shuffle no stored document. They then run in one task per bucket: plan about a gigabyte for each.
+    """
+    if shard_count < 1 or (bucket_count is not None and bucket_count < 1):
+        raise InvalidRequest("a collection needs at least one shard and one bucket")
     shards = [f"shard{number}" for number in range(1, shard_count + 1)]
     key = collection.field(collection.key).column
     routed = require_key(collection.docs, collection.key).withColumn(collection.shard_field, route(key, shards))
-    blank = store.blank(collection, by_shard=True)
+    blank = replace(store.blank(collection, by_shard=True), notes={BUCKET_COUNT: bucket_count})
     return store.commit(store.stage(blank.gathered(routed), blank), **{ROUTED_TO: shards})
 
 
@@ -78,8 +84,8 @@ def find_by_key(store: StoredTable, key: Any) -> DataFrame:
 def update_shards(store: StoredTable, log: DataFrame, delete_queries: Sequence[Query] = ()) -> UpdateReport:
     """Apply the last change per key in ``log``, then the query deletes, and commit all shards together.
 
-    A known key stays in its shard, and a new one is routed to an existing shard. Shards that nothing touches
-    keep their files. The report is also recorded in the commit's notes.
+    A known key stays in its shard, and a new one is routed to an existing shard. Only the files that lose a
+    document are rewritten. The report is also recorded in the commit's notes.
     """
     survives, before = ~matching_any(delete_queries), _sharded_snapshot(store)
     before = before.widened(changelog.added_docs(log, store.open(before)).schema)
@@ -89,15 +95,14 @@ def update_shards(store: StoredTable, log: DataFrame, delete_queries: Sequence[Q
     arriving = changelog.added_docs(latest, collection).drop(collection.shard_field)
     adds = checkpoint(placed(store, before, arriving).where(survives).docs)
 
-    effects = _effects_per_shard(collection, changed, survives, adds)
-    touched = {name for name, _, removed, added in effects if removed or added}
-    old_files = before.only_shards(touched)
-    kept = changed.join(store.open(old_files).where(survives).docs, "left_anti")
-    staged = store.stage(kept.unionByName(before.gathered(adds)), before.without(old_files))
+    effects = _effects_per_shard(store.open(before, located=True), changed, survives, adds)
+    losing = sorted(DataFile(*file) for *_, files in effects for file in files)
+    kept = changed.screened_join(store.open(before, losing).where(survives).docs, "left_anti")
+    staged = store.stage(kept.unionByName(before.gathered(adds)), store.retire(before, losing))
 
     written, statuses = doc_counts(store, staged), []
-    for name, kept_count, removed, added in effects:
-        status = FAILED if written.get(name, 0) != kept_count + added else OK if name in touched else UNCHANGED
+    for name, kept_count, removed, added, _ in effects:
+        status = FAILED if written.get(name, 0) != kept_count + added else OK if removed or added else UNCHANGED
         statuses.append(ShardStatus(name, status, removed, added, written.get(name, 0)))
     report = UpdateReport(tuple(statuses))
     if report.status == FAILED:
@@ -110,14 +115,15 @@ def compact(store: StoredTable, max_files: int = 1, *, file_bytes: int | None =
     """Rewrite every shard that has more than ``max_files`` files into at most that many, if asked sorted by key.
 
     Each new file is written by one task. With ``file_bytes``, a shard that is too large for ``max_files`` files of
-    that size gets as many as it needs. The old files stay in place for their readers.
+    that size gets as many as it needs, and a bucketed one keeps a file per bucket. The old files stay in place for
+    their readers.
     """
     if max_files < 1 or (file_bytes is not None and file_bytes < 1):
         raise InvalidRequest("a shard needs at least one file, and a file at least one byte")
     before, allowed = _sharded_snapshot(store), {}
     for name, count in store.file_counts(before).items():
         needed = math.ceil(store.size(before.only_shards([name])) / file_bytes) if file_bytes else 1
-        if count > max(max_files, needed):
+        if count > max(max_files, needed, before.notes.get(BUCKET_COUNT) or 0):
             allowed[name] = max(max_files, needed)
     if not allowed:
         return before
@@ -154,12 +160,14 @@ def describe_shards(store: StoredTable, *figures: Column) -> DataFrame:
 
 
 def _effects_per_shard(collection: Collection, changed: Lookup, survives: Query, adds: DataFrame) -> list[Row]:
-    """Each shard with the numbers of documents that it should keep, lose and gain."""
+    """Each shard with the numbers of documents that it should keep, lose and gain, and the files that lose any."""
     shard, stays = collection.shard_field, F.col("_changed").isNull() & survives.flag(collection)
-    stored = changed.join(collection.docs, "left").select(shard, F.when(stays, "kept").otherwise("removed"))
-    effects = stored.union(adds.select(shard, F.lit("added"))).toDF(shard, "_effect")
+    stored = changed.screened_join(collection.docs, "left")
+    stored = stored.select(shard, F.when(stays, "kept").otherwise("removed"), FILE)
+    effects = stored.union(adds.select(shard, F.lit("added"), F.lit(None))).toDF(shard, "_effect", FILE)
     counts = [F.count_if(F.col("_effect") == effect) for effect in ("kept", "removed", "added")]
-    return sorted(effects.groupBy(shard).agg(*counts).collect())
+    losing = F.collect_set(F.when(F.col("_effect") == "removed", F.col(FILE)))
+    return sorted(effects.groupBy(shard).agg(*counts, losing).collect())
 
 
 def _sharded_snapshot(store: StoredTable) -> Snapshot:

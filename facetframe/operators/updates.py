@@ -1,8 +1,8 @@
 """Keyed updates, each a transformation from one collection to the next.
 
 An add always carries a whole document: nothing of a replaced document survives, and new fields widen the
-schema. Stored documents are only joined against the changed keys, so a batch whose keys fit a broadcast
-does not shuffle the collection.
+schema. Stored documents are only joined against the changed keys. If those fit a broadcast no document is shuffled,
+and otherwise only those that pass a Bloom filter are.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from facetframe.collection import Collection, quoted
 from facetframe.errors import InvalidRequest
 from facetframe.operators.joins import Lookup, any_of_table, none_of_table
 from facetframe.operators.ranking import number_within_groups
-from facetframe.plans.predicates import Query, any_of, is_empty
+from facetframe.plans.predicates import EVERYTHING, Query, any_of, field, is_empty
 from facetframe.sources.schemas import conformed, merged
 
 LEAVES = "_leaves"
@@ -55,12 +55,14 @@ class Change:
         arriving: The documents to add.
         admitted: Returns those arrivals that stay, once they have all fields of the collection and their shard.
         keeps_keys_unique: False if a key may afterwards have several documents.
+        suspects: A query that every leaving document matches, by which Parquet can skip row groups.
     """
 
     flagged: Callable[[Collection], DataFrame]
     arriving: DataFrame | None = None
     admitted: Callable[[Collection], DataFrame] = attrgetter("docs")
     keeps_keys_unique: bool = True
+    suspects: Query = EVERYTHING
 
     def staying(self, part: Collection) -> DataFrame:
         return self.flagged(part).where(~F.col(LEAVES)).drop(LEAVES)
@@ -72,18 +74,19 @@ def prepare_update(collection: Collection, update: Update) -> Change:
     keys = [] if update.delete_ids is None else [update.delete_ids]
     if adds is not None and update.overwrite:
         keys.append(adds.select(key))
-    by_key = leaving_keys(collection, keys)
+    by_key = removal_of(collection, keys)
     return Change(
-        flagged=lambda part: by_key(part).withColumn(LEAVES, F.col(LEAVES) | ~survives.flag(part)),
+        flagged=lambda part: by_key.flagged(part).withColumn(LEAVES, F.col(LEAVES) | ~survives.flag(part)),
         arriving=None if adds is None else _arriving(collection.with_docs(require_key(adds, key)), update),
         admitted=lambda arrivals: arrivals.where(survives).docs,
         keeps_keys_unique=adds is None or update.overwrite,
+        suspects=any_of(by_key.suspects, *update.delete_queries),
     )
 
 
 def replacement(collection: Collection, keys: DataFrame, docs: DataFrame) -> Change:
     """The change by which ``docs`` stand in for all documents whose key is in the one-column table ``keys``."""
-    return Change(leaving_keys(collection, [keys]), docs)
+    return replace(removal_of(collection, [keys]), arriving=docs)
 
 
 def apply_update(collection: Collection, update: Update) -> Collection:
@@ -97,14 +100,20 @@ def apply_update(collection: Collection, update: Update) -> Collection:
     return replace(collection, docs=docs, unique_key=collection.unique_key and change.keeps_keys_unique)
 
 
-def leaving_keys(collection: Collection, tables: Sequence[DataFrame]) -> Callable[[Collection], DataFrame]:
-    """A function that flags as ``LEAVES`` the documents of a part whose key is in one of the one-column ``tables``."""
+def removal_of(collection: Collection, tables: Sequence[DataFrame]) -> Change:
+    """The change that removes the documents whose key is in one of the one-column ``tables``."""
     if not tables:
-        return lambda part: part.docs.withColumn(LEAVES, F.lit(False))
+        return Change(lambda part: part.docs.withColumn(LEAVES, F.lit(False)), suspects=~EVERYTHING)
     key, key_type = collection.key, collection.field(collection.key).value_type
     keys = reduce(DataFrame.union, (table.toDF(key).select(quoted(key).try_cast(key_type)) for table in tables))
-    listed = Lookup(keys.toDF(key).distinct().withColumn(LEAVES, F.lit(True)), [key])
-    return lambda part: listed.join(part.docs, "left").withColumn(LEAVES, F.col(LEAVES).isNotNull())
+    listed = Lookup(keys.toDF(key).dropna().distinct().withColumn(LEAVES, F.lit(True)), [key])
+
+    def flagged(part: Collection) -> DataFrame:
+        return listed.screened_join(part.docs, "left").withColumn(LEAVES, F.col(LEAVES).isNotNull())
+
+    if (few := listed.few_keys) is None:
+        return Change(flagged)
+    return Change(flagged, suspects=field(key).any_of(few, literal=True) if few else ~EVERYTHING)
 
 
 def delete_by_id(collection: Collection, keys: DataFrame) -> Collection:

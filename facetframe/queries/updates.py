@@ -11,8 +11,18 @@ from facetframe.operators.changelog import added_docs, fates
 from facetframe.operators.updates import Update, number_copies
 from facetframe.plans.predicates import field
 from facetframe.queries.sql_fragments import LAST_COMMITTED_CHANGES, LOGGED_CHANGES, has, holds
-from facetframe.queries.tables import archived_messages, change_log, messages, output_table, stored_messages, value_list
-
+from facetframe.queries.tables import (
+    archived_messages,
+    change_log,
+    messages,
+    output_table,
+    stored_messages,
+    table_path,
+    value_list,
+)
+from facetframe.sources.folders import Folder
+
+_BUCKET_BYTES = 1 << 30
 _RETIRED = "EXISTS (FROM value_lists WHERE list_name = 'retired_ids' AND list_value = id)"
 
 
@@ -133,9 +143,10 @@ ROLLBACK_CHANGES_SQL = """
 
 
 def write_sharded(spark: SparkSession, data_dir: str, out_dir: str | None = None, shard_count: int = 16) -> DataFrame:
-    """Store the archive in shards by id, so that looking an id up reads one shard only."""
+    """Store the archive in shards and buckets by id, so that a lookup reads one file and a join shuffles none."""
     store = output_table(spark, out_dir, "sharded_archive")
-    written = write_routed(store, archived_messages(spark, data_dir), shard_count)
+    bucket_count = Folder(spark, table_path(data_dir, "archived_messages")).size() // _BUCKET_BYTES + 2
+    written = write_routed(store, archived_messages(spark, data_dir), shard_count, bucket_count)
     return store.read(written).select("id", "doc_version", "title", "shard")
 
 

@@ -7,16 +7,18 @@ file then names the folders that make up the table::
     <path>/_commits/<number>.json
 
 Readers follow the highest commit. A job that stops before its commit has changed nothing and can simply be
-run again. Nothing is ever deleted or overwritten. A table takes one writer at a time.
+run again. Nothing is ever deleted or overwritten: a commit that replaces single files of a folder lists them as
+retired, and readers pass them over. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -26,14 +28,28 @@ from pyspark.sql import types as T
 
 from facetframe.collection import Collection, quoted
 from facetframe.errors import CollectionNotFound, UpdateFailed
+from facetframe.functions.values import is_among
+from facetframe.sources.buckets import Buckets
 from facetframe.sources.folders import Folder
 from facetframe.sources.schemas import conformed, merged
 
 ROUTED_TO = "routed_to"
 """The note that lists a collection's shards if every document's key decides its shard."""
+BUCKET_COUNT = "bucket_count"
+"""The note that tells into how many of Spark's buckets a routed collection's files are split by key."""
+FILE, ROW = "_file", "_row"
+"""The columns that locate a stored row: its file's ``name`` and ``size``, and its number there from 0."""
 
 # The folder name that Spark gives to an empty partition value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITES = "data/_write="
+
+
+class DataFile(NamedTuple):
+    """A Parquet file. ``name`` is its URI, of which a table's own files keep only the end, so that it can move."""
+
+    name: str
+    size: int
 
 
 @dataclass(frozen=True)
@@ -47,6 +63,7 @@ class Snapshot:
         shard_field: The column by which the folders are split, if any.
         roles: The arguments that make the rows a :class:`Collection`.
         notes: Whatever jobs record together with the rows. Later commits inherit them.
+        retired: The files in those folders that are no longer part of the table.
     """
 
     number: int = 0
@@ -55,18 +72,46 @@ class Snapshot:
     shard_field: str | None = None
     roles: Mapping[str, Any] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    retired: tuple[DataFile, ...] = ()
+
+    @classmethod
+    def from_record(cls, record: Mapping[str, Any]) -> Snapshot:
+        retired = tuple(map(DataFile._make, record.get("retired", ())))
+        typed = {"schema": T.StructType.fromJson(record["schema"]), "folders": tuple(record["folders"])}
+        return cls(**{**record, **typed, "retired": retired})
+
+    def as_record(self) -> dict[str, Any]:
+        """This state in the types of JSON."""
+        return vars(self) | {"schema": self.schema.jsonValue()}
 
     def shards(self) -> list[str]:
         """The names of the shards that hold rows."""
         return sorted(set(map(_shard_of, self.folders))) if self.shard_field else []
 
     def only_shards(self, names: Container[str]) -> Snapshot:
-        return replace(self, folders=tuple(folder for folder in self.folders if _shard_of(folder) in names))
+        return self.only_folders({folder for folder in self.folders if _shard_of(folder) in names})
+
+    def only_folders(self, kept: Container[str]) -> Snapshot:
+        retired = (file for folder, files in self.by_folder(self.retired).items() if folder in kept for file in files)
+        return replace(self, folders=tuple(filter(kept.__contains__, self.folders)), retired=tuple(retired))
+
+    def by_folder(self, files: Iterable[DataFile]) -> dict[str, list[DataFile]]:
+        """Those of the ``files`` that lie in this state's folders, retired or not."""
+        folders, grouped = set(self.folders), {}
+        adopted = next((folder for folder in self.folders if not folder.startswith(_WRITES)), None)
+        for file in files:
+            folder = adopted if _is_adopted(file) else _WRITES + unquote(file.name).rpartition("/")[0]
+            if folder in folders:
+                grouped.setdefault(folder, []).append(file)
+        return grouped
+
+    def holding(self, files: Iterable[DataFile]) -> list[DataFile]:
+        """Those of the ``files`` that are part of this state."""
+        return sorted({file for own in self.by_folder(files).values() for file in own}.difference(self.retired))
 
     def without(self, other: Snapshot) -> Snapshot:
-        """The part of this state that ``other`` does not share."""
-        shared = set(other.folders)
-        return replace(self, folders=tuple(folder for folder in self.folders if folder not in shared))
+        """The part of this state that lies in folders which ``other`` does not have."""
+        return self.only_folders(set(self.folders).difference(other.folders))
 
     def widened(self, schema: T.StructType) -> Snapshot:
         """This state with the fields of ``schema`` that it lacks, at any depth, which its rows read as null."""
@@ -76,18 +121,23 @@ class Snapshot:
         """The part of this state that its last ``count`` writes added."""
         writes = [folder.split("/")[1] for folder in self.folders]
         recent = set(list(dict.fromkeys(writes))[-count:])
-        return replace(self, folders=tuple(folder for folder, write in zip(self.folders, writes) if write in recent))
+        return self.only_folders({folder for folder, write in zip(self.folders, writes) if write in recent})
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """``rows`` regrouped by shard, if there are shards, so that the number of files follows their size."""
-        return rows.hint("rebalance", self.shard_field) if self.shard_field else rows
+        return rows.hint("rebalance", self.shard_field) if self.shard_field and not self.buckets else rows
+
+    @property
+    def buckets(self) -> Buckets | None:
+        count = self.notes.get(BUCKET_COUNT)
+        return Buckets(self.roles["key"], count, self.shard_field) if count else None
 
     def with_roles(self, **roles: Any) -> Snapshot:
         return replace(self, roles={**self.roles, **roles})
 
     def emptied(self) -> Snapshot:
         """This state without rows and columns, to stage a new content on."""
-        return replace(self, schema=T.StructType(), folders=())
+        return replace(self, schema=T.StructType(), folders=(), retired=())
 
 
 class StoredTable:
@@ -110,9 +160,7 @@ class StoredTable:
         number = self._latest_number() if number is None else number
         if number == 0:
             return Snapshot()
-        record = json.loads(self._folder.read_text(_commit_file(number)))
-        record |= {"schema": T.StructType.fromJson(record["schema"]), "folders": tuple(record["folders"])}
-        return Snapshot(**record)
+        return Snapshot.from_record(json.loads(self._folder.read_text(_commit_file(number))))
 
     def resumed(self, number: int | None) -> Snapshot:
         """The state after commit ``number``, or the empty one, to build the next commit on.
@@ -122,24 +170,51 @@ class StoredTable:
         """
         return replace(self.snapshot(number or 0), number=self._latest_number())
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of a committed or staged ``snapshot``, by default of the latest commit."""
+    def read(
+        self, snapshot: Snapshot | None = None, files: Sequence[DataFile] | None = None, *, located: bool = False
+    ) -> DataFrame:
+        """The rows of a committed or staged ``snapshot``, by default of the latest commit, or of some of its ``files``.
+
+        ``located`` rows also have the columns ``FILE`` and ``ROW``.
+        """
         snapshot = snapshot or self.snapshot()
         if not snapshot.schema:
             raise CollectionNotFound(f"nothing has been committed at {self.path}")
-        if not snapshot.folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in snapshot.schema))
-        reader, paths = self.spark.read.schema(snapshot.schema), self._paths(snapshot)
-        if snapshot.shard_field is None:
-            return reader.parquet(*paths)
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
-        named = rows.withColumn(snapshot.shard_field, F.coalesce(snapshot.shard_field, F.lit("")))
-        return named.select(*map(quoted, snapshot.schema.names))
-
-    def open(self, snapshot: Snapshot | None = None) -> Collection:
+        types = {column.name: column.dataType for column in snapshot.schema}
+        types |= {FILE: "struct<name: string, size: bigint>", ROW: "bigint"} if located else {}
+        if not (snapshot.folders if files is None else files):
+            return self.spark.range(0).select(*(F.lit(None).cast(own).alias(name) for name, own in types.items()))
+        rows = self._scan(snapshot, files)
+        if located or snapshot.retired:
+            rows = _located(rows, snapshot)
+        if snapshot.shard_field:
+            rows = rows.withColumn(snapshot.shard_field, F.coalesce(snapshot.shard_field, F.lit("")))
+        return rows.select(*map(quoted, types)) if snapshot.shard_field or snapshot.retired else rows
+
+    def open(
+        self, snapshot: Snapshot | None = None, files: Sequence[DataFile] | None = None, *, located: bool = False
+    ) -> Collection:
         """Like :meth:`read`, as a collection with the field roles that it was created with."""
         snapshot = snapshot or self.snapshot()
-        return Collection(self.read(snapshot), **snapshot.roles)
+        return Collection(self.read(snapshot, files, located=located), **snapshot.roles)
+
+    def as_stream(self, **options: Any) -> DataFrame:
+        """The rows that have been appended to an unsharded table so far, as a file stream with the given options."""
+        snapshot = self.snapshot()
+        folders = ",".join(folder.removeprefix("data/") for folder in snapshot.folders)
+        reader = self.spark.readStream.schema(snapshot.schema).options(recursiveFileLookup=True, **options)
+        return reader.parquet(f"{self.path}/data/{{{folders}}}")
+
+    def retire(self, snapshot: Snapshot, files: Sequence[DataFile]) -> Snapshot:
+        """The state ``snapshot`` without some of its ``files``. A folder that has no others left is dropped whole."""
+        reduced = replace(snapshot, retired=(*snapshot.retired, *files))
+        retired = reduced.by_folder(reduced.retired)
+        spent = {
+            folder
+            for folder in reduced.by_folder(files)
+            if sum(file.size for file in retired[folder]) == self._folder_size(folder)
+        }
+        return reduced.only_folders(set(snapshot.folders) - spent)
 
     def create(self, collection: Collection, *, by_shard: bool = False) -> Snapshot:
         """Start the table afresh with the documents of ``collection``, if asked with one folder per shard."""
@@ -178,7 +253,7 @@ class StoredTable:
         Known fields take their stored types, unless that would change a value, and new ones widen the schema. In a
         routed collection every row goes to its key's shard.
         """
-        shard, target = onto.shard_field, f"data/_write=w{uuid4().hex}"
+        shard, target = onto.shard_field, f"{_WRITES}w{uuid4().hex}"
         if onto.schema and onto.schema.simpleString() != rows.schema.simpleString():
             rows = conformed(rows, onto.widened(rows.schema).schema)
         if shard and ROUTED_TO in onto.notes:
@@ -186,33 +261,49 @@ class StoredTable:
         elif shard:
             named = F.coalesce(quoted(shard).cast("string"), F.raise_error(f"a document has no {shard}"))
             rows = rows.withColumn(shard, named)
-        rows.write.parquet(f"{self.path}/{target}", partitionBy=shard)
+        if onto.buckets:
+            onto.buckets.write(rows, f"{self.path}/{target}")
+        else:
+            rows.write.parquet(f"{self.path}/{target}", partitionBy=shard)
         written = [f"{target}/{name}" for name in self._folder.subfolders(target)] if shard else [target]
         return replace(onto.widened(rows.schema), folders=(*onto.folders, *written))
 
     def commit(self, staged: Snapshot, **notes: Any) -> Snapshot:
         """Publish ``staged``. It fails if the table has had another commit since the state it was derived from."""
         committed = replace(staged, number=staged.number + 1, notes={**staged.notes, **notes})
-        record = vars(committed) | {"schema": committed.schema.jsonValue()}
         try:
-            self._folder.publish_text(_commit_file(committed.number), json.dumps(record))
+            self._folder.publish_text(_commit_file(committed.number), json.dumps(committed.as_record()))
         except FileExistsError:
             raise UpdateFailed(f"another job has changed {self.path} in the meantime") from None
         return committed
 
     def file_counts(self, snapshot: Snapshot) -> dict[str, int]:
         """The number of data files in each shard."""
-        return {
-            shard: sum(map(self._folder.count_files, snapshot.only_shards([shard]).folders))
-            for shard in snapshot.shards()
-        }
+        parts = {shard: snapshot.only_shards([shard]) for shard in snapshot.shards()}
+        return {name: sum(map(self._folder.count_files, own.folders)) - len(own.retired) for name, own in parts.items()}
 
     def size(self, snapshot: Snapshot) -> int:
         """The bytes that the files of a state take."""
-        return sum(Folder(self.spark, path).size() for path in self._paths(snapshot))
+        return sum(map(self._folder_size, snapshot.folders)) - sum(file.size for file in snapshot.retired)
 
-    def _paths(self, snapshot: Snapshot) -> list[str]:
-        return [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in snapshot.folders]
+    def _scan(self, snapshot: Snapshot, files: Sequence[DataFile] | None) -> DataFrame:
+        if snapshot.buckets and files is None:
+            return snapshot.buckets.read(self.spark, snapshot.schema, self.path, snapshot.folders)
+        reader = self.spark.read.schema(snapshot.schema)
+        if snapshot.shard_field:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*(map(self._path_of, snapshot.folders) if files is None else map(self._pattern, files)))
+
+    def _path_of(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if folder.startswith(_WRITES) else folder
+
+    def _pattern(self, file: DataFile) -> str:
+        """Spark reads a path as a glob pattern, so its special characters are escaped."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.name))
+        return literal if _is_adopted(file) else self._path_of(_WRITES + literal)
+
+    def _folder_size(self, folder: str) -> int:
+        return Folder(self.spark, self._path_of(folder)).size()
 
     def _has_commit(self, number: int) -> bool:
         return self._folder.has(_commit_file(number))
@@ -225,6 +316,11 @@ class StoredTable:
         return bisect_left(range(absent), True, lo=absent // 2 + 1, key=lambda n: not self._has_commit(n)) - 1
 
 
+def files_of(located: DataFrame) -> list[DataFile]:
+    """The files that some located rows come from. One entry per file is fetched, as when Spark lists a table."""
+    return sorted(map(DataFile._make, located.select(f"{FILE}.*").distinct().collect()))
+
+
 def route(key: Column, shards: Sequence[str]) -> Column:
     """The shard for a key. It depends only on the key's text and the set of shards."""
     names = sorted(set(shards))
@@ -235,6 +331,23 @@ def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 
 
+def _is_adopted(file: DataFile) -> bool:
+    return ":/" in file.name
+
+
+def _located(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add ``FILE`` and ``ROW``, and leave out the retired files, which Spark then does not even open."""
+    source = rows.metadataColumn("_metadata")
+    writes = {folder.removeprefix(_WRITES).split("/")[0] for folder in snapshot.folders if folder.startswith(_WRITES)}
+    end = F.substring_index(source.file_path, _WRITES, -1)
+    name = F.when(is_among(F.substring_index(end, "/", 1), sorted(writes)), end).otherwise(source.file_path)
+    if snapshot.retired:
+        # Spark repeats this test on every row, where the size nearly always settles it.
+        names, sizes = map(list, zip(*snapshot.retired))
+        rows = rows.where(~(is_among(source.file_size, sizes) & is_among(name, names)))
+    return rows.withColumns({FILE: F.struct(name.alias("name"), source.file_size.alias("size")), ROW: source.row_index})
+
+
 def _shard_of(folder: str) -> str:
     name = unquote(folder.rpartition("=")[2])
     return "" if name == _UNNAMED_PARTITION else name

@@ -7,10 +7,12 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from facetframe import Collection, StoredTable, field
+from facetframe import Collection, StoredTable, Update, field
 from facetframe.jobs.shards import ShardStatus, ShardsFailed, compact, find_by_key, update_shards, write_routed
+from facetframe.jobs.updates import commit_update
+from facetframe.operators.joins import Lookup, any_of_table
 from facetframe.queries.updates import update_sharded_collection, write_sharded
-from tests.compare import assert_rows, records, rows_of
+from tests.compare import assert_rows, plan_of, records, rows_of, shuffled_rows
 from tests.faults import stopped_at_commit
 
 LOG = "seq bigint, op string, id string, n int"
@@ -61,6 +63,23 @@ def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, store):
     assert set(store.file_counts(written).values()) == {1}
 
 
+def test_a_join_on_the_key_shuffles_nothing_of_a_bucketed_collection(spark, tmp_path, no_broadcasts):
+    store = StoredTable(spark, str(tmp_path / "it's a table"))
+    write_routed(store, Collection(spark.range(3_000).withColumn("kind", F.lit("old"))), 2, bucket_count=3)
+    commit_update(store, Update(spark.sql("SELECT 30L AS id, 'new' AS kind"), spark.sql("SELECT 60")))
+    wanted = spark.range(0, 6_000, 30)
+    expected = [(key, "new" if key == 30 else "old") for key in range(0, 3_000, 30) if key != 60]
+
+    for joined in (Lookup(wanted, ["id"]).join(store.read()), any_of_table(store.open(), "id", wanted).docs):
+        assert shuffled_rows(joined) == [200]
+        assert_rows(joined.select("id", "kind"), expected)
+
+    compacted = compact(store)
+    assert store.file_counts(compacted) == {"shard1": 3, "shard2": 3} and compact(store) == compacted
+    assert "Exchange" not in plan_of(store.read().groupBy("id").count())
+    assert_rows(find_by_key(store, 30).select("kind"), [("new",)])
+
+
 def test_routing_refuses_a_document_without_a_key(spark, store):
     with pytest.raises(Exception, match="a document has no id"):
         write_routed(store, Collection(spark.createDataFrame([("a",), (None,)], "id string")), 2)

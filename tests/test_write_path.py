@@ -1,16 +1,20 @@
-"""Every update job places its adds and spares the shards that it does not touch."""
+"""Every update job places its adds and spares the shards and files that it does not touch."""
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from facetframe import EVERYTHING, Collection, Update, field
+from facetframe import EVERYTHING, Collection, StoredTable, Update, field
 from facetframe.jobs.migration import move_by_query
 from facetframe.jobs.posted_updates import apply_requests
-from facetframe.jobs.shards import find_by_key, write_routed
+from facetframe.jobs.shards import compact, find_by_key, update_shards, write_routed
 from facetframe.jobs.updates import commit_update, replay_log
+from facetframe.jobs.writing import leaving_docs
 from facetframe.operators.delete_queries import DeleteQueries
-from tests.compare import assert_rows
+from facetframe.operators.updates import prepare_update
+from facetframe.sources.store import FILE, files_of
+from tests.compare import assert_rows, plan_of
+from tests.faults import unreadable
 
 ADDED = ["0", "new", "newer"]
 
@@ -73,3 +77,56 @@ def test_a_move_appends_to_its_target_and_rewrites_only_the_shards_that_it_leave
 
     assert stored.without(store.snapshot()).shards() == ["shard1"] and not archived.without(archive.snapshot()).folders
     assert_rows(archive.read().select("id"), [("0",), ("1",)])
+
+
+def stored_files(store, snapshot=None):
+    return set(files_of(store.read(snapshot, located=True)))
+
+
+@pytest.fixture(params=["own", "sharded", "adopted", "adopted from a table"])
+def many_files(request, spark, tmp_path):
+    store = StoredTable(spark, str(tmp_path / "a table %41"))
+    shard = F.when(F.col("id") % 2 == 0, "a/b=c %41").otherwise("x,{y}*").alias("shard")
+    collection = Collection(spark.range(0, 40, 1, 4).select(F.col("id").cast("string"), shard))
+    if request.param == "adopted":
+        collection.docs.write.parquet(str(tmp_path / "some é files"))
+        store.adopt(collection, str(tmp_path / "some é files"))
+    elif request.param == "adopted from a table":
+        other = StoredTable(spark, str(tmp_path / "other"))
+        store.adopt(collection, f"{other.path}/{other.create(collection).folders[0]}")
+    else:
+        store.create_empty(collection, by_shard=request.param == "sharded")
+        store.append(collection.docs)
+    return store
+
+
+def test_deleting_one_id_rewrites_one_file(spark, many_files):
+    store, before, files = many_files, many_files.snapshot(), stored_files(many_files)
+
+    after = commit_update(store, Update(delete_ids=spark.sql("SELECT '7'")))
+
+    (retired,), (written,) = files - stored_files(store), stored_files(store) - files
+    assert len(files) >= 4 and store.size(after) == store.size(before) - retired.size + written.size
+    with unreadable(store.read(before, [retired]).inputFiles()):
+        assert_rows(store.read().select("id"), [(str(key),) for key in range(40) if key != 7])
+    assert store.read(before).count() == 40
+
+    emptied = commit_update(store, Update(delete_queries=[field("id").differs_from("8")]))
+    assert not emptied.retired and not set(emptied.folders) & set(before.folders)
+    assert_rows(store.read().select("id"), [("8",)])
+
+
+@pytest.mark.parametrize("many_files", ["sharded"], indirect=True)
+def test_an_update_by_shard_rewrites_one_file_and_compaction_knows_of_it(spark, many_files):
+    files = stored_files(many_files)
+    update_shards(many_files, spark.sql("SELECT 1L AS seq, 'delete' AS op, '7' AS id"))
+    assert len(files - stored_files(many_files)) == 1
+    assert set(many_files.file_counts(many_files.snapshot()).values()) == {4}
+    assert not compact(many_files).retired and many_files.read().count() == 39
+
+
+def test_the_search_for_a_few_keys_reads_one_column_and_reaches_the_files(spark, store, docs):
+    before = store.create(docs)
+    change = prepare_update(store.open(), Update(delete_ids=spark.range(7, 8)))
+    plan = plan_of(leaving_docs(store, before, change).select(FILE))
+    assert "EqualTo(id,7)" in plan and "ReadSchema: struct<id:string>" in plan
