@@ -7,21 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facetframe.collection import Collection
+from facetframe.functions.values import holds
 from facetframe.jobs.writing import stage_change
 from facetframe.operators import changelog
 from facetframe.operators.joins import any_of_table
-from facetframe.operators.updates import Update, prepare_update, replacement
+from facetframe.operators.updates import Change, Update, prepare_update, replacement
 from facetframe.plans.predicates import Query
 from facetframe.scratch import checkpoint
 from facetframe.sources.store import Snapshot, StoredTable
 
-_JOURNAL = "journal"
+_JOURNAL, _DISPLACED = "journal", "displaced"
 
 
 def commit_update(store: StoredTable, update: Update) -> Snapshot:
     """Apply ``update`` to the stored collection. Readers see none of it before the commit, and all of it after.
 
-    Only the shards that lose a document are rewritten, and an unsharded collection only if it loses any.
+    Only the files that lose a document are rewritten.
     """
     before = store.snapshot()
     return store.commit(stage_change(store, before, prepare_update(store.open(before), update)))
@@ -31,8 +33,8 @@ def replay_log(store: StoredTable, log: DataFrame) -> Snapshot:
     """Apply the committed changes of ``log`` to the stored collection, and note the ``last_marker`` applied.
 
     Rows join those of earlier runs in a journal, so pending changes wait for their marker and replaying a log changes
-    nothing. Rows may turn up any number of runs late. A document whose every change is so withdrawn becomes again
-    what it was before the first run.
+    nothing. Rows may turn up any number of runs late. A document whose change is so withdrawn becomes again what it
+    was before that change, unless another job has written or deleted it since: that job's work always stays.
     """
     before, journal = store.snapshot(), store.beside(_JOURNAL)
     known = journal.resumed(before.notes.get(_JOURNAL))
@@ -44,22 +46,21 @@ def replay_log(store: StoredTable, log: DataFrame) -> Snapshot:
         return before
 
     collection, whole = store.open(before), journal.read(received)
-    applied, origin = before.notes.get("last_marker"), before.notes.get("replayed_onto", before.number)
-    if applied is not None and lowest < applied:
-        winners = checkpoint(changelog.revised_winners(journal.read(known), whole, collection.key))
-        withdrawn = winners.where(F.isnull("seq")).select(collection.key)
-        restored = any_of_table(store.open(store.snapshot(origin)), collection.key, withdrawn).docs
-        added = changelog.added_docs(changelog.entries_of(whole, winners), collection)
-        docs = restored.unionByName(added, allowMissingColumns=True)
+    notes = {"last_marker": None, "replayed_onto": before.number, "replayed_as": before.number, **before.notes}
+    key, applied = collection.key, notes["last_marker"]
+    notes["has_other_writers"] = notes.get("has_other_writers") or notes["replayed_as"] != before.number
+    if notes["has_other_writers"] or (applied is not None and lowest < applied):
+        change = _revision(store, before, journal.read(known), whole, notes)
     else:
-        winners = checkpoint(changelog.winners(_after(whole, applied), collection.key))
+        winners = checkpoint(changelog.winners(_after(whole, applied), key))
         docs = changelog.added_docs(changelog.entries_of(_after(whole, applied), winners), collection)
+        change = replacement(collection, winners.select(key), docs)
 
-    staged = stage_change(store, before, replacement(collection, winners.select(collection.key), docs))
-    last_marker = max((seq for seq in (applied, new_marker) if seq is not None), default=None)
-    # The collection's commit names the state of its journal, so the two can never be out of step.
-    recorded = journal.commit(received)
-    return store.commit(staged, last_marker=last_marker, replayed_onto=origin, **{_JOURNAL: recorded.number})
+    staged = stage_change(store, before, change)
+    notes["last_marker"] = max((seq for seq in (applied, new_marker) if seq is not None), default=None)
+    # The collection's commit names the states of the tables beside it, so they can never be out of step.
+    notes |= {_JOURNAL: journal.commit(received).number, "replayed_as": before.number + 1}
+    return store.commit(staged, **notes)
 
 
 def pending_changes(store: StoredTable, snapshot: Snapshot | None = None) -> DataFrame:
@@ -87,5 +88,44 @@ def round_trip(store: StoredTable, docs: DataFrame, query: Query) -> DataFrame:
     return reduce(DataFrame.unionByName, stages)
 
 
+def _revision(store: StoredTable, before: Snapshot, earlier: DataFrame, log: DataFrame, notes: dict) -> Change:
+    """The change from what the ``earlier`` part of ``log`` committed to what all of it does.
+
+    Where the log writes over another job's work, the table ``displaced`` records the commit that still has that work
+    and the change of the log that it followed. A withdrawal goes back no further than that.
+    """
+    collection, displaced = store.open(before), store.beside(_DISPLACED)
+    key, seq = collection.key, F.col("seq")
+    revised = checkpoint(_with_ownership(changelog.revised_winners(earlier, log, key), collection))
+    goes_back = F.col("earlier_seq").isNotNull() & ~holds(seq > F.col("earlier_seq"))
+    taken_over = revised.where(~goes_back & ~F.col("_is_own"))
+    entries = taken_over.select(key, F.lit(before.number).alias("commit"), F.col("earlier_seq").alias("followed"))
+    recorded = displaced.commit(displaced.stage(entries, displaced.resumed(notes.get(_DISPLACED))))
+    notes[_DISPLACED] = recorded.number
+
+    latest = displaced.read(recorded).groupBy(key).agg(F.max(F.struct("commit", "followed")).alias("_work"))
+    is_restored = seq.isNull() | (goes_back & holds(seq <= F.col("_work.followed")))
+    source = F.when(is_restored, F.coalesce("_work.commit", F.lit(notes["replayed_onto"]))).alias("_source")
+    effective = revised.where(~goes_back | F.col("_is_own")).join(latest, key, "left")
+    effective = checkpoint(effective.select(key, seq, source))
+
+    docs = changelog.added_docs(changelog.entries_of(log, effective.where(F.isnull("_source"))), collection)
+    for (number,) in effective.select("_source").dropna().distinct().collect():
+        keys = effective.where(F.col("_source") == number).select(key)
+        restored = any_of_table(store.open(store.snapshot(number)), key, keys).docs
+        docs = restored.unionByName(docs, allowMissingColumns=True)
+    return replacement(collection, effective.select(key), docs)
+
+
+def _with_ownership(revised: DataFrame, collection: Collection) -> DataFrame:
+    """Add ``_is_own``: whether the collection has for the key just what its earlier winner left."""
+    key, revised = collection.key, checkpoint(revised)
+    copies = any_of_table(collection, key, revised.select(key)).docs.groupBy(key)
+    stored = copies.agg(F.count("*").alias("_copies"), F.max(collection.version()).alias("_version"))
+    is_own_add = (F.col("_copies") == 1) & (F.col("_version") == F.col("earlier_seq"))
+    is_own_delete = F.isnull("_copies") & (F.col("earlier_op") == changelog.DELETE)
+    return revised.join(stored, key, "left").withColumn("_is_own", holds(is_own_add | is_own_delete))
+
+
 def _after(log: DataFrame, seq: int | None) -> DataFrame:
     return log if seq is None else log.where(F.col("seq") > seq)

@@ -40,14 +40,17 @@ def latest_changes(log: DataFrame, key: str) -> DataFrame:
 
 def winners(log: DataFrame, key: str) -> DataFrame:
     """Every key that has a committed change, with the ``seq`` of the last one. Only three columns are read."""
-    committed = changes(fates(log, key), key).where(F.col("fate") == COMMIT)
-    return committed.groupBy(key).agg(F.max("seq").alias("seq"))
+    return _committed(log, key).groupBy(key).agg(F.max("seq").alias("seq"))
 
 
 def revised_winners(earlier: DataFrame, log: DataFrame, key: str) -> DataFrame:
-    """The :func:`winners` of ``log`` that differ from its ``earlier`` part's. ``seq`` is null if none is left."""
-    both = winners(log, key).join(winners(earlier, key).withColumnRenamed("seq", "_earlier"), key, "full")
-    return both.where(~F.col("seq").eqNullSafe(F.col("_earlier"))).drop("_earlier")
+    """The :func:`winners` of ``log`` that differ from its ``earlier`` part's, with ``earlier_seq`` and ``earlier_op``.
+
+    Either side is null where it has no winner for the key.
+    """
+    before = latest_per_key(_committed(earlier, key).select(key, "seq", "op"), key, "seq")
+    both = winners(log, key).join(before.toDF(key, "earlier_seq", "earlier_op"), key, "full")
+    return both.where(~F.col("seq").eqNullSafe(F.col("earlier_seq")))
 
 
 def entries_of(log: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -80,3 +83,7 @@ def fates(log: DataFrame, key: str) -> DataFrame:
     commits = F.col("_next.commits")
     fate = F.when(commits == 1, COMMIT).when(commits == 0, ROLLBACK).otherwise(PENDING)
     return decided.select("seq", "op", key, fate.alias("fate"), F.col("_next.seq").alias("marker_seq"))
+
+
+def _committed(log: DataFrame, key: str) -> DataFrame:
+    return changes(fates(log, key), key).where(F.col("fate") == COMMIT)

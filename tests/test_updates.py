@@ -110,6 +110,27 @@ def test_a_late_rollback_restores_the_stored_documents(spark, stored):
     assert_rows(stored.read(), [("a", 9, "old"), ("b", None, "old")])
 
 
+def replay(store, *rows):
+    replay_log(store, store.spark.createDataFrame([(*row, None, None)[:4] for row in rows], LOG))
+
+
+def test_a_late_rollback_leaves_the_later_work_of_other_jobs(spark, stored):
+    replay(stored, (1, "add", "a"), (2, "delete", "b"), (3, "add", "c"), (4, "add", "d"), (9, "commit"))
+    others = spark.createDataFrame([("b", 99, "other"), ("c", 99, "other")], DOCS)
+    commit_update(stored, Update(others, spark.sql("SELECT 'a'")))
+    replay(stored, (5, "rollback"))
+    assert_rows(stored.read(), [("b", 99, "other"), ("c", 99, "other")])
+
+
+def test_a_late_rollback_brings_back_the_earlier_work_of_other_jobs(spark, stored):
+    replay(stored, (1, "add", "a", "one"), (2, "add", "c", "two"), (3, "commit"))
+    commit_update(stored, Update(spark.createDataFrame([("a", 99, "other")], DOCS), spark.sql("SELECT 'b'")))
+    replay(stored, (4, "add", "a"), (5, "add", "b"), (6, "delete", "c"), (9, "commit"))
+    assert_rows(stored.read(), [("a", 4, None), ("b", 5, None)])
+    replay(stored, (7, "rollback"))
+    assert_rows(stored.read(), [("a", 99, "other"), ("c", 2, "two")])
+
+
 def test_a_log_without_markers_only_widens_the_schema(spark, stored):
     log = spark.createDataFrame([(1, "add", "a", "one")], LOG).withColumn("assignee", F.lit("crew"))
     replay_log(stored, log)
