@@ -66,10 +66,14 @@ class Collection:
 
     def spread(self) -> Collection:
         """The same documents, for costly work on each. A table too small to be split is dealt out to all cores."""
-        if int(self.docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) not in _SPREAD_BYTES:
+        if self.estimated_bytes() not in _SPREAD_BYTES:
             return self
         return self.with_docs(self.docs.repartition(self.docs.sparkSession.sparkContext.defaultParallelism))
 
+    def estimated_bytes(self) -> int:
+        """Spark's estimate of the documents' size, which takes no job. Use it only to choose between plans."""
+        return int(self.docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
     def keeping(self, names: Iterable[str]) -> Collection:
         """Only the columns that hold the named fields or identify a document."""
         roots = dict.fromkeys(self._path(self.field(name).name)[0] for name in (*self.identity, *names))

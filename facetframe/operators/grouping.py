@@ -44,7 +44,7 @@ def grouped_docs(
     summary = hits.docs.groupBy(value.alias("_group")).agg(
         F.min(Order(hits, sort).key()).alias("_first"), F.count("*").alias("group_size")
     )
-    groups = page(summary, [F.col("_first")], start, size, "group_pos").drop("_first")
+    groups = page(summary, [F.col("_first")], start, size, "group_pos", F.col("_first")).drop("_first")
     same_group = value.eqNullSafe(F.col("_group"))
 
     def best(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest
+from facetframe.operators.joins import BROADCAST_BYTES, Lookup, setting
 from facetframe.operators.ranking import top_per_group
 from facetframe.scratch import checkpoint
 
@@ -24,22 +26,23 @@ def pivot_counts(
     A document counts once in every bucket that it is in, also along list fields, and still counts at the
     depths before a field that it lacks. ``limit`` applies under each parent, by count descending and then
     value; a dropped parent takes its children along. There are no empty buckets and no grand total.
+
+    Where buckets can be dropped, the levels are counted from the top down, each only under the parents that were kept
+    (Beyer and Ramakrishnan, *Bottom-up computation of sparse and iceberg cubes*, 1999). Single fields of a table that
+    is small enough to broadcast are counted in one pass instead.
     """
     if not pivots or any(isinstance(path, str) or not path for path in pivots):
         raise InvalidRequest("every pivot is a list of one or more field names")
     paths = list(dict.fromkeys(map(tuple, pivots)))
-    deepest = max(map(len, paths))
-    levels, no_values = [f"_values{index}" for index in range(deepest)], F.lit(None).cast("array<string>")
-    per_pivot = []
-    for path in paths:
-        values = [hits.field(name).facet_values() for name in path]
-        per_pivot += [F.lit(",".join(path)), *values, *[no_values] * (deepest - len(path))]
-    rows = hits.docs.select(F.stack(F.lit(len(paths)), *per_pivot).alias("pivot_name", *levels))
-
-    buckets = count_paths(rows, ["pivot_name"], list(map(F.col, levels))).where(F.col("doc_count") >= min_count)
-    if limit is not None:
-        ranked = top_per_group(with_parents(buckets), ["pivot_name", PARENT], largest_first(), limit)
-        buckets = under_kept_parents(checkpoint(ranked), ["pivot_name"], deepest)
+    deepest, drops_buckets = max(map(len, paths)), limit is not None or min_count > 1
+    fans_out = any(hits.field(name).is_list or hits.field(name).is_text for path in paths for name in path[1:])
+    if drops_buckets and (fans_out or hits.estimated_bytes() > setting(hits.docs, BROADCAST_BYTES)):
+        buckets = _counted_top_down(hits, paths, limit, min_count)
+    else:
+        rows = _values_per_level(hits, paths, deepest)
+        buckets = count_paths(rows, ["pivot_name"], list(map(F.col, rows.columns[1:])))
+        buckets = _kept(with_parents(buckets), limit, min_count)
+        buckets = buckets if limit is None else under_kept_parents(checkpoint(buckets), ["pivot_name"], deepest)
     return buckets.select("pivot_name", F.size("path").alias("depth"), "path", "doc_count")
 
 
@@ -77,3 +80,33 @@ def under_kept_parents(buckets: DataFrame, keys: Sequence[str], deepest: int) ->
         level = buckets.where(F.size("path") == depth).join(parents, [*keys, PARENT], "left_semi")
         kept = kept.unionByName(level)
     return kept
+
+
+def _counted_top_down(hits: Collection, paths: list[tuple[str, ...]], limit: int | None, min_count: int) -> DataFrame:
+    """One scan per depth, in which a value is exploded only if its row has come through all kept levels above it."""
+    kept: list[Lookup] = []
+    for depth in range(1, max(map(len, paths)) + 1):
+        rows = _values_per_level(hits, [path for path in paths if len(path) >= depth], depth)
+        levels, rows = rows.columns[1:], rows.withColumn("path", F.array().cast("array<string>"))
+        for level, parents in zip(levels, [None, *kept]):
+            rows = parents.screened_join(rows, "left_semi") if parents else rows
+            rows = rows.withColumn(level, F.explode_outer(level)).dropna(subset=level)
+            rows = rows.withColumn("path", F.array_append("path", F.col(level))).drop(level)
+        counts = rows.groupBy("pivot_name", "path").agg(F.count("*").alias("doc_count"))
+        kept.append(Lookup(_kept(with_parents(counts), limit, min_count), ["pivot_name", "path"]))
+    return reduce(DataFrame.union, (level.table for level in kept))
+
+
+def _values_per_level(hits: Collection, paths: list[tuple[str, ...]], depth: int) -> DataFrame:
+    """A row per document and pivot: ``pivot_name``, and the list of values at each level down to ``depth``."""
+    levels, no_values = [f"_values{index}" for index in range(depth)], F.lit(None).cast("array<string>")
+    per_pivot = []
+    for path in paths:
+        values = [hits.field(name).facet_values() for name in path[:depth]]
+        per_pivot += [F.lit(",".join(path)), *values, *[no_values] * (depth - len(values))]
+    return hits.docs.select(F.stack(F.lit(len(paths)), *per_pivot).alias("pivot_name", *levels))
+
+
+def _kept(buckets: DataFrame, limit: int | None, min_count: int) -> DataFrame:
+    frequent = buckets.where(F.col("doc_count") >= min_count)
+    return frequent if limit is None else top_per_group(frequent, ["pivot_name", PARENT], largest_first(), limit)

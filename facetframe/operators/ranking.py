@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from facetframe.errors import InvalidRequest
 from facetframe.functions.values import long_array
 from facetframe.operators.joins import Lookup
+from facetframe.operators.selection import rows_around
 from facetframe.scratch import checkpoint
 
 SHALLOW_PAGE_DEPTH = 20_000
@@ -29,8 +30,13 @@ _LANES = 500
 _PLACES_PER_PARTITION = 2**33
 
 
-def page(rows: DataFrame, order: Sequence[Column], start: int, size: int | None, name: str = "pos") -> DataFrame:
-    """Skip ``start`` rows of a total order and keep ``size`` (``None``: all), each with its place from 1."""
+def page(
+    rows: DataFrame, order: Sequence[Column], start: int, size: int | None, name: str = "pos", key: Column | None = None
+) -> DataFrame:
+    """Skip ``start`` rows of a total order and keep ``size`` (``None``: all), each with its place from 1.
+
+    Given a ``key`` that ascends in that order, a deep page sorts only the range of rows that holds it.
+    """
     require_unused(rows.columns, name)
     if size is not None and start + size <= SHALLOW_PAGE_DEPTH:
         depth = start + size if size else 0
@@ -42,7 +48,10 @@ def page(rows: DataFrame, order: Sequence[Column], start: int, size: int | None,
         head = rows.orderBy(*order).limit(depth)
         numbered = head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return numbered.where(F.col(name) > start)
-    numbered = number_rows(rows, order, name).where(F.col(name) > start)
+    skipped = 0
+    if key is not None and size is not None:
+        rows, skipped = rows_around(rows, key, start, start + size, lambda keys: number_rows(keys, [F.col("key")]))
+    numbered = number_rows(rows, order, name).withColumn(name, F.col(name) + skipped).where(F.col(name) > start)
     return numbered if size is None else numbered.where(F.col(name) <= start + size)
 
 

@@ -59,7 +59,7 @@ class SearchResponse:
         self._named = [*self._page_fields, *self._summary_fields, *self._ranking_fields]
         if request.grouping:
             ranking.require_unused(self._named, "group_size", "group_pos", "pos_in_group")
-        self._is_scored = self._score in self._named
+        self.is_scored = self._score in self._named
         self.hits = self._hits_in(collection, statistics)
         self._order = Order(self.hits, self._sort)
         if request.time_allowed is not None:
@@ -69,7 +69,7 @@ class SearchResponse:
     def info(self) -> DataFrame:
         """One row: ``num_found``, ``page_start``, ``max_score`` (null if nothing is scored) and ``num_groups``."""
         docs, grouped = self._shared_hits.docs, self.request.grouping
-        size, best = F.count("*"), F.max(self._score) if self._is_scored else F.lit(None).cast("double")
+        size, best = F.count("*"), F.max(self._score) if self.is_scored else F.lit(None).cast("double")
         if grouped and grouped.count:
             groups = docs.groupBy(self.hits.field(grouped.field).column).agg(size.alias("_size"), best.alias("_best"))
             totals = groups.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.max("_best"), size)
@@ -136,7 +136,7 @@ class SearchResponse:
 
     def _hits_in(self, collection: Collection, statistics: DataFrame | None) -> Collection:
         request = self.request
-        if not self._is_scored:
+        if not self.is_scored:
             return collection.where(request.selection(collection)).keeping(self._named)
         filters = [request.restrictions(collection)]
         hits = scored_hits(collection, request.query, filters, request.field_weights, statistics, self._score)
@@ -145,7 +145,7 @@ class SearchResponse:
     def _hits_in_time(self, statistics: DataFrame | None) -> tuple[Collection, bool]:
         """The hits come first. Word statistics are counted only in the time that is left."""
         collection, allowed, began = self._collection, self.request.time_allowed, time.monotonic()
-        if not self._is_scored:
+        if not self.is_scored:
             found = within_time(self.hits.docs, allowed)
             return self.hits.with_docs(found.rows), found.complete
         found = last_step = within_time(collection.where(self.request.selection(collection)).docs, allowed)
@@ -191,13 +191,14 @@ class SearchResponse:
             hits = grouping.collapse(hits, request.grouping.field, self._sort)
         elif request.grouping:
             return grouping.flat_page(hits, request.grouping, self._sort, request.offset, request.page_size, _PLACE)
-        order = self._order.columns()
+        order, key = self._order.columns(), self._order.key()
         unsorted = sorted(set(self._page_fields) - {field.name for field, _ in self._order.terms})
         if unsorted and not hits.unique_key:
             # Documents that tie must come in the same order every time, or a cursor between them would lose some.
             order.append(F.xxhash64(F.to_json(F.struct(*hits.columns(unsorted)), {"timeZone": "UTC"})))
+            key = F.struct(key.alias("sorted"), order[-1].alias("content"))
         if request.cursor is None:
-            return ranking.page(hits.docs, order, request.offset, request.page_size, _PLACE)
+            return ranking.page(hits.docs, order, request.offset, request.page_size, _PLACE, key)
         docs, seen = hits.docs.where(self._order.after(request.cursor)), self._order.ties_seen(request.cursor)
         ranked = ranking.page(docs, order, seen, request.page_size, _PLACE).withColumn(_PLACE, F.col(_PLACE) - seen)
         # The page and its next cursor come from one scan.

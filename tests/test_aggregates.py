@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetframe import Collection, FacetOptions, InvalidRequest, field
+from facetframe.operators import pivots
 from facetframe.operators.facets import facet_counts, multi_select_counts, range_counts
 from facetframe.operators.grouping import collapse, count_groups
 from facetframe.operators.pivots import pivot_counts
@@ -148,3 +149,15 @@ def test_estimated_percentiles(spark, data_dir):
             assert estimate in durations[name]
             assert bisect_left(durations[name], estimate) <= (share + 0.002) * count + 1
             assert bisect_right(durations[name], estimate) >= (share - 0.002) * count - 1
+
+
+def test_the_children_of_dropped_parents_are_never_counted(spark, monkeypatch, no_broadcasts):
+    counted, kept = [], pivots._kept
+    monkeypatch.setattr(pivots, "_kept", lambda buckets, *rest: counted.append(buckets.count()) or kept(buckets, *rest))
+    parent = F.when(F.col("id") < 20, F.col("id") % 2).otherwise(F.col("id"))
+    docs = Collection(spark.range(1_000).withColumns({"parent": parent, "child": F.col("id") % 4}))
+
+    buckets = pivot_counts(docs, [("parent", "child", "id")], limit=1)
+
+    assert_rows(buckets.select("path", "doc_count"), [(["0"], 10), (["0", "0"], 5), (["0", "0", "0"], 1)])
+    assert counted == [982, 2, 5]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetframe import BEGIN, Collection, InvalidRequest, SearchRequest, StoredTable, asc, desc, search
-from facetframe.operators import ranking
+from facetframe.operators import ranking, selection
 from facetframe.operators.federation import union
 from facetframe.plans.ordering import Order, Sort
 from facetframe.queries.paging import page_cursor
@@ -140,3 +140,19 @@ def test_numbering_within_groups_of_any_size(spark):
     rows = spark.range(1000).select((F.col("id") + 2**62).alias("seq"), F.least("id", F.lit(3)).alias("group"))
     numbered = ranking.number_within_groups(rows, "group", "seq", "no").select("seq", "no")
     assert_rows(numbered, [(2**62 + index, max(1, index - 2)) for index in range(1000)])
+
+
+@pytest.mark.parametrize(("start", "deviations"), [(50_000, 5), (199_990, 5), (50_000, -1)])
+def test_a_deep_page_sorts_only_the_range_that_holds_it(spark, monkeypatch, start, deviations):
+    """With bounds that are chosen to miss, the page is right all the same."""
+    sizes, number = [], ranking.number_rows
+    monkeypatch.setattr(ranking, "number_rows", lambda rows, *rest: sizes.append(rows.count()) or number(rows, *rest))
+    monkeypatch.setattr(selection, "DEVIATIONS", deviations)
+    word = F.when(F.col("id") % 10 > 0, (F.col("id") % 3 * F.col("id") % 1000).cast("string"))
+    request = SearchRequest(fields=["id"], sort=[desc("word")], start=start, rows=25)
+
+    page = search(Collection(spark.range(200_000).withColumn("word", word)), request).page
+
+    docs = [{"id": key, "word": str(key % 3 * key % 1000) if key % 10 else None} for key in range(200_000)]
+    assert_rows(page, list(enumerate((doc["id"] for doc in sorted_docs(docs, [("word", True)])), 1))[start:][:25])
+    assert sum(sizes) < 30_000 if deviations > 0 else sizes[-1] == 200_000
