@@ -1,7 +1,7 @@
 """Search, faceting and keyed updates for document tables on Apache Spark."""
 
 from facetframe.collection import Collection
-from facetframe.errors import CollectionNotFound, InvalidQuery, InvalidRequest, UnknownField, UpdateFailed
+from facetframe.errors import CollectionNotFound, InvalidQuery, InvalidRequest, StaleIndex, UnknownField, UpdateFailed
 from facetframe.operators.federation import Catalog
 from facetframe.operators.search import SearchResponse, search
 from facetframe.operators.updates import Update
@@ -25,6 +25,7 @@ __all__ = [
     "Query",
     "SearchRequest",
     "SearchResponse",
+    "StaleIndex",
     "StoredTable",
     "UnknownField",
     "Update",

@@ -1,9 +1,10 @@
-"""The command line: search a collection, run a ready-made query, or compact a stored collection."""
+"""The command line: search a collection, run a ready-made query, or maintain a stored collection."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Sequence
 from datetime import timedelta
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import CollectionNotFound, InvalidRequest, UpdateFailed
+from facetframe.index.maintenance import merge_recent, update_index
+from facetframe.jobs.clustering import DEFAULT_BLOCK_DOCS, cluster
 from facetframe.jobs.shards import compact, describe_shards
+from facetframe.jobs.stored_search import search_stored
 from facetframe.operators.search import search
 from facetframe.plans.request import SearchRequest
 from facetframe.plans.syntax import parse_query, parse_sort
@@ -35,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _search(options: argparse.Namespace) -> None:
-    collection = _open(build_session(options.local), options)
+    store = StoredTable(build_session(options.local), options.location)
+    collection = store.open() if store.exists() else _plain_parquet(store.spark, options)
     request = SearchRequest(
         parse_query(options.query, collection),
         filters=[parse_query(text, collection) for text in options.filter],
@@ -48,7 +53,7 @@ def _search(options: argparse.Namespace) -> None:
         facets=options.facets,
         time_allowed=None if options.seconds is None else timedelta(seconds=options.seconds),
     )
-    response = search(collection, request)
+    response = search_stored(store, request, keep_statistics=False) if store.exists() else search(collection, request)
     _print(response.page.orderBy("pos"))
     if response.facets is not None:
         _print(response.facets.orderBy("field_name", "pos"))
@@ -82,10 +87,17 @@ def _compact(options: argparse.Namespace) -> None:
     _print(describe_shards(store))
 
 
-def _open(spark: SparkSession, options: argparse.Namespace) -> Collection:
-    store = StoredTable(spark, options.location)
-    if store.exists():
-        return store.open()
+def _index(options: argparse.Namespace) -> None:
+    index = update_index(StoredTable(build_session(options.local), options.location))
+    print(json.dumps({"indexed_commit": merge_recent(index.table, options.merge_share).of_commit}))
+
+
+def _cluster(options: argparse.Namespace) -> None:
+    store = StoredTable(build_session(options.local), options.location)
+    print(json.dumps({"commit": cluster(store, options.fields, options.block_docs).number}))
+
+
+def _plain_parquet(spark: SparkSession, options: argparse.Namespace) -> Collection:
     try:
         docs = spark.read.parquet(options.location)
     except AnalysisException as error:
@@ -138,4 +150,15 @@ def _parser() -> argparse.ArgumentParser:
     compacting.add_argument("--max-files", type=int, default=1, help="the most files that a shard may keep")
     compacting.add_argument("--file-bytes", type=int, help="give large shards as many files of this size as they need")
     compacting.add_argument("--sort", action="store_true", help="sort each file by key")
+
+    indexing = commands.add_parser("index", help="build the text index of a stored collection, or bring it up to date")
+    indexing.set_defaults(command=_index)
+    indexing.add_argument("location")
+    indexing.add_argument("--merge-share", type=float, default=0.1, help="merge recent postings beyond this share")
+
+    clustering = commands.add_parser("cluster", help="rewrite a stored collection into blocks that ranges can skip")
+    clustering.set_defaults(command=_cluster)
+    clustering.add_argument("location")
+    clustering.add_argument("fields", type=_names, help="the fields that ranges are asked of, joined by commas")
+    clustering.add_argument("--block-docs", type=int, default=DEFAULT_BLOCK_DOCS, help="the documents in a block")
     return parser

@@ -19,3 +19,7 @@ class CollectionNotFound(LookupError):
 
 class UpdateFailed(RuntimeError):
     """An update was abandoned before its commit. Readers still see the previous state."""
+
+
+class StaleIndex(LookupError):
+    """A text index describes another commit of its collection than the one that is searched."""

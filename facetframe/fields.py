@@ -72,7 +72,7 @@ class Field:
 
     def has_any_word(self, words: Sequence[str]) -> Column:
         """Whether the text holds one of the tokens ``words``, at a cost that does not depend on their number."""
-        return F.exists(self.tokens(), lambda token: is_among(token, words))
+        return self._any_token(lambda token: is_among(token, words))
 
     def fits(self, pattern: str) -> Column:
         """Whether one token of a text, or else the whole value, fits a wildcard pattern."""
@@ -97,12 +97,22 @@ class Field:
             inside = combine(operator.and_, (compare(value, bound) for compare, bound in bounds))
             return inside & ~F.isnan(value) if self.is_float else inside
 
-        return F.exists(self.tokens(), in_range) if self.is_text else self._any(in_range)
+        return self._any_token(in_range) if self.is_text else self._any(in_range)
 
     def tokens(self) -> Column:
         """All tokens of a text, or of a list of texts."""
         return text.tokens(F.array_join(self.column, " ") if self.is_list else self.column)
 
+    def words(self) -> Column:
+        """A text in the form from which :meth:`frequency` and :meth:`length` are read. Compute it only once."""
+        return self.tokens()
+
+    def frequency(self, words: Column, word: str) -> Column:
+        return text.occurrences(words, word)
+
+    def length(self, words: Column) -> Column:
+        return F.size(words)
+
     def values_as_text(self) -> Column:
         """The values in order as ``array<string>``. The array or its elements may be null."""
         if not self.is_list:
@@ -147,6 +157,9 @@ class Field:
     def _any(self, test: Callable[[Column], Column]) -> Column:
         return F.exists(self.column, test) if self.is_list else test(self.column)
 
+    def _any_token(self, test: Callable[[Column], Column]) -> Column:
+        return F.exists(self.tokens(), test)
+
 
 def _as_keyword(value: Any) -> str:
     return str(value).lower() if isinstance(value, bool) else str(value)

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from facetframe.operators.search import SearchResponse, search
 from facetframe.operators.terms import word_statistics
-from facetframe.plans.request import SearchRequest
 from facetframe.sources.store import Snapshot, StoredTable
 
 
@@ -18,9 +16,3 @@ def current_statistics(store: StoredTable, snapshot: Snapshot | None = None) ->
         # Sorted by word, the files let a search skip nearly all of them.
         counted = stored.replace(word_statistics(store.open(snapshot)).orderBy("term"), of_commit=snapshot.number)
     return stored.read(counted)
-
-
-def search_stored(store: StoredTable, request: SearchRequest) -> SearchResponse:
-    """Search the latest commit with its stored statistics, so that scoring tokenizes nothing but the hits."""
-    snapshot = store.snapshot()
-    return search(store.open(snapshot), request, current_statistics(store, snapshot))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection, quoted
 from facetframe.functions.bm25 import idf, saturation
-from facetframe.functions.text import occurrences
 from facetframe.functions.values import combine
 from facetframe.operators.ranking import require_unused
 from facetframe.operators.terms import ALL_TEXTS
@@ -85,7 +84,7 @@ class _Scorer:
         """``hits`` with the helper columns. The statistics are a single row, attached as a scalar subquery."""
         if not self._slots:
             return hits
-        counts = {f"_count{slot}": occurrences(F.col(self._tokens[f]), word) for (f, word), slot in self._slots.items()}
+        counts = {f"_count{slot}": self._frequency(*pair) for pair, slot in self._slots.items()}
         words = self._counted_statistics() if self._statistics is None else self._stored_statistics()
         return self._tokenized(hits).withColumns({**counts, "_words": words.scalar()})
 
@@ -104,8 +103,7 @@ class _Scorer:
 
     def statistics_rows(self) -> DataFrame | None:
         def row(name: str, term: str) -> Column:
-            tokens = F.col(self._tokens[name])
-            count = F.size(tokens) if term == ALL_TEXTS else occurrences(tokens, term)
+            count = self._length(name) if term == ALL_TEXTS else self._frequency(name, term)
             return F.struct(F.lit(name), F.lit(term), F.count_if(count > 0), F.sum(count))
 
         if not self._slots:
@@ -117,10 +115,16 @@ class _Scorer:
     def _word_score(self, name: str, word: str) -> Column:
         slot = self._slots[name, word]
         statistics = F.col("_words")[slot]
-        return statistics["idf"] * saturation(F.col(f"_count{slot}"), F.size(self._tokens[name]), statistics["length"])
+        return statistics["idf"] * saturation(F.col(f"_count{slot}"), self._length(name), statistics["length"])
+
+    def _frequency(self, name: str, word: str) -> Column:
+        return self._collection.field(name).frequency(F.col(self._tokens[name]), word)
+
+    def _length(self, name: str) -> Column:
+        return self._collection.field(name).length(F.col(self._tokens[name]))
 
     def _tokenized(self, docs: DataFrame) -> DataFrame:
-        return docs.withColumns({slot: self._collection.field(name).tokens() for name, slot in self._tokens.items()})
+        return docs.withColumns({slot: self._collection.field(name).words() for name, slot in self._tokens.items()})
 
     def _counted_statistics(self) -> DataFrame:
         per_word = []

@@ -132,6 +132,11 @@ class SearchRequest:
         grouping = self.grouping
         return grouping is not None and grouping.limit == 1 and tuple(grouping.sort) in ((), tuple(self.sort))
 
+    @property
+    def lists_values_without_hits(self) -> bool:
+        """Whether the facets need all searched documents, and not only the hits."""
+        return bool(self.facets) and self.facet_options.min_count == 0
+
     def restrictions(self, collection: Collection) -> Query:
         """The shards and filters as one query."""
         return all_of(field(collection.shard_field).any_of(self.shards, literal=True), *self.filters)

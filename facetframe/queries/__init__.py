@@ -26,6 +26,7 @@ TOPICS = (
     "requests",
     "federation",
     "updates",
+    "layouts",
     "exchange",
     "streams",
 )

@@ -56,6 +56,21 @@ def word_scores(text: str) -> str:
     )"""
 
 
+def postings(docs: str) -> str:
+    """``field_name, term, id, doc_version, positions, field_length`` for the titles and bodies of ``docs``."""
+    texts = " UNION ALL ".join(
+        f"SELECT '{name}' AS field_name, id, doc_version, {tokens(name)} AS words FROM {docs}"
+        for name in ("title", "body")
+    )
+    return f"""(
+        SELECT field_name, term, id, doc_version, list(place::INTEGER ORDER BY place) AS positions, field_length FROM (
+            SELECT * EXCLUDE (words), unnest(words) AS term, generate_subscripts(words, 1) AS place,
+                   len(words)::INTEGER AS field_length
+            FROM ({texts})
+        ) GROUP BY ALL
+    )"""
+
+
 def json_object(text: str) -> str:
     return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
 

@@ -36,6 +36,17 @@ def test_searching_and_compacting_a_stored_collection(spark, run, odd_dir, store
     assert 'next cursor: ["8"]' in remarks
 
 
+def test_clustering_and_indexing_change_no_search_result(spark, run, odd_dir, store):
+    store.create(messages(spark, odd_dir))
+    search = ["search", store.path, "(fan AND severity:[3 TO 5])", "--rows", "50"]
+    expected = run("search", table_path(odd_dir, "messages"), *search[2:])[1]
+
+    assert run("cluster", store.path, "severity,sent_at", "--block-docs", "50")[1] == [{"commit": 2}]
+    assert run(*search)[1] == expected != []
+    assert run("index", store.path)[1] == [{"indexed_commit": 2}]
+    assert run(*search)[1] == expected
+
+
 def test_an_invalid_query_is_an_error(run, odd_dir):
     status, rows, remarks = run("search", table_path(odd_dir, "messages"), "(fan OR")
     assert (status, rows) == (1, []) and "unexpected" in remarks

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from facetframe import Collection, SearchRequest, StoredTable, Update, default_field, field, search
 from facetframe.jobs.field_weights import MATCHES, FieldWeights, fit_field_weights, with_match_counts
+from facetframe.jobs.stored_search import search_stored
 from facetframe.jobs.updates import commit_update
-from facetframe.jobs.word_statistics import current_statistics, search_stored
+from facetframe.jobs.word_statistics import current_statistics
 from facetframe.operators import batch_search
 from facetframe.operators.joins import Lookup
 from facetframe.operators.terms import highlight, spelling_suggestions
