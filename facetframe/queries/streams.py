@@ -7,16 +7,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from facetframe.index.maintenance import build_index, index_table
+from facetframe.index.reader import TextIndex
 from facetframe.operators.changelog import added_docs
 from facetframe.queries.exchange import INCOMING_FIELDS
-from facetframe.queries.sql_fragments import FIELD_MAPS, LAST_CHANGES, LAST_COMMITTED_CHANGES, facet
+from facetframe.queries.sql_fragments import FIELD_MAPS, LAST_CHANGES, LAST_COMMITTED_CHANGES, facet, postings
 from facetframe.queries.tables import change_log, messages, output_table, started_from, table, without_delivery_times
 from facetframe.sources.store import StoredTable
 from facetframe.streaming.appends import follow_alerts, follow_field_maps
 from facetframe.streaming.committed import follow_commits
-from facetframe.streaming.facets import follow_facet_counts
+from facetframe.streaming.facets import current_counts, follow_facet_counts
 from facetframe.streaming.live import LiveCollection, follow_changes
 from facetframe.streaming.runner import Pace, play_back
+from facetframe.streaming.text_index import follow_text_changes
 
 _UNTIL_DONE = Pace(drain=True)
 _CURRENT = f"(FROM messages ANTI JOIN {LAST_CHANGES} USING (id) UNION ALL BY NAME FROM {LAST_CHANGES} WHERE op = 'add')"
@@ -58,7 +61,7 @@ def stream_facet_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     counts, fields = output_table(spark, out_dir, "facet_counts"), ["message_type", "tags"]
     log = _arrivals(data_dir, "change_log", counts, ["seq", "op", "id", *fields])
     follow_facet_counts(log, messages(spark, data_dir), fields, counts, _UNTIL_DONE).awaitTermination()
-    return counts.read()
+    return current_counts(counts)
 
 
 STREAM_FACET_COUNTS_SQL = f"""
@@ -67,6 +70,25 @@ STREAM_FACET_COUNTS_SQL = f"""
 """
 
 
+def stream_text_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, visible_within: timedelta = timedelta(seconds=10)
+) -> DataFrame:
+    """The text index of the messages, kept current under the streamed changes without indexing the others again."""
+    store = output_table(spark, out_dir, "indexed_messages")
+    index = index_table(started_from(store, messages(spark, data_dir), data_dir, "messages"))
+    if not index.exists():
+        build_index(store)
+    log = _arrivals(data_dir, "change_log", index, ["seq", "op", "id", "title", "body"])
+    follow_text_changes(log, index, Pace(visible_within, drain=True)).awaitTermination()
+    return TextIndex(index).listing().select("field_name", "term", "id", "positions", "doc_version")
+
+
+STREAM_TEXT_INDEX_SQL = f"""
+    SELECT field_name, term, id, positions, doc_version
+    FROM {postings(f"(SELECT id, title, body, coalesce(seq, doc_version, -1) AS doc_version FROM {_CURRENT})")}
+"""
+
+
 def stream_ingest_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every sound document of the streamed field maps, appended exactly once."""
     store = output_table(spark, out_dir, "appended_docs")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Rows may be arbitrarily late, so there are no watermarks. What a job must remember lies in Spark's keyed state or
-in bucketed tables, of which a batch reads only the buckets that it touches. Every batch handler is idempotent: a
-batch that is run again after a stop changes nothing twice.
+Rows may be arbitrarily late, so there are no watermarks. What a job must remember about a key lies in Spark's keyed
+state; only the job with commit markers keeps a journal, because one late marker can change the fate of many keys.
+Every batch handler is idempotent: a batch that is run again after a stop changes nothing twice.
 """

@@ -57,11 +57,12 @@ def follow_commits(
         winners = Lookup(_new_winners(earlier, decided, key), [key, "seq"])
         recorded = append_batch(verdicts, decided, bucket=bucket, onto=known)
 
-        published = winners.join(read_buckets(journal, received, winners.table, block), "left_semi")
+        entries = winners.join(read_buckets(journal, received, winners.table, block), "left_semi")
+        published = entries.dropDuplicates(["seq"])
         withdrawn = winners.table.where(F.isnull("seq")).withColumn("op", F.lit(changelog.DELETE))
         notes |= {"journal": received.number, "verdicts": recorded.number, "marked_blocks": marked}
         notes["last_marker"] = max({notes.get("last_marker"), *last_markers.values()} - {None}, default=None)
-        live.merge(published.unionByName(withdrawn, allowMissingColumns=True), F.lit(received.number), **notes)
+        live.merge(published.unionByName(withdrawn, allowMissingColumns=True), **notes)
 
     return start(log, publish, live.path, pace)
 

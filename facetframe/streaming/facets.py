@@ -2,74 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from facetframe.collection import Collection, quoted
+from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest
+from facetframe.functions.shipping import ship_with_tasks
 from facetframe.operators import changelog
-from facetframe.operators.facets import facet_counts, field_values
-from facetframe.operators.joins import Lookup
-from facetframe.operators.updates import latest_per_key
+from facetframe.operators.facets import facet_counts
 from facetframe.plans.request import ALL_VALUES
 from facetframe.sources.store import StoredTable
 from facetframe.streaming.runner import Pace, start
-from facetframe.streaming.sink import append_batch, key_bucket, read_buckets
+from facetframe.streaming.sink import LAST_BATCH, append_batch
 
-_MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
+_INITIAL = -(2**63)
 
 
 def follow_facet_counts(
-    log: DataFrame,
-    initial: Collection,
-    fields: Sequence[str],
-    counts: StoredTable,
-    pace: Pace = Pace(),
-    docs_per_bucket: int = 20_000,
+    log: DataFrame, initial: Collection, fields: Sequence[str], counts: StoredTable, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep ``field_name, facet_value, doc_count`` in ``counts`` for ``initial`` under a stream of changes.
+    """Keep the :func:`current_counts` of ``initial`` in ``counts`` under a stream of changes.
 
     For each key the change with the highest ``seq`` decides, and markers are ignored. The collection is counted once,
-    and its keys and facet values are stored in buckets of about ``docs_per_bucket``. A batch reads only the buckets
-    of the documents that it touches, subtracts their old values and adds their new ones.
+    and the first batch puts each document's facet values into Spark's keyed state. From then on a batch looks up only
+    its own keys, and appends by how much it changes each count.
     """
     if not initial.unique_key:
         raise InvalidRequest("facet counts can only follow a collection that has one document per key")
-    key, initial, versions = initial.key, initial.keeping(fields), counts.beside("versions")
+    ship_with_tasks(_latest_in_batches, _transition)
+    seed = counts.beside("initial_values")
     if not counts.exists():
-        # The initial documents are adds without a ``seq``, which every change outranks.
-        adds = initial.docs.withColumns({"seq": F.lit(None).cast("bigint"), "op": F.lit(changelog.ADD)})
-        buckets = min(max(adds.count() // docs_per_bucket, _MIN_BUCKETS), _MAX_BUCKETS)
-        recorded = append_batch(versions, adds, bucket=key_bucket(key, buckets), onto=versions.resumed(None))
-        counts.replace(facet_counts(initial, fields, ALL_VALUES), versions=recorded.number, buckets=buckets)
-
-    def update(batch: DataFrame, _: int) -> None:
-        # The counts name the state of the versions that they reflect, so a repeated batch is compared with that state.
-        before = counts.snapshot()
-        counted, bucket = versions.resumed(before.notes["versions"]), key_bucket(key, before.notes["buckets"])
-        differences = _differences(initial.with_docs(read_buckets(versions, counted, batch, bucket)), batch, fields)
-        totals = counts.read(before).unionByName(differences).groupBy("field_name", "facet_value")
-        current = totals.agg(F.sum("doc_count").alias("doc_count")).where(F.col("doc_count") > 0)
-        latest = partial(latest_per_key, key=key, version="seq")
-        recorded = append_batch(versions, batch, latest, bucket=bucket, onto=counted)
-        counts.commit(counts.stage(current, before.emptied()), versions=recorded.number)
-
-    changes = changelog.changes(log, key).select("seq", "op", *map(quoted, initial.docs.columns))
-    return start(changes, update, counts.path, pace)
-
-
-def _differences(known: Collection, batch: DataFrame, fields: Sequence[str]) -> DataFrame:
-    key = known.key
-    earlier = Lookup(batch.select(key).distinct(), [key]).join(known.docs, "left_semi")
-    versions = earlier.withColumn("_counted", F.lit(True)).unionByName(batch.withColumn("_counted", F.lit(False)))
-    doc, rank = F.struct(*map(quoted, known.docs.columns)), F.struct("seq")
-    old_and_new = versions.groupBy(key).agg(
-        F.max_by(doc, F.when(F.col("_counted"), rank)).alias("_old"), F.max_by(doc, rank).alias("_new")
-    )
-    signed = old_and_new.select(F.stack(F.lit(2), F.lit(-1), "_old", F.lit(1), "_new").alias("doc_count", "_doc"))
-    present = signed.select("doc_count", "_doc.*").where(F.col("op") == changelog.ADD)
-    return field_values(known.with_docs(present), fields, "doc_count")
+        seed.replace(_versions(initial, fields, F.lit(_INITIAL), F.lit(True)))
+        counts.replace(facet_counts(initial, fields, ALL_VALUES))
+
+    def publish(transitions: DataFrame, batch_id: int) -> None:
+        if counts.snapshot().notes.get(LAST_BATCH) == batch_id:
+            # An earlier attempt has published this batch, but Spark updates its state only if the rows are read.
+            transitions.write.format("noop").mode("append").save()
+        else:
+            append_batch(counts, _differences(transitions, fields), _summed, **{LAST_BATCH: batch_id})
+
+    changes = initial.with_docs(changelog.changes(log, initial.key))
+    versions = seed.as_stream().union(_versions(changes, fields, F.col("seq"), F.col("op") == changelog.ADD))
+    by_key = versions.mapInPandas(_latest_in_batches, versions.schema).groupBy("key")
+    shapes = "old string, new string", "seq bigint, held string"
+    return start(by_key.applyInPandasWithState(_transition, *shapes, "append", "NoTimeout"), publish, counts.path, pace)
+
+
+def current_counts(counts: StoredTable) -> DataFrame:
+    """``field_name, facet_value, doc_count`` as of the last published batch."""
+    return _summed(counts.read())
+
+
+def _versions(docs: Collection, fields: Sequence[str], seq: Column, is_present: Column) -> DataFrame:
+    """Each ``key`` with its ``seq`` and the values that it then ``held``: a list per field, as JSON."""
+    values = F.to_json(F.array(*(docs.field(name).facet_values() for name in dict.fromkeys(fields))))
+    key, held = docs.field(docs.key).column.cast("string"), F.when(is_present, values).otherwise("[]")
+    return docs.docs.select(key, seq.cast("bigint"), held).toDF("key", "seq", "held").dropna()
+
+
+def _latest_in_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce each key before the shuffle, so that a very busy one floods no task."""
+    for rows in batches:
+        yield rows.sort_values("seq").drop_duplicates("key", keep="last")
+
+
+def _transition(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The ``old`` and ``new`` values of a key, if they differ. Its initial values have been counted already."""
+    arrived = [version for rows in batches for version in zip(rows["seq"].tolist(), rows["held"].tolist())]
+    counted = state.getOption or next((version for version in arrived if version[0] == _INITIAL), (_INITIAL, "[]"))
+    latest = max(tuple(counted), *arrived)
+    state.update(latest)
+    if latest[1] != counted[1]:
+        yield pd.DataFrame({"old": [counted[1]], "new": [latest[1]]})
+
+
+def _differences(transitions: DataFrame, fields: Sequence[str]) -> DataFrame:
+    signed = transitions.select(F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("doc_count", "held"))
+    per_field = signed.select("doc_count", F.posexplode(F.from_json("held", "array<array<string>>")).alias("at", "own"))
+    name = F.get(F.lit(list(dict.fromkeys(fields))), "at").alias("field_name")
+    return per_field.select(name, F.explode("own").alias("facet_value"), "doc_count").dropna()
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("field_name", "facet_value").agg(F.sum("doc_count").alias("doc_count"))
+    return totals.where(F.col("doc_count") != 0)

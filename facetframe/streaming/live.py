@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from facetframe.collection import Collection
-from facetframe.functions.values import holds
-from facetframe.jobs.writing import stage_change, with_change
+from facetframe.collection import Collection, quoted
+from facetframe.jobs.writing import leaving_docs, stage_change, stage_in_files, with_change
 from facetframe.operators import changelog
-from facetframe.operators.joins import Lookup
-from facetframe.operators.updates import Change, latest_per_key, replacement
-from facetframe.sources.store import Snapshot, StoredTable
-from facetframe.streaming.runner import Pace, start
-from facetframe.streaming.sink import FoldPolicy, append_batch, key_bucket, read_buckets
+from facetframe.operators.updates import Change, latest_per_key, removal_of, replacement
+from facetframe.sources.store import FILE, Snapshot, StoredTable, files_of
+from facetframe.streaming.runner import Pace
+from facetframe.streaming.sink import FoldPolicy, append_batch
+from facetframe.streaming.winners import follow_winners
 
-PRECEDENCE = "_precedence"
-
-_BASE_BYTES_PER_BUCKET = 256 << 20
-_MAX_BUCKETS = 1024
+_GENERATION, _FOLDED_THROUGH = "_generation", "folded_through"
+_STEP_BYTES_PER_CORE = 64 << 20
 
 
 class LiveCollection:
     """A ``base`` collection and the ``changes`` merged into it since. Create or adopt ``base`` before the first merge.
 
-    Rewriting a large collection every few seconds is out of the question, so a merge stores only the batch's last
-    change per key, in one commit, and readers lay those changes over the base. Once the changes take up more than
-    ``fold_share`` of the base's size, the merge folds them in, so the rewriting stays in proportion to what arrives.
-    Of folded changes only the keys and numbers are kept. They outrank late changes, and readers never need them.
+    Rewriting files of a large collection every few seconds is out of the question, so a merge stores only the batch's
+    changes, in one commit, and readers lay those over the base. Once the changes take up more than ``fold_share`` of
+    the base's size they are folded in, a step with each merge. A step rewrites about ``step_bytes`` of the touched
+    files, by default one task's worth per core, or more if the fold would otherwise fall behind the batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.1):
+    def __init__(self, spark: SparkSession, path: str, fold_share: float = 0.1, step_bytes: int | None = None):
         self.path = path
         self.base = StoredTable(spark, f"{path}/base")
         self.changes = StoredTable(spark, f"{path}/changes")
-        self._folded = StoredTable(spark, f"{path}/folded")
+        self._folding = StoredTable(spark, f"{path}/folding")
         self._policy = FoldPolicy(self.base, fold_share)
+        self._step_bytes = step_bytes or _STEP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
     @property
     def key(self) -> str:
@@ -46,59 +45,78 @@ class LiveCollection:
 
     def open(self) -> Collection:
         """The collection with every committed batch applied."""
-        # In this order a fold that runs at the same time can only repeat changes, never hide them.
+        # In this order a fold that ends at the same time cannot make any change go missing.
         changed, stored = self.changes.snapshot(), self.base.snapshot()
         if not changed.folders:
             return self.base.open(stored)
         return with_change(self.base, stored, self._as_change(changed, stored))
 
-    def merge(self, changes: DataFrame, precedence: Column, **notes: Any) -> None:
-        """Commit a batch of adds and deletes. For each key, the change with the highest ``precedence`` ever counts."""
-
-        def winning(rows: DataFrame) -> DataFrame:
-            # A change beats its own trace, which a fold may have left just before it was stopped.
-            latest = latest_per_key(rows.withColumn("_rank", F.struct(PRECEDENCE, "op")), self.key, "_rank")
-            return latest.dropna(subset="op").drop("_rank")
-
-        ranked = self._with_rivals(changes.withColumn(PRECEDENCE, precedence.cast("bigint")))
-        merged = append_batch(self.changes, ranked, winning, **notes)
+    def merge(self, changes: DataFrame, **notes: Any) -> None:
+        """Commit a batch of adds and deletes, one per key. Each overrules what earlier batches did to its key."""
+        before = self.changes.snapshot()
+        numbered = changes.withColumn(_GENERATION, F.lit(before.number + 1).cast("bigint"))
+        merged = append_batch(self.changes, numbered, onto=before, **notes)
         if self._policy.is_due(self.changes, merged):
-            self.fold()
+            arrived = self.changes.size(merged.without(before)) - self.changes.size(before.without(merged))
+            self.fold(max(self._step_bytes, self._policy.bytes_to_keep_up(arrived)))
+
+    def fold(self, max_bytes: float = math.inf) -> None:
+        """Write the changes into the files that they touch, or into about ``max_bytes`` more of them.
 
-    def fold(self) -> None:
-        """Write the changes into the shards that they touch. After a stop at any point, folding again does no harm."""
-        changed, stored, key = self.changes.snapshot(), self.base.snapshot(), self.key
+        The base shows nothing of a fold before its last step. After a stop at any point, folding again does no harm.
+        """
+        changed, stored = self.changes.snapshot(), self.base.snapshot()
         if not changed.folders:
             return
-        traces, earlier = self.changes.read(changed).select(key, PRECEDENCE), self._folded.snapshot().notes
-        highest = traces.agg(F.greatest(F.max(PRECEDENCE), F.lit(earlier.get("highest")))).first()[0]
-        buckets = earlier.get("buckets") or min(self._policy.base_bytes // _BASE_BYTES_PER_BUCKET + 1, _MAX_BUCKETS)
-        append_batch(self._folded, traces, bucket=key_bucket(key, buckets), highest=highest, buckets=buckets)
-
-        self.base.commit(stage_change(self.base, stored, self._as_change(changed, stored)))
-        self.changes.commit(changed.emptied())
+        if self._policy.base_bytes <= max_bytes:
+            self._publish(stage_change(self.base, stored, self._as_change(changed, stored)), changed.number)
+        elif (plan := self._folding.snapshot()).notes.get("onto") == stored.number:
+            self._take_step(plan, stored, max_bytes)
+        else:
+            self._plan(changed, stored)
+
+    def _plan(self, changed: Snapshot, stored: Snapshot) -> None:
+        """The first step: list the keys that each file loses, and write the documents that arrive."""
+        change = self._as_change(changed, stored)
+        lost_keys = F.collect_set(quoted(stored.roles["key"])).alias("keys")
+        losses = leaving_docs(self.base, stored, change).groupBy(FILE).agg(lost_keys).orderBy(FILE)
+        plan = self._folding.stage(losses, self._folding.resumed(None))
+        file_bytes = self._folding.read(plan).agg(F.avg(f"{FILE}.size")).first()[0] or 1
+        progress = {"written": stage_in_files(self.base, stored, change, []).as_record(), "last_file": ""}
+        self._folding.commit(plan, onto=stored.number, through=changed.number, file_bytes=file_bytes, **progress)
+
+    def _take_step(self, plan: Snapshot, stored: Snapshot, max_bytes: float) -> None:
+        losses, name = self._folding.read(plan), F.col(FILE)["name"]
+        count, staged = math.ceil(max_bytes / plan.notes["file_bytes"]), Snapshot.from_record(plan.notes["written"])
+        waiting = files_of(losses.where(name > plan.notes["last_file"]).orderBy(name).limit(count + 1))
+        if files := waiting[:count]:
+            part = self.base.open(stored, files)
+            keys = losses.where(name.between(files[0].name, files[-1].name)).select(F.explode("keys"))
+            staged = self.base.stage(removal_of(part, [keys]).staying(part), staged)
+        if len(waiting) > count:
+            self._folding.commit(plan, written=staged.as_record(), last_file=files[-1].name)
+        else:
+            self._publish(self.base.retire(staged, files_of(losses)), plan.notes["through"])
+
+    def _publish(self, staged: Snapshot, through: int) -> None:
+        self.base.commit(staged, **{_FOLDED_THROUGH: through})
         self._policy.folded()
+        changed = self.changes.snapshot()
+        if changed.number == through:
+            self.changes.commit(changed.emptied())
+        else:
+            self.changes.replace(self.changes.read(changed).where(F.col(_GENERATION) > through))
 
     def _as_change(self, changed: Snapshot, stored: Snapshot) -> Change:
-        base, changes = self.base.open(stored), self.changes.read(changed)
-        latest = latest_per_key(changes, base.key, PRECEDENCE).drop(PRECEDENCE)
+        base = self.base.open(stored)
+        changes = self.changes.read(changed).where(F.col(_GENERATION) > stored.notes.get(_FOLDED_THROUGH, 0))
+        latest = latest_per_key(changes, base.key, _GENERATION).drop(_GENERATION)
         return replacement(base, changes.select(base.key), changelog.added_docs(latest, base))
 
-    def _with_rivals(self, ranked: DataFrame) -> DataFrame:
-        """Add, as rows without an ``op``, the folded changes that may outrank late ones, from just their buckets."""
-        folded, key = self._folded.snapshot(), self.key
-        if not folded.folders:
-            return ranked
-        late = Lookup(ranked.where(F.col(PRECEDENCE) <= folded.notes["highest"]).select(key).distinct(), [key])
-        if not late.row_count:
-            return ranked
-        traces = read_buckets(self._folded, folded, late.table, key_bucket(key, folded.notes["buckets"]))
-        return ranked.unionByName(late.join(traces, "left_semi"), allowMissingColumns=True)
-
 
 def follow_changes(log: DataFrame, live: LiveCollection, pace: Pace = Pace()) -> StreamingQuery:
     """Merge a stream of change log rows into ``live``. Each change commits by itself, so markers are ignored.
 
     For each key the highest ``seq`` decides, however late or often it arrives.
     """
-    return start(changelog.changes(log, live.key), lambda batch, _: live.merge(batch, F.col("seq")), live.path, pace)
+    return follow_winners(log, live.key, live.merge, live.path, pace)

@@ -2,6 +2,7 @@
 
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from facetframe import Collection, StoredTable
 from facetframe.jobs.ingest import QUARANTINE
 from facetframe.queries import streams
 from facetframe.queries.tables import table
+from facetframe.sources.store import files_of
 from facetframe.streaming import sink
 from facetframe.streaming.appends import follow_alerts
 from facetframe.streaming.committed import follow_commits
-from facetframe.streaming.facets import follow_facet_counts
+from facetframe.streaming.facets import current_counts, follow_facet_counts
 from facetframe.streaming.live import LiveCollection, follow_changes
 from facetframe.streaming.runner import Pace, play_back, start
 from tests.compare import assert_matches_sql, assert_rows, records
@@ -117,6 +119,44 @@ def test_a_stream_folds_by_itself_into_the_touched_shards_and_survives_a_stop(sp
     assert_rows(live.open().docs, [("b", "s1", 6, "new"), ("c", "s2", None, None)])
 
 
+def test_the_state_of_a_stream_of_changes_is_one_number_per_key(spark, inbox, initial, live):
+    live.base.create(initial)
+    inbox.deliver((5, "add", "a", "five"), (3, "add", "a", "three"), (4, "delete", "b"))
+    follow_changes(inbox.stream, live, DRAIN).awaitTermination()
+    state = spark.read.format("statestore").load(f"{live.path}/_progress")
+    assert_rows(state.select("key.*", "value.*"), [("a", 5), ("b", 4)])
+
+
+def test_a_large_base_is_folded_a_few_files_at_a_time_while_changes_keep_coming(spark, live):
+    docs = spark.range(0, 40, 1, 4).select(F.col("id").cast("string"), F.lit("old").alias("kind"))
+    original = live.base.create(Collection(docs))
+    files, expected = set(files_of(live.base.read(located=True))), dict(docs.collect())
+
+    def merge(*rows):
+        live.merge(spark.createDataFrame(rows, LOG))
+        expected.update({key: kind for _, _, key, kind in rows})
+
+    def written_files():
+        return len(list(Path(live.path, "base").rglob("*.parquet")))
+
+    merge((1, "add", "1", "new"), (2, "delete", "11", None), (3, "add", "21", "new"), (4, "add", "99", "new"))
+    live.fold(max_bytes=1)
+    merge((5, "add", "11", "back"), (6, "delete", "99", None))
+    for _ in range(2):
+        count = written_files()
+        live.fold(max_bytes=1)
+        assert written_files() == count + 1 and live.base.snapshot().number == original.number
+    with stopped_at_commit(2):
+        live.fold(max_bytes=1)
+
+    assert len(files & set(files_of(live.base.read(located=True)))) == 1
+    assert_rows(live.base.read().where("kind = 'new' OR id = '11'").select("id"), [("1",), ("21",), ("99",)])
+    assert_rows(live.open().docs.select("id", "kind"), [doc for doc in expected.items() if doc[1]])
+    while live.changes.snapshot().folders:
+        live.fold(max_bytes=live.base.size(original) - 1)
+    assert_rows(live.base.read().select("id", "kind"), [doc for doc in expected.items() if doc[1]])
+
+
 def test_a_small_batch_of_commits_reads_only_part_of_the_history(inbox, initial, live):
     live.base.create_empty(initial)
     inbox.deliver(*((seq, "add", f"doc{seq}") if seq % 5 else (seq, "commit") for seq in range(100) if seq != 53))
@@ -130,15 +170,15 @@ def test_a_small_batch_of_commits_reads_only_part_of_the_history(inbox, initial,
     assert_rows(live.open().docs.select("doc_version"), expected)
 
 
-def test_a_small_batch_of_facet_changes_reads_only_part_of_the_collection(spark, inbox, store, tmp_path):
+def test_a_batch_of_facet_changes_reads_neither_the_collection_nor_the_counts(spark, inbox, store, tmp_path):
     base = StoredTable(spark, str(tmp_path / "base"))
     base.create(Collection(spark.range(800).select(F.col("id").cast("string"), F.lit("old").alias("kind"))))
-    follow_facet_counts(inbox.stream, base.open(), ["kind"], store, DRAIN, docs_per_bucket=100).awaitTermination()
+    follow_facet_counts(inbox.stream, base.open(), ["kind"], store, DRAIN).awaitTermination()
 
     inbox.deliver((1, "add", "7", "new"))
-    with unreadable([*base.read().inputFiles(), *files_without(store.beside("versions").read(), "id = '7'")]):
+    with unreadable(name for own in (base, store, store.beside("initial_values")) for name in own.read().inputFiles()):
         follow_facet_counts(inbox.stream, base.open(), ["kind"], store, DRAIN).awaitTermination()
-    assert_rows(store.read().drop("field_name"), [("old", 799), ("new", 1)])
+    assert_rows(current_counts(store).drop("field_name"), [("old", 799), ("new", 1)])
 
 
 def test_a_running_stream_makes_a_change_visible(inbox, initial, live):
@@ -178,7 +218,7 @@ def test_facet_counts_are_current_after_each_batch(inbox, initial, store):
     ]:
         inbox.deliver(*rows)
         follow_facet_counts(inbox.stream, initial, ["kind"], store, DRAIN).awaitTermination()
-        assert_rows(store.read().drop("field_name"), expected.items())
+        assert_rows(current_counts(store).drop("field_name"), expected.items())
 
 
 def test_an_alert_is_not_repeated_by_a_restart_or_a_second_delivery(spark, inbox, initial, store):
@@ -197,8 +237,10 @@ def test_an_alert_is_not_repeated_by_a_restart_or_a_second_delivery(spark, inbox
     [
         ("stream_updates", 4, True),
         ("stream_committed_state", 8, False),
-        ("stream_facet_counts", 7, False),
-        ("stream_facet_counts", 7, True),
+        ("stream_facet_counts", 5, False),
+        ("stream_facet_counts", 5, True),
+        ("stream_text_index", 7, False),
+        ("stream_text_index", 7, True),
         ("stream_ingest_docs", 5, False),
     ],
 )
