@@ -110,6 +110,28 @@ class JsonObjects:
         return DynamicField(name, F.col(_PARSED)[name], self._source)
 
 
+def with_members(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is a JSON object, with its fields as the list ``name`` of ``key`` and ``value``.
+
+    The values are variants. Of a repeated name the last counts.
+    """
+    text = F.col(column)
+    parsed = rows.withColumn(_PARSED, _parse_between_seals(text, ()))
+    is_object = _sealed_object(F.col(_PARSED), text).isNotNull()
+    # Unlike a filter, this is not pushed below the projection, where it would parse each text several times.
+    objects = parsed.withColumn(_PARSED, F.explode(F.when(is_object, F.array(F.lit(True)))))
+    listed = objects.withColumn(name, F.map_entries(F.try_parse_json(text).try_cast("map<string, variant>")))
+    listed = listed.withColumn(_MEMBERS, F.when(F.isnull(name), _members(text)))
+    members, keys = F.col(_MEMBERS), F.col("_keys")
+    listed = listed.withColumn("_keys", _keys_of(members))
+
+    def entry(key: Column) -> Column:
+        return F.struct(key.alias("key"), _value_of(members, keys, key).alias("value"))
+
+    rescued = F.transform(F.array_distinct(F.array_compact(keys)), entry)
+    return listed.withColumn(name, F.coalesce(name, rescued)).drop(_PARSED, _MEMBERS, "_keys")
+
+
 def _parse_between_seals(text: Column, names: Sequence[str]) -> Column:
     """Parse ``text`` as the middle item of a list, between two seals that hold the text's hash.
 
@@ -138,5 +160,12 @@ def _members(text: Column) -> Column:
 
 def _picked(members: Column, names: Sequence[str]) -> Column:
     """The first value in ``members`` for each of the ``names``."""
-    keys = F.transform(members, lambda member, place: F.when(place % 2 == 1, member.cast("string")))
-    return F.transform(F.lit(list(names)), lambda name: F.get(members, (F.array_position(keys, name) - 2).cast("int")))
+    return F.transform(F.lit(list(names)), lambda name: _value_of(members, _keys_of(members), name))
+
+
+def _keys_of(members: Column) -> Column:
+    return F.transform(members, lambda member, place: F.when(place % 2 == 1, member.cast("string")))
+
+
+def _value_of(members: Column, keys: Column, name: Column) -> Column:
+    return F.get(members, (F.array_position(keys, name) - 2).cast("int"))

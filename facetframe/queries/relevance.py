@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from facetframe.jobs.field_weights import fit_field_weights, with_match_counts
 from facetframe.jobs.word_statistics import current_statistics
 from facetframe.operators.batch_search import top_hits_per_query
+from facetframe.operators.evaluation import ranking_quality
 from facetframe.operators.joins import Lookup
 from facetframe.operators.relevance import match_summaries, scored_hits
 from facetframe.operators.search import search
@@ -117,6 +118,40 @@ BATCH_RELEVANCE_SEARCH_SQL = f"""
 """
 
 
+def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each typed query, how well ranking the bodies by relevance agrees with people's judgments."""
+    typed, judgments = table(spark, data_dir, "typed_queries"), table(spark, data_dir, "judgments")
+    return ranking_quality(messages(spark, data_dir), "body", typed, judgments)
+
+
+EVALUATE_RANKING_SQL = f"""
+    WITH asked AS (SELECT DISTINCT query_id, unnest({tokens("query_text")}) AS word FROM typed_queries),
+         hits AS (
+             SELECT query_id, id, round(sum(score), 6) AS score
+             FROM asked JOIN {word_scores("body")} USING (word) GROUP BY ALL
+         ),
+         rated AS (
+             SELECT query_id, id, avg(relevant::INTEGER) > 0.5 AS relevant
+             FROM judgments SEMI JOIN messages USING (id) WHERE relevant IS NOT NULL GROUP BY query_id, id
+         ),
+         ranked AS (
+             SELECT query_id, relevant, row_number() OVER best AS rank, sum(relevant::INTEGER) OVER best AS nth
+             FROM hits JOIN rated USING (query_id, id) WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, id)
+         ),
+         achieved AS (
+             SELECT query_id, count(*) AS found, sum(nth / rank) AS precisions, sum(1 / log2(rank + 1)) AS gain
+             FROM ranked WHERE relevant GROUP BY query_id
+         )
+    SELECT query_id, coalesce(n_hits, 0) AS num_found, coalesce(n, 0) AS num_relevant,
+           coalesce(found, 0) / n AS recall, coalesce(precisions, 0) / n AS average_precision,
+           coalesce(gain, 0) / list_sum([1 / log2(rank + 1) FOR rank IN generate_series(1, n)]) AS ndcg
+    FROM typed_queries
+    LEFT JOIN (SELECT query_id, count(*) AS n_hits FROM hits GROUP BY query_id) USING (query_id)
+    LEFT JOIN (SELECT query_id, count(*) AS n FROM rated WHERE relevant GROUP BY query_id) USING (query_id)
+    LEFT JOIN achieved USING (query_id)
+"""
+
+
 def learn_field_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save what a title match and a body match are worth, and score the held-out judgments with that."""
     queries = Lookup(table(spark, data_dir, "typed_queries"), ["query_id"])

@@ -24,6 +24,8 @@ _CONVERSIONS: dict[str, Callable[[DynamicField], Column]] = {
     "bigint": lambda value: F.coalesce(value.read("integer"), parse_integer(value.read("string"))),
     "double": lambda value: F.coalesce(value.read("real"), value.read("integer").cast("double")),
     "time": lambda value: parse_time(value.read("string")),
+    "list": lambda value: value.value.try_cast("array<string>"),
+    "object": lambda value: F.when(value.kind() == "object", F.to_json(value.value)),
 }
 
 
@@ -34,7 +36,8 @@ class DeclaredField:
     Attributes:
         name: The top-level JSON field, matched with case.
         kind: ``key`` (a non-empty string), ``string``, ``strings`` (a list, or a lone string), ``boolean``,
-            ``int`` or ``bigint`` (also as a string of digits), ``double``, or ``time`` (``2024-07-01T08:30:00Z``).
+            ``int`` or ``bigint`` (also as a string of digits), ``double``, ``time`` (``2024-07-01T08:30:00Z``),
+            ``list`` (every element as text) or ``object`` (as JSON text).
         reject_as: The reason for rejecting a document whose value does not fit. Without one, it reads as null.
         required: Whether an absent or null value is rejected for that reason too.
     """
