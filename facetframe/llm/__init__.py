@@ -1,4 +1,4 @@
-"""Preparing training data for language models: extraction, filtering, deduplication, scrubbing and mixing.
+"""Preparing training data for language models: extraction, filtering, deduplication, scrubbing, mixing and packing.
 
 Each module named in the README holds one operator from DataFrames to a DataFrame, and its docstring says what
 happens to nulls, repeated rows and columns whose names clash. :mod:`~facetframe.llm.queries` applies the operators

@@ -1,13 +1,17 @@
-"""The Python example in the package's README runs as it is written."""
+"""The Python examples in the package's README run as they are written."""
 
+import os
 import re
 from pathlib import Path
 
 import facetframe.llm
 
 
-def test_the_example_runs(spark, odd_corpus_dir):
-    scope = {"spark": spark, "data_dir": odd_corpus_dir}
+def test_the_examples_run(spark, odd_corpus_dir):
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    scope = {"spark": spark, "data_dir": odd_corpus_dir, "tokenizer_file": tokenizer_file}
     readme = Path(facetframe.llm.__file__).with_name("README.md").read_text()
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], scope)
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, scope)
+    assert max(sum(row.lengths) for row in scope["sequences"].collect()) == 2048
     assert 0 < scope["clean"].count() < scope["docs"].count()
