@@ -11,23 +11,23 @@ _SURE_WORDS = frozenset(
     """
     ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment commentlist
     comments complementary consent contentinfo cookie cookies copyright disqus footer gdpr login masthead menu menubar
-    modal nav navbar navigation newsletter pager pagination popup promo sidebar signup sponsor sponsored subscribe
-    toolbar topbar widget
+    modal nav navbar navigation newsletter notice pager pagination popup promo sidebar signup sponsor sponsored
+    subscribe toolbar topbar widget
     """.split()
 )
 # Words that name furniture as often as they name a part of an article.
 _DOUBTFUL_WORDS = frozenset(
     """
-    alert dialog disclaimer discussion foot form legal meta notice recommended related replies reply respond responses
+    alert dialog disclaimer discussion foot form legal meta recommended related replies reply respond responses
     search share sharing side social tags teaser trending
     """.split()
 )
 # Words that only say what shape a thing has or where it stands.
 _NEUTRAL_WORDS = frozenset(
     """
-    app area articles bar block bottom box button buttons container content global icons inline inner item items left
-    link links list main outer page panel post posts primary right row secondary section site slot stories thread top
-    unit user wrap wrapper
+    app area articles bar block bottom box button buttons container content entry global icons inline inner item items
+    left link links list main outer page panel post posts primary right row secondary section site slot stories thread
+    top unit user wrap wrapper
     """.split()
 )
 

@@ -28,7 +28,7 @@ _PARTS = {
     "section": ("section", "section"),
     "wrapper": (None, "wrapper"),
 }
-_VAGUE_CLASSES = ("notice", "alert", "teaser", "ad-leaderboard", "newsletter-offer")
+_VAGUE_CLASSES = ("social", "alert", "teaser", "ad-leaderboard", "newsletter-offer")
 _MISLEADING_IDS = ("responses", "sharing", "social-history", "search-space", "menu-planning", "market-share", "form")
 _MISLEADING_CLASSES = ("social-history", "search-space", "market-share", "side-note", "legal-text")
 
@@ -61,7 +61,8 @@ class _PageMaker:
         if self._chance(0.2):
             # Questions and answers have the form of comments.
             body += "".join(f"<div>{self._content('b', self._words(1, 5))}{self._paragraph()}</div>" for _ in range(3))
-        body += self._random.choice(["", "", self._links()])
+        read_more = "".join(f"<p><a href=x>{self._words(1, 8)}</a></p>" for _ in range(self._random.randint(2, 5)))
+        body += self._random.choice(["", read_more, self._links()])
         if self._chance(0.15):
             body += self._random.choice(["{}", "<section>{}</section>"]).format(f"<h3>Comments</h3>{self._comments()}")
         elif self._chance(0.25) and self._style in _TELLING_STYLES:
@@ -92,8 +93,10 @@ class _PageMaker:
 
     def _content(self, tag: str, text: str) -> str:
         self._lines.append(text)
-        linked = int(len(text) * self._random.choice([0, 0, 0, self._random.random() / 2]))
-        name = self._misleading_name() if self._chance(0.03) else ""
+        # A short line may be one link, like an entry of a menu. Only its neighbours tell the two apart.
+        is_link = tag != "h1" and len(text) < 40 and self._chance(0.1)
+        linked = len(text) if is_link else int(len(text) * self._random.choice([0, 0, 0, self._random.random() / 2]))
+        name = self._random.choice([self._misleading_name(), "class=responses"]) if self._chance(0.01) else ""
         stray = f"<span class=sponsor>{self._words(1, 6)}</span>" if self._chance(0.03) else ""
         return f"<{tag} {name}><a href=x>{text[:linked]}</a>{text[linked:]}{stray}</{tag}>"
 

@@ -43,24 +43,25 @@ class ContentModel:
 def train_content_model(examples: DataFrame, *, max_examples: int = 1_000) -> ContentModel:
     """Fit the classifier on pages with their ``html`` and main ``text``, whose lines are the blocks that are content.
 
+    Each block is fitted given its neighbours' labels, so the weights leave to the edges what those can decide.
+
     At most ``max_examples`` pages are used, chosen by their hash. Nulls are empty. A model trained on nothing keeps
     nothing.
     """
     pages = examples.select(text_of("html").alias("html"), text_of("text").alias("text"))
-    rows, labels = [], []
+    untrained, rows, labels, pulls = ContentModel(Features(*[0.0] * len(Features._fields))), [], [], []
     for html, text in pages.orderBy(F.xxhash64("html", "text")).limit(max_examples).collect():
         blocks, elements = read_blocks(html)
-        lines = set(text.split("\n"))
-        rows += map(PageLayout(blocks, elements).features, blocks)
-        for line in (list(line) for _, line in groupby(blocks, attrgetter("line"))):
-            is_kept_whole = joined(line) in lines
-            labels += [is_kept_whole or block.text in lines for block in line]
+        layout, own_labels = PageLayout(blocks, elements), _labels(blocks, set(text.split("\n")))
+        rows += map(layout.features, blocks)
+        labels += own_labels
+        pulls += _pulls(own_labels, _smoothness_edges(blocks, layout, untrained))
 
     features = np.array(rows, float).reshape(-1, len(Features._fields))
-    weights, is_name = _fit_logistic(features, labels), np.isin(Features._fields, NAME_FEATURES)
+    weights, is_name = _fit_logistic(features, labels, pulls), np.isin(Features._fields, NAME_FEATURES)
     while (misread := is_name & (weights > 0)).any():
         features[:, misread] = 0
-        weights, is_name = _fit_logistic(features, labels), is_name & ~misread
+        weights, is_name = _fit_logistic(features, labels, pulls), is_name & ~misread
     return ContentModel(Features(*weights.round(3).tolist()))
 
 
@@ -90,10 +91,27 @@ def main_text(html: str, model: ContentModel) -> str:
     return joined(compress(blocks, best_labelling(gains, _smoothness_edges(blocks, layout, model))))
 
 
-def _fit_logistic(features: np.ndarray, labels: list[bool]) -> np.ndarray:
+def _labels(blocks: list[Block], lines: set[str]) -> list[bool]:
+    labels = []
+    for line in (list(line) for _, line in groupby(blocks, attrgetter("line"))):
+        is_kept_whole = joined(line) in lines
+        labels += [is_kept_whole or block.text in lines for block in line]
+    return labels
+
+
+def _pulls(labels: list[bool], edges: Iterator[tuple[int, int, int]]) -> list[float]:
+    """The log-odds that each block gets from its edges when all other blocks have their right labels."""
+    pulls = [0.0] * len(labels)
+    for one, other, cost in edges:
+        for block, neighbour in ((one, other), (other, one)):
+            pulls[block] += (cost if labels[neighbour] else -cost) / _STEPS_PER_UNIT
+    return pulls
+
+
+def _fit_logistic(features: np.ndarray, labels: list[bool], offsets: list[float]) -> np.ndarray:
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(features @ weights)
+        chances = sigmoid(features @ weights + offsets)
         curvature = (features.T * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
         weights += np.linalg.solve(curvature, features.T @ (labels - chances) - _RIDGE * weights)
     return weights

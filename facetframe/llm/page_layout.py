@@ -43,6 +43,7 @@ class Features(NamedTuple):
     # The block's own text, and the density of the text in its container.
     log_length: float
     link_share: float
+    link_share_in_list: float
     ends_sentence: float
     sounds_like_notice: float
     container_log_length: float
@@ -137,6 +138,7 @@ class PageLayout:
             constant=1,
             log_length=_log_length(len(text)),
             link_share=block.link_share,
+            link_share_in_list=block.link_share * (block.element.tag == "li"),
             ends_sentence=text[-1] in ".!?…。\"”»",
             sounds_like_notice=not is_inside and len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
             container_log_length=_log_length(chars / self._blocks[container]),
