@@ -34,15 +34,11 @@ class Resources(NamedTuple):
     attention: float
 
 
-MOSTLY_TOKENS = Resources(tokens=1, documents=1e-3, attention=1e-6)
-"""Weights for as few sequences as possible: the other dimensions decide between fits that are about equally tight."""
-
-
 def pack_pieces(
     pieces: DataFrame,
     capacity: Resources,
     *,
-    weights: Resources = MOSTLY_TOKENS,
+    weights: Resources = Resources(tokens=1, documents=1, attention=1),
     rule: str = RESIDUAL_NORM,
     pieces_per_group: int = 16_384,
 ) -> DataFrame:
