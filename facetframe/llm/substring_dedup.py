@@ -5,10 +5,10 @@ language models better*, 2022), but no task holds more than a small shard of it:
 
 1. Texts are cut into phrases whose windows share an anchor. Equal windows have equal anchors, so a phrase whose
    anchor is alone in the corpus cannot match anything and is not indexed.
-2. The other phrases form a dictionary, which holds each distinct string once, at its earliest place. Copies
-   therefore cannot crowd a shard. Where many different phrases share an anchor, they are cut again at longer ones.
-3. The dictionary is sharded by anchor. Each shard builds a :class:`RunLengthIndex`, streams its matching statistics
-   and marks the long matches, which leaves the first occurrence of every window.
+2. The other phrases, copies and all, are sharded by anchor. Each shard builds a :class:`RunLengthIndex`, streams its
+   matching statistics and marks the long matches, which leaves the first occurrence of every window.
+3. An anchor with too many phrases for a shard is *crowded*. Only there are equal phrases first reduced to their
+   earliest, and different ones cut again at longer anchors. They are then indexed in the same way.
 4. Every window that is not such a first occurrence is removed.
 
 Hashes only decide where text goes. What is equal is always decided on the bytes.
@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,8 @@ _PLACE_FIELDS = [("doc", pa.int64()), ("variant", pa.int32()), ("start", pa.int3
 _WINDOWS = pa.schema([*_PLACE_FIELDS, ("stop", pa.int32())])
 _ANCHORS = pa.schema([*_WINDOWS, ("anchor", pa.int64())])
 _PHRASES = pa.schema([*_PLACE_FIELDS, ("anchor", pa.int64()), ("data", pa.binary())])
+# Either a range of first occurrences, or a phrase of a crowded anchor that has yet to be indexed.
+_OUTCOMES = pa.unify_schemas([_WINDOWS, _PHRASES])
 _REMOVAL = pa.struct(
     [("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("rest", pa.binary())]
 )
@@ -49,7 +53,6 @@ _REMOVAL = pa.struct(
 _ANCHOR_SHARES = (0.32, 0.8, 0.96, 1.0)
 _LAST_KEY = 2**63 - 1
 _TEXT_BYTES_PER_STEP = 1 << 20
-_PHRASES_PER_STEP = 1 << 13
 _PHRASES_PER_INDEX = 1 << 10
 
 
@@ -74,11 +77,12 @@ def remove_repeats(
     texts = docs.select(*identity, data).toDF(*_TEXT, "data").where(F.length("data") >= min_bytes)
     anchor_lengths = sorted({max(1, round(share * min_bytes)) for share in _ANCHOR_SHARES})
 
-    unmatched = _finished(_unmatched_windows(texts, min_bytes, anchor_lengths[0]))
+    unmatched, crowded = _anchor_census(texts, min_bytes, anchor_lengths[0], crowded_anchor)
     candidates = _with_fresh(texts, unmatched, _TEXT, "fresh").withColumn("start", F.lit(0))
-    dictionary = _balanced_dictionary(candidates, min_bytes, anchor_lengths, crowded_anchor)
-    shards = dictionary.repartition("anchor").sortWithinPartitions("anchor")
-    firsts = _finished(shards.mapInArrow(partial(_first_occurrences, min_bytes), from_arrow_schema(_WINDOWS)))
+    firsts, left_over = _indexed(crowded.join(_phrases(candidates, min_bytes, anchor_lengths[0]), "left"), min_bytes)
+    if crowded.row_count:
+        dictionary = _balanced_dictionary(left_over, min_bytes, anchor_lengths[1:], crowded_anchor)
+        firsts = firsts.union(_indexed(dictionary.withColumn("is_crowded", F.lit(False)), min_bytes)[0])
 
     *names, fresh = (unused_name(docs, stem) for stem in (*_TEXT, "fresh"))
     marked = _with_fresh(docs.withColumns(dict(zip(names, identity))), unmatched.union(firsts), names, fresh)
@@ -99,12 +103,25 @@ def _finished(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def _unmatched_windows(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The ranges of windows whose anchor occurs only once. No text is shuffled to find them."""
+def _anchor_census(texts: DataFrame, window: int, anchor_bytes: int, limit: int) -> tuple[DataFrame, Lookup]:
+    """The ranges of windows whose anchor occurs only once, and the crowded anchors. No text is shuffled for this."""
     anchors = texts.mapInArrow(partial(_list_anchors, window, anchor_bytes), from_arrow_schema(_ANCHORS))
     counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in _WINDOWS.names))
     alone = counted.where(F.col("n") == 1).select(_WINDOWS.names)
-    return alone.repartition(*_TEXT).sortWithinPartitions("doc").mapInArrow(_merge_touching, alone.schema)
+    merged = alone.repartition(*_TEXT).sortWithinPartitions("doc").mapInArrow(_merge_touching, alone.schema)
+    # As parts of one query, both share the shuffle of the anchors.
+    both = _finished(merged.unionByName(counted.where(F.col("n") > limit).drop("n"), allowMissingColumns=True))
+    crowded = both.dropna(subset="anchor").select("anchor", F.lit(True).alias("is_crowded"))
+    return both.where(F.isnull("anchor")).drop("anchor"), Lookup(crowded, ["anchor"])
+
+
+def _indexed(phrases: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The first occurrences in the phrases whose anchor is not crowded, and the other phrases, thinned out."""
+    # The phrases of a crowded anchor stay spread over the tasks as they came.
+    laned = phrases.withColumn("lane", F.when(F.col("is_crowded"), F.spark_partition_id())).drop("is_crowded")
+    shards = laned.repartition("anchor", "lane").sortWithinPartitions(F.isnotnull("lane"), "anchor")
+    outcomes = _finished(shards.mapInArrow(partial(_outcomes, window), from_arrow_schema(_OUTCOMES)))
+    return outcomes.dropna(subset="stop").select(_WINDOWS.names), outcomes.dropna(subset="data").select(_PHRASES.names)
 
 
 def _with_fresh(rows: DataFrame, fresh: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -113,21 +130,24 @@ def _with_fresh(rows: DataFrame, fresh: DataFrame, keys: list[str], name: str) -
     return Lookup(fresh.groupBy(_TEXT).agg(bounds).toDF(*keys, name), keys).join(rows, "left")
 
 
-def _balanced_dictionary(candidates: DataFrame, window: int, anchor_lengths: list[int], limit: int) -> DataFrame:
+def _phrases(candidates: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    return candidates.mapInArrow(partial(_list_phrases, window, anchor_bytes), from_arrow_schema(_PHRASES))
+
+
+def _balanced_dictionary(phrases: DataFrame, window: int, longer_anchors: list[int], limit: int) -> DataFrame:
     """The distinct phrases, at most ``limit`` under any anchor. An anchor as long as the window has only one."""
-    pending, settled = _dictionary(candidates, window, anchor_lengths[0]), []
-    for anchor_bytes in anchor_lengths[1:]:
+    pending, settled = _dictionary(phrases), []
+    for anchor_bytes in longer_anchors:
         crowded = Lookup(pending.groupBy("anchor").count().where(F.col("count") > limit), ["anchor"])
         if not crowded.row_count:
             break
         settled.append(crowded.join(pending, "left_anti"))
         to_split = crowded.join(pending, "left_semi").withColumn("fresh", F.lit(None).cast("array<int>"))
-        pending = _dictionary(to_split, window, anchor_bytes)
+        pending = _dictionary(_phrases(to_split, window, anchor_bytes))
     return reduce(DataFrame.union, settled, pending)
 
 
-def _dictionary(candidates: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    phrases = candidates.mapInArrow(partial(_list_phrases, window, anchor_bytes), from_arrow_schema(_PHRASES))
+def _dictionary(phrases: DataFrame) -> DataFrame:
     earliest = phrases.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return _finished(earliest.select("place.*", "anchor", "data"))
 
@@ -164,11 +184,6 @@ def _in_small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield batch[part]
 
 
-def _rows_of(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
-    for batch in _in_small_batches(batches):
-        yield from zip(*(batch[name].to_pylist() for name in names))
-
-
 def _list_anchors(window: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _in_small_batches(batches):
         cut = [
@@ -191,25 +206,38 @@ def _merge_touching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _list_phrases(window: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases outside each text's fresh windows. Of equal ones that are close by, only the earliest goes on."""
-    earliest: dict[bytes, tuple] = {}
-
-    def flush() -> pa.RecordBatch:
-        rows = pa.record_batch([*map(list, zip(*earliest.values())), list(earliest)], schema=_PHRASES)
-        earliest.clear()
-        return rows
-
-    for doc, variant, offset, text, fresh in _rows_of(batches, *_PLACE, "data", "fresh"):
-        for bounds in _other_windows(fresh, len(text), window):
-            for phrases in cut_phrases(text, *bounds, window, anchor_bytes):
-                for anchor, start, stop in zip(*(column.tolist() for column in phrases)):
-                    data, entry = text[start : stop + window - 1], (doc, variant, offset + start, anchor)
-                    if entry < earliest.setdefault(data, entry):
-                        earliest[data] = entry
-                if len(earliest) >= _PHRASES_PER_STEP:
-                    yield flush()
-    if earliest:
-        yield flush()
+    """The phrases outside each text's fresh windows."""
+    for batch in _in_small_batches(batches):
+        cut, data = [], []
+        for row, (text, fresh) in enumerate(zip(batch["data"].to_pylist(), batch["fresh"].to_pylist())):
+            for bounds in _other_windows(fresh, len(text), window):
+                for anchors, starts, stops in cut_phrases(text, *bounds, window, anchor_bytes):
+                    cut.append((np.full(len(anchors), row), anchors, starts))
+                    data += [text[start : stop + window - 1] for start, stop in zip(starts.tolist(), stops.tolist())]
+        if data:
+            rows, anchors, starts = map(np.concatenate, zip(*cut))
+            docs, variants, offsets = (batch[name].to_numpy()[rows] for name in _PLACE)
+            yield pa.record_batch([docs, variants, offsets + starts, anchors, data], schema=_PHRASES)
+
+
+def _outcomes(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for is_crowded, own in groupby(_by_crowding(batches), itemgetter(0)):
+        phrases = map(itemgetter(1), own)
+        for found in map(_earliest_of_equals, phrases) if is_crowded else _first_occurrences(window, phrases):
+            absent = {column.name: pa.nulls(len(found), column.type) for column in _OUTCOMES}
+            yield pa.record_batch(absent | dict(zip(found.column_names, found.columns)))
+
+
+def _by_crowding(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    """Cut the batches of a task, in which the phrases without a lane come first, where those end."""
+    for batch in batches:
+        count, phrases = batch["lane"].null_count, batch.select(_PHRASES.names)
+        yield from ((own, part) for own, part in ((False, phrases[:count]), (True, phrases[count:])) if len(part))
+
+
+def _earliest_of_equals(phrases: pa.RecordBatch) -> pa.RecordBatch:
+    ordered = phrases.sort_by([(name, "ascending") for name in _PLACE])
+    return ordered.take(np.unique(ordered["data"].dictionary_encode().indices, return_index=True)[1])
 
 
 def _first_occurrences(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,14 @@ def test_splitting_crowded_anchors_changes_nothing(spark):
     assert {row.doc_id: bytes(row.kept_bytes) for row in cleaned.collect()} == dict(enumerate(k for k, _ in expected))
 
 
+def test_the_index_alone_finds_the_repeats_unless_an_anchor_is_crowded(spark, monkeypatch):
+    texts = [prose(1, 60), prose(1, 60), *(f"{prose(n, 20)} {prose(2, 40)} {prose(n + 5, 20)}" for n in (3, 4))]
+    docs = frame(spark, list(enumerate(texts)))
+    assert_rows(remove_repeats(docs).where("size(removed) > 0").select("doc_id"), [(1,), (3,)])
+    monkeypatch.setattr(RunLengthIndex, "repeats", lambda index, length: index.text_ends[:0])
+    assert remove_repeats(docs).where("size(removed) > 0").isEmpty()
+
+
 def test_awkward_rows(spark):
     rows = [(None, "<abcdé>"), (1, "abcdè"), (1, "abcdè"), (2, "ab"), (3, "cd xxxxxx"), (4, None)]
     rows += [(5, "1234+"), (5, "1234-")]
