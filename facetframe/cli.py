@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import CollectionNotFound, InvalidRequest, UpdateFailed
-from facetframe.index.maintenance import merge_recent, update_index
+from facetframe.index.maintenance import index_table, merge_recent, update_index
 from facetframe.jobs.clustering import DEFAULT_BLOCK_DOCS, cluster
 from facetframe.jobs.shards import compact, describe_shards
 from facetframe.jobs.stored_search import search_stored
@@ -88,8 +88,10 @@ def _compact(options: argparse.Namespace) -> None:
 
 
 def _index(options: argparse.Namespace) -> None:
-    index = update_index(StoredTable(build_session(options.local), options.location))
-    print(json.dumps({"indexed_commit": merge_recent(index.table, options.merge_share).of_commit}))
+    store = StoredTable(build_session(options.local), options.location)
+    if not options.only_merge:
+        update_index(store)
+    print(json.dumps({"indexed_commit": merge_recent(index_table(store), options.merge_share).of_commit}))
 
 
 def _cluster(options: argparse.Namespace) -> None:
@@ -155,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     indexing.set_defaults(command=_index)
     indexing.add_argument("location")
     indexing.add_argument("--merge-share", type=float, default=0.1, help="merge recent postings beyond this share")
+    indexing.add_argument("--only-merge", action="store_true", help="for an index that a stream keeps current")
 
     clustering = commands.add_parser("cluster", help="rewrite a stored collection into blocks that ranges can skip")
     clustering.set_defaults(command=_cluster)

@@ -52,11 +52,13 @@ def update_index(store: StoredTable) -> TextIndex:
     """Bring the index to the latest commit of ``store``, building it if need be.
 
     Only the files that the indexed commit and the latest do not share are read, and of their documents only those
-    that differ are indexed.
+    that differ are indexed. An index that a stream keeps is refused, because the stream's changes would be lost.
     """
     table, latest = index_table(store), store.snapshot()
     index = TextIndex(table) if table.exists() else None
-    if index is None or index.of_commit is None or index.main.roles != latest.roles:
+    if index and index.of_commit is None:
+        raise InvalidRequest(f"a stream keeps the text index of {store.path}")
+    if index is None or index.main.roles != latest.roles:
         return build_index(store)
     if index.of_commit == latest.number:
         return index

@@ -35,18 +35,21 @@ def postings_of(collection: Collection, version: Column) -> DataFrame:
     )
     texts = texts.withColumn("places", F.sequence(F.lit(1), F.size("tokens")))
     texts = texts.withColumn("sorted", F.sort_array(F.arrays_zip("tokens", "places")))
-    texts = texts.withColumns({"terms": F.col("sorted.tokens"), "by_term": F.col("sorted.places")})
+
+    def term_at(place: Column) -> Column:
+        return F.try_element_at("sorted", place)["tokens"]
+
     # A run of equal terms ends where the next term differs, or where there is none.
-    ends = F.filter("places", lambda place: ~F.element_at("terms", place).eqNullSafe(F.get("terms", place)))
+    ends = F.filter("places", lambda place: ~term_at(place).eqNullSafe(term_at(place + 1)))
     runs = texts.withColumn("ends", ends).select("*", F.posexplode_outer("ends").alias("run", "end"))
-    start, term = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0)), F.element_at("terms", F.col("end"))
+    start, term = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0)), term_at(F.col("end"))
     # The closing marks sort first, so the first run tells how many of the tokens are no words.
-    length = F.size("terms") - F.get("ends", 0)
+    length = F.size("sorted") - F.get("ends", 0)
     return runs.select(
         term.alias("term"),
         *("field_name", "key", "version"),
         F.when(term == ALL_TEXTS, length).otherwise(F.col("end") - start).alias("frequency"),
-        F.when(term != ALL_TEXTS, F.slice("by_term", start + 1, F.col("end") - start)).alias("positions"),
+        F.when(term != ALL_TEXTS, F.slice("sorted", start + 1, F.col("end") - start)["places"]).alias("positions"),
         length.alias("field_length"),
     )
 

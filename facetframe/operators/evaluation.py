@@ -30,7 +30,7 @@ def ranking_quality(collection: Collection, field: str, queries: DataFrame, rati
     query's three measures are null.
     """
     key = collection.field(collection.key).column.alias("key")
-    texts = collection.spread().docs.select(key, collection.field(field).tokens().alias("tokens"))
+    texts = collection.docs.select(key, collection.field(field).tokens().alias("tokens"))
     words = F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("word")
     asked = checkpoint(queries.select("query_id", words))
     vocabulary = Lookup(asked.select(F.explode(F.array("word", F.lit(ALL_TEXTS))).alias("word")).distinct(), ["word"])

@@ -24,7 +24,7 @@ from facetframe import (
 )
 from facetframe.index.maintenance import build_index, index_table, merge_recent, open_index, update_index
 from facetframe.index.matching import WantedTerms
-from facetframe.index.postings import terms_like
+from facetframe.index.postings import postings_of, terms_like
 from facetframe.index.reader import RECENT, TRIGRAMS, VOCABULARY, TextIndex
 from facetframe.index.searching import search_index
 from facetframe.jobs.stored_search import search_stored
@@ -163,6 +163,13 @@ def test_a_phrase_does_not_cross_the_texts_of_a_list(spark, store):
     assert_same_page(build_index(store), store.open(), RANKED.change(query=query))
 
 
+def test_a_very_long_text_is_indexed_whole(spark):
+    body = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(299_999)), lambda number: F.hex(number % 100_000)), " ")
+    postings = postings_of(Collection(spark.range(1).withColumn("body", body), text_fields=["body"]), F.lit(1))
+    assert postings.count() == 100_001
+    assert_rows(postings.where("term = 'a'").select("positions", "field_length"), [([11, 100_011, 200_011], 300_000)])
+
+
 def test_a_stopped_build_publishes_nothing_and_repeated_keys_are_refused(small):
     with stopped_at_commit(3):
         build_index(small)
@@ -209,3 +216,5 @@ def test_a_stream_keeps_hits_and_scores_equal_to_a_new_index_and_reads_nothing_s
         assert_same_page(TextIndex(table), small.open().with_docs(current), request)
     with pytest.raises(StaleIndex):
         open_index(small)
+    with pytest.raises(InvalidRequest, match="a stream keeps"):
+        update_index(small)
