@@ -3,16 +3,20 @@
 The index is the run-compressed Burrows-Wheeler transform with suffix-array samples at its run ends (Gagie, Navarro
 and Prezza, *Fully functional suffix trees and optimal text searching in BWT-runs bounded space*, 2020). Once built
 it keeps neither the texts nor their suffix array, only a few numbers per run and per text, and two bits per row.
+
+Copies of a text only lengthen runs, so the suffixes are sorted once per distinct text and then stand for as many rows
+as it has copies, as in prefix-free parsing (Boucher et al., 2019).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-from facetframe.llm.arrays import begins_run, eight_bytes_at
+from facetframe.llm.arrays import begins_run, eight_bytes_at, ranges
 
 _TERMINATOR, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _SYMBOL_BITS = 9
@@ -35,28 +39,32 @@ class RunLengthIndex:
     def __init__(self, texts: Sequence[bytes]):
         self.text_lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.text_ends = np.cumsum(self.text_lengths + 1) - 1
-        symbols = np.frombuffer(b"\0".join([*texts, b"\0"]), np.uint8) + np.uint16(_FIRST_BYTE)
-        symbols[self.text_ends], symbols[-1] = _SEPARATOR, _TERMINATOR
-        order, row_of = suffix_array(symbols)
+        copies = _Copies(texts, self.text_ends)
+        symbols = copies.symbols
+        order, block_of = suffix_array(symbols)
+        first_rows = np.cumulative_sum(copies.counts[order], include_initial=True)
 
         transform = symbols[order - 1]
-        starts_run = begins_run(transform)
-        self._run_starts, self._run_marks = np.flatnonzero(starts_run), _RankedBits(starts_run)
-        run_lengths = np.diff(self._run_starts, append=len(symbols))
+        first_blocks = np.flatnonzero(begins_run(transform))
+        self._run_starts, starts_run = first_rows[first_blocks], np.zeros(first_rows[-1], bool)
+        starts_run[self._run_starts] = True
+        self._run_marks, run_lengths = _RankedBits(starts_run), np.diff(self._run_starts, append=len(starts_run))
         # Stepping back one byte moves every run as a whole, to where it comes when the runs are sorted by symbol.
-        by_symbol = np.argsort(transform[self._run_starts], kind="stable")
+        by_symbol = np.argsort(transform[first_blocks], kind="stable")
         moved_starts = np.cumsum(run_lengths[by_symbol]) - run_lengths[by_symbol]
         self._run_targets = _scattered(moved_starts, by_symbol)
 
         # Just above a moved run lies the end of the previous run of its symbol, so that sample is kept with the run.
-        run_ends = order[self._run_starts + run_lengths - 1]
-        self._sampled_ends = _scattered(np.roll(run_ends[by_symbol], 1), by_symbol)
-        heads = order[self._run_starts] - 1
-        room = np.append(np.repeat(self.text_ends, self.text_lengths + 1) - np.arange(len(symbols) - 1), 0)
-        self._sampled_lengths = _common_lengths(symbols, heads, self._sampled_ends - 1, room[heads])
+        run_ends = order[np.append(first_blocks[1:], len(order)) - 1]
+        sampled, heads = _scattered(np.roll(run_ends[by_symbol], 1), by_symbol) - 1, order[first_blocks] - 1
+        self._sampled_ends = copies.in_last_copy(sampled)
+        self._sampled_lengths = _common_lengths(symbols, heads, sampled, copies.room_after(heads))
 
-        self._end_rows = row_of[self.text_ends]
-        self._end_sources = order[self._end_rows - 1]
+        end_blocks = block_of[copies.own_ends]
+        self._end_rows = first_rows[end_blocks] + copies.numbers
+        # The texts' ends fill the rows after the first, which is the terminator's.
+        ends_by_row = _scattered(np.append(self.text_ends, self.text_ends[-1] + 1), np.append(self._end_rows, 0))
+        self._end_sources = ends_by_row[self._end_rows - 1]
 
     @property
     def n_runs(self) -> int:
@@ -77,18 +85,19 @@ class RunLengthIndex:
             runs = self._run_marks.count_through(rows[:unfinished]) - 1
             depths = rows[:unfinished] - self._run_starts[runs]
             lengths = np.where(depths, lengths[:unfinished] + 1, self._sampled_lengths[runs])
-            sources = np.where(depths, sources[:unfinished], self._sampled_ends[runs]) - 1
+            sources = np.where(depths, sources[:unfinished] - 1, self._sampled_ends[runs])
             positions, rows = positions[:unfinished] - 1, self._run_targets[runs] + depths
             yield Matches(positions, rows, sources, lengths)
 
     def repeats(self, length: int) -> np.ndarray:
         """The positions, some more than once, whose next ``length`` bytes also start at a smaller position."""
-        found = [(np.empty(0, np.int64),) * 3]
-        for matches in self.matching_statistics():
+        positions, sources = np.full((2, self.text_ends[-1] + 2), -1, np.int32)
+        for matches in islice(self.matching_statistics(), length - 1, None):
             long = np.flatnonzero(matches.lengths >= length)
-            found.append((matches.rows[long], matches.positions[long], matches.sources[long]))
-        found = np.stack([np.concatenate(column) for column in zip(*found)])
-        rows, positions, sources = found[:, np.argsort(found[0])]
+            rows = matches.rows[long]
+            positions[rows], sources[rows] = matches.positions[long], matches.sources[long]
+        rows = np.flatnonzero(positions >= 0)
+        positions, sources = positions[rows], sources[rows]
         # All occurrences of one string fill consecutive rows, each matching the one above it.
         firsts = np.flatnonzero(begins_run(rows - np.arange(len(rows))))
         earliest = np.minimum.reduceat(np.minimum(positions, sources), firsts)
@@ -119,6 +128,34 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, row_of
 
 
+class _Copies:
+    """The ``symbols`` of the distinct ones among some texts, and per symbol the ``counts`` of its text's copies.
+
+    For each text, ``own_ends`` tells where it ends among those symbols, and ``numbers`` which copy it is, from 0.
+    """
+
+    def __init__(self, texts: Sequence[bytes], text_ends: np.ndarray):
+        known: dict[bytes, int] = {}
+        kinds = np.fromiter((known.setdefault(text, len(known)) for text in texts), np.int64, len(texts))
+        # The terminator counts as one more text, of one symbol.
+        sizes, counts = np.array([*map(len, known), 0]) + 1, np.append(np.bincount(kinds), 1)
+        self._ends, self._kind_at = np.cumsum(sizes) - 1, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.symbols = np.frombuffer(b"\0".join([*known, b"\0"]), np.uint8) + np.uint16(_FIRST_BYTE)
+        self.symbols[self._ends], self.symbols[-1] = _SEPARATOR, _TERMINATOR
+        self.counts, self.own_ends = np.repeat(counts, sizes), self._ends[kinds]
+
+        by_kind = np.argsort(kinds, kind="stable")
+        self.numbers = _scattered(ranges(np.zeros_like(counts), counts)[:-1], by_kind)
+        self._shifts = np.append(text_ends[by_kind], text_ends[-1] + 1)[np.cumsum(counts) - 1] - self._ends
+
+    def in_last_copy(self, places: np.ndarray) -> np.ndarray:
+        """From places among the distinct symbols to positions in the texts."""
+        return places + self._shifts[self._kind_at[places]]
+
+    def room_after(self, places: np.ndarray) -> np.ndarray:
+        return self._ends[self._kind_at[places]] - places % len(self.symbols)
+
+
 class _RankedBits:
     """A bit vector that tells in constant time how many of its bits are set up to a place."""
 

@@ -53,7 +53,8 @@ _REMOVAL = pa.struct(
 _ANCHOR_SHARES = (0.32, 0.8, 0.96, 1.0)
 _LAST_KEY = 2**63 - 1
 _TEXT_BYTES_PER_STEP = 1 << 20
-_PHRASES_PER_INDEX = 1 << 10
+_PHRASES_PER_INDEX = 1 << 11
+_LANES_PER_TASK = 16
 
 
 def remove_repeats(
@@ -117,8 +118,9 @@ def _anchor_census(texts: DataFrame, window: int, anchor_bytes: int, limit: int)
 
 def _indexed(phrases: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """The first occurrences in the phrases whose anchor is not crowded, and the other phrases, thinned out."""
-    # The phrases of a crowded anchor stay spread over the tasks as they came.
-    laned = phrases.withColumn("lane", F.when(F.col("is_crowded"), F.spark_partition_id())).drop("is_crowded")
+    # What a task has of a crowded anchor is spread over several others.
+    lane = F.hash(F.spark_partition_id(), F.pmod(F.hash(*_PLACE), F.lit(_LANES_PER_TASK)))
+    laned = phrases.withColumn("lane", F.when(F.col("is_crowded"), lane)).drop("is_crowded")
     shards = laned.repartition("anchor", "lane").sortWithinPartitions(F.isnotnull("lane"), "anchor")
     outcomes = _finished(shards.mapInArrow(partial(_outcomes, window), from_arrow_schema(_OUTCOMES)))
     return outcomes.dropna(subset="stop").select(_WINDOWS.names), outcomes.dropna(subset="data").select(_PHRASES.names)

@@ -32,8 +32,9 @@ def slow_removal(texts: list[bytes], window: int) -> list[tuple[bytes, int]]:
 
 
 @REPEATABLE
-@given(st.lists(FEW_SYMBOLS, min_size=1, max_size=5), st.integers(1, 14))
-def test_the_index_agrees_with_brute_force(texts, length):
+@given(st.lists(FEW_SYMBOLS, min_size=1, max_size=5), st.integers(1, 14), st.lists(st.integers(0, 9), max_size=4))
+def test_the_index_agrees_with_brute_force(texts, length, copied):
+    texts = [*texts, *(texts[number % len(texts)] for number in copied)]
     index = RunLengthIndex(texts)
     suffixes = [text[start:] for text in texts for start in range(len(text) + 1)] + [b""]
     visited = []
