@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from facetframe.index.matching import IndexedCollection, WantedTerms, gather, ne
 from facetframe.index.max_score import ScoreBounds
 from facetframe.index.reader import TextIndex
 from facetframe.operators.joins import Lookup
+from facetframe.operators.relevance import SCORE
 from facetframe.operators.search import SearchResponse, search
 from facetframe.operators.terms import ALL_TEXTS
 from facetframe.plans.ordering import desc
@@ -29,61 +31,72 @@ def search_index(index: TextIndex, request: SearchRequest, stored: Collection |
     return IndexedResponse(index, request, stored)
 
 
-class IndexedResponse(SearchResponse):
-    """A response whose page, if it is ordered by score, is ranked among its :attr:`contenders` only."""
+class IndexedResponse:
+    """Has the parts of a :class:`~facetframe.operators.search.SearchResponse`, each computed when it is first used.
+
+    A page by score is ranked among its :attr:`contenders` only. The other parts need all hits.
+    """
 
     def __init__(self, index: TextIndex, request: SearchRequest, stored: Collection | None):
         if request.time_allowed is not None:
             raise InvalidRequest("a search through an index has no partial result to give when its time runs out")
-        request = request.change(fields=request.fields or (stored.docs.columns if stored else [index.key]))
-        self.request, self._index = request, index
-        self._stored = stored if stored and _reads_stored_fields(request, stored) else None
-        like = self._stored or self._with_stand_ins(WantedTerms())
-        selection = request.selection(like)
-        self._wanted = WantedTerms.of(selection, like)
-        self._needs_all_docs = request.lists_values_without_hits or not needs_posting(selection, like)
+        self.request = request.change(fields=request.fields or (stored.docs.columns if stored else [index.key]))
+        self._index = index
+        self._stored = stored if stored and _reads_stored_fields(self.request, stored) else None
+
+        # The request is checked against a collection of the right shape that has no documents.
+        nothing = self._stand_ins(WantedTerms(has_phrases=True))
+        self._shape = self._as_collection(self._stored.docs.join(nothing, index.key) if self._stored else nothing)
+        self._checked = search(self._shape, self.request, index.statistics(()))
+        selection = request.selection(self._shape)
+        self._wanted = WantedTerms.of(selection, self._shape)
+        self._needs_all_docs = request.lists_values_without_hits or not needs_posting(selection, self._shape)
         if self._needs_all_docs and not self._stored:
             self._wanted.words.add((index.text_fields[0], ALL_TEXTS))
-        super().__init__(self._with_stand_ins(self._wanted), request)
+
+    def __getattr__(self, part: str) -> Any:
+        if part.startswith("_"):
+            raise AttributeError(part)
+        return getattr(self._among_all, part)
+
+    @cached_property
+    def page(self) -> DataFrame:
+        return (self._among_all if self.contenders is None else self._among(self.contenders)).page
 
     @cached_property
     def contenders(self) -> Lookup | None:
         """The keys that can reach the page, or ``None`` if all hits have to be ranked."""
-        request = self.request
-        if self._sort[0] != desc(self._score) or request.grouping or request.cursor or not request.page_size:
+        request, score = self.request, self._checked.score_name
+        is_by_score = tuple(request.sort[:1]) in ((), (desc(score),))
+        if not is_by_score or request.grouping or request.cursor or not request.page_size:
             return None
-        bounds = ScoreBounds(self._index, self._collection, request.query, request.field_weights)
+        bounds = ScoreBounds(self._index, self._shape, request.query, request.field_weights)
         depth = request.offset + request.page_size
-        return bounds.contenders(depth, lambda keys: self._among(keys).hits.docs.select(self._score))
+        return bounds.contenders(depth, lambda keys: self._among(keys).hits.docs.select(score))
 
     @cached_property
-    def page(self) -> DataFrame:
-        return super().page if self.contenders is None else self._among(self.contenders).page
-
-    @cached_property
-    def _statistics(self) -> DataFrame:
-        return self._index.statistics(WantedTerms.of(self.request.query, self._collection).words)
-
-    def _hits_in(self, collection: Collection, statistics: DataFrame | None) -> Collection:
-        return super()._hits_in(collection, self._statistics if self.is_scored else None)
-
-    def _among(self, keys: Lookup) -> SearchResponse:
-        page_only = self.request.change(facets=(), pivots=(), stats=(), stats_by=())
-        return search(self._with_stand_ins(self._wanted, keys), page_only, self._statistics)
-
-    def _with_stand_ins(self, wanted: WantedTerms, keys: Lookup | None = None) -> IndexedCollection:
-        index, postings = self._index, self._index.postings(wanted)
+    def _among_all(self) -> SearchResponse:
+        return self._among(None)
+
+    def _among(self, keys: Lookup | None) -> SearchResponse:
+        docs = self._stand_ins(self._wanted, keys)
+        if self._stored:
+            found, stored = Lookup(docs, [self._index.key]), self._stored.docs
+            if self._needs_all_docs and keys is None:
+                docs = found.screened_join(stored, "left")
+            else:
+                docs = found.screened_join(found.narrowed(stored), "inner")
+        scored_words = WantedTerms.of(self.request.query, self._shape).words if self._checked.is_scored else ()
+        return search(self._as_collection(docs), self.request, self._index.statistics(scored_words))
+
+    def _stand_ins(self, wanted: WantedTerms, keys: Lookup | None = None) -> DataFrame:
+        postings = self._index.postings(wanted)
         if keys:
             postings = keys.screened_join(keys.narrowed(postings), "left_semi")
-        docs = gather(postings, index.text_fields, wanted.has_phrases).withColumnRenamed("key", index.key)
-        if self._stored and keys:
-            stand_ins = Lookup(docs, [index.key])
-            docs = stand_ins.screened_join(stand_ins.narrowed(self._stored.docs), "inner")
-        elif self._stored:
-            # This join stays lazy, because a ranked page never runs it. Keys are unique, so it has no skew, and Spark
-            # broadcasts the stand-ins only after it has measured them.
-            docs = self._stored.docs.join(docs, index.key, "left" if self._needs_all_docs else "inner")
-        return IndexedCollection(docs, **index.main.roles)
+        return gather(postings, self._index.text_fields, wanted.has_phrases).withColumnRenamed("key", self._index.key)
+
+    def _as_collection(self, docs: DataFrame) -> IndexedCollection:
+        return IndexedCollection(docs, **self._index.main.roles)
 
 
 def _reads_stored_fields(request: SearchRequest, stored: Collection) -> bool:
@@ -91,6 +104,6 @@ def _reads_stored_fields(request: SearchRequest, stored: Collection) -> bool:
     sorts = chain(request.sort, grouping.sort if grouping else ())
     named = {*request.fields, *request.facets, *chain(*request.pivots), *request.stats, *request.stats_by}
     named |= {term.field for term in sorts} | {target.name for target in selection.fields(stored) if not target.is_text}
-    known = {stored.key, "_score"} | ({"score"} - set(stored.docs.columns))
+    known = {stored.key} | ({SCORE} - set(map(str.lower, stored.docs.columns)))
     is_free_form = any(isinstance(test, Sql) for test in selection.tests())
     return is_free_form or grouping is not None or not named <= known

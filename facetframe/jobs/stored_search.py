@@ -5,7 +5,7 @@ from __future__ import annotations
 from facetframe.collection import Collection
 from facetframe.index.maintenance import index_table
 from facetframe.index.reader import TextIndex
-from facetframe.index.searching import search_index
+from facetframe.index.searching import IndexedResponse, search_index
 from facetframe.jobs.clustering import open_blocks
 from facetframe.jobs.filter_bitmaps import StoredFilter
 from facetframe.jobs.word_statistics import current_statistics
@@ -16,7 +16,9 @@ from facetframe.plans.request import SearchRequest
 from facetframe.sources.store import FILE, ROW, Snapshot, StoredTable
 
 
-def search_stored(store: StoredTable, request: SearchRequest, *, keep_statistics: bool = True) -> SearchResponse:
+def search_stored(
+    store: StoredTable, request: SearchRequest, *, keep_statistics: bool = True
+) -> SearchResponse | IndexedResponse:
     """Search the latest commit. The response is that of :func:`~facetframe.operators.search.search`, for less work:
 
     - Blocks that cannot match are not read, if the collection has been clustered.

@@ -41,15 +41,16 @@ class SearchResponse:
     time ran out; all parts then describe the hits found until then, and without stored statistics the rarity of
     words is judged from those hits alone.
 
-    Relevance goes by the name ``score``. In a collection that has a field of that name it is ``_score``.
+    Relevance goes by the ``score_name`` ``score``, or ``_score`` in a collection that has a field of that name. It is
+    computed only if the request lists it or sorts by it, which ``is_scored`` tells.
     """
 
     def __init__(self, collection: Collection, request: SearchRequest, statistics: DataFrame | None = None):
         self.request = request
         self.complete = True
         self._collection = collection
-        self._score = f"_{SCORE}" if SCORE in map(str.lower, collection.docs.columns) else SCORE
-        self._sort = tuple(request.sort) or (desc(self._score),)
+        self.score_name = f"_{SCORE}" if SCORE in map(str.lower, collection.docs.columns) else SCORE
+        self._sort = tuple(request.sort) or (desc(self.score_name),)
         self._page_fields = list(request.fields or collection.docs.columns)
         self._summary_fields = [*request.facets, *chain(*request.pivots), *request.stats, *request.stats_by]
         self._ranking_fields = [term.field for term in self._sort]
@@ -59,7 +60,7 @@ class SearchResponse:
         self._named = [*self._page_fields, *self._summary_fields, *self._ranking_fields]
         if request.grouping:
             ranking.require_unused(self._named, "group_size", "group_pos", "pos_in_group")
-        self.is_scored = self._score in self._named
+        self.is_scored = self.score_name in self._named
         self.hits = self._hits_in(collection, statistics)
         self._order = Order(self.hits, self._sort)
         if request.time_allowed is not None:
@@ -69,7 +70,7 @@ class SearchResponse:
     def info(self) -> DataFrame:
         """One row: ``num_found``, ``page_start``, ``max_score`` (null if nothing is scored) and ``num_groups``."""
         docs, grouped = self._shared_hits.docs, self.request.grouping
-        size, best = F.count("*"), F.max(self._score) if self.is_scored else F.lit(None).cast("double")
+        size, best = F.count("*"), F.max(self.score_name) if self.is_scored else F.lit(None).cast("double")
         if grouped and grouped.count:
             groups = docs.groupBy(self.hits.field(grouped.field).column).agg(size.alias("_size"), best.alias("_best"))
             totals = groups.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.max("_best"), size)
@@ -139,7 +140,7 @@ class SearchResponse:
         if not self.is_scored:
             return collection.where(request.selection(collection)).keeping(self._named)
         filters = [request.restrictions(collection)]
-        hits = scored_hits(collection, request.query, filters, request.field_weights, statistics, self._score)
+        hits = scored_hits(collection, request.query, filters, request.field_weights, statistics, self.score_name)
         return hits.keeping(self._named)
 
     def _hits_in_time(self, statistics: DataFrame | None) -> tuple[Collection, bool]:

@@ -135,10 +135,8 @@ def matching_any(delete_queries: Sequence[Query]) -> Query:
 
 def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     """The row with the highest ``version`` for each key. Rows are reduced before the shuffle."""
-    others = F.struct(*(quoted(name) for name in rows.columns if name != key))
     # Inside a struct a null version is the lowest one instead of being skipped.
-    latest = rows.groupBy(key).agg(F.max_by(others, F.struct(version)).alias("_latest"))
-    return latest.select(*(quoted(name) if name == key else quoted("_latest", name) for name in rows.columns))
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(version)).alias("_latest")).select("_latest.*")
 
 
 def with_fields_of(other: DataFrame, docs: DataFrame) -> DataFrame:

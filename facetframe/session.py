@@ -23,7 +23,14 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
-# The streams remember every row number that they have seen, which outgrows the default store's memory.
+# On a local disk, Spark's default way of renaming a stream's progress files starts several processes each time.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# The streams remember every key or row number that they have seen, which outgrows the default store's memory.
 _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +43,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     builder = SparkSession.builder.appName("facetframe").config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config(map=_LOCAL_SETTINGS)
     else:
         builder = builder.config(map=_CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -30,7 +30,7 @@ def follow_facet_counts(
 
     For each key the change with the highest ``seq`` decides, and markers are ignored. The collection is counted once,
     and the first batch puts each document's facet values into Spark's keyed state. From then on a batch looks up only
-    its own keys, and appends by how much it changes each count.
+    its own keys, and appends by how much it changes each count. Only changed keys ever reach Python.
     """
     if not initial.unique_key:
         raise InvalidRequest("facet counts can only follow a collection that has one document per key")
@@ -48,8 +48,10 @@ def follow_facet_counts(
             append_batch(counts, _differences(transitions, fields), _summed, **{LAST_BATCH: batch_id})
 
     changes = initial.with_docs(changelog.changes(log, initial.key))
-    versions = seed.as_stream().union(_versions(changes, fields, F.col("seq"), F.col("op") == changelog.ADD))
-    by_key = versions.mapInPandas(_latest_in_batches, versions.schema).groupBy("key")
+    changes = _versions(changes, fields, F.col("seq"), F.col("op") == changelog.ADD)
+    # The join's state holds the initial values, and hands each over with its key's first change.
+    handed_over = _keyed(changes).select("key").dropDuplicates().join(_keyed(seed.as_stream()), "key")
+    by_key = changes.mapInPandas(_latest_in_batches, changes.schema).union(handed_over).groupBy("key")
     shapes = "old string, new string", "seq bigint, held string"
     return start(by_key.applyInPandasWithState(_transition, *shapes, "append", "NoTimeout"), publish, counts.path, pace)
 
@@ -66,6 +68,11 @@ def _versions(docs: Collection, fields: Sequence[str], seq: Column, is_present:
     return docs.docs.select(key, seq.cast("bigint"), held).toDF("key", "seq", "held").dropna()
 
 
+def _keyed(versions: DataFrame) -> DataFrame:
+    """Declare the key never null. Left to inference, the state's schema would depend on which input a batch has."""
+    return versions.withColumn("key", F.coalesce("key", F.lit("")))
+
+
 def _latest_in_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Reduce each key before the shuffle, so that a very busy one floods no task."""
     for rows in batches:
