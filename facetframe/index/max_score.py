@@ -62,7 +62,8 @@ class ScoreBounds:
         ``scores_of`` gives, as a table of one column, the exact scores of the hits among some keys.
         """
         tried, best_first = depth * _TRIED_PER_PLACE, sorted(self.bounds, key=self.bounds.get, reverse=True)
-        if not 0 < tried <= min(SHALLOW_PAGE_DEPTH, sum(map(self._most_holders, best_first))):
+        # With a single word or phrase, finding its best holders is all the work that there is.
+        if len(best_first) < 2 or not 0 < tried <= min(SHALLOW_PAGE_DEPTH, sum(map(self._most_holders, best_first))):
             return None
         # Only a single word is sure to have its holders.
         holders = accumulate(self._most_holders(phrase) * (len(phrase[1]) == 1) for phrase in best_first)
