@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection, quoted
 from facetframe.errors import InvalidRequest
-from facetframe.functions.values import combine
+from facetframe.functions.values import combine, holds
 from facetframe.operators.z_order import with_z_values
 from facetframe.plans.predicates import AllOf, AnyOf, Between, Match, Query
 from facetframe.sources.store import FILE, Snapshot, StoredTable, files_of
@@ -57,7 +57,10 @@ def open_blocks(
     spans = blocks.snapshot(snapshot.notes[BLOCKS])
     clustered = snapshot.only_folders(set(spans.notes["covered"]))
     newer = store.open(snapshot.without(clustered), located=located)
-    possible = clustered.holding(files_of(blocks.read(spans).where(_may_match(query, newer, spans.notes["fields"]))))
+    bounds, may_match = blocks.read(spans), holds(_may_match(query, newer, spans.notes["fields"]))
+    if bounds.where(~may_match).isEmpty():
+        return store.open(snapshot, located=located)
+    possible = clustered.holding(files_of(bounds.where(may_match)))
     return newer.with_docs(store.read(snapshot, possible, located=located).unionByName(newer.docs))
 
 

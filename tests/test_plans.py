@@ -81,9 +81,10 @@ def test_a_page_needs_no_full_sort(plan, name):
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
 
 
-def test_a_table_of_one_row_group_is_tokenized_on_all_cores(spark, sample_dir):
+def test_a_table_of_one_row_group_is_dealt_out_for_its_vocabulary_but_not_for_scoring(spark, sample_dir):
     larger_dir, query = str(Path(sample_dir).with_name("sf0.1")), ready_made()["rank_relevance"]
-    assert plan_of(query(spark, larger_dir)).count("RoundRobinPartitioning") == 1
+    assert plan_of(ready_made()["term_statistics"](spark, larger_dir)).count("RoundRobinPartitioning") == 1
+    assert "RoundRobinPartitioning" not in plan_of(query(spark, larger_dir))
     assert_matches_sql(query(spark, larger_dir), RANK_RELEVANCE_SQL, larger_dir)
 
 
