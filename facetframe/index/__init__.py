@@ -2,7 +2,7 @@
 
 The index is a few ordinary Parquet tables that Spark jobs write and join:
 
-- :mod:`~facetframe.index.postings` derives them from a collection.
+- :mod:`~facetframe.index.postings` derives them from a collection, helped by :mod:`~facetframe.index.inversion`.
 - :mod:`~facetframe.index.maintenance` stores them for a commit and keeps them current.
 - :mod:`~facetframe.index.reader` fetches the postings and figures of a query's terms.
 - :mod:`~facetframe.index.matching` puts postings in the place of texts, so that every query runs unchanged.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest, StaleIndex
-from facetframe.index.postings import TERM_ORDER, postings_of, trigrams_of, vocabulary_of
+from facetframe.index.postings import TERM_ORDER, postings_of, sorted_postings_of, trigrams_of, vocabulary_of
 from facetframe.index.reader import GENERATION, MERGED_THROUGH, OF_COMMIT, RECENT, TRIGRAMS, VOCABULARY, TextIndex
 from facetframe.operators.joins import Lookup
 from facetframe.operators.terms import ALL_TEXTS
@@ -22,7 +22,9 @@ from facetframe.sources.store import Snapshot, StoredTable
 from facetframe.streaming.sink import append_batch
 
 FILE_BYTES = 32 << 20
-"""A main file takes the postings of about this many bytes of input."""
+"""A merged file takes about this many bytes of stored postings."""
+FILE_POSTINGS = 1_000_000
+"""A main file, which one task sorts, takes up to about this many postings, however well the texts are compressed."""
 
 
 def index_table(store: StoredTable) -> StoredTable:
@@ -37,7 +39,7 @@ def build_index(store: StoredTable) -> TextIndex:
     texts = collection.keeping([*collection.text_fields, *{collection.version_field} & set(collection.docs.columns)])
     notes = {OF_COMMIT: snapshot.number, MERGED_THROUGH: table.beside(RECENT).snapshot().number}
     blank = replace(table.blank(collection), notes=notes)
-    return _publish(table, postings_of(texts.spread(), texts.version()), blank, store.size(snapshot))
+    return _publish(table, sorted_postings_of(texts, texts.version(), FILE_POSTINGS), blank)
 
 
 def open_index(store: StoredTable, snapshot: Snapshot | None = None) -> TextIndex:
@@ -96,13 +98,15 @@ def merge_recent(table: StoredTable, share: float = 0.0) -> TextIndex:
     if recent_bytes <= share * main_bytes:
         return index
     blank = replace(index.main.emptied(), notes={OF_COMMIT: index.of_commit, MERGED_THROUGH: index.recent.number})
-    return _publish(table, index.postings(), blank, main_bytes + recent_bytes)
+    file_count = max((main_bytes + recent_bytes) // FILE_BYTES, table.spark.sparkContext.defaultParallelism)
+    # With the key in it, a range can end inside a frequent term.
+    ranges = index.postings().repartitionByRange(file_count, *TERM_ORDER, "key")
+    return _publish(table, ranges.sortWithinPartitions(*TERM_ORDER), blank)
 
 
-def _publish(table: StoredTable, postings: DataFrame, blank: Snapshot, input_bytes: int) -> TextIndex:
+def _publish(table: StoredTable, sorted_postings: DataFrame, blank: Snapshot) -> TextIndex:
     """The last commit names the states of the other two tables, so all three appear together."""
-    file_count = max(input_bytes // FILE_BYTES, table.spark.sparkContext.defaultParallelism)
-    staged = table.stage(postings.repartitionByRange(file_count, *TERM_ORDER).sortWithinPartitions(*TERM_ORDER), blank)
+    staged = table.stage(sorted_postings, blank)
     vocabulary = table.beside(VOCABULARY).replace(vocabulary_of(table.read(staged, located=True)))
     trigrams = table.beside(TRIGRAMS).replace(trigrams_of(table.beside(VOCABULARY).read(vocabulary)))
     table.commit(staged, **{VOCABULARY: vocabulary.number, TRIGRAMS: trigrams.number})

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from facetframe.collection import Collection
 from facetframe.fields import Field
+from facetframe.functions.shipping import ship_with_tasks
 from facetframe.functions.text import is_like, tokens
+from facetframe.index.inversion import LANES, Bound, invert
 from facetframe.operators.terms import ALL_TEXTS
 from facetframe.sources.store import FILE
 
-TERM_ORDER = ("term", "field_name", "key")
-"""How postings are sorted. With the key in it, a range partition can end inside a frequent term."""
+TERM_ORDER = ("term", "field_name")
+"""How postings are sorted."""
 
 _GRAM = 3
+_PROBES_PER_FILE = 100
+_MOST_PROBES = 1_000_000
+# A guess that only sizes the sample. The number of postings is taken from the sample itself.
+_TEXT_BYTES_PER_POSTING = 8
 
 
 def postings_of(collection: Collection, version: Column) -> DataFrame:
@@ -24,34 +34,21 @@ def postings_of(collection: Collection, version: Column) -> DataFrame:
 
     Positions count from 1. Every text, even a null one, also gets a row for the term ``ALL_TEXTS``, so those rows list
     the documents. Between the texts of a list one position stays free, which no phrase can cross. A text's tokens are
-    grouped inside its own row, so nothing is shuffled.
+    grouped in the task that reads it, so nothing is shuffled.
     """
-    names = list(collection.text_fields)
-    by_name = [part for name in names for part in (F.lit(name), _closed_tokens(collection.field(name)))]
-    texts = collection.docs.select(
-        collection.field(collection.key).column.alias("key"),
-        version.alias("version"),
-        F.stack(F.lit(len(names)), *by_name).alias("field_name", "tokens"),
-    )
-    texts = texts.withColumn("places", F.sequence(F.lit(1), F.size("tokens")))
-    texts = texts.withColumn("sorted", F.sort_array(F.arrays_zip("tokens", "places")))
-
-    def term_at(place: Column) -> Column:
-        return F.try_element_at("sorted", place)["tokens"]
-
-    # A run of equal terms ends where the next term differs, or where there is none.
-    ends = F.filter("places", lambda place: ~term_at(place).eqNullSafe(term_at(place + 1)))
-    runs = texts.withColumn("ends", ends).select("*", F.posexplode_outer("ends").alias("run", "end"))
-    start, term = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0)), term_at(F.col("end"))
-    # The closing marks sort first, so the first run tells how many of the tokens are no words.
-    length = F.size("sorted") - F.get("ends", 0)
-    return runs.select(
-        term.alias("term"),
-        *("field_name", "key", "version"),
-        F.when(term == ALL_TEXTS, length).otherwise(F.col("end") - start).alias("frequency"),
-        F.when(term != ALL_TEXTS, F.slice("sorted", start + 1, F.col("end") - start)["places"]).alias("positions"),
-        length.alias("field_length"),
-    )
+    return _posting_lists(collection, version).select(*TERM_ORDER, F.inline("postings"))
+
+
+def sorted_postings_of(collection: Collection, version: Column, file_postings: int) -> DataFrame:
+    """:func:`postings_of`, in ``TERM_ORDER`` across partitions of up to about ``file_postings`` rows.
+
+    Postings are shuffled and sorted as lists, one for each term of a batch of texts. The ranges come from a sample of
+    the texts, because ``repartitionByRange`` would tokenize all of them twice and take lists of any length for equal.
+    A range can end inside a frequent term, which is then split by a hash of the key, its *lane*.
+    """
+    bounds = _file_bounds(collection, file_postings)
+    lists = _posting_lists(collection.spread(), version, bounds).repartitionById(len(bounds) + 1, "file")
+    return lists.sortWithinPartitions(*TERM_ORDER).select(*TERM_ORDER, F.inline("postings"))
 
 
 def term_figures(postings: DataFrame, *also_by: str) -> DataFrame:
@@ -90,6 +87,38 @@ def terms_like(pattern: str, trigrams: DataFrame, vocabulary: DataFrame) -> Data
     return shared.where((F.col("count") == len(grams)) & fits).select("term")
 
 
+def _posting_lists(collection: Collection, version: Column, bounds: Sequence[Bound] = ()) -> DataFrame:
+    names, key = list(collection.text_fields), collection.field(collection.key).column
+    texts = [_closed_tokens(collection.field(name)).alias(f"tokens{number}") for number, name in enumerate(names)]
+    docs = collection.docs.select(key.alias("key"), version.alias("version"), _lane(key).alias("lane"), *texts)
+    owner = [T.StructField(name, docs.schema[name].dataType) for name in ("key", "version")]
+    posting = T.StructType([*owner, *T.StructType.fromDDL("frequency int, positions array<int>, field_length int")])
+    schema = T.StructType.fromDDL("term string, field_name string, file int").add("postings", T.ArrayType(posting))
+    ship_with_tasks(invert)
+    return docs.mapInArrow(partial(invert, names=names, mark=ALL_TEXTS, bounds=bounds), schema)
+
+
+def _file_bounds(collection: Collection, file_postings: int) -> list[Bound]:
+    """Where each file but the first begins, with one for each core at least. The sample steers only the layout."""
+    docs, cores = collection.docs, collection.docs.sparkSession.sparkContext.defaultParallelism
+    texts = [collection.field(name).column for name in collection.text_fields]
+    guess = len(texts) + F.octet_length(F.concat_ws(" ", *texts)) / _TEXT_BYTES_PER_POSTING
+    total = docs.agg(F.sum(guess)).first()[0] or 0
+    stride = max(min(total / cores, file_postings) / _PROBES_PER_FILE, total / _MOST_PROBES, 1.0)
+
+    # A long text is drawn more often and each of its postings less often, so every probe stands for ``stride``.
+    chance = F.least(guess / stride, F.lit(1.0))
+    drawn = postings_of(collection.with_docs(docs.where(F.rand(0) < chance)), chance)
+    drawn = drawn.withColumnRenamed("version", "chance").where(F.rand(1) * F.col("chance") * stride < 1)
+    probes = sorted(map(tuple, drawn.select(F.concat_ws(" ", *TERM_ORDER), _lane(F.col("key"))).collect()))
+    count = min(max(math.ceil(len(probes) * stride / file_postings), cores), len(probes))
+    return [probes[len(probes) * number // count] for number in range(1, count)]
+
+
+def _lane(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(LANES))
+
+
 def _closed_tokens(field: Field) -> Column:
     """The tokens of a text, or of each text of a list, followed by ``ALL_TEXTS`` as a closing mark."""
     if not field.is_list:

@@ -1,5 +1,6 @@
 """The text index gives the hits, scores and order of reading every text, and reads far less."""
 
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -33,6 +34,7 @@ from facetframe.queries.tables import stored_messages
 from facetframe.sources.store import files_of
 from facetframe.streaming.runner import Pace
 from facetframe.streaming.text_index import follow_text_changes
+from tests.brute_force import tokens
 from tests.compare import assert_rows, plan_of, shuffled_rows
 from tests.faults import stopped_at_commit, unreadable
 
@@ -126,6 +128,22 @@ def test_a_frequent_word_is_split_over_files(spark, store):
     assert len(build_index(store).postings(WantedTerms({("body", "same")})).inputFiles()) >= 2
 
 
+def test_a_build_shuffles_lists_of_postings_once_and_loses_none(spark, store, monkeypatch):
+    bodies = {key: f"Fan réseau 障害 fan w{key % 7} \U00020000" for key in range(2_000)} | {-1: None, -2: " -- "}
+    store.create(Collection(spark.createDataFrame(bodies.items(), "id int, body string"), text_fields=["body"]))
+    stage, staged, places = StoredTable.stage, [], defaultdict(list)
+    monkeypatch.setattr(StoredTable, "stage", lambda table, rows, onto: staged.append(rows) or stage(table, rows, onto))
+    for key, body in bodies.items():
+        for place, term in enumerate(tokens(body), 1):
+            places[term, key].append(place)
+
+    listing = build_index(store).listing().select("term", "id", "positions", "frequency", "field_length")
+
+    assert_rows(listing, [(*word, own, len(own), 6) for word, own in places.items()])
+    (shuffled,) = shuffled_rows(staged[0])
+    assert shuffled < len(places) / 50 and "rangepartitioning" not in plan_of(staged[0])
+
+
 @pytest.mark.parametrize(("rows", "start", "weights"), [(100, None, None), (5, 10, {"title": 3, "body": 0.5})])
 def test_pruning_scores_fewer_documents_for_the_same_page(sample, rows, start, weights):
     query = default_field().any_of(["overheat", "battery", "power supply", "link", "the"])
