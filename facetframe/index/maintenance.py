@@ -6,6 +6,7 @@ The main postings are written only by :func:`build_index` and :func:`merge_recen
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,6 @@ from facetframe.operators.updates import require_key
 from facetframe.sources.store import Snapshot, StoredTable
 from facetframe.streaming.sink import append_batch
 
-FILE_BYTES = 32 << 20
-"""A merged file takes about this many bytes of stored postings."""
 FILE_POSTINGS = 1_000_000
 """A main file, which one task sorts, takes up to about this many postings, however well the texts are compressed."""
 
@@ -98,7 +97,8 @@ def merge_recent(table: StoredTable, share: float = 0.0) -> TextIndex:
     if recent_bytes <= share * main_bytes:
         return index
     blank = replace(index.main.emptied(), notes={OF_COMMIT: index.of_commit, MERGED_THROUGH: index.recent.number})
-    file_count = max((main_bytes + recent_bytes) // FILE_BYTES, table.spark.sparkContext.defaultParallelism)
+    stored = table.read(index.main).count() + table.beside(RECENT).read(index.recent).count()
+    file_count = max(math.ceil(stored / FILE_POSTINGS), table.spark.sparkContext.defaultParallelism)
     # With the key in it, a range can end inside a frequent term.
     ranges = index.postings().repartitionByRange(file_count, *TERM_ORDER, "key")
     return _publish(table, ranges.sortWithinPartitions(*TERM_ORDER), blank)

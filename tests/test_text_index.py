@@ -31,7 +31,7 @@ from facetframe.index.searching import search_index
 from facetframe.jobs.stored_search import search_stored
 from facetframe.jobs.updates import commit_update
 from facetframe.queries.tables import stored_messages
-from facetframe.sources.store import files_of
+from facetframe.sources.store import FILE, files_of
 from facetframe.streaming.runner import Pace
 from facetframe.streaming.text_index import follow_text_changes
 from tests.brute_force import tokens
@@ -144,6 +144,20 @@ def test_a_build_shuffles_lists_of_postings_once_and_loses_none(spark, store, mo
     assert shuffled < len(places) / 50 and "rangepartitioning" not in plan_of(staged[0])
 
 
+def test_built_and_merged_files_hold_a_bounded_number_of_postings(spark, store, monkeypatch):
+    monkeypatch.setattr("facetframe.index.maintenance.FILE_POSTINGS", 2_000)
+    long_text = " ".join(f"z{number}" for number in range(10_000))
+    rows = [(key, 1, long_text if key < 2 else "always the same words") for key in range(4_000)]
+    store.create(Collection(spark.createDataFrame(rows, DOCS), text_fields=["body"]))
+    built = build_index(store)
+    commit_update(store, Update(spark.createDataFrame([(7, 2, "four quite other words")], DOCS)))
+    merged = merge_recent(update_index(store).table)
+
+    for index in (built, merged):
+        sizes = [size for _, size in index.table.read(index.main, located=True).groupBy(FILE).count().collect()]
+        assert sum(sizes) == 2 * 10_001 + 3_998 * 5 and max(sizes) < 3_500
+
+
 @pytest.mark.parametrize(("rows", "start", "weights"), [(100, None, None), (5, 10, {"title": 3, "body": 0.5})])
 def test_pruning_scores_fewer_documents_for_the_same_page(sample, rows, start, weights):
     query = default_field().any_of(["overheat", "battery", "power supply", "link", "the"])
