@@ -158,6 +158,13 @@ def test_built_and_merged_files_hold_a_bounded_number_of_postings(spark, store,
         assert sum(sizes) == 2 * 10_001 + 3_998 * 5 and max(sizes) < 3_500
 
 
+def test_an_index_built_on_demand_splits_a_frequent_word_and_gives_the_same_page(small, monkeypatch):
+    monkeypatch.setattr("facetframe.index.maintenance.FILE_POSTINGS", 50)
+    index, query = update_index(small), parse_query('((fan OR "fan w7x") AND -*5x)', small.open())
+    assert len(index.postings(WantedTerms({("body", "fan")})).inputFiles()) >= 5
+    assert_same_page(index, small.open(), RANKED.change(query=query, rows=20))
+
+
 @pytest.mark.parametrize(("rows", "start", "weights"), [(100, None, None), (5, 10, {"title": 3, "body": 0.5})])
 def test_pruning_scores_fewer_documents_for_the_same_page(sample, rows, start, weights):
     query = default_field().any_of(["overheat", "battery", "power supply", "link", "the"])
