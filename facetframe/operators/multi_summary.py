@@ -6,6 +6,7 @@ aggregations as data, so the work does not multiply with the number of searches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -19,14 +20,14 @@ from pyspark.sql import types as T
 from facetframe.collection import Collection, quoted
 from facetframe.operators import pivots
 from facetframe.operators.facets import field_values
-from facetframe.operators.joins import Lookup
+from facetframe.operators.joins import ROWS_PER_TASK, Lookup, setting
 from facetframe.operators.multi_search import SEARCH, per_search, shared_order, with_searches
 from facetframe.operators.ranking import top_to_depths
 from facetframe.operators.stats import stats_table, summarise
 from facetframe.plans.ordering import Sort
 from facetframe.plans.predicates import Query
 from facetframe.plans.request import FacetOptions
-from facetframe.scratch import checkpoint
+from facetframe.scratch import checkpoint, checkpoint_measured
 from facetframe.sources.schemas import conformed
 from facetframe.sources.summaries import FACET, GROUP, PIVOT, STATS
 
@@ -88,7 +89,11 @@ class Summaries:
         tested = with_searches(collection, [request.selection for request in self._requests])
         values = F.array(*map(self._needed_values, self._slots)).cast("array<array<string>>")
         valued = tested.with_docs(tested.docs.withColumn("_values", values))
-        narrow = checkpoint(valued.keeping([SEARCH, "_values", *self._stats_fields, *sort_fields]).docs)
+        narrow = valued.keeping([SEARCH, "_values", *self._stats_fields, *sort_fields]).docs
+        grouping = F.lit([search for search, request in enumerate(self._requests) if request.group_field])
+        grouped = F.size(F.array_intersect(SEARCH, grouping.cast("array<int>")))
+        narrow, (self._grouped_count,) = checkpoint_measured(narrow, F.coalesce(F.sum(grouped), F.lit(0)))
+        self._scan_tasks = narrow.rdd.getNumPartitions()
         self._hits = narrow.withColumn(SEARCH, F.explode(SEARCH))
 
     def table(self) -> DataFrame:
@@ -103,7 +108,7 @@ class Summaries:
         listed = self._option(lambda request: request.fields or collection.docs.columns, "array<string>")
         fields = [F.when(F.array_contains(listed, name), quoted(name)).alias(name) for name in collection.docs.columns]
         kept = Lookup(self._kept().select(collection.key, SEARCH, "_group", "_pos"), [collection.key])
-        return kept.join(collection.docs).select(
+        return kept.screened_join(collection.docs, "inner").select(
             per_search(self._ids).alias("search_id"),
             F.col("_group").alias("path"),
             F.col("_pos").alias("pos"),
@@ -121,6 +126,11 @@ class Summaries:
         users = [search for search, request in enumerate(self._requests) if name in request.counted_fields]
         return F.when(F.arrays_overlap(SEARCH, F.lit(users)), self._collection.field(name).facet_values())
 
+    def _own_values(self) -> Column:
+        """A hit's values without those that only other searches count, which may be all the words of a text."""
+        own = self._option(lambda request: [self._slots[name] for name in request.counted_fields], "array<int>")
+        return F.transform("_values", lambda values, slot: F.when(F.array_contains(own, slot), values))
+
     def _truncates(self) -> Column:
         return self._option(lambda request: bool(request.truncate and request.group_field), "boolean")
 
@@ -134,7 +144,11 @@ class Summaries:
         """The first hits of every group: those that it keeps, and always the very first."""
         depths = [max(request.group_limit, 1) if request.group_field else 0 for request in self._requests]
         order = shared_order(self._collection, [request.group_sort for request in self._requests])
-        hits = self._grouped_hits().withColumn("_values", F.when(self._truncates(), F.col("_values")))
+        hits = self._grouped_hits().withColumn("_values", F.when(self._truncates(), self._own_values()))
+        # A task sorts all its hits before it cuts the groups down, and one document can be a hit of every search.
+        tasks = math.ceil(self._grouped_count / setting(hits, ROWS_PER_TASK))
+        if tasks > self._scan_tasks:
+            hits = hits.repartition(tasks, self._collection.field(self._collection.key).column)
         return checkpoint(top_to_depths(hits, [SEARCH, "_group"], order, per_search(depths), depths, "_pos"))
 
     def _kept(self) -> DataFrame:

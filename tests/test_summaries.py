@@ -4,16 +4,18 @@ import math
 from collections import Counter, defaultdict
 from statistics import fmean, stdev
 
+import pytest
 from pyspark.sql import functions as F
 
-from facetframe import StoredTable
+from facetframe import Collection, StoredTable, desc, field
 from facetframe.jobs.ingest import QUARANTINE
-from facetframe.operators.multi_summary import Summaries
+from facetframe.operators.multi_summary import Summaries, SummaryRequest
+from facetframe.operators.ranking import top_to_depths
 from facetframe.queries.exchange import read_response_facets
 from facetframe.queries.requests import saved_search_facets
 from facetframe.queries.tables import messages
 from tests.brute_force import TEXTS, sorted_docs, tokens
-from tests.compare import assert_rows, records
+from tests.compare import assert_rows, records, shuffled_rows
 from tests.markup import root_of
 from tests.test_saved_searches import SORTABLE, hits_of
 
@@ -132,6 +134,47 @@ def test_no_searches_have_no_summaries(spark, odd_dir):
     assert summaries.table().collect() == summaries.kept_hits().collect() == []
 
 
+@pytest.fixture
+def ranked(monkeypatch):
+    """The tables that the summaries rank, of which the grouped hits are the first."""
+    tables = []
+    monkeypatch.setattr(
+        "facetframe.operators.multi_summary.top_to_depths",
+        lambda rows, *options: tables.append(rows) or top_to_depths(rows, *options),
+    )
+    return tables
+
+
+def test_hits_are_ranked_without_the_words_that_only_other_searches_count(spark, ranked):
+    docs = spark.range(6).withColumns({"kind": F.col("id") % 2, "tag": F.lit("red"), "body": F.lit("fan")})
+    heads = SummaryRequest(field("id").at_least(0), facets=["tag"], group_field="kind", truncate=True)
+    words = SummaryRequest(field("id").at_least(0), facets=["body"])
+
+    facets = Summaries(Collection(docs, text_fields=["body"]), {1: heads, 2: words}).table().where("section = 'facet'")
+
+    assert_rows(facets.select("search_id", "path", "doc_count"), [(1, ["red"], 2), (2, ["fan"], 6)])
+    assert not any(["fan"] in hit["_values"] for hit in ranked[0].collect())
+
+
+def test_a_task_ranks_few_hits_however_many_searches_find_its_documents(spark, no_broadcasts, ranked):
+    docs = spark.range(0, 120, 1, 1).withColumn("kind", F.col("id") % 2)
+    request = SummaryRequest(field("id").at_least(0), group_field="kind", group_limit=2, group_sort=[desc("id")])
+
+    kept = Summaries(Collection(docs), {7: request, 8: request}).kept_hits()
+
+    leaders = [(["0"], 1, 118), (["0"], 2, 116), (["1"], 1, 119), (["1"], 2, 117)]
+    assert_rows(kept.select("search_id", "path", "pos", "doc.id"), [(key, *hit) for key in (7, 8) for hit in leaders])
+    sizes = [size for _, size in ranked[0].select(F.spark_partition_id().alias("id")).groupBy("id").count().collect()]
+    assert sum(sizes) == 240 and max(sizes) <= 30
+
+
+def test_only_the_documents_that_groups_keep_are_shuffled(spark, no_broadcasts):
+    docs = spark.range(0, 2_000, 1, 4).withColumn("kind", F.col("id") % 2)
+    kept = Summaries(Collection(docs), {1: SummaryRequest(field("id").at_least(1_980), group_field="kind")}).kept_hits()
+    assert max(shuffled_rows(kept)) < 20
+    assert_rows(kept.select("doc.id"), [(1_980,), (1_981,)])
+
+
 def test_the_summaries_in_awkward_replies(spark, odd_dir, tmp_path):
     entries = [
         ("facet", 1, "b", [None], 5_000_000_000, *NO_FIGURES, None, None),
