@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 from typing import Any
@@ -116,7 +116,7 @@ def compact(store: StoredTable, max_files: int = 1, *, file_bytes: int | None =
 
     Each new file is written by one task. With ``file_bytes``, a shard that is too large for ``max_files`` files of
     that size gets as many as it needs, and a bucketed one keeps a file per bucket. The old files stay in place for
-    their readers.
+    their readers. A shard that becomes one file is streamed from its old files into that, without a shuffle.
     """
     if max_files < 1 or (file_bytes is not None and file_bytes < 1):
         raise InvalidRequest("a shard needs at least one file, and a file at least one byte")
@@ -127,17 +127,14 @@ def compact(store: StoredTable, max_files: int = 1, *, file_bytes: int | None =
             allowed[name] = max(max_files, needed)
     if not allowed:
         return before
-    old_files = before.only_shards(allowed)
-    collection = store.open(old_files)
-    shard = F.col(collection.shard_field)
-    place = (F.array_position(F.lit(list(allowed)), shard) - 1).cast("int")
-    *first_files, total = accumulate(allowed.values(), initial=0)
-    # Spreading by input partition as well keeps the copies of one key from piling up in one file.
-    piece = F.pmod(F.xxhash64(collection.key, F.spark_partition_id()), F.get(long_array(allowed.values()), place))
-    numbered = collection.docs.withColumn("_file", (F.get(long_array(first_files), place) + piece).cast("int"))
-    regrouped = numbered.repartitionById(total, "_file").drop("_file")
-    rows = regrouped.sortWithinPartitions(shard, collection.key) if sort else regrouped
-    return store.commit(store.stage(rows, before.without(old_files)))
+
+    def as_one_file(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1).sortWithinPartitions(before.roles["key"]) if sort else rows.coalesce(1)
+
+    split = {name: count for name, count in allowed.items() if count > 1 or before.buckets}
+    largest_first = sorted(allowed.keys() - split, key=lambda name: (-store.size(before.only_shards([name])), name))
+    staged = store.stage_rewritten(before, largest_first, as_one_file)
+    return store.commit(_stage_split(store, staged, split, sort) if split else staged)
 
 
 def doc_counts(store: StoredTable, snapshot: Snapshot) -> dict[str, int]:
@@ -159,6 +156,21 @@ def describe_shards(store: StoredTable, *figures: Column) -> DataFrame:
     )
 
 
+def _stage_split(store: StoredTable, before: Snapshot, allowed: Mapping[str, int], sort: bool) -> Snapshot:
+    """Stage the state ``before`` with some shards dealt out evenly to the number of files that each is ``allowed``."""
+    old_files = before.only_shards(allowed)
+    collection = store.open(old_files)
+    shard = F.col(collection.shard_field)
+    place = (F.array_position(F.lit(list(allowed)), shard) - 1).cast("int")
+    *first_files, total = accumulate(allowed.values(), initial=0)
+    # Spreading by input partition as well keeps the copies of one key from piling up in one file.
+    piece = F.pmod(F.xxhash64(collection.key, F.spark_partition_id()), F.get(long_array(allowed.values()), place))
+    numbered = collection.docs.withColumn("_file", (F.get(long_array(first_files), place) + piece).cast("int"))
+    regrouped = numbered.repartitionById(total, "_file").drop("_file")
+    rows = regrouped.sortWithinPartitions(shard, collection.key) if sort else regrouped
+    return store.stage(rows, before.without(old_files))
+
+
 def _effects_per_shard(collection: Collection, changed: Lookup, survives: Query, adds: DataFrame) -> list[Row]:
     """Each shard with the numbers of documents that it should keep, lose and gain, and the files that lose any."""
     shard, stays = collection.shard_field, F.col("_changed").isNull() & survives.flag(collection)

@@ -158,3 +158,23 @@ def test_compaction_to_a_file_size_splits_only_large_shards_and_can_sort(spark,
     assert store.file_counts(compact(store, file_bytes=large_bytes // 3 + 1, sort=True)) == {"large": 3, "small": 1}
     keys = [row["id"] for row in store.read().where("shard = 'small'").collect()]
     assert keys == sorted(keys) and store.read().count() == 8000
+
+
+@pytest.mark.parametrize("sort", [False, True])
+def test_compaction_to_one_file_shuffles_nothing_whatever_a_shard_is_called(spark, store, sort):
+    names, context = ["", "a/b", "50%2F", "x=y z", "[*]", "réseau", "007"], spark.sparkContext
+    rows = [(key % 50 or None, names[key % len(names)]) for key in range(140)]
+    docs = spark.createDataFrame(rows, "id int, shard string")
+    store.create_empty(Collection(docs), by_shard=True)
+    store.append(docs)
+
+    context.setLocalProperty("spark.jobGroup.id", store.path)
+    try:
+        compacted = compact(store, sort=sort)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert store.file_counts(compacted) == dict.fromkeys(names, 1) and compact(store) == compacted
+    assert_rows(store.read(), rows)
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(store.path))
+    assert {len(job.stageIds) for job in jobs} == {1}
