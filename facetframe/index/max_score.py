@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from facetframe.collection import Collection
 from facetframe.functions.bm25 import Numbers, idf, saturation
 from facetframe.functions.values import combine
-from facetframe.index.matching import IndexedCollection, WantedTerms, gather
+from facetframe.index.matching import IndexedCollection, WantedTerms
 from facetframe.index.reader import TextIndex
 from facetframe.operators.joins import Lookup
 from facetframe.operators.ranking import SHALLOW_PAGE_DEPTH, page
@@ -101,10 +101,9 @@ class ScoreBounds:
 
     def _partial_scores(self, phrases: Sequence[Phrase]) -> DataFrame:
         """For each ``key`` that holds a word of the ``phrases``, the most that they earn it: the ``partial`` score."""
-        wanted = WantedTerms({(name, word) for name, words in phrases for word in words})
-        fields = self._index.text_fields
-        gathered = gather(self._index.postings(wanted), fields, any(len(words) > 1 for _, words in phrases))
-        holders = IndexedCollection(gathered, "key", fields)
+        terms = {(name, word) for name, words in phrases for word in words}
+        gathered = self._index.gathered(WantedTerms(terms, has_phrases=any(len(words) > 1 for _, words in phrases)))
+        holders = IndexedCollection(gathered, "key", self._index.text_fields)
 
         def earned(phrase: Phrase) -> Column:
             text, words = holders.field(phrase[0]), phrase[1]

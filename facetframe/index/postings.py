@@ -25,8 +25,10 @@ TERM_ORDER = ("term", "field_name")
 _GRAM = 3
 _PROBES_PER_FILE = 100
 _MOST_PROBES = 1_000_000
-# A guess that only sizes the sample. The number of postings is taken from the sample itself.
+# A guess that sizes the sample and the tasks. The number of files is taken from the sample itself.
 _TEXT_BYTES_PER_POSTING = 8
+# How many files' worth of postings one task makes. With fewer, the shuffle would fall into more and smaller blocks.
+_FILES_PER_TASK = 3
 
 
 def postings_of(collection: Collection, version: Column) -> DataFrame:
@@ -45,9 +47,16 @@ def sorted_postings_of(collection: Collection, version: Column, file_postings: i
     Postings are shuffled and sorted as lists, one for each term of a batch of texts. The ranges come from a sample of
     the texts, because ``repartitionByRange`` would tokenize all of them twice and take lists of any length for equal.
     A range can end inside a frequent term, which is then split by a hash of the key, its *lane*.
+
+    A task that shuffles to many files holds all its lists in memory, where they take many times the size of their
+    texts. So if any part of the input would give more than a few files' worth of them, the texts are dealt out first.
     """
-    bounds = _file_bounds(collection, file_postings)
-    lists = _posting_lists(collection.spread(), version, bounds).repartitionById(len(bounds) + 1, "file")
+    guessed, largest_share = _guessed_size(collection)
+    bounds, sampled = _file_bounds(collection, guessed, file_postings)
+    # The sample tells more where words are short. The guess does where they repeat, and a posting has many positions.
+    tasks = max(guessed, sampled) / (_FILES_PER_TASK * file_postings)
+    texts = _dealt_out(collection, math.ceil(tasks)) if tasks * largest_share > 1 else collection.spread()
+    lists = _posting_lists(texts, version, bounds).repartitionById(len(bounds) + 1, "file")
     return lists.sortWithinPartitions(*TERM_ORDER).select(*TERM_ORDER, F.inline("postings"))
 
 
@@ -98,21 +107,40 @@ def _posting_lists(collection: Collection, version: Column, bounds: Sequence[Bou
     return docs.mapInArrow(partial(invert, names=names, mark=ALL_TEXTS, bounds=bounds), schema)
 
 
-def _file_bounds(collection: Collection, file_postings: int) -> list[Bound]:
-    """Where each file but the first begins, with one for each core at least. The sample steers only the layout."""
-    docs, cores = collection.docs, collection.docs.sparkSession.sparkContext.defaultParallelism
+def _guessed_postings(collection: Collection) -> Column:
     texts = [collection.field(name).column for name in collection.text_fields]
-    guess = len(texts) + F.octet_length(F.concat_ws(" ", *texts)) / _TEXT_BYTES_PER_POSTING
-    total = docs.agg(F.sum(guess)).first()[0] or 0
-    stride = max(min(total / cores, file_postings) / _PROBES_PER_FILE, total / _MOST_PROBES, 1.0)
+    return len(texts) + F.octet_length(F.concat_ws(" ", *texts)) / _TEXT_BYTES_PER_POSTING
+
+
+def _guessed_size(collection: Collection) -> tuple[float, float]:
+    """The number of postings that the texts' lengths suggest, and the largest share of them that one task reads."""
+    guesses = collection.docs.select(_guessed_postings(collection).alias("guess"))
+    by_task = guesses.groupBy(F.spark_partition_id()).agg(F.sum("guess").alias("guess"))
+    total, largest = by_task.agg(F.sum("guess"), F.max("guess")).first()
+    return (total, largest / total) if total else (0.0, 0.0)
+
+
+def _dealt_out(collection: Collection, tasks: int) -> Collection:
+    """By key, because Spark sorts all rows of a task before it deals them out in turn."""
+    cores = collection.docs.sparkSession.sparkContext.defaultParallelism
+    return collection.with_docs(collection.docs.repartition(max(tasks, cores), collection.field(collection.key).column))
+
+
+def _file_bounds(collection: Collection, guessed: float, file_postings: int) -> tuple[list[Bound], float]:
+    """Where each file but the first begins, with one for each core at least, and about how many postings there are.
+
+    Both come from a sample, which steers only the layout.
+    """
+    docs, cores = collection.docs, collection.docs.sparkSession.sparkContext.defaultParallelism
+    stride = max(min(guessed / cores, file_postings) / _PROBES_PER_FILE, guessed / _MOST_PROBES, 1.0)
 
     # A long text is drawn more often and each of its postings less often, so every probe stands for ``stride``.
-    chance = F.least(guess / stride, F.lit(1.0))
+    chance = F.least(_guessed_postings(collection) / stride, F.lit(1.0))
     drawn = postings_of(collection.with_docs(docs.where(F.rand(0) < chance)), chance)
     drawn = drawn.withColumnRenamed("version", "chance").where(F.rand(1) * F.col("chance") * stride < 1)
     probes = sorted(map(tuple, drawn.select(F.concat_ws(" ", *TERM_ORDER), _lane(F.col("key"))).collect()))
     count = min(max(math.ceil(len(probes) * stride / file_postings), cores), len(probes))
-    return [probes[len(probes) * number // count] for number in range(1, count)]
+    return [probes[len(probes) * number // count] for number in range(1, count)], len(probes) * stride
 
 
 def _lane(key: Column) -> Column:

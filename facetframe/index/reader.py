@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import replace
 from functools import cached_property
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from facetframe.errors import CollectionNotFound
-from facetframe.index.matching import WantedTerms, Word
+from facetframe.index.matching import WantedTerms, Word, gather
 from facetframe.index.postings import term_figures, terms_like
-from facetframe.operators.joins import Lookup
+from facetframe.operators.joins import ROWS_PER_TASK, Lookup, setting
 from facetframe.operators.terms import ALL_TEXTS
 from facetframe.sources.store import FILE, DataFile, StoredTable, files_of
 
@@ -78,6 +79,20 @@ class TextIndex:
         current = self._changed.join(recent).where(is_current).select(main.columns)
         return self._changed.screened_join(main, "left_anti").union(current)
 
+    def gathered(self, wanted: WantedTerms, keys: Lookup | None = None) -> DataFrame:
+        """The ``wanted`` postings of some ``keys``, or of all, as rows of :func:`~facetframe.index.matching.gather`.
+
+        A task sorts all postings that it gathers, and one scan task can read millions of a frequent word's. So where
+        there are too many for one task, they are first dealt out by key to as many tasks as their number calls for.
+        """
+        postings = self.postings(wanted)
+        if keys:
+            postings = keys.screened_join(keys.narrowed(postings), "left_semi")
+        tasks = math.ceil(self._most_rows(postings, wanted, keys) / setting(postings, ROWS_PER_TASK))
+        if tasks > 1:
+            postings = postings.repartition(max(tasks, self.table.spark.sparkContext.defaultParallelism), "key")
+        return gather(postings, self.text_fields, wanted.has_phrases)
+
     def figures(self, words: Iterable[Word]) -> dict[Word, Figures]:
         """The exact figures of some words, and under the term ``ALL_TEXTS`` those of all texts of their fields."""
         words = {pair for name, word in words for pair in ((name, word), (name, ALL_TEXTS))}
@@ -109,6 +124,13 @@ class TextIndex:
                 resolved[pattern] = terms.few_keys
         return self.table.read(self.main, sorted(files)).where(wanted.condition(resolved))
 
+    def _most_rows(self, postings: DataFrame, wanted: WantedTerms, keys: Lookup | None) -> int:
+        """The entries that located the main postings of plain words also count them. Any others take a job."""
+        if self.recent or wanted.patterns or wanted.ranges or any(term == ALL_TEXTS for _, term in wanted.words):
+            return postings.count()
+        holders = (Figures.summed(entries).doc_count for entries in self._looked_up(wanted.words).values())
+        return sum(min(count, keys.row_count) if keys else count for count in holders)
+
     def _looked_up(self, words: set[Word]) -> dict[Word, list[Row]]:
         """The vocabulary's entries for some words: one for each main file that holds the word."""
         if unknown := words - self._entries.keys():

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from facetframe.collection import Collection
 from facetframe.errors import InvalidRequest
-from facetframe.index.matching import IndexedCollection, WantedTerms, gather, needs_posting
+from facetframe.index.matching import IndexedCollection, WantedTerms, needs_posting
 from facetframe.index.max_score import ScoreBounds
 from facetframe.index.reader import TextIndex
 from facetframe.operators.joins import Lookup
@@ -90,10 +90,7 @@ class IndexedResponse:
         return search(self._as_collection(docs), self.request, self._index.statistics(scored_words))
 
     def _stand_ins(self, wanted: WantedTerms, keys: Lookup | None = None) -> DataFrame:
-        postings = self._index.postings(wanted)
-        if keys:
-            postings = keys.screened_join(keys.narrowed(postings), "left_semi")
-        return gather(postings, self._index.text_fields, wanted.has_phrases).withColumnRenamed("key", self._index.key)
+        return self._index.gathered(wanted, keys).withColumnRenamed("key", self._index.key)
 
     def _as_collection(self, docs: DataFrame) -> IndexedCollection:
         return IndexedCollection(docs, **self._index.main.roles)

@@ -30,6 +30,7 @@ from facetframe.index.reader import RECENT, TRIGRAMS, VOCABULARY, TextIndex
 from facetframe.index.searching import search_index
 from facetframe.jobs.stored_search import search_stored
 from facetframe.jobs.updates import commit_update
+from facetframe.operators.joins import ROWS_PER_TASK
 from facetframe.queries.tables import stored_messages
 from facetframe.sources.store import FILE, files_of
 from facetframe.streaming.runner import Pace
@@ -165,6 +166,43 @@ def test_an_index_built_on_demand_splits_a_frequent_word_and_gives_the_same_page
     assert_same_page(index, small.open(), RANKED.change(query=query, rows=20))
 
 
+@pytest.mark.parametrize("body", ["always the same words", "a b c d e f g h i j k l m n o p", "again " * 20])
+def test_a_task_tokenizes_a_bounded_part_of_a_large_file(spark, store, monkeypatch, body):
+    monkeypatch.setattr("facetframe.index.maintenance.FILE_POSTINGS", 1_000)
+    docs = spark.range(0, 2_000, 1, 1).withColumn("body", F.lit(body))
+    store.create(Collection(docs, text_fields=["body"]))
+    in_arrow, inputs = type(docs).mapInArrow, []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, *how: inputs.append(rows) or in_arrow(rows, *how))
+
+    listing = build_index(store).listing().select("term", "id", "frequency")
+
+    words = tokens(body)
+    assert_rows(listing, [(word, key, words.count(word)) for word in set(words) for key in range(2_000)])
+    sizes = [size for _, size in inputs[-1].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) * len(words) < 5_000
+
+
+@pytest.mark.parametrize("text", ['(fan OR "fan fan")', "(fan OR *x)", "body:[a TO z]", "-w7x"])
+@pytest.mark.parametrize("is_recent", [False, True])
+def test_a_search_gathers_a_bounded_number_of_postings_per_task(spark, small, no_broadcasts, text, is_recent):
+    spark.conf.set(ROWS_PER_TASK, "50")
+    index, request = build_index(small), RANKED.change(query=parse_query(text, small.open()), rows=5)
+    if is_recent:
+        commit_update(small, Update(spark.createDataFrame([(key, 2, "fan fan") for key in range(300, 1_300)], DOCS)))
+        index = update_index(small)
+    indexed, scanned = search_index(index, request), search(small.open(), request)
+
+    assert_rows(indexed.page, scanned.page.collect())
+    sizes = indexed.hits.docs.select("id").rdd.glom().map(len).collect()
+    assert sum(sizes) == scanned.info.first().num_found and max(sizes) < 100
+
+
+def test_pruning_gathers_a_bounded_number_of_postings_per_task(small, no_broadcasts):
+    request = RANKED.change(query=default_field().any_of(["fan", "w7x", "w9x"]), rows=20)
+    sizes = search_index(build_index(small), request).contenders.table.rdd.glom().map(len).collect()
+    assert sum(sizes) == 2 + 400 // 3 and max(sizes) < 20
+
+
 @pytest.mark.parametrize(("rows", "start", "weights"), [(100, None, None), (5, 10, {"title": 3, "body": 0.5})])
 def test_pruning_scores_fewer_documents_for_the_same_page(sample, rows, start, weights):
     query = default_field().any_of(["overheat", "battery", "power supply", "link", "the"])
